@@ -1,0 +1,144 @@
+"""Choosing one zone for every shift so that most urgent rooms are covered.
+
+For fixed zones the best rooms follow from a maximum matching. Choosing the zones is NP-hard, as it
+contains bin covering, so they are improved by local search from those of the standard plan.
+"""
+
+from __future__ import annotations
+
+import random
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import or_
+
+import pyarrow as pa
+
+from roomsweep.kernels.arrays import values
+from roomsweep.kernels.matching import Matching, free_sets, members
+
+Move = tuple[tuple[int, str], ...]
+
+# The search ends after this many moves in a row that gain nothing.
+_PATIENCE = 12
+
+
+class ZoneSearch:
+    """Zones for shifts, with a maximum ``matching`` of the ``wanted`` rooms for those zones."""
+
+    def __init__(
+        self, capacity: Sequence[int], free: Sequence[int], wanted: Mapping[str, int], zones: Sequence[str]
+    ) -> None:
+        self.zones, self._free, self._capacity = list(zones), free, capacity
+        ever_free = reduce(or_, free, 0)
+        self._wanted = {zone: rooms & ever_free for zone, rooms in wanted.items()}
+        self.matching = Matching(capacity, [self._offer(*choice) for choice in enumerate(zones)])
+
+    def improve(self) -> None:
+        """Make the moves that gain rooms and, when there is none, one that loses none.
+
+        The search is over at once if it covers what could be covered without any zones.
+        """
+        anywhere = reduce(or_, self._wanted.values(), 0)
+        ceiling = Matching(self._capacity, [free & anywhere for free in self._free]).covered.bit_count()
+        chance, stalled = random.Random(0), 0
+        while self.matching.covered.bit_count() < ceiling and stalled < _PATIENCE:
+            moves = list(self._moves())
+            chance.shuffle(moves)
+            moves.sort(key=lambda move: -move[0])
+            if any(self._try(move, gain=1) for promise, move in moves if promise > 0):
+                stalled = 0
+            elif any(self._try(move, gain=0) for _, move in moves):
+                stalled += 1
+            else:
+                return
+
+    def _moves(self) -> Iterator[tuple[int, Move]]:
+        """Sending a shift, alone or in exchange for another, to a zone with uncovered rooms.
+
+        Each comes with the gain that rooms and capacities promise; losing ones are left out.
+        """
+        teams, covered, reach = defaultdict(list), Counter(), Counter()
+        for shift, zone in enumerate(self.zones):
+            teams[zone].append(shift)
+            covered[zone] += self.matching.holds[shift].bit_count()
+            reach[zone] += self._reach(shift, zone)
+
+        def promise(zone: str, change: int) -> int:
+            return min(self._wanted[zone].bit_count(), reach[zone] + change) - covered[zone]
+
+        needy = [zone for zone, rooms in self._wanted.items() if rooms & ~self.matching.covered]
+        for shift, source in enumerate(self.zones):
+            leaves = self._reach(shift, source)
+            for target in needy:
+                brings = self._reach(shift, target)
+                if target == source or not brings:
+                    continue
+                if (gain := promise(source, -leaves) + promise(target, brings)) >= 0:
+                    yield gain, ((shift, target),)
+                for other in teams[target]:
+                    gain = promise(source, self._reach(other, source) - leaves)
+                    gain += promise(target, brings - self._reach(other, target))
+                    if gain >= 0:
+                        yield gain, ((shift, target), (other, source))
+
+    def _try(self, move: Move, gain: int) -> bool:
+        changed = self.matching.with_offers((shift, self._offer(shift, zone)) for shift, zone in move)
+        if changed.covered.bit_count() < self.matching.covered.bit_count() + gain:
+            return False
+        self.matching = changed
+        for shift, zone in move:
+            self.zones[shift] = zone
+        return True
+
+    def _offer(self, shift: int, zone: str) -> int:
+        return self._free[shift] & self._wanted[zone]
+
+    def _reach(self, shift: int, zone: str) -> int:
+        return min(self._capacity[shift], self._offer(shift, zone).bit_count())
+
+
+def plan_district(turns: pa.Table, queue: pa.Table) -> pa.Table:
+    """``shift_seq``, ``pick_seq`` and the queue's row, without ``busy``, for every pick.
+
+    Time that the urgent rooms leave is filled with the zone's other rooms, by priority. A shift with
+    no urgent room goes where most rooms are free for it.
+    """
+    turns = turns.sort_by("shift_seq")
+    queue = queue.sort_by([("priority", "ascending"), ("room_seq", "ascending")])
+    picks = list(_picks(turns, queue)) if queue.num_rows else []
+    turn_rows, queue_rows, pick_seqs = (pa.array(part, pa.int32()) for part in list(zip(*picks)) or [()] * 3)
+    return (
+        queue.drop_columns("busy")
+        .take(queue_rows)
+        .append_column("shift_seq", turns["shift_seq"].take(turn_rows))
+        .append_column("pick_seq", pick_seqs)
+    )
+
+
+def _picks(turns: pa.Table, queue: pa.Table) -> Iterator[tuple[int, int, int]]:
+    # A room that is listed in several zones is known by the first of its rows.
+    first_row: dict[str, int] = {}
+    row_in_zone, listed, urgent = {}, defaultdict(int), defaultdict(int)
+    columns = (values(queue[name]) for name in ("zone", "room", "is_urgent"))
+    for row, (zone, name, is_urgent) in enumerate(zip(*columns)):
+        room = first_row.setdefault(name, row)
+        row_in_zone[zone, room] = row
+        listed[zone] |= 1 << room
+        urgent[zone] |= is_urgent << room
+
+    free, some_zone = free_sets(turns, queue["busy"]), min(listed)
+    start = [zone if zone in listed else some_zone for zone in turns["zone"].to_pylist()]
+    search = ZoneSearch(values(turns["capacity"]), free, urgent, start)
+    search.improve()
+
+    taken = search.matching.covered
+    for shift, (zone, held) in enumerate(zip(search.zones, search.matching.holds)):
+        available = free[shift] & ~taken
+        if not held:
+            zone = max(listed, key=lambda other: (listed[other] & available).bit_count())
+        others = sorted((row_in_zone[zone, room], room) for room in members(listed[zone] & available))
+        held |= sum(1 << room for _, room in others[: search.matching.spare(shift)])
+        taken |= held
+        rows = sorted(row_in_zone[zone, room] for room in members(held))
+        yield from ((shift, row, pick_seq) for pick_seq, row in enumerate(rows, 1))
