@@ -13,6 +13,8 @@ from roomsweep.operators import cleaning
 from roomsweep.operators.skew import use_all_cores
 from roomsweep.sources.tables import read_table
 
+RUN_DATE_SETTING = "spark.roomsweep.runDate"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -20,7 +22,11 @@ class Dataset:
 
     spark: SparkSession
     data_dir: str
-    run_date: date | None = RUN_DATE
+
+    @property
+    def run_date(self) -> date:
+        """The date of shift times that name none, from the setting ``spark.roomsweep.runDate``."""
+        return date.fromisoformat(self.spark.conf.get(RUN_DATE_SETTING, RUN_DATE.isoformat()))
 
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered."""

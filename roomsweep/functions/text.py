@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_PRIORITY
+from roomsweep.functions.literals import literal_array
 
 # The code points with the Unicode property White_Space.
 WHITE_SPACE = "".join(
@@ -58,7 +59,7 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def null_if_missing(cell: Column) -> Column:
     """The cell unchanged, or null if it is empty or exactly a missing marker."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~F.array_contains(literal_array(MISSING_MARKERS), cell), cell)
 
 
 def strip_text(cell: Column) -> Column:

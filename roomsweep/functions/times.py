@@ -13,6 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomsweep.functions.literals import look_up
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday")
 
 # How the timetable and the shift sheets abbreviate the weekdays.
@@ -38,18 +40,18 @@ _SHIFT_TIME = r"\A(?:([^ ]+) )?([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?: ([
 
 def booking_weekday(code: Column, codes: Mapping[str, str] = BOOKING_DAY_CODES) -> Column:
     """The weekday that a timetable code stands for, or null."""
-    return _look_up(code, codes)
+    return look_up(code, codes)
 
 
 def shift_weekday(code: Column, codes: Mapping[str, str] = SHIFT_DAY_CODES) -> Column:
     """The weekday that a shift sheet's code stands for, or null."""
-    return _look_up(code, codes)
+    return look_up(code, codes)
 
 
 def weekday_number(day: Column) -> Column:
     """0 for ``Monday`` up to 6 for ``Sunday``, or null."""
     names = (*WEEKDAYS, "Saturday", "Sunday")
-    return _look_up(day, {name: number for number, name in enumerate(names)})
+    return look_up(day, {name: number for number, name in enumerate(names)})
 
 
 def parse_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
@@ -159,7 +161,3 @@ def _label(hour: Column, minute: Column) -> Column:
 
 def _hour_of_day(hour: Column, half: Column) -> Column:
     return hour % 12 + F.when(half.isin("P", "p"), 12).otherwise(0)
-
-
-def _look_up(key: Column, table: Mapping[str, str | int]) -> Column:
-    return F.coalesce(*(F.when(key == code, value) for code, value in table.items()))

@@ -25,7 +25,7 @@ from roomsweep.workspace import materialize
 
 
 def redraw_zones(
-    rooms: DataFrame, positions: DataFrame, move_cost: float = 1.0, balance_weight: float = 4.0
+    rooms: DataFrame, positions: DataFrame, move_cost: float = 1.0, balance_weight: float = 12.0
 ) -> DataFrame:
     """One row per listed building with its ``old_zone``, its ``new_zone`` and whether it ``moved``.
 

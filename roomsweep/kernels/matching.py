@@ -39,23 +39,27 @@ class Matching:
         """How many more rooms the shift has time for."""
         return self.capacity[shift] - self.holds[shift].bit_count()
 
+    def obtainable(self) -> int:
+        """The rooms that a further shift could take without lowering anybody's count."""
+        return ~self.covered | sum(self.holds[shift] for layer in self._layers() for shift in layer)
+
     def _fill(self) -> None:
         """Pass rooms along shortest augmenting paths until there is none, which proves the maximum."""
-        while layers := self._layers():
+        while (layers := self._layers()) and any(map(self.spare, layers[-1])):
             for shift in layers[-1]:
                 while self.spare(shift) and self._fetch(shift, self.spare(shift), layers[:-1]):
                     pass
 
     def _layers(self) -> list[list[int]]:
         """Shifts by their distance from an uncovered room, up to the first with time to spare."""
-        layers, obtainable, unseen = [], ~self.covered, range(len(self.holds))
-        while layer := [shift for shift in unseen if self.offered[shift] & obtainable]:
+        layers, rooms, unseen = [], ~self.covered, range(len(self.holds))
+        while layer := [shift for shift in unseen if self.offered[shift] & rooms]:
             layers.append(layer)
             if any(map(self.spare, layer)):
-                return layers
-            unseen = [shift for shift in unseen if not self.offered[shift] & obtainable]
-            obtainable = sum(self.holds[shift] for shift in layer)
-        return []
+                break
+            unseen = [shift for shift in unseen if not self.offered[shift] & rooms]
+            rooms = sum(self.holds[shift] for shift in layer)
+        return layers
 
     def _fetch(self, shift: int, wanted: int, layers: list[list[int]]) -> bool:
         """Give the shift more rooms through one shift of each layer; dead ends leave their layer."""

@@ -54,7 +54,7 @@ class ZoneSearch:
                 return
 
     def _moves(self) -> Iterator[tuple[int, Move]]:
-        """Sending a shift, alone or in exchange for another, to a zone with uncovered rooms.
+        """Sending a shift, alone or in exchange for another, to where it can add to the coverage.
 
         Each comes with the gain that rooms and capacities promise; losing ones are left out.
         """
@@ -67,13 +67,14 @@ class ZoneSearch:
         def promise(zone: str, change: int) -> int:
             return min(self._wanted[zone].bit_count(), reach[zone] + change) - covered[zone]
 
-        needy = [zone for zone, rooms in self._wanted.items() if rooms & ~self.matching.covered]
+        obtainable = self.matching.obtainable()
+        needy = [zone for zone, rooms in self._wanted.items() if rooms & obtainable]
         for shift, source in enumerate(self.zones):
             leaves = self._reach(shift, source)
             for target in needy:
-                brings = self._reach(shift, target)
-                if target == source or not brings:
+                if target == source or not self._offer(shift, target) & obtainable:
                     continue
+                brings = self._reach(shift, target)
                 if (gain := promise(source, -leaves) + promise(target, brings)) >= 0:
                     yield gain, ((shift, target),)
                 for other in teams[target]:

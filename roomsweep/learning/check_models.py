@@ -39,8 +39,8 @@ _BUILDING_FAULTS = 6.0
 _PRIOR_RISK = 0.15
 
 
-def learn_check_minutes(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Each check from ``train_until`` on, with its actual and its predicted minutes.
+def learn_check_minutes(spark: SparkSession, data_dir: str, now: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Each check from ``now`` on, with its actual and its predicted minutes.
 
     Check times scatter by a factor, so the model averages their logarithms: by kind of room, and
     then by room as far as it has been timed before.
@@ -48,17 +48,17 @@ def learn_check_minutes(spark: SparkSession, data_dir: str, train_until: datetim
     data, spent = Dataset(spark, data_dir), F.col("minutes_spent")
     actual = F.when((spent > 0) & (spent <= LONGEST_PLAUSIBLE_MINUTES), spent)
     checks = each_check_once(data.checks, "checked_at", "minutes_spent")
-    rooms = materialize(_observed_rooms(checks, data.rooms, exact(F.log(actual)), train_until))
+    rooms = materialize(_observed_rooms(checks, data.rooms, exact(F.log(actual)), now))
 
     rooms = with_class_mean(rooms, ["kind"], math.log(DEFAULT_CONFIG.check_minutes))
     minutes = F.exp(shrunk_mean(F.col("total"), F.col("count"), F.col("expected"), _ROOM_TIMINGS))
-    return lookup_join(checks.where(~_is_before(train_until)), rooms, ROOM_KEY).select(
+    return lookup_join(checks.where(~_is_before(now)), rooms, ROOM_KEY).select(
         "check_id", *ROOM_KEY, actual.alias("actual_minutes"), minutes.alias("predicted_minutes")
     )
 
 
-def learn_issue_risk(spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL) -> DataFrame:
-    """Each check from ``train_until`` on, with its outcome and the predicted chance of a fault.
+def learn_issue_risk(spark: SparkSession, data_dir: str, now: datetime = TRAIN_UNTIL) -> DataFrame:
+    """Each check from ``now`` on, with its outcome and the predicted chance of a fault.
 
     The rate for rooms of that kind and booking load is scaled by how many more faults than expected
     the building has shown, and then moved a little towards the room's own record.
@@ -66,7 +66,7 @@ def learn_issue_risk(spark: SparkSession, data_dir: str, train_until: datetime =
     data, building = Dataset(spark, data_dir), ["site_id", "building"]
     checks = each_check_once(data.checks, "checked_at", "issue_found")
     rooms = materialize(
-        _observed_rooms(checks, data.rooms, F.col("issue_found").cast("int"), train_until)
+        _observed_rooms(checks, data.rooms, F.col("issue_found").cast("int"), now)
         .join(booking_loads(data.bookings), ROOM_KEY, "left")
         .withColumn("building", building_code(F.col("room")))
     )
@@ -77,14 +77,14 @@ def learn_issue_risk(spark: SparkSession, data_dir: str, train_until: datetime =
     rooms = lookup_join(rooms, rooms.groupBy(*building).agg(factor.alias("factor")), building, "left")
     in_building = F.least(F.col("expected") * F.coalesce("factor", F.lit(1.0)), F.lit(1.0))
     risk = shrunk_mean(F.col("total"), F.col("count"), in_building, _ROOM_ANSWERS)
-    return lookup_join(checks.where(~_is_before(train_until)), rooms, ROOM_KEY).select(
+    return lookup_join(checks.where(~_is_before(now)), rooms, ROOM_KEY).select(
         "check_id", *ROOM_KEY, "issue_found", risk.alias("risk")
     )
 
 
-def _observed_rooms(checks: DataFrame, rooms: DataFrame, value: Column, train_until: datetime) -> DataFrame:
+def _observed_rooms(checks: DataFrame, rooms: DataFrame, value: Column, now: datetime) -> DataFrame:
     """Every room in the log, with its ``kind`` and the ``count`` and ``total`` of earlier values."""
-    known = F.when(_is_before(train_until), value)
+    known = F.when(_is_before(now), value)
     kinds = main_listings(rooms).select(*ROOM_KEY, room_kind().alias("kind"))
     return (
         checks.groupBy(*ROOM_KEY)

@@ -102,7 +102,7 @@ def running_total(
     usual, crowded = large.split(materialize(rows))
     # Range bounds come from a sample, so they must be fixed before the ranges are read twice.
     ranges = materialize(
-        crowded.repartitionByRange(_shuffle_partitions(rows), *keys, *order).withColumn(
+        spread_in_ranges(crowded, [*keys, *order]).withColumn(
             "_range", F.struct(*keys, F.spark_partition_id().alias("_number"))
         )
     )
@@ -194,6 +194,11 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def spread_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Shuffle into consecutive ranges of ``order`` that hold about equally many rows."""
+    return rows.repartitionByRange(_shuffle_partitions(rows), *order)
+
+
 def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:
     """Two tables grouped by the same ``keys`` and spread over all shuffle partitions."""
     # Fresh aliases keep Spark from confusing the keys of two sides that share an ancestor.

@@ -12,8 +12,9 @@ from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.skew import site_filter, use_all_cores
 from roomsweep.plans.standard import one_week_plan
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.tables import table_path
 from roomsweep.warehouse.timetable import apply_changes
-from roomsweep.workspace import materialize, scratch_path
+from roomsweep.workspace import materialize
 
 
 class StoredPlan:
@@ -58,10 +59,10 @@ def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def replan_changed_sites(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def replan_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the plan for the exported timetable, replan the sites with edits, and tell what moved."""
     data = Dataset(spark, data_dir)
-    plan = StoredPlan(spark, table or scratch_path(spark, "plan"))
+    plan = StoredPlan(spark, table_path(spark, output_dir, "plan"))
     plan.create(data.shifts, data.rooms, data.bookings)
 
     changes = data.raw("booking_changes")

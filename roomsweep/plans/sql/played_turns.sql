@@ -43,10 +43,12 @@ state (site_id, plan, step, idle, last_shift, zone, picks, taken) AS (
         ),
         remaining AS (
             SELECT site_id, plan, zone, room, priority, place, is_busy IS NULL AS is_free
-            FROM next_turn
+            FROM (SELECT site_id, plan, turn FROM next_turn)
             JOIN queued USING (site_id)
+            ANTI JOIN (
+                SELECT site_id, plan, unnest(taken) AS room FROM next_turn
+            ) USING (site_id, plan, room)
             LEFT JOIN blocked USING (site_id, plan, turn, room)
-            WHERE NOT list_contains(taken, room)
         ),
         best AS (
             SELECT site_id, plan, first(zone ORDER BY score DESC, zone) AS best_zone

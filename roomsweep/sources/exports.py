@@ -197,7 +197,7 @@ def _report(layout: Layout, rows: DataFrame) -> DataFrame:
 def _scan(spark: SparkSession, path: str, line_breaks: bool) -> tuple[DataFrame, list[str]]:
     """All cells as text, and the title of each column, those named by folders included."""
     lines = spark.read.text(path)
-    first = lines.first()
+    first = lines.where(F.col("_metadata.file_block_start") == 0).first()
     header = next(csv.reader([first.value])) if first else []
     titles = header + [name for name in lines.columns[1:] if name not in header]
 

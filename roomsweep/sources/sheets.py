@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsweep.operators.skew import spread_by, spread_in_ranges
 from roomsweep.sources.exports import CSV_DIALECT
 
 # The printed header of each column, in printed order.
@@ -70,7 +71,8 @@ def _write_sheets(
     sites: DataFrame | None,
 ) -> None:
     """``rows`` is read several times, so it should be stored or materialized."""
-    sheets = conform_columns(rows.orderBy("site_id", *order), ["site_id", *headers])
+    in_order = spread_in_ranges(rows, ["site_id", *order]).sortWithinPartitions("site_id", *order)
+    sheets = conform_columns(in_order, ["site_id", *headers])
     sheets.toDF("site_id", *headers.values()).write.partitionBy("site_id").csv(
         path, mode="overwrite", **CSV_DIALECT
     )
@@ -80,6 +82,6 @@ def _write_sheets(
     as_data = {**CSV_DIALECT, "header": False, "mode": "append"}
     if sites is not None and not sites.isEmpty():
         idle = sites.join(rows.select("site_id").distinct(), "site_id", "anti")
-        idle.select("site_id", *titles).write.partitionBy("site_id").csv(path, **as_data)
+        spread_by(idle, ["site_id"]).select("site_id", *titles).write.partitionBy("site_id").csv(path, **as_data)
     elif rows.isEmpty():
         rows.sparkSession.range(0, 1, numPartitions=1).select(*titles).write.csv(path, **as_data)

@@ -51,12 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def replace_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Store ``rows`` as ``<output_dir>/<name>`` in place of an earlier run's, and read them back.
+def table_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """``<output_dir>/<name>`` or, without ``output_dir``, a new place in the shared working folder."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+
 
-    Without ``output_dir`` the table goes to the shared working folder.
-    """
-    spark = rows.sparkSession
-    path = f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+def replace_table(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Store ``rows`` at their ``table_path`` in place of an earlier run's, and read them back."""
+    path = table_path(rows.sparkSession, output_dir, name)
     rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

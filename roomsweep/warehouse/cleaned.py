@@ -11,25 +11,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsweep.config import RUN_DATE
 from roomsweep.dataset import Dataset
-from roomsweep.operators import availability
-from roomsweep.operators.cleaning import BOOKING_COLUMNS
+from roomsweep.operators import availability, cleaning
 from roomsweep.operators.skew import group_limit, spread_by
 from roomsweep.sources.tables import replace_table
 
 
 def clean_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The table ``bookings``: confirmed bookings, one row per booked room."""
-    bookings = Dataset(spark, data_dir).bookings.select(*BOOKING_COLUMNS)
+    bookings = Dataset(spark, data_dir).bookings.select(*cleaning.BOOKING_COLUMNS)
     return replace_table(bookings, output_dir, "bookings")
 
 
 def clean_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The table ``shifts``: the readable lines, with times that name no date on ``run_date``."""
-    return replace_table(Dataset(spark, data_dir, run_date).shifts, output_dir, "shifts")
+    data = Dataset(spark, data_dir)
+    shifts = cleaning.clean_shifts(data.raw("worker_shifts"), run_date or data.run_date)
+    return replace_table(shifts, output_dir, "shifts")
 
 
 def clean_rooms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from roomsweep.functions.times import wall_clock, week_start
 from roomsweep.operators.cleaning import clean_checks, each_check_once
 from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.keyed_table import KeyedTable
-from roomsweep.sources.tables import read_table
-from roomsweep.workspace import materialize, scratch_path
+from roomsweep.sources.tables import read_table, table_path
+from roomsweep.workspace import materialize
 
 LEDGER_KEY = ["site_id", "room", "week_start"]
 
@@ -58,11 +58,11 @@ class Ledger:
 def extend_taken(
     spark: SparkSession,
     data_dir: str,
-    table: str | None = None,
+    output_dir: str | None = None,
     cut_offs: Sequence[datetime] = (RESUME_AT,),
 ) -> DataFrame:
     """Enter the log into the ledger as it was received before, between and after the cut-offs."""
-    ledger = Ledger(spark, table or scratch_path(spark, "ledger"))
+    ledger = Ledger(spark, table_path(spark, output_dir, "ledger"))
     log, received = read_table(spark, data_dir, "room_checks"), F.col("received_at")
     for since, until in pairwise([None, *sorted(cut_offs), None]):
         delivery = log.where(received >= wall_clock(since)) if since else log

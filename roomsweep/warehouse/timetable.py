@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from roomsweep.operators.skew import find_large_groups, number_rows
 from roomsweep.sources.keyed_table import KeyedTable
-from roomsweep.sources.tables import BOOKING_TEXT_COLUMNS, read_table, replace_table
-from roomsweep.workspace import materialize, scratch_path
+from roomsweep.sources.tables import BOOKING_TEXT_COLUMNS, read_table, replace_table, table_path
+from roomsweep.workspace import materialize
 
 BOOKING_KEY = ["site_id", "booking_id"]
 VERSION = ["changed_at", "change_id"]
@@ -80,9 +80,9 @@ class Timetable:
         return existing.select(*BOOKING_KEY, *BOOKING_TEXT_COLUMNS, last_change)
 
 
-def merge_booking_changes(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def merge_booking_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the export as the timetable, merge all changes into it, and return its rows."""
-    timetable = Timetable(spark, table or scratch_path(spark, "timetable"))
+    timetable = Timetable(spark, table_path(spark, output_dir, "timetable"))
     timetable.create(read_table(spark, data_dir, "class_bookings"))
     timetable.merge(read_table(spark, data_dir, "booking_changes"))
     return timetable.read()
@@ -117,7 +117,7 @@ def versions(export: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def booking_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The table ``booking_history``, which shows what the timetable said when a plan was made."""
+    """The table ``booking_versions``, which shows what the timetable said when a plan was made."""
     export = read_table(spark, data_dir, "class_bookings")
     changes = read_table(spark, data_dir, "booking_changes")
-    return replace_table(versions(export, changes), output_dir, "booking_history")
+    return replace_table(versions(export, changes), output_dir, "booking_versions")
