@@ -6,7 +6,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roomsweep.dataset import Dataset
 from roomsweep.functions.geo import EARTH_RADIUS_M, distance_m
@@ -15,6 +14,7 @@ from roomsweep.kernels.geometry import rebalance
 from roomsweep.operators.listings import is_urgent
 from roomsweep.operators.selection import ZONE_KEY
 from roomsweep.operators.skew import (
+    LargeGroups,
     find_large_groups,
     group_limit,
     lookup_join,
@@ -45,21 +45,26 @@ def redraw_zones(
         .join(work, BUILDING_KEY, "left")
         .join(positions.select(*BUILDING_KEY, "lat", "lon"), BUILDING_KEY, "left")
         .fillna({"urgent_rooms": 0})
+        .withColumn("old_zone", F.col("zone"))
     )
-    districts = _in_districts(_with_zone_figures(buildings), buildings)
-    district, schema = ["site_id", "district"], StructType(list(districts.schema)).add("new_zone", "string")
-    return (
-        spread_by(districts, district)
-        .groupBy(*district)
-        .applyInArrow(lambda rows: rebalance(rows, move_cost, balance_weight), schema)
-        .select(
-            *BUILDING_KEY,
-            "urgent_rooms",
-            F.col("zone").alias("old_zone"),
-            "new_zone",
-            (F.col("zone") != F.col("new_zone")).alias("moved"),
-        )
-    )
+
+    def rebalanced(districts: DataFrame) -> DataFrame:
+        key = ["site_id", "district"]
+        grouped = spread_by(districts, key).groupBy(*key)
+        moved = grouped.applyInArrow(lambda rows: rebalance(rows, move_cost, balance_weight), districts.schema)
+        return moved.select(*buildings.columns)
+
+    # A task weighs every building against every zone, so the square of a site's size must fit.
+    large = find_large_groups(buildings, ["site_id"], F.pow(F.count("*"), 2))
+    usual, crowded = large.split(buildings) if large else (buildings, None)
+    redrawn = rebalanced(_with_zone_figures(usual).withColumn("district", F.lit(0)))
+    if large:
+        # No building moves across the edge of a tile, so a second tiling puts the edges elsewhere.
+        for axes in (("lat", "lon"), ("lon", "lat")):
+            crowded = materialize(rebalanced(_in_tiles(_with_zone_figures(crowded), *axes, large)))
+        redrawn = redrawn.unionByName(crowded)
+    has_moved = (F.col("zone") != F.col("old_zone")).alias("moved")
+    return redrawn.select(*BUILDING_KEY, "urgent_rooms", "old_zone", F.col("zone").alias("new_zone"), has_moved)
 
 
 def balanced_rezoning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +96,14 @@ def _with_zone_figures(buildings: DataFrame) -> DataFrame:
     return lookup_join(placed, placed.groupBy("site_id").agg(usual.alias("usual_arc")), ["site_id"])
 
 
-def _in_districts(rows: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Add ``district``: a whole site, or for a large one a tile of neighbouring buildings.
+def _in_tiles(rows: DataFrame, across: str, along: str, large: LargeGroups) -> DataFrame:
+    """Add ``district``: a tile of neighbouring buildings, from strips ``across`` the site cut ``along``.
 
     Each district evens out its own share of every zone's surplus, so together they never overshoot.
     """
-    large = find_large_groups(buildings, ["site_id"], F.pow(F.count("*"), 2))
-    if large is None:
-        return rows.withColumn("district", F.lit(0))
     size = math.isqrt(group_limit(rows.sparkSession))
-    sides = buildings.groupBy("site_id").agg(F.ceil(F.sqrt(F.count("*") / size)).alias("side"))
-    rows = lookup_join(rows, sides, ["site_id"])
-    rows = number_rows(rows, ["site_id"], ["lat", "building"], "northward", large).withColumn(
-        "strip", F.floor((F.col("northward") - 1) / (F.col("side") * size))
-    )
-    rows = number_rows(rows, ["site_id", "strip"], ["lon", "building"], "eastward", large)
-    return rows.withColumn("district", F.col("strip") * F.col("side") + F.floor((F.col("eastward") - 1) / size))
+    sides = rows.groupBy("site_id").agg(F.ceil(F.sqrt(F.count("*") / size)).alias("side"))
+    rows = number_rows(lookup_join(rows, sides, ["site_id"]), ["site_id"], [across, "building"], "in_site", large)
+    rows = rows.withColumn("strip", F.floor((F.col("in_site") - 1) / (F.col("side") * size)))
+    rows = number_rows(rows, ["site_id", "strip"], [along, "building"], "in_strip", large)
+    return rows.withColumn("district", F.col("strip") * F.col("side") + F.floor((F.col("in_strip") - 1) / size))

@@ -105,7 +105,7 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tupl
 
 
 def rebalance(district: pa.Table, move_cost: float, balance_weight: float) -> pa.Table:
-    """Add ``new_zone`` by making the most useful single move until none lowers the cost.
+    """Change the column ``zone`` by making the most useful single move until none lowers the cost.
 
     A building costs its distance from its zone's centre in units of ``usual_arc``, plus
     ``move_cost`` if it has moved. A zone costs ``balance_weight`` times the square of its surplus of
@@ -132,7 +132,8 @@ def rebalance(district: pa.Table, move_cost: float, balance_weight: float) -> pa
         change[sizes[zone] == 1] = np.inf
         row, target = np.unravel_index(change.argmin(), change.shape)
         if change[row, target] > -1e-9:
-            return district.append_column("new_zone", district["zone"].take(first[zone]))
+            redrawn = district["zone"].take(first[zone])
+            return district.set_column(district.column_names.index("zone"), "zone", redrawn)
         for side, sign in ((zone[row], -1), (target, 1)):
             sizes[side] += sign
             surplus[side] += sign * work[row]

@@ -35,6 +35,11 @@ class Matching:
         changed._fill()
         return changed
 
+    @property
+    def size(self) -> int:
+        """The number of covered rooms."""
+        return self.covered.bit_count()
+
     def spare(self, shift: int) -> int:
         """How many more rooms the shift has time for."""
         return self.capacity[shift] - self.holds[shift].bit_count()

@@ -1,7 +1,8 @@
 """Choosing one zone for every shift so that most urgent rooms are covered.
 
 For fixed zones the best rooms follow from a maximum matching. Choosing the zones is NP-hard, as it
-contains bin covering, so they are improved by local search from those of the standard plan.
+contains bin covering. They are improved by local search from those of the standard plan, and then by
+branch and bound, which settles small sites exactly and gives up on large ones after a fixed effort.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from roomsweep.kernels.matching import Matching, free_sets, members
 
 Move = tuple[tuple[int, str], ...]
 
-# The search ends after this many moves in a row that gain nothing.
+# Local search ends after this many moves in a row that gain nothing.
 _PATIENCE = 12
+# Branch and bound may compute this many matchings, divided by the number of shifts in each.
+_EFFORT = 30_000
 
 
 class ZoneSearch:
@@ -32,17 +35,44 @@ class ZoneSearch:
         self.zones, self._free, self._capacity = list(zones), free, capacity
         ever_free = reduce(or_, free, 0)
         self._wanted = {zone: rooms & ever_free for zone, rooms in wanted.items()}
-        self.matching = Matching(capacity, [self._offer(*choice) for choice in enumerate(zones)])
+        self.matching = self._match(zones)
 
     def improve(self) -> None:
-        """Make the moves that gain rooms and, when there is none, one that loses none.
-
-        The search is over at once if it covers what could be covered without any zones.
-        """
+        """Search for better zones, and stop at once on covering all that could be without zones."""
         anywhere = reduce(or_, self._wanted.values(), 0)
-        ceiling = Matching(self._capacity, [free & anywhere for free in self._free]).covered.bit_count()
+        ceiling = Matching(self._capacity, [free & anywhere for free in self._free])
+        self._climb(ceiling.size)
+        self._branch(ceiling)
+
+    def _branch(self, ceiling: Matching) -> None:
+        """Tie shifts to zones one by one. With the others free to roam, a matching bounds the branch."""
+        branches, effort = [(ceiling, {})], _EFFORT
+        while branches and effort > 0:
+            bound, tied = branches.pop()
+            if bound.size <= self.matching.size:
+                continue
+            zones = [tied.get(shift, self._zone_of(shift, held)) for shift, held in enumerate(bound.holds)]
+            roaming = [shift for shift, zone in enumerate(zones) if zone is None]
+            if not roaming:
+                self.zones, self.matching = zones, self._match(zones)
+                continue
+            shift = max(roaming, key=self._capacity.__getitem__)
+            options = [
+                (bound.with_offers([(shift, self._offer(shift, zone))]), tied | {shift: zone})
+                for zone in self._wanted
+                if self._offer(shift, zone)
+            ]
+            branches += sorted(options, key=lambda option: option[0].size)
+            effort -= len(options) * len(zones)
+
+    def _zone_of(self, shift: int, rooms: int) -> str | None:
+        candidates = (self.zones[shift], *self._wanted)
+        return next((zone for zone in candidates if not rooms & ~self._wanted[zone]), None)
+
+    def _climb(self, ceiling: int) -> None:
+        """Make the moves that gain rooms and, when there is none, one that loses none."""
         chance, stalled = random.Random(0), 0
-        while self.matching.covered.bit_count() < ceiling and stalled < _PATIENCE:
+        while self.matching.size < ceiling and stalled < _PATIENCE:
             moves = list(self._moves())
             chance.shuffle(moves)
             moves.sort(key=lambda move: -move[0])
@@ -85,13 +115,16 @@ class ZoneSearch:
 
     def _try(self, move: Move, gain: int) -> bool:
         changed = self.matching.with_offers((shift, self._offer(shift, zone)) for shift, zone in move)
-        if changed.covered.bit_count() < self.matching.covered.bit_count() + gain:
+        if changed.size < self.matching.size + gain:
             return False
         self.matching = changed
         for shift, zone in move:
             self.zones[shift] = zone
         return True
 
+    def _match(self, zones: Sequence[str]) -> Matching:
+        return Matching(self._capacity, [self._offer(*choice) for choice in enumerate(zones)])
+
     def _offer(self, shift: int, zone: str) -> int:
         return self._free[shift] & self._wanted[zone]
 

@@ -51,7 +51,7 @@ def play_in_passes(
     start = F.struct(*map(F.lit, asdict(Cursor()).values())).cast(from_arrow_type(CURSOR_TYPE))
     turn_counts = materialize(turns.groupBy(*unit).agg(F.count("*").alias("turn_count")))
     cursors = turn_counts.withColumn("cursor", start)
-    played = play(turns, queues, order).limit(0)
+    played = play(turns.limit(0), queues.limit(0), order).limit(0)
     reader, folder = spark.read.schema(played.schema), scratch_path(spark, "played")
 
     for number in count():

@@ -55,8 +55,8 @@ def improved_plan(
 
     It has the columns of the standard plan and keeps its rules: one zone per shift, no busy room, no
     room twice, no shift over capacity. It never covers fewer urgent rooms at any site. For its zones
-    it covers the most that is possible; the zones themselves come from a local search, so a better
-    choice may exist wherever it falls short of ``max_urgent_coverage``.
+    it covers the most that is possible; the zones themselves come from a search of bounded effort, so
+    at larger sites a better choice may exist where it falls short of ``max_urgent_coverage``.
     """
     problem = prepare(shifts, rooms, bookings, config)
     picks = materialize(only_picks(problem.play()).select(*SHIFT_KEY, "pick_seq", "zone", "room"))

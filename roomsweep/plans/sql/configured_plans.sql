@@ -5,7 +5,9 @@ WITH configured AS (
         shift_lengths.*, 0 AS plan, shift_seq AS turn_order,
         minutes - CASE WHEN buffer_minutes >= 0 THEN buffer_minutes ELSE 0 END AS usable,
         CASE WHEN check_minutes >= 1 THEN check_minutes ELSE 10 END AS full_minutes,
-        CASE WHEN time_factor > 0 AND time_factor <= 1 THEN time_factor ELSE 0.5 END AS factor
+        CASE WHEN time_factor > 0 AND time_factor <= 1 AND NOT isnan(time_factor)
+            THEN time_factor ELSE 0.5
+        END AS factor
     FROM shift_lengths LEFT JOIN site_settings USING (site_id)
 ),
 listings AS (FROM clean_rooms),

@@ -1,37 +1,27 @@
 """The CSV exports that planning starts from.
 
-An export is a file, or a folder of files with the same header. Columns are bound by header name,
-in any order, and other columns are ignored. The site comes from a ``site_id`` column or from
-``site_id=<n>`` folders; without either, the export describes the single site ``DEFAULT_SITE``.
+An export is a file or a folder of files. Columns are bound by header name, in any order, and other
+columns are ignored. The site comes from a ``site_id`` column or from ``site_id=<n>`` folders; without
+either, the export describes the single site ``DEFAULT_SITE``.
 Rows come back under the column names of the raw tables.
 """
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import lookup_join
+from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
 from roomsweep.workspace import materialize
 
 DEFAULT_SITE = 0
 
-# CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,7 +34,8 @@ class Layout:
         optional: header by column name, for columns that an export may lack.
         absent: what such a lacking column holds.
         tidy_headers: strip and lower-case the headers before matching them.
-        ordered: whether an id made up for a line must follow the order of the lines.
+        hand_made: the files are sheets that people keep. Their line order matters, and each may have
+            its columns in another order. The files of a system's export must have one header.
     """
 
     table: str
@@ -53,7 +44,7 @@ class Layout:
     optional: Mapping[str, str] = field(default_factory=dict)
     absent: str | None = None
     tidy_headers: bool = False
-    ordered: bool = True
+    hand_made: bool = True
 
     @property
     def headers(self) -> dict[str, str]:
@@ -74,7 +65,7 @@ BOOKINGS = Layout(
         "locations": "Locations",
     },
     optional={"last_date_text": "End Date", "event_title": "Event Title"},
-    ordered=False,
+    hand_made=False,
 )
 SHIFTS = Layout(
     "worker_shifts",
@@ -122,11 +113,6 @@ def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, COORDINATES, path)
 
 
-def normalize_headers(cells: DataFrame) -> DataFrame:
-    """The same columns with stripped, lower-case names."""
-    return cells.toDF(*(name.strip().lower() for name in cells.columns))
-
-
 def read_export(spark: SparkSession, layout: Layout, path: str, line_breaks: bool = True) -> DataFrame:
     """Load an export without loss. Missing cells become null; all other text stays as it is.
 
@@ -136,30 +122,23 @@ def read_export(spark: SparkSession, layout: Layout, path: str, line_breaks: boo
     Raises:
         ValueError: if a required column is lacking.
     """
-    scan, header = _scan(spark, path, line_breaks)
-    titled = scan.toDF(*header)
-    header = (normalize_headers(titled) if layout.tidy_headers else titled).columns
-    lacking = [title for title in layout.required.values() if title not in header]
-    if lacking:
-        raise ValueError(f"The export {path} lacks the column {', '.join(map(repr, lacking))}")
-
-    def cell(title: str) -> Column:
-        name = scan.columns[header.index(title)]
-        return F.col(f"`{name.replace('`', '``')}`")
-
-    site = _identifier(cell("site_id"), "site_id") if "site_id" in header else F.lit(DEFAULT_SITE)
-    columns = [site.cast("long").alias("site_id")]
-    for name, title in layout.headers.items():
-        value = null_if_missing(cell(title)) if title in header else F.lit(layout.absent)
-        columns.append(value.cast("string").alias(name))
-
-    if layout.id_column in header:
-        line_id = _identifier(cell(layout.id_column), layout.id_column)
-    elif layout.ordered:
+    files = CsvFiles(spark, path, layout.tidy_headers, same_header=not layout.hand_made)
+    titles = {layout.id_column: layout.id_column, "site_id": "site_id", **layout.headers}
+    scan, lacking = files.columns(titles, line_breaks)
+    refused = [repr(title) for name, title in layout.required.items() if name in lacking]
+    if refused:
+        raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")
+
+    def cell(name: str, value: Column, absent: str | int | None) -> Column:
+        return F.when(F.col(f"has_{name}"), value).otherwise(absent).alias(name)
+
+    columns = [cell("site_id", _identifier("site_id"), DEFAULT_SITE)]
+    columns += [cell(name, null_if_missing(F.col(name)), layout.absent) for name in layout.headers]
+    if layout.id_column not in lacking:
+        return scan.select(_identifier(layout.id_column).alias(layout.id_column), *columns)
+    if layout.hand_made:
         return _in_file_order(scan, columns, layout.id_column)
-    else:
-        line_id = F.monotonically_increasing_id()
-    return scan.select(line_id.alias(layout.id_column), *columns)
+    return scan.select(F.monotonically_increasing_id().alias(layout.id_column), *columns)
 
 
 def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
@@ -194,28 +173,9 @@ def _report(layout: Layout, rows: DataFrame) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, path: str, line_breaks: bool) -> tuple[DataFrame, list[str]]:
-    """All cells as text, and the title of each column, those named by folders included."""
-    lines = spark.read.text(path)
-    first = lines.where(F.col("_metadata.file_block_start") == 0).first()
-    header = next(csv.reader([first.value])) if first else []
-    titles = header + [name for name in lines.columns[1:] if name not in header]
-
-    # Spark compares every file's header with the schema, so a file in another column order fails
-    # the job instead of being misread. That needs titles which are fit to be column names.
-    comparable = "" not in titles and len({title.lower() for title in titles}) == len(titles)
-    several_files = len(lines.inputFiles()) > 1
-    if several_files and not comparable:
-        raise ValueError(f"The files of the export {path} have blank or repeated headers: {header}")
-    names = titles if comparable else [f"_{place}" for place in range(len(header))] + titles[len(header) :]
-    schema = StructType([StructField(name, StringType()) for name in names])
-    options = {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": not several_files}
-    return spark.read.csv(path, schema, **options), titles
-
-
-def _identifier(cell: Column, name: str) -> Column:
-    complaint = F.concat_ws(" ", F.lit(f"The {name} of a line is no whole number:"), cell)
-    return F.coalesce(cell.try_cast("long"), F.raise_error(complaint))
+def _identifier(name: str) -> Column:
+    complaint = F.concat_ws(" ", F.lit(f"The {name} of a line is no whole number:"), name)
+    return F.coalesce(F.col(name).try_cast("long"), F.raise_error(complaint))
 
 
 def _in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
@@ -225,13 +185,8 @@ def _in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> Dat
     is its rank in its piece plus the lines of the pieces before, so no site is sorted in one task.
     """
     lines = materialize(
-        scan.select(
-            *columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_id"),
-        ).withColumn("_run", F.shiftright("_id", 20))
-    )
+        scan.select(*columns, "_file", "_start", F.monotonically_increasing_id().alias("_id"))
+    ).withColumn("_run", F.shiftright("_id", 20))
     piece = ["site_id", "_file", "_start", "_run"]
     so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*piece[1:]))
     offsets = lines.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("_before"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsweep.operators.skew import spread_by, spread_in_ranges
-from roomsweep.sources.exports import CSV_DIALECT
+from roomsweep.sources.csv_files import CSV_DIALECT
 
 # The printed header of each column, in printed order.
 ASSIGNMENT_HEADERS = {
