@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 
-Span = tuple[int, int]
-
 
 def values(column: pa.Array | pa.ChunkedArray) -> list:
     """A column without nulls as a list; much faster than ``to_pylist``."""
@@ -23,8 +19,29 @@ def flatten_structs(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, lis
     return np.concatenate([[0], np.cumsum(lengths)]), fields
 
 
-def span_lists(column: pa.ChunkedArray) -> list[list[Span]]:
-    """A column of arrays of two-field structs as one list of pairs per row."""
-    offsets, (starts, ends) = flatten_structs(column)
-    spans = list(zip(starts.tolist(), ends.tolist()))
-    return [spans[first:last] for first, last in pairwise(offsets.tolist())]
+class BusySpans:
+    """The booking spans of many rooms, in flat arrays that one comparison tests at once."""
+
+    def __init__(self, counts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        self._counts, self._starts, self._ends = counts, starts, ends
+        self._firsts = np.cumsum(counts) - counts
+        self._owners = np.repeat(np.arange(len(counts)), counts)
+
+    @classmethod
+    def from_column(cls, busy: pa.ChunkedArray) -> BusySpans:
+        """From one array of spans per room."""
+        offsets, (starts, ends) = flatten_structs(busy)
+        return cls(np.diff(offsets), starts, ends)
+
+    def of_rooms(self, rooms: np.ndarray) -> BusySpans:
+        """The spans of some of the rooms, in the given order."""
+        counts = self._counts[rooms]
+        shifts = self._firsts[rooms] - (np.cumsum(counts) - counts)
+        spans = np.arange(counts.sum()) + np.repeat(shifts, counts)
+        return BusySpans(counts, self._starts[spans], self._ends[spans])
+
+    def free_during(self, start: int, end: int) -> np.ndarray:
+        """For each room, whether none of its spans starts before ``end`` and ends after ``start``."""
+        free = np.ones(len(self._counts), dtype=bool)
+        free[self._owners[(self._starts < end) & (self._ends > start)]] = False
+        return free

@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from roomsweep.kernels.arrays import flatten_structs, values
+from roomsweep.kernels.arrays import BusySpans, values
 
 
 class Matching:
@@ -113,14 +113,11 @@ def members(rooms: int) -> Iterator[int]:
 
 def free_sets(turns: pa.Table, busy: pa.ChunkedArray) -> list[int]:
     """For each turn, the set of rooms none of whose ``busy`` spans meets it."""
-    offsets, (starts, ends) = flatten_structs(busy)
-    owners = np.repeat(np.arange(len(busy)), np.diff(offsets))
+    spans = BusySpans.from_column(busy)
 
     @cache
     def free_during(start: int, end: int) -> int:
-        free = np.ones(len(busy), dtype=bool)
-        free[owners[(starts < end) & (ends > start)]] = False
-        return int.from_bytes(np.packbits(free, bitorder="little").tobytes(), "little")
+        return int.from_bytes(np.packbits(spans.free_during(start, end), bitorder="little"), "little")
 
     return list(map(free_during, values(turns["work_from"]), values(turns["work_to"])))
 

@@ -9,33 +9,38 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 
-from roomsweep.kernels.arrays import Span, span_lists, values
+from roomsweep.kernels.arrays import BusySpans, values
+
+Span = tuple[int, int]
 
 QUEUE_ORDER = ("priority", "order_building", "order_room", "room_seq")
 PICKED_COLUMNS = ("room", "building", "priority", "room_type")
 RESULT_FIELDS = pa.schema(
-    [
-        ("lap", pa.int32()),
-        ("slot_no", pa.int32()),
-        ("pick_seq", pa.int32()),
-        ("zone", pa.string()),
-        ("zone_rooms_left", pa.int64()),
-    ]
+    {
+        "lap": pa.int32(),
+        "slot_no": pa.int32(),
+        "pick_seq": pa.int32(),
+        "zone": pa.string(),
+        "zone_rooms_left": pa.int64(),
+    }
 )
 CURSOR_TYPE = pa.struct(
-    [*((name, pa.int64()) for name in ("step", "slot", "picked", "last_pick")), ("zone", pa.string())]
+    {"step": pa.int64(), "slot": pa.int64(), "picked": pa.int64(), "last_pick": pa.int64(), "zone": pa.string()}
 )
 
 
 @dataclass
 class Cursor:
-    """Where play stands: after ``step`` turns, ``slot`` slots and ``picked`` rooms in ``zone``."""
+    """Where play stands: after ``step`` turns, ``slot`` slots and ``picked`` rooms in ``zone``.
+
+    ``last_pick`` is the number of the last step in which a room was picked.
+    """
 
     step: int = 0
     slot: int = 0
@@ -48,147 +53,160 @@ class BeyondExcerpt(Exception):
     """The next choice may depend on a turn, zone or room that the excerpt leaves out."""
 
 
-class Board:
-    """The rooms still open, by zone. A room is known by its row in the sorted queue table."""
+class ZoneQueue:
+    """A zone's rooms in pick order. Only a front of them is tested, which widens when it runs dry."""
+
+    def __init__(self, rows: Sequence[int], busy: BusySpans, is_open: np.ndarray) -> None:
+        self._front, self._rest = np.empty(0, int), np.array(rows)
+        self._busy, self._is_open = busy, is_open
+        self._widen()
+
+    def first_free(self, span: Span, wanted: int) -> list[int]:
+        """The first open rooms that are free during ``span``, up to ``wanted``."""
+        while True:
+            rows = self._front[self._is_open[self._front] & self._front_busy.free_during(*span)]
+            if len(rows) >= wanted or not len(self._rest):
+                return rows[:wanted].tolist()
+            self._widen()
+
+    def _widen(self) -> None:
+        still_open = self._front[self._is_open[self._front]]
+        more = 128 + len(still_open) // 2
+        self._front, self._rest = np.concatenate([still_open, self._rest[:more]]), self._rest[more:]
+        self._front_busy = self._busy.of_rooms(self._front)
+
+
+class OpenRooms:
+    """The rooms not yet picked, by zone. A room is known by its row in the sorted queue table."""
 
     def __init__(self, queue: pa.Table) -> None:
-        self.zones, self.names, self.urgent = (
-            values(queue[name]) for name in ("zone", "room", "urgent_listings")
-        )
-        self.busy = span_lists(queue["busy"])
-        self.queues: dict[str, dict[int, None]] = defaultdict(dict)
-        self.rows_of_name: dict[str, list[int]] = defaultdict(list)
-        self.score: Counter[str] = Counter()
-        self.rooms_left = Counter(self.zones)
-        for row, zone in enumerate(self.zones):
-            self.queues[zone][row] = None
-            self.rows_of_name[self.names[row]].append(row)
-            self.score[zone] += self.urgent[row]
-        self.last_zone: tuple[int, str] | None = None
-        self.cuts: dict[str, list[int]] = defaultdict(list)
+        self._zones, self._names = values(queue["zone"]), values(queue["room"])
+        self._urgent = values(queue["urgent_listings"])
+        self._is_open = np.ones(queue.num_rows, dtype=bool)
+        self.rooms_left, self._score = Counter(self._zones), Counter()
+        rows_of_zone, self._rows_of_name = defaultdict(list), defaultdict(list)
+        for row, zone in enumerate(self._zones):
+            rows_of_zone[zone].append(row)
+            self._rows_of_name[self._names[row]].append(row)
+            self._score[zone] += self._urgent[row]
+        busy = BusySpans.from_column(queue["busy"])
+        self._queues = {zone: ZoneQueue(rows, busy, self._is_open) for zone, rows in rows_of_zone.items()}
+
+        self._last_zone: tuple[int, str] | None = None
+        self._horizons: dict[tuple[str, bool], int] = {}
         if "is_cut" in queue.column_names:
             self._note_omissions(queue)
-        self.ranking = sorted((-score, zone) for zone, score in self.score.items())
-
-    def _note_omissions(self, queue: pa.Table) -> None:
-        names = ("zone_score", "zone_rooms", "is_last_zone", "is_cut")
-        for row, (score, rooms, is_last, is_cut) in enumerate(zip(*(values(queue[n]) for n in names))):
-            zone = self.zones[row]
-            self.score[zone], self.rooms_left[zone] = score, rooms
-            if is_last:
-                self.last_zone = (-score, zone)
-            if is_cut:
-                self.cuts[zone].append(row)
+        self._ranking = sorted((-score, zone) for zone, score in self._score.items())
 
     def best_zone(self, free_during: Span | None) -> str | None:
         """The open zone with the highest score, if asked only among those with a free room."""
         looked_at = []
         try:
-            while self.ranking:
-                rank = heapq.heappop(self.ranking)
+            while self._ranking:
+                rank = heapq.heappop(self._ranking)
                 zone = rank[1]
                 if not self.rooms_left[zone]:
                     continue
                 # Scores only fall, so a stale rank is put right when it comes up.
-                if rank[0] != -self.score[zone]:
-                    heapq.heappush(self.ranking, (-self.score[zone], zone))
+                if rank[0] != -self._score[zone]:
+                    heapq.heappush(self._ranking, (-self._score[zone], zone))
                     continue
                 looked_at.append(rank)
-                if self.last_zone is not None and rank > self.last_zone:
+                if self._last_zone is not None and rank > self._last_zone:
                     break
-                if free_during is None or next(self.free_rows(zone, free_during), None) is not None:
+                if free_during is None or self._has_free_room(zone, free_during):
                     return zone
-            if self.last_zone is not None:
+            if self._last_zone is not None:
                 raise BeyondExcerpt
             return None
         finally:
             for rank in looked_at:
-                heapq.heappush(self.ranking, rank)
+                heapq.heappush(self._ranking, rank)
 
-    def free_rows(self, zone: str, span: Span, at_cursor: bool = False) -> Iterator[int]:
-        """The zone's open rooms that are free during ``span``, in queue order.
-
-        An excerpt cuts the rooms that are free at its cursor apart from those that are busy then,
-        so the slot ``at_cursor`` need not stop at a cut among the busy ones.
-        """
-        cuts = [row for row in self.cuts[zone] if not at_cursor or self._is_free(row, span)]
-        for row in self.queues[zone]:
-            if cuts and row > cuts[0]:
-                break
-            if self._is_free(row, span):
-                yield row
-        if cuts:
-            raise BeyondExcerpt
+    def first_free(self, zone: str, span: Span, wanted: int, at_cursor: bool) -> tuple[list[int], bool]:
+        """The zone's first free rooms, up to ``wanted``, and whether more may have been left out."""
+        rows = self._queues[zone].first_free(span, wanted)
+        horizon = self._horizons.get((zone, at_cursor))
+        if horizon is None:
+            return rows, False
+        certain = [row for row in rows if row <= horizon]
+        return certain, len(certain) < wanted
 
     def take(self, row: int) -> None:
         """Remove a room from every zone that lists it."""
-        for listed in self.rows_of_name[self.names[row]]:
-            zone = self.zones[listed]
-            del self.queues[zone][listed]
-            self.score[zone] -= self.urgent[listed]
-            self.rooms_left[zone] -= 1
+        for listed in self._rows_of_name[self._names[row]]:
+            self._is_open[listed] = False
+            self._score[self._zones[listed]] -= self._urgent[listed]
+            self.rooms_left[self._zones[listed]] -= 1
+
+    def _has_free_room(self, zone: str, span: Span) -> bool:
+        rows, in_doubt = self.first_free(zone, span, 1, at_cursor=False)
+        if in_doubt:
+            raise BeyondExcerpt
+        return bool(rows)
 
-    def _is_free(self, row: int, span: Span) -> bool:
-        return not any(start < span[1] and end > span[0] for start, end in self.busy[row])
+    def _note_omissions(self, queue: pa.Table) -> None:
+        """An excerpt cuts the rooms that are free at its cursor apart from those that are busy then.
+
+        A queue is certain up to its first cut, and for the slot at the cursor up to that of the free.
+        """
+        names = ("zone", "zone_score", "zone_rooms", "is_last_zone", "is_cut", "is_free")
+        columns = (values(queue[name]) for name in names)
+        for row, (zone, score, rooms, is_last, is_cut, is_free) in enumerate(zip(*columns)):
+            self._score[zone], self.rooms_left[zone] = score, rooms
+            if is_last:
+                self._last_zone = (-score, zone)
+            if is_cut:
+                self._horizons.setdefault((zone, False), row)
+                self._horizons.setdefault((zone, is_free), row)
 
 
-class Game:
-    """Turns played on a board, from a cursor on. ``played`` collects the result rows."""
+class Dispatcher:
+    """Hands out open rooms turn by turn, from a cursor on. ``played`` collects the result rows."""
 
-    def __init__(self, board: Board, cursor: Cursor | None, fallback: bool, repeat: bool) -> None:
-        self.board, self.fallback, self.repeat = board, fallback, repeat
+    def __init__(self, rooms: OpenRooms, cursor: Cursor | None, fallback: bool, repeat: bool) -> None:
+        self._rooms, self._fallback, self._repeat = rooms, fallback, repeat
+        self._at_cursor = cursor is not None
         self.cursor = cursor or Cursor()
-        self.at_cursor = cursor is not None
         self.played: list[tuple] = []
 
     def play(self, turns: Sequence[tuple[int, int, int, int]], turn_count: int) -> None:
         """Play to the end. ``turns`` starts at the cursor and may be a part of all ``turn_count``."""
         first_step = self.cursor.step
-        # With repeats, the board stays as it is once every turn has passed since the last pick.
-        while self.cursor.step < turn_count + (self.cursor.last_pick if self.repeat else 0):
+        # With repeats, nothing changes any more once every turn has passed since the last pick.
+        while self.cursor.step < turn_count + (self.cursor.last_pick if self._repeat else 0):
             position = (self.cursor.step - first_step) % turn_count
             if position >= len(turns):
                 raise BeyondExcerpt
             self._play_turn(position, self.cursor.step // turn_count + 1, *turns[position])
             self.cursor = Cursor(self.cursor.step + 1, last_pick=self.cursor.last_pick)
-            self.at_cursor = False
+            self._at_cursor = False
 
-    def _play_turn(self, turn: int, lap: int, start: int, end: int, slots: int, size: int) -> None:
-        cursor = self.cursor
-        if not self.at_cursor:
-            cursor.zone = self.board.best_zone((start, end) if self.fallback else None)
-        while cursor.slot < slots and self.board.rooms_left[cursor.zone]:
+    def _play_turn(self, turn: int, lap: int, start: int, end: int, slots: int, capacity: int) -> None:
+        cursor, rooms = self.cursor, self._rooms
+        if not self._at_cursor:
+            cursor.zone = rooms.best_zone((start, end) if self._fallback else None)
+        while cursor.slot < slots and rooms.rooms_left[cursor.zone]:
             offset = cursor.slot * (end - start)
-            free = self.board.free_rows(cursor.zone, (start + offset, end + offset), self.at_cursor)
-            rows: list[int] = []
-            try:
-                for row in islice(free, size - cursor.picked):
-                    rows.append(row)
-            finally:
-                self._pick(turn, lap, rows)
-            if not cursor.picked and not cursor.slot and not self.repeat:
+            span = (start + offset, end + offset)
+            rows, in_doubt = rooms.first_free(cursor.zone, span, capacity - cursor.picked, self._at_cursor)
+            for row in rows:
+                rooms.take(row)
+                cursor.picked, cursor.last_pick = cursor.picked + 1, cursor.step + 1
+                self._record(turn, lap, row, cursor.picked)
+            if in_doubt:
+                raise BeyondExcerpt
+            if not (cursor.picked or cursor.slot or self._repeat):
                 self._record(turn, lap, None, None)
-            cursor.slot, cursor.picked, self.at_cursor = cursor.slot + 1, 0, False
-
-    def _pick(self, turn: int, lap: int, rows: Sequence[int]) -> None:
-        for row in rows:
-            self.board.take(row)
-            self.cursor.picked += 1
-            self.cursor.last_pick = self.cursor.step + 1
-            self._record(turn, lap, row, self.cursor.picked)
+            cursor.slot, cursor.picked, self._at_cursor = cursor.slot + 1, 0, False
 
     def _record(self, turn: int, lap: int, row: int | None, pick_seq: int | None) -> None:
         slot_no, zone = self.cursor.slot + 1, self.cursor.zone
-        self.played.append((turn, row, lap, slot_no, pick_seq, zone, self.board.rooms_left[zone]))
+        self.played.append((turn, row, lap, slot_no, pick_seq, zone, self._rooms.rooms_left[zone]))
 
 
 def take_turns(
-    turns: pa.Table,
-    queue: pa.Table,
-    order: Sequence[str],
-    keep: Sequence[str],
-    fallback: bool,
-    repeat: bool,
+    turns: pa.Table, queue: pa.Table, order: Sequence[str], keep: Sequence[str], fallback: bool, repeat: bool
 ) -> pa.Table:
     """Play one site's turns in ``order``; each result row has the turn's ``keep`` columns.
 
@@ -201,22 +219,23 @@ def take_turns(
     if "cursor" in turns.column_names:
         cursor, turn_count = Cursor(**turns["cursor"][0].as_py()), turns["turn_count"][0].as_py()
 
-    game = Game(Board(queue), cursor, fallback, repeat)
+    dispatcher = Dispatcher(OpenRooms(queue), cursor, fallback, repeat)
     budgets = (values(turns[name]) for name in ("work_from", "slot_to", "slots", "slot_capacity"))
+    played = dispatcher.played
     try:
-        game.play(list(zip(*budgets)), turn_count)
-        cursors = [None] * len(game.played)
+        dispatcher.play(list(zip(*budgets)), turn_count)
+        cursors = pa.nulls(len(played), CURSOR_TYPE)
     except BeyondExcerpt:
-        cursors = [None] * len(game.played) + [asdict(game.cursor)]
-        game.played.append((0, None, *[None] * len(RESULT_FIELDS)))
+        cursors = pa.array([None] * len(played) + [asdict(dispatcher.cursor)], CURSOR_TYPE)
+        played.append((0, None, *[None] * len(RESULT_FIELDS)))
 
-    turn_rows, queue_rows, *results = list(zip(*game.played)) or [()] * (2 + len(RESULT_FIELDS))
+    turn_rows, queue_rows, *results = list(zip(*played)) or [()] * (2 + len(RESULT_FIELDS))
     return pa.table(
         [
             *turns.select(keep).take(pa.array(turn_rows, pa.int64())).columns,
             *queue.select(PICKED_COLUMNS).take(pa.array(queue_rows, pa.int64())).columns,
-            *(pa.array(values, field.type) for values, field in zip(results, RESULT_FIELDS)),
-            pa.array(cursors, CURSOR_TYPE),
+            *(pa.array(column, field.type) for column, field in zip(results, RESULT_FIELDS)),
+            cursors,
         ],
         names=[*keep, *PICKED_COLUMNS, *RESULT_FIELDS.names, "cursor"],
     )

@@ -65,6 +65,11 @@ def is_free() -> Column:
     return ~F.exists("busy", lambda span: _meets(span["busy_from"], span["busy_to"]))
 
 
+def always_busy() -> Column:
+    """A value for ``busy`` that meets every shift span."""
+    return F.array(F.struct(F.lit(-(2**62)).alias("busy_from"), F.lit(2**62).alias("busy_to")))
+
+
 def overlap_join(work: DataFrame, busy: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Shift spans paired with the booking spans that have equal ``keys`` and overlap them."""
     pairs = tiled_join(materialize(busy), per_timeline_day(work), [*keys, "timeline_day"])

@@ -1,7 +1,7 @@
 """Allocation for sites that are too large for one task.
 
 The next few turns of a site can only reach its best zones and the fronts of their queues. Each pass
-lets Spark cut out that excerpt, whose size is bounded by the group limit, and plays it as far as
+lets Spark cut out that excerpt, of at most a few times the group limit, and plays it as far as
 it provably agrees with the whole site. The whole site is only ever scanned and aggregated.
 
 An excerpt always holds the zone of the turn at the cursor and the first rooms that are free for it,
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from roomsweep.kernels.turns import CURSOR_TYPE, QUEUE_ORDER, Cursor
-from roomsweep.operators.availability import is_free
+from roomsweep.operators.availability import always_busy, is_free
 from roomsweep.operators.skew import (
     ascending,
     broadcast_if_small,
@@ -86,7 +86,7 @@ def _zone_limit(rows: DataFrame) -> int:
 def _with_weights(queues: DataFrame, unit: list[str]) -> DataFrame:
     """Add ``weight``: the rows that a room brings into an excerpt, with its spans, in all zones."""
     listed = queues.groupBy(*unit, "room").agg(F.count("*").alias("listed_zones"))
-    weight = (1 + F.size("busy")) * F.least("listed_zones", F.lit(_zone_limit(queues)))
+    weight = F.size("busy") + F.least("listed_zones", F.lit(_zone_limit(queues)))
     return lookup_join(queues, listed, [*unit, "room"]).withColumn("weight", weight)
 
 
@@ -127,14 +127,12 @@ def _best_zones(open_rooms: DataFrame, unit: list[str], fallback: bool) -> DataF
     best = F.min(F.struct(-F.col("zone_score"), "zone"))["zone"]
     leads = zones.where(may_lead).groupBy(*unit).agg(best.alias("zone"), F.lit(True).alias("is_lead"))
 
-    by_unit = Window.partitionBy(*unit)
-    rank = F.row_number().over(by_unit.orderBy(F.desc("is_lead"), F.desc("zone_score"), "zone"))
-    even_share = 1 / F.count("*").over(by_unit)
-    share = F.greatest(even_share, F.col("zone_weight") / F.sum("zone_weight").over(by_unit))
+    rank = F.row_number().over(Window.partitionBy(*unit).orderBy(F.desc("is_lead"), F.desc("zone_score"), "zone"))
     return (
         zones.join(leads, [*unit, "zone"], "left")
         .withColumn("rank", rank)
         .where(F.col("rank") <= _zone_limit(zones))
+        .transform(_with_shares, unit)
         .select(
             *unit,
             "zone",
@@ -142,11 +140,36 @@ def _best_zones(open_rooms: DataFrame, unit: list[str], fallback: bool) -> DataF
             "zone_rooms",
             "is_lead",
             (F.col("rank") == _zone_limit(zones)).alias("is_last_zone"),
-            (share * group_limit(zones.sparkSession)).alias("share"),
+            "share",
         )
     )
 
 
+def _with_shares(zones: DataFrame, unit: list[str]) -> DataFrame:
+    """Divide the excerpt's rows as the turns are likely to use them. This affects only speed.
+
+    While urgent rooms are free, turns level the highest scores down. Once the scores stop falling,
+    they drain the best zones one after another, or go back and forth among many.
+    """
+    budget, score, weight = group_limit(zones.sparkSession), F.col("zone_score"), F.col("zone_weight")
+    plan = Window.partitionBy(*unit)
+    by_score, by_weight = plan.orderBy(score.desc(), "zone"), plan.orderBy(weight, "zone")
+
+    affordable = F.sum(score).over(plan) * budget / F.sum(weight).over(plan)
+    zones = zones.withColumns(
+        {
+            "level": (F.sum(score).over(by_score) - affordable) / F.count("*").over(by_score),
+            # What each zone gets of an even split, after all smaller ones have been included whole.
+            "even": (budget - F.sum(weight).over(by_weight) + weight)
+            / (F.count("*").over(plan) - F.count("*").over(by_weight) + 1),
+        }
+    )
+    levelling = weight * F.try_divide(score - F.max("level").over(plan), score)
+    draining = budget - F.sum(weight).over(plan.orderBy("rank")) + weight
+    share = F.greatest(levelling, draining, F.max("even").over(plan))
+    return zones.withColumn("share", F.least(share, F.lit(budget / 2)))
+
+
 def _queue_fronts(open_rooms: DataFrame, zones: DataFrame, unit: list[str]) -> DataFrame:
     """The first rooms of each zone, up to its share of those free at the cursor and of the others.
 
@@ -158,5 +181,11 @@ def _queue_fronts(open_rooms: DataFrame, zones: DataFrame, unit: list[str]) -> D
     order, large = ascending(*QUEUE_ORDER), find_large_groups(rooms, kind)
     rooms = running_total(rooms, kind, order, F.col("weight"), "reach", large)
     in_front = F.col("reach") - F.col("weight") <= F.col("share")
-    marked = rooms.withColumn("is_cut", in_front & (F.col("reach") > F.col("share")))
+    # Rows behind the front are there for the scores only, and need not repeat the room's spans.
+    marked = rooms.withColumns(
+        {
+            "is_cut": in_front & (F.col("reach") > F.col("share")),
+            "busy": F.when(in_front, F.col("busy")).otherwise(always_busy()),
+        }
+    )
     return marked.join(rooms.where(in_front).select(*unit, "room"), [*unit, "room"], "semi")
