@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -19,6 +21,13 @@ def flatten_structs(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, lis
     return np.concatenate([[0], np.cumsum(lengths)]), fields
 
 
+def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 class BusySpans:
     """The booking spans of many rooms, in flat arrays that one comparison tests at once."""
 

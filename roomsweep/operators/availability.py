@@ -22,6 +22,7 @@ from roomsweep.workspace import materialize
 
 # Longer than the years 1 to 9999, so that the stretches of two weekdays never meet.
 _DAYS_PER_WEEKDAY = 4_000_000
+_FOREVER = 2**62
 
 
 def shift_spans(shifts: DataFrame, mode: ConflictMode) -> DataFrame:
@@ -67,13 +68,35 @@ def is_free() -> Column:
 
 def always_busy() -> Column:
     """A value for ``busy`` that meets every shift span."""
-    return F.array(F.struct(F.lit(-(2**62)).alias("busy_from"), F.lit(2**62).alias("busy_to")))
+    return F.array(F.struct(F.lit(-_FOREVER).alias("busy_from"), F.lit(_FOREVER).alias("busy_to")))
 
 
 def overlap_join(work: DataFrame, busy: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
-    """Shift spans paired with the booking spans that have equal ``keys`` and overlap them."""
-    pairs = tiled_join(materialize(busy), per_timeline_day(work), [*keys, "timeline_day"])
-    return pairs.where(overlaps())
+    """Each shift span with each room that has equal ``keys`` and is blocked during it, once.
+
+    ``busy`` holds ``longest_spans``. Only a room's first span that ends after the shift starts can
+    match, so the pairs, which may far outnumber the inputs, need no shuffle to be made distinct.
+    """
+    earlier = Window.partitionBy(*keys, "room").orderBy("busy_from")
+    reached = F.max("busy_to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    spans = materialize(busy.withColumn("reached", F.coalesce(reached, F.lit(-_FOREVER))))
+    pairs = tiled_join(spans, per_timeline_day(work), [*keys, "timeline_day"])
+    return pairs.where(overlaps() & (F.col("reached") <= F.col("work_from")))
+
+
+def free_pairs(work: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each shift span with each of its site's ``rooms``, which have ``busy``, that is free during it.
+
+    A room's spans are turned into the gaps between them. Exactly one gap is the one a shift ends in,
+    and the room is free if nothing reaches into it from before the shift's start on.
+    """
+    end_of_time = F.struct(F.lit(_FOREVER).alias("busy_from"), F.lit(_FOREVER).alias("busy_to"))
+    spans = rooms.select("*", F.inline(F.array_append("busy", end_of_time))).drop("busy")
+    earlier = Window.partitionBy("site_id", "room").orderBy("busy_from").rowsBetween(Window.unboundedPreceding, -1)
+    began, reached = (F.coalesce(F.max(end).over(earlier), F.lit(-_FOREVER)) for end in ("busy_from", "busy_to"))
+    gaps = materialize(spans.withColumns({"began": began, "reached": reached}))
+    ends_in_gap = (F.col("began") < F.col("work_to")) & (F.col("work_to") <= F.col("busy_from"))
+    return tiled_join(gaps, work, ["site_id"]).where(ends_in_gap & (F.col("reached") <= F.col("work_from")))
 
 
 def longest_spans(busy: DataFrame) -> DataFrame:
@@ -119,7 +142,7 @@ def shift_conflicts(
     """Each ``site_id``, ``shift_seq`` and ``room`` where a booking of the room blocks the shift."""
     work = shift_spans(shifts, mode).select("site_id", "shift_seq", "work_from", "work_to")
     pairs = overlap_join(work, spans_near_shifts(bookings, work, mode))
-    return pairs.select("site_id", "shift_seq", "room").distinct()
+    return pairs.select("site_id", "shift_seq", "room")
 
 
 def blocking_bookings(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.operators.listings import LISTING_COLUMNS, ROOM_KEY, distinct_rooms
-from roomsweep.operators.skew import LargeGroups, ascending, large_sites, number_rows
+from roomsweep.operators.skew import LargeGroups, ascending, large_sites, lookup_join, number_rows
 
 
 def unassigned_names(rooms: DataFrame, taken: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def unassigned_names(rooms: DataFrame, taken: DataFrame) -> DataFrame:
 
 def room_details(rooms: DataFrame, names: DataFrame) -> DataFrame:
     """All listings of the rooms in ``names``."""
-    return rooms.join(names, ROOM_KEY, "semi").select(*rooms.columns)
+    return lookup_join(rooms, names, ROOM_KEY, "semi").select(*rooms.columns)
 
 
 def room_records(rooms: DataFrame) -> DataFrame:
@@ -37,5 +37,5 @@ def sort_unchecked(records: DataFrame, large: LargeGroups | None) -> DataFrame:
 
 def unchecked_rooms(rooms: DataFrame, picks: DataFrame) -> DataFrame:
     """The report of listings whose room is not among ``picks``, of any plan or rota."""
-    records = distinct_room_records(rooms.join(picks, ROOM_KEY, "anti"))
+    records = distinct_room_records(rooms).join(picks, ROOM_KEY, "anti")
     return sort_unchecked(records, large_sites(rooms)).select("site_id", "line_no", *LISTING_COLUMNS)

@@ -75,7 +75,7 @@ def nearest_buildings(positions: DataFrame, count: int) -> DataFrame:
     found = _pairs_in_reach(searches, targets.drop("levels")).select(
         "site_id", "here.lat", "here.lon", F.col("there.building").alias("neighbour"), "metres"
     )
-    around = positions.join(closest(found, PLACE_KEY, count + 1), PLACE_KEY)
+    around = lookup_join(positions, closest(found, PLACE_KEY, count + 1), PLACE_KEY)
     others = around.where(F.col("building") != F.col("neighbour"))
     return closest(others.select("site_id", "building", "neighbour", "metres"), ["site_id", "building"], count)
 

@@ -14,17 +14,13 @@ from roomsweep.dataset import Dataset
 from roomsweep.functions.text import NO_ZONE
 from roomsweep.functions.times import at_second, iso_week
 from roomsweep.geography.clusters import cluster_buildings
-from roomsweep.operators.allocation import (
-    TurnRules,
-    allocate_rooms,
-    only_picks,
-    play_turns,
-    working_shifts,
-)
+from roomsweep.operators.allocation import TurnRules, allocate_rooms, only_picks, play_turns, prepare, working_shifts
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent, room_priorities
-from roomsweep.operators.rota import assignment_records, label_weeks
+from roomsweep.operators.rota import assignment_records, label_weeks, union_weeks
+from roomsweep.operators.selection import remaining_rooms
 from roomsweep.operators.skew import large_sites, lookup_join, number_rows
 from roomsweep.plans.standard import TWO_WEEK, both_plans, with_week_numbers
+from roomsweep.workspace import materialize
 
 
 def with_site_settings(shifts: DataFrame, settings: DataFrame, config: PlanConfig) -> DataFrame:
@@ -161,5 +157,17 @@ def weeks_to_cover(spark: SparkSession, data_dir: str, config: PlanConfig = DEFA
     return room_priorities(data.rooms).join(reached, ROOM_KEY, "left")
 
 
+def full_time_rota(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """A two-week rota that never overruns: all shifts run twice, at the full check time.
+
+    The second week gets the rooms that the first leaves, and a class blocks its room in both.
+    """
+    data = Dataset(spark, data_dir)
+    problem = prepare(data.shifts, data.rooms, data.bookings, _weekly(config))
+    first = materialize(only_picks(problem.play()))
+    second = only_picks(replace(problem, queues=materialize(remaining_rooms(problem.queues, first))).play())
+    return assignment_records(union_weeks(first, second), "week_no")
+
+
 def _weekly(config: PlanConfig) -> PlanConfig:
     return replace(config, conflict_mode=ConflictMode.WEEKLY)

@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomsweep.config import DEFAULT_CONFIG, ConflictMode, PlanConfig
+from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, weekday_number
+from roomsweep.functions.times import (
+    DAY_SECONDS,
+    HOUR_SECONDS,
+    WEEKDAYS,
+    at_second,
+    epoch_seconds,
+    second_of_day,
+    weekday_number,
+)
 from roomsweep.operators import availability, cleaning, selection
 from roomsweep.operators.allocation import working_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks, per_hour, whole_minutes
@@ -25,27 +33,60 @@ WORKING_HOURS = range(8, 18)
 
 
 def shift_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed rooms that a class blocks during each shift, by date and as a weekly timetable."""
-    data = Dataset(spark, data_dir)
-    shifts = materialize(cleaning.usable_shifts(data.shifts))
+    """The listed rooms that a class blocks during each shift, by date and as a weekly timetable.
+
+    A room's bookings on a weekday travel as one row, so both tests are made in one join, and its
+    result needs no shuffle. That row has at most one entry per date and starting minute.
+    """
+    data, site_day = Dataset(spark, data_dir), ["site_id", "day"]
+    midnight = F.unix_date("start_date").cast("long") * DAY_SECONDS
     longest = (
         cleaning.bounded_bookings(data.bookings, "day")
-        .groupBy(*ROOM_DATE, "day", "start_second")
+        .groupBy(*site_day, "room", midnight.alias("midnight"), "start_second")
         .agg(F.max("end_second").alias("end_second"))
     )
-    bookings = materialize(only_listed(longest, data.rooms))
-    absolute, weekly = (
-        availability.shift_conflicts(shifts, bookings, mode).withColumn("mode", F.lit(mode.value))
-        for mode in ConflictMode
+    classes = F.collect_list(F.struct("midnight", "start_second", "end_second")).alias("classes")
+    room_days = only_listed(longest, data.rooms).groupBy(*site_day, "room").agg(classes)
+
+    start, end = F.col("start_ts"), F.col("end_ts")
+    shifts = cleaning.usable_shifts(data.shifts).select(
+        *site_day,
+        "shift_seq",
+        F.struct(epoch_seconds(start).alias("start"), epoch_seconds(end).alias("end")).alias("dated"),
+        F.struct(second_of_day(start).alias("start"), second_of_day(end).alias("end")).alias("daily"),
     )
-    flags = (F.bool_or(F.col("mode") == mode.value).alias(f"blocked_{mode}") for mode in ConflictMode)
-    return absolute.union(weekly).groupBy("site_id", "shift_seq", "room").agg(*flags)
 
+    def meets(held: Column, origin: Column | int, shift: Column) -> Column:
+        return (held["start_second"] + origin < shift["end"]) & (held["end_second"] + origin > shift["start"])
 
-def free_rooms(spark: SparkSession, data_dir: str, mode: ConflictMode = ConflictMode.ABSOLUTE) -> DataFrame:
-    """For every shift, the rooms of its site's most urgent zone that are free throughout."""
+    by_date = F.exists("classes", lambda held: meets(held, held["midnight"], F.col("dated")))
+    weekly = F.exists("classes", lambda held: meets(held, 0, F.col("daily")))
+    return (
+        tiled_join(materialize(room_days), materialize(shifts), site_day)
+        .where(weekly | by_date)
+        .select("site_id", "shift_seq", "room", by_date.alias("blocked_absolute"), weekly.alias("blocked_weekly"))
+    )
+
+
+def shift_access(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How many of its site's urgent rooms each shift could enter, which shows badly timed shifts."""
     data = Dataset(spark, data_dir)
-    leading = selection.best_zone(selection.zone_scores(data.rooms))
+    shifts = materialize(working_shifts(data.shifts, config))
+    urgent = data.rooms.where(is_urgent(config.urgent_priority))
+    conflicts = availability.shift_conflicts(shifts, only_listed(data.bookings, urgent), config.conflict_mode)
+    totals = distinct_rooms(urgent).groupBy("site_id").agg(F.count("*").alias("urgent_rooms"))
+    return (
+        lookup_join(shifts, totals, ["site_id"], "left")
+        .join(conflicts.groupBy(*selection.SHIFT_KEY).count(), selection.SHIFT_KEY, "left")
+        .fillna(0)
+        .select(*shifts.columns, "urgent_rooms", (F.col("urgent_rooms") - F.col("count")).alias("free_urgent_rooms"))
+    )
+
+
+def free_rooms(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """For every shift, the rooms of its site's most urgent zone that are free throughout."""
+    data, mode = Dataset(spark, data_dir), config.conflict_mode
+    leading = selection.best_zone(selection.zone_scores(data.rooms, config.urgent_priority))
     rooms = (
         selection.zone_candidates(data.rooms, leading)
         .groupBy(*ROOM_KEY, "zone")
@@ -53,8 +94,7 @@ def free_rooms(spark: SparkSession, data_dir: str, mode: ConflictMode = Conflict
     )
     work = availability.shift_spans(cleaning.usable_shifts(data.shifts), mode)
     work = materialize(work.select("site_id", "shift_seq", "work_from", "work_to"))
-    rooms = materialize(availability.with_busy_spans(rooms, data.bookings, work, mode))
-    pairs = tiled_join(rooms, work, ["site_id"]).where(availability.is_free())
+    pairs = availability.free_pairs(work, availability.with_busy_spans(rooms, data.bookings, work, mode))
     return pairs.select("site_id", "shift_seq", "room", "zone", "priority")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import ConflictMode
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import DAY_SECONDS
+from roomsweep.functions.times import DAY_SECONDS, weekday_number
 from roomsweep.operators.availability import per_timeline_day, shift_spans
-from roomsweep.operators.cleaning import usable_shifts
+from roomsweep.operators.cleaning import confirmed_bookings, usable_shifts, with_booking_times
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent
 from roomsweep.operators.near_names import closest_names
 from roomsweep.operators.skew import lookup_join, tiled_join
@@ -20,7 +20,7 @@ def unlisted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked locations that the room list lacks, whose classes therefore block nothing."""
     data = Dataset(spark, data_dir)
     return (
-        _unlisted_bookings(data)
+        lookup_join(data.bookings.where(F.col("room") != ""), distinct_rooms(data.rooms), ROOM_KEY, "anti")
         .groupBy(*ROOM_KEY)
         .agg(
             F.count_distinct("booking_id").alias("bookings"),
@@ -90,6 +90,15 @@ def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unlisted_bookings(data: Dataset) -> DataFrame:
-    named = data.bookings.where(F.col("room") != "")
-    return lookup_join(named, distinct_rooms(data.rooms), ROOM_KEY, "anti")
+def weekday_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookings and shifts whose weekday contradicts their date, so that no conflict is seen.
+
+    A shift whose times name no date lies on the run date, and shows up here on any other weekday.
+    """
+    data = Dataset(spark, data_dir)
+    bookings = with_booking_times(confirmed_bookings(data.raw("class_bookings")))
+    rows = bookings.select(F.lit("class_bookings"), "booking_id", "site_id", "day", "start_date").union(
+        data.shifts.select(F.lit("worker_shifts"), "shift_seq", "site_id", "day", F.col("start_ts").cast("date"))
+    )
+    rows = rows.toDF("export_name", "row_id", "site_id", "day", "start_date")
+    return rows.where(weekday_number(F.col("day")) != F.weekday("start_date")).distinct()

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsweep.config import DEFAULT_CONFIG, ConflictMode, PlanConfig
+from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
 from roomsweep.operators import availability
 from roomsweep.operators.allocation import play_turns
+from roomsweep.operators.coverage import room_details, unassigned_names
 from roomsweep.operators.listings import ROOM_KEY, main_listings
-from roomsweep.operators.selection import ZONE_KEY
+from roomsweep.operators.selection import ZONE_KEY, extend_taken
 from roomsweep.operators.skew import lookup_join
-from roomsweep.plans.standard import ONE_WEEK, TWO_WEEK, both_plans, week_picks
+from roomsweep.plans.standard import ONE_WEEK, TWO_WEEK, both_plans
 from roomsweep.workspace import materialize
 
 
@@ -45,6 +46,14 @@ def coverage_rollup(spark: SparkSession, data_dir: str, config: PlanConfig = DEF
     )
 
 
+def rooms_in_neither_plan(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The listings that stay unchecked whichever of the two plans a site follows."""
+    data = Dataset(spark, data_dir)
+    picks = materialize(both_plans(data.shifts, data.rooms, data.bookings, config).select("plan_name", *ROOM_KEY))
+    taken = extend_taken(*(picks.where(F.col("plan_name") == plan) for plan in (ONE_WEEK, TWO_WEEK)))
+    return room_details(data.rooms, unassigned_names(data.rooms, taken))
+
+
 def unchecked_reasons(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Why each room was left out: no staff, a zone never chosen, classes, or lack of time."""
     data, mode = Dataset(spark, data_dir), config.conflict_mode
@@ -64,8 +73,6 @@ def unchecked_reasons(spark: SparkSession, data_dir: str, config: PlanConfig = D
     busy = availability.spans_near_shifts(data.bookings, visits, mode).join(left_out, ROOM_KEY)
     blocked = (
         availability.overlap_join(visits, busy, ZONE_KEY)
-        .select(*visits.columns, "room")
-        .distinct()
         .groupBy(*ROOM_KEY)
         .agg(F.sum("visits").alias("blocked_visits"))
     )
@@ -89,14 +96,3 @@ def unchecked_reasons(spark: SparkSession, data_dir: str, config: PlanConfig = D
     return lookup_join(rooms, staffed, ["site_id"], "left").select(
         *ROOM_KEY, "priority", "zone_visits", "free_visits", reason.alias("reason")
     )
-
-
-def recurring_class_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The picks whose room is free by date, but booked at that weekday and hour in another week."""
-    data = Dataset(spark, data_dir)
-    clashes = availability.blocking_bookings(
-        week_picks(data), data.bookings, ConflictMode.WEEKLY, "booking_id", "start_date"
-    )
-    return clashes.groupBy(*ROOM_KEY, "shift_seq", "person", "day").agg(
-        F.count_distinct("booking_id").alias("bookings"), F.min("start_date").alias("first_date")
-    )

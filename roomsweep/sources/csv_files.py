@@ -98,6 +98,9 @@ class CsvFiles:
             F.max("_stray_return"),
             F.count("*"),
         ).first()
+        if not files and not self._lines.inputFiles():
+            # In a folder without files, no file lacks anything.
+            return dict.fromkeys(titles, 1), 1, None
         alike = lowest == highest and not stray_return
         return dict(zip(titles, lowest)), max(1, *highest), None if alike else broadcast_if_small(per_file, files)
 

@@ -14,7 +14,7 @@ from roomsweep.operators.availability import blocking_bookings
 from roomsweep.operators.intervals import whole_minutes
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.sources.keyed_table import KeyedTable
-from roomsweep.streaming.feeds import maintain, start
+from roomsweep.streaming.feeds import each_once, maintain
 from roomsweep.warehouse.timetable import BOOKING_KEY, VERSION, exported_versions, newer_changes
 from roomsweep.workspace import materialize
 
@@ -27,8 +27,8 @@ class RoomTotals:
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw bookings. A booking counts once per room, however often it comes."""
-        timed = cleaning.timed_bookings(cleaning.clean_bookings(feed).dropna(subset="day"), "day")
-        totals = timed.groupBy(*self._table.key).agg(
+        held = cleaning.holding_bookings(cleaning.clean_bookings(feed).dropna(subset="day"), "booking_id", "day")
+        totals = each_once(held).groupBy(*self._table.key).agg(
             F.count("*").alias("bookings"),
             F.sum(whole_minutes()).alias("booked_minutes"),
             F.min(at_second(F.col("start_date"), F.col("start_second"))).alias("first_start"),
@@ -73,12 +73,19 @@ class PlanAlerts:
     def __init__(
         self, spark: SparkSession, path: str, picks: DataFrame, mode: ConflictMode = ConflictMode.ABSOLUTE
     ) -> None:
-        self._spark, self._path, self._mode = spark, path, mode
+        self._table, self._mode = KeyedTable(spark, path, ["change_id", "room"]), mode
         self._picks = materialize(picks.select(*ROOM_KEY, "shift_seq", "person", "day", "start_ts", "end_ts"))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw changes. Each is judged alone, and no alert is withdrawn."""
         classes = cleaning.clean_bookings(feed.where(~F.col("is_deleted")), "change_id")
+        return maintain(classes, self._table, every, self._raise_alerts)
+
+    def read(self) -> DataFrame:
+        """All alerts raised so far."""
+        return self._table.read()
+
+    def _raise_alerts(self, classes: DataFrame, batch_id: int) -> None:
         of_class = ["change_id", "booking_id", "start_date", "start_second", "end_second"]
         alerts = blocking_bookings(self._picks, classes, self._mode, *of_class).select(
             "change_id",
@@ -90,12 +97,9 @@ class PlanAlerts:
             "shift_seq",
             "person",
         )
-        writer = alerts.dropDuplicates(["change_id", "room"]).writeStream.format("parquet")
-        return start(writer.option("path", f"{self._path}/alerts"), self._path, every)
-
-    def read(self) -> DataFrame:
-        """All alerts raised so far."""
-        return self._spark.read.parquet(f"{self._path}/alerts")
+        if self._table.exists():
+            alerts = alerts.join(self._table.read(), self._table.key, "anti")
+        self._table.upsert(alerts.distinct(), batch_id)
 
 
 def _cleaned(versions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from roomsweep.operators.listings import ROOM_KEY, is_urgent, main_listings
 from roomsweep.operators.selection import ZONE_KEY
 from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.keyed_table import KeyedTable
-from roomsweep.streaming.feeds import maintain
+from roomsweep.streaming.feeds import each_once, maintain
 from roomsweep.workspace import materialize
 
 LONGEST_PAUSE_MINUTES = 30
@@ -21,43 +21,47 @@ _WORKER = ["site_id", "person"]
 
 
 class WeeklyCoverage:
-    """The share of each zone's rooms that has been checked in each week."""
+    """The share of each zone's rooms that has been checked in each week.
+
+    A stream cannot count distinct rooms. So it counts the checks per room and week into a table of
+    their own, from which the zones that a batch touches are summed anew.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rooms: DataFrame) -> None:
-        self._table = KeyedTable(spark, path, [*ZONE_KEY, "week_start"])
+        self._table = KeyedTable(spark, f"{path}/zones", [*ZONE_KEY, "week_start"])
+        self._visits = KeyedTable(spark, f"{path}/rooms", [*ROOM_KEY, "week_start"])
         main = main_listings(rooms).select(*ZONE_KEY, "room", is_urgent().alias("is_urgent"))
         sizes = main.groupBy(*ZONE_KEY).agg(F.count("*").alias("zone_rooms"))
         self._rooms = materialize(lookup_join(main, sizes, ZONE_KEY))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of raw log lines.
-
-        A stream cannot count distinct values. So each line stands for two facts, its check and its
-        room's visit in that week, and each fact is let through the first time it is seen.
-        """
-        key, is_visit = [*self._table.key, "zone_rooms"], F.isnull("fact")
-        facts = (
-            clean_checks(feed)
-            .select(
-                *ROOM_KEY,
-                week_start(F.col("checked_at")).alias("week_start"),
-                F.explode(F.array("check_id", F.lit(None))).alias("fact"),
-            )
-            .distinct()
-        )
-        figures = facts.join(self._rooms, ROOM_KEY).groupBy(*key).agg(
-            F.count("fact").alias("checks"),
-            F.count_if(is_visit).alias("rooms_checked"),
-            F.count_if(is_visit & F.col("is_urgent")).alias("urgent_checked"),
-        )
-        coverage = (F.col("rooms_checked") / F.col("zone_rooms")).alias("coverage")
-        columns = [*self._table.key, "checks", "rooms_checked", "urgent_checked", "zone_rooms", coverage]
-        return maintain(figures.select(*columns), self._table, every)
+        """Start on a stream of raw log lines. Checks of unlisted rooms are left out."""
+        week = week_start(F.col("checked_at")).alias("week_start")
+        checks = each_once(clean_checks(feed).select("check_id", *ROOM_KEY, week))
+        return maintain(checks.groupBy(*self._visits.key).count(), self._table, every, self._sum_up)
 
     def read(self) -> DataFrame:
         """The figures so far."""
         return self._table.read()
 
+    def _sum_up(self, visits: DataFrame, batch_id: int) -> None:
+        # An empty room list would let Spark skip the batch, which the stream's state needs to run.
+        visits = materialize(materialize(visits).join(self._rooms, ROOM_KEY))
+        self._visits.upsert(visits)
+        key = self._table.key
+        figures = (
+            lookup_join(self._visits.read(), visits.select(*key).distinct(), key, "semi")
+            .groupBy(*key)
+            .agg(
+                F.sum("count").alias("checks"),
+                F.count("*").alias("rooms_checked"),
+                F.count_if("is_urgent").alias("urgent_checked"),
+                F.max("zone_rooms").alias("zone_rooms"),
+            )
+            .withColumn("coverage", F.col("rooms_checked") / F.col("zone_rooms"))
+        )
+        self._table.upsert(figures, batch_id)
+
 
 class CheckRounds:
     """Each worker's unbroken series of checks, with the rooms and issues in each.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from roomsweep.kernels.arrays import distinct_per_batch
 from roomsweep.sources.keyed_table import KeyedTable
 from roomsweep.sources.tables import SCHEMAS
 
@@ -19,10 +20,13 @@ def read_feed(spark: SparkSession, table: str, inbox: str, files_per_batch: int
     return reader.parquet(inbox)
 
 
-def start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as ``1 minute``; or, without one, catch up and stop."""
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").start()
+def each_once(stream: DataFrame) -> DataFrame:
+    """Let a row through the first time it is seen.
+
+    A stream shuffles all copies of a row to the task that holds its state, so they are thinned out
+    before that.
+    """
+    return stream.mapInArrow(distinct_per_batch, stream.schema.toNullable()).distinct()
 
 
 def maintain(
@@ -33,7 +37,8 @@ def maintain(
 ) -> StreamingQuery:
     """Upsert every batch of ``rows`` into ``table``, once.
 
-    ``apply`` may do this in its own way, and must end by upserting under the batch's id.
+    A batch runs ``every`` interval, such as ``1 minute``; without one, the stream catches up and stops.
+    ``apply`` may store a batch in its own way, and must end by upserting under the batch's id.
     """
     apply = apply or table.upsert
 
@@ -44,4 +49,6 @@ def maintain(
         else:
             apply(batch, batch_id)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(once), table.path, every)
+    writer = rows.writeStream.outputMode("update").foreachBatch(once)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomsweep.operators.skew import find_large_groups, number_rows
+from roomsweep.operators.skew import find_large_groups, lookup_join, number_rows
 from roomsweep.sources.keyed_table import KeyedTable
 from roomsweep.sources.tables import BOOKING_TEXT_COLUMNS, read_table, replace_table, table_path
 from roomsweep.workspace import materialize
@@ -51,7 +51,7 @@ def newer_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def apply_changes(export: DataFrame, changes: DataFrame) -> DataFrame:
     """The raw bookings after the changes, without storing them. Repeats of the export stay."""
     deciding = deciding_changes(changes)
-    untouched = exported_versions(export).join(deciding, BOOKING_KEY, "anti")
+    untouched = lookup_join(exported_versions(export), deciding, BOOKING_KEY, "anti")
     return untouched.unionByName(deciding.where(~F.col("is_deleted")))
 
 
