@@ -74,7 +74,8 @@ def is_blank(cell: Column) -> Column:
 
 def split_locations(cell: Column) -> Column:
     """The tokens between commas, with repeated and empty ones."""
-    return F.split(cell, ",")
+    # Most cells name one room, and looking for a comma is much cheaper than splitting.
+    return F.when(~cell.contains(","), F.array(cell)).otherwise(F.split(cell, ","))
 
 
 def building_code(room: Column) -> Column:

@@ -27,14 +27,8 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 _EPOCH = datetime(1970, 1, 1)
-_DATE_FIELDS = {
-    "yyyy": "(?<y>(?!0000)[0-9]{4})",
-    "MM": "(?<m>[0-9]{2})",
-    "M": "(?<m>[0-9]{1,2})",
-    "dd": "(?<d>[0-9]{2})",
-    "d": "(?<d>[0-9]{1,2})",
-}
-_CLASS_TIME = r"\A(0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
+_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
+_CLASS_TIME = r"\A(?:0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
 _SHIFT_TIME = r"\A(?:([^ ]+) )?([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?: ([AaPp])[Mm])?\z"
 
 
@@ -57,16 +51,9 @@ def weekday_number(day: Column) -> Column:
 def parse_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The whole cell as a date, or null if it fits no format or is impossible.
 
-    A format is made of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, and separators.
+    A format has ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d`` in any order, with one kind of separator.
     """
-    readings = []
-    for date_format in formats:
-        fields = re.sub("|".join(_DATE_FIELDS), lambda m: _DATE_FIELDS[m[0]], re.escape(date_format))
-        pattern = rf"\A{fields}\z"
-        is_iso = date_format == "yyyy-MM-dd"
-        iso_text = cell if is_iso else F.regexp_replace(cell, pattern, "${y}-${m}-${d}")
-        readings.append(F.when(cell.rlike(pattern), iso_text.try_cast("date")))
-    return F.coalesce(*readings)
+    return F.coalesce(*(_as_iso_date(cell, date_format) for date_format in formats)).try_cast("date")
 
 
 def parse_clock(cell: Column) -> Column:
@@ -154,6 +141,20 @@ def second_label(second: Column) -> Column:
     return _label(F.floor(second / HOUR_SECONDS), F.floor(second % HOUR_SECONDS / 60))
 
 
+def _as_iso_date(cell: Column, date_format: str) -> Column:
+    separator = date_format.strip("yMd")[:1]
+    fields = date_format.split(separator) if separator else []
+    if sorted(field[:1] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
+        raise ValueError(f"unsupported date format {date_format!r}")
+    fits = cell.rlike(rf"\A{re.escape(separator).join(map(_DATE_FIELDS.get, fields))}\z")
+    if date_format == "yyyy-MM-dd":
+        return F.when(fits, cell)
+    middle = F.substring_index(F.substring_index(cell, separator, 2), separator, -1)
+    parts = (F.substring_index(cell, separator, 1), middle, F.substring_index(cell, separator, -1))
+    by_letter = {field[0]: part for field, part in zip(fields, parts)}
+    return F.when(fits, F.concat_ws("-", by_letter["y"], by_letter["M"], by_letter["d"]))
+
+
 def _label(hour: Column, minute: Column) -> Column:
     hours, minutes = (F.lpad(part.cast("string"), 2, "0") for part in (hour, minute))
     return F.concat(hours, F.lit(":"), minutes)

@@ -180,12 +180,9 @@ def _turns(shifts: DataFrame, config: PlanConfig, rules: TurnRules) -> DataFrame
     minutes = F.lit(config.check_minutes if rules.room_minutes is None else rules.room_minutes)
     buffer = config.buffer_minutes if rules.buffer_minutes is None else rules.buffer_minutes
     capacity = shift_capacity(shift_minutes(buffer), minutes)
+    budget = {"slots": F.lit(1), "slot_capacity": capacity, "slot_to": F.col("work_to")}
     if rules.timed:
-        slots, slot_capacity, slot_to = capacity, F.lit(1), F.col("work_from") + minutes * 60
-    else:
-        slots, slot_capacity, slot_to = F.lit(1), capacity, F.col("work_to")
-    return materialize(
-        shift_spans(shifts.where(capacity > 0), config.conflict_mode).withColumns(
-            {"slots": slots, "slot_capacity": slot_capacity, "slot_to": slot_to}
-        )
-    )
+        start, length = F.col("work_from"), minutes * 60
+        budget = {"slots": capacity, "slot_capacity": F.lit(1), "slot_to": start + length}
+        budget["work_to"] = start + capacity * length
+    return materialize(shift_spans(shifts.where(capacity > 0), config.conflict_mode).withColumns(budget))

@@ -88,7 +88,7 @@ def free_pairs(work: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each shift span with each of its site's ``rooms``, which have ``busy``, that is free during it.
 
     A room's spans are turned into the gaps between them. Exactly one gap is the one a shift ends in,
-    and the room is free if nothing reaches into it from before the shift's start on.
+    and the room is free if all earlier spans are over when the shift starts.
     """
     end_of_time = F.struct(F.lit(_FOREVER).alias("busy_from"), F.lit(_FOREVER).alias("busy_to"))
     spans = rooms.select("*", F.inline(F.array_append("busy", end_of_time))).drop("busy")
@@ -150,7 +150,7 @@ def blocking_bookings(
 ) -> DataFrame:
     """Candidates, which are rows of a shift and a room, with each booking that blocks them.
 
-    The booking gives the columns named in ``keep``. ``bookings`` may be a stream.
+    The booking gives the columns named in ``keep``.
     """
     work = per_timeline_day(shift_spans(candidates, mode))
     pairs = booking_spans(bookings, mode, *keep).join(work, ["site_id", "room", "timeline_day"])

@@ -57,8 +57,8 @@ def with_booking_times(raw: DataFrame) -> DataFrame:
 def explode_locations(raw: DataFrame) -> DataFrame:
     """One row per token of ``locations``, stripped, as ``room``; a missing cell gives null."""
     tokens = text.split_locations(text.null_if_missing(F.col("locations")))
-    exploded = raw.withColumn("room", F.explode_outer(tokens))
-    return exploded.withColumn("room", text.strip_text(F.col("room")))
+    exploded = raw.withColumn("token", F.explode_outer(tokens))
+    return with_parsed(exploded, room=text.strip_text(F.col("token"))).drop("token")
 
 
 def clean_bookings(raw: DataFrame, *keep: str) -> DataFrame:

@@ -23,6 +23,8 @@ _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
 # A cell of level n has a side of 2^n metres. One cell of the top level holds the whole globe.
 _TOP_LEVEL = 24
+# The side of a cube whose diagonal is just under 1.
+_CUBE_SIDE = 0.57
 # Widens every search, so that rounding never hides a place that lies exactly at the limit.
 _MARGIN_M = 0.001
 
@@ -40,10 +42,10 @@ def links_within(positions: DataFrame, radius_m: float) -> DataFrame:
         .agg(F.min("building").alias("name"), F.count("*").alias("buildings"))
         .withColumns(in_space(F.struct("lat", "lon")))
     )
-    level = F.lit(math.ceil(math.log2(2 * radius_m)))
-    small_cell = (F.floor(F.col(f"there.{axis}") / (0.57 * radius_m)) for axis in _AXES)
+    places = places.withColumn("level", F.lit(math.ceil(math.log2(2 * radius_m))))
+    small_cell = (F.floor(F.col(f"there.{axis}") / (_CUBE_SIDE * radius_m)) for axis in _AXES)
     return (
-        _pairs_in_reach(places.withColumns({"level": level, "reach": F.lit(radius_m)}), places.withColumn("level", level))
+        _pairs_in_reach(places.withColumn("reach", F.lit(radius_m)), places)
         .where(F.col("metres") <= radius_m)
         .groupBy("site_id", "here.lat", "here.lon", F.col("here.name").alias("node"), *small_cell)
         .agg(F.min("there.name").alias("other"), F.sum("there.buildings").alias("buildings"))

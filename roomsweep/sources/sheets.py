@@ -1,7 +1,8 @@
 """The CSV sheets that supervisors print.
 
-An output is a folder with one ``site_id=<n>`` folder per site, and a rerun replaces it. A long sheet
-comes in several files, each with the header line, which continue one another in name order.
+An output is a folder with one ``site_id=<n>`` folder per site, and a rerun replaces it. A sheet is one
+file, unless it is too long for one task. Then each of its files has the header line, and they continue
+one another in name order.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsweep.operators.skew import spread_by, spread_in_ranges
+from roomsweep.operators.skew import large_sites, spread_by, spread_in_ranges
 from roomsweep.sources.csv_files import CSV_DIALECT
 
 # The printed header of each column, in printed order.
@@ -71,17 +72,24 @@ def _write_sheets(
     sites: DataFrame | None,
 ) -> None:
     """``rows`` is read several times, so it should be stored or materialized."""
-    in_order = spread_in_ranges(rows, ["site_id", *order]).sortWithinPartitions("site_id", *order)
-    sheets = conform_columns(in_order, ["site_id", *headers])
-    sheets.toDF("site_id", *headers.values()).write.partitionBy("site_id").csv(
-        path, mode="overwrite", **CSV_DIALECT
-    )
 
-    # Spark writes no file for a partition without rows, so its header is written as a data line.
+    def write(lines: DataFrame, **options: object) -> None:
+        sheets = conform_columns(lines.sortWithinPartitions("site_id", *order), ["site_id", *headers])
+        sheets.toDF("site_id", *headers.values()).write.partitionBy("site_id").csv(path, **CSV_DIALECT | options)
+
+    # Spark writes no file for a site without rows. So the header is a line of data, which sorts first.
     titles = [F.lit(title).alias(name) for name, title in headers.items()]
-    as_data = {**CSV_DIALECT, "header": False, "mode": "append"}
-    if sites is not None and not sites.isEmpty():
-        idle = sites.join(rows.select("site_id").distinct(), "site_id", "anti")
-        spread_by(idle, ["site_id"]).select("site_id", *titles).write.partitionBy("site_id").csv(path, **as_data)
-    elif rows.isEmpty():
-        rows.sparkSession.range(0, 1, numPartitions=1).select(*titles).write.csv(path, **as_data)
+    sites = rows.select("site_id") if sites is None else sites.union(rows.select("site_id"))
+    if sites.isEmpty():
+        only_header = rows.sparkSession.range(0, 1, numPartitions=1).select(*titles)
+        only_header.write.csv(path, mode="overwrite", **CSV_DIALECT | {"header": False})
+        return
+
+    large = large_sites(rows)
+    usual, crowded = large.split(rows) if large else (rows, None)
+    header_lines = (large.split(sites)[0] if large else sites).distinct().select("site_id", *titles)
+    as_text = usual.withColumns({name: F.col(name).cast("string") for name in headers if name in rows.columns})
+    lines = as_text.unionByName(header_lines, allowMissingColumns=True)
+    write(spread_by(lines, ["site_id"]), mode="overwrite", header=False)
+    if large:
+        write(spread_in_ranges(crowded, ["site_id", *order]), mode="append")

@@ -78,7 +78,8 @@ def test_risks_rank_and_average_well(spark, medium):
 
 def test_a_room_s_own_priorities_do_not_sway_its_prediction(spark, tmp_path):
     tables = odd_tables()
-    own = [{"site_id": 0, "room_seq": at, "room_name": "Q 1", "room_type": kind} for at, kind in enumerate(["Lab", "Lab", None])]
+    kinds = ["Lab", "Lab", None]
+    own = [{"site_id": 0, "room_seq": at, "room_name": "Q 1", "room_type": kind} for at, kind in enumerate(kinds)]
 
     def predictions(priority):
         listings = tables["room_listings"] + [row | {"priority_text": priority} for row in own]

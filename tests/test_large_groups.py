@@ -10,8 +10,9 @@ from roomsweep.catalog import TABLE_JOBS
 from roomsweep.operators.allocation import Problem
 from roomsweep.operators.skew import find_large_groups, lookup_join, running_total, tiled_join
 from roomsweep.plans.standard import pick_sequence
+from roomsweep.sources.sheets import write_unchecked
 from tests.odd_rows import odd_tables
-from tests.support import assert_matches_sql, connect, tuples, write_tables
+from tests.support import assert_matches_sql, connect, sheet, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +77,17 @@ def test_no_task_gets_a_large_site_whole(spark, tmp_path, limit_groups, monkeypa
     assert 0 < max(sizes) <= 2 * limit
 
 
+def test_only_a_long_sheet_is_written_in_several_files(spark, tmp_path, limit_groups):
+    limit_groups(100)
+    site = (F.col("id") < 20).cast("long").alias("site_id")
+    report = spark.range(500).select(site, (-F.col("id")).alias("line_no"), F.col("id").cast("string").alias("room"))
+    write_unchecked(report, str(tmp_path), sites=spark.range(2, 3).toDF("site_id"))
+    for site_id, rooms in enumerate([range(499, 19, -1), range(19, -1, -1), []]):
+        folder = tmp_path / f"site_id={site_id}"
+        assert [line[0] for line in sheet(folder)] == ["room", *map(str, rooms)]
+        assert (len(list(folder.glob("*.csv"))) > 1) == (site_id == 0)
+
+
 def test_running_total_of_a_dominant_null_key(spark, limit_groups):
     limit_groups(100)
     random = Random(0)

@@ -70,7 +70,7 @@ def test_the_weeks_of_a_rota_can_be_parted_and_joined_again(picks):
 
 def test_an_unbooked_day_has_an_empty_list_of_intervals(spark, data):
     lookup = availability.room_occupancy(data.bookings)
-    asked = spark.createDataFrame([(0, "A 1", "Monday"), (0, "A 1", "Thursday")], "site_id long, room string, day string")
+    asked = spark.createDataFrame([(0, "A 1", "Monday"), (0, "A 1", "Thursday")], ["site_id", "room", "day"])
     found = {row.day: row.intervals for row in availability.room_day_bookings(asked, lookup).collect()}
     booked = data.bookings.where("site_id = 0 AND room = 'A 1' AND day = 'Monday'").count()
     assert found["Thursday"] == []
