@@ -93,6 +93,8 @@ def _seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.rando
 def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
     best = (np.inf, centres)
     while True:
+        # A place that is equally near to two centres goes to the first, here as in Spark afterwards.
+        centres = centres[np.lexsort(centres.T[::-1])]
         squares = ((points[:, None, :] - centres) ** 2).sum(axis=2)
         nearest, gaps = squares.argmin(axis=1), squares.min(axis=1)
         if weights @ gaps >= best[0]:

@@ -9,9 +9,10 @@ from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
 from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.listings import ROOM_KEY
-from roomsweep.operators.skew import site_filter, use_all_cores
+from roomsweep.operators.skew import use_all_cores
 from roomsweep.plans.standard import one_week_plan
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.pruning import site_filter
 from roomsweep.sources.tables import table_path
 from roomsweep.warehouse.timetable import apply_changes
 from roomsweep.workspace import materialize

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.markers import Markers
+from roomsweep.sources.pruning import smallest
 
 _SNAPSHOT = "snapshot"
 
@@ -67,6 +69,15 @@ class KeyedTable:
             base = base.union(self._newest(later))
         return base.where(~F.col("_removed")).drop("_removed")
 
+    def read_matching(self, wanted: DataFrame, since: str) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, a cheap table, in all of its columns.
+
+        ``since`` names a key column among these that grows with time. Its smallest wanted value is
+        pushed down to the scan, so a batch does not read the history before it.
+        """
+        recent = self.read().where(F.col(since) >= smallest(wanted, since))
+        return lookup_join(recent, wanted.distinct(), wanted.columns, "semi")
+
     def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
         if len(batches) == 1:
             return batches[0]

@@ -12,6 +12,7 @@ from roomsweep.operators.listings import ROOM_KEY, is_urgent, main_listings
 from roomsweep.operators.selection import ZONE_KEY
 from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.pruning import smallest
 from roomsweep.streaming.feeds import each_once, maintain
 from roomsweep.workspace import materialize
 
@@ -50,7 +51,7 @@ class WeeklyCoverage:
         self._visits.upsert(visits)
         key = self._table.key
         figures = (
-            lookup_join(self._visits.read(), visits.select(*key).distinct(), key, "semi")
+            self._visits.read_matching(visits.select(*key), since="week_start")
             .groupBy(*key)
             .agg(
                 F.sum("count").alias("checks"),
@@ -67,12 +68,13 @@ class CheckRounds:
     """Each worker's unbroken series of checks, with the rooms and issues in each.
 
     A late check may lengthen a series or join two, which session windows cannot report without a
-    watermark. So the checks are stored, and the workers in a batch are grouped anew from them.
+    watermark. So the checks are stored, and each worker in a batch is grouped anew from the first
+    series that the batch can reach.
     """
 
     def __init__(self, spark: SparkSession, path: str, pause_minutes: int = LONGEST_PAUSE_MINUTES) -> None:
         self._table = KeyedTable(spark, f"{path}/series", [*_WORKER, "round_start"])
-        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id"])
+        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id", "checked_at"])
         self._pause_minutes = pause_minutes
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -86,13 +88,17 @@ class CheckRounds:
     def _regroup(self, batch: DataFrame, batch_id: int) -> None:
         checks = materialize(each_check_once(batch, "person", "checked_at", "issue_found"))
         self._checks.upsert(checks)
-        workers = checks.select(*_WORKER).distinct()
-        theirs, outdated = (
-            lookup_join(table.read(), workers, _WORKER, "semi") if table.exists() else None
-            for table in (self._checks, self._table)
-        )
-        series = materialize(unbroken_series(theirs, self._pause_minutes))
-        self._table.upsert(series, batch_id, removed=outdated)
+        since = checks.groupBy(*_WORKER).agg(F.min("checked_at").alias("since"))
+        outdated = None
+        if self._table.exists():
+            reaches = at_second(F.col("round_end"), F.lit(self._pause_minutes * 60)) >= F.col("since")
+            outdated = materialize(lookup_join(self._table.read(), since, _WORKER).where(reaches))
+            starts = since.union(outdated.select(*self._table.key))
+            since = starts.groupBy(*_WORKER).agg(F.min("since").alias("since"))
+
+        recent = self._checks.read().where(F.col("checked_at") >= smallest(since, "since"))
+        affected = lookup_join(recent, since, _WORKER).where(F.col("checked_at") >= F.col("since"))
+        self._table.upsert(materialize(unbroken_series(affected, self._pause_minutes)), batch_id, removed=outdated)
 
 
 def unbroken_series(checks: DataFrame, pause_minutes: int = LONGEST_PAUSE_MINUTES) -> DataFrame:

@@ -11,11 +11,10 @@ from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.operators import cleaning
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.selection import remaining_rooms
-from roomsweep.operators.skew import site_filter
 from roomsweep.plans.standard import one_week_plan
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.pruning import site_filter, stored_by_site
 from roomsweep.streaming.feeds import maintain
-from roomsweep.workspace import materialize
 
 
 class LivePlan:
@@ -36,8 +35,8 @@ class LivePlan:
     ) -> None:
         self._table, self._run_date, self._config = KeyedTable(spark, path, ROOM_KEY), run_date, config
         # Cleaned once, not once per batch.
-        self._rooms = materialize(rooms)
-        self._bookings = materialize(cleaning.bounded_bookings(bookings, "day"))
+        self._rooms = stored_by_site(rooms, "rooms")
+        self._bookings = stored_by_site(cleaning.bounded_bookings(bookings, "day"), "bookings")
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw shifts. Earlier batches pick first; within one, ``shift_seq`` decides."""

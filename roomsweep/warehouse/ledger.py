@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from roomsweep.config import RESUME_AT
 from roomsweep.functions.times import wall_clock, week_start
 from roomsweep.operators.cleaning import clean_checks, each_check_once
-from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.keyed_table import KeyedTable
 from roomsweep.sources.tables import read_table, table_path
 from roomsweep.workspace import materialize
@@ -29,7 +28,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._weeks = KeyedTable(spark, f"{path}/weeks", LEDGER_KEY)
-        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id"])
+        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id", "week_start"])
 
     def extend(self, log: DataFrame) -> None:
         """Add a delivery of raw log lines. One that was stopped halfway must be given again."""
@@ -37,10 +36,9 @@ class Ledger:
         checks = materialize(checks.withColumn("week_start", week_start(F.col("checked_at"))))
         self._checks.upsert(checks)
 
-        touched = checks.select(*LEDGER_KEY).distinct()
         first = F.min(F.struct("checked_at", "check_id", "person"))
         weeks = (
-            lookup_join(self._checks.read(), touched, LEDGER_KEY, "semi")
+            self._checks.read_matching(checks.select(*LEDGER_KEY), since="week_start")
             .groupBy(*LEDGER_KEY)
             .agg(
                 F.count("*").alias("checks"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomsweep import clean_bookings, one_week_plan
 from roomsweep.plans.replanning import StoredPlan
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.pruning import site_filter
 from roomsweep.warehouse.cleaned import clean_rooms
 from roomsweep.warehouse.ledger import Ledger
 from roomsweep.warehouse.quarantine import quarantine_bad_rows
@@ -47,6 +48,23 @@ def test_upserts_survive_snapshots_and_unfinished_writes(spark, tmp_path):
     assert tuples(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_a_lookup_skips_the_history_before_it(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id", "week"])
+    for week in range(3):
+        table.upsert(spark.range(3).withColumn("week", F.lit(week)))
+    found = table.read_matching(spark.createDataFrame([(1, 2)], "id long, week int"), since="week")
+    found.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert scans and all("GreaterThanOrEqual(week,2)" in scan for scan in scans)
+    assert tuples(found) == [(1, 2)]
+
+
+@pytest.mark.parametrize("sites", [0, 3, 1500])
+def test_site_filter_keeps_exactly_the_given_sites(spark, sites):
+    at_these_sites = site_filter(spark.range(sites).toDF("site_id"))
+    assert tuples(at_these_sites(spark.range(2000).toDF("site_id"))) == [(site,) for site in range(sites)]
+
+
 def test_changes_merge_alike_in_any_order_and_twice(data, duck, tmp_path):
     timetable = Timetable(data.spark, str(tmp_path))
     timetable.create(data.raw("class_bookings"))
