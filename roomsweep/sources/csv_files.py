@@ -22,7 +22,7 @@ CSV_DIALECT = {
 
 # Quoted titles may hold line breaks, so a header is looked for in this many lines.
 _HEADER_LINES = 100
-_FIRST_RECORD = r'\A(?:"[^"]*+"|[^"\n]++)*+'
+_FIRST_RECORD = r'\A\n*+((?:"[^"]*+"|[^"\n]++)*+)'
 _CELL = r',((?:"[^"]*+")++|[^,]*+)'
 
 
@@ -47,8 +47,9 @@ class CsvFiles:
     def columns(self, titles: Mapping[str, str], line_breaks: bool) -> tuple[DataFrame, set[str]]:
         """The text under each title, by the names in ``titles``; and the names that some file lacks.
 
-        ``has_<name>`` tells whether a row's file has that column. ``_file`` and ``_start`` identify
-        the piece of a file that the row was read from. Folders named ``<title>=<text>`` count too.
+        ``has_<name>`` tells whether a row's file has that column. Folders named ``<title>=<text>``
+        count as columns too. ``_file`` and ``_start`` identify the piece of a file that a row was read
+        from, and ``_id`` grows by one from row to row of a piece.
         """
         in_files = {name: title for name, title in titles.items() if title not in self._in_folders}
         header = self._shared_header()
@@ -69,15 +70,14 @@ class CsvFiles:
         values = (cell.alias(name) for name, (cell, _) in bound.items())
         flags = (flag.alias(f"has_{name}") for name, (_, flag) in bound.items())
         lacking = {name for name, place in lowest.items() if not place}
-        return scan.select("_file", "_start", *values, *flags), lacking
+        return scan.select("_file", "_start", "_id", *values, *flags), lacking
 
     def _scan(self, names: list[str], line_breaks: bool, check_header: bool) -> tuple[DataFrame, list[Column]]:
         """The rows as text, and their cells by place. Place 0 stands for an absent column."""
         fields = [StructField(name, StringType()) for name in dict.fromkeys(names + self._in_folders)]
         options = {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": not check_header}
         scan = self._spark.read.csv(self._path, StructType(fields), **options)
-        piece = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
-        return scan.withColumns(piece), [F.lit(None).cast("string"), *(F.col(f"`{name}`") for name in names)]
+        return _with_origin(scan), [F.lit(None).cast("string"), *(F.col(f"`{name}`") for name in names)]
 
     def _shared_header(self) -> list[str] | None:
         """The one header of all files, if Spark can check it: its titles must be fit to be names."""
@@ -91,10 +91,12 @@ class CsvFiles:
     def _places(self, titles: Mapping[str, str]) -> tuple[dict[str, int], int, DataFrame | None]:
         """Each title's lowest place, the columns to read, and the places per file if they matter."""
         places = (F.array_position("titles", title).cast("int").alias(name) for name, title in titles.items())
-        per_file = self._headers(self._first_lines()).select("_file", "_stray_return", *places)
-        lowest, highest, stray_return, files = per_file.agg(
+        headers = self._headers(self._first_lines())
+        per_file = headers.select("_file", "_stray_return", F.size("titles").alias("_width"), *places)
+        lowest, highest, width, stray_return, files = per_file.agg(
             F.array(*(F.coalesce(F.min(name), F.lit(0)) for name in titles)),
             F.array(*(F.coalesce(F.max(name), F.lit(0)) for name in titles)),
+            F.max("_width"),
             F.max("_stray_return"),
             F.count("*"),
         ).first()
@@ -102,16 +104,14 @@ class CsvFiles:
             # In a folder without files, no file lacks anything.
             return dict.fromkeys(titles, 1), 1, None
         alike = lowest == highest and not stray_return
-        return dict(zip(titles, lowest)), max(1, *highest), None if alike else broadcast_if_small(per_file, files)
+        return dict(zip(titles, lowest)), width or 1, None if alike else broadcast_if_small(per_file, files)
 
     def _first_lines(self) -> DataFrame:
-        return self._lines.where(F.col("_metadata.file_block_start") == 0).select(
-            F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("at"), "value"
-        )
+        return _with_origin(self._lines).where(F.col("_start") == 0)
 
     def _headers(self, lines: DataFrame) -> DataFrame:
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], "\n")
-        record = F.concat(F.lit(","), F.regexp_extract(text, _FIRST_RECORD, 0))
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("_id", "value")))["value"], "\n")
+        record = F.concat(F.lit(","), F.regexp_extract(text, _FIRST_RECORD, 1))
         titles = F.transform(F.regexp_extract_all(record, F.lit(_CELL)), lambda cell: F.btrim(cell, F.lit('"')))
         if self._tidy:
             titles = F.transform(titles, lambda title: F.lower(strip_text(title)))
@@ -119,13 +119,23 @@ class CsvFiles:
         # end in CR LF, the last column keeps the CR.
         stray_return = F.when(record.contains("\n"), F.size(titles))
         return (
-            lines.withColumn("line", F.row_number().over(Window.partitionBy("_file").orderBy("at")))
+            lines.withColumn("line", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
             .where(F.col("line") <= _HEADER_LINES)
             .groupBy("_file")
             .agg(titles.alias("titles"), stray_return.alias("_stray_return"))
         )
 
 
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.withColumns(
+        {
+            "_file": F.col("_metadata.file_path"),
+            "_start": F.col("_metadata.file_block_start"),
+            "_id": F.monotonically_increasing_id(),
+        }
+    )
+
+
 def _cell_at(cells: list[Column], place: Column) -> Column:
     cell = F.get(F.array(*cells), place)
     return F.when(place == F.col("_stray_return"), F.regexp_replace(cell, r"\r\z", "")).otherwise(cell)

@@ -2,8 +2,8 @@
 
 An export is a file or a folder of files. Columns are bound by header name, in any order, and other
 columns are ignored. The site comes from a ``site_id`` column or from ``site_id=<n>`` folders; without
-either, the export describes the single site ``DEFAULT_SITE``.
-Rows come back under the column names of the raw tables.
+either, the export describes the single site ``DEFAULT_SITE``. Rows come back under the column names of
+the raw tables.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsweep.functions.text import null_if_missing
-from roomsweep.operators.skew import lookup_join
+from roomsweep.operators.skew import group_limit, lookup_join
 from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
 from roomsweep.workspace import materialize
 
@@ -181,12 +181,11 @@ def _identifier(name: str) -> Column:
 def _in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
     """Number a site's lines from 1 by file name and position, however the reading is divided.
 
-    Within the piece of a file that one task reads, generated ids follow the lines. A line's number
-    is its rank in its piece plus the lines of the pieces before, so no site is sorted in one task.
+    The pieces that tasks read are cut into runs within the group limit. A line's number is its rank
+    in its run plus the lines of the runs before, so no site is sorted in one task.
     """
-    lines = materialize(
-        scan.select(*columns, "_file", "_start", F.monotonically_increasing_id().alias("_id"))
-    ).withColumn("_run", F.shiftright("_id", 20))
+    lines = materialize(scan.select(*columns, "_file", "_start", "_id"))
+    lines = lines.withColumn("_run", F.shiftright("_id", group_limit(scan.sparkSession).bit_length() - 1))
     piece = ["site_id", "_file", "_start", "_run"]
     so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*piece[1:]))
     offsets = lines.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("_before"))

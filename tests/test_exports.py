@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from roomsweep.functions.text import MISSING_MARKERS
+from roomsweep.operators.skew import GROUP_LIMIT_SETTING
 from roomsweep.sources import exports
 from roomsweep.sources.csv_files import normalize_headers
 from roomsweep.sources.sheets import conform_columns
@@ -98,6 +99,16 @@ def test_line_numbers_do_not_depend_on_how_the_reading_is_divided(spark, tmp_pat
     assert tuples(shifts, "site_id", "shift_seq", "person") == expected
 
 
+def test_line_order_survives_a_shuffle_of_files_with_different_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roomsweep.operators.skew.MAX_BROADCAST_ROWS", 0)
+    session, names = spark.newSession(), [f"p{line}" for line in range(200)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(GROUP_LIMIT_SETTING, 16)
+    write_csv(tmp_path / "a.csv", [[], SHIFT_HEADER, *([name, "", "", ""] for name in names[:100])])
+    write_csv(tmp_path / "b.csv", [SHIFT_HEADER[::-1], *(["", "", "", name] for name in names[100:])])
+    assert tuples(exports.read_shifts(session, str(tmp_path)), "shift_seq", "person") == list(enumerate(names, 1))
+
+
 def test_load_report_counts_cells_and_code_points(spark, tmp_path):
     path = write_csv(tmp_path / "shifts.csv", [SHIFT_HEADER, ["\U0001d400é", "NA", "", ""], [" NA", "", "", ""]])
     report = exports.load_report(spark, {"worker_shifts": path})
