@@ -68,9 +68,7 @@ def date_with_clock(day: Column, cell: Column) -> Column:
     return at_second(day, parse_clock(cell))
 
 
-def parse_shift_time(
-    cell: Column, formats: Sequence[str] = DATE_FORMATS, anchor_date: date | None = None
-) -> Column:
+def parse_shift_time(cell: Column, formats: Sequence[str] = DATE_FORMATS, anchor_date: date | None = None) -> Column:
     """A 12- or 24-hour time, alone or after a date, as a timestamp; null if unreadable.
 
     A time without date lies on ``anchor_date``. If none is given, such a time fails the job,
@@ -84,9 +82,7 @@ def parse_shift_time(
     def assemble(fields: Column) -> Column:
         date_text, half = fields[0], fields[4]
         written, minute, second = (fields[place].cast("int") for place in (1, 2, 3))
-        hour = F.when((half == "") & (written <= 23), written).when(
-            written.between(1, 12), _hour_of_day(written, half)
-        )
+        hour = F.when((half == "") & (written <= 23), written).when(written.between(1, 12), _hour_of_day(written, half))
         day = F.when(date_text != "", parse_date(date_text, formats)).when(hour.isNotNull(), anchor)
         return at_second(day, hour * HOUR_SECONDS + minute * 60 + second)
 

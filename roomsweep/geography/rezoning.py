@@ -13,14 +13,7 @@ from roomsweep.geography.zones import BUILDING_KEY, building_zones
 from roomsweep.kernels.geometry import rebalance
 from roomsweep.operators.listings import is_urgent
 from roomsweep.operators.selection import ZONE_KEY
-from roomsweep.operators.skew import (
-    LargeGroups,
-    find_large_groups,
-    group_limit,
-    lookup_join,
-    number_rows,
-    spread_by,
-)
+from roomsweep.operators.skew import LargeGroups, find_large_groups, group_limit, lookup_join, number_rows, spread_by
 from roomsweep.workspace import materialize
 
 

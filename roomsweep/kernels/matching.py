@@ -7,6 +7,7 @@ thousands of rooms single operations.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 from functools import cache
 
 import numpy as np
@@ -26,8 +27,7 @@ class Matching:
 
     def with_offers(self, offers: Iterable[tuple[int, int]]) -> Matching:
         """A maximum matching in which the given shifts are offered other rooms instead."""
-        changed = Matching((), ())
-        changed.capacity, changed.covered = self.capacity, self.covered
+        changed = copy(self)
         changed.offered, changed.holds = self.offered.copy(), self.holds.copy()
         for shift, rooms in offers:
             changed.covered &= ~changed.holds[shift]

@@ -16,13 +16,7 @@ from roomsweep.config import DEFAULT_CONFIG, TRAIN_UNTIL
 from roomsweep.dataset import Dataset
 from roomsweep.functions.text import building_code
 from roomsweep.functions.times import wall_clock
-from roomsweep.learning.room_classes import (
-    booking_loads,
-    exact,
-    room_kind,
-    shrunk_mean,
-    with_class_mean,
-)
+from roomsweep.learning.room_classes import booking_loads, exact, room_kind, shrunk_mean, with_class_mean
 from roomsweep.operators.cleaning import each_check_once
 from roomsweep.operators.listings import ROOM_KEY, main_listings
 from roomsweep.operators.skew import lookup_join

@@ -37,9 +37,7 @@ def predict_priorities(raw_rooms: DataFrame, bookings: DataFrame) -> DataFrame:
         .agg(F.count("known_priority").alias("count"), F.sum("known_priority").alias("total"))
         .fillna({"total": 0})
         .join(booking_loads(bookings), ROOM_KEY, "left")
-        .withColumns(
-            {f"room_{name}": F.sum(name).over(Window.partitionBy(*ROOM_KEY)) for name in ("count", "total")}
-        )
+        .withColumns({f"room_{name}": F.sum(name).over(Window.partitionBy(*ROOM_KEY)) for name in ("count", "total")})
     )
     of_room, of_variant = (F.col("room_count"), F.col("room_total")), (F.col("count"), F.col("total"))
     predicted = with_class_mean(

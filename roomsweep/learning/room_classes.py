@@ -55,9 +55,7 @@ def with_class_mean(
     in the first feature, those equal in the first two, and so on; null is a value like any other.
     ``own`` may give, for each of these levels, a count and a total that a row must not see.
     """
-    cells = materialize(
-        rows.groupBy(*features).agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
-    )
+    cells = materialize(rows.groupBy(*features).agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
     sums = F.struct(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("count", "total")))
     levels = [tuple(map(F.lit, cells.agg(sums).first()[0]))]
     joined = rows

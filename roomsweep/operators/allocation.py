@@ -157,9 +157,7 @@ class Problem:
         queues, by_location = self.queues, F.lit(self.rules.by_location)
         if self.rules.scenario:
             queues = queues.join(self.turns.select(*self._plan_key).distinct(), "site_id")
-        return queues.withColumns(
-            {f"order_{name}": F.when(by_location, F.col(name)) for name in ("building", "room")}
-        )
+        return queues.withColumns({f"order_{name}": F.when(by_location, F.col(name)) for name in ("building", "room")})
 
     def _in_tasks(self, turns: DataFrame, queues: DataFrame, order: Sequence[str]) -> DataFrame:
         keep, fallback, repeat = self.shift_columns, self.rules.fallback, self.rules.repeat

@@ -104,9 +104,7 @@ def longest_spans(busy: DataFrame) -> DataFrame:
 
     Bookings start on the minute, so at most 1,440 remain per room and day however many there were.
     """
-    return busy.groupBy("site_id", "room", "timeline_day", "busy_from").agg(
-        F.max("busy_to").alias("busy_to")
-    )
+    return busy.groupBy("site_id", "room", "timeline_day", "busy_from").agg(F.max("busy_to").alias("busy_to"))
 
 
 def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
@@ -123,9 +121,7 @@ def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode)
     return longest_spans(near.where(overlaps()))
 
 
-def with_busy_spans(
-    rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode
-) -> DataFrame:
+def with_busy_spans(rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
     """Add ``busy``, the array of a room's booking spans that could meet some span of ``work``."""
     busy = (
         spans_near_shifts(bookings, work, mode)
@@ -136,18 +132,14 @@ def with_busy_spans(
     return joined.withColumn("busy", F.coalesce("busy", F.array()))
 
 
-def shift_conflicts(
-    shifts: DataFrame, bookings: DataFrame, mode: ConflictMode = ConflictMode.ABSOLUTE
-) -> DataFrame:
+def shift_conflicts(shifts: DataFrame, bookings: DataFrame, mode: ConflictMode = ConflictMode.ABSOLUTE) -> DataFrame:
     """Each ``site_id``, ``shift_seq`` and ``room`` where a booking of the room blocks the shift."""
     work = shift_spans(shifts, mode).select("site_id", "shift_seq", "work_from", "work_to")
     pairs = overlap_join(work, spans_near_shifts(bookings, work, mode))
     return pairs.select("site_id", "shift_seq", "room")
 
 
-def blocking_bookings(
-    candidates: DataFrame, bookings: DataFrame, mode: ConflictMode, *keep: str
-) -> DataFrame:
+def blocking_bookings(candidates: DataFrame, bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
     """Candidates, which are rows of a shift and a room, with each booking that blocks them.
 
     The booking gives the columns named in ``keep``.

@@ -143,9 +143,7 @@ def clean_rooms(raw: DataFrame, *keep: str, default_priority: int = DEFAULT_PRIO
 
 def clean_coordinates(raw: DataFrame) -> DataFrame:
     """One position per building, from its first line with a name and degrees in range."""
-    lines = with_parsed(
-        raw, lat=text.parse_decimal(F.col("lat_text")), lon=text.parse_decimal(F.col("lon_text"))
-    )
+    lines = with_parsed(raw, lat=text.parse_decimal(F.col("lat_text")), lon=text.parse_decimal(F.col("lon_text")))
     in_range = F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
     return (
         lines.where(~text.is_blank(F.col("building")) & in_range)

@@ -121,9 +121,7 @@ def _best_zones(open_rooms: DataFrame, unit: list[str], fallback: bool) -> DataF
         F.sum("weight").alias("zone_weight"),
         F.bool_or("is_free").alias("has_free"),
     )
-    may_lead = F.coalesce(
-        F.col("zone") == F.col("begun_zone"), F.col("has_free") if fallback else F.lit(True)
-    )
+    may_lead = F.coalesce(F.col("zone") == F.col("begun_zone"), F.col("has_free") if fallback else F.lit(True))
     best = F.min(F.struct(-F.col("zone_score"), "zone"))["zone"]
     leads = zones.where(may_lead).groupBy(*unit).agg(best.alias("zone"), F.lit(True).alias("is_lead"))
 

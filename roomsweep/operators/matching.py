@@ -13,14 +13,7 @@ from roomsweep.kernels.matching import seat_rooms
 from roomsweep.operators.availability import is_free
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.selection import SHIFT_KEY
-from roomsweep.operators.skew import (
-    cogrouped,
-    find_large_groups,
-    group_limit,
-    lookup_join,
-    number_rows,
-    tiled_join,
-)
+from roomsweep.operators.skew import cogrouped, find_large_groups, group_limit, lookup_join, number_rows, tiled_join
 from roomsweep.workspace import materialize
 
 # A task holds one bit for each pair of a shift and a room. This many weigh as much as a row.

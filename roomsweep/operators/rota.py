@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 from roomsweep.functions.budget import first_week_size, week_label
 from roomsweep.functions.times import clock_label
 from roomsweep.operators.listings import LISTING_COLUMNS
-from roomsweep.operators.skew import (
-    LargeGroups,
-    ascending,
-    large_sites,
-    number_rows,
-)
+from roomsweep.operators.skew import LargeGroups, ascending, large_sites, number_rows
 
 _POOL = ["site_id", "person", "day"]
 
@@ -33,6 +28,11 @@ def assignment_records(picks: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def rota_records(picks: DataFrame) -> DataFrame:
+    """Picks as a published rota: halved over two weeks and numbered. They are read several times."""
+    return sort_rota(assignment_records(label_weeks(split_weeks(picks))), large_sites(picks))
+
+
 def pick_order(picks: DataFrame) -> DataFrame:
     """Add ``pick_order``, which numbers a site's picks from 0 as they were made."""
     order = ["shift_seq", "pick_seq"]

@@ -17,13 +17,7 @@ from roomsweep.config import DEFAULT_CONFIG, URGENT_PRIORITY, PlanConfig
 from roomsweep.functions.budget import shift_capacity, shift_minutes
 from roomsweep.operators.availability import free_rooms
 from roomsweep.operators.listings import ROOM_KEY, is_urgent
-from roomsweep.operators.skew import (
-    ascending,
-    find_large_groups,
-    large_sites,
-    lookup_join,
-    number_rows,
-)
+from roomsweep.operators.skew import ascending, find_large_groups, large_sites, lookup_join, number_rows
 from roomsweep.workspace import materialize
 
 # The orders in which a zone's listings are tried by the one-week plan and by the two-week rota.
@@ -36,9 +30,7 @@ SHIFT_KEY = ["site_id", "shift_seq"]
 
 def remaining_rooms(rooms: DataFrame, taken: DataFrame) -> DataFrame:
     """The listings whose room name is not in ``taken``. A taken name leaves every zone."""
-    return lookup_join(rooms, taken.select(*ROOM_KEY).distinct(), ROOM_KEY, "anti").select(
-        *rooms.columns
-    )
+    return lookup_join(rooms, taken.select(*ROOM_KEY).distinct(), ROOM_KEY, "anti").select(*rooms.columns)
 
 
 def not_taken_this_week(candidates: DataFrame, taken: DataFrame) -> DataFrame:
@@ -54,9 +46,7 @@ def extend_taken(taken: DataFrame, picks: DataFrame) -> DataFrame:
 
 def zone_scores(rooms: DataFrame, threshold: int = URGENT_PRIORITY) -> DataFrame:
     """Each zone's number of ``listings`` and its ``score``, the number of urgent ones."""
-    return rooms.groupBy(*ZONE_KEY).agg(
-        F.count("*").alias("listings"), F.count_if(is_urgent(threshold)).alias("score")
-    )
+    return rooms.groupBy(*ZONE_KEY).agg(F.count("*").alias("listings"), F.count_if(is_urgent(threshold)).alias("score"))
 
 
 def rank_zones(scores: DataFrame) -> DataFrame:

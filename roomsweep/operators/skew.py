@@ -42,15 +42,11 @@ class LargeGroups:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows`` outside and inside these groups. Null keys are equal."""
         keyed = rows.withColumn("_group", F.struct(*self.keys))
-        outside, inside = (
-            keyed.join(self.groups, "_group", how).drop("_group") for how in ("anti", "semi")
-        )
+        outside, inside = (keyed.join(self.groups, "_group", how).drop("_group") for how in ("anti", "semi"))
         return outside, inside
 
 
-def find_large_groups(
-    rows: DataFrame, keys: Sequence[str], size: Column | None = None
-) -> LargeGroups | None:
+def find_large_groups(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> LargeGroups | None:
     """The groups whose ``size``, an aggregate that defaults to the row count, is over the limit."""
     size = F.count("*") if size is None else size
     large = (
@@ -126,37 +122,35 @@ def large_sites(rows: DataFrame) -> LargeGroups | None:
     return find_large_groups(rows, ["site_id"])
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str] | Column, how: str = "inner"
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to an aggregate with one row per key.
 
     Adaptive execution splits a crowded join partition only if both sides come straight from a
     shuffle, and an aggregate on the join key does not. Rebalancing the smaller side restores that.
     """
-    return rows.join(lookup.hint("rebalance"), on if isinstance(on, Column) else list(on), how)
+    return rows.join(lookup.hint("rebalance"), list(on), how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner many-to-many join in which no task meets much more than the group limit of pairs.
+    """An inner many-to-many join that cuts keys with more pairs than the group limit into tiles.
 
     Adaptive execution goes by input size and misses keys that are only large in their output. Here
-    both sides of such a key are salted into strips, and every two strips meet in a task of their
-    own. Both inputs are read twice.
+    both sides of such a key are salted into strips, and the tiles where two strips meet are spread
+    over all tasks. Both inputs are read twice.
     """
-    strip_rows = math.isqrt(group_limit(left.sparkSession))
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
+    limit = group_limit(left.sparkSession)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    left_rows, right_rows = F.count_if(F.col("_left")), F.count_if(~F.col("_left"))
     # A key beyond the broadcast limit is among the least crowded, and is joined as one tile.
     strips = F.broadcast(
         sides.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if(F.col("_left")) / strip_rows).alias("_rows"),
-            F.ceil(F.count_if(~F.col("_left")) / strip_rows).alias("_columns"),
+            (left_rows.cast("double") * right_rows).alias("_pairs"),
+            F.ceil(left_rows / math.isqrt(limit)).alias("_rows"),
+            F.ceil(right_rows / math.isqrt(limit)).alias("_columns"),
         )
-        .where(F.col("_rows") * F.col("_columns") > 1)
-        .orderBy((F.col("_rows") * F.col("_columns")).desc(), *keys)
+        .where(F.col("_pairs") > limit)
+        .orderBy(F.desc("_pairs"), *keys)
         .limit(MAX_BROADCAST_ROWS)
     )
 
@@ -174,12 +168,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan by its first column if it has fewer partitions than there are cores.
+    """Spread a file scan evenly if it has fewer partitions than there are cores.
 
     Parsing dirty text costs far more than moving it. Large inputs are left as they are.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan.columns[0])
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -62,9 +62,7 @@ def midweek_replan(
 def not_taken_this_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every ISO week in which a site has shifts, the rooms without a check in that week."""
     data = Dataset(spark, data_dir)
-    weeks = data.shifts.groupBy("site_id").agg(
-        F.collect_set(iso_week(F.col("start_ts"))).alias("weeks")
-    )
+    weeks = data.shifts.groupBy("site_id").agg(F.collect_set(iso_week(F.col("start_ts"))).alias("weeks"))
     due = lookup_join(room_priorities(data.rooms), weeks, ["site_id"]).select(
         "site_id", F.explode("weeks").alias("iso_week"), "room", "priority"
     )

@@ -63,27 +63,16 @@ class PlanOutputs(NamedTuple):
     unchecked: DataFrame
 
 
-class Job(NamedTuple):
-    """A plan, how it is written, and the folder names of its two outputs."""
-
-    plan: Callable[[DataFrame, DataFrame, DataFrame, PlanConfig], DataFrame]
-    write: Callable[[DataFrame, str, DataFrame], None]
-    plan_output: str
-    unchecked_output: str
-
-
-ONE_WEEK_JOB = Job(one_week_plan, sheets.write_assignments, "one_week_plan", "unchecked_rooms")
-TWO_WEEK_JOB = Job(two_week_rota, sheets.write_rota, "two_week_rota", "two_week_unchecked")
-
-
 def run_one_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``one_week_plan`` and ``unchecked_rooms`` in ``output_dir``."""
-    return _run(ONE_WEEK_JOB, inputs, output_dir, config)
+    paths = f"{output_dir}/one_week_plan", f"{output_dir}/unchecked_rooms"
+    return _run(inputs, config, one_week_plan, sheets.write_assignments, *paths)
 
 
 def run_two_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``two_week_rota`` and ``two_week_unchecked`` in ``output_dir``."""
-    return _run(TWO_WEEK_JOB, inputs, output_dir, config)
+    paths = f"{output_dir}/two_week_rota", f"{output_dir}/two_week_unchecked"
+    return _run(inputs, config, two_week_rota, sheets.write_rota, *paths)
 
 
 def sites_of(*tables: DataFrame) -> DataFrame:
@@ -91,12 +80,19 @@ def sites_of(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (table.select("site_id") for table in tables)).distinct()
 
 
-def _run(job: Job, inputs: PlanInputs, output_dir: str, config: PlanConfig) -> PlanOutputs:
+def _run(
+    inputs: PlanInputs,
+    config: PlanConfig,
+    plan: Callable[[DataFrame, DataFrame, DataFrame, PlanConfig], DataFrame],
+    write_plan: Callable[[DataFrame, str, DataFrame], None],
+    plan_path: str,
+    unchecked_path: str,
+) -> PlanOutputs:
     shifts, rooms, bookings = inputs.cleaned()
     rooms = materialize(rooms)
     sites = materialize(sites_of(inputs.shifts, rooms))
-    assignments = materialize(job.plan(shifts, rooms, bookings, config))
+    assignments = materialize(plan(shifts, rooms, bookings, config))
     unchecked = materialize(unchecked_rooms(rooms, assignments))
-    job.write(assignments, f"{output_dir}/{job.plan_output}", sites)
-    sheets.write_unchecked(unchecked, f"{output_dir}/{job.unchecked_output}", sites)
+    write_plan(assignments, plan_path, sites)
+    sheets.write_unchecked(unchecked, unchecked_path, sites)
     return PlanOutputs(assignments, unchecked)

@@ -14,13 +14,7 @@ from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.matching import maximum_matching
 from roomsweep.operators.rota import assignment_records
 from roomsweep.operators.selection import SHIFT_KEY
-from roomsweep.operators.skew import (
-    cogrouped,
-    find_large_groups,
-    group_limit,
-    lookup_join,
-    running_total,
-)
+from roomsweep.operators.skew import cogrouped, find_large_groups, group_limit, lookup_join, running_total
 from roomsweep.workspace import materialize
 
 # Searching costs far more than holding rows, so against the group limit a shift weighs this many

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
 from functools import reduce
 
@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.operators.coverage import unchecked_rooms
-from roomsweep.plans.jobs import ONE_WEEK_JOB, TWO_WEEK_JOB, PlanInputs, sites_of
+from roomsweep.operators.rota import assignment_records, rota_records
+from roomsweep.plans.jobs import PlanInputs, sites_of
+from roomsweep.plans.standard import ONE_WEEK, TWO_WEEK, both_plans
 from roomsweep.sources import sheets
 from roomsweep.sources.markers import Markers
 from roomsweep.workspace import materialize
 
-_JOBS = (ONE_WEEK_JOB, TWO_WEEK_JOB)
 _HEADERS = {
-    **{job.plan_output: sheets.ASSIGNMENT_HEADERS for job in _JOBS},
-    **{job.unchecked_output: sheets.UNCHECKED_HEADERS for job in _JOBS},
+    "one_week_plan": sheets.ASSIGNMENT_HEADERS,
+    "unchecked_rooms": sheets.UNCHECKED_HEADERS,
+    "two_week_rota": sheets.ASSIGNMENT_HEADERS,
+    "two_week_unchecked": sheets.UNCHECKED_HEADERS,
 }
-_SITES = "sites"
 _CONSTANTS = "constants,"
 
 
@@ -30,6 +32,9 @@ class Publication:
 
     An output counts as published once its name stands in ``_finished``. Whatever lies in the
     folder of an output without that marker is a leftover, which the next start replaces.
+
+    The picks of both plans are made in one pass and kept in ``_work``, so a restart neither plans
+    again nor mixes outputs of different inputs.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -43,23 +48,22 @@ class Publication:
     def steps(self, inputs: PlanInputs, config: PlanConfig = DEFAULT_CONFIG) -> Iterator[str]:
         """Like ``publish``, but one output at a time, for callers that report progress."""
         self._hold_to_constants({**asdict(config), "run_date": inputs.run_date})
-        if not self.is_published(_SITES):
-            sites = sites_of(inputs.bookings, inputs.shifts, inputs.rooms)
-            sites.write.mode("overwrite").parquet(self._path(_SITES))
-            self._finished.add(_SITES)
-
         shifts, rooms, bookings = inputs.cleaned()
-        for job in _JOBS:
-            if not self.is_published(job.plan_output):
-                plan = materialize(job.plan(shifts, rooms, bookings, config))
-                job.write(plan, self._path(job.plan_output), self._sites())
-                self._finished.add(job.plan_output)
-                yield job.plan_output
-            if not self.is_published(job.unchecked_output):
-                report = materialize(unchecked_rooms(rooms, self.read(job.plan_output)))
-                sheets.write_unchecked(report, self._path(job.unchecked_output), self._sites())
-                self._finished.add(job.unchecked_output)
-                yield job.unchecked_output
+        sites = self._kept("sites", lambda: sites_of(inputs.bookings, inputs.shifts, inputs.rooms))
+        listings = self._kept("rooms", lambda: rooms)
+        picks = self._kept("picks", lambda: both_plans(shifts, listings, bookings, config))
+        week, rota = (picks.where(F.col("plan_name") == plan) for plan in (ONE_WEEK, TWO_WEEK))
+
+        for name, write, rows in (
+            ("one_week_plan", sheets.write_assignments, lambda: assignment_records(week)),
+            ("unchecked_rooms", sheets.write_unchecked, lambda: materialize(unchecked_rooms(listings, week))),
+            ("two_week_rota", sheets.write_rota, lambda: materialize(rota_records(rota))),
+            ("two_week_unchecked", sheets.write_unchecked, lambda: materialize(unchecked_rooms(listings, rota))),
+        ):
+            if not self.is_published(name):
+                write(rows(), self._path(name), sites)
+                self._finished.add(name)
+                yield name
 
     def is_published(self, name: str) -> bool:
         """Whether the output of this name is complete."""
@@ -82,7 +86,7 @@ class Publication:
             .groupBy("site_id", "output_name")
             .agg(F.count("*").alias("row_count"), F.count_distinct("room").alias("room_count"))
         )
-        expected = self._sites().withColumn("output_name", F.explode(F.lit(list(_HEADERS))))
+        expected = self._work("sites").withColumn("output_name", F.explode(F.lit(list(_HEADERS))))
         return expected.join(counts, ["site_id", "output_name"], "left").fillna(0)
 
     def _hold_to_constants(self, constants: dict[str, object]) -> None:
@@ -93,8 +97,14 @@ class Publication:
         elif begun != [wanted]:
             raise ValueError(f"The run in {self.output_dir} was begun with other {begun[0]}")
 
-    def _sites(self) -> DataFrame:
-        return self.spark.read.schema("site_id bigint").parquet(self._path(_SITES))
+    def _kept(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._finished.names():
+            compute().write.mode("overwrite").parquet(self._path(f"_work/{name}"))
+            self._finished.add(name)
+        return self._work(name)
+
+    def _work(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(f"_work/{name}"))
 
     def _path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"

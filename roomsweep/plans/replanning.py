@@ -29,9 +29,7 @@ class StoredPlan:
         if not self._table.exists():
             self._table.upsert(one_week_plan(shifts, rooms, bookings, self._config))
 
-    def replan(
-        self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame
-    ) -> DataFrame:
+    def replan(self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
         """Replace the picks of ``sites``, touching no others, and return the ``plan_changes``."""
         old, *inputs = map(site_filter(sites), (self.read(), shifts, rooms, bookings))
         new = materialize(one_week_plan(*inputs, self._config))

@@ -9,14 +9,7 @@ from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
 from roomsweep.functions.budget import effective_check_minutes
 from roomsweep.operators.allocation import TurnRules, allocate_rooms
-from roomsweep.operators.rota import (
-    assignment_records,
-    label_weeks,
-    pick_order,
-    sort_rota,
-    split_weeks,
-)
-from roomsweep.operators.skew import large_sites
+from roomsweep.operators.rota import assignment_records, pick_order, rota_records, split_weeks
 from roomsweep.workspace import materialize
 
 ONE_WEEK = "one_week"
@@ -43,8 +36,7 @@ def two_week_rota(
     shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, config: PlanConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Fill the shifts at the reduced check time and halve each worker's weekday over two weeks."""
-    picks = materialize(two_week_picks(shifts, rooms, bookings, config))
-    return sort_rota(assignment_records(label_weeks(split_weeks(picks))), large_sites(picks))
+    return rota_records(materialize(two_week_picks(shifts, rooms, bookings, config)))
 
 
 def both_plans(
@@ -88,9 +80,7 @@ def week_picks(data: Dataset, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     return allocate_rooms(data.shifts, data.rooms, data.bookings, config)
 
 
-def pick_sequence(
-    spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG
-) -> DataFrame:
+def pick_sequence(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """The one-week plan straight from the Parquet tables, with each pick's place at its site."""
     picks = materialize(week_picks(Dataset(spark, data_dir), config))
     return assignment_records(pick_order(picks), "pick_order")

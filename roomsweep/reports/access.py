@@ -19,13 +19,7 @@ from roomsweep.functions.times import (
 from roomsweep.operators import availability, cleaning, selection
 from roomsweep.operators.allocation import working_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks, per_hour, whole_minutes
-from roomsweep.operators.listings import (
-    ROOM_KEY,
-    distinct_rooms,
-    is_urgent,
-    only_listed,
-    room_priorities,
-)
+from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent, only_listed, room_priorities
 from roomsweep.operators.skew import large_sites, lookup_join, number_rows, tiled_join
 from roomsweep.workspace import materialize
 

@@ -64,14 +64,10 @@ def check_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     checked_at, second = F.col("checked_at"), F.col("second")
-    checks = checks.withColumns(
-        {"start_date": checked_at.cast("date"), "second": second_of_day(checked_at)}
-    )
+    checks = checks.withColumns({"start_date": checked_at.cast("date"), "second": second_of_day(checked_at)})
     for lookup, key in ((firsts, _ROOM_WEEK), (listed, ROOM_KEY), (blocks, ROOM_DATE)):
         checks = lookup_join(checks, lookup, key, "left")
-    in_class = F.exists(
-        "blocks", lambda block: (block["start_second"] <= second) & (second < block["end_second"])
-    )
+    in_class = F.exists("blocks", lambda block: (block["start_second"] <= second) & (second < block["end_second"]))
     return checks.select(
         "check_id",
         *ROOM_KEY,
@@ -82,9 +78,7 @@ def check_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("unlisted_room OR repeat_in_week OR during_class")
 
 
-def overdue_rooms(
-    spark: SparkSession, data_dir: str, now: datetime = REPORT_AT, cycle_days: int = 14
-) -> DataFrame:
+def overdue_rooms(spark: SparkSession, data_dir: str, now: datetime = REPORT_AT, cycle_days: int = 14) -> DataFrame:
     """The rooms without a check for a whole cycle, ranked by priority and then by neglect."""
     data = Dataset(spark, data_dir)
     last = F.col("last_checked_at")

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from roomsweep.dataset import Dataset
 from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, parse_date, second_label
 from roomsweep.operators import cleaning
-from roomsweep.operators.intervals import (
-    ROOM_DATE,
-    first_hour,
-    merge_blocks,
-    per_hour,
-    whole_minutes,
-)
+from roomsweep.operators.intervals import ROOM_DATE, first_hour, merge_blocks, per_hour, whole_minutes
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, only_listed
 from roomsweep.operators.skew import tiled_join, use_all_cores
 from roomsweep.workspace import materialize
@@ -126,9 +120,7 @@ def building_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = rooms.groupBy(*building).agg(F.count("*").alias("listed_rooms"))
 
     hour_start = F.col("hour") * HOUR_SECONDS
-    in_hour = whole_minutes(
-        F.greatest("start_second", hour_start), F.least("end_second", hour_start + HOUR_SECONDS)
-    )
+    in_hour = whole_minutes(F.greatest("start_second", hour_start), F.least("end_second", hour_start + HOUR_SECONDS))
     # A room's blocks are already together by date, so summing them by hour needs no shuffle.
     room_hours = (
         per_hour(merge_blocks(cleaning.holding_bookings(data.bookings)))
@@ -159,9 +151,7 @@ def peak_busy_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = only_listed(blocks.withColumn("opens_day", opens_day), data.rooms)
 
     def event(second: str, change: int, is_first: Column) -> Column:
-        return F.struct(
-            F.col(second).alias("second"), F.lit(change).alias("change"), is_first.alias("is_first")
-        )
+        return F.struct(F.col(second).alias("second"), F.lit(change).alias("change"), is_first.alias("is_first"))
 
     events = F.array(event("start_second", 1, F.col("opens_day")), event("end_second", -1, F.lit(False)))
     # Netting the events by moment leaves at most 1,440 rows per site and date for the running sum.

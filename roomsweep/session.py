@@ -24,9 +24,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or get a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("roomsweep").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -27,9 +27,7 @@ class KeyedTable:
     of a read. Folders older than the newest snapshot are no longer read and may be expired.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._snapshot_every = snapshot_every
         self._commits = Markers(spark, f"{path}/_commits")
@@ -43,9 +41,7 @@ class KeyedTable:
         """Whether the stream batch with this id has been applied."""
         return any(name.partition("-")[2] == f"batch-{batch_id}" for name in self._commits.names())
 
-    def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the other keys in ``removed``, all or nothing.
 
         A stream gives its ``batch_id``, so that ``has`` can tell after a restart what is done.

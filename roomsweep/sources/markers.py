@@ -23,9 +23,7 @@ class Markers:
         """The names set so far, sorted."""
         if not self._files.exists(self._folder):
             return []
-        return sorted(
-            unquote(status.getPath().getName()) for status in self._files.listStatus(self._folder)
-        )
+        return sorted(unquote(status.getPath().getName()) for status in self._files.listStatus(self._folder))
 
     def add(self, name: str) -> None:
         """Set a marker, which must be new."""

@@ -19,9 +19,7 @@ BOOKING_TEXT_COLUMNS = (
 BOOKING_TEXT_SCHEMA = ", ".join(f"{name} string" for name in BOOKING_TEXT_COLUMNS)
 
 SCHEMAS = {
-    "class_bookings": (
-        f"booking_id bigint, site_id bigint, {BOOKING_TEXT_SCHEMA}, entered_at timestamp_ntz"
-    ),
+    "class_bookings": (f"booking_id bigint, site_id bigint, {BOOKING_TEXT_SCHEMA}, entered_at timestamp_ntz"),
     "worker_shifts": (
         "shift_seq bigint, site_id bigint, person string, day_code string, start_text string, "
         "end_text string"
@@ -30,9 +28,7 @@ SCHEMAS = {
         "room_seq bigint, site_id bigint, room_name string, zone_name string, "
         "priority_text string, room_type string"
     ),
-    "building_coords": (
-        "coord_seq bigint, site_id bigint, building string, lat_text string, lon_text string"
-    ),
+    "building_coords": ("coord_seq bigint, site_id bigint, building string, lat_text string, lon_text string"),
     "booking_changes": (
         "change_id bigint, booking_id bigint, site_id bigint, is_deleted boolean, "
         f"{BOOKING_TEXT_SCHEMA}, changed_at timestamp_ntz, received_at timestamp_ntz"
