@@ -3,7 +3,7 @@
 from roomsweep.config import ConflictMode, PlanConfig
 from roomsweep.dataset import Dataset
 from roomsweep.operators.allocation import TurnRules, allocate_rooms
-from roomsweep.operators.cleaning import clean_bookings, clean_rooms, clean_shifts
+from roomsweep.operators.cleaning import Spelling, clean_bookings, clean_rooms, clean_shifts
 from roomsweep.operators.coverage import unchecked_rooms
 from roomsweep.operators.selection import allocate_next_shift
 from roomsweep.plans.jobs import PlanInputs, run_one_week, run_two_week
@@ -17,6 +17,7 @@ __all__ = [
     "PlanConfig",
     "PlanInputs",
     "Publication",
+    "Spelling",
     "TurnRules",
     "allocate_next_shift",
     "allocate_rooms",

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from roomsweep.catalog import TABLE_JOBS
 from roomsweep.config import DEFAULT_CONFIG, ConflictMode, PlanConfig
 from roomsweep.dataset import RUN_DATE_SETTING, Dataset
+from roomsweep.functions.times import DATE_FORMATS
+from roomsweep.operators.cleaning import Spelling
 from roomsweep.plans.jobs import PlanInputs, run_one_week, run_two_week
 from roomsweep.plans.publishing import Publication
 from roomsweep.plans.standard import week_picks
@@ -39,8 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in TABLE_JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in TABLE_JOBS.items()))
         return
     try:
         config = PlanConfig(**{field.name: getattr(args, field.name) for field in fields(PlanConfig)})
@@ -66,6 +67,7 @@ def _parser() -> ArgumentParser:
     exports = ArgumentParser(add_help=False)
     for name in ("bookings", "shifts", "rooms"):
         exports.add_argument(f"--{name}", required=True, help=f"CSV file or folder of the {name}")
+    exports.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="(yyyy-MM-dd M/d/yyyy)")
 
     parser = ArgumentParser(prog="roomsweep", description="Plans room inspections on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -95,6 +97,7 @@ def _parser() -> ArgumentParser:
 
 def _write_sheets(spark: SparkSession, args: Namespace, config: PlanConfig) -> None:
     inputs = PlanInputs.from_csv(spark, args.bookings, args.shifts, args.rooms, args.run_date)
+    inputs = inputs.spelt(Spelling(date_formats=args.date_formats))
     if args.command == "publish":
         for name in Publication(spark, args.output).steps(inputs, config):
             print(f"published {name}")

@@ -9,7 +9,9 @@ import pyarrow as pa
 
 from roomsweep.kernels.arrays import flatten_structs, values
 
-_RESTARTS = 4
+# k-means tries this many starts, each on about that many places, before it settles on all of them.
+_STARTS = 4
+_TRIAL_PLACES = 5000
 
 
 def arc(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
@@ -68,16 +70,21 @@ def label_components(edges: pa.Table) -> pa.Table:
 def fit_centres(places: pa.Table) -> pa.Table:
     """``zone_count`` centres for one site's distinct, weighted places, by k-means to convergence.
 
-    The best of a few seeded k-means++ starts is kept. Every centre is nearest to some place.
+    It starts from the column ``centres`` if there is one, and otherwise from the best of a few seeded
+    k-means++ trials. Every centre is nearest to some place.
     """
     places = places.sort_by([("x", "ascending"), ("y", "ascending")])
     points = np.column_stack([places["x"].to_numpy(), places["y"].to_numpy()])
     weights, count = places["buildings"].to_numpy(), places["zone_count"][0].as_py()
-    random = np.random.default_rng(0)
-    fits = (_lloyd(points, weights, _seeds(points, weights, count, random)) for _ in range(_RESTARTS))
-    _, centres = min(fits, key=lambda fit: fit[0])
-    site = pa.repeat(places["site_id"][0], count)
-    return pa.table({"site_id": site, "x": centres[:, 0], "y": centres[:, 1]})
+    if "centres" in places.column_names:
+        start = np.array([(centre["x"], centre["y"]) for centre in places["centres"].drop_null()[0].as_py()])
+    else:
+        random, some = np.random.default_rng(0), slice(None, None, max(1, len(points) // _TRIAL_PLACES))
+        trial = points[some], weights[some]
+        fits = (_lloyd(*trial, _seeds(*trial, count, random)) for _ in range(_STARTS))
+        _, start = min(fits, key=lambda fit: fit[0])
+    _, centres = _lloyd(points, weights, start)
+    return pa.table({"site_id": pa.repeat(places["site_id"][0], count), "x": centres[:, 0], "y": centres[:, 1]})
 
 
 def _seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -91,17 +98,18 @@ def _seeds(points: np.ndarray, weights: np.ndarray, count: int, random: np.rando
 
 
 def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    best = (np.inf, centres)
+    x, y = np.ascontiguousarray(points.T)
+    seen = set()
     while True:
         # A place that is equally near to two centres goes to the first, here as in Spark afterwards.
         centres = centres[np.lexsort(centres.T[::-1])]
-        squares = ((points[:, None, :] - centres) ** 2).sum(axis=2)
-        nearest, gaps = squares.argmin(axis=1), squares.min(axis=1)
-        if weights @ gaps >= best[0]:
-            return best
-        best = (weights @ gaps, centres)
+        squares = (x - centres[:, :1]) ** 2 + (y - centres[:, 1:]) ** 2
+        nearest, gaps = squares.argmin(axis=0), squares.min(axis=0)
+        if centres.tobytes() in seen:
+            return (weights * gaps).sum(), centres
+        seen.add(centres.tobytes())
         sizes = np.bincount(nearest, weights, len(centres))
-        sums = [np.bincount(nearest, weights * axis, len(centres)) for axis in points.T]
+        sums = [np.bincount(nearest, weights * axis, len(centres)) for axis in (x, y)]
         centres = np.column_stack(sums) / np.maximum(sizes, 1)[:, None]
         centres[sizes == 0] = points[gaps.argmax()]
 

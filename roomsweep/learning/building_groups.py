@@ -36,9 +36,9 @@ def group_buildings(positions: DataFrame, zone_size: int = 5, max_zones: int = 1
         centres = _fit_in_tasks(places)
     else:
         usual, crowded = large.split(places)
-        centres = _fit_in_tasks(usual).unionByName(_fit_by_aggregates(crowded, large, max_zones))
+        centres = _fit_in_tasks(usual).unionByName(_fit_in_passes(crowded, large, max_zones))
 
-    assigned = lookup_join(places, centres, ["site_id"]).select(*PLACE_KEY, _nearest()["at"].alias("at"))
+    assigned = lookup_join(places, centres, ["site_id"]).select(*PLACE_KEY, _centres_by_distance()[0]["at"].alias("at"))
     buildings = materialize(lookup_join(positions, assigned, PLACE_KEY))
     zone = F.struct(F.min("building"), "at", _mean("lat").alias("centre_lat"), _mean("lon").alias("centre_lon"))
     zones = (
@@ -80,51 +80,49 @@ def _fit_in_tasks(places: DataFrame) -> DataFrame:
     )
 
 
-def _fit_by_aggregates(places: DataFrame, large: LargeGroups, max_zones: int) -> DataFrame:
-    """Lloyd's steps over all places of large sites, from centres fitted to a part of them."""
+def _fit_in_passes(places: DataFrame, large: LargeGroups, max_zones: int) -> DataFrame:
+    """Centres for large sites: fitted to a part of the places, then refined on all until they settle."""
+    limit = max(group_limit(places.sparkSession), max_zones)
     shuffled = number_rows(places, ["site_id"], [F.xxhash64("lat", "lon"), "lat", "lon"], "draw", large)
-    part = shuffled.where(F.col("draw") <= max(group_limit(places.sparkSession), max_zones))
-    state = materialize(_fit_in_tasks(part).withColumn("settled", F.lit(False)))
+    state = materialize(_fit_in_tasks(shuffled.where(F.col("draw") <= limit)).withColumn("settled", F.lit(False)))
     while count := (moving := state.where(~F.col("settled"))).count():
-        stepped = _lloyd_step(places, broadcast_if_small(moving, count))
-        state = materialize(state.where("settled").unionByName(stepped))
+        summary = _borders_in_detail(places.join(broadcast_if_small(moving, count), "site_id"), large, limit)
+        refined = moving.join(_fit_in_tasks(summary).withColumnRenamed("centres", "refined"), "site_id")
+        settled = F.array_max(F.zip_with("centres", "refined", _gap)) <= _SETTLED**2
+        refined = refined.select("site_id", F.when(settled, F.col("centres")).otherwise(F.col("refined")), settled)
+        state = materialize(state.where("settled").union(refined))
     return state.drop("settled")
 
 
-def _lloyd_step(places: DataFrame, sites: DataFrame) -> DataFrame:
-    """Move each centre to the mean of its places, and one without any to the worst served place."""
-    weight = F.col("buildings")
-    means = (
-        places.join(sites, "site_id")
-        .withColumn("nearest", _nearest())
-        .groupBy("site_id", "zone_count", "nearest.centre")
+def _borders_in_detail(places: DataFrame, large: LargeGroups, limit: int) -> DataFrame:
+    """The places that are closest to changing zones, and each zone's other places as one heavy place.
+
+    Zones have the same means in this summary, so a task can take many k-means steps on it at once.
+    """
+    options = F.col("options")
+    margin = F.get(options, 1)["gap"] - options[0]["gap"]
+    placed = places.withColumn("options", _centres_by_distance())
+    placed = placed.withColumns({"at": options[0]["at"], "margin": margin}).drop("options")
+    return (
+        number_rows(placed, ["site_id"], ["margin", "lat", "lon"], "rank", large)
+        .groupBy("site_id", "zone_count", "at", F.least("rank", F.lit(limit + 1)).alias("part"))
         .agg(
-            _mean("x", weight).alias("x"),
-            _mean("y", weight).alias("y"),
-            F.max(F.struct("nearest.gap", F.struct("x", "y").alias("place"))).alias("farthest"),
+            *(_mean(axis, F.col("buildings")).alias(axis) for axis in ("x", "y")),
+            F.sum("buildings").alias("buildings"),
+            F.max(F.when(F.col("rank") == 1, F.col("centres"))).alias("centres"),
         )
     )
-    lacking = (F.col("zone_count") - F.count("*")).cast("int")
-    spare = F.array_repeat(F.max("farthest")["place"], lacking)
-    stepped = means.groupBy("site_id", "zone_count").agg(
-        F.sort_array(F.collect_list("centre")).alias("before"),
-        F.sort_array(F.concat(F.collect_list(F.struct("x", "y")), spare)).alias("after"),
-        ((lacking == 0) & (F.max(_gap(F.col("centre"))) <= _SETTLED**2)).alias("settled"),
-    )
-    settled = F.col("settled") | (F.col("before") == F.col("after"))
-    centres = F.when(settled, F.col("before")).otherwise(F.col("after"))
-    return stepped.select("site_id", centres.alias("centres"), settled.alias("settled"))
 
 
-def _nearest() -> Column:
+def _centres_by_distance() -> Column:
     def option(centre: Column, at: Column) -> Column:
-        return F.struct(_gap(centre).alias("gap"), at.alias("at"), centre.alias("centre"))
+        return F.struct(_gap(F.struct("x", "y"), centre).alias("gap"), at.alias("at"))
 
-    return F.array_min(F.transform("centres", option))
+    return F.sort_array(F.transform("centres", option))
 
 
-def _gap(centre: Column) -> Column:
-    east, north = F.col("x") - centre["x"], F.col("y") - centre["y"]
+def _gap(a: Column, b: Column) -> Column:
+    east, north = a["x"] - b["x"], a["y"] - b["y"]
     return east * east + north * north
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,19 @@ CONFIRMED = "Confirmed"
 BOOKING_COLUMNS = ("site_id", "booking_id", "room", "day", "start_date", "start_ts", "end_ts")
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """How the exports write weekdays and dates, and what an unreadable priority becomes."""
+
+    booking_days: Mapping[str, str] = field(default_factory=times.BOOKING_DAY_CODES.copy)
+    shift_days: Mapping[str, str] = field(default_factory=times.SHIFT_DAY_CODES.copy)
+    date_formats: Sequence[str] = times.DATE_FORMATS
+    default_priority: int = DEFAULT_PRIORITY
+
+
+USUAL_SPELLING = Spelling()
+
+
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, so that each is computed once per row.
 
@@ -32,7 +47,7 @@ def confirmed_bookings(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("status") == CONFIRMED)
 
 
-def with_booking_times(raw: DataFrame) -> DataFrame:
+def with_booking_times(raw: DataFrame, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """Add ``day``, ``start_date`` and the bounds; each is null if it cannot be read.
 
     The bounds come as the timestamps ``start_ts`` and ``end_ts`` and as ``start_second`` and
@@ -41,8 +56,8 @@ def with_booking_times(raw: DataFrame) -> DataFrame:
     day = F.col("start_date")
     parsed = with_parsed(
         raw,
-        day=times.booking_weekday(F.col("day_code")),
-        start_date=times.parse_date(F.col("date_text")),
+        day=times.booking_weekday(F.col("day_code"), spelling.booking_days),
+        start_date=times.parse_date(F.col("date_text"), spelling.date_formats),
         start_second=times.parse_clock(F.col("start_text")),
         end_second=times.parse_clock(F.col("end_text")),
     )
@@ -61,12 +76,12 @@ def explode_locations(raw: DataFrame) -> DataFrame:
     return with_parsed(exploded, room=text.strip_text(F.col("token"))).drop("token")
 
 
-def clean_bookings(raw: DataFrame, *keep: str) -> DataFrame:
+def clean_bookings(raw: DataFrame, *keep: str, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """Confirmed bookings, one row per booked room, with the raw columns named in ``keep``.
 
     Nothing else is dropped or repaired: repeats stay, and bounds may be null or reversed.
     """
-    timed = with_booking_times(confirmed_bookings(raw))
+    timed = with_booking_times(confirmed_bookings(raw), spelling)
     return explode_locations(timed).select(*BOOKING_COLUMNS, "start_second", "end_second", *keep)
 
 
@@ -94,13 +109,13 @@ def timed_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
     return holding_bookings(bookings, "booking_id", *keep).distinct()
 
 
-def with_shift_times(raw: DataFrame, run_date: date | None) -> DataFrame:
+def with_shift_times(raw: DataFrame, run_date: date | None, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """Add ``day``, ``start_ts`` and ``end_ts``. Times without a date lie on ``run_date``."""
     return with_parsed(
         raw,
-        day=times.shift_weekday(F.col("day_code")),
-        start_ts=times.parse_shift_time(F.col("start_text"), anchor_date=run_date),
-        end_ts=times.parse_shift_time(F.col("end_text"), anchor_date=run_date),
+        day=times.shift_weekday(F.col("day_code"), spelling.shift_days),
+        start_ts=times.parse_shift_time(F.col("start_text"), spelling.date_formats, run_date),
+        end_ts=times.parse_shift_time(F.col("end_text"), spelling.date_formats, run_date),
     )
 
 
@@ -114,14 +129,14 @@ def usable_shifts(shifts: DataFrame, buffer: int = 0) -> DataFrame:
     return shifts.where(shift_minutes(buffer) > 0)
 
 
-def clean_shifts(raw: DataFrame, run_date: date | None = None) -> DataFrame:
+def clean_shifts(raw: DataFrame, run_date: date | None = None, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """The readable lines of the shift sheets. Reversed, repeated and overlapping shifts stay."""
     person = text.null_if_missing(F.col("person")).alias("person")
-    readable = valid_shifts(with_shift_times(raw, run_date))
+    readable = valid_shifts(with_shift_times(raw, run_date, spelling))
     return readable.select("site_id", "shift_seq", person, "day", "start_ts", "end_ts")
 
 
-def clean_rooms(raw: DataFrame, *keep: str, default_priority: int = DEFAULT_PRIORITY) -> DataFrame:
+def clean_rooms(raw: DataFrame, *keep: str, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """One typed listing per line that names a room, with the raw columns named in ``keep``.
 
     A room may be listed more than once.
@@ -135,7 +150,7 @@ def clean_rooms(raw: DataFrame, *keep: str, default_priority: int = DEFAULT_PRIO
         room.alias("room"),
         text.building_code(room).alias("building"),
         text.zone_label(F.col("zone_name")).alias("zone"),
-        text.coerce_priority(F.col("priority_text"), default_priority).alias("priority"),
+        text.coerce_priority(F.col("priority_text"), spelling.default_priority).alias("priority"),
         room_type.alias("room_type"),
         *keep,
     )

@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomsweep.functions.geo import distance_m, in_space
+from roomsweep.functions.geo import EARTH_RADIUS_M, distance_m, in_space
 from roomsweep.operators.skew import lookup_join, tiled_join
 from roomsweep.workspace import materialize
 
@@ -36,21 +36,41 @@ def links_within(positions: DataFrame, radius_m: float) -> DataFrame:
     cell therefore connects the same places as all pairs would, and a place has a bounded number of
     rows. ``node`` and ``other`` name places by their first building, and ``buildings`` counts those
     within reach in the other's cell. Every place reaches itself.
+
+    A cell that lies wholly inside or outside the radius is settled by its bounding box. Places are
+    compared one by one only where the radius cuts through a cell, so a dense spot costs no pairs.
     """
+    chord = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / EARTH_RADIUS_M, math.pi) / 2)
+    side = _CUBE_SIDE * chord
     places = materialize(
         positions.groupBy(*PLACE_KEY)
         .agg(F.min("building").alias("name"), F.count("*").alias("buildings"))
         .withColumns(in_space(F.struct("lat", "lon")))
+        .withColumn("cube", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES)))
     )
-    places = places.withColumn("level", F.lit(math.ceil(math.log2(2 * radius_m))))
-    small_cell = (F.floor(F.col(f"there.{axis}") / (_CUBE_SIDE * radius_m)) for axis in _AXES)
-    return (
-        _pairs_in_reach(places.withColumn("reach", F.lit(radius_m)), places)
-        .where(F.col("metres") <= radius_m)
-        .groupBy("site_id", "here.lat", "here.lon", F.col("here.name").alias("node"), *small_cell)
-        .agg(F.min("there.name").alias("other"), F.sum("there.buildings").alias("buildings"))
-        .select(*PLACE_KEY, "node", "other", "buildings")
+    totals = F.min("name").alias("other"), F.sum("buildings").alias("buildings")
+    cubes = places.groupBy("site_id", "cube").agg(*totals, *_box())
+    level = F.lit(math.ceil(math.log2(2 * chord)))
+    searches = places.withColumns({"level": level, "reach": F.lit(chord + side)})
+    targets = cubes.withColumns({"level": level, **{axis: F.col(f"min_{axis}") for axis in _AXES}})
+
+    link = [*PLACE_KEY, "node", "cube"]
+    near = materialize(
+        _pairs_in_reach(searches, targets)
+        .select("site_id", *(f"here.{name}" for name in ("lat", "lon", "name", *_AXES)), "there")
+        .withColumns({name: F.col(f"there.{name}") for name in cubes.columns[1:]})
+        .withColumnRenamed("name", "node")
+        .where(_to_box(farthest=False) <= chord + _MARGIN_M)
+        .select(*link, "other", "buildings", (_to_box(farthest=True) < chord - _MARGIN_M).alias("is_inside"))
+    )
+    members = places.select("site_id", "cube", "name", "buildings", F.struct("lat", "lon").alias("there"))
+    cut_through = (
+        tiled_join(near.where(~F.col("is_inside")).select(*link), members, ["site_id", "cube"])
+        .where(distance_m(F.struct("lat", "lon"), F.col("there")) <= radius_m)
+        .groupBy(*link)
+        .agg(*totals)
     )
+    return near.where("is_inside").drop("is_inside").unionByName(cut_through).drop("cube")
 
 
 def nearest_buildings(positions: DataFrame, count: int) -> DataFrame:
@@ -74,8 +94,9 @@ def nearest_buildings(positions: DataFrame, count: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy("metres", "neighbour"))
         return rows.withColumn("rank", rank).where(F.col("rank") <= keep)
 
+    metres = distance_m(F.col("here"), F.col("there")).alias("metres")
     found = _pairs_in_reach(searches, targets.drop("levels")).select(
-        "site_id", "here.lat", "here.lon", F.col("there.building").alias("neighbour"), "metres"
+        "site_id", "here.lat", "here.lon", F.col("there.building").alias("neighbour"), metres
     )
     around = lookup_join(positions, closest(found, PLACE_KEY, count + 1), PLACE_KEY)
     others = around.where(F.col("building") != F.col("neighbour"))
@@ -93,22 +114,13 @@ def _sufficient_reach(buildings: DataFrame, wanted: int) -> DataFrame:
     cell = ["site_id", "level", *_CELL]
     boxes = (
         nested.groupBy(*cell)
-        .agg(
-            F.count("*").alias("count"),
-            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        )
+        .agg(F.count("*").alias("count"), *_box())
         .where((F.col("count") >= wanted) | (F.col("level") == _TOP_LEVEL))
     )
-    extents = (
-        F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis))
-        for axis in _AXES
-    )
-    far_corner = F.sqrt(reduce(add, (extent * extent for extent in extents)))
     return (
         lookup_join(nested.where(F.col("copy") == 1), boxes, cell)
         .groupBy(*PLACE_KEY, *_AXES)
-        .agg(F.min(far_corner).alias("reach"))
+        .agg(F.min(_to_box(farthest=True)).alias("reach"))
         .withColumn("level", F.ceil(F.log2(F.greatest("reach", F.lit(1.0)))).cast("int"))
     )
 
@@ -124,7 +136,21 @@ def _pairs_in_reach(searches: DataFrame, targets: DataFrame) -> DataFrame:
         probes.select(*key, F.struct(*searches.columns).alias("here")),
         _in_cells(targets).select(*key, F.struct(*targets.columns).alias("there")),
         key,
-    ).withColumn("metres", distance_m(F.col("here"), F.col("there")))
+    )
+
+
+def _box() -> list[Column]:
+    """The aggregates that give the bounding box of a group of places."""
+    return [bound(axis).alias(f"{name}_{axis}") for name, bound in (("min", F.min), ("max", F.max)) for axis in _AXES]
+
+
+def _to_box(farthest: bool) -> Column:
+    """The straight way from the row's place to the farthest or the nearest point of its box."""
+    steps = []
+    for axis in _AXES:
+        past_low, before_high = F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)
+        steps.append(F.greatest(past_low, before_high) if farthest else F.least(past_low, before_high, F.lit(0)))
+    return F.sqrt(reduce(add, (step * step for step in steps)))
 
 
 def _in_cells(places: DataFrame) -> DataFrame:

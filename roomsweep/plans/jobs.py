@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -22,12 +22,13 @@ from roomsweep.workspace import materialize
 
 @dataclass(frozen=True)
 class PlanInputs:
-    """The three raw exports, and the date of shift times that name none."""
+    """The three raw exports, the date of shift times that name none, and how the cells are spelt."""
 
     bookings: DataFrame
     shifts: DataFrame
     rooms: DataFrame
     run_date: date | None = None
+    spelling: cleaning.Spelling = cleaning.USUAL_SPELLING
 
     @classmethod
     def from_csv(
@@ -47,12 +48,16 @@ class PlanInputs:
         names = ("class_bookings", "worker_shifts", "room_listings")
         return cls(*(read_table(spark, data_dir, name) for name in names), run_date)
 
+    def spelt(self, spelling: cleaning.Spelling) -> PlanInputs:
+        """The same exports, read with other weekday codes or date formats."""
+        return replace(self, spelling=spelling)
+
     def cleaned(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Shifts, rooms and bookings, as the planning functions take them."""
         return (
-            cleaning.clean_shifts(self.shifts, self.run_date),
-            cleaning.clean_rooms(self.rooms),
-            cleaning.clean_bookings(use_all_cores(self.bookings)),
+            cleaning.clean_shifts(self.shifts, self.run_date, self.spelling),
+            cleaning.clean_rooms(self.rooms, spelling=self.spelling),
+            cleaning.clean_bookings(use_all_cores(self.bookings), spelling=self.spelling),
         )
 
 

@@ -1,10 +1,13 @@
 """The weekly jobs from CSV to CSV, on one made-up campus whose plans were worked out by hand."""
 
 import csv
+import re
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from roomsweep import ConflictMode, PlanConfig, PlanInputs, Publication, one_week_plan, run_one_week
+from roomsweep import ConflictMode, PlanConfig, PlanInputs, Publication, Spelling, one_week_plan, run_one_week
 from roomsweep.cli import main
 from tests.support import sheet, tuples
 
@@ -106,10 +109,19 @@ def test_a_class_of_another_week_blocks_in_weekly_mode(spark, paths):
     assert tuples(plan.where("shift_seq > 2"), "shift_seq", "room") == [(4, "ART 202"), (6, "ART 201")]
 
 
+def test_other_spellings_can_be_read(spark, paths):
+    for name, path in paths.items():
+        Path(path).write_text(re.sub(r"2025-09-(\d\d)", r"\1.9.2025", EXPORTS[name]))
+    spelling = Spelling({"Wed": "Wednesday"}, {"Sa": "Saturday"}, ["d.M.yyyy"], default_priority=9)
+    shifts, rooms, bookings = PlanInputs.from_csv(spark, **paths).spelt(spelling).cleaned()
+    assert tuples(shifts, "day", "start_ts") == [("Saturday", datetime(2025, 9, 20, 9))]
+    assert tuples(bookings.dropna(), "room", "start_ts") == [("HUM 5", datetime(2025, 9, 17, 9))]
+    assert tuples(rooms.where("priority = 9"), "room") == [("ART 202",)]
+
+
 def test_empty_exports_give_the_header_lines(spark, paths, tmp_path):
     for name, path in paths.items():
-        with open(path, "w") as file:
-            print(EXPORTS[name].splitlines()[0], file=file)
+        Path(path).write_text(EXPORTS[name].splitlines(keepends=True)[0])
     run_one_week(PlanInputs.from_csv(spark, **paths), str(tmp_path))
     for name in ("one_week_plan", "unchecked_rooms"):
         assert sheet(tmp_path / name) == [SHEETS[name].splitlines()[0].split(",")]
