@@ -1,0 +1,159 @@
+"""CSV records out of the lines of one *piece* of a file, the stretch that a single task reads.
+
+A quoted cell may hold line breaks, so a piece may begin inside a record. A first pass tells, for either way
+of beginning, which unfinished record the piece ends in. Chaining these gives each piece the text that it has
+to put in front of its lines, and a second pass parses all pieces independently.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+
+# The most bytes of a record that may lie before the start of the piece in which it ends.
+MAX_CARRY = 1 << 20
+
+# A quote opens a cell only as its first character, and is plain text anywhere else outside quotes.
+_QUOTED_REST = r'(?:[^"]|"")*"(?:[^,"][^,]*)?'
+_CELL = rf'(?:"{_QUOTED_REST}|[^,"][^,]*|)'
+_ENDS_RECORD = {False: rf"\A{_CELL}(?:,{_CELL})*\z", True: rf"\A{_QUOTED_REST}(?:,{_CELL})*\z"}
+
+PieceKey = tuple[str, int, int]
+
+
+@dataclass(frozen=True)
+class Piece:
+    """How to parse a piece. ``places`` has the place of each wanted title among the file's ``width``, or -1."""
+
+    number: int
+    carry: bytes
+    is_last: bool
+    width: int
+    places: Sequence[int]
+
+
+class _Records:
+    """Cuts a stream of lines after their last finished record, and holds the ``rest``."""
+
+    def __init__(self, inside: bool, rest: bytes = b"") -> None:
+        self.inside, self.rest = inside, rest
+
+    def feed(self, lines: pa.Array, stays_open: np.ndarray) -> bytes:
+        """The text of the records that these lines finish."""
+        fresh, continued = stays_open
+        flips = np.cumsum(fresh & ~continued)
+        settled = np.maximum.accumulate(np.where(fresh == continued, np.arange(len(lines)), -1))
+        is_open = (flips + np.where(settled < 0, self.inside, fresh[settled] - flips[settled])) % 2 == 1
+        cut = np.flatnonzero(~is_open).max(initial=-1) + 1
+        finished, held = (self.rest + _joined(lines[:cut]), b"") if cut else (b"", self.rest)
+        self.inside, self.rest = bool(is_open[-1]), held + _joined(lines[cut:])
+        return finished
+
+
+def tidy_title(title: str) -> str:
+    """A header as it is matched in sheets whose headers people type."""
+    return title.strip().lower()
+
+
+def inspect_pieces(batches: Iterable[pa.RecordBatch], titles: Sequence[str], tidy: bool) -> Iterator[pa.RecordBatch]:
+    """Per piece, its unfinished record if it begins outside one and if inside, and its file's header if it has that.
+
+    An unfinished record of more than ``MAX_CARRY`` bytes is null.
+    """
+    for (file, start, length), parts in _pieces(batches):
+        readings, header, resumed = [_Records(False), _Records(True)][: 1 + (start > 0)], [], False
+        for lines, _ in parts:
+            stays_open = _stays_open(lines)
+            texts = [reading.feed(lines, stays_open) for reading in readings]
+            resumed |= bool(texts[-1])
+            if start == 0 and not header:
+                header = [tidy_title(title) if tidy else title for title in next(_rows(texts[0]), [])]
+            for reading in readings:
+                reading.rest = reading.rest[: MAX_CARRY + 1]
+        rests = [reading.rest if len(reading.rest) <= MAX_CARRY else None for reading in readings]
+        places = [header.index(title) if title in header else -1 for title in titles]
+        columns = [[file], [start], [length], pa.array([rests], pa.list_(pa.binary())), [resumed], [len(header)]]
+        yield pa.record_batch([*columns, [places]], ["file", "start", "length", "rests", "resumed", "width", "places"])
+
+
+def parse_pieces(batches: Iterable[pa.RecordBatch], pieces: Mapping[PieceKey, Piece]) -> Iterator[pa.RecordBatch]:
+    """Each record as its piece's number, its own there, the wanted cells, which exist, and its folder values."""
+    for key, parts in _pieces(batches):
+        piece, count, header_rows = pieces[key], 0, int(key[1] == 0)
+        for text, folders in _texts(parts, piece):
+            cells = _cells(text, piece.width)[header_rows:]
+            wanted = [cells[place] if place >= 0 else pa.nulls(len(cells), pa.string()) for place in piece.places]
+            numbers = np.full(len(cells), piece.number), count + np.arange(len(cells))
+            constants = [*(place >= 0 for place in piece.places), *folders]
+            columns = [*numbers, *wanted, *(pa.repeat(value, len(cells)) for value in constants)]
+            yield from pa.table(columns, [str(at) for at in range(len(columns))]).to_batches()
+            count, header_rows = count + len(cells), 0
+
+
+def _texts(parts: Iterable[tuple[pa.Array, list]], piece: Piece) -> Iterator[tuple[bytes, list]]:
+    records, folders = _Records(bool(piece.carry), piece.carry), []
+    for lines, folders in parts:
+        if (text := records.feed(lines, _stays_open(lines))).strip(b"\r\n"):
+            yield text, folders
+    if piece.is_last and records.rest:
+        yield records.rest[:-1] + b'"', folders
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[PieceKey, Iterator[tuple[pa.Array, list]]]]:
+    """Each piece with its lines, batch by batch, from columns of file, start, length, line and folder values."""
+
+    def stretches() -> Iterator[tuple[PieceKey, tuple[pa.Array, list]]]:
+        for batch in batches:
+            file, start, length, lines, *folders = batch.columns
+            differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in (file, start)))
+            bounds = [0, *(1 + pc.indices_nonzero(differs).to_numpy()).tolist(), len(batch)]
+            for first, end in zip(bounds, bounds[1:]):
+                key = file[first].as_py(), start[first].as_py(), length[first].as_py()
+                yield key, (lines[first:end].cast(pa.binary()), [column[first] for column in folders])
+
+    for key, group in groupby(stretches(), lambda stretch: stretch[0]):
+        yield key, (part for _, part in group)
+
+
+def _stays_open(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends inside quotes, if it begins outside them and if it begins inside."""
+    quoted = pc.match_substring_regex(lines, '"')
+    places, stays_open = pc.indices_nonzero(quoted).to_numpy(), np.repeat([[False], [True]], len(lines), axis=1)
+    for inside, pattern in _ENDS_RECORD.items():
+        closed = pc.match_substring_regex(lines.filter(quoted), pattern)
+        stays_open[int(inside), places] = ~closed.to_numpy(zero_copy_only=False)
+    return stays_open
+
+
+def _joined(lines: pa.Array) -> bytes:
+    if not len(lines):
+        return b""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"\n")[0].as_py() + b"\n"
+
+
+def _cells(text: bytes, width: int) -> pa.Table:
+    """Whole records as text columns. Short records are filled with nulls, and long ones lose their extra cells."""
+    names = [str(place) for place in range(width)]
+    try:
+        return arrow_csv.read_csv(
+            pa.BufferReader(text),
+            arrow_csv.ReadOptions(use_threads=False, block_size=len(text) + 1, column_names=names),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        columns = zip(*((row + [None] * width)[:width] for row in _rows(text)))
+        return pa.table([pa.array(column, pa.string()) for column in columns], names)
+
+
+def _rows(text: bytes) -> Iterator[list[str]]:
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    return filter(None, csv.reader(io.StringIO(text.decode(errors="replace"), newline="")))

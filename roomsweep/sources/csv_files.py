@@ -1,15 +1,19 @@
-"""Binding the columns of CSV files by their header names."""
+"""Reading CSV files in parallel, with their columns bound by header name and their cells unchanged.
+
+Spark's own reader gives a file with quoted line breaks to a single task, rewrites those breaks, and binds
+all files by one header. So the files are read as splittable lines, and each task parses its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from roomsweep.functions.text import strip_text
-from roomsweep.operators.skew import broadcast_if_small
+from roomsweep.kernels.records import MAX_CARRY, Piece, PieceKey, inspect_pieces, parse_pieces, tidy_title
 
 # CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
 CSV_DIALECT = {
@@ -20,122 +24,59 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Quoted titles may hold line breaks, so a header is looked for in this many lines.
-_HEADER_LINES = 100
-_FIRST_RECORD = r'\A\n*+((?:"[^"]*+"|[^"\n]++)*+)'
-_CELL = r',((?:"[^"]*+")++|[^,]*+)'
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+_PIECE_SCHEMA = (
+    "file string, start bigint, length bigint, rests array<binary>, resumed boolean, width bigint, places array<bigint>"
+)
 
 
 def normalize_headers(cells: DataFrame) -> DataFrame:
     """The same columns with stripped, lower-case names, for sheets that another reader has loaded."""
-    return cells.toDF(*(name.strip().lower() for name in cells.columns))
+    return cells.toDF(*map(tidy_title, cells.columns))
 
 
-class CsvFiles:
-    """A CSV file, or a folder of them, each with a header line.
+def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool) -> tuple[DataFrame, set[str]]:
+    """The text under each title, by the names in ``titles``; and the names that some file lacks.
 
-    Spark binds a declared schema by position, so the headers are read first. That takes a pass over
-    the lines. With ``same_header`` only the first file is looked at, and a file with another header
-    fails the job when it is read. ``tidy`` strips and lower-cases the titles.
-    """
+    ``path`` is a file or a folder of files, each with a header of its own, which ``tidy`` strips and puts in
+    lower case. Folders named ``<title>=<text>`` count as columns too. ``has_<name>`` tells whether a row's
+    file has that column. ``_piece`` and ``_id`` put the rows in order of file name and position.
 
-    def __init__(self, spark: SparkSession, path: str, tidy: bool, same_header: bool) -> None:
-        self._spark, self._path, self._tidy, self._same_header = spark, path, tidy, same_header
-        self._lines = spark.read.text(path)
-        self._in_folders = self._lines.columns[1:]
-
-    def columns(self, titles: Mapping[str, str], line_breaks: bool) -> tuple[DataFrame, set[str]]:
-        """The text under each title, by the names in ``titles``; and the names that some file lacks.
-
-        ``has_<name>`` tells whether a row's file has that column. Folders named ``<title>=<text>``
-        count as columns too. ``_file`` and ``_start`` identify the piece of a file that a row was read
-        from, and ``_id`` grows by one from row to row of a piece.
-        """
-        in_files = {name: title for name, title in titles.items() if title not in self._in_folders}
-        header = self._shared_header()
-        if header:
-            lowest = {name: header.index(title) + 1 if title in header else 0 for name, title in in_files.items()}
-            scan, cells = self._scan(header, line_breaks, check_header=True)
-            per_file = None
-        else:
-            lowest, width, per_file = self._places(in_files)
-            scan, cells = self._scan([f"_{at}" for at in range(width)], line_breaks, check_header=False)
-
-        bound = {name: (F.col(titles[name]), F.lit(True)) for name in titles if name not in in_files}
-        if per_file is None:
-            bound |= {name: (cells[place], F.lit(place > 0)) for name, place in lowest.items()}
-        else:
-            scan = scan.join(per_file, "_file")
-            bound |= {name: (_cell_at(cells, F.col(name)), F.col(name) > 0) for name in in_files}
-        values = (cell.alias(name) for name, (cell, _) in bound.items())
-        flags = (flag.alias(f"has_{name}") for name, (_, flag) in bound.items())
-        lacking = {name for name, place in lowest.items() if not place}
-        return scan.select("_file", "_start", "_id", *values, *flags), lacking
-
-    def _scan(self, names: list[str], line_breaks: bool, check_header: bool) -> tuple[DataFrame, list[Column]]:
-        """The rows as text, and their cells by place. Place 0 stands for an absent column."""
-        fields = [StructField(name, StringType()) for name in dict.fromkeys(names + self._in_folders)]
-        options = {**CSV_DIALECT, "multiLine": line_breaks, "enforceSchema": not check_header}
-        scan = self._spark.read.csv(self._path, StructType(fields), **options)
-        return _with_origin(scan), [F.lit(None).cast("string"), *(F.col(f"`{name}`") for name in names)]
-
-    def _shared_header(self) -> list[str] | None:
-        """The one header of all files, if Spark can check it: its titles must be fit to be names."""
-        if not self._same_header or self._tidy:
-            return None
-        row = self._headers(self._first_lines().limit(_HEADER_LINES)).first()
-        header = row.titles if row else [""]
-        distinct = len({title.lower() for title in header}) == len(header)
-        return header if distinct and all(title and not set(title) & set('`"') for title in header) else None
-
-    def _places(self, titles: Mapping[str, str]) -> tuple[dict[str, int], int, DataFrame | None]:
-        """Each title's lowest place, the columns to read, and the places per file if they matter."""
-        places = (F.array_position("titles", title).cast("int").alias(name) for name, title in titles.items())
-        headers = self._headers(self._first_lines())
-        per_file = headers.select("_file", "_stray_return", F.size("titles").alias("_width"), *places)
-        lowest, highest, width, stray_return, files = per_file.agg(
-            F.array(*(F.coalesce(F.min(name), F.lit(0)) for name in titles)),
-            F.array(*(F.coalesce(F.max(name), F.lit(0)) for name in titles)),
-            F.max("_width"),
-            F.max("_stray_return"),
-            F.count("*"),
-        ).first()
-        if not files and not self._lines.inputFiles():
-            # In a folder without files, no file lacks anything.
-            return dict.fromkeys(titles, 1), 1, None
-        alike = lowest == highest and not stray_return
-        return dict(zip(titles, lowest)), width or 1, None if alike else broadcast_if_small(per_file, files)
-
-    def _first_lines(self) -> DataFrame:
-        return _with_origin(self._lines).where(F.col("_start") == 0)
-
-    def _headers(self, lines: DataFrame) -> DataFrame:
-        text = F.array_join(F.sort_array(F.collect_list(F.struct("_id", "value")))["value"], "\n")
-        record = F.concat(F.lit(","), F.regexp_extract(text, _FIRST_RECORD, 1))
-        titles = F.transform(F.regexp_extract_all(record, F.lit(_CELL)), lambda cell: F.btrim(cell, F.lit('"')))
-        if self._tidy:
-            titles = F.transform(titles, lambda title: F.lower(strip_text(title)))
-        # Spark takes a file's first line break for its line end. If that lies in a title and the lines
-        # end in CR LF, the last column keeps the CR.
-        stray_return = F.when(record.contains("\n"), F.size(titles))
-        return (
-            lines.withColumn("line", F.row_number().over(Window.partitionBy("_file").orderBy("_id")))
-            .where(F.col("line") <= _HEADER_LINES)
-            .groupBy("_file")
-            .agg(titles.alias("titles"), stray_return.alias("_stray_return"))
-        )
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    return scan.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_start": F.col("_metadata.file_block_start"),
-            "_id": F.monotonically_increasing_id(),
-        }
-    )
-
-
-def _cell_at(cells: list[Column], place: Column) -> Column:
-    cell = F.get(F.array(*cells), place)
-    return F.when(place == F.col("_stray_return"), F.regexp_replace(cell, r"\r\z", "")).otherwise(cell)
+    The lines are read once now, for the headers and the ends of the pieces. That yields one short row for each
+    entry in Spark's own list of splits, and only these rows are collected and broadcast.
+    """
+    # Both passes must cut the files alike, even if the cluster gains or loses cores in between.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
+    text = spark.read.text(path, lineSep="\n")
+    in_folders = [name for name, title in titles.items() if title in text.columns[1:]]
+    in_files = [name for name in titles if name not in in_folders]
+    origin = (f"_metadata.file_{part}" for part in ("path", "block_start", "block_length"))
+    lines = text.select(*origin, "value", *(F.col(titles[name]).cast("string") for name in in_folders))
+
+    wanted = [titles[name] for name in in_files]
+    ends = lines.mapInArrow(lambda batches: inspect_pieces(batches, wanted, tidy), _PIECE_SCHEMA).toArrow()
+    pieces = dict(_chained(sorted(ends.to_pylist(), key=itemgetter("file", "start"))))
+    shared = spark.sparkContext.broadcast(pieces)
+    fields = [f"{name} string" for name in in_files] + [f"has_{name} boolean" for name in in_files]
+    schema = ", ".join(["_piece bigint", "_id bigint", *fields, *(f"{name} string" for name in in_folders)])
+    cells = lines.mapInArrow(lambda batches: parse_pieces(batches, shared.value), schema)
+
+    headers = [piece.places for piece in pieces.values() if piece.width]
+    lacking = {name for at, name in enumerate(in_files) if any(places[at] < 0 for places in headers)}
+    return cells.withColumns({f"has_{name}": F.lit(True) for name in in_folders}), lacking
+
+
+def _chained(ends: list[dict]) -> Iterator[tuple[PieceKey, Piece]]:
+    """Give each piece its file's header and the unfinished record that the pieces before it leave."""
+    for file, numbered in groupby(enumerate(ends), lambda entry: entry[1]["file"]):
+        numbers, parts = zip(*numbered)
+        first, carry = parts[0], b""
+        for number, part in zip(numbers, parts):
+            if carry is None or (part is not first and not first["width"]):
+                raise ValueError(f"{file} has an unclosed quote, or a record too long to split ({MAX_CARRY} bytes)")
+            piece = Piece(number, carry, part is parts[-1], first["width"], first["places"])
+            yield (file, part["start"], part["length"]), piece
+            rest = part["rests"][bool(carry)]
+            carry = carry + rest if carry and not part["resumed"] and rest is not None else rest
+            carry = carry if carry is not None and len(carry) <= MAX_CARRY else None

@@ -8,7 +8,7 @@ the raw tables.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import group_limit, lookup_join
-from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
+from roomsweep.sources.csv_files import CSV_DIALECT, read_columns
 from roomsweep.workspace import materialize
 
 DEFAULT_SITE = 0
@@ -34,8 +34,7 @@ class Layout:
         optional: header by column name, for columns that an export may lack.
         absent: what such a lacking column holds.
         tidy_headers: strip and lower-case the headers before matching them.
-        hand_made: the files are sheets that people keep. Their line order matters, and each may have
-            its columns in another order. The files of a system's export must have one header.
+        hand_made: the files are sheets that people keep, whose lines are numbered if they have no id.
     """
 
     table: str
@@ -113,18 +112,17 @@ def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, COORDINATES, path)
 
 
-def read_export(spark: SparkSession, layout: Layout, path: str, line_breaks: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     """Load an export without loss. Missing cells become null; all other text stays as it is.
 
-    Cells with line breaks make a file unsplittable. If there are none, ``line_breaks=False`` lets
-    many tasks read one large file.
+    Each file is bound by its own header, and many tasks read a large one. Whether lines bring their own ids
+    is decided site by site.
 
     Raises:
-        ValueError: if a required column is lacking.
+        ValueError: if a required column is lacking, or if only some files of a site have ids.
     """
-    files = CsvFiles(spark, path, layout.tidy_headers, same_header=not layout.hand_made)
-    titles = {layout.id_column: layout.id_column, "site_id": "site_id", **layout.headers}
-    scan, lacking = files.columns(titles, line_breaks)
+    key = layout.id_column
+    scan, lacking = read_columns(spark, path, {key: key, "site_id": "site_id", **layout.headers}, layout.tidy_headers)
     refused = [repr(title) for name, title in layout.required.items() if name in lacking]
     if refused:
         raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")
@@ -132,13 +130,22 @@ def read_export(spark: SparkSession, layout: Layout, path: str, line_breaks: boo
     def cell(name: str, value: Column, absent: str | int | None) -> Column:
         return F.when(F.col(f"has_{name}"), value).otherwise(absent).alias(name)
 
-    columns = [cell("site_id", _identifier("site_id"), DEFAULT_SITE)]
+    columns = [cell(key, _identifier(key), None), cell("site_id", _identifier("site_id"), DEFAULT_SITE)]
     columns += [cell(name, null_if_missing(F.col(name)), layout.absent) for name in layout.headers]
-    if layout.id_column not in lacking:
-        return scan.select(_identifier(layout.id_column).alias(layout.id_column), *columns)
+    if key not in lacking:
+        return scan.select(*columns)
+
+    lines = materialize(scan.select(*columns, "_piece", "_id"))
+    has_id = F.col(key).isNotNull()
+    mixed = lines.groupBy("site_id").agg((F.bool_or(has_id) != F.bool_and(has_id)).alias("mixed")).where("mixed")
+    if site := mixed.first():
+        raise ValueError(f"In the export {path}, only some files of site {site.site_id} have the column {key!r}")
+    unnumbered = lines.where(~has_id)
     if layout.hand_made:
-        return _in_file_order(scan, columns, layout.id_column)
-    return scan.select(F.monotonically_increasing_id().alias(layout.id_column), *columns)
+        numbered = _in_file_order(unnumbered, key)
+    else:
+        numbered = unnumbered.withColumn(key, F.shiftleft("_piece", 36) + F.col("_id"))
+    return lines.where(has_id).unionByName(numbered.select(*lines.columns)).drop("_piece", "_id")
 
 
 def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
@@ -178,17 +185,15 @@ def _identifier(name: str) -> Column:
     return F.coalesce(F.col(name).try_cast("long"), F.raise_error(complaint))
 
 
-def _in_file_order(scan: DataFrame, columns: Sequence[Column], name: str) -> DataFrame:
+def _in_file_order(lines: DataFrame, name: str) -> DataFrame:
     """Number a site's lines from 1 by file name and position, however the reading is divided.
 
     The pieces that tasks read are cut into runs within the group limit. A line's number is its rank
     in its run plus the lines of the runs before, so no site is sorted in one task.
     """
-    lines = materialize(scan.select(*columns, "_file", "_start", "_id"))
-    lines = lines.withColumn("_run", F.shiftright("_id", group_limit(scan.sparkSession).bit_length() - 1))
-    piece = ["site_id", "_file", "_start", "_run"]
-    so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*piece[1:]))
-    offsets = lines.groupBy(*piece).count().select(*piece, (so_far - F.col("count")).alias("_before"))
-    ranked = lines.withColumn("_rank", F.row_number().over(Window.partitionBy(*piece).orderBy("_id")))
-    number = (F.col("_before") + F.col("_rank")).alias(name)
-    return lookup_join(ranked, offsets, piece).select(number, *lines.columns[: len(columns)])
+    lines = lines.withColumn("_run", F.shiftright("_id", group_limit(lines.sparkSession).bit_length() - 1))
+    run = ["site_id", "_piece", "_run"]
+    so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*run[1:]))
+    offsets = lines.groupBy(*run).count().select(*run, (so_far - F.col("count")).alias("_before"))
+    ranked = lines.withColumn("_rank", F.row_number().over(Window.partitionBy(*run).orderBy("_id")))
+    return lookup_join(ranked, offsets, run).withColumn(name, F.col("_before") + F.col("_rank"))

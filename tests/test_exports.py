@@ -1,6 +1,7 @@
 """Reading the CSV exports. All cells are made up."""
 
 import csv
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -73,34 +74,72 @@ def test_each_file_has_its_own_column_order(spark, tmp_path):
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_a_timetable_file_with_another_header_is_never_misread(spark, tmp_path, encoding):
+def test_each_timetable_file_is_bound_by_its_own_header(spark, tmp_path, encoding):
     header = list(exports.BOOKINGS.required.values())
-    for name in ("a", "b"):
-        write_csv(tmp_path / f"{name}.csv", [header, ["Confirmed", *"12345"]], encoding)
-    assert tuples(exports.read_bookings(spark, str(tmp_path)), "status", "locations") == [("Confirmed", "5")] * 2
+    write_csv(tmp_path / "a.csv", [header, ["Confirmed", *"12345"]], encoding)
+    write_csv(tmp_path / "b.csv", [["Note", *header], ["x", "Confirmed", *"12345"]], encoding)
     write_csv(tmp_path / "c.csv", [header[::-1], [*"54321", "Confirmed"]], encoding)
-    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
-        exports.read_bookings(spark, str(tmp_path)).collect()
+    bookings = tuples(exports.read_bookings(spark, str(tmp_path)), "booking_id", "status", "locations")
+    assert [row[1:] for row in bookings] == [("Confirmed", "5")] * 3 and len(set(bookings)) == 3
+
+
+def test_cells_keep_their_line_breaks_and_lose_only_the_line_end(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(
+        b'person,day,start,end\r\n"a\r\nb",M,"c\rd\n",2\r\n\r\n5" tall,M,1,"e\r\n\r\n""f""\r"\r\nshort,M\r\n'
+        b'long,M,1,2,3\r\nlast,M,1,"open'
+    )
+    assert tuples(exports.read_shifts(spark, str(tmp_path)).drop("site_id")) == [
+        (1, "a\r\nb", "M", "c\rd\n", "2"),
+        (2, '5" tall', "M", "1", 'e\r\n\r\n"f"\r'),
+        (3, "short", "M", None, None),
+        (4, "long", "M", "1", "2"),
+        (5, "last", "M", "1", "open"),
+    ]
+
+
+def test_a_header_of_many_lines_is_read_whole(spark, tmp_path):
+    lines = [["complete 25live room name", "zone", "priority", "note\n" * 120, "type"], ["A 1", "x", "1", "", "Lab"]]
+    assert tuples(exports.read_rooms(spark, write_csv(tmp_path / "rooms.csv", lines)), "room_type") == [("Lab",)]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_line_numbers_do_not_depend_on_how_the_reading_is_divided(spark, tmp_path, line_breaks):
-    session, sizes = spark.newSession(), {1: 3000, 2: 5}
-    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+def test_each_site_keeps_its_own_sequence_numbers(spark, tmp_path):
+    numbered = [["shift_seq", *SHIFT_HEADER], [20, "late", "", "", ""], [10, "early", "", "", ""]]
+    plain = [SHIFT_HEADER, ["only", "", "", ""]]
+    write_csv(tmp_path / "site_id=1" / "a.csv", numbered)
+    write_csv(tmp_path / "site_id=2" / "a.csv", plain)
+    shifts = exports.read_shifts(spark, str(tmp_path))
+    assert tuples(shifts, "site_id", "shift_seq", "person") == [(1, 10, "early"), (1, 20, "late"), (2, 1, "only")]
+    write_csv(tmp_path / "site_id=1" / "b.csv", plain)
+    with pytest.raises(ValueError, match="only some files of site 1"):
+        exports.read_shifts(spark, str(tmp_path))
 
-    def person(line):
-        return f"p{line}" if line % 4 else None
+
+@pytest.mark.parametrize("piece_size", ["700", "4k", "1m"])
+def test_rows_and_line_numbers_do_not_depend_on_how_the_reading_is_divided(spark, tmp_path, piece_size):
+    session, sizes, random = spark.newSession(), {1: 600, 2: 5}, Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", piece_size)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    parts = ["p", ",", '"', "\n", "\r\n", "a,b,c,d\n"]
+    people = ["".join(random.choices(parts, k=random.randrange(6))) or None for _ in range(600)]
+    people[300] = "a cell that is longer than a piece\n" * 60
 
     for site, size in sizes.items():
-        lines = [[person(line), "", "", ""] for line in range(1, size + 1)]
+        lines = [[person, "", "", ""] for person in people[:size]]
         write_csv(tmp_path / f"site_id={site}" / "sheet.csv", [SHIFT_HEADER, *lines])
-    shifts = exports.read_export(session, exports.SHIFTS, str(tmp_path), line_breaks)
-    expected = [(site, line, person(line)) for site, size in sizes.items() for line in range(1, size + 1)]
-    assert tuples(shifts, "site_id", "shift_seq", "person") == expected
+    expected = [(site, line, person) for site, size in sizes.items() for line, person in enumerate(people[:size], 1)]
+    assert tuples(exports.read_shifts(session, str(tmp_path)), "site_id", "shift_seq", "person") == expected
+
+
+def test_many_tasks_read_one_timetable_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    lines = [["booking_id", *exports.BOOKINGS.required.values()], *([at, *"12345", f"A\n{at}"] for at in range(500))]
+    bookings = exports.read_bookings(session, write_csv(tmp_path / "all.csv", lines))
+    assert bookings.rdd.getNumPartitions() > 4
+    assert tuples(bookings, "booking_id", "locations") == [(at, f"A\n{at}") for at in range(500)]
 
 
-def test_line_order_survives_a_shuffle_of_files_with_different_headers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("roomsweep.operators.skew.MAX_BROADCAST_ROWS", 0)
+def test_line_order_holds_across_files_with_different_headers(spark, tmp_path):
     session, names = spark.newSession(), [f"p{line}" for line in range(200)]
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(GROUP_LIMIT_SETTING, 16)
