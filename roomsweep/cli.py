@@ -67,7 +67,8 @@ def _parser() -> ArgumentParser:
     exports = ArgumentParser(add_help=False)
     for name in ("bookings", "shifts", "rooms"):
         exports.add_argument(f"--{name}", required=True, help=f"CSV file or folder of the {name}")
-    exports.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help="(yyyy-MM-dd M/d/yyyy)")
+    formats = "such as M/d/yy, d-MMM-yyyy or 'MMMM d, yyyy' (yyyy-MM-dd M/d/yyyy)"
+    exports.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help=formats)
 
     parser = ArgumentParser(prog="roomsweep", description="Plans room inspections on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

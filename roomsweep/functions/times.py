@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomsweep.functions.literals import look_up
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday")
+MONTHS = tuple("January February March April May June July August September October November December".split())
 
 # How the timetable and the shift sheets abbreviate the weekdays.
 BOOKING_DAY_CODES = dict(zip(("Mon", "Tue", "Weds", "Thu", "Fri"), WEEKDAYS))
@@ -27,9 +28,18 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 _EPOCH = datetime(1970, 1, 1)
-_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
+_DATE_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "yy": "[0-9]{2}",
+    "MMMM": f"(?i:{'|'.join(MONTHS)})",
+    "MMM": f"(?i:{'|'.join(month[:3] for month in MONTHS)})",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
 _CLASS_TIME = r"\A(?:0?[1-9]|1[0-2]):[0-5][0-9] [AaPp][Mm]\z"
-_SHIFT_TIME = r"\A(?:([^ ]+) )?([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?: ([AaPp])[Mm])?\z"
+_SHIFT_TIME = r"\A(?:([^:]+) )?([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))?(?: ([AaPp])[Mm])?\z"
 
 
 def booking_weekday(code: Column, codes: Mapping[str, str] = BOOKING_DAY_CODES) -> Column:
@@ -51,7 +61,9 @@ def weekday_number(day: Column) -> Column:
 def parse_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The whole cell as a date, or null if it fits no format or is impossible.
 
-    A format has ``yyyy``, ``MM`` or ``M``, and ``dd`` or ``d`` in any order, with one kind of separator.
+    A format has a year, a month and a day in any order, with any text but letters between them. ``yy`` is
+    a year from 2000 to 2099, ``MMM`` and ``MMMM`` are English names in any case, and ``M`` and ``d`` take
+    one or two digits.
     """
     return F.coalesce(*(_as_iso_date(cell, date_format) for date_format in formats)).try_cast("date")
 
@@ -80,14 +92,14 @@ def parse_shift_time(cell: Column, formats: Sequence[str] = DATE_FORMATS, anchor
         anchor = F.lit(anchor_date.isoformat()).cast("date")
 
     def assemble(fields: Column) -> Column:
-        date_text, half = fields[0], fields[4]
-        written, minute, second = (fields[place].cast("int") for place in (1, 2, 3))
+        half, date_text = fields[3], fields[4]
+        written, minute, second = (fields[place].cast("int") for place in range(3))
         hour = F.when((half == "") & (written <= 23), written).when(written.between(1, 12), _hour_of_day(written, half))
         day = F.when(date_text != "", parse_date(date_text, formats)).when(hour.isNotNull(), anchor)
         return at_second(day, hour * HOUR_SECONDS + minute * 60 + second)
 
     # Going through a one-element array matches the pattern once, not once per use of a field.
-    matched = F.array(F.split(F.regexp_replace(cell, _SHIFT_TIME, "$1 $2 $3 0$4 $5"), " "))
+    matched = F.array(F.split(F.regexp_replace(cell, _SHIFT_TIME, "$2 $3 0$4 $5 $1"), " ", 5))
     return F.when(cell.rlike(_SHIFT_TIME), F.transform(matched, assemble)[0])
 
 
@@ -138,17 +150,31 @@ def second_label(second: Column) -> Column:
 
 
 def _as_iso_date(cell: Column, date_format: str) -> Column:
-    separator = date_format.strip("yMd")[:1]
-    fields = date_format.split(separator) if separator else []
-    if sorted(field[:1] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
+    tokens = re.split("([A-Za-z]+)", date_format)
+    fields, separators = tokens[1::2], tokens[::2]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_DATE_FIELDS):
         raise ValueError(f"unsupported date format {date_format!r}")
-    fits = cell.rlike(rf"\A{re.escape(separator).join(map(_DATE_FIELDS.get, fields))}\z")
+    pattern = "".join(f"({_DATE_FIELDS[token]})" if token in fields else re.escape(token) for token in tokens)
+    pattern = rf"\A{pattern}\z"
     if date_format == "yyyy-MM-dd":
-        return F.when(fits, cell)
-    middle = F.substring_index(F.substring_index(cell, separator, 2), separator, -1)
-    parts = (F.substring_index(cell, separator, 1), middle, F.substring_index(cell, separator, -1))
-    by_letter = {field[0]: part for field, part in zip(fields, parts)}
-    return F.when(fits, F.concat_ws("-", by_letter["y"], by_letter["M"], by_letter["d"]))
+        return F.when(cell.rlike(pattern), cell)
+
+    separator = separators[1]
+    if separators == ["", separator, separator, ""]:
+        # Cutting at one kind of separator is much cheaper than matching the pattern three more times.
+        middle = F.substring_index(F.substring_index(cell, separator, 2), separator, -1)
+        parts = (F.substring_index(cell, separator, 1), middle, F.substring_index(cell, separator, -1))
+    else:
+        parts = (F.regexp_extract(cell, pattern, group) for group in (1, 2, 3))
+    by_letter = {field[0]: _as_number(part, field) for field, part in zip(fields, parts)}
+    return F.when(cell.rlike(pattern), F.concat_ws("-", by_letter["y"], by_letter["M"], by_letter["d"]))
+
+
+def _as_number(part: Column, field: str) -> Column:
+    if field.startswith("MMM"):
+        numbers = {month[:3].lower(): str(number) for number, month in enumerate(MONTHS, 1)}
+        return look_up(F.lower(F.substring(part, 1, 3)), numbers)
+    return F.concat(F.lit("20"), part) if field == "yy" else part
 
 
 def _label(hour: Column, minute: Column) -> Column:

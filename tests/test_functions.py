@@ -37,6 +37,11 @@ TEXT_CASES = {
         dict.fromkeys(["2026-03-08", "3/8/2026", "03/08/2026"], DAY)
         | dict.fromkeys(["2026-3-8", "2/30/2026", "3/8/26", "2026-03-08\n", "0000-01-01", "TBA"]),
     ),
+    "short years and month names": (
+        lambda cell: times.parse_date(cell, ["M/d/yy", "d-MMM-yyyy", "MMMM d, yyyy"]),
+        dict.fromkeys(["3/8/26", "03/08/26", "8-mAr-2026", "MARCH 08, 2026"], DAY)
+        | dict.fromkeys(["2/29/26", "3/8/026", "8-March-2026", "Mar 8, 2026", "April 31, 2026", "8-Mar-0000"]),
+    ),
     "own date format": (
         lambda cell: times.parse_date(cell, ["d.M.yyyy"]),
         {"8.3.2026": DAY, "8x3x2026": None, "2026-03-08": None},

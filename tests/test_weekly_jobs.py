@@ -119,6 +119,15 @@ def test_other_spellings_can_be_read(spark, paths):
     assert tuples(rooms.where("priority = 9"), "room") == [("ART 202",)]
 
 
+def test_command_plans_from_short_years_and_month_names(spark, paths, tmp_path):
+    Path(paths["bookings"]).write_text(re.sub(r"2025-09-0?(\d+)", r"\1-SEP-2025", EXPORTS["bookings"]))
+    shifts = re.sub(r"2025-09-(\d+ \S+),2025-09-(\d+) (\S+)", r'9/\1,"september \2, 2025 \3"', EXPORTS["shifts"])
+    Path(paths["shifts"]).write_text(re.sub(r"(9/\d+) ", r"\1/25 ", shifts))
+    formats = ["--date-formats", "M/d/yy", "d-MMM-yyyy", "MMMM d, yyyy"]
+    main(["one-week", *(f"--{name}={path}" for name, path in paths.items()), f"--output={tmp_path}", *formats], spark)
+    assert_sheets(tmp_path, "one_week_plan", "unchecked_rooms")
+
+
 def test_empty_exports_give_the_header_lines(spark, paths, tmp_path):
     for name, path in paths.items():
         Path(path).write_text(EXPORTS[name].splitlines(keepends=True)[0])
