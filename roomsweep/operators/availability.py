@@ -22,7 +22,7 @@ from roomsweep.workspace import materialize
 
 # Longer than the years 1 to 9999, so that the stretches of two weekdays never meet.
 _DAYS_PER_WEEKDAY = 4_000_000
-_FOREVER = 2**62
+FOREVER = 2**62
 
 
 def shift_spans(shifts: DataFrame, mode: ConflictMode) -> DataFrame:
@@ -68,7 +68,7 @@ def is_free() -> Column:
 
 def always_busy() -> Column:
     """A value for ``busy`` that meets every shift span."""
-    return F.array(F.struct(F.lit(-_FOREVER).alias("busy_from"), F.lit(_FOREVER).alias("busy_to")))
+    return F.array(F.struct(F.lit(-FOREVER).alias("busy_from"), F.lit(FOREVER).alias("busy_to")))
 
 
 def overlap_join(work: DataFrame, busy: DataFrame, keys: Sequence[str] = ("site_id",)) -> DataFrame:
@@ -79,32 +79,17 @@ def overlap_join(work: DataFrame, busy: DataFrame, keys: Sequence[str] = ("site_
     """
     earlier = Window.partitionBy(*keys, "room").orderBy("busy_from")
     reached = F.max("busy_to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    spans = materialize(busy.withColumn("reached", F.coalesce(reached, F.lit(-_FOREVER))))
+    spans = materialize(busy.withColumn("reached", F.coalesce(reached, F.lit(-FOREVER))))
     pairs = tiled_join(spans, per_timeline_day(work), [*keys, "timeline_day"])
     return pairs.where(overlaps() & (F.col("reached") <= F.col("work_from")))
 
 
-def free_pairs(work: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Each shift span with each of its site's ``rooms``, which have ``busy``, that is free during it.
-
-    A room's spans are turned into the gaps between them. Exactly one gap is the one a shift ends in,
-    and the room is free if all earlier spans are over when the shift starts.
-    """
-    end_of_time = F.struct(F.lit(_FOREVER).alias("busy_from"), F.lit(_FOREVER).alias("busy_to"))
-    spans = rooms.select("*", F.inline(F.array_append("busy", end_of_time))).drop("busy")
-    earlier = Window.partitionBy("site_id", "room").orderBy("busy_from").rowsBetween(Window.unboundedPreceding, -1)
-    began, reached = (F.coalesce(F.max(end).over(earlier), F.lit(-_FOREVER)) for end in ("busy_from", "busy_to"))
-    gaps = materialize(spans.withColumns({"began": began, "reached": reached}))
-    ends_in_gap = (F.col("began") < F.col("work_to")) & (F.col("work_to") <= F.col("busy_from"))
-    return tiled_join(gaps, work, ["site_id"]).where(ends_in_gap & (F.col("reached") <= F.col("work_from")))
-
-
-def longest_spans(busy: DataFrame) -> DataFrame:
+def longest_spans(busy: DataFrame, *keys: str) -> DataFrame:
     """Keep the longest of a room's booking spans that start together, which blocks all they do.
 
     Bookings start on the minute, so at most 1,440 remain per room and day however many there were.
     """
-    return busy.groupBy("site_id", "room", "timeline_day", "busy_from").agg(F.max("busy_to").alias("busy_to"))
+    return busy.groupBy("site_id", *keys, "room", "timeline_day", "busy_from").agg(F.max("busy_to").alias("busy_to"))
 
 
 def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
@@ -139,6 +124,30 @@ def shift_conflicts(shifts: DataFrame, bookings: DataFrame, mode: ConflictMode =
     return pairs.select("site_id", "shift_seq", "room")
 
 
+def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Like ``shift_conflicts``, with ``blocked_absolute`` and ``blocked_weekly``, from one pass over the bookings."""
+    weekly = F.col("weekly")
+
+    def in_both_modes(spans: DataFrame) -> DataFrame:
+        return spans.withColumn("weekly", F.explode(F.lit([False, True])))
+
+    def undated(position: str, day: str, unit: int = times.DAY_SECONDS) -> Column:
+        return F.col(position) - F.when(weekly, F.unix_date(F.col(day).cast("date")).cast("long") * unit).otherwise(0)
+
+    work = in_both_modes(shift_spans(shifts, ConflictMode.ABSOLUTE))
+    work = work.withColumns({"work_from": undated("work_from", "start_ts"), "work_to": undated("work_to", "end_ts")})
+    work = materialize(work.select("site_id", "weekly", "shift_seq", "work_from", "work_to"))
+    busy = in_both_modes(booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")).withColumns(
+        {bound: undated(bound, "start_date") for bound in ("busy_from", "busy_to")}
+        | {"timeline_day": undated("timeline_day", "start_date", 1)}
+    )
+    return (
+        overlap_join(work, longest_spans(busy, "weekly"), ["site_id", "weekly"])
+        .groupBy("site_id", "shift_seq", "room")
+        .agg(F.bool_or(~weekly).alias("blocked_absolute"), F.bool_or(weekly).alias("blocked_weekly"))
+    )
+
+
 def blocking_bookings(candidates: DataFrame, bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
     """Candidates, which are rows of a shift and a room, with each booking that blocks them.
 

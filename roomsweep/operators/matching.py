@@ -10,25 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.kernels.matching import seat_rooms
-from roomsweep.operators.availability import is_free
+from roomsweep.operators.gaps import free_pairs
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.selection import SHIFT_KEY
-from roomsweep.operators.skew import cogrouped, find_large_groups, group_limit, lookup_join, number_rows, tiled_join
+from roomsweep.operators.skew import cogrouped, find_large_groups, group_limit, lookup_join, number_rows
 from roomsweep.workspace import materialize
 
 # A task holds one bit for each pair of a shift and a room. This many weigh as much as a row.
 _PAIRS_PER_ROW = 100
 
 
-def maximum_matching(turns: DataFrame, rooms: DataFrame) -> DataFrame:
+def maximum_matching(turns: DataFrame, rooms: DataFrame, limit: int | None = None) -> DataFrame:
     """Each room with its ``seat``: the ``shift_seq`` that covers it, or null.
 
     ``turns`` are shift spans with a ``capacity``, and ``rooms`` has each name once with its ``busy``
-    spans. Both are read several times.
+    spans. Both are read several times. A task gets up to ``limit`` rows, by default the session's group
+    limit, which may decide between equally large matchings.
     """
     turns = turns.select(*SHIFT_KEY, "capacity", "work_from", "work_to")
     rooms = rooms.select(*ROOM_KEY, "busy")
-    parts = _parts_needed(turns, rooms)
+    parts = _parts_needed(turns, rooms, limit or group_limit(turns.sparkSession))
     if parts.isEmpty():
         return _match_in_tasks(turns, rooms, ["site_id"])
 
@@ -47,9 +48,8 @@ def maximum_matching(turns: DataFrame, rooms: DataFrame) -> DataFrame:
     return seats.join(parts, "site_id", "anti").unionByName(improved.drop("busy"))
 
 
-def _parts_needed(turns: DataFrame, rooms: DataFrame) -> DataFrame:
+def _parts_needed(turns: DataFrame, rooms: DataFrame, limit: int) -> DataFrame:
     """The sites that are too large for a task, with the number of ``parts`` that would fit."""
-    limit = group_limit(turns.sparkSession)
     shifts = turns.groupBy("site_id").agg(F.count("*").cast("double").alias("shifts"))
     sizes = rooms.groupBy("site_id").agg(F.count("*").alias("rooms"), F.sum(F.size("busy")).alias("spans"))
     by_rows = (F.col("shifts") + F.col("rooms") + F.col("spans")) / limit
@@ -101,8 +101,7 @@ def _layers(turns: DataFrame, rooms: DataFrame, vacancies: DataFrame) -> list[Da
     while True:
         takers, turns = turns.join(reached, SHIFT_KEY, "semi"), turns.join(reached, SHIFT_KEY, "anti")
         layer = materialize(
-            tiled_join(rooms, materialize(takers), ["site_id"])
-            .where(is_free())
+            free_pairs(materialize(takers), rooms)
             .groupBy(*ROOM_KEY, "seat")
             .agg(_any_shift().alias("taker"))
         )

@@ -2,78 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import (
-    DAY_SECONDS,
-    HOUR_SECONDS,
-    WEEKDAYS,
-    at_second,
-    epoch_seconds,
-    second_of_day,
-    weekday_number,
-)
-from roomsweep.operators import availability, cleaning, selection
+from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, weekday_number
+from roomsweep.operators import availability, cleaning, gaps, selection
 from roomsweep.operators.allocation import working_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks, per_hour, whole_minutes
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent, only_listed, room_priorities
-from roomsweep.operators.skew import large_sites, lookup_join, number_rows, tiled_join
+from roomsweep.operators.skew import lookup_join, tiled_join
 from roomsweep.workspace import materialize
 
 WORKING_HOURS = range(8, 18)
 
 
 def shift_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed rooms that a class blocks during each shift, by date and as a weekly timetable.
-
-    A room's bookings on a weekday travel as one row, so both tests are made in one join, and its
-    result needs no shuffle. That row has at most one entry per date and starting minute.
-    """
-    data, site_day = Dataset(spark, data_dir), ["site_id", "day"]
-    midnight = F.unix_date("start_date").cast("long") * DAY_SECONDS
-    longest = (
-        cleaning.bounded_bookings(data.bookings, "day")
-        .groupBy(*site_day, "room", midnight.alias("midnight"), "start_second")
-        .agg(F.max("end_second").alias("end_second"))
-    )
-    classes = F.collect_list(F.struct("midnight", "start_second", "end_second")).alias("classes")
-    room_days = only_listed(longest, data.rooms).groupBy(*site_day, "room").agg(classes)
-
-    start, end = F.col("start_ts"), F.col("end_ts")
-    shifts = cleaning.usable_shifts(data.shifts).select(
-        *site_day,
-        "shift_seq",
-        F.struct(epoch_seconds(start).alias("start"), epoch_seconds(end).alias("end")).alias("dated"),
-        F.struct(second_of_day(start).alias("start"), second_of_day(end).alias("end")).alias("daily"),
-    )
-
-    def meets(held: Column, origin: Column | int, shift: Column) -> Column:
-        return (held["start_second"] + origin < shift["end"]) & (held["end_second"] + origin > shift["start"])
-
-    by_date = F.exists("classes", lambda held: meets(held, held["midnight"], F.col("dated")))
-    weekly = F.exists("classes", lambda held: meets(held, 0, F.col("daily")))
-    return (
-        tiled_join(materialize(room_days), materialize(shifts), site_day)
-        .where(weekly | by_date)
-        .select("site_id", "shift_seq", "room", by_date.alias("blocked_absolute"), weekly.alias("blocked_weekly"))
-    )
+    """The listed rooms that a class blocks during each shift, by date and as a weekly timetable."""
+    data = Dataset(spark, data_dir)
+    shifts = cleaning.usable_shifts(data.shifts)
+    return availability.conflicts_in_either_mode(shifts, only_listed(data.bookings, data.rooms))
 
 
 def shift_access(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """How many of its site's urgent rooms each shift could enter, which shows badly timed shifts."""
-    data = Dataset(spark, data_dir)
-    shifts = materialize(working_shifts(data.shifts, config))
-    urgent = data.rooms.where(is_urgent(config.urgent_priority))
-    conflicts = availability.shift_conflicts(shifts, only_listed(data.bookings, urgent), config.conflict_mode)
-    totals = distinct_rooms(urgent).groupBy("site_id").agg(F.count("*").alias("urgent_rooms"))
+    data, mode = Dataset(spark, data_dir), config.conflict_mode
+    work = materialize(availability.shift_spans(working_shifts(data.shifts, config), mode))
+    urgent = distinct_rooms(data.rooms.where(is_urgent(config.urgent_priority)))
+    counted = gaps.count_free_rooms(work, availability.with_busy_spans(urgent, data.bookings, work, mode))
+    totals = urgent.groupBy("site_id").agg(F.count("*").alias("urgent_rooms"))
     return (
-        lookup_join(shifts, totals, ["site_id"], "left")
-        .join(conflicts.groupBy(*selection.SHIFT_KEY).count(), selection.SHIFT_KEY, "left")
-        .fillna(0)
-        .select(*shifts.columns, "urgent_rooms", (F.col("urgent_rooms") - F.col("count")).alias("free_urgent_rooms"))
+        lookup_join(counted, totals, ["site_id"], "left")
+        .fillna({"urgent_rooms": 0})
+        .select(*data.shifts.columns, "urgent_rooms", F.col("free_rooms").alias("free_urgent_rooms"))
     )
 
 
@@ -88,53 +50,20 @@ def free_rooms(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_
     )
     work = availability.shift_spans(cleaning.usable_shifts(data.shifts), mode)
     work = materialize(work.select("site_id", "shift_seq", "work_from", "work_to"))
-    pairs = availability.free_pairs(work, availability.with_busy_spans(rooms, data.bookings, work, mode))
+    pairs = gaps.free_pairs(work, availability.with_busy_spans(rooms, data.bookings, work, mode))
     return pairs.select("site_id", "shift_seq", "room", "zone", "priority")
 
 
 def room_free_shifts(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
-    """During how many shifts each room could be checked, and which is the first of them.
-
-    Free pairs are never listed. Shifts with equal times count as one *period*; a room's free shifts
-    are all less those of its blocked periods, and its first free period is the very first or
-    follows a blocked one.
-    """
+    """During how many shifts each room could be checked, and which is the first of them."""
     data, mode = Dataset(spark, data_dir), config.conflict_mode
-    periods = (
-        availability.shift_spans(working_shifts(data.shifts, config), mode)
-        .groupBy("site_id", "work_from", "work_to")
-        .agg(F.count("*").alias("shifts"), F.min("shift_seq").alias("first_shift"))
-    )
-    large = large_sites(data.raw("worker_shifts"))
-    periods = materialize(number_rows(periods, ["site_id"], ["first_shift"], "period", large))
-
-    def mark(period: Column, blocked_shifts: Column) -> Column:
-        return F.struct(period.alias("period"), blocked_shifts.cast("long").alias("blocked"))
-
-    rooms = room_priorities(data.rooms)
-    busy = only_listed(availability.spans_near_shifts(data.bookings, periods, mode), data.rooms)
-    marks = F.array(mark(F.col("period"), F.col("shifts")), mark(F.col("period") + 1, F.lit(0)))
-    first_open = F.min(F.when(F.col("blocked") == 0, F.col("period")))
-    blocked = (
-        availability.overlap_join(periods, busy)
-        .select(*ROOM_KEY, F.inline(marks))
-        .groupBy(*ROOM_KEY, "period")
-        .agg(F.max("blocked").alias("blocked"))
-        .groupBy(*ROOM_KEY)
-        .agg(
-            F.sum("blocked").alias("blocked"),
-            F.when(F.min("period") == 1, first_open).alias("period"),
-        )
-    )
-    rooms = rooms.join(blocked, ROOM_KEY, "left").fillna({"blocked": 0, "period": 1})
-    totals = periods.groupBy("site_id").agg(F.sum("shifts").alias("site_shifts"))
-    rooms = lookup_join(rooms, totals, ["site_id"], "left").fillna({"site_shifts": 0})
-    return rooms.join(periods, ["site_id", "period"], "left").select(
-        *ROOM_KEY,
-        "priority",
-        "site_shifts",
-        (F.col("site_shifts") - F.col("blocked")).alias("free_shifts"),
-        F.col("first_shift").alias("first_free_shift"),
+    work = materialize(availability.shift_spans(working_shifts(data.shifts, config), mode))
+    rooms = availability.with_busy_spans(room_priorities(data.rooms), data.bookings, work, mode)
+    totals = work.groupBy("site_id").agg(F.count("*").alias("site_shifts"))
+    return (
+        lookup_join(gaps.count_free_shifts(work, rooms), totals, ["site_id"], "left")
+        .fillna({"site_shifts": 0})
+        .select(*ROOM_KEY, "priority", "site_shifts", "free_shifts", "first_free_shift")
     )
 
 
@@ -157,14 +86,14 @@ def free_windows(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAUL
             F.sort_array(F.collect_list("end_second")).alias("ends"),
         )
     )
-    gaps = F.arrays_zip(
+    windows = F.arrays_zip(
         F.array_prepend(F.coalesce("ends", F.array()), opens).alias("start_second"),
         F.array_append(F.coalesce("starts", F.array()), closes).alias("end_second"),
     )
     return (
         tiled_join(distinct_rooms(data.rooms), dates, ["site_id"])
         .join(bounds, ROOM_DATE, "left")
-        .select(*ROOM_DATE, F.inline(gaps))
+        .select(*ROOM_DATE, F.inline(windows))
         .where(whole_minutes() >= config.check_minutes)
         .select(
             *ROOM_KEY,

@@ -10,6 +10,7 @@ from roomsweep.dataset import Dataset
 from roomsweep.operators import availability
 from roomsweep.operators.allocation import play_turns
 from roomsweep.operators.coverage import room_details, unassigned_names
+from roomsweep.operators.gaps import count_free_shifts
 from roomsweep.operators.listings import ROOM_KEY, main_listings
 from roomsweep.operators.selection import ZONE_KEY, extend_taken
 from roomsweep.operators.skew import lookup_join
@@ -59,31 +60,20 @@ def unchecked_reasons(spark: SparkSession, data_dir: str, config: PlanConfig = D
     data, mode = Dataset(spark, data_dir), config.conflict_mode
     played = materialize(play_turns(data.shifts, data.rooms, data.bookings, config))
     first_row = F.coalesce("pick_seq", F.lit(1)) == 1
-    visits = materialize(
-        availability.shift_spans(played.where(first_row), mode)
-        .groupBy(*ZONE_KEY, "work_from", "work_to")
-        .agg(F.count("*").alias("visits"))
+    visits = availability.shift_spans(played.where(first_row), mode)
+    visits = materialize(visits.select(*ZONE_KEY, "shift_seq", "work_from", "work_to"))
+    left_out = (
+        data.rooms.join(played, ROOM_KEY, "anti").groupBy(*ZONE_KEY, "room").agg(F.min("priority").alias("priority"))
     )
-    left_out = materialize(
-        data.rooms.join(played, ROOM_KEY, "anti")
-        .groupBy(*ZONE_KEY, "room")
-        .agg(F.min("priority").alias("priority"))
-    )
-
-    busy = availability.spans_near_shifts(data.bookings, visits, mode).join(left_out, ROOM_KEY)
-    blocked = (
-        availability.overlap_join(visits, busy, ZONE_KEY)
-        .groupBy(*ROOM_KEY)
-        .agg(F.sum("visits").alias("blocked_visits"))
-    )
-    per_zone = visits.groupBy(*ZONE_KEY).agg(F.sum("visits").alias("visits"))
+    counted = count_free_shifts(visits, availability.with_busy_spans(left_out, data.bookings, visits, mode), ZONE_KEY)
     rooms = (
-        lookup_join(left_out, per_zone, ZONE_KEY, "left")
+        lookup_join(counted, visits.groupBy(*ZONE_KEY).count(), ZONE_KEY, "left")
         .groupBy(*ROOM_KEY)
-        .agg(F.min("priority").alias("priority"), F.sum("visits").alias("zone_visits"))
-        .join(blocked, ROOM_KEY, "left")
-        .fillna(0)
-        .withColumn("free_visits", F.col("zone_visits") - F.col("blocked_visits"))
+        .agg(
+            F.min("priority").alias("priority"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("zone_visits"),
+            F.sum("free_shifts").alias("free_visits"),
+        )
     )
     # While a room is left, every shift with time for one visits some zone.
     staffed = visits.groupBy("site_id").agg(F.lit(True).alias("is_staffed"))
