@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.kernels.zoning import plan_district
-from roomsweep.operators.allocation import Problem, only_picks, prepare
+from roomsweep.operators.allocation import Problem, TurnRules, only_picks, prepare
+from roomsweep.operators.exchanges import exchange_shifts
+from roomsweep.operators.gaps import count_free_shifts
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.matching import maximum_matching
 from roomsweep.operators.rota import assignment_records
-from roomsweep.operators.selection import SHIFT_KEY
-from roomsweep.operators.skew import cogrouped, find_large_groups, group_limit, lookup_join, running_total
+from roomsweep.operators.selection import SHIFT_KEY, ZONE_KEY, order_by_priority
+from roomsweep.operators.skew import DEFAULT_GROUP_LIMIT, lookup_join
 from roomsweep.workspace import materialize
 
-# Searching costs far more than holding rows, so against the group limit a shift weighs this many
-# rows and a room that many. At the default limit, 200 shifts or 20,000 rooms make a district.
-_SHIFT_WEIGHT = 5000
-_ROOM_WEIGHT = 50
+_PICK = [*SHIFT_KEY, "zone", "room"]
 
 
 def max_urgent_coverage(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -45,23 +45,33 @@ def max_urgent_coverage(spark: SparkSession, data_dir: str, config: PlanConfig =
 def improved_plan(
     shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, config: PlanConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """A one-week plan whose zones and rooms are chosen for all shifts together.
+    """A one-week plan whose zones and rooms are chosen for all shifts of a site together.
 
     It has the columns of the standard plan and keeps its rules: one zone per shift, no busy room, no
-    room twice, no shift over capacity. It never covers fewer urgent rooms at any site. For its zones
-    it covers the most that is possible; the zones themselves come from a search of bounded effort, so
-    at larger sites a better choice may exist where it falls short of ``max_urgent_coverage``.
+    room twice, no shift over capacity. Sites of any size go through the same steps:
+
+    1. Starting from the standard plan's zones, shifts are exchanged until no exchange gains.
+    2. Each zone's urgent rooms are given to its shifts by an exact maximum matching.
+    3. Shifts without an urgent room take ordinary turns, and the others fill their time in their zone.
+
+    The zones are a local optimum, so a better plan may exist; ``max_urgent_coverage`` bounds it. A site keeps
+    the standard plan if that covers more.
     """
     problem = prepare(shifts, rooms, bookings, config)
-    picks = materialize(only_picks(problem.play()).select(*SHIFT_KEY, "pick_seq", "zone", "room"))
-    zones = picks.where(F.col("pick_seq") == 1).select(*SHIFT_KEY, "zone")
-    turns = _with_capacity(problem).join(zones, SHIFT_KEY, "left")
-    urgency = problem.queues.groupBy(*ROOM_KEY).agg((F.sum("urgent_listings") > 0).alias("is_urgent"))
-    turns, queues = _in_districts(turns, lookup_join(problem.queues, urgency, ROOM_KEY), picks)
+    played = materialize(problem.play().select(*_PICK, "pick_seq"))
+    standard = only_picks(played).select(*_PICK)
+    homes = materialize(_home_listings(problem.queues, standard))
+    picks = materialize(_seat_urgent_rooms(problem, played, homes))
 
-    schema = StructType(list(queues.drop("busy").schema)).add("shift_seq", "long").add("pick_seq", "integer")
-    improved = cogrouped(turns, queues, ["site_id", "district"]).applyInArrow(plan_district, schema)
-    return assignment_records(improved.join(problem.turns, SHIFT_KEY))
+    idle = materialize(problem.turns.join(picks, SHIFT_KEY, "anti"))
+    left = materialize(problem.queues.join(picks, ROOM_KEY, "anti"))
+    roaming = only_picks(replace(problem, turns=idle, queues=left, rules=TurnRules(fallback=True)).play())
+    picks = materialize(picks.unionByName(roaming.select(*_PICK)))
+    picks = materialize(picks.unionByName(_fill_up(problem, picks, homes)))
+
+    best = _better_per_site([picks, standard], homes.where("is_urgent"))
+    listed = materialize(best.join(problem.queues.drop("busy"), [*ZONE_KEY, "room"]))
+    return assignment_records(order_by_priority(listed, SHIFT_KEY, "pick_seq").join(problem.turns, SHIFT_KEY))
 
 
 def optimal_one_zone_plan(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -74,38 +84,59 @@ def _with_capacity(problem: Problem) -> DataFrame:
     return problem.turns.select(*SHIFT_KEY, "work_from", "work_to", F.col("slot_capacity").alias("capacity"))
 
 
-def _in_districts(turns: DataFrame, queues: DataFrame, picks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``district`` to shifts and rooms: the whole site, or a bounded part of a large one.
+def _home_listings(queues: DataFrame, standard: DataFrame) -> DataFrame:
+    """Each room in one zone: where the standard plan picks it, or else that of its main listing.
 
-    Every room lies in one district, so districts are improved independently. A shift stays with the
-    rooms of its standard picks, which keeps the standard plan within reach of the search. Such
-    bundles and the open rooms are lined up by zone, mixed within a zone, and cut into districts.
+    That makes zones independent of each other. Their ``zone_id``, unique across sites, can stand for a site.
     """
-    rooms = queues.groupBy(*ROOM_KEY).agg(
-        F.min_by("zone", F.struct("priority", "room_seq")).alias("zone"),
-        F.sum(_ROOM_WEIGHT + F.size("busy")).alias("weight"),
-    )
-    shifts = turns.select(*SHIFT_KEY, "zone", F.lit(_SHIFT_WEIGHT).alias("weight"))
-    weights = queues.select("site_id", _ROOM_WEIGHT + F.size("busy"))
-    large = find_large_groups(shifts.select("site_id", "weight").union(weights), ["site_id"], F.sum("weight"))
-    if large is None:
-        return turns.withColumn("district", F.lit(0)), queues.withColumn("district", F.lit(0))
-
-    rooms = materialize(rooms.join(picks.select(*ROOM_KEY, "shift_seq"), ROOM_KEY, "left"))
-    is_open = F.isnull("shift_seq")
-    bundles = (
-        shifts.unionByName(rooms.where(~is_open).select(*SHIFT_KEY, "weight"), allowMissingColumns=True)
-        .groupBy(*SHIFT_KEY)
-        .agg(F.max("zone").alias("zone"), F.sum("weight").alias("weight"))
-        .unionByName(rooms.where(is_open), allowMissingColumns=True)
-    )
-    order = ["zone", F.xxhash64("shift_seq", "room"), "shift_seq", "room"]
-    lined_up = running_total(bundles, ["site_id"], order, F.col("weight"), "reach", large)
-    district = F.floor((F.col("reach") - 1) / group_limit(turns.sparkSession)).alias("district")
-    districts = materialize(lined_up.select(*SHIFT_KEY, "room", district))
-    of_shifts = districts.where(~is_open).drop("room")
-    of_rooms = districts.where(is_open).unionByName(rooms.join(of_shifts, SHIFT_KEY).select(*districts.columns))
-    return (
-        materialize(turns.join(of_shifts, SHIFT_KEY)),
-        queues.join(of_rooms.drop("shift_seq"), ROOM_KEY),
+    listed = queues.join(standard, [*ZONE_KEY, "room"], "left")
+    home = F.min_by(F.struct(*queues.columns), F.struct(F.isnull("shift_seq"), "priority", "room_seq", "zone"))
+    homes = listed.groupBy(*ROOM_KEY).agg(home.alias("home"), (F.sum("urgent_listings") > 0).alias("is_urgent"))
+    zones = materialize(queues.select(*ZONE_KEY).distinct().withColumn("zone_id", F.monotonically_increasing_id()))
+    return homes.select("home.*", "is_urgent").join(zones, ZONE_KEY)
+
+
+def _seat_urgent_rooms(problem: Problem, played: DataFrame, homes: DataFrame) -> DataFrame:
+    turns, urgent, zone_ids = _with_capacity(problem), homes.where("is_urgent"), _zone_ids(homes)
+    reachable = count_free_shifts(turns, urgent.select(*ZONE_KEY, "room", "busy")).where(F.col("free_shifts") > 0)
+    demand = materialize(reachable.groupBy(*ZONE_KEY).agg(F.count("*").alias("demand")))
+    # Shifts that found nothing left start together in the null zone, which has no demand.
+    start = turns.join(played.select(*SHIFT_KEY, "zone").distinct(), SHIFT_KEY, "left")
+    sent = exchange_shifts(start, demand).drop("capacity").join(turns, SHIFT_KEY).join(zone_ids, ZONE_KEY)
+
+    # A fixed limit, so that the choice among equally good matchings does not depend on the session.
+    seats = maximum_matching(materialize(_zones_as_sites(sent)), _zones_as_sites(urgent), DEFAULT_GROUP_LIMIT)
+    seated = seats.dropna(subset="seat").withColumnsRenamed({"site_id": "zone_id", "seat": "shift_seq"})
+    return seated.join(zone_ids, "zone_id").select(*_PICK)
+
+
+def _fill_up(problem: Problem, picks: DataFrame, homes: DataFrame) -> DataFrame:
+    """Further picks for the time that shifts have left, from turns within their own zones."""
+    zone_ids = _zone_ids(homes)
+    turns = (
+        problem.turns.join(picks.groupBy(*SHIFT_KEY, "zone").count(), SHIFT_KEY)
+        .join(zone_ids, ZONE_KEY)
+        .withColumn("slot_capacity", F.col("slot_capacity") - F.col("count"))
+        .where(F.col("slot_capacity") > 0)
     )
+    turns = materialize(_zones_as_sites(turns).select(*problem.turns.columns))
+    queues = materialize(_zones_as_sites(homes.join(picks, ROOM_KEY, "anti")).select(*problem.queues.columns))
+    more = only_picks(replace(problem, turns=turns, queues=queues).play())
+    return more.select(F.col("site_id").alias("zone_id"), "shift_seq", "room").join(zone_ids, "zone_id").select(*_PICK)
+
+
+def _better_per_site(plans: list[DataFrame], urgent: DataFrame) -> DataFrame:
+    """At each site, the picks of the first of the plans that cover most ``urgent`` rooms."""
+    picks = reduce(DataFrame.unionByName, (plan.withColumn("plan", F.lit(at)) for at, plan in enumerate(plans)))
+    covered = picks.join(urgent, ROOM_KEY, "semi").groupBy("site_id", "plan").count()
+    best = covered.groupBy("site_id").agg(F.min_by("plan", F.struct(-F.col("count"), "plan")).alias("best"))
+    chosen = F.col("plan") == F.coalesce("best", F.lit(0))
+    return lookup_join(picks, best, ["site_id"], "left").where(chosen).select(*_PICK)
+
+
+def _zone_ids(homes: DataFrame) -> DataFrame:
+    return homes.select(*ZONE_KEY, "zone_id").distinct()
+
+
+def _zones_as_sites(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("site_id", F.col("zone_id"))

@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from roomsweep.kernels.geometry import fit_centres, label_components
 from roomsweep.kernels.matching import Matching
 from roomsweep.kernels.turns import take_turns
-from roomsweep.kernels.zoning import ZoneSearch
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -75,30 +74,14 @@ def test_every_turn_takes_the_first_free_rooms_of_the_best_zone(listings, busy,
 
 
 @thorough
-@given(shifts=shift_lists, other_offer=room_sets)
-def test_matching_is_valid_and_maximum(shifts, other_offer):
-    first = Matching(*zip(*shifts))
-    changed = first.with_offers([(0, other_offer)])
-    for matching, offers in ((first, shifts), (changed, [(shifts[0][0], other_offer), *shifts[1:]])):
-        for held, (capacity, offered) in zip(matching.holds, offers):
-            assert held & ~offered == 0 and held.bit_count() <= capacity
-        assert sum(matching.holds) == matching.covered
-        assert sum(held.bit_count() for held in matching.holds) == most_covered(offers)
-        assert matching.covered.bit_count() == most_covered(offers)
-
-
-def test_zone_search_finds_the_best_zones_of_small_sites():
-    random, zones = np.random.default_rng(5), {"x": 0b1111, "y": 0b111_1000, "z": 0b11_1000_0000}
-    for _ in range(200):
-        capacity, free = random.integers(1, 4, 4).tolist(), random.integers(0, 1024, 4).tolist()
-
-        def covered(choice, capacity=capacity, free=free):
-            return most_covered([(size, rooms & zones[zone]) for size, rooms, zone in zip(capacity, free, choice)])
-
-        search = ZoneSearch(capacity, free, zones, "xxxx")
-        search.improve()
-        best = max(map(covered, product(zones, repeat=4)))
-        assert search.matching.size == covered(search.zones) == best
+@given(shift_lists)
+def test_matching_is_valid_and_maximum(shifts):
+    matching = Matching(*zip(*shifts))
+    for held, (capacity, offered) in zip(matching.holds, shifts):
+        assert held & ~offered == 0 and held.bit_count() <= capacity
+    assert sum(matching.holds) == matching.covered
+    assert sum(held.bit_count() for held in matching.holds) == most_covered(shifts)
+    assert matching.covered.bit_count() == most_covered(shifts)
 
 
 @thorough

@@ -53,9 +53,7 @@ def test_ceiling_is_exact(data, facts, limit_groups, monkeypatch, limit):
     assert tuples(max_urgent_coverage(data.spark, data.data_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 20_000])
-def test_improved_plan_keeps_the_rules_and_never_covers_less(data, facts, limit_groups, limit):
-    limit_groups(limit)
+def test_improved_plan_keeps_the_rules_and_never_covers_less(data, facts):
     picks = optimal_one_zone_plan(data.spark, data.data_dir).collect()
     rooms = {(pick.site_id, pick.room) for pick in picks}
     assert len(rooms) == len(picks)
@@ -73,15 +71,24 @@ def test_improved_plan_keeps_the_rules_and_never_covers_less(data, facts, limit_
     assert per_site(facts["planned"] & facts["urgent"]) < per_site(rooms & facts["urgent"]) <= ceilings(facts)
 
 
-def test_the_long_shift_is_saved_for_the_large_zone(spark, tmp_path):
-    # In sheet order the short shift would take the large zone, and the long one what is left of it.
-    rooms = [
-        {"site_id": 1, "room_seq": at, "room_name": f"A {at}", "zone_name": zone, "priority_text": "1"}
-        for at, zone in enumerate(["large"] * 6 + ["small"] * 2)
-    ]
-    shifts = [
-        {"site_id": 1, "shift_seq": at, "day_code": "M", "start_text": "9:00", "end_text": end}
-        for at, end in enumerate(["9:20", "10:00"])
-    ]
-    plan = optimal_one_zone_plan(spark, write_tables(tmp_path, room_listings=rooms, worker_shifts=shifts))
-    assert Counter(tuples(plan, "shift_seq", "zone")) == {(0, "small"): 2, (1, "large"): 6}
+def test_long_shifts_are_saved_for_large_zones_at_any_size_and_limit(spark, tmp_path, limit_groups):
+    # In sheet order the short shifts would take the large zones, and the long ones what is left of them.
+    rooms, shifts = [], []
+    for site, pairs in ((1, 1), (2, 105)):
+        zones = [f"{kind} {pair}" for pair in range(pairs) for kind in ["large"] * 6 + ["small"] * 2]
+        rooms += [
+            {"site_id": site, "room_seq": at, "room_name": f"A {at}", "zone_name": zone, "priority_text": "1"}
+            for at, zone in enumerate(zones)
+        ]
+        shifts += [
+            {"site_id": site, "shift_seq": at, "day_code": "M", "start_text": "9:00", "end_text": end}
+            for at, end in enumerate(["9:20"] * pairs + ["10:00"] * pairs)
+        ]
+    data_dir = write_tables(tmp_path, room_listings=rooms, worker_shifts=shifts)
+    columns = "site_id", "shift_seq", "zone", "pick_seq", "room"
+    picks = tuples(optimal_one_zone_plan(spark, data_dir), *columns)
+    assert Counter(pick[1:3] for pick in picks if pick[0] == 1) == {(0, "small 0"): 2, (1, "large 0"): 6}
+    assert len({pick[4] for pick in picks if pick[0] == 2}) == 840
+
+    limit_groups(800)
+    assert tuples(optimal_one_zone_plan(spark, data_dir), *columns) == picks
