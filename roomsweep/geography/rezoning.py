@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsweep.dataset import Dataset
-from roomsweep.functions.geo import EARTH_RADIUS_M, distance_m
+from roomsweep.functions.geo import distance_m
 from roomsweep.geography.zones import BUILDING_KEY, building_zones
 from roomsweep.kernels.geometry import rebalance
 from roomsweep.operators.listings import is_urgent
 from roomsweep.operators.selection import ZONE_KEY
-from roomsweep.operators.skew import LargeGroups, find_large_groups, group_limit, lookup_join, number_rows, spread_by
+from roomsweep.operators.skew import lookup_join, spread_by
+from roomsweep.operators.spatial import nearest_buildings
 from roomsweep.workspace import materialize
 
 
 def redraw_zones(
-    rooms: DataFrame, positions: DataFrame, move_cost: float = 1.0, balance_weight: float = 12.0
+    rooms: DataFrame,
+    positions: DataFrame,
+    move_cost: float = 1.0,
+    balance_weight: float = 12.0,
+    neighbours: int = 9,
+    step_buildings: int = 1000,
 ) -> DataFrame:
     """One row per listed building with its ``old_zone``, its ``new_zone`` and whether it ``moved``.
 
-    Whole buildings move between the zones that exist, as long as a move gains more in evenness of
-    ``urgent_rooms`` and in nearness to the zone's centre than ``move_cost``. That cost is measured
-    in the site's usual distance from a building to its centre. A larger ``balance_weight`` buys more
-    even zones with more moves and longer walks. No zone is emptied, and buildings without a
-    position stay where they are.
+    A whole building may go to one of the ``neighbours`` zones nearest to its old one. It costs its distance from
+    its zone's centre, in units of the site's usual such distance, plus ``move_cost`` while it is not in its old
+    zone. A zone costs the square of its ``urgent_rooms``, scaled by ``balance_weight``, which so buys more even
+    zones with more moves and longer walks. No zone is emptied, and buildings without a position stay.
+
+    Each step weighs all moves of a site, and a task makes the best ones among its ``step_buildings`` most
+    promising buildings. Steps go on until no move at the site lowers the cost, however large the site is.
     """
-    work = (
-        rooms.where(is_urgent())
-        .groupBy(*BUILDING_KEY)
-        .agg(F.count_distinct("room").alias("urgent_rooms"))
-    )
+    work = rooms.where(is_urgent()).groupBy(*BUILDING_KEY).agg(F.count_distinct("room").alias("urgent_rooms"))
     buildings = materialize(
         building_zones(rooms)
         .join(work, BUILDING_KEY, "left")
@@ -40,24 +42,12 @@ def redraw_zones(
         .fillna({"urgent_rooms": 0})
         .withColumn("old_zone", F.col("zone"))
     )
-
-    def rebalanced(districts: DataFrame) -> DataFrame:
-        key = ["site_id", "district"]
-        grouped = spread_by(districts, key).groupBy(*key)
-        moved = grouped.applyInArrow(lambda rows: rebalance(rows, move_cost, balance_weight), districts.schema)
-        return moved.select(*buildings.columns)
-
-    # A task weighs every building against every zone, so the square of a site's size must fit.
-    large = find_large_groups(buildings, ["site_id"], F.pow(F.count("*"), 2))
-    usual, crowded = large.split(buildings) if large else (buildings, None)
-    redrawn = rebalanced(_with_zone_figures(usual).withColumn("district", F.lit(0)))
-    if large:
-        # No building moves across the edge of a tile, so a second tiling puts the edges elsewhere.
-        for axes in (("lat", "lon"), ("lon", "lat")):
-            crowded = materialize(rebalanced(_in_tiles(_with_zone_figures(crowded), *axes, large)))
-        redrawn = redrawn.unionByName(crowded)
+    options = materialize(_options(buildings, move_cost, balance_weight, neighbours))
+    while not (moves := materialize(_best_moves(buildings, options, step_buildings))).isEmpty():
+        moved = buildings.join(moves, BUILDING_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
+        buildings = materialize(moved.drop("target"))
     has_moved = (F.col("zone") != F.col("old_zone")).alias("moved")
-    return redrawn.select(*BUILDING_KEY, "urgent_rooms", "old_zone", F.col("zone").alias("new_zone"), has_moved)
+    return buildings.select(*BUILDING_KEY, "urgent_rooms", "old_zone", F.col("zone").alias("new_zone"), has_moved)
 
 
 def balanced_rezoning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,37 +56,53 @@ def balanced_rezoning(spark: SparkSession, data_dir: str) -> DataFrame:
     return redraw_zones(data.rooms, data.positions)
 
 
-def _with_zone_figures(buildings: DataFrame) -> DataFrame:
-    """Add the zone's centre, the building's share of the zone's ``surplus``, and ``usual_arc``.
+def _options(buildings: DataFrame, move_cost: float, balance_weight: float, neighbours: int) -> DataFrame:
+    """The ``cost`` of each mapped building in each ``target`` zone, and the site's ``scale`` for squared loads.
 
-    Medians keep a building that was entered on the wrong continent from dragging its zone along.
+    Medians keep a building that was entered on the wrong continent from dragging its zone along. They are
+    taken of rounded values, so that a group's distinct values follow its extent and not its size.
     """
-    zones = buildings.groupBy(*ZONE_KEY).agg(
-        F.percentile_approx("lat", 0.5).alias("centre_lat"),
-        F.percentile_approx("lon", 0.5).alias("centre_lon"),
-        F.sum("urgent_rooms").alias("load"),
-        F.count("*").alias("members"),
+    centre = (F.median(F.round(axis, 5)).alias(axis) for axis in ("lat", "lon"))
+    zones = materialize(
+        buildings.groupBy(*ZONE_KEY).agg(*centre, F.sum("urgent_rooms").alias("load"), F.count("*").alias("members"))
     )
-    fair = zones.groupBy("site_id").agg(F.avg("load").alias("fair_load"))
-    surplus = (F.col("load") - F.col("fair_load")) / F.col("members")
-    zones = lookup_join(zones, fair, ["site_id"]).select(
-        *ZONE_KEY, "centre_lat", "centre_lon", surplus.alias("surplus")
+    centres = zones.dropna(subset="lat").select("site_id", F.col("zone").alias("building"), "lat", "lon")
+    itself = centres.select(*BUILDING_KEY, F.col("building").alias("neighbour"))
+    near = nearest_buildings(centres, neighbours).select(*itself.columns).union(itself).toDF(*ZONE_KEY, "target")
+    targets = centres.select("site_id", F.col("building").alias("target"), F.struct("lat", "lon").alias("centre"))
+    options = materialize(
+        buildings.dropna(subset="lat")
+        .join(near.join(targets, ["site_id", "target"]), ZONE_KEY)
+        .withColumn("metres", distance_m(F.struct("lat", "lon"), F.col("centre")))
     )
-    placed = materialize(lookup_join(buildings, zones, ZONE_KEY))
-    centre = F.struct(F.col("centre_lat").alias("lat"), F.col("centre_lon").alias("lon"))
-    metres = F.nullif(distance_m(F.struct("lat", "lon"), centre), F.lit(0.0))
-    usual = F.greatest(F.percentile_approx(metres, 0.5), F.lit(1.0)) / EARTH_RADIUS_M
-    return lookup_join(placed, placed.groupBy("site_id").agg(usual.alias("usual_arc")), ["site_id"])
 
+    stays = F.col("target") == F.col("zone")
+    usual = F.median(F.round("metres")).alias("usual")
+    units = options.where(stays & (F.col("metres") > 1)).groupBy("site_id").agg(usual)
+    scale = balance_weight * F.avg("members") / F.pow(F.greatest(F.avg("load"), F.lit(1.0)), 2)
+    sites = zones.groupBy("site_id").agg(scale.alias("scale")).join(units, "site_id", "left").fillna({"usual": 1.0})
+    cost = F.col("metres") / F.col("usual") + F.when(stays, 0.0).otherwise(move_cost)
+    return lookup_join(options, sites, ["site_id"]).select(*BUILDING_KEY, "target", cost.alias("cost"), "scale")
 
-def _in_tiles(rows: DataFrame, across: str, along: str, large: LargeGroups) -> DataFrame:
-    """Add ``district``: a tile of neighbouring buildings, from strips ``across`` the site cut ``along``.
 
-    Each district evens out its own share of every zone's surplus, so together they never overshoot.
-    """
-    size = math.isqrt(group_limit(rows.sparkSession))
-    sides = rows.groupBy("site_id").agg(F.ceil(F.sqrt(F.count("*") / size)).alias("side"))
-    rows = number_rows(lookup_join(rows, sides, ["site_id"]), ["site_id"], [across, "building"], "in_site", large)
-    rows = rows.withColumn("strip", F.floor((F.col("in_site") - 1) / (F.col("side") * size)))
-    rows = number_rows(rows, ["site_id", "strip"], [along, "building"], "in_strip", large)
-    return rows.withColumn("district", F.col("strip") * F.col("side") + F.floor((F.col("in_strip") - 1) / size))
+def _best_moves(buildings: DataFrame, options: DataFrame, step_buildings: int) -> DataFrame:
+    """The new zone, ``target``, of the buildings that one step moves."""
+    loads = buildings.groupBy("site_id", F.col("zone").alias("target")).agg(
+        F.sum("urgent_rooms").alias("load"), F.count("*").alias("members")
+    )
+    work, stays = F.col("urgent_rooms"), F.col("target") == F.col("zone")
+    burden = F.col("cost") + 2 * F.col("scale") * work * (F.col("load") - F.when(stays, work).otherwise(0))
+    gain = F.max(F.when(stays & (F.col("members") > 1), burden)) - F.min(F.when(~stays, burden))
+    option = F.struct("target", stays.alias("stays"), "cost", "scale", "urgent_rooms", "load", "members")
+    promise = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("gain"), "building"))
+    promising = (
+        lookup_join(options, loads, ["site_id", "target"])
+        .join(buildings, BUILDING_KEY)
+        .groupBy(*BUILDING_KEY)
+        .agg(gain.alias("gain"), F.collect_list(option).alias("options"))
+        .withColumn("promise", promise)
+        .where(F.col("promise") <= step_buildings)
+        .select(*BUILDING_KEY, F.inline("options"))
+    )
+    schema = "site_id bigint, building string, target string"
+    return spread_by(promising, ["site_id"]).groupBy("site_id").applyInArrow(rebalance, schema)

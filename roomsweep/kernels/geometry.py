@@ -9,9 +9,10 @@ import pyarrow as pa
 
 from roomsweep.kernels.arrays import flatten_structs, values
 
-# k-means tries this many starts, each on about that many places, before it settles on all of them.
+# k-means tries this many starts.
 _STARTS = 4
-_TRIAL_PLACES = 5000
+# A building moves to another zone only if that lowers the cost by more than this share.
+_SMALLEST_GAIN = 1e-9
 
 
 def arc(lat_a: np.ndarray, lon_a: np.ndarray, lat_b: np.ndarray, lon_b: np.ndarray) -> np.ndarray:
@@ -79,9 +80,8 @@ def fit_centres(places: pa.Table) -> pa.Table:
     if "centres" in places.column_names:
         start = np.array([(centre["x"], centre["y"]) for centre in places["centres"].drop_null()[0].as_py()])
     else:
-        random, some = np.random.default_rng(0), slice(None, None, max(1, len(points) // _TRIAL_PLACES))
-        trial = points[some], weights[some]
-        fits = (_lloyd(*trial, _seeds(*trial, count, random)) for _ in range(_STARTS))
+        random = np.random.default_rng(0)
+        fits = (_lloyd(points, weights, _seeds(points, weights, count, random)) for _ in range(_STARTS))
         _, start = min(fits, key=lambda fit: fit[0])
     _, centres = _lloyd(points, weights, start)
     return pa.table({"site_id": pa.repeat(places["site_id"][0], count), "x": centres[:, 0], "y": centres[:, 1]})
@@ -114,40 +114,30 @@ def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tupl
         centres[sizes == 0] = points[gaps.argmax()]
 
 
-def rebalance(district: pa.Table, move_cost: float, balance_weight: float) -> pa.Table:
-    """Change the column ``zone`` by making the most useful single move until none lowers the cost.
+def rebalance(options: pa.Table) -> pa.Table:
+    """Make the most useful single move among a site's ``options`` until none gains; return the moved buildings.
 
-    A building costs its distance from its zone's centre in units of ``usual_arc``, plus
-    ``move_cost`` if it has moved. A zone costs ``balance_weight`` times the square of its surplus of
-    urgent rooms, relative to the mean load and scaled to the mean number of buildings. No zone is
-    emptied, and a building without a position stays.
+    A row is a building in a ``target`` zone, which has a ``load`` and ``members`` across the whole site. The
+    row of its present zone ``stays``. No zone is emptied.
     """
-    district = district.sort_by("building")
-    names, first, old = np.unique(district["zone"].to_numpy(), return_index=True, return_inverse=True)
-    lat, lon, centre_lat, centre_lon, usual_arc, work, surplus = (
-        district[name].to_numpy().astype(float)
-        for name in ("lat", "lon", "centre_lat", "centre_lon", "usual_arc", "urgent_rooms", "surplus")
-    )
-    rows = np.arange(len(old))
-    cost = arc(lat[:, None], lon[:, None], centre_lat[first], centre_lon[first]) / usual_arc[0]
-    stay = np.nan_to_num(cost[rows, old])
-    cost = np.nan_to_num(cost + move_cost, nan=np.inf)
-    cost[rows, old] = stay
-
-    zone, sizes, surplus = old.copy(), np.bincount(old), np.bincount(old, surplus)
-    scale = balance_weight * sizes.mean() / max(work.sum() / len(names), 1.0) ** 2
+    options = options.sort_by([("building", "ascending"), ("target", "ascending")])
+    _, building = np.unique(options["building"].to_numpy(), return_inverse=True)
+    _, first, zone = np.unique(options["target"].to_numpy(), return_index=True, return_inverse=True)
+    cost, scale, work = (options[name].to_numpy() for name in ("cost", "scale", "urgent_rooms"))
+    load, members = (options[name].to_numpy()[first] for name in ("load", "members"))
+    start = np.flatnonzero(options["stays"].to_numpy())
+    chosen = start.copy()
     while True:
-        imbalance = 2 * work[:, None] * (surplus - surplus[zone, None] + work[:, None])
-        change = cost - cost[rows, zone, None] + scale * imbalance
-        change[sizes[zone] == 1] = np.inf
-        row, target = np.unravel_index(change.argmin(), change.shape)
-        if change[row, target] > -1e-9:
-            redrawn = district["zone"].take(first[zone])
-            return district.set_column(district.column_names.index("zone"), "zone", redrawn)
-        for side, sign in ((zone[row], -1), (target, 1)):
-            sizes[side] += sign
-            surplus[side] += sign * work[row]
-        zone[row] = target
+        present = chosen[building]
+        burden = cost + 2 * scale * work * (load[zone] - work * (zone == zone[present]))
+        gain = np.where(members[zone[present]] > 1, burden[present] * (1 - _SMALLEST_GAIN) - burden, 0)
+        best = gain.argmax()
+        if gain[best] <= 0:
+            return options.select(["site_id", "building", "target"]).take(chosen[chosen != start])
+        for side, sign in ((zone[present[best]], -1), (zone[best], 1)):
+            members[side] += sign
+            load[side] += sign * work[best]
+        chosen[building[best]] = best
 
 
 def _rows(column: pa.Array) -> list[list[np.ndarray]]:

@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from roomsweep.dataset import Dataset
 from roomsweep.kernels.geometry import fit_centres
-from roomsweep.operators.skew import (
-    LargeGroups,
-    broadcast_if_small,
-    group_limit,
-    large_sites,
-    lookup_join,
-    number_rows,
-    spread_by,
-)
+from roomsweep.operators.skew import LargeGroups, broadcast_if_small, large_sites, lookup_join, number_rows, spread_by
 from roomsweep.operators.spatial import PLACE_KEY
 from roomsweep.workspace import materialize
 
 # Centres that move less than this many degrees in a step, about two millimetres, have settled.
 _SETTLED = 2e-8
+# The first fit sees a site as a grid of this many by this many cells with equally many places.
+GRID_SIDE = 128
+# A refining step sees this many places one by one.
+DETAILED_PLACES = 200_000
 
 
 def group_buildings(positions: DataFrame, zone_size: int = 5, max_zones: int = 10) -> DataFrame:
@@ -29,14 +25,13 @@ def group_buildings(positions: DataFrame, zone_size: int = 5, max_zones: int = 1
     A site gets one zone per ``zone_size`` buildings, but no more than ``max_zones`` or than it has
     distinct positions. It is treated as a plane, with longitudes shortened to its mean latitude.
     ``zone_no`` numbers the zones by their first building.
+
+    Every site is fitted on a summary of all its places, and refined until its centres are those of the places
+    themselves. No size in this is a setting of the session, so the result depends on the positions alone.
     """
     places = materialize(_on_plane(positions, zone_size, max_zones))
     large = large_sites(places)
-    if large is None:
-        centres = _fit_in_tasks(places)
-    else:
-        usual, crowded = large.split(places)
-        centres = _fit_in_tasks(usual).unionByName(_fit_in_passes(crowded, large, max_zones))
+    centres = _refined(_fit_in_tasks(_in_cells(places, large)), places, large)
 
     assigned = lookup_join(places, centres, ["site_id"]).select(*PLACE_KEY, _centres_by_distance()[0]["at"].alias("at"))
     buildings = materialize(lookup_join(positions, assigned, PLACE_KEY))
@@ -64,7 +59,7 @@ def _on_plane(positions: DataFrame, zone_size: int, max_zones: int) -> DataFrame
     places = positions.groupBy(*PLACE_KEY).agg(F.count("*").alias("buildings"))
     zone_count = F.least(F.ceil(F.sum("buildings") / zone_size), F.lit(max_zones), F.count("*"))
     sites = places.groupBy("site_id").agg(
-        zone_count.alias("zone_count"), _mean("lat", F.col("buildings")).alias("mean_lat")
+        zone_count.alias("zone_count"), F.count("*").alias("places"), _mean("lat", F.col("buildings")).alias("mean_lat")
     )
     x = F.col("lon") * F.cos(F.radians("mean_lat"))
     return lookup_join(places, sites, ["site_id"]).withColumns({"x": x, "y": F.col("lat")})
@@ -80,13 +75,22 @@ def _fit_in_tasks(places: DataFrame) -> DataFrame:
     )
 
 
-def _fit_in_passes(places: DataFrame, large: LargeGroups, max_zones: int) -> DataFrame:
-    """Centres for large sites: fitted to a part of the places, then refined on all until they settle."""
-    limit = max(group_limit(places.sparkSession), max_zones)
-    shuffled = number_rows(places, ["site_id"], [F.xxhash64("lat", "lon"), "lat", "lon"], "draw", large)
-    state = materialize(_fit_in_tasks(shuffled.where(F.col("draw") <= limit)).withColumn("settled", F.lit(False)))
+def _in_cells(places: DataFrame, large: LargeGroups | None) -> DataFrame:
+    """Each site as strips by x, cut into cells by y. Where there are cells enough, each holds one place."""
+    per_strip = F.ceil(F.col("places") / GRID_SIDE)
+    ranked = number_rows(places, ["site_id"], ["lon", "lat"], "across", large)
+    ranked = ranked.withColumn("strip", F.floor((F.col("across") - 1) / per_strip))
+    ranked = number_rows(ranked, ["site_id", "strip"], ["lat", "lon"], "along", large)
+    cell = F.floor((F.col("along") - 1) / F.ceil(per_strip / GRID_SIDE)).alias("cell")
+    return ranked.groupBy("site_id", "zone_count", "strip", cell).agg(*_as_one_place())
+
+
+def _refined(centres: DataFrame, places: DataFrame, large: LargeGroups | None) -> DataFrame:
+    """Improve the centres on all places until they settle, as those fitted on single places have already."""
+    exact = places.groupBy("site_id").agg((F.count("*") <= GRID_SIDE**2).alias("settled"))
+    state = materialize(centres.join(exact, "site_id"))
     while count := (moving := state.where(~F.col("settled"))).count():
-        summary = _borders_in_detail(places.join(broadcast_if_small(moving, count), "site_id"), large, limit)
+        summary = _borders_in_detail(places.join(broadcast_if_small(moving, count), "site_id"), large)
         refined = moving.join(_fit_in_tasks(summary).withColumnRenamed("centres", "refined"), "site_id")
         settled = F.array_max(F.zip_with("centres", "refined", _gap)) <= _SETTLED**2
         refined = refined.select("site_id", F.when(settled, F.col("centres")).otherwise(F.col("refined")), settled)
@@ -94,7 +98,7 @@ def _fit_in_passes(places: DataFrame, large: LargeGroups, max_zones: int) -> Dat
     return state.drop("settled")
 
 
-def _borders_in_detail(places: DataFrame, large: LargeGroups, limit: int) -> DataFrame:
+def _borders_in_detail(places: DataFrame, large: LargeGroups) -> DataFrame:
     """The places that are closest to changing zones, and each zone's other places as one heavy place.
 
     Zones have the same means in this summary, so a task can take many k-means steps on it at once.
@@ -105,15 +109,18 @@ def _borders_in_detail(places: DataFrame, large: LargeGroups, limit: int) -> Dat
     placed = placed.withColumns({"at": options[0]["at"], "margin": margin}).drop("options")
     return (
         number_rows(placed, ["site_id"], ["margin", "lat", "lon"], "rank", large)
-        .groupBy("site_id", "zone_count", "at", F.least("rank", F.lit(limit + 1)).alias("part"))
-        .agg(
-            *(_mean(axis, F.col("buildings")).alias(axis) for axis in ("x", "y")),
-            F.sum("buildings").alias("buildings"),
-            F.max(F.when(F.col("rank") == 1, F.col("centres"))).alias("centres"),
-        )
+        .groupBy("site_id", "zone_count", "at", F.least("rank", F.lit(DETAILED_PLACES + 1)).alias("part"))
+        .agg(*_as_one_place(), F.max(F.when(F.col("rank") == 1, F.col("centres"))).alias("centres"))
     )
 
 
+def _as_one_place() -> list[Column]:
+    """Aggregates that merge places into their centre of gravity, and leave a single one exactly as it is."""
+    alone = F.count("*") == 1
+    centre = (F.when(alone, F.min(axis)).otherwise(_mean(axis, F.col("buildings"))).alias(axis) for axis in "xy")
+    return [*centre, F.sum("buildings").alias("buildings")]
+
+
 def _centres_by_distance() -> Column:
     def option(centre: Column, at: Column) -> Column:
         return F.struct(_gap(F.struct("x", "y"), centre).alias("gap"), at.alias("at"))

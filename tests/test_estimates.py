@@ -1,15 +1,18 @@
 """Sketches against exact counts, and learned estimates against held-out rows."""
 
+from collections import Counter
+
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from roomsweep.geography.rezoning import balanced_rezoning
-from roomsweep.learning.building_groups import learn_building_zones
+from roomsweep.geography.rezoning import balanced_rezoning, redraw_zones
+from roomsweep.learning.building_groups import group_buildings, learn_building_zones
 from roomsweep.learning.check_models import learn_check_minutes, learn_issue_risk
 from roomsweep.learning.priorities import learn_room_priority
 from roomsweep.reports.estimates import approx_booked_rooms, approx_check_time_quantiles
+from roomsweep.workspace import materialize
 from tests.odd_rows import odd_tables
 from tests.support import STATEMENTS, connect, tuples, write_tables
 
@@ -106,9 +109,11 @@ def test_later_outcomes_do_not_sway_predictions(spark, tmp_path, job, column, hi
     assert all(0 < value <= highest for _, value in before)
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 10])
-def test_every_building_is_nearest_to_its_own_zone(data, limit_groups, limit):
+@pytest.mark.parametrize(("limit", "side"), [(1_000_000, 128), (10, 4)])
+def test_every_building_is_nearest_to_its_own_zone(data, limit_groups, monkeypatch, limit, side):
     limit_groups(limit)
+    monkeypatch.setattr("roomsweep.learning.building_groups.GRID_SIDE", side)
+    monkeypatch.setattr("roomsweep.learning.building_groups.DETAILED_PLACES", limit)
     positions = data.positions.toPandas()
     buildings = learn_building_zones(data.spark, data.data_dir).toPandas().merge(positions)
     assert len(buildings) == len(positions)
@@ -122,10 +127,31 @@ def test_every_building_is_nearest_to_its_own_zone(data, limit_groups, limit):
         assert (distances.diagonal() <= distances.min(axis=1) + 1e-7).all()
 
 
-@pytest.mark.parametrize("limit", [1_000_000, 400])
-def test_rezoning_evens_out_work_by_moving_border_buildings(spark, tmp_path, limit_groups, limit):
+@pytest.fixture(scope="module")
+def town(spark):
+    """1,200 buildings with one urgent room each, in four zones of very different sizes."""
+    places = np.random.default_rng(0).random((1200, 2)).tolist()
+    rows = [(1, f"B{at}", f"{y > 0.3} {x > 0.4}", y / 100, x / 100) for at, (y, x) in enumerate(places)]
+    town = spark.createDataFrame(rows, "site_id bigint, building string, zone string, lat double, lon double")
+    return materialize(town.selectExpr("*", "building AS room", "1 AS priority").coalesce(2))
+
+
+def test_learned_zones_do_not_depend_on_the_group_limit(town, limit_groups):
+    positions = town.select("site_id", "building", "lat", "lon")
+    zones = tuples(group_buildings(positions))
+    limit_groups(500)
+    assert tuples(group_buildings(positions)) == zones
+
+
+def test_redrawn_zones_do_not_depend_on_the_group_limit(town, limit_groups):
+    zones = tuples(redraw_zones(town, town))
+    assert max(Counter(row[4] for row in zones).values()) < 340
+    limit_groups(50)
+    assert tuples(redraw_zones(town, town)) == zones
+
+
+def test_rezoning_evens_out_work_by_moving_border_buildings(spark, tmp_path):
     # Three streets of 20 buildings with one urgent room each. Two of the streets are one zone.
-    limit_groups(limit)
     grid = {street + house: (y, x) for y, street in enumerate("ABC") for x, house in enumerate("ABCDEFGHIJKLMNOPQRST")}
     rooms = [
         {"site_id": 1, "room_seq": at, "room_name": f"{name} 1", "priority_text": "1"}
