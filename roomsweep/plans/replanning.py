@@ -31,7 +31,7 @@ class StoredPlan:
 
     def replan(self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
         """Replace the picks of ``sites``, touching no others, and return the ``plan_changes``."""
-        old, *inputs = map(site_filter(sites), (self.read(), shifts, rooms, bookings))
+        old, *inputs = map(site_filter(sites), (self._table.read(near=sites), shifts, rooms, bookings))
         new = materialize(one_week_plan(*inputs, self._config))
         self._table.upsert(new, removed=old)
         return plan_changes(old, new)
@@ -58,10 +58,12 @@ def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def replan_changed_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def replan_changed_sites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: PlanConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Store the plan for the exported timetable, replan the sites with edits, and tell what moved."""
     data = Dataset(spark, data_dir)
-    plan = StoredPlan(spark, table_path(spark, output_dir, "plan"))
+    plan = StoredPlan(spark, table_path(spark, output_dir, "plan"), config)
     plan.create(data.shifts, data.rooms, data.bookings)
 
     changes = data.raw("booking_changes")

@@ -2,20 +2,26 @@
 
 Each batch writes only its own rows, to a folder of its own, and a reader takes the newest row of
 every key. Nothing is changed in place, so a job may stop anywhere and readers are never disturbed.
+
+Within a folder, rows lie in *buckets* by the first key column, usually the site, and are sorted by it. A
+batch reads only the buckets of its own sites, and skips the other sites there by Parquet's statistics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.markers import Markers
-from roomsweep.sources.pruning import smallest
+from roomsweep.sources.pruning import MAX_LISTED_SITES, smallest
+
+BUCKETS_SETTING = "spark.roomsweep.tableBuckets"
+DEFAULT_BUCKETS = 16
 
 _SNAPSHOT = "snapshot"
 
@@ -23,15 +29,16 @@ _SNAPSHOT = "snapshot"
 class KeyedTable:
     """A table with one row per ``key``, whose columns hold no nulls. It takes one writer at a time.
 
-    After ``snapshot_every`` batches the current rows are written out whole, which bounds the work
-    of a read. Folders older than the newest snapshot are no longer read and may be expired.
+    Its number of buckets is that of ``spark.roomsweep.tableBuckets`` when it is first written. After
+    ``snapshot_every`` batches, the buckets that they touched are written out whole, which bounds the work of a
+    read. A bucket's folders from before its newest snapshot are no longer read and may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._snapshot_every = snapshot_every
         self._commits = Markers(spark, f"{path}/_commits")
-        self._schema: StructType | None = None
+        self._listings: dict[str, dict[int, str]] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
@@ -46,24 +53,34 @@ class KeyedTable:
 
         A stream gives its ``batch_id``, so that ``has`` can tell after a restart what is done.
         """
-        changes = rows.withColumn("_removed", F.lit(False))
+        changes, names = rows.withColumn("_removed", F.lit(False)), self._commits.names()
+        if not names:
+            self._create(changes.schema)
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone.join(rows, self.key, "anti"), allowMissingColumns=True)
-        self._commit("upsert" if batch_id is None else f"batch-{batch_id}", changes)
-        if len(self._current_commits()) > self._snapshot_every:
-            self._commit(_SNAPSHOT, self.read().withColumn("_removed", F.lit(False)))
-
-    def read(self) -> DataFrame:
-        """The rows as they are now; later batches do not change the returned DataFrame."""
-        commits = self._current_commits()
-        if not commits:
+        names.append(self._commit(len(names), "upsert" if batch_id is None else f"batch-{batch_id}", changes))
+
+        _, batches = _divided(names)
+        if len(batches) >= self._snapshot_every:
+            touched = {bucket for name in batches for bucket in self._folders(name)}
+            # The batches' removals stay for now, so that an emptied bucket still has a folder in the snapshot.
+            self._commit(len(names), _SNAPSHOT, self._versions(names, touched))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now; later batches do not change the returned DataFrame.
+
+        With ``near``, a cheap table, rows may be left out whose first key column has a value that it lacks.
+        """
+        names = self._commits.names()
+        if not names:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        base, *later = (self._scan(name) for name in commits)
-        if later:
-            base = base.join(reduce(DataFrame.union, later), self.key, "anti").select(*base.columns)
-            base = base.union(self._newest(later))
-        return base.where(~F.col("_removed")).drop("_removed")
+        buckets, wanted = range(self._bucket_count), ~F.col("_removed")
+        if near is not None:
+            few = near.select(self.key[0], self._bucket()).distinct().limit(MAX_LISTED_SITES + 1).toArrow()
+            if len(few) <= MAX_LISTED_SITES:
+                buckets, wanted = set(few[1].to_pylist()), wanted & F.col(self.key[0]).isin(few[0].to_pylist())
+        return self._versions(names, buckets).where(wanted).drop("_removed")
 
     def read_matching(self, wanted: DataFrame, since: str) -> DataFrame:
         """The rows that agree with a row of ``wanted``, a cheap table, in all of its columns.
@@ -71,9 +88,26 @@ class KeyedTable:
         ``since`` names a key column among these that grows with time. Its smallest wanted value is
         pushed down to the scan, so a batch does not read the history before it.
         """
-        recent = self.read().where(F.col(since) >= smallest(wanted, since))
+        recent = self.read(near=wanted).where(F.col(since) >= smallest(wanted, since))
         return lookup_join(recent, wanted.distinct(), wanted.columns, "semi")
 
+    def _versions(self, names: list[str], buckets: Collection[int]) -> DataFrame:
+        """The newest row of each key in these buckets, with the removals since the last snapshot."""
+        snapshots, batches = _divided(names)
+        bases: dict[int, str] = {}
+        for name in reversed(snapshots):
+            if not all(bucket in bases for bucket in buckets):
+                bases = self._folders(name) | bases
+        base, *later = (
+            [folder for bucket, folder in folders.items() if bucket in buckets]
+            for folders in (bases, *map(self._folders, batches))
+        )
+        rows, changes = self._scan(base).where(~F.col("_removed")), [self._scan(part) for part in later if part]
+        if not changes:
+            return rows
+        untouched = rows.join(reduce(DataFrame.union, changes), self.key, "anti")
+        return untouched.select(*rows.columns).union(self._newest(changes))
+
     def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
         if len(batches) == 1:
             return batches[0]
@@ -82,21 +116,49 @@ class KeyedTable:
         ranked = reduce(DataFrame.union, numbered).withColumn("_age", rank)
         return ranked.where(F.col("_age") == 1).drop("_age")
 
-    def _current_commits(self) -> list[str]:
-        names = self._commits.names()
-        snapshots = [at for at, name in enumerate(names) if name.partition("-")[2] == _SNAPSHOT]
-        return names[max(snapshots, default=0) :]
-
-    def _commit(self, label: str, rows: DataFrame) -> None:
-        name = f"{len(self._commits.names()):010d}-{label}"
+    def _create(self, schema: StructType) -> None:
+        """Record the columns and the number of buckets in a table without rows."""
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        blank = self.spark.read.schema(schema).parquet().withMetadata("_removed", {"buckets": buckets})
+        blank.write.mode("overwrite").parquet(f"{self.path}/_layout")
+        self._schema = blank.schema
+
+    def _commit(self, number: int, label: str, rows: DataFrame) -> str:
+        name = f"{number:010d}-{label}"
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        writer = placed.sortWithinPartitions("bucket", self.key[0]).write.partitionBy("bucket")
         # An attempt that stopped before its marker may have left files here.
-        rows.write.mode("overwrite").parquet(self._folder(name))
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
         self._commits.add(name)
-        self._schema = rows.schema
+        return name
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(f"{self.path}/_layout").schema
+
+    @property
+    def _bucket_count(self) -> int:
+        return self._schema["_removed"].metadata["buckets"]
 
-    def _scan(self, name: str) -> DataFrame:
-        self._schema = self._schema or self.spark.read.parquet(self._folder(name)).schema
-        return self.spark.read.schema(self._schema).parquet(self._folder(name))
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), self._bucket_count)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*folders)
+
+    def _folders(self, name: str) -> dict[int, str]:
+        """The folder of each bucket that a commit has rows in."""
+        if name not in self._listings:
+            folder = self._folder(name)
+            entries = (entry for entry in Markers(self.spark, folder).names() if entry.startswith("bucket="))
+            self._listings[name] = {int(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
+        return self._listings[name]
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{name.partition('-')[0]}"
+
+
+def _divided(names: list[str]) -> tuple[list[str], list[str]]:
+    """The snapshots, of which the first commit is one, and the batches since the last of them."""
+    snapshots = [name for at, name in enumerate(names) if at == 0 or name.partition("-")[2] == _SNAPSHOT]
+    return snapshots, names[names.index(snapshots[-1]) + 1 :]

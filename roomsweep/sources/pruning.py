@@ -12,7 +12,7 @@ from roomsweep.sources.tables import replace_table
 from roomsweep.workspace import materialize
 
 # Up to this many sites are named in the filter itself, where Parquet statistics can act on them.
-_MAX_LISTED_SITES = 1000
+MAX_LISTED_SITES = 1000
 
 
 def smallest(rows: DataFrame, name: str) -> Column:
@@ -29,8 +29,8 @@ def stored_by_site(rows: DataFrame, name: str) -> DataFrame:
 def site_filter(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows any table to the sites that occur in ``rows``."""
     sites = rows.select("site_id").distinct()
-    few = sites.take(_MAX_LISTED_SITES + 1)
-    if 0 < len(few) <= _MAX_LISTED_SITES:
+    few = sites.take(MAX_LISTED_SITES + 1)
+    if 0 < len(few) <= MAX_LISTED_SITES:
         is_listed = f"site_id IN ({', '.join(str(site.site_id) for site in few)})"
         return lambda table: table.where(is_listed)
     sites = materialize(sites)

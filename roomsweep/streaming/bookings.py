@@ -14,9 +14,9 @@ from roomsweep.operators.availability import blocking_bookings
 from roomsweep.operators.intervals import whole_minutes
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.pruning import site_filter, stored_by_site
 from roomsweep.streaming.feeds import each_once, maintain
 from roomsweep.warehouse.timetable import BOOKING_KEY, VERSION, exported_versions, newer_changes
-from roomsweep.workspace import materialize
 
 
 class RoomTotals:
@@ -64,7 +64,7 @@ class LiveBookings:
         return rooms.select(*cleaning.BOOKING_COLUMNS)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.upsert(_cleaned(newer_changes(changes, self._table.read())), batch_id)
+        self._table.upsert(_cleaned(newer_changes(changes, self._table.read(near=changes))), batch_id)
 
 
 class PlanAlerts:
@@ -73,8 +73,9 @@ class PlanAlerts:
     def __init__(
         self, spark: SparkSession, path: str, picks: DataFrame, mode: ConflictMode = ConflictMode.ABSOLUTE
     ) -> None:
-        self._table, self._mode = KeyedTable(spark, path, ["change_id", "room"]), mode
-        self._picks = materialize(picks.select(*ROOM_KEY, "shift_seq", "person", "day", "start_ts", "end_ts"))
+        self._table, self._mode = KeyedTable(spark, path, ["site_id", "change_id", "room"]), mode
+        picks = picks.select(*ROOM_KEY, "shift_seq", "person", "day", "start_ts", "end_ts")
+        self._picks = stored_by_site(picks, "picks")
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on a stream of raw changes. Each is judged alone, and no alert is withdrawn."""
@@ -87,7 +88,7 @@ class PlanAlerts:
 
     def _raise_alerts(self, classes: DataFrame, batch_id: int) -> None:
         of_class = ["change_id", "booking_id", "start_date", "start_second", "end_second"]
-        alerts = blocking_bookings(self._picks, classes, self._mode, *of_class).select(
+        alerts = blocking_bookings(site_filter(classes)(self._picks), classes, self._mode, *of_class).select(
             "change_id",
             "room",
             "site_id",
@@ -98,7 +99,7 @@ class PlanAlerts:
             "person",
         )
         if self._table.exists():
-            alerts = alerts.join(self._table.read(), self._table.key, "anti")
+            alerts = alerts.join(self._table.read(near=classes), self._table.key, "anti")
         self._table.upsert(alerts.distinct(), batch_id)
 
 

@@ -74,7 +74,7 @@ class CheckRounds:
 
     def __init__(self, spark: SparkSession, path: str, pause_minutes: int = LONGEST_PAUSE_MINUTES) -> None:
         self._table = KeyedTable(spark, f"{path}/series", [*_WORKER, "round_start"])
-        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id", "checked_at"])
+        self._checks = KeyedTable(spark, f"{path}/checks", ["site_id", "check_id", "checked_at"])
         self._pause_minutes = pause_minutes
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -92,7 +92,7 @@ class CheckRounds:
         outdated = None
         if self._table.exists():
             reaches = at_second(F.col("round_end"), F.lit(self._pause_minutes * 60)) >= F.col("since")
-            outdated = materialize(lookup_join(self._table.read(), since, _WORKER).where(reaches))
+            outdated = materialize(lookup_join(self._table.read(near=checks), since, _WORKER).where(reaches))
             starts = since.union(outdated.select(*self._table.key))
             since = starts.groupBy(*_WORKER).agg(F.min("since").alias("since"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsweep.kernels.arrays import distinct_per_batch
+from roomsweep.session import STATE_STORE_SETTINGS
 from roomsweep.sources.keyed_table import KeyedTable
 from roomsweep.sources.tables import SCHEMAS
 
@@ -39,8 +40,11 @@ def maintain(
 
     A batch runs ``every`` interval, such as ``1 minute``; without one, the stream catches up and stops.
     ``apply`` may store a batch in its own way, and must end by upserting under the batch's id.
+    State is kept in RocksDB unless the session names another store.
     """
-    apply = apply or table.upsert
+    apply, chosen = apply or table.upsert, rows.sparkSession.conf.getAll
+    for name, value in STATE_STORE_SETTINGS.items():
+        rows.sparkSession.conf.set(name, chosen.get(name, value))
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):

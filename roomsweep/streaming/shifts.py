@@ -50,6 +50,6 @@ class LivePlan:
         at_these_sites = site_filter(shifts)
         rooms = at_these_sites(self._rooms)
         if self._table.exists():
-            rooms = remaining_rooms(rooms, at_these_sites(self._table.read()))
+            rooms = remaining_rooms(rooms, self._table.read(near=shifts))
         picks = one_week_plan(shifts, rooms, at_these_sites(self._bookings), self._config)
         self._table.upsert(picks, batch_id)

@@ -28,7 +28,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._weeks = KeyedTable(spark, f"{path}/weeks", LEDGER_KEY)
-        self._checks = KeyedTable(spark, f"{path}/checks", ["check_id", "week_start"])
+        self._checks = KeyedTable(spark, f"{path}/checks", ["site_id", "check_id", "week_start"])
 
     def extend(self, log: DataFrame) -> None:
         """Add a delivery of raw log lines. One that was stopped halfway must be given again."""

@@ -48,6 +48,23 @@ def test_upserts_survive_snapshots_and_unfinished_writes(spark, tmp_path):
     assert tuples(before) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_sites(spark, tmp_path):
+    sites = spark.range(100).toDF("site_id")
+    one, table = sites.where("site_id = 7"), KeyedTable(spark, str(tmp_path), ["site_id"], snapshot_every=2)
+    table.upsert(sites.withColumn("value", F.lit(0)))
+    table.upsert(one.withColumn("value", F.lit(1)))
+    assert len({file.split("/")[-2] for file in table.read(near=one).inputFiles()}) == 1
+    table.upsert(one.withColumn("value", F.lit(2)))
+    first, *later = (list(folder.glob("bucket=*")) for folder in sorted(tmp_path.glob("0*")))
+    assert len(first) == 16 and [len(buckets) for buckets in later] == [1, 1, 1]
+
+    neighbours = spark.read.parquet(str(later[-1][0])).drop("_removed")
+    assert tuples(table.read(near=one)) == [(7, 2)] and table.read().count() == 100
+    for _ in range(2):
+        table.upsert(neighbours.limit(0), removed=neighbours)
+    assert KeyedTable(spark, str(tmp_path), ["site_id"]).read().count() == 100 - neighbours.count()
+
+
 def test_a_lookup_skips_the_history_before_it(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), ["id", "week"])
     for week in range(3):

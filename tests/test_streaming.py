@@ -51,6 +51,8 @@ def test_room_totals_count_a_booking_once(spark, tmp_path):
     ]
     totals = deliver(spark, tmp_path, "class_bookings", lambda path: RoomTotals(spark, path), deliveries)
     assert tuples(totals) == [(1, "A", "Monday", 2, 140, NINE, NINE + timedelta(hours=2))]
+    # Only the RocksDB store writes change logs.
+    assert list((tmp_path / "job").rglob("*.changelog"))
 
 
 def test_an_older_edit_does_not_revive_a_booking(spark, tmp_path):
