@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.operators.listings import LISTING_COLUMNS, ROOM_KEY, distinct_rooms
-from roomsweep.operators.skew import LargeGroups, ascending, large_sites, lookup_join, number_rows
+from roomsweep.operators.skew import Counted, LargeGroups, ascending, large_sites, lookup_join, number_rows
 
 
 def unassigned_names(rooms: DataFrame, taken: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def sort_unchecked(records: DataFrame, large: LargeGroups | None) -> DataFrame:
     return number_rows(records, ["site_id"], order, "line_no", large)
 
 
-def unchecked_rooms(rooms: DataFrame, picks: DataFrame) -> DataFrame:
+def unchecked_rooms(rooms: DataFrame, picks: DataFrame, large: Counted = ...) -> DataFrame:
     """The report of listings whose room is not among ``picks``, of any plan or rota."""
-    records = distinct_room_records(rooms).join(picks, ROOM_KEY, "anti")
-    return sort_unchecked(records, large_sites(rooms)).select("site_id", "line_no", *LISTING_COLUMNS)
+    records = distinct_room_records(rooms.join(picks, ROOM_KEY, "anti"))
+    return sort_unchecked(records, large_sites(rooms, large)).select("site_id", "line_no", *LISTING_COLUMNS)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsweep.functions.budget import first_week_size, week_label
 from roomsweep.functions.times import clock_label
 from roomsweep.operators.listings import LISTING_COLUMNS
-from roomsweep.operators.skew import LargeGroups, ascending, large_sites, number_rows
+from roomsweep.operators.skew import Counted, LargeGroups, ascending, large_sites, lookup_join, number_rows
 
 _POOL = ["site_id", "person", "day"]
 
@@ -28,9 +28,10 @@ def assignment_records(picks: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def rota_records(picks: DataFrame) -> DataFrame:
-    """Picks as a published rota: halved over two weeks and numbered. They are read several times."""
-    return sort_rota(assignment_records(label_weeks(split_weeks(picks))), large_sites(picks))
+def rota_records(picks: DataFrame, large: Counted = ...) -> DataFrame:
+    """Picks as a published rota: halved over two weeks and numbered. Counting reads them a second time."""
+    large = large_sites(picks, large)
+    return sort_rota(assignment_records(label_weeks(split_weeks(picks, large))), large)
 
 
 def pick_order(picks: DataFrame) -> DataFrame:
@@ -56,17 +57,19 @@ def daily_load(picks: DataFrame) -> DataFrame:
     )
 
 
-def split_weeks(picks: DataFrame) -> DataFrame:
+def split_weeks(picks: DataFrame, large: Counted = ...) -> DataFrame:
     """Add ``week_no``: 1 for the first half of a worker's picks on a weekday, rounded up, else 2.
 
     Shifts without a person count as one worker's.
     """
-    large = large_sites(picks)
-    backwards = [F.desc("shift_seq"), F.desc("pick_seq")]
-    ranked = number_rows(picks, _POOL, ["shift_seq", "pick_seq"], "_from_first", large)
-    ranked = number_rows(ranked, _POOL, backwards, "_from_last", large)
-    pool_size = F.col("_from_first") + F.col("_from_last") - 1
-    week = F.when(F.col("_from_first") <= first_week_size(pool_size), 1).otherwise(2)
+    large = large_sites(picks, large)
+    ranked = number_rows(picks, _POOL, ["shift_seq", "pick_seq"], "_place", large)
+    if large is None:
+        ranked = ranked.withColumn("_size", F.count("*").over(Window.partitionBy(*_POOL)))
+    else:
+        ranked = ranked.withColumn("_pool", F.struct(*_POOL))
+        ranked = lookup_join(ranked, ranked.groupBy("_pool").agg(F.count("*").alias("_size")), ["_pool"])
+    week = F.when(F.col("_place") <= first_week_size(F.col("_size")), 1).otherwise(2)
     return ranked.select(*picks.columns, week.alias("week_no"))
 
 

@@ -104,7 +104,7 @@ def allocate_next_shift(
     order: Sequence[str] = BY_PRIORITY,
 ) -> DataFrame:
     """The picks of one shift per site: free rooms of the best zone that are not ``taken``."""
-    remaining = remaining_rooms(rooms, taken)
+    remaining = materialize(remaining_rooms(rooms, taken))
     chosen = shift.join(best_zone(zone_scores(remaining, config.urgent_priority)), "site_id")
     candidates = first_listing(zone_candidates(remaining, chosen))
     free = free_rooms(candidates, bookings, config.conflict_mode, shifts=shift)

@@ -1,8 +1,8 @@
 """Windows and joins that stay parallel when one key holds a large share of all rows.
 
 The session setting ``spark.roomsweep.maxGroupRows`` says how many rows of one group a task may be
-given. Operators that need a group in one piece count first and treat larger groups in another,
-equally exact way.
+given. Operators that need a group in one piece count first and treat larger groups in another
+way. The setting changes how the work is divided, never the rows that come out.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,10 @@ class LargeGroups:
         return outside, inside
 
 
+# The large groups, None if there are none, or ``...`` if nobody has counted yet.
+Counted = LargeGroups | None | EllipsisType
+
+
 def find_large_groups(rows: DataFrame, keys: Sequence[str], size: Column | None = None) -> LargeGroups | None:
     """The groups whose ``size``, an aggregate that defaults to the row count, is over the limit."""
     size = F.count("*") if size is None else size
@@ -117,9 +122,9 @@ def number_rows(
     return running_total(rows, keys, order, F.lit(1), name, large)
 
 
-def large_sites(rows: DataFrame) -> LargeGroups | None:
-    """The sites with too many of ``rows`` for one task."""
-    return find_large_groups(rows, ["site_id"])
+def large_sites(rows: DataFrame, known: Counted = ...) -> LargeGroups | None:
+    """The sites with too many of ``rows`` for one task, unless they are ``known`` from a table no smaller."""
+    return find_large_groups(rows, ["site_id"]) if known is ... else known
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

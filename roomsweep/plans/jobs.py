@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.operators import cleaning
 from roomsweep.operators.coverage import unchecked_rooms
-from roomsweep.operators.skew import use_all_cores
-from roomsweep.plans.standard import one_week_plan, two_week_rota
+from roomsweep.operators.rota import rota_records
+from roomsweep.operators.skew import LargeGroups, use_all_cores
+from roomsweep.plans.standard import one_week_plan, two_week_picks
 from roomsweep.sources import exports, sheets
 from roomsweep.sources.tables import read_table
 from roomsweep.workspace import materialize
@@ -70,14 +71,20 @@ class PlanOutputs(NamedTuple):
 
 def run_one_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``one_week_plan`` and ``unchecked_rooms`` in ``output_dir``."""
-    paths = f"{output_dir}/one_week_plan", f"{output_dir}/unchecked_rooms"
-    return _run(inputs, config, one_week_plan, sheets.write_assignments, *paths)
+
+    def plan(tables: tuple[DataFrame, ...], _: LargeGroups | None) -> DataFrame:
+        return one_week_plan(*tables, config)
+
+    return _run(inputs, plan, sheets.write_assignments, f"{output_dir}/one_week_plan", f"{output_dir}/unchecked_rooms")
 
 
 def run_two_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``two_week_rota`` and ``two_week_unchecked`` in ``output_dir``."""
-    paths = f"{output_dir}/two_week_rota", f"{output_dir}/two_week_unchecked"
-    return _run(inputs, config, two_week_rota, sheets.write_rota, *paths)
+
+    def plan(tables: tuple[DataFrame, ...], large: LargeGroups | None) -> DataFrame:
+        return rota_records(two_week_picks(*tables, config), large)
+
+    return _run(inputs, plan, sheets.write_rota, f"{output_dir}/two_week_rota", f"{output_dir}/two_week_unchecked")
 
 
 def sites_of(*tables: DataFrame) -> DataFrame:
@@ -87,17 +94,18 @@ def sites_of(*tables: DataFrame) -> DataFrame:
 
 def _run(
     inputs: PlanInputs,
-    config: PlanConfig,
-    plan: Callable[[DataFrame, DataFrame, DataFrame, PlanConfig], DataFrame],
-    write_plan: Callable[[DataFrame, str, DataFrame], None],
+    plan: Callable[[tuple[DataFrame, ...], LargeGroups | None], DataFrame],
+    write_plan: Callable[[DataFrame, str, DataFrame, LargeGroups | None], None],
     plan_path: str,
     unchecked_path: str,
 ) -> PlanOutputs:
     shifts, rooms, bookings = inputs.cleaned()
     rooms = materialize(rooms)
-    sites = materialize(sites_of(inputs.shifts, rooms))
-    assignments = materialize(plan(shifts, rooms, bookings, config))
-    unchecked = materialize(unchecked_rooms(rooms, assignments))
-    write_plan(assignments, plan_path, sites)
-    sheets.write_unchecked(unchecked, unchecked_path, sites)
+    # No sheet of a site has more lines than the site has listings, so one count serves all steps.
+    large = large_sites(rooms)
+    sites = inputs.shifts.select("site_id").union(rooms.select("site_id"))
+    assignments = materialize(plan((shifts, rooms, bookings), large))
+    unchecked = materialize(unchecked_rooms(rooms, assignments, large))
+    write_plan(assignments, plan_path, sites, large)
+    sheets.write_unchecked(unchecked, unchecked_path, sites, large)
     return PlanOutputs(assignments, unchecked)

@@ -25,6 +25,14 @@ class Markers:
             return []
         return sorted(unquote(status.getPath().getName()) for status in self._files.listStatus(self._folder))
 
+    def has_any(self, prefix: str) -> bool:
+        """Whether a name in the existing folder starts with ``prefix``. The search ends at the first."""
+        entries = self._files.listStatusIterator(self._folder)
+        while entries.hasNext():
+            if entries.next().getPath().getName().startswith(prefix):
+                return True
+        return False
+
     def add(self, name: str) -> None:
         """Set a marker, which must be new."""
         self._files.create(self._path(self._folder, quote(name, safe="=,")), False).close()

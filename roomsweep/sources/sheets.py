@@ -12,8 +12,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsweep.operators.skew import large_sites, spread_by, spread_in_ranges
+from roomsweep.operators.skew import Counted, large_sites, spread_by, spread_in_ranges
 from roomsweep.sources.csv_files import CSV_DIALECT
+from roomsweep.sources.markers import Markers
 
 # The printed header of each column, in printed order.
 ASSIGNMENT_HEADERS = {
@@ -36,19 +37,19 @@ UNCHECKED_HEADERS = {
 }
 
 
-def write_assignments(plan: DataFrame, path: str, sites: DataFrame | None = None) -> None:
+def write_assignments(plan: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
     """Write a one-week plan in pick order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(plan, ["shift_seq", "pick_seq"], ASSIGNMENT_HEADERS, path, sites)
+    _write_sheets(plan, ["shift_seq", "pick_seq"], ASSIGNMENT_HEADERS, path, sites, large)
 
 
-def write_rota(rota: DataFrame, path: str, sites: DataFrame | None = None) -> None:
+def write_rota(rota: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
     """Write a two-week rota in line order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(rota, ["line_no"], ASSIGNMENT_HEADERS, path, sites)
+    _write_sheets(rota, ["line_no"], ASSIGNMENT_HEADERS, path, sites, large)
 
 
-def write_unchecked(report: DataFrame, path: str, sites: DataFrame | None = None) -> None:
+def write_unchecked(report: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
     """Write the unchecked rooms in line order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(report, ["line_no"], UNCHECKED_HEADERS, path, sites)
+    _write_sheets(report, ["line_no"], UNCHECKED_HEADERS, path, sites, large)
 
 
 def read_sheets(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -70,6 +71,7 @@ def _write_sheets(
     headers: Mapping[str, str],
     path: str,
     sites: DataFrame | None,
+    large: Counted,
 ) -> None:
     """``rows`` is read several times, so it should be stored or materialized."""
 
@@ -80,12 +82,7 @@ def _write_sheets(
     # Spark writes no file for a site without rows. So the header is a line of data, which sorts first.
     titles = [F.lit(title).alias(name) for name, title in headers.items()]
     sites = rows.select("site_id") if sites is None else sites.union(rows.select("site_id"))
-    if sites.isEmpty():
-        only_header = rows.sparkSession.range(0, 1, numPartitions=1).select(*titles)
-        only_header.write.csv(path, mode="overwrite", **CSV_DIALECT | {"header": False})
-        return
-
-    large = large_sites(rows)
+    large = large_sites(rows, large)
     usual, crowded = large.split(rows) if large else (rows, None)
     header_lines = (large.split(sites)[0] if large else sites).distinct().select("site_id", *titles)
     as_text = usual.withColumns({name: F.col(name).cast("string") for name in headers if name in rows.columns})
@@ -93,3 +90,6 @@ def _write_sheets(
     write(spread_by(lines, ["site_id"]), mode="overwrite", header=False)
     if large:
         write(spread_in_ranges(crowded, ["site_id", *order]), mode="append")
+    if not Markers(rows.sparkSession, path).has_any("site_id="):
+        only_header = rows.sparkSession.range(0, 1, numPartitions=1).select(*titles)
+        only_header.write.csv(path, mode="append", **CSV_DIALECT | {"header": False})
