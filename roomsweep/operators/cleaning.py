@@ -171,8 +171,8 @@ def clean_coordinates(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_checks(raw: DataFrame) -> DataFrame:
-    """The log lines with a time and a room. A line delivered twice is still there twice."""
+def clean_checks(raw: DataFrame, *keep: str) -> DataFrame:
+    """The log lines with a time and a room, with the raw columns named in ``keep``. Repeats stay."""
     checks = raw.select(
         "check_id",
         "site_id",
@@ -181,6 +181,7 @@ def clean_checks(raw: DataFrame) -> DataFrame:
         "checked_at",
         "minutes_spent",
         "issue_found",
+        *keep,
     )
     return checks.where(F.col("checked_at").isNotNull() & (F.col("room") != ""))
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, REPORT_AT, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import second_of_day, wall_clock, week_start
-from roomsweep.operators.cleaning import each_check_once, holding_bookings
+from roomsweep.functions.times import HOUR_SECONDS, second_of_day, wall_clock, week_start
+from roomsweep.operators.cleaning import clean_checks, each_check_once, holding_bookings, usable_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks
 from roomsweep.operators.listings import ROOM_KEY, main_listings
-from roomsweep.operators.skew import large_sites, lookup_join, number_rows
+from roomsweep.operators.selection import SHIFT_KEY
+from roomsweep.operators.skew import find_large_groups, large_sites, lookup_join, number_rows, running_total, tiled_join
 from roomsweep.plans.standard import week_picks
 from roomsweep.workspace import materialize
 
@@ -99,6 +100,74 @@ def overdue_rooms(spark: SparkSession, data_dir: str, now: datetime = REPORT_AT,
     return ranked.withColumn("backlog_rank", F.col("backlog_rank").cast("int"))
 
 
+def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's runs of checks that found an issue, from the first report to the next clean check.
+
+    Checks that leave the question open are passed over. An episode that no check has cleared yet has no end.
+    """
+    log, found = clean_checks(Dataset(spark, data_dir).raw("room_checks"), "remark"), F.col("issue_found")
+    answered = log.where(found.isNotNull()).withColumn("remark", F.when(found, F.col("remark")))
+    checks = materialize(each_check_once(answered, "checked_at", "issue_found", "remark"))
+    large, order, clean = find_large_groups(checks, ROOM_KEY), ["checked_at", "check_id"], (~found).cast("int")
+    # A clean check closes the run of the reports before it.
+    runs = (
+        running_total(checks, ROOM_KEY, order, clean, "cleared", large)
+        .groupBy(*ROOM_KEY, (F.col("cleared") - clean).alias("run"))
+        .agg(
+            F.min("checked_at").alias("opened_at"),
+            F.min_by("remark", F.struct(*order)).alias("first_remark"),
+            F.count_if(found).alias("reports"),
+            F.max(F.when(~found, F.col("checked_at"))).alias("cleared_at"),
+        )
+        .where(F.col("reports") > 0)
+    )
+    hours = (_exact_seconds("opened_at", "cleared_at") / HOUR_SECONDS).alias("hours_to_clear")
+    return number_rows(runs, ROOM_KEY, ["run"], "episode_no", large).select(
+        *ROOM_KEY, F.col("episode_no").cast("int"), "opened_at", "first_remark", "reports", "cleared_at", hours
+    )
+
+
+def shift_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each worker logged during each shift, which shows shifts that went unworked or began late.
+
+    Where a worker's shifts overlap, a check counts for the first in the sheet.
+    """
+    data, worker = Dataset(spark, data_dir), ["site_id", "person"]
+    start, end, checked_at = F.col("start_ts"), F.col("end_ts"), F.col("checked_at")
+    shifts = materialize(usable_shifts(data.shifts).dropna(subset="person"))
+    periods = (
+        shifts.groupBy(*worker, "start_ts", "end_ts")
+        .agg(F.min("shift_seq").alias("shift_seq"))
+        .withColumn("date", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+    )
+    checks = each_check_once(data.checks, "person", "checked_at").withColumn("date", checked_at.cast("date"))
+    matched = (
+        tiled_join(materialize(checks), periods, [*worker, "date"])
+        .where((start <= checked_at) & (checked_at < end))
+        .groupBy(*ROOM_KEY, "check_id", "checked_at")
+        .agg(F.min("shift_seq").alias("shift_seq"))
+    )
+    logged = (
+        matched.groupBy(*SHIFT_KEY, "room")
+        .agg(F.count("*").alias("checks"), F.min(checked_at).alias("first"))
+        .join(main_listings(data.rooms), ROOM_KEY, "left")
+        .groupBy(*SHIFT_KEY)
+        .agg(
+            F.sum("checks").alias("checks"),
+            F.count("*").alias("rooms"),
+            F.count_distinct("zone").alias("zones"),
+            F.min("first").alias("first"),
+        )
+    )
+    delay = (_exact_seconds("start_ts", "first") / 60).alias("minutes_to_first_check")
+    attended = shifts.join(logged, SHIFT_KEY, "left").fillna(0)
+    return attended.select(*SHIFT_KEY, "person", "checks", "rooms", "zones", delay)
+
+
+def _exact_seconds(start: str, end: str) -> Column:
+    return (F.col(end) - F.col(start)).cast("decimal(20, 6)").cast("double")
+
+
 def _checks_by_week(data: Dataset) -> DataFrame:
     checks = each_check_once(data.checks, "checked_at")
     return checks.withColumn("week_start", week_start(F.col("checked_at")))

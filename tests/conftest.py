@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from roomsweep import Dataset, build_session
 from roomsweep.operators.skew import GROUP_LIMIT_SETTING
 from roomsweep.sources.tables import SCHEMAS
+from tests.campus import CAMPUS
 from tests.odd_rows import odd_tables
 from tests.support import connect, write_tables
 
@@ -38,10 +39,10 @@ def sample_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def data(spark, sample_dir, tmp_path_factory) -> Dataset:
-    """The smallest sample tables, with further sites full of odd rows."""
+    """The smallest sample tables, with the small campus and further sites full of odd rows."""
     tables = odd_tables()
     for name in SCHEMAS:
-        tables[name] += pq.read_table(sample_dir / "sf0.001" / f"{name}.parquet").to_pylist()
+        tables[name] += pq.read_table(sample_dir / "sf0.001" / f"{name}.parquet").to_pylist() + CAMPUS.get(name, [])
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
 
 

@@ -65,7 +65,9 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 def assert_matches_sql(actual: DataFrame, duck: duckdb.DuckDBPyConnection, name: str) -> None:
     expected = duck.sql(STATEMENTS.sql(name))
     assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, f"{name} has no rows on these tables, so an empty result would pass"
+    assert_same_rows(actual, rows)
 
 
 def sheet(folder: Path) -> list[list[str]]:

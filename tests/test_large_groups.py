@@ -38,12 +38,15 @@ def test_plan_in_passes(few_shifts, limit_groups, name):
     [
         "booking_history",
         "double_bookings",
+        "fault_episodes",
         "misplaced_buildings",
         "overdue_rooms",
         "proximity_clusters",
         "room_free_shifts",
         "room_occupancy",
         "room_pick_order",
+        "shift_attendance",
+        "shift_conflicts",
         "zone_spread",
     ],
 )
