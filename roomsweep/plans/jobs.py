@@ -14,7 +14,7 @@ from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.operators import cleaning
 from roomsweep.operators.coverage import unchecked_rooms
 from roomsweep.operators.rota import rota_records
-from roomsweep.operators.skew import LargeGroups, use_all_cores
+from roomsweep.operators.skew import LargeGroups, large_sites, use_all_cores
 from roomsweep.plans.standard import one_week_plan, two_week_picks
 from roomsweep.sources import exports, sheets
 from roomsweep.sources.tables import read_table
