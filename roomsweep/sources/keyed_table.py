@@ -21,7 +21,7 @@ from roomsweep.sources.markers import Markers
 from roomsweep.sources.pruning import MAX_LISTED_SITES, smallest
 
 BUCKETS_SETTING = "spark.roomsweep.tableBuckets"
-DEFAULT_BUCKETS = 16
+DEFAULT_BUCKETS = 8
 
 _SNAPSHOT = "snapshot"
 
@@ -125,7 +125,10 @@ class KeyedTable:
 
     def _commit(self, number: int, label: str, rows: DataFrame) -> str:
         name = f"{number:010d}-{label}"
-        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed = rows.withColumn("bucket", self._bucket())
+        if self._bucket_count > DEFAULT_BUCKETS:
+            # Each task writes a file per bucket that it has rows of, which is too many without a shuffle.
+            placed = placed.hint("rebalance", "bucket")
         writer = placed.sortWithinPartitions("bucket", self.key[0]).write.partitionBy("bucket")
         # An attempt that stopped before its marker may have left files here.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))

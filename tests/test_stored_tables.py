@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsweep import clean_bookings, one_week_plan
 from roomsweep.plans.replanning import StoredPlan
-from roomsweep.sources.keyed_table import KeyedTable
+from roomsweep.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from roomsweep.sources.pruning import site_filter
 from roomsweep.warehouse.cleaned import clean_rooms
 from roomsweep.warehouse.ledger import Ledger
@@ -49,6 +49,8 @@ def test_upserts_survive_snapshots_and_unfinished_writes(spark, tmp_path):
 
 
 def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_sites(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set(BUCKETS_SETTING, 16)
     sites = spark.range(100).toDF("site_id")
     one, table = sites.where("site_id = 7"), KeyedTable(spark, str(tmp_path), ["site_id"], snapshot_every=2)
     table.upsert(sites.withColumn("value", F.lit(0)))
