@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from roomsweep.operators.coverage import unchecked_rooms
 from roomsweep.operators.rota import rota_records
 from roomsweep.operators.skew import LargeGroups, large_sites, use_all_cores
 from roomsweep.plans.standard import one_week_plan, two_week_picks
+from roomsweep.session import side_by_side
 from roomsweep.sources import exports, sheets
 from roomsweep.sources.tables import read_table
 from roomsweep.workspace import materialize
@@ -36,12 +37,8 @@ class PlanInputs:
         cls, spark: SparkSession, bookings: str, shifts: str, rooms: str, run_date: date | None = None
     ) -> PlanInputs:
         """The exports at these paths."""
-        return cls(
-            exports.read_bookings(spark, bookings),
-            exports.read_shifts(spark, shifts),
-            exports.read_rooms(spark, rooms),
-            run_date,
-        )
+        readers = (exports.read_bookings, bookings), (exports.read_shifts, shifts), (exports.read_rooms, rooms)
+        return cls(*side_by_side(spark, (partial(read, spark, path) for read, path in readers)), run_date)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, run_date: date | None = None) -> PlanInputs:
@@ -105,7 +102,11 @@ def _run(
     large = large_sites(rooms)
     sites = inputs.shifts.select("site_id").union(rooms.select("site_id"))
     assignments = materialize(plan((shifts, rooms, bookings), large))
-    unchecked = materialize(unchecked_rooms(rooms, assignments, large))
-    write_plan(assignments, plan_path, sites, large)
-    sheets.write_unchecked(unchecked, unchecked_path, sites, large)
+
+    def report() -> DataFrame:
+        unchecked = materialize(unchecked_rooms(rooms, assignments, large))
+        sheets.write_unchecked(unchecked, unchecked_path, sites, large)
+        return unchecked
+
+    unchecked, _ = side_by_side(rooms.sparkSession, [report, partial(write_plan, assignments, plan_path, sites, large)])
     return PlanOutputs(assignments, unchecked)

@@ -6,10 +6,15 @@ elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Streams remember every row they have seen, however old, so their state belongs on disk and not on the heap.
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,3 +42,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or get a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("roomsweep").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent steps at the same time, so that the small jobs of one fill the cores that another leaves."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

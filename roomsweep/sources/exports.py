@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import group_limit, lookup_join
+from roomsweep.session import side_by_side
 from roomsweep.sources.csv_files import CSV_DIALECT, read_columns
 from roomsweep.workspace import materialize
 
@@ -148,6 +149,11 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     return lines.where(has_id).unionByName(numbered.select(*lines.columns)).drop("_piece", "_id")
 
 
+def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
+    """Several exports, whose ``paths`` are given by the names of their tables."""
+    return side_by_side(spark, (partial(read_export, spark, LAYOUTS[table], path) for table, path in paths.items()))
+
+
 def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
     """Write a raw table, with its ids, as an export that ``read_export`` loads again."""
     text = [F.col(name).alias(title) for name, title in layout.headers.items()]
@@ -159,8 +165,7 @@ def load_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     ``paths`` gives the place of each export by the name of its table.
     """
-    reports = (_report(LAYOUTS[table], read_export(spark, LAYOUTS[table], path)) for table, path in paths.items())
-    return reduce(DataFrame.unionByName, reports)
+    return reduce(DataFrame.unionByName, map(_report, map(LAYOUTS.get, paths), read_exports(spark, paths)))
 
 
 def _report(layout: Layout, rows: DataFrame) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTING_UP = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one named by ``spark.checkpoint.dir``.
@@ -18,9 +21,10 @@ def shared_folder(spark: SparkSession) -> str:
     A local session without that setting gets a temporary folder. A cluster must name one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
+    with _SETTING_UP:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+            context.setCheckpointDir(configured or _temporary_folder(context.master))
     return context.getCheckpointDir()
 
 
