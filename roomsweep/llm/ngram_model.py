@@ -25,12 +25,14 @@ from roomsweep.llm.words import Words, hash_strings, text_slices
 
 # So many bytes of text yield one shard's n-grams of one order.
 SHARD_TEXT_BYTES = 12 << 20
+# A worker may hold the whole model, so it takes texts in smaller slices than usual.
+SLICE_BYTES = 1 << 20
 
 # The lowest bit of a key is set for single tokens.
 _TOKEN_BIT = np.uint64(1)
 _END = GOLDEN | _TOKEN_BIT
 _COUNT = np.dtype([("key", "u8"), ("count", "u4")])
-_BUFFER_KEYS = 3_000_000
+_BUFFER_KEYS = 1_500_000
 _SHARD_SCHEMA = "shard bigint, blocks binary, token_keys binary, token_counts binary, tokens bigint, quantised double"
 
 
@@ -147,7 +149,8 @@ def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
 
 def _send_counts(batches: Iterable[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
     """Count within a buffer first, so that a frequent n-gram leaves it as one record."""
-    parts = (keys for batch in text_slices(batches) for _, keys in Tokens.of(batch["text"]).ngrams(order))
+    slices = text_slices(batches, SLICE_BYTES)
+    parts = (keys for batch in slices for _, keys in Tokens.of(batch["text"]).ngrams(order))
     for held in buffered(parts, _BUFFER_KEYS):
         counts = records_of(_COUNT, *np.unique(np.concatenate(held), return_counts=True))
         yield pa.record_batch(list(pack(shard_of(counts["key"], shard_count), counts)), ["shard", "parcel"])

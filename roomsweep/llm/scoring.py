@@ -18,9 +18,17 @@ from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import list_column, offsets_of, row_sums
 from roomsweep.llm.frames import settle
-from roomsweep.llm.ngram_model import SHARD_TEXT_BYTES, CountStore, ModelSummary, NgramModel, Tokens, shard_of
+from roomsweep.llm.ngram_model import (
+    SHARD_TEXT_BYTES,
+    SLICE_BYTES,
+    CountStore,
+    ModelSummary,
+    NgramModel,
+    Tokens,
+    shard_of,
+)
 from roomsweep.llm.parcels import pack, records_of, unpack, unpack_each
-from roomsweep.llm.words import SLICE_BYTES, text_slices
+from roomsweep.llm.words import text_slices
 from roomsweep.operators.skew import cogrouped
 
 MAX_BROADCAST_BYTES = 256 << 20
@@ -61,9 +69,10 @@ def score_texts(
     store = docs.sparkSession.sparkContext.broadcast(model.fetch())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SLICE_BYTES):
             scores = _scores(Tokens.of(batch["text"]), store.value.look_up, summary, smoothing)
             yield pa.record_batch({"doc_id": batch["doc_id"], **scores})
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(score, _SCORE_SCHEMA)
 
@@ -126,7 +135,7 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, smoothing: Smoothing)
 
 
 def _encode_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, SLICE_BYTES):
         tokens, doc_ids = Tokens.of(batch["text"]), list_column(batch["doc_id"], np.array([0, len(batch)]))
         keys, offsets = tokens.keys.tobytes(), tokens.offsets.tobytes()
         yield pa.record_batch({"doc_ids": doc_ids, "keys": [keys], "offsets": [offsets]})

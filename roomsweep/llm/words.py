@@ -53,23 +53,23 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, byte_strings(strings)), np.uint64, len(strings))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``SLICE_BYTES`` in the column ``text``. No text is cut."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes in the column ``text``. No text is cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"]))
+        yield from (batch[rows] for rows in _slices(batch["text"], size))
 
 
 def per_text(measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], fields: str, text: Column) -> Column:
     """A struct of the ``fields``, which ``measure`` computes for a slice of texts at a time."""
 
     def measure_batch(texts: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(measure(texts[rows])).to_struct_array() for rows in _slices(texts))
+        parts = (pa.record_batch(measure(texts[rows])).to_struct_array() for rows in _slices(texts, SLICE_BYTES))
         return pa.concat_arrays(list(parts))
 
     return F.arrow_udf(measure_batch, fields)(text)
 
 
-def _slices(texts: pa.Array) -> list[slice]:
+def _slices(texts: pa.Array, size: int) -> list[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    bounds = [*np.flatnonzero(changes(starts // SLICE_BYTES)).tolist(), len(texts)]
+    bounds = [*np.flatnonzero(changes(starts // size)).tolist(), len(texts)]
     return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
