@@ -6,11 +6,13 @@ elsewhere.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -49,3 +51,20 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def broadcast_value(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast an object of a checked size together with its classes, which executors need not have."""
+    return spark.sparkContext.broadcast(SelfContained(value))
+
+
+class SelfContained:
+    """Stands for a value in a plain pickle, and unpickles as that value. Its arrays are not copied on the way."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        arrays: list[pickle.PickleBuffer] = []
+        payload = cloudpickle.dumps(self._value, pickle.HIGHEST_PROTOCOL, arrays.append)
+        return partial(pickle.loads, buffers=arrays), (payload,)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsweep.kernels.records import MAX_CARRY, Piece, PieceKey, inspect_pieces, parse_pieces, tidy_title
+from roomsweep.session import broadcast_value
 
 # CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
 CSV_DIALECT = {
@@ -57,7 +58,7 @@ def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy
     wanted = [titles[name] for name in in_files]
     ends = lines.mapInArrow(lambda batches: inspect_pieces(batches, wanted, tidy), _PIECE_SCHEMA).toArrow()
     pieces = dict(_chained(sorted(ends.to_pylist(), key=itemgetter("file", "start"))))
-    shared = spark.sparkContext.broadcast(pieces)
+    shared = broadcast_value(spark, pieces)
     fields = [f"{name} string" for name in in_files] + [f"has_{name} boolean" for name in in_files]
     schema = ", ".join(["_piece bigint", "_id bigint", *fields, *(f"{name} string" for name in in_folders)])
     cells = lines.mapInArrow(lambda batches: parse_pieces(batches, shared.value), schema)
