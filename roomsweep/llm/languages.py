@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from roomsweep.llm.arrays import GOLDEN, flat_bytes, list_column, offsets_of, owners_of
 from roomsweep.llm.frames import with_fields
 from roomsweep.llm.words import Words, per_text, text_slices
+from roomsweep.session import broadcast_value
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 << 20
@@ -91,7 +92,7 @@ def identify_languages(
     ``lang_pred`` is the first of them, and ``score`` its share. Only ``text`` is read, row by row. A text that
     is null or has no letter gets no languages, ``und`` and 0, and so does any text if nothing was learned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_value(docs.sparkSession, model)
     return with_fields(docs, per_text(lambda texts: _identify(texts, shared.value, inference), _FIELDS, F.col("text")))
 
 

@@ -27,6 +27,7 @@ from roomsweep.llm.arrays import binary_column, buffered, offsets_of, owners_of,
 from roomsweep.llm.frames import settle
 from roomsweep.llm.tokens import TextEncoder
 from roomsweep.llm.words import text_slices
+from roomsweep.session import broadcast_value
 from roomsweep.workspace import scratch_path
 
 _PIECE_SCHEMA = (
@@ -67,7 +68,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     """
     spark = docs.sparkSession
     # A worker unpickles a broadcast value once, so the encoder's cache of words serves all its tasks.
-    encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
+    encoder = broadcast_value(spark, TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     packed = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _pack_partition(batches, encoder.value, packing), _PIECE_SCHEMA
     )

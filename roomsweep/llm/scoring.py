@@ -30,6 +30,7 @@ from roomsweep.llm.ngram_model import (
 from roomsweep.llm.parcels import pack, records_of, unpack, unpack_each
 from roomsweep.llm.words import text_slices
 from roomsweep.operators.skew import cogrouped
+from roomsweep.session import broadcast_value
 
 MAX_BROADCAST_BYTES = 256 << 20
 
@@ -66,7 +67,7 @@ def score_texts(
     texts, summary = docs.select(F.col("doc_id").cast("bigint"), "text"), model.summary
     if summary.size_bytes > max_broadcast_bytes:
         return _score_by_shuffle(texts, model, smoothing)
-    store = docs.sparkSession.sparkContext.broadcast(model.fetch())
+    store = broadcast_value(docs.sparkSession, model.fetch())
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):

@@ -24,6 +24,7 @@ from roomsweep.llm.frames import group_count, hashed_sample, one_row_per, settle
 from roomsweep.llm.vantage import HALVES, ShardTree, close_pairs, smallest_linked
 from roomsweep.llm.words import per_text, split_words
 from roomsweep.operators.skew import lookup_join, spread_by
+from roomsweep.session import broadcast_value
 
 _SAMPLES_PER_SHARD = 32
 _BLOCK = 1 << 17
@@ -80,7 +81,7 @@ def spanning_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     points = points.select("fingerprint")
     sample = hashed_sample(points, "fingerprint", count, wanted).toArrow()["fingerprint"].to_numpy().view(np.uint64)
     trees = [ShardTree.fit(sample, half, radius, _SAMPLES_PER_SHARD) for half in HALVES]
-    shared = points.sparkSession.sparkContext.broadcast(trees)
+    shared = broadcast_value(points.sparkSession, trees)
 
     routed = points.mapInArrow(lambda batches: _route(batches, shared.value), "tree int, shard int, points binary")
     shards = spread_by(routed, ["tree", "shard"]).groupBy("tree", "shard")
