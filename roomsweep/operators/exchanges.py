@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsweep.operators.selection import SHIFT_KEY, ZONE_KEY
-from roomsweep.operators.skew import LargeGroups, large_sites, number_rows
+from roomsweep.operators.skew import LargeGroups, large_sites, lookup_join, number_rows, running_total
 from roomsweep.workspace import materialize
 
 
@@ -25,12 +25,41 @@ def exchange_shifts(shifts: DataFrame, zones: DataFrame) -> DataFrame:
     """
     shifts = materialize(shifts.select(*SHIFT_KEY, "zone", "capacity"))
     large = large_sites(zones.select("site_id").union(shifts.select("site_id")))
+    shifts = _moved(shifts, _deal_spare_shifts(shifts, zones, large))
     while not (moves := materialize(_moves(_offers(shifts, zones, large)))).isEmpty():
-        moved = shifts.join(moves, SHIFT_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
-        shifts = materialize(moved.drop("target"))
+        shifts = _moved(shifts, moves)
     return shifts
 
 
+def _moved(shifts: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = shifts.join(moves, SHIFT_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
+    return materialize(moved.drop("target"))
+
+
+def _deal_spare_shifts(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
+    """Targets for all the shifts that can leave without loss, which exchanges would move one per zone and step.
+
+    The spare shifts, longest first, and the deficits, largest first, are laid end to end on one line. A shift
+    goes to the zone in whose stretch its middle lies.
+    """
+    time = shifts.select(*ZONE_KEY, "capacity").union(zones.select(*ZONE_KEY, -F.col("demand")))
+    balances = time.groupBy(*ZONE_KEY).agg(F.sum("capacity").alias("balance"))
+    capacity, balance, site = F.col("capacity"), F.col("balance"), ["site_id"]
+    order = [capacity.desc(), "shift_seq"]
+    needed = F.col("supply") - capacity < F.coalesce("demand", F.lit(0))
+    spare = running_total(lookup_join(shifts, zones, ZONE_KEY, "left"), ZONE_KEY, order, capacity, "supply", large)
+    spare = running_total(spare.where(~needed), site, order, capacity, "end", large)
+    needy = running_total(balances.where(balance < 0), site, ["balance", "zone"], -balance, "end", large)
+
+    line = spare.select(*SHIFT_KEY, (F.col("end") - capacity / 2).alias("place")).unionByName(
+        needy.select("site_id", "balance", (F.col("end") + balance).alias("place")), allowMissingColumns=True
+    )
+    met = running_total(line, site, ["place", "shift_seq"], F.coalesce(-balance, F.lit(0)), "end", large)
+    targets = needy.select("site_id", "end", F.col("zone").alias("target"))
+    dealt = met.where(F.col("shift_seq").isNotNull() & (F.col("place") < F.col("end")))
+    return dealt.join(targets, ["site_id", "end"]).select(*SHIFT_KEY, "target")
+
+
 def _offers(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
     """What each zone can give: one shift of each capacity, or none. ``rank`` orders the zones of a capacity."""
     nothing = zones.select(*ZONE_KEY, F.lit(0).alias("capacity"), (-F.col("demand")).alias("time"))

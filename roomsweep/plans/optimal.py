@@ -52,7 +52,7 @@ def improved_plan(
 
     1. Starting from the standard plan's zones, shifts are exchanged until no exchange gains.
     2. Each zone's urgent rooms are given to its shifts by an exact maximum matching.
-    3. Shifts without an urgent room take ordinary turns, and the others fill their time in their zone.
+    3. Shifts without a room take turns, first for urgent rooms alone. Then all fill their time in their zone.
 
     The zones are a local optimum, so a better plan may exist; ``max_urgent_coverage`` bounds it. A site keeps
     the standard plan if that covers more.
@@ -62,11 +62,8 @@ def improved_plan(
     standard = only_picks(played).select(*_PICK)
     homes = materialize(_home_listings(problem.queues, standard))
     picks = materialize(_seat_urgent_rooms(problem, played, homes))
-
-    idle = materialize(problem.turns.join(picks, SHIFT_KEY, "anti"))
-    left = materialize(problem.queues.join(picks, ROOM_KEY, "anti"))
-    roaming = only_picks(replace(problem, turns=idle, queues=left, rules=TurnRules(fallback=True)).play())
-    picks = materialize(picks.unionByName(roaming.select(*_PICK)))
+    for queues in (problem.queues.where(F.col("urgent_listings") > 0), problem.queues):
+        picks = materialize(picks.unionByName(_idle_turns(problem, queues, picks)))
     picks = materialize(picks.unionByName(_fill_up(problem, picks, homes)))
 
     best = _better_per_site([picks, standard], homes.where("is_urgent"))
@@ -110,6 +107,13 @@ def _seat_urgent_rooms(problem: Problem, played: DataFrame, homes: DataFrame) ->
     return seated.join(zone_ids, "zone_id").select(*_PICK)
 
 
+def _idle_turns(problem: Problem, queues: DataFrame, picks: DataFrame) -> DataFrame:
+    """Picks for the shifts that have none yet, each in the best zone where one of the ``queues`` is free."""
+    idle, left = problem.turns.join(picks, SHIFT_KEY, "anti"), queues.join(picks, ROOM_KEY, "anti")
+    turns = replace(problem, turns=materialize(idle), queues=materialize(left), rules=TurnRules(fallback=True))
+    return only_picks(turns.play()).select(*_PICK)
+
+
 def _fill_up(problem: Problem, picks: DataFrame, homes: DataFrame) -> DataFrame:
     """Further picks for the time that shifts have left, from turns within their own zones."""
     zone_ids = _zone_ids(homes)
