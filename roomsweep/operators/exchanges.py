@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsweep.operators.selection import SHIFT_KEY, ZONE_KEY
-from roomsweep.operators.skew import LargeGroups, large_sites, lookup_join, number_rows, running_total
+from roomsweep.operators.skew import LargeGroups, large_sites, number_rows, running_total
 from roomsweep.workspace import materialize
 
 
 def exchange_shifts(shifts: DataFrame, zones: DataFrame) -> DataFrame:
     """The ``shifts`` (key, ``zone``, ``capacity``) in better ones of the ``zones``, which have a ``demand``.
 
+    Of a zone's shifts, those leave first that have ``proven`` to get the fewest urgent rooms there.
     Every step gains at least one room at each site that can still gain, so the steps come to an end.
     """
-    shifts = materialize(shifts.select(*SHIFT_KEY, "zone", "capacity"))
+    shifts = materialize(shifts.select(*SHIFT_KEY, "zone", "capacity", "proven"))
     large = large_sites(zones.select("site_id").union(shifts.select("site_id")))
     shifts = _moved(shifts, _deal_spare_shifts(shifts, zones, large))
     while not (moves := materialize(_moves(_offers(shifts, zones, large)))).isEmpty():
@@ -32,8 +33,8 @@ def exchange_shifts(shifts: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _moved(shifts: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = shifts.join(moves, SHIFT_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
-    return materialize(moved.drop("target"))
+    changes = {"zone": F.coalesce("target", "zone"), "proven": F.nvl2("target", F.lit(0), "proven")}
+    return materialize(shifts.join(moves, SHIFT_KEY, "left").withColumns(changes).drop("target"))
 
 
 def _deal_spare_shifts(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
@@ -42,13 +43,10 @@ def _deal_spare_shifts(shifts: DataFrame, zones: DataFrame, large: LargeGroups |
     The spare shifts, longest first, and the deficits, largest first, are laid end to end on one line. A shift
     goes to the zone in whose stretch its middle lies.
     """
-    time = shifts.select(*ZONE_KEY, "capacity").union(zones.select(*ZONE_KEY, -F.col("demand")))
+    time = shifts.where("proven > 0").select(*ZONE_KEY, "capacity").union(zones.select(*ZONE_KEY, -F.col("demand")))
     balances = time.groupBy(*ZONE_KEY).agg(F.sum("capacity").alias("balance"))
     capacity, balance, site = F.col("capacity"), F.col("balance"), ["site_id"]
-    order = [capacity.desc(), "shift_seq"]
-    needed = F.col("supply") - capacity < F.coalesce("demand", F.lit(0))
-    spare = running_total(lookup_join(shifts, zones, ZONE_KEY, "left"), ZONE_KEY, order, capacity, "supply", large)
-    spare = running_total(spare.where(~needed), site, order, capacity, "end", large)
+    spare = running_total(shifts.where("proven = 0"), site, [capacity.desc(), "shift_seq"], capacity, "end", large)
     needy = running_total(balances.where(balance < 0), site, ["balance", "zone"], -balance, "end", large)
 
     line = spare.select(*SHIFT_KEY, (F.col("end") - capacity / 2).alias("place")).unionByName(
@@ -63,11 +61,12 @@ def _deal_spare_shifts(shifts: DataFrame, zones: DataFrame, large: LargeGroups |
 def _offers(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
     """What each zone can give: one shift of each capacity, or none. ``rank`` orders the zones of a capacity."""
     nothing = zones.select(*ZONE_KEY, F.lit(0).alias("capacity"), (-F.col("demand")).alias("time"))
+    least_proven = F.min_by("shift_seq", F.struct("proven", "shift_seq"))
     offers = (
         shifts.withColumn("time", F.col("capacity"))
         .unionByName(nothing, allowMissingColumns=True)
         .groupBy(*ZONE_KEY, "capacity")
-        .agg(F.max("shift_seq").alias("shift_seq"), F.sum("time").alias("time"))
+        .agg(least_proven.alias("shift_seq"), F.sum("time").alias("time"))
         .withColumn("balance", F.sum("time").over(Window.partitionBy(*ZONE_KEY)))
         .withColumn("side", F.signum("balance"))
     )

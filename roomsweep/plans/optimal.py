@@ -97,8 +97,10 @@ def _seat_urgent_rooms(problem: Problem, played: DataFrame, homes: DataFrame) ->
     turns, urgent, zone_ids = _with_capacity(problem), homes.where("is_urgent"), _zone_ids(homes)
     reachable = count_free_shifts(turns, urgent.select(*ZONE_KEY, "room", "busy")).where(F.col("free_shifts") > 0)
     demand = materialize(reachable.groupBy(*ZONE_KEY).agg(F.count("*").alias("demand")))
+    visits = played.join(urgent.select(*ROOM_KEY, "is_urgent"), ROOM_KEY, "left")
+    visits = visits.groupBy(*SHIFT_KEY, "zone").agg(F.count("is_urgent").alias("proven"))
     # Shifts that found nothing left start together in the null zone, which has no demand.
-    start = turns.join(played.select(*SHIFT_KEY, "zone").distinct(), SHIFT_KEY, "left")
+    start = turns.join(visits, SHIFT_KEY, "left").fillna({"proven": 0})
     sent = exchange_shifts(start, demand).drop("capacity").join(turns, SHIFT_KEY).join(zone_ids, ZONE_KEY)
 
     # A fixed limit, so that the choice among equally good matchings does not depend on the session.
