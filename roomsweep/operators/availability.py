@@ -125,27 +125,39 @@ def shift_conflicts(shifts: DataFrame, bookings: DataFrame, mode: ConflictMode =
 
 
 def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Like ``shift_conflicts``, with ``blocked_absolute`` and ``blocked_weekly``, from one pass over the bookings."""
-    weekly = F.col("weekly")
+    """Like ``shift_conflicts``, with ``blocked_absolute`` and ``blocked_weekly``, from one pass over the bookings.
 
-    def in_both_modes(spans: DataFrame) -> DataFrame:
-        return spans.withColumn("weekly", F.explode(F.lit([False, True])))
+    What blocks a shift by date also blocks it weekly, unless the shift passes midnight, so only such shifts
+    are joined in both modes. A span carries the other mode's spans of its room and weekday. They are tested
+    once for each pair that is found, which spares the pairs a shuffle.
+    """
+    weekly, room_day = F.col("weekly"), Window.partitionBy("site_id", "room", "weekday")
 
     def undated(position: str, day: str, unit: int = times.DAY_SECONDS) -> Column:
         return F.col(position) - F.when(weekly, F.unix_date(F.col(day).cast("date")).cast("long") * unit).otherwise(0)
 
-    work = in_both_modes(shift_spans(shifts, ConflictMode.ABSOLUTE))
-    work = work.withColumns({"work_from": undated("work_from", "start_ts"), "work_to": undated("work_to", "end_ts")})
-    work = materialize(work.select("site_id", "weekly", "shift_seq", "work_from", "work_to"))
-    busy = in_both_modes(booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")).withColumns(
-        {bound: undated(bound, "start_date") for bound in ("busy_from", "busy_to")}
-        | {"timeline_day": undated("timeline_day", "start_date", 1)}
+    def spans_of(mode: Column) -> Column:
+        return F.collect_list(F.when(mode, F.struct("busy_from", "busy_to"))).over(room_day)
+
+    work = materialize(
+        shift_spans(shifts, ConflictMode.ABSOLUTE)
+        .withColumn("weekly", F.explode(F.lit([False, True])))
+        .where(weekly | (_day_of("work_from") != _day_of("work_to")))
+        .withColumns({"work_from": undated("work_from", "start_ts"), "work_to": undated("work_to", "end_ts")})
+        .select("site_id", "weekly", "shift_seq", "work_from", "work_to")
     )
-    return (
-        overlap_join(work, longest_spans(busy, "weekly"), ["site_id", "weekly"])
-        .groupBy("site_id", "shift_seq", "room")
-        .agg(F.bool_or(~weekly).alias("blocked_absolute"), F.bool_or(weekly).alias("blocked_weekly"))
+    spans = (
+        booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")
+        .withColumn("weekday", F.col("timeline_day") - F.unix_date("start_date"))
+        .withColumn("weekly", F.explode(F.lit([False, True])))
+        .withColumn("timeline_day", undated("timeline_day", "start_date", 1))
+        .withColumns({bound: undated(bound, "start_date") for bound in ("busy_from", "busy_to")})
     )
+    busy = longest_spans(spans, "weekly", "weekday").repartition("site_id", "room")
+    busy = busy.withColumn("busy", F.when(weekly, spans_of(~weekly)).otherwise(spans_of(weekly)))
+    flags = (~weekly | ~is_free()).alias("blocked_absolute"), weekly.alias("blocked_weekly")
+    pairs = overlap_join(work, busy, ["site_id", "weekly"]).where(weekly | is_free())
+    return pairs.select("site_id", "shift_seq", "room", *flags)
 
 
 def blocking_bookings(candidates: DataFrame, bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
