@@ -133,31 +133,35 @@ def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFram
     """
     weekly, room_day = F.col("weekly"), Window.partitionBy("site_id", "room", "weekday")
 
-    def undated(position: str, day: str, unit: int = times.DAY_SECONDS) -> Column:
-        return F.col(position) - F.when(weekly, F.unix_date(F.col(day).cast("date")).cast("long") * unit).otherwise(0)
+    def undated(position: str, unit: int = times.DAY_SECONDS) -> Column:
+        return F.col(position) - F.when(weekly, F.unix_date("start_date").cast("long") * unit).otherwise(0)
 
     def spans_of(mode: Column) -> Column:
         return F.collect_list(F.when(mode, F.struct("busy_from", "busy_to"))).over(room_day)
 
+    bounds = F.struct("work_from", "work_to")
+    dated = shift_spans(shifts, ConflictMode.ABSOLUTE).withColumn("dated", bounds)
+    own, other = (F.when(mode, bounds).otherwise(F.col("dated")) for mode in (weekly, ~weekly))
     work = materialize(
-        shift_spans(shifts, ConflictMode.ABSOLUTE)
+        shift_spans(dated, ConflictMode.WEEKLY)
         .withColumn("weekly", F.explode(F.lit([False, True])))
-        .where(weekly | (_day_of("work_from") != _day_of("work_to")))
-        .withColumns({"work_from": undated("work_from", "start_ts"), "work_to": undated("work_to", "end_ts")})
-        .select("site_id", "weekly", "shift_seq", "work_from", "work_to")
+        .where(weekly | (_day_of("dated.work_from") != _day_of("dated.work_to")))
+        .withColumns({"own": own, "other": other})
+        .select("site_id", "weekly", "shift_seq", "own.*", "other")
     )
     spans = (
         booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")
         .withColumn("weekday", F.col("timeline_day") - F.unix_date("start_date"))
         .withColumn("weekly", F.explode(F.lit([False, True])))
-        .withColumn("timeline_day", undated("timeline_day", "start_date", 1))
-        .withColumns({bound: undated(bound, "start_date") for bound in ("busy_from", "busy_to")})
+        .withColumn("timeline_day", undated("timeline_day", 1))
+        .withColumns({bound: undated(bound) for bound in ("busy_from", "busy_to")})
     )
     busy = longest_spans(spans, "weekly", "weekday").repartition("site_id", "room")
     busy = busy.withColumn("busy", F.when(weekly, spans_of(~weekly)).otherwise(spans_of(weekly)))
     flags = (~weekly | ~is_free()).alias("blocked_absolute"), weekly.alias("blocked_weekly")
-    pairs = overlap_join(work, busy, ["site_id", "weekly"]).where(weekly | is_free())
-    return pairs.select("site_id", "shift_seq", "room", *flags)
+    key = ["site_id", "shift_seq", "room"]
+    pairs = overlap_join(work, busy, ["site_id", "weekly"]).select(*key, "weekly", "busy", "other.*")
+    return pairs.where(weekly | is_free()).select(*key, *flags)
 
 
 def blocking_bookings(candidates: DataFrame, bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
