@@ -64,6 +64,8 @@ def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy
     cells = lines.mapInArrow(lambda batches: parse_pieces(batches, shared.value), schema)
 
     headers = [piece.places for piece in pieces.values() if piece.width]
+    if not headers and text.inputFiles():
+        headers = [[-1] * len(in_files)]
     lacking = {name for at, name in enumerate(in_files) if any(places[at] < 0 for places in headers)}
     return cells.withColumns({f"has_{name}": F.lit(True) for name in in_folders}), lacking
 

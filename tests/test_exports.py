@@ -56,6 +56,11 @@ def test_a_lacking_column_is_named(spark, tmp_path):
         exports.read_shifts(spark, path)
 
 
+def test_a_file_without_a_header_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="lacks the column 'person'"):
+        exports.read_shifts(spark, write_csv(tmp_path / "shifts.csv", [[]]))
+
+
 def test_a_site_that_is_no_number_fails_the_job(spark, tmp_path):
     path = write_csv(tmp_path / "shifts.csv", [["site_id", *SHIFT_HEADER], ["north", "Ana", "M", "1", "2"]])
     with pytest.raises((PySparkException, Py4JJavaError), match="site_id of a line is no whole number"):
