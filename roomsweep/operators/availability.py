@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roomsweep.config import ConflictMode
 from roomsweep.functions import times
 from roomsweep.operators.cleaning import bounded_bookings, with_parsed
+from roomsweep.operators.listings import distinct_rooms
 from roomsweep.operators.skew import ascending, lookup_join, tiled_join
 from roomsweep.workspace import materialize
 
@@ -124,8 +125,8 @@ def shift_conflicts(shifts: DataFrame, bookings: DataFrame, mode: ConflictMode =
     return pairs.select("site_id", "shift_seq", "room")
 
 
-def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Like ``shift_conflicts``, with ``blocked_absolute`` and ``blocked_weekly``, from one pass over the bookings.
+def conflicts_in_either_mode(shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The ``shift_conflicts`` of listed ``rooms``, as ``blocked_absolute`` and ``blocked_weekly``, in one pass.
 
     What blocks a shift by date also blocks it weekly, unless the shift passes midnight, so only such shifts
     are joined in both modes. A span carries the other mode's spans of its room and weekday. They are tested
@@ -145,10 +146,12 @@ def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFram
     work = materialize(
         shift_spans(dated, ConflictMode.WEEKLY)
         .withColumn("weekly", F.explode(F.lit([False, True])))
-        .where(weekly | (_day_of("dated.work_from") != _day_of("dated.work_to")))
+        .withColumn("joined", weekly | (_day_of("dated.work_from") != _day_of("dated.work_to")))
         .withColumns({"own": own, "other": other})
-        .select("site_id", "weekly", "shift_seq", "own.*", "other")
+        .select("site_id", "weekly", "joined", "shift_seq", "own.*", "other")
     )
+    day = ["site_id", "weekly", "timeline_day"]
+    days = per_timeline_day(work).groupBy(*day).agg(F.bool_or("joined").alias("needed"))
     spans = (
         booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")
         .withColumn("weekday", F.col("timeline_day") - F.unix_date("start_date"))
@@ -156,11 +159,16 @@ def conflicts_in_either_mode(shifts: DataFrame, bookings: DataFrame) -> DataFram
         .withColumn("timeline_day", undated("timeline_day", 1))
         .withColumns({bound: undated(bound) for bound in ("busy_from", "busy_to")})
     )
-    busy = longest_spans(spans, "weekly", "weekday").repartition("site_id", "room")
-    busy = busy.withColumn("busy", F.when(weekly, spans_of(~weekly)).otherwise(spans_of(weekly)))
+    busy = (
+        longest_spans(lookup_join(spans, days, day), "weekly", "weekday", "needed")
+        .repartition("site_id", "room")
+        .join(distinct_rooms(rooms), ["site_id", "room"], "semi")
+        .withColumn("busy", F.when(weekly, spans_of(~weekly)).otherwise(spans_of(weekly)))
+        .where("needed")
+    )
     flags = (~weekly | ~is_free()).alias("blocked_absolute"), weekly.alias("blocked_weekly")
     key = ["site_id", "shift_seq", "room"]
-    pairs = overlap_join(work, busy, ["site_id", "weekly"]).select(*key, "weekly", "busy", "other.*")
+    pairs = overlap_join(work.where("joined"), busy, ["site_id", "weekly"]).select(*key, "weekly", "busy", "other.*")
     return pairs.where(weekly | is_free()).select(*key, *flags)
 
 

@@ -11,7 +11,7 @@ from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, weekday
 from roomsweep.operators import availability, cleaning, gaps, selection
 from roomsweep.operators.allocation import working_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks, per_hour, whole_minutes
-from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent, only_listed, room_priorities
+from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent, room_priorities
 from roomsweep.operators.skew import lookup_join, tiled_join
 from roomsweep.workspace import materialize
 
@@ -21,8 +21,7 @@ WORKING_HOURS = range(8, 18)
 def shift_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed rooms that a class blocks during each shift, by date and as a weekly timetable."""
     data = Dataset(spark, data_dir)
-    shifts = cleaning.usable_shifts(data.shifts)
-    return availability.conflicts_in_either_mode(shifts, only_listed(data.bookings, data.rooms))
+    return availability.conflicts_in_either_mode(cleaning.usable_shifts(data.shifts), data.rooms, data.bookings)
 
 
 def shift_access(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
