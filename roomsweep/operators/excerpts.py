@@ -5,7 +5,7 @@ lets Spark cut out that excerpt, of at most a few times the group limit, and pla
 it provably agrees with the whole site. The whole site is only ever scanned and aggregated.
 
 An excerpt always holds the zone of the turn at the cursor and the first rooms that are free for it,
-so every pass advances.
+so every pass advances. It hands on the rooms that are still open, and no pass reads an older one's picks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,37 +45,31 @@ def play_in_passes(
     """What ``play(turns, queues, order)`` would give, without any ``unit`` whole in one task."""
     spark = turns.sparkSession
     turns = materialize(number_rows(turns, unit, order, "turn_rank", find_large_groups(turns, unit)))
-    queues = materialize(_with_weights(queues, unit))
+    queues = _with_weights(queues, unit)
 
     start = F.struct(*map(F.lit, asdict(Cursor()).values())).cast(from_arrow_type(CURSOR_TYPE))
     turn_counts = materialize(turns.groupBy(*unit).agg(F.count("*").alias("turn_count")))
     cursors = turn_counts.withColumn("cursor", start)
-    played = play(turns.limit(0), queues.limit(0), order).limit(0)
-    reader, folder = spark.read.schema(played.schema), scratch_path(spark, "played")
-
-    for number in count():
-        unfinished = cursors.count()
-        if not unfinished:
-            break
-        next_turns = _next_turns(turns, broadcast_if_small(cursors, unfinished), unit)
+    reader = spark.read.schema(play(turns.limit(0), queues.limit(0), order).schema)
+    passes, latest = [], reader.parquet()
+
+    while unfinished := cursors.count():
+        cursors = broadcast_if_small(cursors, unfinished)
+        queues = materialize(queues.join(cursors, unit, "semi").join(latest, [*unit, "room"], "anti"))
+        next_turns = _next_turns(turns, cursors, unit)
         slots = broadcast_if_small(_slots_at_cursor(next_turns, unit), unfinished)
-        open_rooms = (
-            queues.join(played.select(*unit, "room"), [*unit, "room"], "anti")
-            .join(slots, unit)
-            .withColumn("is_free", is_free())
-        )
+        open_rooms = queues.join(slots, unit).withColumn("is_free", is_free())
         zones = materialize(_best_zones(open_rooms, unit, fallback))
         led_to = zones.where("is_lead").select(*unit, F.col("zone").alias("lead_zone"))
         next_turns = next_turns.join(led_to, unit, "left").withColumn(
             "cursor", F.col("cursor").withField("zone", F.col("lead_zone"))
         )
 
-        result = play(next_turns, _queue_fronts(open_rooms, zones, unit), ["turns_ahead"])
-        result.write.parquet(f"{folder}/{number}")
-        played = reader.parquet(f"{folder}/*")
-        latest = reader.parquet(f"{folder}/{number}")
+        passes.append(scratch_path(spark, "played"))
+        play(next_turns, _queue_fronts(open_rooms, zones, unit), ["turns_ahead"]).write.parquet(passes[-1])
+        latest = reader.parquet(passes[-1])
         cursors = latest.select(*unit, "cursor").dropna().join(turn_counts, unit)
-    return played.where(F.col("cursor").isNull())
+    return reader.parquet(*passes).where(F.col("cursor").isNull())
 
 
 def _zone_limit(rows: DataFrame) -> int:
