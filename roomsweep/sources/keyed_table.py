@@ -24,6 +24,7 @@ BUCKETS_SETTING = "spark.roomsweep.tableBuckets"
 DEFAULT_BUCKETS = 8
 
 _SNAPSHOT = "snapshot"
+_WRITTEN = "_written"
 
 
 class KeyedTable:
@@ -38,22 +39,23 @@ class KeyedTable:
         self.spark, self.path, self.key = spark, path, list(key)
         self._snapshot_every = snapshot_every
         self._commits = Markers(spark, f"{path}/_commits")
+        self._known_commits: list[str] = []
         self._listings: dict[str, dict[int, str]] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return bool(self._commits.names())
+        return bool(self._commit_names())
 
     def has(self, batch_id: int) -> bool:
         """Whether the stream batch with this id has been applied."""
-        return any(name.partition("-")[2] == f"batch-{batch_id}" for name in self._commits.names())
+        return any(name.partition("-")[2] == f"batch-{batch_id}" for name in self._commit_names())
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the other keys in ``removed``, all or nothing.
 
         A stream gives its ``batch_id``, so that ``has`` can tell after a restart what is done.
         """
-        changes, names = rows.withColumn("_removed", F.lit(False)), self._commits.names()
+        changes, names = rows.withColumn("_removed", F.lit(False)), self._commit_names()
         if not names:
             self._create(changes.schema)
         if removed is not None:
@@ -72,7 +74,7 @@ class KeyedTable:
 
         With ``near``, a cheap table, rows may be left out whose first key column has a value that it lacks.
         """
-        names = self._commits.names()
+        names = self._commit_names()
         if not names:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         buckets, wanted = range(self._bucket_count), ~F.col("_removed")
@@ -132,9 +134,18 @@ class KeyedTable:
         writer = placed.sortWithinPartitions("bucket", self.key[0]).write.partitionBy("bucket")
         # An attempt that stopped before its marker may have left files here.
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
+        Markers(self.spark, self._folder(name)).add(_WRITTEN)
         self._commits.add(name)
+        self._known_commits = [*self._known_commits[:number], name]
         return name
 
+    def _commit_names(self) -> list[str]:
+        """All commits in order. They are listed again only if someone else has written the next one's folder."""
+        known = self._known_commits
+        if not known or Markers(self.spark, self._folder(f"{len(known):010d}")).has(_WRITTEN):
+            known = self._known_commits = self._commits.names()
+        return list(known)
+
     @cached_property
     def _schema(self) -> StructType:
         return self.spark.read.parquet(f"{self.path}/_layout").schema

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from urllib.parse import quote, unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +26,10 @@ class Markers:
             return []
         return sorted(unquote(status.getPath().getName()) for status in self._files.listStatus(self._folder))
 
+    def has(self, name: str) -> bool:
+        """Whether this marker is set. Nothing is listed."""
+        return self._files.exists(self._marker(name))
+
     def has_any(self, prefix: str) -> bool:
         """Whether a name in the existing folder starts with ``prefix``. The search ends at the first."""
         entries = self._files.listStatusIterator(self._folder)
@@ -35,4 +40,7 @@ class Markers:
 
     def add(self, name: str) -> None:
         """Set a marker, which must be new."""
-        self._files.create(self._path(self._folder, quote(name, safe="=,")), False).close()
+        self._files.create(self._marker(name), False).close()
+
+    def _marker(self, name: str) -> JavaObject:
+        return self._path(self._folder, quote(name, safe="=,"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roomsweep import clean_bookings, one_week_plan
 from roomsweep.plans.replanning import StoredPlan
 from roomsweep.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from roomsweep.sources.markers import Markers
 from roomsweep.sources.pruning import site_filter
 from roomsweep.warehouse.cleaned import clean_rooms
 from roomsweep.warehouse.ledger import Ledger
@@ -67,6 +68,25 @@ def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_sites(spark, tm
     assert KeyedTable(spark, str(tmp_path), ["site_id"]).read().count() == 100 - neighbours.count()
 
 
+def test_commits_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    table, other = (KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2))
+    table.upsert(spark.range(1), batch_id=0)
+    listings, names = [], Markers.names
+
+    def recorded(markers):
+        listings.append(names(markers))
+        return listings[-1]
+
+    monkeypatch.setattr(Markers, "names", recorded)
+    table.upsert(spark.range(1, 2), batch_id=1)
+    assert table.exists() and table.has(1) and tuples(table.read()) == [(0,), (1,)]
+    assert not any("0000000000-batch-0" in listing for listing in listings)
+
+    other.upsert(spark.range(0), batch_id=2)
+    other.upsert(spark.range(2, 3), batch_id=3)
+    assert table.has(3) and tuples(table.read()) == [(0,), (1,), (2,)]
+
+
 def test_a_lookup_skips_the_history_before_it(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), ["id", "week"])
     for week in range(3):
