@@ -96,7 +96,7 @@ class CheckRounds:
             starts = since.union(outdated.select(*self._table.key))
             since = starts.groupBy(*_WORKER).agg(F.min("since").alias("since"))
 
-        recent = self._checks.read().where(F.col("checked_at") >= smallest(since, "since"))
+        recent = self._checks.read(near=checks).where(F.col("checked_at") >= smallest(since, "since"))
         affected = lookup_join(recent, since, _WORKER).where(F.col("checked_at") >= F.col("since"))
         self._table.upsert(materialize(unbroken_series(affected, self._pause_minutes)), batch_id, removed=outdated)
 
