@@ -103,11 +103,16 @@ def free_sets(turns: pa.Table, busy: pa.ChunkedArray) -> list[int]:
 
 
 def seat_rooms(turns: pa.Table, rooms: pa.Table) -> pa.Table:
-    """Each room's site and name with its ``seat``, the shift it gets in a maximum matching, or null."""
-    turns, rooms = turns.sort_by("shift_seq"), rooms.sort_by("room")
-    matching = Matching(values(turns["capacity"]), free_sets(turns, rooms["busy"]))
+    """Each room's site and name with its ``seat``, the shift it gets in a maximum matching, or null.
+
+    The shifts that could take most rooms are served first, which leaves more shifts free for other work.
+    """
+    rooms = rooms.sort_by("room")
+    shifts = zip(values(turns["shift_seq"]), values(turns["capacity"]), free_sets(turns, rooms["busy"]))
+    shifts = sorted(shifts, key=lambda shift: (-min(shift[1], shift[2].bit_count()), shift[0]))
+    matching = Matching([capacity for _, capacity, _ in shifts], [free for _, _, free in shifts])
     seats: list[int | None] = [None] * rooms.num_rows
-    for shift_seq, held in zip(values(turns["shift_seq"]), matching.holds):
+    for (shift_seq, _, _), held in zip(shifts, matching.holds):
         for room in members(held):
             seats[room] = shift_seq
     return rooms.select(["site_id", "room"]).append_column("seat", pa.array(seats, pa.int64()))
