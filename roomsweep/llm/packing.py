@@ -4,9 +4,9 @@ Only documents longer than a sequence are cut (Ding et al., 2024). Each partitio
 tokenises them, by best-fit decreasing, and its nearly full bins are final. Underfull bins become the items
 of further rounds, whose groups shrink like the levels of a tree. Only their sizes travel through the rounds.
 
-Best fit leaves no two bins that would fit together, so a group has at most one that is half empty. The others
-can only take in such a bin. A group therefore hands on just its emptiest bins and closes the rest, which
-bounds the groups even if no bin is ever nearly full. No piece is lost by that.
+Two bins that are over half full never fit together. So n half-empty bins can use at most n others, and an
+emptier one serves wherever a fuller one would. A round therefore needs only the 2n emptiest of all underfull
+bins. Best fit leaves at most one half-empty bin per group, so the rounds shrink even if no bin ever fills up.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from roomsweep.llm.arrays import binary_column, buffered, offsets_of, owners_of,
 from roomsweep.llm.frames import settle
 from roomsweep.llm.tokens import TextEncoder
 from roomsweep.llm.words import text_slices
+from roomsweep.operators.skew import broadcast_if_small, find_large_groups, number_rows
 from roomsweep.session import broadcast_value
 from roomsweep.workspace import scratch_path
 
@@ -41,20 +42,19 @@ _MOVE_SCHEMA = "item bigint, sequence_id bigint, offset bigint, fill bigint, ope
 class Packing:
     """Sequences hold ``capacity`` tokens, and ``end_id`` follows every document.
 
-    A task packs ``window_tokens`` at a time. Bins that are ``full_share`` full are final. Of the others, a
-    group hands on the ``handed_on`` emptiest, and a group of the next round takes those of ``fan_in`` groups.
+    A task packs ``window_tokens`` at a time. Bins that are ``full_share`` full are final. The others are merged
+    in groups of about ``fan_in`` half-empty bins and as many fuller ones.
     """
 
     capacity: int = 2048
     end_id: int = 0
     window_tokens: int = 16_000_000
     full_share: float = 0.98
-    handed_on: int = 64
-    fan_in: int = 32
+    fan_in: int = 1024
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.handed_on) < 1 or self.fan_in < 2:
-            raise ValueError("capacity and handed_on must be at least 1, and fan_in at least 2")
+        if self.capacity < 1 or self.fan_in < 2:
+            raise ValueError("capacity must be at least 1, and fan_in at least 2")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Packing()) -> DataFrame:
@@ -64,7 +64,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     pieces of a sequence follow each other from offset 0 without gaps. A null or empty text is the end id
     alone. Every row is packed, so a repeated row is packed again, and a null id is passed on.
 
-    The pieces are written once to the shared working folder. Only the tokenizer file is broadcast.
+    The pieces are written once to the shared working folder. Those of full bins are never shuffled.
     """
     spark = docs.sparkSession
     # A worker unpickles a broadcast value once, so the encoder's cache of words serves all its tasks.
@@ -76,8 +76,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     packed.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1).parquet(path)
     pieces = spark.read.schema(_PIECE_SCHEMA).parquet(path)
 
-    bins = pieces.where(F.col("open") & (F.col("offset") == 0)).select(F.col("sequence_id").alias("item"), "fill")
-    moved = _follow(pieces.where("open"), _merge_bins(settle(bins), packing))
+    moved = _follow(pieces.where("open"), _merge_bins(settle(_open_bins(pieces)), packing))
     return pieces.where(~F.col("open")).unionByName(moved).drop("fill", "open")
 
 
@@ -115,36 +114,42 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
+def _open_bins(placed: DataFrame) -> DataFrame:
+    """Each underfull bin as an ``item`` with its ``fill``."""
+    return placed.where(F.col("open") & (F.col("offset") == 0)).select(F.col("sequence_id").alias("item"), "fill")
+
+
 def _merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:
-    """The final ``sequence_id`` and ``offset`` of each underfull bin, given as ``item`` and ``fill``."""
-    groups = max(1, math.ceil(bins.count() / (packing.fan_in * packing.handed_on)))
+    """The final ``sequence_id`` and ``offset`` of each of the ``bins`` that a merge could need."""
 
     def pack_group(table: pa.Table) -> pa.Table:
         items, sizes = (column.to_numpy() for column in table.sort_by("item").select(["item", "fill"]).columns)
         return pa.table({"item": items, **_place(items, sizes, packing)})
 
-    grouped = bins.withColumn("group", F.pmod(F.xxhash64("item", F.lit(groups)), groups)).groupBy("group")
-    moves = settle(grouped.applyInArrow(pack_group, _MOVE_SCHEMA))
-    if groups == 1:
-        return moves
-    later = _merge_bins(moves.where(F.col("open") & (F.col("offset") == 0)).select("item", "fill"), packing)
-    return settle(moves.where(~F.col("open")).unionByName(_follow(moves.where("open"), later)))
+    half_empty = bins.where(2 * F.col("fill") <= packing.capacity).count()
+    groups, bins = max(1, math.ceil(half_empty / packing.fan_in)), bins.withColumn("corpus", F.lit(0))
+    ranked = number_rows(bins, ["corpus"], ["fill", "item"], "rank", find_large_groups(bins, ["corpus"]))
+    # Dealing by rank gives all groups the same number of bins and the same mix of sizes.
+    dealt = ranked.where(F.col("rank") <= 2 * half_empty).withColumn("group", F.col("rank") % groups)
+    moves = settle(dealt.groupBy("group").applyInArrow(pack_group, _MOVE_SCHEMA))
+    if groups > 1:
+        moves = settle(_follow(moves, _merge_bins(_open_bins(moves), packing)))
+    return broadcast_if_small(moves, 2 * half_empty)
 
 
 def _follow(placed: DataFrame, moves: DataFrame) -> DataFrame:
-    """Move what is ``placed`` in bins along with those bins."""
+    """Move what is ``placed`` in bins along with those bins. A bin without a move stays as it is."""
     moves = moves.select("item", "sequence_id", "offset").toDF("sequence_id", "moved_to", "shift")
-    moved = {"sequence_id": F.col("moved_to"), "offset": F.col("offset") + F.col("shift")}
-    return placed.join(moves, "sequence_id").withColumns(moved).drop("moved_to", "shift")
+    moved = {"sequence_id": F.coalesce("moved_to", "sequence_id"), "offset": F.col("offset") + F.zeroifnull("shift")}
+    return placed.join(moves, "sequence_id", "left").withColumns(moved).drop("moved_to", "shift")
 
 
 def _place(names: np.ndarray, sizes: np.ndarray, packing: Packing) -> dict[str, np.ndarray]:
-    """Pack one group. A bin takes the name of its first item, and is ``open`` if it is handed on."""
+    """Pack one group. A bin takes the name of its first item, and is ``open`` if it is underfull."""
     bins, offsets = best_fit(sizes, packing.capacity)
-    fills = np.bincount(bins, sizes).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < packing.full_share * packing.capacity))
-    emptiest = underfull[np.argsort(fills[underfull], kind="stable")[: packing.handed_on]]
-    return {"sequence_id": names[bins], "offset": offsets, "fill": fills[bins], "open": np.isin(bins, emptiest)}
+    fills = np.bincount(bins, sizes).astype(np.int64)[bins]
+    underfull = fills < packing.full_share * packing.capacity
+    return {"sequence_id": names[bins], "offset": offsets, "fill": fills, "open": underfull}
 
 
 def _pack_partition(

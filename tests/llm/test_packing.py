@@ -67,7 +67,7 @@ def test_pieces_and_sequences_hold_every_token_once(spark, tokenizer):
     rng = random.Random(11)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(rng, 3000), *(prose(rng, rng.randrange(25)) for _ in range(400))]
     rows = [*enumerate(texts), (20, texts[20]), (None, "no id")]
-    packing = Packing(capacity=64, end_id=7, handed_on=4, fan_in=2)
+    packing = Packing(capacity=64, end_id=7, fan_in=2)
     packed = pack_documents(with_extras(documents(spark, rows, 8), "ids", "fill"), default_tokenizer(), packing)
     pieces, expected = packed.collect(), []
     for doc_id, text in rows:
@@ -87,15 +87,22 @@ def test_pieces_and_sequences_hold_every_token_once(spark, tokenizer):
 
 def test_underfull_bins_of_many_partitions_merge_over_several_rounds(spark):
     docs = documents(spark, [(n, "a a a") for n in range(12)]).repartitionByRange(12, "doc_id")
-    pieces = pack_documents(docs, default_tokenizer(), Packing(capacity=48, handed_on=1, fan_in=2)).collect()
+    pieces = pack_documents(docs, default_tokenizer(), Packing(capacity=48, fan_in=2)).collect()
     assert fills_of(pieces, 48) == [48]
 
 
 def test_bins_that_can_never_fill_are_all_returned(spark):
     docs = documents(spark, [(n, "a " * 9) for n in range(50)])
-    pieces = pack_documents(docs, default_tokenizer(), Packing(capacity=16, handed_on=2, fan_in=2)).collect()
+    pieces = pack_documents(docs, default_tokenizer(), Packing(capacity=16, fan_in=2)).collect()
     assert fills_of(pieces, 16) == [10] * 50
 
 
+def test_small_bins_find_room_however_many_hosts_one_partition_holds(spark):
+    hosts = documents(spark, [(n, "a " * (9 if n % 20 == 0 else 12)) for n in range(80)], 1)
+    guests = documents(spark, [(n, "a " * 5) for n in range(100, 104)]).repartitionByRange(4, "doc_id")
+    pieces = pack_documents(hosts.union(guests), default_tokenizer(), Packing(capacity=16, fan_in=2)).collect()
+    assert sorted(fills_of(pieces, 16)) == [13] * 76 + [16] * 4
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), default_tokenizer()).count() == 0
