@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roomsweep.llm.arrays import binary_column, flat_bytes
 from roomsweep.llm.words import Words, byte_strings
@@ -16,6 +19,8 @@ TOKEN = np.dtype("<u4")
 _MARKS = '!"#$%&()*+,-./:;=?@'
 # Words of Latin-1 letters, which Unicode normalisation leaves alone in either case.
 _PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# How a byte-level model spells the letters beyond ASCII.
+_SPELLING = {code: ByteLevel(add_prefix_space=False).pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
 _PROBE = ' The  QUICK, brown\tfox\'s "Île"... ran 42km!?\r\n\nÜber café; end. '
 _CACHE_WORDS = 400_000
 _CALL_TEXTS = 4096
@@ -24,9 +29,9 @@ _CALL_TEXTS = 4096
 class TextEncoder:
     """Encodes texts without special tokens, truncation or padding. Null is empty.
 
-    A tokenizer that drops white space, folds case and parts letters from punctuation gives the same ids for a
-    word wherever it stands. Then only the words that a bounded cache lacks go through it, which is several
-    times faster. A probe text decides whether the tokenizer is of that kind; others get whole texts.
+    A byte-level tokenizer that drops white space, folds case and parts letters from punctuation gives the same ids
+    for a word wherever it stands. Then only the words that a bounded cache lacks go through it, and plain ones
+    straight to its model. A probe text decides whether the tokenizer is of that kind; others get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -34,8 +39,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        probe, added = pa.array([_PROBE]), self._tokenizer.get_added_tokens_decoder().values()
+        agrees = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        # The model does not know added tokens, so none of them may fit inside a plain word.
+        self.by_word = agrees and not any(token.content.isalpha() for token in added)
 
     def __reduce__(self) -> tuple:
         return type(self), (self._definition,)
@@ -50,25 +57,30 @@ class TextEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
         letters = pc.ascii_rtrim(words.vocabulary, _MARKS)
-        plain = pc.match_substring_regex(letters, _PLAIN)
-        stems = pc.if_else(plain, pc.ascii_lower(letters), words.vocabulary)
-        marks = pc.if_else(plain, _after(words.vocabulary, letters), b"")
-        encoded = pc.binary_join_element_wise(self._look_up(stems), self._look_up(marks), b"")
+        letters = pc.if_else(pc.match_substring_regex(letters, _PLAIN), letters, "")
+        stems = self._look_up(pc.utf8_lower(letters), self._tokenize_letters)
+        rests = self._look_up(_after(words.vocabulary, letters), self._tokenize)
+        encoded = pc.binary_join_element_wise(stems, rests, b"")
         ids, offsets = _flat_ids(encoded.cast(pa.large_binary()).take(words.ids))
         return ids, offsets[words.offsets]
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array, tokenize: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
         distinct = words.dictionary_encode()
         keys = byte_strings(distinct.dictionary)
         values = list(map(self._cache.get, keys))
         missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._tokenize([keys[place] for place in missing])):
+        for place, value in zip(missing, tokenize([keys[place] for place in missing])):
             values[place] = value
             # Frequent words come early, so a full cache is worth more as it is than emptied.
             if len(self._cache) < _CACHE_WORDS and len(keys[place]) <= 32:
                 self._cache[keys[place]] = value
         return pa.array(values, pa.binary()).take(distinct.indices)
 
+    def _tokenize_letters(self, words: list[bytes]) -> list[bytes]:
+        """Lower-case letters need no normalising or splitting, which would cost twice as much as the model."""
+        tokenized = map(self._tokenizer.model.tokenize, (word.decode().translate(_SPELLING) for word in words))
+        return [np.array([token.id for token in tokens], TOKEN).tobytes() for tokens in tokenized]
+
     def _tokenize(self, texts: list[bytes]) -> list[bytes]:
         packed = []
         for first in range(0, len(texts), _CALL_TEXTS):

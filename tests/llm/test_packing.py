@@ -41,6 +41,16 @@ def test_encoding_by_word_equals_the_tokenizer(encoder, tokenizer, texts):
     assert_same_ids(encoder, tokenizer, texts)
 
 
+def test_every_latin_character_is_encoded_as_the_tokenizer_does(encoder, tokenizer):
+    assert_same_ids(encoder, tokenizer, [f"{c} a{c}, {c}{c}b." for c in map(chr, range(0x250))])
+
+
+def test_a_word_added_to_the_tokenizer_keeps_its_id():
+    extended = Tokenizer.from_file(default_tokenizer())
+    extended.add_tokens(["zzyzxq"])
+    assert_same_ids(TextEncoder(extended.to_str()), extended, ["a zzyzxq b"])
+
+
 def test_a_tokenizer_that_keeps_spaces_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     encoder = TextEncoder(definition)
