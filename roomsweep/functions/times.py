@@ -26,6 +26,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
+DAY_SLOTS = 52 * 7
 
 _EPOCH = datetime(1970, 1, 1)
 _DATE_FIELDS = {
@@ -128,6 +129,18 @@ def second_of_day(timestamp: Column) -> Column:
     return F.hour(timestamp) * HOUR_SECONDS + F.minute(timestamp) * 60 + F.second(timestamp)
 
 
+def day_slot(second: Column) -> Column:
+    """A join key for the day of a moment, given in seconds. Days that lie 52 weeks apart share it."""
+    return F.pmod(F.floor(second / DAY_SECONDS), DAY_SLOTS)
+
+
+def day_slots(start: Column, end: Column) -> Column:
+    """The distinct ``day_slot`` values of a period. There are at most 364, even if its year is mistyped."""
+    first, last = F.floor(start / DAY_SECONDS), F.floor(end / DAY_SECONDS)
+    days = F.sequence(first, F.greatest(first, F.least(last, first + DAY_SLOTS - 1)))
+    return F.transform(days, lambda day: F.pmod(day, DAY_SLOTS))
+
+
 def iso_week(timestamp: Column) -> Column:
     """The ISO week number, without the year."""
     return F.weekofyear(timestamp.cast("date"))

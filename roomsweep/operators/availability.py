@@ -35,7 +35,7 @@ def shift_spans(shifts: DataFrame, mode: ConflictMode) -> DataFrame:
 
 
 def booking_spans(bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
-    """The bookings that can block, as ``busy_from`` and ``busy_to`` on one ``timeline_day``."""
+    """The bookings that can block, as ``busy_from`` and ``busy_to`` on one day, with its ``day_slot``."""
     date = F.lit(0) if mode == ConflictMode.WEEKLY else F.unix_date("start_date")
     own = [name for name in keep if name != "start_date"]
     bounded = bounded_bookings(bookings, "day", *own).where(F.col("day").isNotNull())
@@ -44,17 +44,16 @@ def booking_spans(bookings: DataFrame, mode: ConflictMode, *keep: str) -> DataFr
     return placed.select(
         "site_id",
         "room",
-        "timeline_day",
+        times.day_slot(midnight).alias("day_slot"),
         (midnight + F.col("start_second")).alias("busy_from"),
         (midnight + F.col("end_second")).alias("busy_to"),
         *keep,
     )
 
 
-def per_timeline_day(spans: DataFrame) -> DataFrame:
-    """Repeat each shift span for every day it touches, which turns overlap into an equi-join."""
-    days = F.sequence(_day_of("work_from"), _day_of("work_to"))
-    return spans.withColumn("timeline_day", F.explode(days))
+def per_day_slot(spans: DataFrame) -> DataFrame:
+    """Repeat each shift span for every ``day_slot`` it touches, so that an equi-join finds all it may overlap."""
+    return spans.withColumn("day_slot", F.explode(times.day_slots(F.col("work_from"), F.col("work_to"))))
 
 
 def overlaps() -> Column:
@@ -81,7 +80,7 @@ def overlap_join(work: DataFrame, busy: DataFrame, keys: Sequence[str] = ("site_
     earlier = Window.partitionBy(*keys, "room").orderBy("busy_from")
     reached = F.max("busy_to").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     spans = materialize(busy.withColumn("reached", F.coalesce(reached, F.lit(-FOREVER))))
-    pairs = tiled_join(spans, per_timeline_day(work), [*keys, "timeline_day"])
+    pairs = tiled_join(spans, per_day_slot(work), [*keys, "day_slot"])
     return pairs.where(overlaps() & (F.col("reached") <= F.col("work_from")))
 
 
@@ -90,20 +89,20 @@ def longest_spans(busy: DataFrame, *keys: str) -> DataFrame:
 
     Bookings start on the minute, so at most 1,440 remain per room and day however many there were.
     """
-    return busy.groupBy("site_id", *keys, "room", "timeline_day", "busy_from").agg(F.max("busy_to").alias("busy_to"))
+    return busy.groupBy("site_id", *keys, "room", "day_slot", "busy_from").agg(F.max("busy_to").alias("busy_to"))
 
 
 def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
-    """The ``longest_spans`` between the first start and the last end of a site's ``work`` that day.
+    """The ``longest_spans`` between the first start and the last end of a site's ``work`` in their day slot.
 
     This is where the timetable shrinks to the little that a plan depends on.
     """
     hours = (
-        per_timeline_day(work)
-        .groupBy("site_id", "timeline_day")
+        per_day_slot(work)
+        .groupBy("site_id", "day_slot")
         .agg(F.min("work_from").alias("work_from"), F.max("work_to").alias("work_to"))
     )
-    near = lookup_join(booking_spans(bookings, mode), hours, ["site_id", "timeline_day"])
+    near = lookup_join(booking_spans(bookings, mode), hours, ["site_id", "day_slot"])
     return longest_spans(near.where(overlaps()))
 
 
@@ -134,8 +133,8 @@ def conflicts_in_either_mode(shifts: DataFrame, rooms: DataFrame, bookings: Data
     """
     weekly, room_day = F.col("weekly"), Window.partitionBy("site_id", "room", "weekday")
 
-    def undated(position: str, unit: int = times.DAY_SECONDS) -> Column:
-        return F.col(position) - F.when(weekly, F.unix_date("start_date").cast("long") * unit).otherwise(0)
+    def undated(position: str) -> Column:
+        return F.col(position) - F.when(weekly, F.unix_date("start_date").cast("long") * times.DAY_SECONDS).otherwise(0)
 
     def spans_of(mode: Column) -> Column:
         return F.collect_list(F.when(mode, F.struct("busy_from", "busy_to"))).over(room_day)
@@ -150,14 +149,14 @@ def conflicts_in_either_mode(shifts: DataFrame, rooms: DataFrame, bookings: Data
         .withColumns({"own": own, "other": other})
         .select("site_id", "weekly", "joined", "shift_seq", "own.*", "other")
     )
-    day = ["site_id", "weekly", "timeline_day"]
-    days = per_timeline_day(work).groupBy(*day).agg(F.bool_or("joined").alias("needed"))
+    day = ["site_id", "weekly", "day_slot"]
+    days = per_day_slot(work).groupBy(*day).agg(F.bool_or("joined").alias("needed"))
     spans = (
         booking_spans(bookings, ConflictMode.ABSOLUTE, "start_date")
-        .withColumn("weekday", F.col("timeline_day") - F.unix_date("start_date"))
+        .withColumn("weekday", _day_of("busy_from") - F.unix_date("start_date"))
         .withColumn("weekly", F.explode(F.lit([False, True])))
-        .withColumn("timeline_day", undated("timeline_day", 1))
         .withColumns({bound: undated(bound) for bound in ("busy_from", "busy_to")})
+        .withColumn("day_slot", times.day_slot(F.col("busy_from")))
     )
     busy = (
         longest_spans(lookup_join(spans, days, day), "weekly", "weekday", "needed")
@@ -177,8 +176,8 @@ def blocking_bookings(candidates: DataFrame, bookings: DataFrame, mode: Conflict
 
     The booking gives the columns named in ``keep``.
     """
-    work = per_timeline_day(shift_spans(candidates, mode))
-    pairs = booking_spans(bookings, mode, *keep).join(work, ["site_id", "room", "timeline_day"])
+    work = per_day_slot(shift_spans(candidates, mode))
+    pairs = booking_spans(bookings, mode, *keep).join(work, ["site_id", "room", "day_slot"])
     return pairs.where(overlaps()).select(*candidates.columns, *keep)
 
 

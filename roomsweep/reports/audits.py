@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import ConflictMode
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import DAY_SECONDS, weekday_number
-from roomsweep.operators.availability import per_timeline_day, shift_spans
+from roomsweep.functions.times import day_slot, weekday_number
+from roomsweep.operators.availability import per_day_slot, shift_spans
 from roomsweep.operators.cleaning import confirmed_bookings, usable_shifts, with_booking_times
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, is_urgent
 from roomsweep.operators.near_names import closest_names
@@ -70,15 +70,14 @@ def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = materialize(shift_spans(shifts, ConflictMode.ABSOLUTE))
     worker, shift = ["site_id", "person", "day"], F.struct("work_from", "shift_seq", "work_to")
     # Each pair is found once, on the date on which its later shift starts.
-    running = per_timeline_day(spans).select(*worker, "timeline_day", shift.alias("first"))
-    start_day = F.floor(F.col("work_from") / DAY_SECONDS).alias("timeline_day")
-    starting = spans.select(*worker, start_day, shift.alias("second"))
+    running = per_day_slot(spans).select(*worker, "day_slot", shift.alias("first"))
+    starting = spans.select(*worker, day_slot(F.col("work_from")).alias("day_slot"), shift.alias("second"))
 
     first, second = F.col("first"), F.col("second")
     overlap = F.least(first["work_to"], second["work_to"]) - second["work_from"]
     same = (first["work_from"] == second["work_from"]) & (first["work_to"] == second["work_to"])
     return (
-        tiled_join(running, starting, [*worker, "timeline_day"])
+        tiled_join(running, starting, [*worker, "day_slot"])
         .where((first < second) & (overlap > 0))
         .select(
             *worker,

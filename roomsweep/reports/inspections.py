@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, REPORT_AT, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.functions.times import HOUR_SECONDS, second_of_day, wall_clock, week_start
+from roomsweep.functions.times import (
+    HOUR_SECONDS,
+    day_slot,
+    day_slots,
+    epoch_seconds,
+    second_of_day,
+    wall_clock,
+    week_start,
+)
 from roomsweep.operators.cleaning import clean_checks, each_check_once, holding_bookings, usable_shifts
 from roomsweep.operators.intervals import ROOM_DATE, merge_blocks
 from roomsweep.operators.listings import ROOM_KEY, main_listings
@@ -138,11 +146,12 @@ def shift_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = (
         shifts.groupBy(*worker, "start_ts", "end_ts")
         .agg(F.min("shift_seq").alias("shift_seq"))
-        .withColumn("date", F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+        .withColumn("day_slot", F.explode(day_slots(epoch_seconds(start), epoch_seconds(end))))
     )
-    checks = each_check_once(data.checks, "person", "checked_at").withColumn("date", checked_at.cast("date"))
+    checks = each_check_once(data.checks, "person", "checked_at")
+    checks = materialize(checks.withColumn("day_slot", day_slot(epoch_seconds(checked_at))))
     matched = (
-        tiled_join(materialize(checks), periods, [*worker, "date"])
+        tiled_join(checks, periods, [*worker, "day_slot"])
         .where((start <= checked_at) & (checked_at < end))
         .groupBy(*ROOM_KEY, "check_id", "checked_at")
         .agg(F.min("shift_seq").alias("shift_seq"))
