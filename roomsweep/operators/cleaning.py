@@ -1,10 +1,15 @@
-"""From raw exports to typed tables."""
+"""From raw exports to typed tables.
+
+The parsing expressions take hundreds of calls to the JVM to build, and every job and stream batch needs them.
+So they are built once per spelling.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +28,9 @@ BOOKING_COLUMNS = ("site_id", "booking_id", "room", "day", "start_date", "start_
 class Spelling:
     """How the exports write weekdays and dates, and what an unreadable priority becomes."""
 
-    booking_days: Mapping[str, str] = field(default_factory=times.BOOKING_DAY_CODES.copy)
-    shift_days: Mapping[str, str] = field(default_factory=times.SHIFT_DAY_CODES.copy)
-    date_formats: Sequence[str] = times.DATE_FORMATS
+    booking_days: Mapping[str, str] = field(default_factory=times.BOOKING_DAY_CODES.copy, hash=False)
+    shift_days: Mapping[str, str] = field(default_factory=times.SHIFT_DAY_CODES.copy, hash=False)
+    date_formats: Sequence[str] = field(default=times.DATE_FORMATS, hash=False)
     default_priority: int = DEFAULT_PRIORITY
 
 
@@ -54,14 +59,7 @@ def with_booking_times(raw: DataFrame, spelling: Spelling = USUAL_SPELLING) -> D
     ``end_second`` after midnight. Operators compute on the latter, which is several times cheaper.
     """
     day = F.col("start_date")
-    parsed = with_parsed(
-        raw,
-        day=times.booking_weekday(F.col("day_code"), spelling.booking_days),
-        start_date=times.parse_date(F.col("date_text"), spelling.date_formats),
-        start_second=times.parse_clock(F.col("start_text")),
-        end_second=times.parse_clock(F.col("end_text")),
-    )
-    return parsed.withColumns(
+    return with_parsed(raw, **_booking_times(spelling)).withColumns(
         {
             "start_ts": times.at_second(day, F.col("start_second")),
             "end_ts": times.at_second(day, F.col("end_second")),
@@ -111,12 +109,7 @@ def timed_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
 
 def with_shift_times(raw: DataFrame, run_date: date | None, spelling: Spelling = USUAL_SPELLING) -> DataFrame:
     """Add ``day``, ``start_ts`` and ``end_ts``. Times without a date lie on ``run_date``."""
-    return with_parsed(
-        raw,
-        day=times.shift_weekday(F.col("day_code"), spelling.shift_days),
-        start_ts=times.parse_shift_time(F.col("start_text"), spelling.date_formats, run_date),
-        end_ts=times.parse_shift_time(F.col("end_text"), spelling.date_formats, run_date),
-    )
+    return with_parsed(raw, **_shift_times(spelling, run_date))
 
 
 def valid_shifts(shifts: DataFrame) -> DataFrame:
@@ -142,17 +135,9 @@ def clean_rooms(raw: DataFrame, *keep: str, spelling: Spelling = USUAL_SPELLING)
     A room may be listed more than once.
     """
     name = text.null_if_missing(F.col("room_name"))
-    room = text.strip_text(F.col("room_name"))
     room_type = text.null_if_missing(raw["room_type"]) if "room_type" in raw.columns else F.lit("")
     return raw.where(name.isNotNull()).select(
-        "site_id",
-        "room_seq",
-        room.alias("room"),
-        text.building_code(room).alias("building"),
-        text.zone_label(F.col("zone_name")).alias("zone"),
-        text.coerce_priority(F.col("priority_text"), spelling.default_priority).alias("priority"),
-        room_type.alias("room_type"),
-        *keep,
+        "site_id", "room_seq", *_listing_fields(spelling), room_type.alias("room_type"), *keep
     )
 
 
@@ -189,3 +174,33 @@ def clean_checks(raw: DataFrame, *keep: str) -> DataFrame:
 def each_check_once(checks: DataFrame, *columns: str) -> DataFrame:
     """``check_id``, ``site_id``, ``room`` and the given columns, without repeated deliveries."""
     return checks.select("check_id", "site_id", "room", *columns).distinct()
+
+
+@lru_cache
+def _booking_times(spelling: Spelling) -> Mapping[str, Column]:
+    return {
+        "day": times.booking_weekday(F.col("day_code"), spelling.booking_days),
+        "start_date": times.parse_date(F.col("date_text"), spelling.date_formats),
+        "start_second": times.parse_clock(F.col("start_text")),
+        "end_second": times.parse_clock(F.col("end_text")),
+    }
+
+
+@lru_cache
+def _shift_times(spelling: Spelling, run_date: date | None) -> Mapping[str, Column]:
+    return {
+        "day": times.shift_weekday(F.col("day_code"), spelling.shift_days),
+        "start_ts": times.parse_shift_time(F.col("start_text"), spelling.date_formats, run_date),
+        "end_ts": times.parse_shift_time(F.col("end_text"), spelling.date_formats, run_date),
+    }
+
+
+@lru_cache
+def _listing_fields(spelling: Spelling) -> Sequence[Column]:
+    room = text.strip_text(F.col("room_name"))
+    return (
+        room.alias("room"),
+        text.building_code(room).alias("building"),
+        text.zone_label(F.col("zone_name")).alias("zone"),
+        text.coerce_priority(F.col("priority_text"), spelling.default_priority).alias("priority"),
+    )
