@@ -68,20 +68,16 @@ class PlanOutputs(NamedTuple):
 
 def run_one_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``one_week_plan`` and ``unchecked_rooms`` in ``output_dir``."""
-
-    def plan(tables: tuple[DataFrame, ...], _: LargeGroups | None) -> DataFrame:
-        return one_week_plan(*tables, config)
-
-    return _run(inputs, plan, sheets.write_assignments, f"{output_dir}/one_week_plan", f"{output_dir}/unchecked_rooms")
+    draft = _Draft.of(inputs, partial(one_week_plan, config=config))
+    paths = f"{output_dir}/one_week_plan", f"{output_dir}/unchecked_rooms"
+    return draft.write(draft.picks, sheets.write_assignments, *paths)
 
 
 def run_two_week(inputs: PlanInputs, output_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanOutputs:
     """Replace the sheets ``two_week_rota`` and ``two_week_unchecked`` in ``output_dir``."""
-
-    def plan(tables: tuple[DataFrame, ...], large: LargeGroups | None) -> DataFrame:
-        return rota_records(two_week_picks(*tables, config), large)
-
-    return _run(inputs, plan, sheets.write_rota, f"{output_dir}/two_week_rota", f"{output_dir}/two_week_unchecked")
+    draft = _Draft.of(inputs, partial(two_week_picks, config=config))
+    paths = f"{output_dir}/two_week_rota", f"{output_dir}/two_week_unchecked"
+    return draft.write(rota_records(draft.picks, draft.large), sheets.write_rota, *paths)
 
 
 def sites_of(*tables: DataFrame) -> DataFrame:
@@ -89,24 +85,43 @@ def sites_of(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (table.select("site_id") for table in tables)).distinct()
 
 
-def _run(
-    inputs: PlanInputs,
-    plan: Callable[[tuple[DataFrame, ...], LargeGroups | None], DataFrame],
-    write_plan: Callable[[DataFrame, str, DataFrame, LargeGroups | None], None],
-    plan_path: str,
-    unchecked_path: str,
-) -> PlanOutputs:
-    shifts, rooms, bookings = inputs.cleaned()
-    rooms = materialize(rooms)
-    # No sheet of a site has more lines than the site has listings, so one count serves all steps.
-    large = large_sites(rooms)
-    sites = inputs.shifts.select("site_id").union(rooms.select("site_id"))
-    assignments = materialize(plan((shifts, rooms, bookings), large))
-
-    def report() -> DataFrame:
-        unchecked = materialize(unchecked_rooms(rooms, assignments, large))
-        sheets.write_unchecked(unchecked, unchecked_path, sites, large)
-        return unchecked
-
-    unchecked, _ = side_by_side(rooms.sparkSession, [report, partial(write_plan, assignments, plan_path, sites, large)])
-    return PlanOutputs(assignments, unchecked)
+@dataclass(frozen=True)
+class _Draft:
+    """The ``picks`` of a job, with the ``sites`` that get sheets and those of them that are ``large``."""
+
+    rooms: DataFrame
+    picks: DataFrame
+    sites: DataFrame
+    large: LargeGroups | None
+
+    @classmethod
+    def of(cls, inputs: PlanInputs, plan: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> _Draft:
+        """List and size the sites while the timetable is being read."""
+        shifts, rooms, bookings = inputs.cleaned()
+        rooms = materialize(rooms)
+        steps = (
+            lambda: plan(shifts, rooms, bookings),
+            lambda: materialize(sites_of(inputs.shifts, rooms)),
+            # No sheet of a site has more lines than the site has listings, so one count serves all steps.
+            lambda: large_sites(rooms),
+        )
+        return cls(rooms, *side_by_side(rooms.sparkSession, steps))
+
+    def write(
+        self,
+        assignments: DataFrame,
+        write_plan: Callable[[DataFrame, str, DataFrame, LargeGroups | None], None],
+        plan_path: str,
+        unchecked_path: str,
+    ) -> PlanOutputs:
+        """Write the sheets of the ``assignments`` and of the rooms that they leave out."""
+        assignments = materialize(assignments)
+
+        def report() -> DataFrame:
+            unchecked = materialize(unchecked_rooms(self.rooms, assignments, self.large))
+            sheets.write_unchecked(unchecked, unchecked_path, self.sites, self.large)
+            return unchecked
+
+        steps = report, partial(write_plan, assignments, plan_path, self.sites, self.large)
+        unchecked, _ = side_by_side(self.rooms.sparkSession, steps)
+        return PlanOutputs(assignments, unchecked)
