@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,13 @@ def look_up(key: Column, table: Mapping[str, str | int]) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), key)
 
 
+def is_one_of(name: str, items: Sequence[object]) -> Column:
+    """Whether the column of this name holds one of the items, as a filter that reaches a Parquet scan."""
+    if items and all(isinstance(item, int) for item in items):
+        return F.expr(f"`{name}` IN ({_listed(items)})")
+    return F.col(name).isin(list(items))
+
+
 def _listed(items: Iterable[str | int]) -> str:
     return ", ".join(_quoted(item) if isinstance(item, str) else str(item) for item in items)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomsweep.functions.literals import is_one_of
 from roomsweep.operators.skew import lookup_join
 from roomsweep.sources.markers import Markers
 from roomsweep.sources.pruning import MAX_LISTED_SITES, smallest
@@ -81,7 +82,7 @@ class KeyedTable:
         if near is not None:
             few = near.select(self.key[0], self._bucket()).distinct().limit(MAX_LISTED_SITES + 1).toArrow()
             if len(few) <= MAX_LISTED_SITES:
-                buckets, wanted = set(few[1].to_pylist()), wanted & F.col(self.key[0]).isin(few[0].to_pylist())
+                buckets, wanted = set(few[1].to_pylist()), wanted & is_one_of(self.key[0], few[0].to_pylist())
         return self._versions(names, buckets).where(wanted).drop("_removed")
 
     def read_matching(self, wanted: DataFrame, since: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsweep.functions.literals import is_one_of
 from roomsweep.operators.skew import broadcast_if_small
 from roomsweep.sources.tables import replace_table
 from roomsweep.workspace import materialize
@@ -31,7 +32,7 @@ def site_filter(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
     sites = rows.select("site_id").distinct()
     few = sites.take(MAX_LISTED_SITES + 1)
     if 0 < len(few) <= MAX_LISTED_SITES:
-        is_listed = f"site_id IN ({', '.join(str(site.site_id) for site in few)})"
+        is_listed = is_one_of("site_id", [site.site_id for site in few])
         return lambda table: table.where(is_listed)
     sites = materialize(sites)
     sites = broadcast_if_small(sites, sites.count())
