@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsweep.dataset import Dataset
@@ -12,8 +12,11 @@ from roomsweep.kernels.geometry import rebalance
 from roomsweep.operators.listings import is_urgent
 from roomsweep.operators.selection import ZONE_KEY
 from roomsweep.operators.skew import lookup_join, spread_by
-from roomsweep.operators.spatial import nearest_buildings
-from roomsweep.workspace import materialize
+from roomsweep.operators.spatial import nearest_buildings, pairs_within
+from roomsweep.workspace import materialize, scratch_path
+
+_TARGET_KEY = ["site_id", "target"]
+_OPTION = [*BUILDING_KEY, "target", "cost", "scale"]
 
 
 def redraw_zones(
@@ -26,13 +29,14 @@ def redraw_zones(
 ) -> DataFrame:
     """One row per listed building with its ``old_zone``, its ``new_zone`` and whether it ``moved``.
 
-    A whole building may go to one of the ``neighbours`` zones nearest to its old one. It costs its distance from
-    its zone's centre, in units of the site's usual such distance, plus ``move_cost`` while it is not in its old
-    zone. A zone costs the square of its ``urgent_rooms``, scaled by ``balance_weight``, which so buys more even
-    zones with more moves and longer walks. No zone is emptied, and buildings without a position stay.
+    A whole building may go to any mapped zone of its site. It costs its distance from its zone's centre, in units
+    of the site's usual such distance, plus ``move_cost`` while it is not in its old zone. A zone costs the square
+    of its ``urgent_rooms``, scaled by ``balance_weight``, which so buys more even zones with more moves and longer
+    walks. No zone is emptied, and buildings without a position stay.
 
-    Each step weighs all moves of a site, and a task makes the best ones among its ``step_buildings`` most
-    promising buildings. Steps go on until no move at the site lowers the cost, however large the site is.
+    In each step, a task makes the best moves among a site's ``step_buildings`` most promising buildings. The first
+    offers them the ``neighbours`` zones nearest to their old one. Each later step adds their best zones of the
+    whole site, searched anew. Steps go on until no move to any zone lowers the cost, however large the site is.
     """
     work = rooms.where(is_urgent()).groupBy(*BUILDING_KEY).agg(F.count_distinct("room").alias("urgent_rooms"))
     buildings = materialize(
@@ -42,10 +46,16 @@ def redraw_zones(
         .fillna({"urgent_rooms": 0})
         .withColumn("old_zone", F.col("zone"))
     )
-    options = materialize(_options(buildings, move_cost, balance_weight, neighbours))
-    while not (moves := materialize(_best_moves(buildings, options, step_buildings))).isEmpty():
-        moved = buildings.join(moves, BUILDING_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
-        buildings = materialize(moved.drop("target"))
+    centres = materialize(_centres(buildings, balance_weight))
+    near = materialize(_near_options(buildings, centres, move_cost, neighbours))
+    unsettled = buildings = _after(buildings, _best_moves(buildings, near, step_buildings))
+    while not (gaining := materialize(_gaining_options(unsettled, centres, move_cost, neighbours + 1))).isEmpty():
+        unsettled = materialize(_at_sites_of(gaining, buildings))
+        present = _in_own_zone(unsettled, centres).withColumn("cost", _cost(move_cost)).select(*_OPTION)
+        options = _at_sites_of(gaining, near).union(present).union(gaining).dropDuplicates([*BUILDING_KEY, "target"])
+        moves = _stored(_best_moves(unsettled, options, step_buildings))
+        buildings = _after(buildings, moves)
+        unsettled = _at_sites_of(moves, buildings)
     has_moved = (F.col("zone") != F.col("old_zone")).alias("moved")
     return buildings.select(*BUILDING_KEY, "urgent_rooms", "old_zone", F.col("zone").alias("new_zone"), has_moved)
 
@@ -56,8 +66,8 @@ def balanced_rezoning(spark: SparkSession, data_dir: str) -> DataFrame:
     return redraw_zones(data.rooms, data.positions)
 
 
-def _options(buildings: DataFrame, move_cost: float, balance_weight: float, neighbours: int) -> DataFrame:
-    """The ``cost`` of each mapped building in each ``target`` zone, and the site's ``scale`` for squared loads.
+def _centres(buildings: DataFrame, balance_weight: float) -> DataFrame:
+    """The ``centre`` of each mapped ``target`` zone, with the site's ``usual`` metres and ``scale`` for squared loads.
 
     Medians keep a building that was entered on the wrong continent from dragging its zone along. They are
     taken of rounded values, so that a group's distinct values follow its extent and not its size.
@@ -66,37 +76,64 @@ def _options(buildings: DataFrame, move_cost: float, balance_weight: float, neig
     zones = materialize(
         buildings.groupBy(*ZONE_KEY).agg(*centre, F.sum("urgent_rooms").alias("load"), F.count("*").alias("members"))
     )
-    centres = zones.dropna(subset="lat").select("site_id", F.col("zone").alias("building"), "lat", "lon")
-    itself = centres.select(*BUILDING_KEY, F.col("building").alias("neighbour"))
-    near = nearest_buildings(centres, neighbours).select(*itself.columns).union(itself).toDF(*ZONE_KEY, "target")
-    targets = centres.select("site_id", F.col("building").alias("target"), F.struct("lat", "lon").alias("centre"))
-    options = materialize(
-        buildings.dropna(subset="lat")
-        .join(near.join(targets, ["site_id", "target"]), ZONE_KEY)
-        .withColumn("metres", distance_m(F.struct("lat", "lon"), F.col("centre")))
+    centres = zones.dropna(subset=["zone", "lat"]).select(
+        "site_id", F.col("zone").alias("target"), F.struct("lat", "lon").alias("centre")
     )
-
-    stays = F.col("target") == F.col("zone")
-    usual = F.median(F.round("metres")).alias("usual")
-    units = options.where(stays & (F.col("metres") > 1)).groupBy("site_id").agg(usual)
+    usual = F.median(F.round(_metres())).alias("usual")
+    units = _in_own_zone(buildings, centres).where(_metres() > 1).groupBy("site_id").agg(usual)
     scale = balance_weight * F.avg("members") / F.pow(F.greatest(F.avg("load"), F.lit(1.0)), 2)
     sites = zones.groupBy("site_id").agg(scale.alias("scale")).join(units, "site_id", "left").fillna({"usual": 1.0})
-    cost = F.col("metres") / F.col("usual") + F.when(stays, 0.0).otherwise(move_cost)
-    return lookup_join(options, sites, ["site_id"]).select(*BUILDING_KEY, "target", cost.alias("cost"), "scale")
+    return lookup_join(centres, sites, ["site_id"])
+
+
+def _near_options(buildings: DataFrame, centres: DataFrame, move_cost: float, neighbours: int) -> DataFrame:
+    """The ``cost`` of each mapped building in its old zone and in the zones nearest to that."""
+    places = centres.select("site_id", F.col("target").alias("building"), "centre.*")
+    itself = places.select(*BUILDING_KEY, F.col("building").alias("neighbour"))
+    near = nearest_buildings(places, neighbours).select(*itself.columns).union(itself).toDF(*ZONE_KEY, "target")
+    options = buildings.dropna(subset="lat").join(near.join(centres, _TARGET_KEY), ZONE_KEY)
+    return options.withColumn("cost", _cost(move_cost)).select(*_OPTION)
+
+
+def _gaining_options(buildings: DataFrame, centres: DataFrame, move_cost: float, count: int) -> DataFrame:
+    """For every building that can gain by a move, its ``count`` best zones out of all at its site.
+
+    A move gains only if the way to the new centre costs less than the building's present burden, less what it
+    would bear at the very centre of the site's lightest zone. No zone beyond that reach needs to be weighed.
+    """
+    zones = materialize(centres.join(_loads(buildings), _TARGET_KEY))
+    lightest = zones.groupBy("site_id").agg(F.min("load").alias("lightest"))
+    least_charge = F.when(F.col("zone") == F.col("old_zone"), move_cost).otherwise(min(move_cost, 0.0))
+    reach = F.col("usual") * (F.col("burden") - least_charge - _crowding(F.col("lightest")))
+    searches = (
+        _in_own_zone(buildings, lookup_join(zones.where(F.col("members") > 1), lightest, ["site_id"]))
+        .withColumn("burden", _cost(move_cost) + _crowding(F.col("load") - F.col("urgent_rooms")))
+        .select(*buildings.columns, "burden", reach.alias("reach"))
+    )
+    here = (f"here.{name}" for name in ("building", "zone", "old_zone", "urgent_rooms", "lat", "lon", "burden"))
+    there = (f"there.{name}" for name in ("target", "centre", "usual", "scale", "load"))
+    rank = F.row_number().over(Window.partitionBy(*BUILDING_KEY).orderBy(F.desc("gain"), "target"))
+    return (
+        pairs_within(searches, zones.select("*", "centre.*"))
+        .select("site_id", *here, *there)
+        .withColumn("cost", _cost(move_cost))
+        .withColumn("gain", F.col("burden") - F.col("cost") - _crowding(F.col("load")))
+        .where((F.col("target") != F.col("zone")) & (F.col("gain") > 0))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= count)
+        .select(*_OPTION)
+    )
 
 
 def _best_moves(buildings: DataFrame, options: DataFrame, step_buildings: int) -> DataFrame:
     """The new zone, ``target``, of the buildings that one step moves."""
-    loads = buildings.groupBy("site_id", F.col("zone").alias("target")).agg(
-        F.sum("urgent_rooms").alias("load"), F.count("*").alias("members")
-    )
     work, stays = F.col("urgent_rooms"), F.col("target") == F.col("zone")
-    burden = F.col("cost") + 2 * F.col("scale") * work * (F.col("load") - F.when(stays, work).otherwise(0))
+    burden = F.col("cost") + _crowding(F.col("load") - F.when(stays, work).otherwise(0))
     gain = F.max(F.when(stays & (F.col("members") > 1), burden)) - F.min(F.when(~stays, burden))
     option = F.struct("target", stays.alias("stays"), "cost", "scale", "urgent_rooms", "load", "members")
     promise = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("gain"), "building"))
     promising = (
-        lookup_join(options, loads, ["site_id", "target"])
+        lookup_join(options, _loads(buildings), _TARGET_KEY)
         .join(buildings, BUILDING_KEY)
         .groupBy(*BUILDING_KEY)
         .agg(gain.alias("gain"), F.collect_list(option).alias("options"))
@@ -106,3 +143,42 @@ def _best_moves(buildings: DataFrame, options: DataFrame, step_buildings: int) -
     )
     schema = "site_id bigint, building string, target string"
     return spread_by(promising, ["site_id"]).groupBy("site_id").applyInArrow(rebalance, schema)
+
+
+def _stored(moves: DataFrame) -> DataFrame:
+    """Compute ``moves`` once into files. A checkpoint would keep Spark's size estimate, which each step multiplies."""
+    path = scratch_path(moves.sparkSession, "moves")
+    moves.hint("rebalance").write.parquet(path)
+    return moves.sparkSession.read.schema(moves.schema).parquet(path)
+
+
+def _after(buildings: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = buildings.join(moves, BUILDING_KEY, "left").withColumn("zone", F.coalesce("target", "zone"))
+    return materialize(moved.drop("target"))
+
+
+def _at_sites_of(others: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup_join(rows, others.select("site_id").distinct(), ["site_id"], "semi")
+
+
+def _in_own_zone(buildings: DataFrame, centres: DataFrame) -> DataFrame:
+    return lookup_join(buildings.dropna(subset="lat").withColumn("target", F.col("zone")), centres, _TARGET_KEY)
+
+
+def _loads(buildings: DataFrame) -> DataFrame:
+    return buildings.groupBy("site_id", F.col("zone").alias("target")).agg(
+        F.sum("urgent_rooms").alias("load"), F.count("*").alias("members")
+    )
+
+
+def _metres() -> Column:
+    return distance_m(F.struct("lat", "lon"), F.col("centre"))
+
+
+def _cost(move_cost: float) -> Column:
+    return _metres() / F.col("usual") + F.when(F.col("target") == F.col("old_zone"), 0.0).otherwise(move_cost)
+
+
+def _crowding(load: Column) -> Column:
+    """What a building's urgent rooms add to the cost of a zone because it holds ``load`` others."""
+    return 2 * F.col("scale") * F.col("urgent_rooms") * load

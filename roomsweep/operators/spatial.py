@@ -103,6 +103,18 @@ def nearest_buildings(positions: DataFrame, count: int) -> DataFrame:
     return closest(others.select("site_id", "building", "neighbour", "metres"), ["site_id", "building"], count)
 
 
+def pairs_within(searches: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each search (``here``) with all targets (``there``) of its site within its own ``reach`` in metres."""
+    place = in_space(F.struct("lat", "lon"))
+    reach = F.least("reach", F.lit(math.pi * EARTH_RADIUS_M))
+    level = F.ceil(F.log2(F.greatest(2 * reach, F.lit(1.0)))).cast("int")
+    searches = materialize(searches.where(F.col("reach") >= 0).withColumns({**place, "reach": reach, "level": level}))
+    levels = searches.groupBy("site_id").agg(F.collect_set("level").alias("levels"))
+    targets = lookup_join(targets.withColumns(place), levels, ["site_id"]).withColumn("level", F.explode("levels"))
+    pairs = _pairs_in_reach(searches, targets.drop("levels")).select("site_id", "here", "there")
+    return pairs.where(distance_m(F.col("here"), F.col("there")) <= F.col("here.reach") + _MARGIN_M)
+
+
 def _sufficient_reach(buildings: DataFrame, wanted: int) -> DataFrame:
     """Each place with a ``reach`` that holds ``wanted`` buildings or all, and a ``level`` to match.
 
