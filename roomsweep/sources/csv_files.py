@@ -1,20 +1,19 @@
 """Reading CSV files in parallel, with their columns bound by header name and their cells unchanged.
 
 Spark's own reader gives a file with quoted line breaks to a single task, rewrites those breaks, and binds
-all files by one header. So the files are read as splittable lines, and each task parses its own.
+all files by one header. So the files are read as splittable lines, which running totals group into records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsweep.kernels.records import MAX_CARRY, Piece, PieceKey, inspect_pieces, parse_pieces, tidy_title
-from roomsweep.session import broadcast_value
+from roomsweep.functions.text import strip_text
+from roomsweep.operators.skew import LargeGroups, broadcast_if_small, find_large_groups, running_total, spread_by
+from roomsweep.workspace import materialize
 
 # CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
 CSV_DIALECT = {
@@ -25,15 +24,19 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
-_PIECE_SCHEMA = (
-    "file string, start bigint, length bigint, rests array<binary>, resumed boolean, width bigint, places array<bigint>"
-)
+# A quote opens a cell only as its first character, and is plain text anywhere else outside quotes.
+# All repeats are possessive, so that a cell of any length is matched without recursion.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
+_ENDS_FRESH_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
+_ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_CLOSED_CELL})*+\z'
+_NEXT_CELL = rf',((?:"{_IN_QUOTES})?+[^,]*+)'
+_QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"?(.*+)'
 
 
 def normalize_headers(cells: DataFrame) -> DataFrame:
     """The same columns with stripped, lower-case names, for sheets that another reader has loaded."""
-    return cells.toDF(*map(tidy_title, cells.columns))
+    return cells.toDF(*(title.strip().lower() for title in cells.columns))
 
 
 def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool) -> tuple[DataFrame, set[str]]:
@@ -41,45 +44,96 @@ def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy
 
     ``path`` is a file or a folder of files, each with a header of its own, which ``tidy`` strips and puts in
     lower case. Folders named ``<title>=<text>`` count as columns too. ``has_<name>`` tells whether a row's
-    file has that column. ``_piece`` and ``_id`` put the rows in order of file name and position.
+    file has that column. ``_file`` and ``_id`` put the rows in order of file name and position.
 
-    The lines are read once now, for the headers and the ends of the pieces. That yields one short row for each
-    entry in Spark's own list of splits, and only these rows are collected and broadcast.
+    The records are put together now and kept in the shared folder. One may span any number of splits.
     """
-    # Both passes must cut the files alike, even if the cluster gains or loses cores in between.
-    if spark.conf.get(_SPLIT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
     text = spark.read.text(path, lineSep="\n")
     in_folders = [name for name, title in titles.items() if title in text.columns[1:]]
     in_files = [name for name in titles if name not in in_folders]
-    origin = (f"_metadata.file_{part}" for part in ("path", "block_start", "block_length"))
-    lines = text.select(*origin, "value", *(F.col(titles[name]).cast("string") for name in in_folders))
-
-    wanted = [titles[name] for name in in_files]
-    ends = lines.mapInArrow(lambda batches: inspect_pieces(batches, wanted, tidy), _PIECE_SCHEMA).toArrow()
-    pieces = dict(_chained(sorted(ends.to_pylist(), key=itemgetter("file", "start"))))
-    shared = broadcast_value(spark, pieces)
-    fields = [f"{name} string" for name in in_files] + [f"has_{name} boolean" for name in in_files]
-    schema = ", ".join(["_piece bigint", "_id bigint", *fields, *(f"{name} string" for name in in_folders)])
-    cells = lines.mapInArrow(lambda batches: parse_pieces(batches, shared.value), schema)
-
-    headers = [piece.places for piece in pieces.values() if piece.width]
-    if not headers and text.inputFiles():
-        headers = [[-1] * len(in_files)]
-    lacking = {name for at, name in enumerate(in_files) if any(places[at] < 0 for places in headers)}
+    lines = _lines(text, [F.col(titles[name]).cast("string").alias(name) for name in in_folders])
+    by_name = lines.groupBy("_path", *in_folders).count().coalesce(1).sortWithinPartitions("_path")
+    files = materialize(by_name.withColumn("_file", F.monotonically_increasing_id()))
+    file_count = files.count()
+    lines = lines.drop(*in_folders).join(broadcast_if_small(files.select("_path", "_file"), file_count), "_path")
+    records = materialize(_records(lines.drop("_path"), find_large_groups(files, ["_file"], F.sum("count"))))
+
+    headers = _headers(records, {name: titles[name] for name in in_files}, tidy)
+    headers = materialize(headers.join(broadcast_if_small(files.select("_file", *in_folders), file_count), "_file"))
+    places = {name: F.col("_places")[name] for name in in_files}
+    in_all = headers.coalesce(1).agg(*(F.bool_and(place >= 0) for place in places.values())).first()
+    lacking = {name for name, found in zip(in_files, in_all) if not found} if file_count or text.inputFiles() else set()
+    row = F.struct(
+        "_file",
+        (F.col("_record") - F.col("_header") - 1).alias("_id"),
+        *(_unquoted(F.get("_cells", place)).alias(name) for name, place in places.items()),
+        *((place >= 0).alias(f"has_{name}") for name, place in places.items()),
+        *in_folders,
+    )
+    # Later filters cannot be pushed below a generator, where they would meet the header and cut each record again.
+    cells = (
+        records.join(broadcast_if_small(headers, file_count), "_file")
+        .withColumn("_cells", _cells(F.col("_text")))
+        .select(F.inline(F.when(F.col("_record") > F.col("_header"), F.array(row))))
+    )
     return cells.withColumns({f"has_{name}": F.lit(True) for name in in_folders}), lacking
 
 
-def _chained(ends: list[dict]) -> Iterator[tuple[PieceKey, Piece]]:
-    """Give each piece its file's header and the unfinished record that the pieces before it leave."""
-    for file, numbered in groupby(enumerate(ends), lambda entry: entry[1]["file"]):
-        numbers, parts = zip(*numbered)
-        first, carry = parts[0], b""
-        for number, part in zip(numbers, parts):
-            if carry is None or (part is not first and not first["width"]):
-                raise ValueError(f"{file} has an unclosed quote, or a record too long to split ({MAX_CARRY} bytes)")
-            piece = Piece(number, carry, part is parts[-1], first["width"], first["places"])
-            yield (file, part["start"], part["length"]), piece
-            rest = part["rests"][bool(carry)]
-            carry = carry + rest if carry and not part["resumed"] and rest is not None else rest
-            carry = carry if carry is not None and len(carry) <= MAX_CARRY else None
+def _lines(text: DataFrame, folder_values: list[Column]) -> DataFrame:
+    """Each line with its end, be that LF, CR LF or CR. ``_split``, ``_row`` and ``_part`` order those of a file."""
+    ended = F.concat("value", F.lit("\n"))
+    parts = F.when(F.col("value").contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    origin = F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split")
+    rows = text.select(*origin, F.monotonically_increasing_id().alias("_row"), "value", *folder_values)
+    return rows.select("*", F.posexplode(parts).alias("_part", "_text")).drop("value")
+
+
+def _records(lines: DataFrame, large: LargeGroups | None) -> DataFrame:
+    """The ``_text`` of each record that is not blank, without its line end, and its rising number ``_record``.
+
+    A line that ends in the same state whether it begins inside quotes or not starts a new stretch. Every other
+    line keeps the state or flips it, so within a stretch the state is the parity of the lines that open quotes.
+    A quote that is never closed runs to the end of its file.
+    """
+    order, text = ["_split", "_row", "_part"], F.col("_text")
+    quoted = text.contains('"')
+    lines = lines.withColumn("_opens", quoted & ~text.rlike(_ENDS_FRESH_RECORD))
+    lines = lines.withColumn("_settles", quoted & (F.col("_opens") != text.rlike(_ENDS_OPEN_RECORD)))
+    lines = running_total(lines, ["_file"], order, F.col("_settles").cast("int"), "_stretch", large)
+    lines = running_total(lines, ["_file", "_stretch"], order, F.col("_opens").cast("int"), "_flips", large)
+    ends = F.col("_flips") % 2 == 0
+    lines = running_total(lines, ["_file"], order, ends.cast("int"), "_ended", large).select(
+        "_file",
+        (F.col("_ended") - ends.cast("int")).alias("_record"),
+        F.struct(*order, F.when(ends, F.rtrim(text, F.lit("\r\n"))).otherwise(text).alias("text")).alias("_line"),
+    )
+    key = ["_file", "_record"]
+    return (
+        spread_by(lines, key)
+        .groupBy(*key)
+        .agg(F.array_join(F.sort_array(F.collect_list("_line"))["text"], "").alias("_text"))
+        .where(text != "")
+        .withColumn("_text", F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text))
+    )
+
+
+def _headers(records: DataFrame, titles: Mapping[str, str], tidy: bool) -> DataFrame:
+    """Per file, the number of its ``_header`` record and the ``_places`` of the titles in it, -1 if lacking."""
+
+    def title(cell: Column) -> Column:
+        return F.lower(strip_text(_unquoted(cell))) if tidy else _unquoted(cell)
+
+    header = F.transform(_cells(F.min_by("_text", "_record")), title)
+    places = ((F.array_position("_titles", wanted) - 1).cast("int").alias(name) for name, wanted in titles.items())
+    firsts = records.groupBy("_file").agg(F.min("_record").alias("_header"), header.alias("_titles"))
+    return firsts.select("_file", "_header", F.struct(*places).alias("_places"))
+
+
+def _cells(record: Column) -> Column:
+    """A record's cells as written, cut by the same rule of quotes that found its end. ``from_csv`` has another."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL), 1)
+
+
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

@@ -136,7 +136,7 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     if key not in lacking:
         return scan.select(*columns)
 
-    lines = materialize(scan.select(*columns, "_piece", "_id"))
+    lines = materialize(scan.select(*columns, "_file", "_id"))
     has_id = F.col(key).isNotNull()
     mixed = lines.groupBy("site_id").agg((F.bool_or(has_id) != F.bool_and(has_id)).alias("mixed")).where("mixed")
     if site := mixed.first():
@@ -145,8 +145,8 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     if layout.hand_made:
         numbered = _in_file_order(unnumbered, key)
     else:
-        numbered = unnumbered.withColumn(key, F.shiftleft("_piece", 36) + F.col("_id"))
-    return lines.where(has_id).unionByName(numbered.select(*lines.columns)).drop("_piece", "_id")
+        numbered = unnumbered.withColumn(key, F.shiftleft("_file", 36) + F.col("_id"))
+    return lines.where(has_id).unionByName(numbered.select(*lines.columns)).drop("_file", "_id")
 
 
 def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
@@ -193,11 +193,11 @@ def _identifier(name: str) -> Column:
 def _in_file_order(lines: DataFrame, name: str) -> DataFrame:
     """Number a site's lines from 1 by file name and position, however the reading is divided.
 
-    The pieces that tasks read are cut into runs within the group limit. A line's number is its rank
+    The files are cut into runs within the group limit. A line's number is its rank
     in its run plus the lines of the runs before, so no site is sorted in one task.
     """
     lines = lines.withColumn("_run", F.shiftright("_id", group_limit(lines.sparkSession).bit_length() - 1))
-    run = ["site_id", "_piece", "_run"]
+    run = ["site_id", "_file", "_run"]
     so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*run[1:]))
     offsets = lines.groupBy(*run).count().select(*run, (so_far - F.col("count")).alias("_before"))
     ranked = lines.withColumn("_rank", F.row_number().over(Window.partitionBy(*run).orderBy("_id")))

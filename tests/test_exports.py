@@ -1,6 +1,7 @@
 """Reading the CSV exports. All cells are made up."""
 
 import csv
+import io
 from random import Random
 
 import pytest
@@ -67,6 +68,12 @@ def test_a_site_that_is_no_number_fails_the_job(spark, tmp_path):
         exports.read_shifts(spark, path).collect()
 
 
+def test_a_later_filter_never_meets_the_header(spark, tmp_path):
+    path = write_csv(tmp_path / "shifts.csv", [["shift_seq", "site_id", *SHIFT_HEADER], [1, 7, "Ana", "M", "1", "2"]])
+    sites = spark.range(9).toDF("site_id")
+    assert tuples(exports.read_shifts(spark, path).join(sites, "site_id"), "site_id", "person") == [(7, "Ana")]
+
+
 def test_each_file_has_its_own_column_order(spark, tmp_path):
     write_csv(tmp_path / "site_id=1" / "a.csv", [SHIFT_HEADER, ["Ana", "M", "1", "2"]])
     write_csv(tmp_path / "site_id=1" / "b c.csv", [SHIFT_HEADER[::-1], ["4", "3", "W", "Bo"]], "utf-8-sig")
@@ -135,6 +142,36 @@ def test_rows_and_line_numbers_do_not_depend_on_how_the_reading_is_divided(spark
     assert tuples(exports.read_shifts(session, str(tmp_path)), "site_id", "shift_seq", "person") == expected
 
 
+def test_a_record_of_megabytes_is_read_across_splits(spark, tmp_path):
+    session, people = spark.newSession(), ["before", ('a "long", long note ' * 500 + "\r\n") * 300, "after"]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    path = write_csv(tmp_path / "shifts.csv", [SHIFT_HEADER, *([person, "M", "1", "2"] for person in people)])
+    assert tuples(exports.read_shifts(session, path), "shift_seq", "person") == list(enumerate(people, 1))
+
+
+def test_a_header_is_read_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    path = write_csv(tmp_path / "shifts.csv", [["note\n" * 500, *SHIFT_HEADER], ["", "Ana", "M", "1", "2"]])
+    assert tuples(exports.read_shifts(session, path)) == [(1, exports.DEFAULT_SITE, "Ana", "M", "1", "2")]
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 64])
+def test_stray_quotes_and_mixed_line_ends_are_read_as_by_the_csv_module(spark, tmp_path, limit):
+    session, random, expected = spark.newSession(), Random(0), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set(GROUP_LIMIT_SETTING, limit)
+    # Corrupted text, made up for this test.
+    parts = ["p", "é", " ", "\\", "\uffff", ",", ",", '"', '"', "\n", "\r", "\r\n"]
+    for site, size in enumerate([40, 3000, 6000]):
+        body = "".join(random.choices(parts, k=size)) + "p"
+        (tmp_path / f"site_id={site}").mkdir()
+        (tmp_path / f"site_id={site}" / "sheet.csv").write_bytes(f"person,day,start,end\r{body}".encode())
+        for line, row in enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))), 1):
+            expected.append((line, site, *(cell or None for cell in [*row, "", "", ""][:4])))
+    assert_same_rows(exports.read_shifts(session, str(tmp_path)), expected)
+
+
 def test_many_tasks_read_one_timetable_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")

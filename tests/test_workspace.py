@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from roomsweep.kernels.records import Piece
+from roomsweep.kernels.turns import Cursor
 from roomsweep.session import SelfContained
 from roomsweep.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
 
@@ -37,7 +37,7 @@ def test_scratch_paths_are_new_and_shared(spark):
 
 
 def test_a_broadcast_value_needs_no_package_where_it_is_unpickled(tmp_path):
-    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).places.sum())"
-    packed = pickle.dumps(SelfContained(Piece(0, b"", True, 1, np.arange(5))), pickle.HIGHEST_PROTOCOL)
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer).step.sum())"
+    packed = pickle.dumps(SelfContained(Cursor(np.arange(5))), pickle.HIGHEST_PROTOCOL)
     answer = subprocess.run([sys.executable, "-I", "-c", script], input=packed, cwd=tmp_path, capture_output=True)
     assert answer.stdout.strip() == b"10"
