@@ -44,7 +44,8 @@ class PlanInputs:
     def from_tables(cls, spark: SparkSession, data_dir: str, run_date: date | None = None) -> PlanInputs:
         """The exports as Parquet tables in one folder."""
         names = ("class_bookings", "worker_shifts", "room_listings")
-        return cls(*(read_table(spark, data_dir, name) for name in names), run_date)
+        bookings, shifts, rooms = (read_table(spark, data_dir, name) for name in names)
+        return cls(use_all_cores(bookings), shifts, rooms, run_date)
 
     def spelt(self, spelling: cleaning.Spelling) -> PlanInputs:
         """The same exports, read with other weekday codes or date formats."""
@@ -55,7 +56,7 @@ class PlanInputs:
         return (
             cleaning.clean_shifts(self.shifts, self.run_date, self.spelling),
             cleaning.clean_rooms(self.rooms, spelling=self.spelling),
-            cleaning.clean_bookings(use_all_cores(self.bookings), spelling=self.spelling),
+            cleaning.clean_bookings(self.bookings, spelling=self.spelling),
         )
 
 

@@ -1,18 +1,34 @@
 """Reading CSV files in parallel, with their columns bound by header name and their cells unchanged.
 
 Spark's own reader gives a file with quoted line breaks to a single task, rewrites those breaks, and binds
-all files by one header. So the files are read as splittable lines, which running totals group into records.
+all files by one header. So the files are read as splittable lines.
+
+A task cannot know whether its split begins inside quotes. A first scan therefore reduces each split to one
+summary for both cases: how it ends, and how many records begin in it. Running totals over these few rows give
+every split its true start and its place in the file. With those, a line that is a whole record is cut, filtered
+and pruned where it is read. Only the records that span lines are shuffled, and no text is stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roomsweep.functions.csv_syntax import (
+    before_return,
+    opens_quotes,
+    split_at_returns,
+    stays_in_quotes,
+    unquoted,
+    written_cells,
+)
+from roomsweep.functions.literals import literal_array
 from roomsweep.functions.text import strip_text
-from roomsweep.operators.skew import LargeGroups, broadcast_if_small, find_large_groups, running_total, spread_by
+from roomsweep.kernels import quotes
+from roomsweep.operators.skew import find_large_groups, group_limit, running_total
 from roomsweep.workspace import materialize
 
 # CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
@@ -24,14 +40,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A quote opens a cell only as its first character, and is plain text anywhere else outside quotes.
-# All repeats are possessive, so that a cell of any length is matched without recursion.
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
-_ENDS_FRESH_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
-_ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_CLOSED_CELL})*+\z'
-_NEXT_CELL = rf',((?:"{_IN_QUOTES})?+[^,]*+)'
-_QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"?(.*+)'
+# A summary has some 150 bytes, and so many splits of 128 MB hold 128 TB. More are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 def normalize_headers(cells: DataFrame) -> DataFrame:
@@ -39,101 +51,195 @@ def normalize_headers(cells: DataFrame) -> DataFrame:
     return cells.toDF(*(title.strip().lower() for title in cells.columns))
 
 
-def read_columns(spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool) -> tuple[DataFrame, set[str]]:
-    """The text under each title, by the names in ``titles``; and the names that some file lacks.
+class CsvFiles:
+    """A file or a folder of files, each with a header of its own. Making this object scans them once.
 
-    ``path`` is a file or a folder of files, each with a header of its own, which ``tidy`` strips and puts in
-    lower case. Folders named ``<title>=<text>`` count as columns too. ``has_<name>`` tells whether a row's
-    file has that column. ``_file`` and ``_id`` put the rows in order of file name and position.
+    ``titles`` gives the header of each wanted column by its name, and ``tidy`` strips the headers in the files and
+    puts them in lower case. Folders named ``<title>=<text>`` count as columns too. Lines end in LF, CR LF or CR,
+    and empty ones are skipped. A record may span any number of splits, and a quote that is never closed runs to
+    the end of its file.
 
-    The records are put together now and kept in the shared folder. One may span any number of splits.
+    Attributes:
+        in_folders: the names whose text comes from folders.
+        found: the names that some file has.
+        lacking: the names that some file lacks. Files without any record count only if there are no others.
     """
-    text = spark.read.text(path, lineSep="\n")
-    in_folders = [name for name, title in titles.items() if title in text.columns[1:]]
-    in_files = [name for name in titles if name not in in_folders]
-    lines = _lines(text, [F.col(titles[name]).cast("string").alias(name) for name in in_folders])
-    by_name = lines.groupBy("_path", *in_folders).count().coalesce(1).sortWithinPartitions("_path")
-    files = materialize(by_name.withColumn("_file", F.monotonically_increasing_id()))
-    file_count = files.count()
-    lines = lines.drop(*in_folders).join(broadcast_if_small(files.select("_path", "_file"), file_count), "_path")
-    records = materialize(_records(lines.drop("_path"), find_large_groups(files, ["_file"], F.sum("count"))))
-
-    headers = _headers(records, {name: titles[name] for name in in_files}, tidy)
-    headers = materialize(headers.join(broadcast_if_small(files.select("_file", *in_folders), file_count), "_file"))
-    places = {name: F.col("_places")[name] for name in in_files}
-    in_all = headers.coalesce(1).agg(*(F.bool_and(place >= 0) for place in places.values())).first()
-    lacking = {name for name, found in zip(in_files, in_all) if not found} if file_count or text.inputFiles() else set()
-    row = F.struct(
-        "_file",
-        (F.col("_record") - F.col("_header") - 1).alias("_id"),
-        *(_unquoted(F.get("_cells", place)).alias(name) for name, place in places.items()),
-        *((place >= 0).alias(f"has_{name}") for name, place in places.items()),
-        *in_folders,
-    )
-    # Later filters cannot be pushed below a generator, where they would meet the header and cut each record again.
-    cells = (
-        records.join(broadcast_if_small(headers, file_count), "_file")
-        .withColumn("_cells", _cells(F.col("_text")))
-        .select(F.inline(F.when(F.col("_record") > F.col("_header"), F.array(row))))
+
+    def __init__(self, spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool) -> None:
+        text = _with_fixed_splits(spark).read.text(path, lineSep="\n")
+        self.in_folders = [name for name, title in titles.items() if title in text.columns[1:]]
+        self._titles = {name: title for name, title in titles.items() if name not in self.in_folders}
+        self._lines = _lines(spark, text, [f"string(`{titles[name]}`) AS `{name}`" for name in self.in_folders])
+
+        places = _places(tuple(self._titles.values()), tidy)
+        summaries = _summaries(self._lines, self.in_folders).withColumn("_header", places)
+        self._splits = materialize(_placed_splits(summaries))
+        self._facts = self._survey()
+        if self._facts.cut_header:
+            headers = self._records(self._splits, []).where("_record = 1").select("_file", places.alias("_places"))
+            self._splits = materialize(self._splits.drop("_places").join(headers, "_file", "left"))
+            self._facts = self._survey()
+
+        self.found = {*self.in_folders, *(name for name, found in zip(self._titles, self._facts.in_any) if found)}
+        self.lacking = {name for name, found in zip(self._titles, self._facts.in_all) if not found}
+        if not self._facts.splits and not text.inputFiles():
+            self.lacking = set()
+
+    def rows(self, numbered_within: Sequence[str] | None = None) -> DataFrame:
+        """The text under each title, and as ``has_<name>`` whether the row's file has that column.
+
+        With ``numbered_within``, some of ``in_folders`` or none, ``_number`` counts the rows that agree in these
+        from 1, by file name and position.
+        """
+        splits, shared, number = self._splits, ["_places", *self.in_folders], []
+        if numbered_within is not None:
+            splits, shared = self._with_offsets(numbered_within), [*shared, "_offset"]
+            number = [(F.col("_offset") + F.col("_record")).alias("_number")]
+        # Later filters cannot be pushed below a generator, where they would meet the header and cut each record again.
+        cells = F.explode(F.when(F.col("_record") > 1, F.array(written_cells(F.col("_text")))))
+        return (
+            self._records(splits, shared)
+            .withColumn("_cells", cells)
+            .select(
+                *_bound_cells(tuple(self._titles)),
+                *self.in_folders,
+                *(F.lit(True).alias(f"has_{name}") for name in self.in_folders),
+                *number,
+            )
+        )
+
+    def _survey(self) -> Row:
+        present = [f"_places[{at}] >= 0" for at in range(len(self._titles))]
+        return self._splits.selectExpr(
+            "count(*) AS splits",
+            "bool_or(_has_pieces) AS has_pieces",
+            "bool_or(_start > 0 AND _before <= int(_inside)) AS cut_header",
+            f"array({', '.join(f'bool_or({test})' for test in present)}) AS in_any",
+            f"array({', '.join(f'bool_and({test})' for test in present)}) AS in_all",
+        ).first()
+
+    def _records(self, splits: DataFrame, shared: Sequence[str]) -> DataFrame:
+        """Each record's ``_text``, its number ``_record`` in its ``_file``, and what that file's splits share."""
+        splits, key = splits.select("_split", "_file", "_inside", "_before", *shared), ["_file", "_record", *shared]
+        lines = (
+            self._lines.drop(*self.in_folders)
+            .join(F.broadcast(splits) if self._facts.splits <= MAX_BROADCAST_SPLITS else splits, "_split")
+            .selectExpr("*", f"{_decoded('if(_inside, _states.inside, _states.outside)')} AS _state")
+            .selectExpr("*", "_before + _state.records AS _record")
+        )
+        whole = lines.where("_state.whole").select(*key, before_return(F.col("_text")).alias("_text"))
+        if not self._facts.has_pieces:
+            return whole
+        return whole.union(lines.where("_state.piece").groupBy(*key).agg(_joined("true").alias("_text")))
+
+    def _with_offsets(self, within: Sequence[str]) -> DataFrame:
+        """The splits with the ``_offset`` between a record's number in its file and its number ``within``."""
+        splits = self._splits.withColumn("_sheet", F.struct(F.lit(0), *within))
+        crowded = self._facts.splits > group_limit(splits.sparkSession)
+        large = find_large_groups(splits, ["_sheet"]) if crowded else None
+        rows = F.expr("greatest(_after, 1) - greatest(_before, 1)")
+        counted = running_total(splits, ["_sheet"], ["_path", "_start"], rows, "_offset", large)
+        return counted.withColumn("_offset", F.col("_offset") - F.col("_after"))
+
+
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A session in which every scan divides the files alike, even if settings change or executors are lost."""
+    fixed = spark.newSession()
+    settings = {_FEWEST_SPLITS: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in settings.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed
+
+
+def _lines(spark: SparkSession, text: DataFrame, folder_values: list[str]) -> DataFrame:
+    """Each line's ``_text``, its ``_split`` and its ``_states``. ``_start`` and ``_line`` order those of a file."""
+    origin = "_metadata.file_path AS _path", "_metadata.file_block_start AS _start"
+    # A union belongs to the session of its first side, here an empty one.
+    text = spark.range(1).where("false").select().unionByName(text.selectExpr("value", *origin, *folder_values), True)
+    parts, flags, states = _line_columns()
+    return (
+        text.select("*", parts)
+        .selectExpr("*", "xxhash64(_path, _start) AS _split", "monotonically_increasing_id() AS _line")
+        .withColumn("_flags", flags)
+        .withColumn("_states", states)
     )
-    return cells.withColumns({f"has_{name}": F.lit(True) for name in in_folders}), lacking
 
 
-def _lines(text: DataFrame, folder_values: list[Column]) -> DataFrame:
-    """Each line with its end, be that LF, CR LF or CR. ``_split``, ``_row`` and ``_part`` order those of a file."""
-    ended = F.concat("value", F.lit("\n"))
-    parts = F.when(F.col("value").contains("\r"), F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))
-    origin = F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split")
-    rows = text.select(*origin, F.monotonically_increasing_id().alias("_row"), "value", *folder_values)
-    return rows.select("*", F.posexplode(parts).alias("_part", "_text")).drop("value")
+def _summaries(lines: DataFrame, in_folders: Sequence[str]) -> DataFrame:
+    """One row per split: the ``_states`` of its last line and, if it is a file's first, the header's ``_text``."""
+    in_header = "_start = 0 AND _state.records = 1 AND (_state.whole OR _state.piece)"
+    return (
+        lines.selectExpr("*", f"{_decoded('_states.outside')} AS _state")
+        .where(f"_states.last OR _state.open OR {in_header}")
+        .groupBy("_path", "_start", "_split", *in_folders)
+        .agg(
+            F.expr("max_by(_states, _line) AS _states"),
+            F.expr("bool_or(_state.open) AS _has_pieces"),
+            F.nullif(_joined(in_header), F.lit("")).alias("_text"),
+        )
+    )
 
 
-def _records(lines: DataFrame, large: LargeGroups | None) -> DataFrame:
-    """The ``_text`` of each record that is not blank, without its line end, and its rising number ``_record``.
+def _placed_splits(summaries: DataFrame) -> DataFrame:
+    """Whether each split begins ``_inside`` quotes, and how many records have begun ``_before`` and ``_after`` it.
 
-    A line that ends in the same state whether it begins inside quotes or not starts a new stretch. Every other
-    line keeps the state or flips it, so within a stretch the state is the parity of the lines that open quotes.
-    A quote that is never closed runs to the end of its file.
+    A split that ends alike however it begins settles the state. From there on, each that opens quotes flips it.
     """
-    order, text = ["_split", "_row", "_part"], F.col("_text")
-    quoted = text.contains('"')
-    lines = lines.withColumn("_opens", quoted & ~text.rlike(_ENDS_FRESH_RECORD))
-    lines = lines.withColumn("_settles", quoted & (F.col("_opens") != text.rlike(_ENDS_OPEN_RECORD)))
-    lines = running_total(lines, ["_file"], order, F.col("_settles").cast("int"), "_stretch", large)
-    lines = running_total(lines, ["_file", "_stretch"], order, F.col("_opens").cast("int"), "_flips", large)
-    ends = F.col("_flips") % 2 == 0
-    lines = running_total(lines, ["_file"], order, ends.cast("int"), "_ended", large).select(
-        "_file",
-        (F.col("_ended") - ends.cast("int")).alias("_record"),
-        F.struct(*order, F.when(ends, F.rtrim(text, F.lit("\r\n"))).otherwise(text).alias("text")).alias("_line"),
+    in_file = "OVER (PARTITION BY _path ORDER BY _start)"
+    opens, stays = (f"int({_decoded(f'_states.{start}')}.open)" for start in ("outside", "inside"))
+    records = f"{_decoded('if(_inside, _states.inside, _states.outside)')}.records"
+    return (
+        summaries.selectExpr("*", f"sum({opens}) {in_file} AS _flips", f"first(_header) {in_file} AS _places")
+        .selectExpr("*", f"(_flips - max(if({opens} = {stays}, _flips - {opens}, 0)) {in_file}) % 2 = 1 AS _open")
+        .selectExpr("*", f"lag(_open, 1, false) {in_file} AS _inside")
+        .selectExpr("*", f"sum({records}) {in_file} AS _after")
+        .selectExpr("*", f"_after - {records} AS _before", "xxhash64(_path) AS _file")
+        .drop("_states", "_text", "_header", "_flips", "_open")
     )
-    key = ["_file", "_record"]
+
+
+def _decoded(state: str) -> str:
+    """SQL for the bits of a line's state as a struct."""
+    return f"""named_struct(
+        'open', {state} & {quotes.OPEN} > 0,
+        'whole', {state} & {quotes.WHOLE} > 0,
+        'piece', {state} & {quotes.PIECE} > 0,
+        'records', shiftright({state}, {quotes.STATE_BITS}))"""
+
+
+@cache
+def _line_columns() -> tuple[Column, Column, Column]:
+    line = F.col("_text")
+    tests = {quotes.OPENS: opens_quotes(line), quotes.STAYS: stays_in_quotes(line), quotes.EMPTY: line.isin("", "\r")}
     return (
-        spread_by(lines, key)
-        .groupBy(*key)
-        .agg(F.array_join(F.sort_array(F.collect_list("_line"))["text"], "").alias("_text"))
-        .where(text != "")
-        .withColumn("_text", F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).otherwise(text))
+        F.posexplode(split_at_returns(F.col("value"))).alias("_part", "_text"),
+        sum(test.cast("int") * flag for flag, test in tests.items()).cast("tinyint"),
+        F.arrow_udf(quotes.follow_quotes, quotes.STATES_TYPE).asNondeterministic()("_split", "_flags"),
     )
 
 
-def _headers(records: DataFrame, titles: Mapping[str, str], tidy: bool) -> DataFrame:
-    """Per file, the number of its ``_header`` record and the ``_places`` of the titles in it, -1 if lacking."""
+@cache
+def _joined(condition: str) -> Column:
+    """An aggregate: the lines of a record that meet the ``condition``, in order, with all line ends but the last."""
+    text = F.when(F.col("_state.open"), F.col("_text")).otherwise(before_return(F.col("_text")))
+    # Each line brings the LF before it. No record begins with one, so that of the first line can be cut off.
+    line = F.struct("_start", "_line", F.concat(F.expr(r"if(_part = 0, '\n', '')"), text).alias("text"))
+    lines = F.sort_array(F.collect_list(F.when(F.expr(condition), line)))
+    return F.ltrim(F.array_join(lines["text"], ""), F.lit("\n"))
 
-    def title(cell: Column) -> Column:
-        return F.lower(strip_text(_unquoted(cell))) if tidy else _unquoted(cell)
 
-    header = F.transform(_cells(F.min_by("_text", "_record")), title)
-    places = ((F.array_position("_titles", wanted) - 1).cast("int").alias(name) for name, wanted in titles.items())
-    firsts = records.groupBy("_file").agg(F.min("_record").alias("_header"), header.alias("_titles"))
-    return firsts.select("_file", "_header", F.struct(*places).alias("_places"))
+@cache
+def _places(titles: tuple[str, ...], tidy: bool) -> Column:
+    """The place of each title in the header ``_text``, -1 if it is lacking."""
 
+    def title(cell: Column) -> Column:
+        return F.lower(strip_text(unquoted(cell))) if tidy else unquoted(cell)
 
-def _cells(record: Column) -> Column:
-    """A record's cells as written, cut by the same rule of quotes that found its end. ``from_csv`` has another."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL), 1)
+    header = F.transform(written_cells(F.col("_text")), title)
+    return F.transform(literal_array(titles), lambda wanted: (F.array_position(header, wanted) - 1).cast("int"))
 
 
-def _unquoted(cell: Column) -> Column:
-    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
-    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+@cache
+def _bound_cells(names: tuple[str, ...]) -> Sequence[Column]:
+    texts = (unquoted(F.expr(f"get(_cells, _places[{at}])")).alias(name) for at, name in enumerate(names))
+    return *texts, *(F.expr(f"_places[{at}] >= 0").alias(f"has_{name}") for at, name in enumerate(names))

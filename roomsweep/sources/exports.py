@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import group_limit, lookup_join
 from roomsweep.session import side_by_side
-from roomsweep.sources.csv_files import CSV_DIALECT, read_columns
+from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
 from roomsweep.workspace import materialize
 
 DEFAULT_SITE = 0
@@ -117,36 +117,36 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     """Load an export without loss. Missing cells become null; all other text stays as it is.
 
     Each file is bound by its own header, and many tasks read a large one. Whether lines bring their own ids
-    is decided site by site.
+    is decided site by site. The rows are read when they are used, so a later filter or choice of columns
+    acts before anything is shuffled or stored.
 
     Raises:
         ValueError: if a required column is lacking, or if only some files of a site have ids.
     """
     key = layout.id_column
-    scan, lacking = read_columns(spark, path, {key: key, "site_id": "site_id", **layout.headers}, layout.tidy_headers)
-    refused = [repr(title) for name, title in layout.required.items() if name in lacking]
+    files = CsvFiles(spark, path, {key: key, "site_id": "site_id", **layout.headers}, layout.tidy_headers)
+    refused = [repr(title) for name, title in layout.required.items() if name in files.lacking]
     if refused:
         raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")
 
     def cell(name: str, value: Column, absent: str | int | None) -> Column:
-        return F.when(F.col(f"has_{name}"), value).otherwise(absent).alias(name)
+        return (F.when(F.col(f"has_{name}"), value).otherwise(absent) if name in files.lacking else value).alias(name)
 
     columns = [cell(key, _identifier(key), None), cell("site_id", _identifier("site_id"), DEFAULT_SITE)]
     columns += [cell(name, null_if_missing(F.col(name)), layout.absent) for name in layout.headers]
-    if key not in lacking:
-        return scan.select(*columns)
-
-    lines = materialize(scan.select(*columns, "_file", "_id"))
-    has_id = F.col(key).isNotNull()
-    mixed = lines.groupBy("site_id").agg((F.bool_or(has_id) != F.bool_and(has_id)).alias("mixed")).where("mixed")
-    if site := mixed.first():
-        raise ValueError(f"In the export {path}, only some files of site {site.site_id} have the column {key!r}")
-    unnumbered = lines.where(~has_id)
-    if layout.hand_made:
-        numbered = _in_file_order(unnumbered, key)
-    else:
-        numbered = unnumbered.withColumn(key, F.shiftleft("_file", 36) + F.col("_id"))
-    return lines.where(has_id).unionByName(numbered.select(*lines.columns)).drop("_file", "_id")
+    if key not in files.lacking:
+        return files.rows().select(*columns)
+
+    by_folder = "site_id" in files.in_folders
+    lines = files.rows(["site_id"] if layout.hand_made and by_folder else []).select(*columns, "_number")
+    if key in files.found:
+        has_id = F.col(key).isNotNull()
+        mixed = lines.groupBy("site_id").agg((F.bool_or(has_id) != F.bool_and(has_id)).alias("mixed")).where("mixed")
+        if site := mixed.first():
+            raise ValueError(f"In the export {path}, only some files of site {site.site_id} have the column {key!r}")
+    if layout.hand_made and "site_id" in files.found and not by_folder:
+        lines = _renumbered_by_site(materialize(lines))
+    return lines.withColumn(key, F.coalesce(key, "_number")).drop("_number")
 
 
 def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
@@ -190,15 +190,16 @@ def _identifier(name: str) -> Column:
     return F.coalesce(F.col(name).try_cast("long"), F.raise_error(complaint))
 
 
-def _in_file_order(lines: DataFrame, name: str) -> DataFrame:
-    """Number a site's lines from 1 by file name and position, however the reading is divided.
+def _renumbered_by_site(lines: DataFrame) -> DataFrame:
+    """Count ``_number`` from 1 at each site, for sheets in which the lines of several sites are mixed.
 
-    The files are cut into runs within the group limit. A line's number is its rank
+    The lines are cut into runs within the group limit. A line's number is its rank
     in its run plus the lines of the runs before, so no site is sorted in one task.
     """
-    lines = lines.withColumn("_run", F.shiftright("_id", group_limit(lines.sparkSession).bit_length() - 1))
-    run = ["site_id", "_file", "_run"]
-    so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy(*run[1:]))
+    lines = lines.withColumn("_run", F.shiftright("_number", group_limit(lines.sparkSession).bit_length() - 1))
+    run = ["site_id", "_run"]
+    so_far = F.sum("count").over(Window.partitionBy("site_id").orderBy("_run"))
     offsets = lines.groupBy(*run).count().select(*run, (so_far - F.col("count")).alias("_before"))
-    ranked = lines.withColumn("_rank", F.row_number().over(Window.partitionBy(*run).orderBy("_id")))
-    return lookup_join(ranked, offsets, run).withColumn(name, F.col("_before") + F.col("_rank"))
+    ranked = lines.withColumn("_number", F.row_number().over(Window.partitionBy(*run).orderBy("_number")))
+    numbered = lookup_join(ranked, offsets, run).withColumn("_number", F.col("_before") + F.col("_number"))
+    return numbered.select(*lines.drop("_run").columns)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roomsweep.sources.tables import SCHEMAS
 from roomsweep.statements import Catalog
+from roomsweep.workspace import shared_folder
 
 STATEMENTS = Catalog()
 
@@ -79,6 +81,24 @@ def sheet(folder: Path) -> list[list[str]]:
     return lines
 
 
+@contextmanager
+def working_bytes(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that afterwards tells how much a local session has shuffled and checkpointed meanwhile."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [*blocks.localDirsString(), shared_folder(spark).removeprefix("file:")]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("*") if file.is_file()):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before, after = sizes(), {}
+    yield lambda: sum(size for file, size in after.items() if file not in before)
+    after |= sizes()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> list[tuple]:
         return [(v is None, round(v, 4) if isinstance(v, float) else v) for v in row]

@@ -9,11 +9,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from roomsweep.functions.text import MISSING_MARKERS
+from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.skew import GROUP_LIMIT_SETTING
 from roomsweep.sources import exports
 from roomsweep.sources.csv_files import normalize_headers
 from roomsweep.sources.sheets import conform_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, working_bytes
 
 SHIFT_HEADER = ["person", "day", "start", "end"]
 
@@ -190,6 +191,57 @@ def test_line_order_holds_across_files_with_different_headers(spark, tmp_path):
     assert tuples(exports.read_shifts(session, str(tmp_path)), "shift_seq", "person") == list(enumerate(names, 1))
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 16])
+def test_the_lines_of_several_sites_in_one_sheet_are_numbered_by_site(spark, tmp_path, limit):
+    session, sites = spark.newSession(), Random(1).choices([1, 1, 2, 3], k=300)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set(GROUP_LIMIT_SETTING, limit)
+    lines = [[site, f"p\n{at}", "", "", ""] for at, site in enumerate(sites)]
+    write_csv(tmp_path / "a.csv", [["site_id", *SHIFT_HEADER], *lines[:200]])
+    write_csv(tmp_path / "b.csv", [["site_id", *SHIFT_HEADER], *lines[200:]])
+    expected = [(site, sites[: at + 1].count(site), f"p\n{at}") for at, site in enumerate(sites)]
+    assert tuples(exports.read_shifts(session, str(tmp_path)), "site_id", "shift_seq", "person") == sorted(expected)
+
+
+def test_rows_survive_a_change_in_how_files_are_divided(spark, tmp_path):
+    session, people = spark.newSession(), [f"p\n{at}" for at in range(400)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    path = write_csv(tmp_path / "shifts.csv", [SHIFT_HEADER, *([person, "M", "1", "2"] for person in people)])
+    shifts = exports.read_shifts(session, path)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    assert shifts.sparkSession is session and shifts._jdf.sparkSession().equals(session._jsparkSession)
+    assert tuples(shifts, "shift_seq", "person") == list(enumerate(people, 1))
+
+
+def test_a_header_is_found_behind_whole_splits_of_empty_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    write_csv(tmp_path / "a.csv", [[]] * 900 + [SHIFT_HEADER, [], ["Ana", "M", "1", "2"]])
+    write_csv(tmp_path / "b.csv", [[]] * 900)
+    write_csv(tmp_path / "c.csv", [SHIFT_HEADER, ["Bo", "M", "1", "2"]])
+    assert tuples(exports.read_shifts(session, str(tmp_path)), "shift_seq", "person") == [(1, "Ana"), (2, "Bo")]
+
+
+def test_only_records_that_span_lines_are_shuffled_and_no_text_is_stored(spark, tmp_path):
+    session, random = spark.newSession(), Random(2)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    titles = [random.randbytes(500).hex() + ("\nmore" if at % 200 == 0 else ", more") for at in range(4000)]
+    lines = ([at, ["Confirmed", "Cancelled"][at % 2], *"123456", title] for at, title in enumerate(titles))
+    path = write_csv(tmp_path / "all.csv", [["booking_id", *exports.BOOKINGS.headers.values()], *lines])
+    with working_bytes(spark) as written:
+        assert tuples(exports.read_bookings(session, path), "booking_id", "event_title") == list(enumerate(titles))
+    assert written() < sum(map(len, titles)) / 50
+
+
+def test_cleaning_neither_reads_unused_cells_nor_parses_cancelled_rows(spark, tmp_path):
+    header = ["booking_id", *exports.BOOKINGS.headers.values()]
+    lines = [header, [1, "Confirmed", *"1234567"], ["no number", "Cancelled", *"1234567"]]
+    cleaned = clean_bookings(exports.read_bookings(spark, write_csv(tmp_path / "all.csv", lines)))
+    assert tuples(cleaned, "booking_id", "room") == [(1, "5")]
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "event_title" not in plan and "Exchange hashpartitioning" not in plan and "RoundRobin" not in plan
+
+
 def test_load_report_counts_cells_and_code_points(spark, tmp_path):
     path = write_csv(tmp_path / "shifts.csv", [SHIFT_HEADER, ["\U0001d400é", "NA", "", ""], [" NA", "", "", ""]])
     report = exports.load_report(spark, {"worker_shifts": path})
