@@ -93,6 +93,21 @@ def flat_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy())
 
 
+def padded_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of lists of numbers as rows of ``width``, with zeros behind the shorter ones."""
+    values, offsets = flat_lists(column)
+    if (np.diff(offsets) == width).all():
+        return values.reshape(len(column), width)
+    matrix = np.zeros((len(column), width), values.dtype)
+    matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrix
+
+
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of these ``rows``, which may repeat."""
+    return flat_lists(pa.LargeListArray.from_arrays(offsets, values).take(rows))
+
+
 def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each row's values."""
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]

@@ -7,6 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsweep.llm.alignment import Aligner, link_statistics
+from roomsweep.llm.bpe import ByteLevelCodec, decode_ids, encode_texts
+from roomsweep.llm.frames import settle
 from roomsweep.llm.languages import identify_languages, train_language_model
 from roomsweep.llm.mixing import Mix, count_copies, cyclic_weights
 from roomsweep.llm.ngram_model import train_ngram_model
@@ -17,6 +20,8 @@ from roomsweep.llm.scoring import score_texts
 from roomsweep.llm.search import quantise, top_k_inner_products
 from roomsweep.llm.simhash import near_duplicate_groups
 from roomsweep.llm.toxicity import score_toxicity, train_toxicity_model
+from roomsweep.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
+from roomsweep.operators.cleaning import with_parsed
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -25,6 +30,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 TRAINING_MIX = Mix(cyclic_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
 
 
@@ -33,9 +40,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The training tokenizer's file, in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The file of the tokenizer that training sequences are packed with."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +105,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the highest quantised inner product, for every fiftieth id."""
-    vector = quantise(F.col("embedding"), 256).alias("vector")
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    vectors = _quantised_embeddings(spark, data_dir)
     return top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
@@ -106,6 +117,54 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Each quantised embedding's coordinate on each leading component. The fit sees each distinct vector once."""
+    vectors = _quantised_embeddings(spark, data_dir).where(F.col("vector").isNotNull())
+    distinct = settle(vectors.select("vector").distinct())
+    model = fit_whitening(distinct, components)
+    measured = whiten(vectors, model).withColumn("deviation", scaled_deviation(F.col("vector"), model.centre))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many byte-level tokens each document has, with digests of their ids and of the text that they decode to."""
+    codec = ByteLevelCodec.from_file(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    return decode_ids(encode_texts(read_corpus_table(spark, data_dir, "documents"), codec), codec).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of each document line up, and how usual their links are."""
+    aligner = Aligner.from_files(*(tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    sizes = {
+        "doc_id": F.col("doc_id"),
+        "n_a": F.size("a_ids").cast("bigint"),
+        "n_b": F.size("b_ids").cast("bigint"),
+        "n_groups": F.col("n_groups"),
+        "n_links": F.col("n_links"),
+    }
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = link_statistics(read_corpus_table(spark, data_dir, "documents"), aligner, sizes | {"groups_sha256": digest})
+    return rows.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def _quantised_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return with_parsed(embeddings, vector=quantise(F.col("embedding"), 256)).select("vec_id", "vector")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of the id, written as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

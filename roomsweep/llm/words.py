@@ -69,7 +69,12 @@ def per_text(measure: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]],
     return F.arrow_udf(measure_batch, fields)(text)
 
 
-def _slices(texts: pa.Array, size: int) -> list[slice]:
-    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    bounds = [*np.flatnonzero(changes(starts // size)).tolist(), len(texts)]
+def sized_slices(lengths: pa.Array, size: int) -> list[slice]:
+    """Consecutive rows whose ``lengths`` add up to about ``size``. Null is 0."""
+    starts = offsets_of(lengths.fill_null(0).to_numpy())[:-1]
+    bounds = [*np.flatnonzero(changes(starts // size)).tolist(), len(lengths)]
     return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
+
+
+def _slices(texts: pa.Array, size: int) -> list[slice]:
+    return sized_slices(pc.binary_length(texts), size)
