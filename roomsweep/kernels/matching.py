@@ -7,6 +7,7 @@ thousands of rooms single operations.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from copy import copy
 from functools import cache
 
 import numpy as np
@@ -28,6 +29,23 @@ class Matching:
         """How many more rooms the shift has time for."""
         return self.capacity[shift] - self.holds[shift].bit_count()
 
+    def replaced(self, shift: int, capacity: int, offered: int) -> Matching:
+        """The maximum matching with another shift in the place of this one, which starts from the present seats."""
+        other = copy(self)
+        other.capacity, other.offered, other.holds = list(self.capacity), list(self.offered), list(self.holds)
+        other.capacity[shift], other.offered[shift], other.holds[shift] = capacity, offered, 0
+        other.covered ^= self.holds[shift]
+        other._fill()
+        return other
+
+    def loose_rooms(self) -> int:
+        """The rooms that a newcomer can gain from: the uncovered, and those whose shift could take a loose one."""
+        loose, waiting = ~self.covered, range(len(self.holds))
+        while reached := [shift for shift in waiting if self.offered[shift] & loose]:
+            waiting = [shift for shift in waiting if not self.offered[shift] & loose]
+            loose |= sum(self.holds[shift] for shift in reached)
+        return loose
+
     def _fill(self) -> None:
         """Pass rooms along shortest augmenting paths until there is none, which proves the maximum."""
         while (layers := self._layers()) and any(map(self.spare, layers[-1])):

@@ -1,98 +1,115 @@
-"""Moving shifts between the zones of a site until their time matches the zones' urgent work.
+"""Moving and swapping shifts between the zones of a site until no such exchange covers more rooms.
 
-A zone can cover the smaller of its ``demand`` and the ``capacity`` of its shifts. An *exchange* sends one shift
-from a zone with a surplus to one with a deficit, alone or in return for a shorter one. Choosing the best
-zones is NP-hard, so exchanges are made until none gains, which is a local optimum of the whole site.
+Choosing the best zones is NP-hard, so the result is a local optimum of the whole site. Every exchange is valued
+by the matchings of its two zones, which know the rooms that classes hold.
 
-For two given capacities, an exchange gains the more the larger the surplus and the deficit are. So zones are
-ranked per capacity and paired rank by rank: if the first pair gains nothing, no pair does.
+A site's zones lie in *blocks* of a bounded size, and most sites are one block. First each block makes all
+exchanges among its own zones. Then each states what it would gain or lose by giving a shift of one kind for one
+of another. These *offers* are ranked, and joined rank by rank to those for the opposite exchange: if the first
+pair gains nothing, no pair does. Blocks that are best for each other meet in a task, and so on until no offers
+gain. Zones are never paired with all others, and the calendar bounds the kinds of shifts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsweep.kernels.exchanges import KIND, PLACE, best_offers, best_zones
 from roomsweep.operators.selection import SHIFT_KEY, ZONE_KEY
-from roomsweep.operators.skew import LargeGroups, large_sites, number_rows, running_total
+from roomsweep.operators.skew import LargeGroups, cogrouped, large_sites, number_rows, running_total, tiled_join
 from roomsweep.workspace import materialize
 
+BLOCK_ROWS = 50_000
 
-def exchange_shifts(shifts: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ``shifts`` (key, ``zone``, ``capacity``) in better ones of the ``zones``, which have a ``demand``.
+# A task weighs every kind of shift for every zone, so both count as more rows than a room or a busy span.
+_SHIFT_ROWS, _ZONE_ROWS = 20, 200
+_BLOCK = ["site_id", "block"]
+_BID = ["site_id", "lower", "higher", "rank"]
+_KIND_TYPE = f"struct<{', '.join(f'{name}: bigint' for name in KIND)}>"
+_OFFER_SCHEMA = f"site_id bigint, block bigint, leaving {_KIND_TYPE}, coming {_KIND_TYPE}, change bigint"
 
-    Of a zone's shifts, those leave first that have ``proven`` to get the fewest urgent rooms there.
-    Every step gains at least one room at each site that can still gain, so the steps come to an end.
+
+def exchange_shifts(shifts: DataFrame, rooms: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The key of each shift, with a ``zone`` from which no move or swap covers more urgent rooms, or more of all.
+
+    ``shifts`` are spans with a ``capacity`` and the ``zone`` to start from. ``rooms`` has each name once, with its
+    ``zone``, ``busy`` and ``is_urgent``. Both are read several times. A task gets at most about four times
+    ``block_rows``. A zone that is larger by itself is weighed as several, over which its rooms are dealt evenly.
     """
-    shifts = materialize(shifts.select(*SHIFT_KEY, "zone", "capacity", "proven"))
-    large = large_sites(zones.select("site_id").union(shifts.select("site_id")))
-    shifts = _moved(shifts, _deal_spare_shifts(shifts, zones, large))
-    while not (moves := materialize(_moves(_offers(shifts, zones, large)))).isEmpty():
-        shifts = _moved(shifts, moves)
-    return shifts
+    sizes = materialize(_zone_sizes(shifts, rooms, block_rows))
+    large = large_sites(sizes)
+    places = materialize(_places(sizes, block_rows, large))
+    rooms = _placed(rooms, "room", sizes, places).select(*_BLOCK, *PLACE, "busy", "is_urgent")
+    kind = (F.col(name).cast("bigint") for name in KIND)
+    shifts = _placed(shifts, "shift_seq", sizes, places).select(*_BLOCK, *PLACE, "shift_seq", *kind)
+    shifts = materialize(_met(shifts, rooms, _BLOCK))
+
+    blocks = places.select(*_BLOCK).distinct()
+    blocks = materialize(blocks.join(blocks.where(F.col("block") > 0), "site_id", "semi"))
+    while not blocks.isEmpty():
+        meetings = materialize(_meetings(_offers(shifts, rooms, blocks), large))
+        met = _met(shifts.join(meetings, _BLOCK), rooms.join(meetings, _BLOCK), ["site_id", "meeting"])
+        shifts = materialize(shifts.join(meetings, _BLOCK, "anti").unionByName(met.drop("meeting")).hint("rebalance"))
+        blocks = materialize(blocks.join(meetings, "site_id", "semi"))
+    return shifts.select(*SHIFT_KEY, "zone")
+
+
+def _zone_sizes(shifts: DataFrame, rooms: DataFrame, block_rows: int) -> DataFrame:
+    """Each zone with its number of ``parts``, and the ``rows`` that each of them counts as."""
+    weights = rooms.select(*ZONE_KEY, (1 + F.size("busy")).alias("rows"))
+    parts = F.ceil(F.sum("rows") / block_rows)
+    return (
+        weights.union(shifts.select(*ZONE_KEY, F.lit(_SHIFT_ROWS)))
+        .groupBy(*ZONE_KEY)
+        .agg(parts.alias("parts"), (F.ceil(F.sum("rows") / parts) + _ZONE_ROWS).alias("rows"))
+    )
 
 
-def _moved(shifts: DataFrame, moves: DataFrame) -> DataFrame:
-    changes = {"zone": F.coalesce("target", "zone"), "proven": F.nvl2("target", F.lit(0), "proven")}
-    return materialize(shifts.join(moves, SHIFT_KEY, "left").withColumns(changes).drop("target"))
+def _places(sizes: DataFrame, block_rows: int, large: LargeGroups | None) -> DataFrame:
+    """The ``block`` of each part of each zone."""
+    parts = sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    laid = running_total(parts, ["site_id"], PLACE, F.col("rows"), "end", large)
+    return laid.select("site_id", *PLACE, F.floor((F.col("end") - F.col("rows")) / block_rows).alias("block"))
 
 
-def _deal_spare_shifts(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
-    """Targets for all the shifts that can leave without loss, which exchanges would move one per zone and step.
+def _placed(rows: DataFrame, key: str, sizes: DataFrame, places: DataFrame) -> DataFrame:
+    dealt = rows.join(sizes, ZONE_KEY).withColumn("part", F.pmod(F.xxhash64(key), "parts"))
+    return dealt.join(places, ["site_id", *PLACE])
 
-    The spare shifts, longest first, and the deficits, largest first, are laid end to end on one line. A shift
-    goes to the zone in whose stretch its middle lies.
-    """
-    time = shifts.where("proven > 0").select(*ZONE_KEY, "capacity").union(zones.select(*ZONE_KEY, -F.col("demand")))
-    balances = time.groupBy(*ZONE_KEY).agg(F.sum("capacity").alias("balance"))
-    capacity, balance, site = F.col("capacity"), F.col("balance"), ["site_id"]
-    spare = running_total(shifts.where("proven = 0"), site, [capacity.desc(), "shift_seq"], capacity, "end", large)
-    needy = running_total(balances.where(balance < 0), site, ["balance", "zone"], -balance, "end", large)
-
-    line = spare.select(*SHIFT_KEY, (F.col("end") - capacity / 2).alias("place")).unionByName(
-        needy.select("site_id", "balance", (F.col("end") + balance).alias("place")), allowMissingColumns=True
-    )
-    met = running_total(line, site, ["place", "shift_seq"], F.coalesce(-balance, F.lit(0)), "end", large)
-    targets = needy.select("site_id", "end", F.col("zone").alias("target"))
-    dealt = met.where(F.col("shift_seq").isNotNull() & (F.col("place") < F.col("end")))
-    return dealt.join(targets, ["site_id", "end"]).select(*SHIFT_KEY, "target")
-
-
-def _offers(shifts: DataFrame, zones: DataFrame, large: LargeGroups | None) -> DataFrame:
-    """What each zone can give: one shift of each capacity, or none. ``rank`` orders the zones of a capacity."""
-    nothing = zones.select(*ZONE_KEY, F.lit(0).alias("capacity"), (-F.col("demand")).alias("time"))
-    least_proven = F.min_by("shift_seq", F.struct("proven", "shift_seq"))
-    offers = (
-        shifts.withColumn("time", F.col("capacity"))
-        .unionByName(nothing, allowMissingColumns=True)
-        .groupBy(*ZONE_KEY, "capacity")
-        .agg(least_proven.alias("shift_seq"), F.sum("time").alias("time"))
-        .withColumn("balance", F.sum("time").over(Window.partitionBy(*ZONE_KEY)))
-        .withColumn("side", F.signum("balance"))
-    )
-    return number_rows(offers, ["site_id", "side", "capacity"], [F.abs("balance").desc(), "zone"], "rank", large)
 
+def _met(shifts: DataFrame, rooms: DataFrame, keys: list[str]) -> DataFrame:
+    return cogrouped(shifts, rooms, keys).applyInArrow(best_zones, shifts.schema.toNullable())
 
-def _moves(offers: DataFrame) -> DataFrame:
-    """The ``target`` of each shift in a gaining exchange that is the best for both of its zones."""
 
-    def side(sign: int, name: str) -> DataFrame:
-        offer = F.struct("zone", "capacity", "shift_seq", F.abs("balance").alias("excess"))
-        return offers.where(F.col("side") == sign).select("site_id", "rank", offer.alias(name))
+def _offers(shifts: DataFrame, rooms: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The offers of the ``blocks`` for every kind of shift at their sites."""
+    shifts = shifts.join(blocks, _BLOCK, "semi")
+    visitors = tiled_join(blocks, shifts.select("site_id", *KIND).distinct(), ["site_id"])
+    asked = cogrouped(shifts.unionByName(visitors, allowMissingColumns=True), rooms.join(blocks, _BLOCK), _BLOCK)
+    return materialize(asked.applyInArrow(best_offers, _OFFER_SCHEMA))
 
-    sent = F.col("giver.capacity") - F.col("taker.capacity")
-    gain = F.least(sent, "taker.excess") - F.greatest(F.lit(0), sent - F.col("giver.excess"))
-    exchange = F.struct(gain.alias("gain"), (-sent).alias("thrift"), "giver", "taker").alias("exchange")
+
+def _meetings(offers: DataFrame, large: LargeGroups | None) -> DataFrame:
+    """The ``meeting`` of each block whose best gaining exchange is also the best of the other block in it.
+
+    A block's two offers may come from one zone, which cannot trade with itself. So neighbouring ranks meet too.
+    """
+    leaving, coming, rank = F.col("leaving"), F.col("coming"), F.col("rank")
+    ranked = number_rows(offers, ["site_id", "leaving", "coming"], [F.desc("change"), "block"], "rank", large)
+
+    def side(name: str, lower: Column, higher: Column, ranks: Column) -> DataFrame:
+        terms = lower.alias("lower"), higher.alias("higher"), ranks.alias("rank")
+        return ranked.where(lower < higher).select("site_id", *terms, F.struct("block", "change").alias(name))
+
+    gain = F.col("one.change") + F.col("other.change")
     bids = (
-        side(1, "giver")
-        .join(side(-1, "taker"), ["site_id", "rank"])
-        .where(gain > 0)
-        .select("site_id", exchange, F.explode(F.array("giver.zone", "taker.zone")).alias("zone"))
-    )
-    best = bids.groupBy(*ZONE_KEY).agg(F.max("exchange").alias("exchange"))
-    agreed = best.groupBy("site_id", "exchange").count().where(F.col("count") == 2).select("site_id", "exchange.*")
-    trips = (
-        F.struct(F.col(f"{source}.shift_seq"), F.col(f"{target}.zone").alias("target"))
-        for source, target in (("giver", "taker"), ("taker", "giver"))
+        side("one", leaving, coming, rank)
+        .join(side("other", coming, leaving, F.explode(F.sequence(rank - 1, rank + 1))), _BID)
+        .where((gain > 0) & (F.col("one.block") != F.col("other.block")))
+        .select("site_id", gain.alias("gain"), F.sort_array(F.array("one.block", "other.block")).alias("pair"))
+        .withColumn("block", F.explode("pair"))
     )
-    return agreed.select("site_id", F.inline(F.array(*trips))).dropna(subset="shift_seq")
+    best = bids.groupBy(*_BLOCK).agg(F.max(F.struct("gain", F.xxhash64("pair"), "pair"))["pair"].alias("pair"))
+    agreed = best.groupBy("site_id", "pair").count().where(F.col("count") == 2)
+    return agreed.select("site_id", F.explode("pair").alias("block"), F.col("pair")[0].alias("meeting"))

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.operators.allocation import Problem, TurnRules, only_picks, prepare
+from roomsweep.operators.allocation import Problem, only_picks, prepare
 from roomsweep.operators.exchanges import exchange_shifts
-from roomsweep.operators.gaps import count_free_shifts
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.matching import maximum_matching
 from roomsweep.operators.rota import assignment_records
@@ -50,21 +49,22 @@ def improved_plan(
     It has the columns of the standard plan and keeps its rules: one zone per shift, no busy room, no
     room twice, no shift over capacity. Sites of any size go through the same steps:
 
-    1. Starting from the standard plan's zones, shifts are exchanged until no exchange gains.
+    1. Starting from the standard plan's zones, shifts are moved and swapped until none of that covers more.
     2. Each zone's urgent rooms are given to its shifts by an exact maximum matching.
-    3. Shifts without a room take turns, first for urgent rooms alone. Then all fill their time in their zone.
+    3. All shifts take turns to fill their remaining time in their zones.
 
-    The zones are a local optimum, so a better plan may exist; ``max_urgent_coverage`` bounds it. A site keeps
-    the standard plan if that covers more.
+    The zones are a local optimum, so a better plan may exist; ``max_urgent_coverage`` bounds it. A room that is
+    listed in several zones counts in one of them. A site keeps the standard plan if that covers more.
     """
     problem = prepare(shifts, rooms, bookings, config)
     played = materialize(problem.play().select(*_PICK, "pick_seq"))
     standard = only_picks(played).select(*_PICK)
-    homes = materialize(_home_listings(problem.queues, standard))
-    picks = materialize(_seat_urgent_rooms(problem, played, homes))
-    for queues in (problem.queues.where(F.col("urgent_listings") > 0), problem.queues):
-        picks = materialize(picks.unionByName(_idle_turns(problem, queues, picks)))
-    picks = materialize(picks.unionByName(_fill_up(problem, picks, homes)))
+    homes, turns = materialize(_home_listings(problem.queues)), _with_capacity(problem)
+    # A shift that the standard plan sends nowhere found all rooms of its site taken, and is not needed.
+    start = materialize(turns.join(played.select(*SHIFT_KEY, "zone").distinct(), SHIFT_KEY))
+    sent = materialize(exchange_shifts(start, homes).join(_zone_ids(homes), ZONE_KEY))
+    picks = materialize(_seat_urgent_rooms(turns.join(sent, SHIFT_KEY), homes))
+    picks = materialize(picks.unionByName(_fill_up(problem, sent, picks, homes)))
 
     best = _better_per_site([picks, standard], homes.where("is_urgent"))
     listed = materialize(best.join(problem.queues.drop("busy"), [*ZONE_KEY, "room"]))
@@ -81,48 +81,32 @@ def _with_capacity(problem: Problem) -> DataFrame:
     return problem.turns.select(*SHIFT_KEY, "work_from", "work_to", F.col("slot_capacity").alias("capacity"))
 
 
-def _home_listings(queues: DataFrame, standard: DataFrame) -> DataFrame:
-    """Each room in one zone: where the standard plan picks it, or else that of its main listing.
+def _home_listings(queues: DataFrame) -> DataFrame:
+    """Each room in one of the zones that list it: that with most urgent work, where shifts go in any case.
 
     That makes zones independent of each other. Their ``zone_id``, unique across sites, can stand for a site.
     """
-    listed = queues.join(standard, [*ZONE_KEY, "room"], "left")
-    home = F.min_by(F.struct(*queues.columns), F.struct(F.isnull("shift_seq"), "priority", "room_seq", "zone"))
+    zones = queues.groupBy(*ZONE_KEY).agg(F.sum("urgent_listings").alias("work"))
+    listed = queues.join(materialize(zones.withColumn("zone_id", F.monotonically_increasing_id())), ZONE_KEY)
+    home = F.min_by(F.struct(*queues.columns, "zone_id"), F.struct(-F.col("work"), "zone"))
     homes = listed.groupBy(*ROOM_KEY).agg(home.alias("home"), (F.sum("urgent_listings") > 0).alias("is_urgent"))
-    zones = materialize(queues.select(*ZONE_KEY).distinct().withColumn("zone_id", F.monotonically_increasing_id()))
-    return homes.select("home.*", "is_urgent").join(zones, ZONE_KEY)
+    return homes.select("home.*", "is_urgent")
 
 
-def _seat_urgent_rooms(problem: Problem, played: DataFrame, homes: DataFrame) -> DataFrame:
-    turns, urgent, zone_ids = _with_capacity(problem), homes.where("is_urgent"), _zone_ids(homes)
-    reachable = count_free_shifts(turns, urgent.select(*ZONE_KEY, "room", "busy")).where(F.col("free_shifts") > 0)
-    demand = materialize(reachable.groupBy(*ZONE_KEY).agg(F.count("*").alias("demand")))
-    visits = played.join(urgent.select(*ROOM_KEY, "is_urgent"), ROOM_KEY, "left")
-    visits = visits.groupBy(*SHIFT_KEY, "zone").agg(F.count("is_urgent").alias("proven"))
-    # Shifts that found nothing left start together in the null zone, which has no demand.
-    start = turns.join(visits, SHIFT_KEY, "left").fillna({"proven": 0})
-    sent = exchange_shifts(start, demand).drop("capacity").join(turns, SHIFT_KEY).join(zone_ids, ZONE_KEY)
-
+def _seat_urgent_rooms(sent: DataFrame, homes: DataFrame) -> DataFrame:
     # A fixed limit, so that the choice among equally good matchings does not depend on the session.
-    seats = maximum_matching(materialize(_zones_as_sites(sent)), _zones_as_sites(urgent), DEFAULT_GROUP_LIMIT)
+    seats = maximum_matching(_zones_as_sites(sent), _zones_as_sites(homes.where("is_urgent")), DEFAULT_GROUP_LIMIT)
     seated = seats.dropna(subset="seat").withColumnsRenamed({"site_id": "zone_id", "seat": "shift_seq"})
-    return seated.join(zone_ids, "zone_id").select(*_PICK)
-
-
-def _idle_turns(problem: Problem, queues: DataFrame, picks: DataFrame) -> DataFrame:
-    """Picks for the shifts that have none yet, each in the best zone where one of the ``queues`` is free."""
-    idle, left = problem.turns.join(picks, SHIFT_KEY, "anti"), queues.join(picks, ROOM_KEY, "anti")
-    turns = replace(problem, turns=materialize(idle), queues=materialize(left), rules=TurnRules(fallback=True))
-    return only_picks(turns.play()).select(*_PICK)
+    return seated.join(_zone_ids(homes), "zone_id").select(*_PICK)
 
 
-def _fill_up(problem: Problem, picks: DataFrame, homes: DataFrame) -> DataFrame:
+def _fill_up(problem: Problem, sent: DataFrame, picks: DataFrame, homes: DataFrame) -> DataFrame:
     """Further picks for the time that shifts have left, from turns within their own zones."""
     zone_ids = _zone_ids(homes)
     turns = (
-        problem.turns.join(picks.groupBy(*SHIFT_KEY, "zone").count(), SHIFT_KEY)
-        .join(zone_ids, ZONE_KEY)
-        .withColumn("slot_capacity", F.col("slot_capacity") - F.col("count"))
+        problem.turns.join(sent, SHIFT_KEY)
+        .join(picks.groupBy(*SHIFT_KEY).count(), SHIFT_KEY, "left")
+        .withColumn("slot_capacity", F.col("slot_capacity") - F.zeroifnull("count"))
         .where(F.col("slot_capacity") > 0)
     )
     turns = materialize(_zones_as_sites(turns).select(*problem.turns.columns))

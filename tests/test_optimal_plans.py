@@ -1,9 +1,13 @@
 """The exact ceiling of urgent coverage, and the plan that approaches it."""
 
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import combinations, product
+from random import Random
 
 import pytest
 
+from roomsweep.operators.exchanges import BLOCK_ROWS, exchange_shifts
 from roomsweep.plans.optimal import max_urgent_coverage, optimal_one_zone_plan
 from tests.support import STATEMENTS, tuples, write_tables
 
@@ -92,3 +96,102 @@ def test_long_shifts_are_saved_for_large_zones_at_any_size_and_limit(spark, tmp_
 
     limit_groups(800)
     assert tuples(optimal_one_zone_plan(spark, data_dir), *columns) == picks
+
+
+def tables_of(folder, shifts, rooms):
+    """Raw tables from rows of ``random_sites``, whose times are hours of one Monday."""
+
+    def clock(hour):
+        return f"{(hour - 1) % 12 + 1}:00 {'AM' if hour < 12 else 'PM'}"
+
+    held = {"booking_id": 0, "status": "Confirmed", "day_code": "Mon", "date_text": "2026-01-05"}
+    return write_tables(
+        folder,
+        worker_shifts=[
+            {"site_id": site, "shift_seq": at, "day_code": "M"}
+            | {"start_text": f"2026-01-05 {start}:00", "end_text": f"2026-01-05 {end}:00"}
+            for site, at, _, start, end, _ in shifts
+        ],
+        room_listings=[
+            {"site_id": site, "room_seq": at, "room_name": room, "zone_name": zone, "priority_text": "41"[is_urgent]}
+            for at, (site, room, zone, is_urgent, _) in enumerate(rooms)
+        ],
+        class_bookings=[
+            held | {"site_id": site, "locations": room, "start_text": clock(start), "end_text": clock(end)}
+            for site, room, _, _, busy in rooms
+            for start, end in busy
+        ],
+    )
+
+
+def random_sites(count, zones):
+    random, shifts, rooms = Random(3), [], []
+    for site in range(count):
+        for _ in range(random.randint(2, zones + 3)):
+            start, hours = random.randint(8, 13), random.choice([1, 1, 2])
+            shifts.append((site, len(shifts), f"z{random.randrange(zones)}", start, start + hours, 6 * hours))
+        for room in range(random.randint(8, 20) * zones):
+            zone = random.randrange(zones)
+            busy = [(hour, hour + 1) for hour in range(8, 15) if random.random() < (0.8 if (hour + zone) % 3 else 0.2)]
+            rooms.append((site, f"A {room}", f"z{zone}", random.random() < 0.7, busy))
+    return shifts, rooms
+
+
+def assert_no_exchange_gains(shifts, rooms, sent):
+    """Try every move and swap on the zones that the shifts are ``sent`` to. Returns the urgent rooms they cover."""
+
+    @cache
+    def covered(site, zone, crew):
+        here = [(room, busy) for at, room, place, urgent, busy in rooms if (at, place, urgent) == (site, zone, True)]
+        free = [
+            (site, room, number)
+            for (room, busy), (_, number, _, start, end, _) in product(here, crew)
+            if not any(low < end and high > start for low, high in busy)
+        ]
+        capacity = {shift[1]: shift[5] for shift in crew}
+        return ceilings({"free": free, "capacity": capacity, "urgent": [(site, room) for room, _ in here]})[site]
+
+    def total(site, moves):
+        places = {shift: moves.get(shift, sent.get(shift[1])) for shift in shifts if shift[0] == site}
+        return sum(covered(site, zone, tuple(s for s in places if places[s] == zone)) for zone in {*places.values()})
+
+    for shift, zone in product(shifts, {room[2] for room in rooms}):
+        assert total(shift[0], {shift: zone}) <= total(shift[0], {})
+    for one, other in (pair for pair in combinations(shifts, 2) if pair[0][0] == pair[1][0]):
+        assert total(one[0], {one: sent.get(other[1]), other: sent.get(one[1])}) <= total(one[0], {})
+    return sum(total(site, {}) for site in {shift[0] for shift in shifts})
+
+
+def test_no_move_or_swap_of_shifts_would_cover_more_rooms_between_classes(spark, tmp_path):
+    shifts, rooms = random_sites(30, zones=4)
+    # Two shifts of equal length, each of which the standard plan sends to the zone that is in class.
+    for zone, hour in (("A", 9), ("B", 13)):
+        shifts.append((99, len(shifts), None, hour, hour + 1, 6))
+        rooms += [(99, f"{zone} {at}", zone, True, [(hour, hour + 1)] * (at < 5)) for at in range(6)]
+    picks = optimal_one_zone_plan(spark, tables_of(tmp_path, shifts, rooms)).collect()
+    assert sum(pick.site_id == 99 for pick in picks) == 12
+    sent = {pick.shift_seq: pick.zone for pick in picks}
+    assert assert_no_exchange_gains(shifts, rooms, sent) == sum(pick.priority == 1 for pick in picks)
+
+
+def exchanged(spark, shifts, rooms, block_rows):
+    spans = "array<struct<busy_from: bigint, busy_to: bigint>>"
+    tables = (
+        (shifts, "site_id bigint, shift_seq bigint, zone string, work_from bigint, work_to bigint, capacity int"),
+        (rooms, f"site_id bigint, room string, zone string, is_urgent boolean, busy {spans}"),
+    )
+    tables = (spark.createDataFrame(*table).coalesce(1) for table in tables)
+    return dict(tuples(exchange_shifts(*tables, block_rows), "shift_seq", "zone"))
+
+
+def test_a_site_of_many_blocks_also_ends_where_no_exchange_gains(spark):
+    shifts, rooms = random_sites(4, zones=6)
+    sent = exchanged(spark, shifts, rooms, block_rows=600)
+    assert len(sent) == len(shifts) and assert_no_exchange_gains(shifts, rooms, sent) > 0
+
+
+@pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 300])
+def test_a_zone_larger_than_a_block_still_draws_the_shifts_it_needs(spark, block_rows):
+    shifts = [(1, at, "small", 9, 10, 6) for at in range(3)]
+    rooms = [(1, f"A {at}", "large" if at else "small", True, []) for at in range(400)]
+    assert exchanged(spark, shifts, rooms, block_rows) == dict.fromkeys(range(3), "large")
