@@ -3,87 +3,97 @@
 Each batch writes only its own rows, to a folder of its own, and a reader takes the newest row of
 every key. Nothing is changed in place, so a job may stop anywhere and readers are never disturbed.
 
-Within a folder, rows lie in *buckets* by the first key column, usually the site, and are sorted by it. A
+Within a folder, rows lie in *buckets* by the first key column, the *site*, and are sorted by their key. A
 batch reads only the buckets of its own sites, and skips the other sites there by Parquet's statistics.
+
+What a commit adds to a bucket is a *run*. Runs are merged by size: an older one is written again only once the
+newer ones come to half of it. So the bytes written follow the batches and not the table, and the number of a
+bucket's runs grows with the logarithm of its size. A site that has outgrown its bucket is *spread* over all
+buckets, by its whole key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property, reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomsweep.functions.literals import is_one_of
-from roomsweep.operators.skew import lookup_join
+from roomsweep.operators.skew import group_limit, lookup_join
 from roomsweep.sources.markers import Markers
 from roomsweep.sources.pruning import MAX_LISTED_SITES, smallest
 
 BUCKETS_SETTING = "spark.roomsweep.tableBuckets"
 DEFAULT_BUCKETS = 8
 
-_SNAPSHOT = "snapshot"
+_MERGE = "merge"
 _WRITTEN = "_written"
 
 
 class KeyedTable:
     """A table with one row per ``key``, whose columns hold no nulls. It takes one writer at a time.
 
-    Its number of buckets is that of ``spark.roomsweep.tableBuckets`` when it is first written. After
-    ``snapshot_every`` batches, the buckets that they touched are written out whole, which bounds the work of a
-    read. A bucket's folders from before its newest snapshot are no longer read and may be expired.
+    Its number of buckets is that of ``spark.roomsweep.tableBuckets`` when it is first written. Runs are merged
+    after every ``merge_every`` batches. The bucket folders that are not among ``live_folders`` may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], merge_every: int = 16) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
-        self._snapshot_every = snapshot_every
+        self._merge_every = merge_every
         self._commits = Markers(spark, f"{path}/_commits")
-        self._known_commits: list[str] = []
-        self._listings: dict[str, dict[int, str]] = {}
+        self._labels: list[str] = []
+        self._runs: dict[int, list[int]] = defaultdict(list)
+        self._spread_sites: list[int] = []
+        self._sizes: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return bool(self._commit_names())
+        return bool(self._refresh())
 
     def has(self, batch_id: int) -> bool:
         """Whether the stream batch with this id has been applied."""
-        return any(name.partition("-")[2] == f"batch-{batch_id}" for name in self._commit_names())
+        return f"batch-{batch_id}" in self._refresh()
+
+    def live_folders(self) -> list[str]:
+        """The bucket folders that a read needs."""
+        self._refresh()
+        return [self._run_folder(bucket, run) for bucket, runs in self._runs.items() for run in runs]
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and delete the other keys in ``removed``, all or nothing.
 
         A stream gives its ``batch_id``, so that ``has`` can tell after a restart what is done.
         """
-        changes, names = rows.withColumn("_removed", F.lit(False)), self._commit_names()
-        if not names:
+        changes = rows.withColumn("_removed", F.lit(False))
+        if not self.exists():
             self._create(changes.schema)
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone.join(rows, self.key, "anti"), allowMissingColumns=True)
-        names.append(self._commit(len(names), "upsert" if batch_id is None else f"batch-{batch_id}", changes))
+        self._commit("upsert" if batch_id is None else f"batch-{batch_id}", changes)
 
-        _, batches = _divided(names)
-        if len(batches) >= self._snapshot_every:
-            touched = {bucket for name in batches for bucket in self._folders(name)}
-            # The batches' removals stay for now, so that an emptied bucket still has a folder in the snapshot.
-            self._commit(len(names), _SNAPSHOT, self._versions(names, touched))
+        if (len(self._labels) - self._labels.count(_MERGE) - 1) % self._merge_every == 0:
+            newest = len(self._labels) - 1
+            self._merge({bucket: self._runs_to_merge(bucket) for bucket in self._runs})
+            self._spread_hot_sites([bucket for bucket, runs in self._runs.items() if runs and runs[0] >= newest])
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later batches do not change the returned DataFrame.
 
         With ``near``, a cheap table, rows may be left out whose first key column has a value that it lacks.
         """
-        names = self._commit_names()
-        if not names:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        buckets, wanted = range(self._bucket_count), ~F.col("_removed")
-        if near is not None:
-            few = near.select(self.key[0], self._bucket()).distinct().limit(MAX_LISTED_SITES + 1).toArrow()
-            if len(few) <= MAX_LISTED_SITES:
-                buckets, wanted = set(few[1].to_pylist()), wanted & is_one_of(self.key[0], few[0].to_pylist())
-        return self._versions(names, buckets).where(wanted).drop("_removed")
+        self._require()
+        return self._read(near, self._bucket(self._spread_sites, if_spread=F.lit(None)))
+
+    def read_keys(self, near: DataFrame) -> DataFrame:
+        """Like ``read``, but rows may be left out unless ``near`` has their whole key, which narrows spread sites."""
+        self._require()
+        return self._read(near, self._bucket(self._spread_sites, _hash(self.key)))
 
     def read_matching(self, wanted: DataFrame, since: str) -> DataFrame:
         """The rows that agree with a row of ``wanted``, a cheap table, in all of its columns.
@@ -94,22 +104,27 @@ class KeyedTable:
         recent = self.read(near=wanted).where(F.col(since) >= smallest(wanted, since))
         return lookup_join(recent, wanted.distinct(), wanted.columns, "semi")
 
-    def _versions(self, names: list[str], buckets: Collection[int]) -> DataFrame:
-        """The newest row of each key in these buckets, with the removals since the last snapshot."""
-        snapshots, batches = _divided(names)
-        bases: dict[int, str] = {}
-        for name in reversed(snapshots):
-            if not all(bucket in bases for bucket in buckets):
-                bases = self._folders(name) | bases
-        base, *later = (
-            [folder for bucket, folder in folders.items() if bucket in buckets]
-            for folders in (bases, *map(self._folders, batches))
-        )
-        rows, changes = self._scan(base).where(~F.col("_removed")), [self._scan(part) for part in later if part]
+    def _read(self, near: DataFrame | None, bucket: Column) -> DataFrame:
+        """A row of ``near`` whose ``bucket`` is null needs all buckets."""
+        buckets, wanted = {None}, ~F.col("_removed")
+        if near is not None:
+            few = near.select(bucket, self.key[0]).distinct().limit(MAX_LISTED_SITES + 1).toArrow()
+            if len(few) <= MAX_LISTED_SITES:
+                wanted &= is_one_of(self.key[0], few[1].unique().to_pylist())
+            else:
+                few = near.select(bucket).distinct().toArrow()
+            buckets = set(few[0].to_pylist())
+        runs = self._runs if None in buckets else {bucket: self._runs[bucket] for bucket in buckets}
+        return self._versions(runs).where(wanted).drop("_removed")
+
+    def _versions(self, runs: Mapping[int, Sequence[int]]) -> DataFrame:
+        """The newest row of each key in these runs of each bucket, be it a removal."""
+        folders = ([self._run_folder(bucket, run) for run in own] for bucket, own in runs.items())
+        oldest, *changes = [self._scan(filter(None, layer)) for layer in zip_longest(*folders)] or [self._scan([])]
         if not changes:
-            return rows
-        untouched = rows.join(reduce(DataFrame.union, changes), self.key, "anti")
-        return untouched.select(*rows.columns).union(self._newest(changes))
+            return oldest
+        untouched = oldest.join(reduce(DataFrame.union, changes), self.key, "anti")
+        return untouched.select(*oldest.columns).union(self._newest(changes))
 
     def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
         if len(batches) == 1:
@@ -119,6 +134,33 @@ class KeyedTable:
         ranked = reduce(DataFrame.union, numbered).withColumn("_age", rank)
         return ranked.where(F.col("_age") == 1).drop("_age")
 
+    def _runs_to_merge(self, bucket: int) -> list[int]:
+        """A bucket's runs from the oldest on that is at most twice as large as all newer ones together."""
+        runs = self._runs[bucket]
+        sizes = [self._size(bucket, run) for run in runs] if len(runs) > 1 else []
+        return next((runs[at:] for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])), [])
+
+    def _merge(self, runs: Mapping[int, Sequence[int]], spread: Sequence[int] = ()) -> None:
+        """Replace these newest runs of each bucket by one. Where they are all its runs, removals have served."""
+        runs = {bucket: own for bucket, own in runs.items() if own}
+        if runs:
+            whole = {bucket: own for bucket, own in runs.items() if own == self._runs[bucket]}
+            partial = {bucket: own for bucket, own in runs.items() if bucket not in whole}
+            rows = self._versions(whole).where(~F.col("_removed")).union(self._versions(partial))
+            self._commit(_MERGE, rows, [f"_replaces={bucket},{own[0]}" for bucket, own in runs.items()], spread)
+
+    def _spread_hot_sites(self, buckets: Collection[int]) -> None:
+        """Spread each site that is over the group limit and most of one of these buckets, which are single runs."""
+        limit = group_limit(self.spark)
+        large = {bucket: self._runs[bucket] for bucket in buckets if self._size(bucket, *self._runs[bucket]) > limit}
+        if large:
+            places = self._bucket(self._spread_sites, _hash(self.key)), _hash(self.key[:1])
+            sizes = self._versions(large).groupBy(*places).count().toDF("bucket", "site", "own")
+            sizes = sizes.withColumn("total", F.sum("own").over(Window.partitionBy("bucket")))
+            hot = sizes.where(f"own > {limit} AND 2 * own > total").where(~is_one_of("site", self._spread_sites))
+            found = hot.toArrow().to_pydict()
+            self._merge({bucket: large[bucket] for bucket in found["bucket"]}, found["site"])
+
     def _create(self, schema: StructType) -> None:
         """Record the columns and the number of buckets in a table without rows."""
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
@@ -126,26 +168,43 @@ class KeyedTable:
         blank.write.mode("overwrite").parquet(f"{self.path}/_layout")
         self._schema = blank.schema
 
-    def _commit(self, number: int, label: str, rows: DataFrame) -> str:
-        name = f"{number:010d}-{label}"
-        placed = rows.withColumn("bucket", self._bucket())
-        if self._bucket_count > DEFAULT_BUCKETS:
+    def _commit(self, label: str, rows: DataFrame, notes: Sequence[str] = (), spread: Sequence[int] = ()) -> None:
+        number = len(self._labels)
+        placed = rows.withColumn("bucket", self._bucket([*self._spread_sites, *spread], _hash(self.key)))
+        if self._bucket_count > DEFAULT_BUCKETS or label == _MERGE:
             # Each task writes a file per bucket that it has rows of, which is too many without a shuffle.
             placed = placed.hint("rebalance", "bucket")
-        writer = placed.sortWithinPartitions("bucket", self.key[0]).write.partitionBy("bucket")
+        writer = placed.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket")
         # An attempt that stopped before its marker may have left files here.
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(name))
-        Markers(self.spark, self._folder(name)).add(_WRITTEN)
-        self._commits.add(name)
-        self._known_commits = [*self._known_commits[:number], name]
-        return name
-
-    def _commit_names(self) -> list[str]:
-        """All commits in order. They are listed again only if someone else has written the next one's folder."""
-        known = self._known_commits
-        if not known or Markers(self.spark, self._folder(f"{len(known):010d}")).has(_WRITTEN):
-            known = self._known_commits = self._commits.names()
-        return list(known)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(number))
+        folder = Markers(self.spark, self._folder(number))
+        for note in (*notes, *(f"_spreads={site}" for site in spread), _WRITTEN):
+            folder.add(note)
+        self._commits.add(f"{number:010d}-{label}")
+        self._take_in(label)
+
+    def _take_in(self, label: str) -> None:
+        """Learn from the names in the next commit's folder which runs it replaces and adds, and what it spreads."""
+        number, entries = len(self._labels), defaultdict(list)
+        for name, _, value in (entry.partition("=") for entry in Markers(self.spark, self._folder(number)).names()):
+            entries[name].append(value)
+        for bucket, since in (map(int, value.split(",")) for value in entries["_replaces"]):
+            self._runs[bucket] = [run for run in self._runs[bucket] if run < since]
+        for bucket in map(int, entries["bucket"]):
+            self._runs[bucket] = [*self._runs[bucket], number]
+        self._spread_sites += map(int, entries["_spreads"])
+        self._labels.append(label)
+
+    def _refresh(self) -> list[str]:
+        """The labels of all commits. They are listed again only if someone else has written the next one's folder."""
+        if not self._labels or Markers(self.spark, self._folder(len(self._labels))).has(_WRITTEN):
+            for name in self._commits.names()[len(self._labels) :]:
+                self._take_in(name.partition("-")[2])
+        return self._labels
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
 
     @cached_property
     def _schema(self) -> StructType:
@@ -155,25 +214,26 @@ class KeyedTable:
     def _bucket_count(self) -> int:
         return self._schema["_removed"].metadata["buckets"]
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), self._bucket_count)
+    def _bucket(self, spread_sites: Sequence[int], if_spread: Column) -> Column:
+        site = _hash(self.key[:1])
+        return F.pmod(F.when(site.isin(*spread_sites), if_spread).otherwise(site), self._bucket_count)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _folders(self, name: str) -> dict[int, str]:
-        """The folder of each bucket that a commit has rows in."""
-        if name not in self._listings:
-            folder = self._folder(name)
-            entries = (entry for entry in Markers(self.spark, folder).names() if entry.startswith("bucket="))
-            self._listings[name] = {int(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
-        return self._listings[name]
+    def _size(self, bucket: int, run: int) -> int:
+        folder = self._run_folder(bucket, run)
+        if folder not in self._sizes:
+            self._sizes[folder] = Markers(self.spark, folder).total_bytes()
+        return self._sizes[folder]
+
+    def _run_folder(self, bucket: int, run: int) -> str:
+        return f"{self._folder(run)}/bucket={bucket}"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{name.partition('-')[0]}"
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"
 
 
-def _divided(names: list[str]) -> tuple[list[str], list[str]]:
-    """The snapshots, of which the first commit is one, and the batches since the last of them."""
-    snapshots = [name for at, name in enumerate(names) if at == 0 or name.partition("-")[2] == _SNAPSHOT]
-    return snapshots, names[names.index(snapshots[-1]) + 1 :]
+def _hash(names: Sequence[str]) -> Column:
+    """Of the columns as text, so that a batch may hold them in narrower types than the table."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in names))

@@ -38,6 +38,10 @@ class Markers:
                 return True
         return False
 
+    def total_bytes(self) -> int:
+        """The size of all files in the existing folder."""
+        return self._files.getContentSummary(self._folder).getLength()
+
     def add(self, name: str) -> None:
         """Set a marker, which must be new."""
         self._files.create(self._marker(name), False).close()

@@ -64,7 +64,7 @@ class LiveBookings:
         return rooms.select(*cleaning.BOOKING_COLUMNS)
 
     def _merge(self, changes: DataFrame, batch_id: int) -> None:
-        self._table.upsert(_cleaned(newer_changes(changes, self._table.read(near=changes))), batch_id)
+        self._table.upsert(_cleaned(newer_changes(changes, self._table.read_keys(changes))), batch_id)
 
 
 class PlanAlerts:

@@ -71,7 +71,7 @@ class Timetable:
 
     def merge(self, changes: DataFrame) -> None:
         """Insert, update and remove bookings. Batches may come in any order and may overlap."""
-        self._table.upsert(newer_changes(changes, self._table.read(near=changes)))
+        self._table.upsert(newer_changes(changes, self._table.read_keys(changes)))
 
     def read(self) -> DataFrame:
         """The bookings that exist, as raw text, with the ``last_change_id`` of each."""

@@ -1,7 +1,9 @@
 """Tables that are kept current by upserts."""
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from roomsweep import clean_bookings, one_week_plan
 from roomsweep.plans.replanning import StoredPlan
 from roomsweep.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from roomsweep.sources.markers import Markers
-from roomsweep.sources.pruning import site_filter
+from roomsweep.sources.pruning import MAX_LISTED_SITES, site_filter
 from roomsweep.warehouse.cleaned import clean_rooms
 from roomsweep.warehouse.ledger import Ledger
 from roomsweep.warehouse.quarantine import quarantine_bad_rows
@@ -24,11 +26,11 @@ def scattered(rows, parts):
     return [rows.sparkSession.createDataFrame(collected[part::parts], rows.schema) for part in range(parts)]
 
 
-def test_upserts_survive_snapshots_and_unfinished_writes(spark, tmp_path):
+def test_upserts_survive_merges_and_unfinished_writes(spark, tmp_path):
     def rows(**values):
         return spark.createDataFrame(list(values.items()), "key string, value int")
 
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], merge_every=3)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.upsert(rows(a=1, b=1, c=1), batch_id=0)
@@ -53,7 +55,7 @@ def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_sites(spark, tm
     spark = spark.newSession()
     spark.conf.set(BUCKETS_SETTING, 16)
     sites = spark.range(100).toDF("site_id")
-    one, table = sites.where("site_id = 7"), KeyedTable(spark, str(tmp_path), ["site_id"], snapshot_every=2)
+    one, table = sites.where("site_id = 7"), KeyedTable(spark, str(tmp_path), ["site_id"], merge_every=2)
     table.upsert(sites.withColumn("value", F.lit(0)))
     table.upsert(one.withColumn("value", F.lit(1)))
     assert len({file.split("/")[-2] for file in table.read(near=one).inputFiles()}) == 1
@@ -68,6 +70,63 @@ def test_a_batch_neither_reads_nor_rewrites_the_buckets_of_other_sites(spark, tm
     assert KeyedTable(spark, str(tmp_path), ["site_id"]).read().count() == 100 - neighbours.count()
 
 
+def noisy(rows, version):
+    return rows.withColumns({"version": F.lit(version), "noise": F.sha2(F.concat("id", F.lit(version)), 256)})
+
+
+def stored_rows(*folders):
+    return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+
+def test_small_batches_across_all_buckets_write_a_small_multiple_of_their_rows(spark, tmp_path):
+    def rows(start, step):
+        return spark.range(start, 100_000, step, 1).withColumn("site_id", F.col("id") % 997)
+
+    table = KeyedTable(spark, str(tmp_path), ["site_id", "id"], merge_every=8)
+    table.upsert(noisy(rows(0, 1), 0))
+    for batch in range(1, 33):
+        table.upsert(noisy(rows(batch % 30, 1000), batch), removed=rows(500, 1000) if batch == 3 else None)
+    assert stored_rows(tmp_path) - 100_000 < 4 * 3300 and len(table.live_folders()) == 2 * 8
+
+    reopened = KeyedTable(spark, str(tmp_path), table.key)
+    assert tuples(reopened.read().groupBy("version").count()) == [(0, 96_900), *((at, 100) for at in range(3, 33))]
+    assert sorted(reopened.live_folders()) == sorted(table.live_folders())
+
+
+def test_a_bucket_is_written_whole_once_its_changes_reach_half_of_it(spark, tmp_path):
+    rows = spark.range(0, 20_000, 1, 1).withColumn("site_id", F.col("id") % 40)
+    table = KeyedTable(spark, str(tmp_path), ["site_id", "id"], merge_every=1)
+    table.upsert(noisy(rows, 0))
+    table.upsert(noisy(rows.where("id < 6000"), 1), removed=rows.where("id >= 19000"))
+    assert stored_rows(*table.live_folders()) == 27_000
+    table.upsert(noisy(rows.where("id BETWEEN 3000 AND 8999"), 2))
+    assert stored_rows(*table.live_folders()) == 19_000
+    assert tuples(table.read().groupBy("version").count()) == [(0, 10_000), (1, 3000), (2, 6000)]
+
+
+@pytest.mark.parametrize("first_rows", [6000, 600])
+def test_a_site_that_outgrows_its_bucket_is_spread_over_all(spark, tmp_path, limit_groups, first_rows):
+    limit_groups(1000)
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id % 100 + 1) AS site_id")
+    table = KeyedTable(spark, str(tmp_path), ["site_id", "id"], merge_every=1)
+    table.upsert(noisy(rows.where(f"id < {first_rows}"), 0))
+    table.upsert(noisy(rows.where(f"id >= {first_rows}"), 0))
+    assert max(map(stored_rows, table.live_folders())) < 1300
+
+    table, one = KeyedTable(spark, str(tmp_path), table.key), rows.where("id = 3")
+    table.upsert(noisy(one, 1), removed=rows.where("id = 6"))
+    assert tuples(table.read(near=one).groupBy("site_id", "version").count()) == [(0, 0, 1998), (0, 1, 1)]
+    assert len({file.split("/")[-2] for file in table.read_keys(one).inputFiles()}) == 1
+    assert tuples(table.read_keys(one).join(one, table.key), "version") == [(1,)] and table.read().count() == 5999
+
+
+def test_buckets_are_skipped_however_many_sites_a_batch_has(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["site_id"])
+    table.upsert(spark.range(16_000).toDF("site_id"))
+    near = spark.read.parquet(table.live_folders()[0])
+    assert table.read(near=near).count() == near.count() > MAX_LISTED_SITES
+
+
 def test_commits_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
     table, other = (KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2))
     table.upsert(spark.range(1), batch_id=0)
