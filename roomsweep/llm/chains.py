@@ -7,13 +7,18 @@ so learns how far to trust them on new texts, not on texts that the earlier ones
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from roomsweep.llm.arrays import find_sorted
 
+NO_FOLD = -1
+
+# The sorted features that a link may use, by its category and the fold that it must not see, or ``NO_FOLD``.
+Selections = Mapping[tuple[int, int], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Presence:
@@ -44,29 +49,30 @@ class Link:
 class ChainTraining:
     """How the links are fitted.
 
-    A link takes up to ``link_features`` features that are more frequent in its category, with a likelihood
-    ratio statistic of ``min_evidence`` or more. Their weights are never negative, so harmless text cannot
-    outweigh an insult, and are penalised by ``l1`` and ``l2``.
+    A link takes all features that are more frequent in its category, with a likelihood ratio statistic of
+    ``min_evidence`` or more. Their weights are never negative, so harmless text cannot outweigh an insult, and
+    are penalised by ``l1`` and ``l2``.
     """
 
     folds: int = 5
-    link_features: int = 2000
     min_evidence: float = 12.0
     l1: float = 0.1
     l2: float = 0.01
     iterations: int = 200
 
 
-def fit_chain(matrix: Presence, labels: np.ndarray, folds: np.ndarray, training: ChainTraining) -> list[Link]:
+def fit_chain(
+    matrix: Presence, labels: np.ndarray, folds: np.ndarray, telling: Selections, training: ChainTraining
+) -> list[Link]:
     """A link per column of ``labels``, which holds 0, 1 or NaN for unknown. ``folds`` has the fold of each row."""
     links, out_of_fold = [], np.zeros(labels.shape)
     for number, targets in enumerate(labels.T):
         earlier = out_of_fold[:, :number]
-        links.append(_fit_link(matrix, earlier, targets, training))
-        if number + 1 < labels.shape[1]:
-            for held_out in (folds == fold for fold in range(training.folds)):
-                link = _fit_link(matrix, earlier, np.where(held_out, np.nan, targets), training)
-                out_of_fold[held_out, number] = link.predict(matrix, earlier)[held_out]
+        links.append(_fit_link(matrix, telling[number, NO_FOLD], earlier, targets, training))
+        for fold in range(training.folds if number + 1 < labels.shape[1] else 0):
+            held_out = folds == fold
+            link = _fit_link(matrix, telling[number, fold], earlier, np.where(held_out, np.nan, targets), training)
+            out_of_fold[held_out, number] = link.predict(matrix, earlier)[held_out]
     return links
 
 
@@ -78,9 +84,10 @@ def predict_chain(links: Sequence[Link], matrix: Presence) -> np.ndarray:
     return probabilities
 
 
-def _fit_link(matrix: Presence, earlier: np.ndarray, targets: np.ndarray, training: ChainTraining) -> Link:
+def _fit_link(
+    matrix: Presence, features: np.ndarray, earlier: np.ndarray, targets: np.ndarray, training: ChainTraining
+) -> Link:
     """Accelerated projected gradient descent on the rows whose target is known."""
-    features = _telling_features(matrix, targets, training)
     matrix, dense, known = matrix.only(features), _with_bias(earlier), ~np.isnan(targets)
 
     def transposed(values: np.ndarray) -> np.ndarray:
@@ -103,19 +110,6 @@ def _fit_link(matrix: Presence, earlier: np.ndarray, targets: np.ndarray, traini
     return Link(features[used[sparse]], weights[used])
 
 
-def _telling_features(matrix: Presence, targets: np.ndarray, training: ChainTraining) -> np.ndarray:
-    width = matrix.features.max(initial=-1) + 1
-    classes = targets == 1, targets == 0
-    present = np.array([np.bincount(matrix.features[members[matrix.rows]], minlength=width) for members in classes])
-    sizes = np.sum(classes, axis=1)[:, None]
-    observed = np.array([present, sizes - present], float)
-    expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
-    ratios = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
-    evidence = np.where(present[0] > expected[0, 0], 2 * (observed * np.log(ratios)).sum(axis=(0, 1)), 0)
-    strongest = np.argsort(-evidence, kind="stable")[: training.link_features]
-    return np.sort(strongest[evidence[strongest] >= training.min_evidence])
-
-
 def _probabilities(matrix: Presence, dense: np.ndarray, weights: np.ndarray) -> np.ndarray:
     margins = np.bincount(matrix.rows, weights[matrix.features], matrix.count) + dense @ weights[-dense.shape[1] :]
     return (1 + np.tanh(margins / 2)) / 2

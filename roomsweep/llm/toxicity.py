@@ -2,12 +2,14 @@
 
 A text's features are the words that it holds, in lower case and without punctuation, with their beginnings and
 their raw endings. Only presence counts, so a few abusive words weigh the same in a text of any length.
-Spark draws and featurises a bounded sample of the labelled rows, and scores all texts in one scan.
+Spark draws a bounded sample of the labelled rows, weighs the evidence of every feature in it, and later scores
+all texts in one scan.
 """
 
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import changes, find_sorted, flat_lists, list_column, offsets_of, owners_of
-from roomsweep.llm.chains import ChainTraining, Link, Presence, fit_chain, predict_chain
+from roomsweep.llm.chains import ChainTraining, Link, Presence, Selections, fit_chain, predict_chain
+from roomsweep.llm.evidence import telling_features
 from roomsweep.llm.frames import hashed_sample, settle, with_fields
 from roomsweep.llm.words import Words, hash_strings, per_text
 from roomsweep.operators.skew import broadcast_if_small
@@ -29,10 +32,12 @@ _ENDING_CHARACTERS = 2
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The training sample has at most so many ``rows``, distinct ``features``, and ``entries`` of both."""
+    """The chain learns from at most so many labelled ``rows``. Features are never limited.
+
+    If the telling features occur in these rows more often than ``entries``, fewer rows are taken.
+    """
 
     rows: int = 20_000
-    features: int = 100_000
     entries: int = 12_000_000
 
 
@@ -74,12 +79,13 @@ def train_toxicity_model(
             per_text(_feature_lists, "features array<bigint>", F.col("text"))["features"].alias("features"),
         )
     )
-    vocabulary = _frequent_features(examples, bounds.features)
-    sample = _fetch_sample(examples, vocabulary, bounds.entries)
+    examples, telling = _within_memory(examples, len(categories), bounds.entries, training)
+    vocabulary = np.sort(telling.select("feature").distinct().toArrow()["feature"].to_numpy())
+    sample = _fetch_sample(examples, vocabulary)
     features, offsets = flat_lists(sample["features"])
     matrix = Presence(owners_of(offsets).astype(np.int32), features, len(sample))
     targets = flat_lists(sample["labels"])[0].reshape(-1, len(categories))
-    links = fit_chain(matrix, targets, sample["fold"].to_numpy(), training)
+    links = fit_chain(matrix, targets, sample["fold"].to_numpy(), _selections(telling, vocabulary), training)
 
     used = np.unique(np.concatenate([link.features for link in links]))
     links = tuple(replace(link, features=np.searchsorted(used, link.features)) for link in links)
@@ -90,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add, per category, ``<category>_score`` and a flag ``<category>`` for scores from the ``threshold`` up.
 
     Null and empty texts have no features, get the model's lowest scores, and are never flagged. Each row is
-    scored alone.
+    scored alone, with some tens of bytes of memory for each byte of its text, and no rows give no rows.
     """
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -106,27 +112,38 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return with_fields(docs, per_text(predict, fields, F.col("text")))
 
 
-def _frequent_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that most examples have. Labels play no part, so the folds stay independent."""
-    counts = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    frequent = counts.where(F.col("count") > 1).orderBy(F.desc("count"), "feature").limit(limit)
-    return np.sort(frequent.toArrow()["feature"].to_numpy())
+def _within_memory(
+    examples: DataFrame, categories: int, max_entries: int, training: ChainTraining
+) -> tuple[DataFrame, DataFrame]:
+    """As many examples as hold ``max_entries`` of their telling features, and those features."""
+    share = 1.0
+    while True:
+        sample = examples.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), 2**53) < int(share * 2**53))
+        telling = settle(telling_features(sample, categories, training))
+        entries = telling.select("feature", "examples").distinct().agg(F.sum("examples")).first()[0] or 0
+        if entries <= max_entries:
+            return sample, telling
+        share *= min(0.9, max(0.5, max_entries / entries))
+
+
+def _selections(telling: DataFrame, vocabulary: np.ndarray) -> Selections:
+    features, categories, folds = (column.to_numpy() for column in telling.drop("examples").toArrow().columns)
+    selections = defaultdict(lambda: np.zeros(0, np.int64))
+    for category, fold in set(zip(categories.tolist(), folds.tolist())):
+        own = features[(categories == category) & (folds == fold)]
+        selections[category, fold] = np.searchsorted(vocabulary, np.sort(own))
+    return selections
 
 
-def _fetch_sample(examples: DataFrame, vocabulary: np.ndarray, max_entries: int) -> pa.Table:
-    """The examples, with their features numbered, as far as they hold ``max_entries`` in a hashed order."""
+def _fetch_sample(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+    """The examples with the numbers of their features in the ``vocabulary``, and without their other features."""
 
     def number(lists: pa.Array) -> pa.Array:
         features, offsets = flat_lists(lists)
         found, places = find_sorted(vocabulary, features)
         return list_column(places.astype(np.int32), offsets_of(found)[offsets])
 
-    columns = {"features": F.arrow_udf(number, "array<int>")("features"), "draw": F.xxhash64("doc_id", F.lit(1))}
-    examples = settle(examples.withColumns(columns))
-    sizes = examples.select("draw", F.size("features").alias("size")).toArrow().sort_by("draw")
-    beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_entries]
-    within = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
-    return within.toArrow().sort_by("doc_id")
+    return examples.withColumn("features", F.arrow_udf(number, "array<int>")("features")).toArrow().sort_by("doc_id")
 
 
 def _feature_lists(texts: pa.Array) -> dict[str, pa.Array]:

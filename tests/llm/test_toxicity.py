@@ -1,10 +1,13 @@
 """The insults and threats here are nonsense words, made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
+import pytest
 
-from roomsweep.llm.chains import ChainTraining, Presence, fit_chain, predict_chain
+from roomsweep.llm.chains import NO_FOLD, ChainTraining, Presence, fit_chain, predict_chain
+from roomsweep.llm.evidence import telling_features
 from roomsweep.llm.toxicity import SampleBounds, score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_extras
 
@@ -17,6 +20,95 @@ def presence(dense):
     return Presence(*np.nonzero(dense), len(dense))
 
 
+def plain_selections(dense, labels, folds, training):
+    """The G-test on each feature's table of counts, one feature and link at a time."""
+    selections = {}
+    for category, fold in product(range(labels.shape[1]), [NO_FOLD, *range(training.folds)]):
+        targets, chosen = np.where(folds == fold, np.nan, labels[:, category]), []
+        for feature, present in enumerate(dense.T):
+            table = np.array([[np.sum((present == has) & (targets == label)) for label in (1, 0)] for has in (1, 0)])
+            expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+            statistic = 2 * np.sum(table[table > 0] * np.log(table[table > 0] / expected[table > 0]))
+            if table[0, 0] > expected[0, 0] and statistic >= training.min_evidence:
+                chosen.append(feature)
+        selections[category, fold] = np.array(chosen, np.int64)
+    return selections
+
+
+def fitted(dense, labels, folds, training):
+    return fit_chain(presence(dense), labels, folds, plain_selections(dense, labels, folds, training), training)
+
+
+def noisy_examples():
+    rng = np.random.default_rng(40)
+    dense = rng.random((600, 30)) < 0.15
+    margins = dense @ (4.0 * (rng.random((30, 3)) < 0.15)) - 3
+    labels = (rng.logistic(size=margins.shape) < np.cumsum(margins, axis=1)).astype(float)
+    return dense, np.where(rng.random(labels.shape) < 0.1, np.nan, labels), rng.integers(3, size=600)
+
+
+def test_spark_selects_the_features_of_a_plain_g_test_for_every_fold(spark):
+    (dense, labels, folds), training = noisy_examples(), ChainTraining(folds=3, min_evidence=4)
+    rows = zip(folds.tolist(), labels.tolist(), (np.flatnonzero(row).tolist() for row in dense))
+    examples = spark.createDataFrame(rows, "fold int, labels array<double>, features array<bigint>")
+    selections = plain_selections(dense, labels, folds, training).items()
+    wanted = [(feature, *link, int(dense[:, feature].sum())) for link, own in selections for feature in own.tolist()]
+    assert sorted(map(tuple, telling_features(examples, 3, training).collect())) == sorted(wanted)
+
+
+def test_the_chain_equals_a_dense_one_fitted_by_coordinate_descent():
+    (dense, labels, folds), training = noisy_examples(), ChainTraining(folds=3, min_evidence=4, l2=0.5, iterations=1500)
+    selections = plain_selections(dense, labels, folds, training)
+
+    def inputs(link, earlier):
+        return np.column_stack([dense[:, selections[link]], earlier[:, : link[0]], np.ones(len(dense))])
+
+    def fit(link, earlier):
+        known = ~np.isnan(labels[:, link[0]]) & (folds != link[1])
+        x, y = inputs(link, earlier)[known], labels[known, link[0]]
+        prior = np.append(np.zeros(x.shape[1] - 1), np.log((y.sum() + 0.1) / (len(y) - y.sum() + 0.9)))
+        weights = prior.copy()
+        for at in [*range(len(weights))] * 300:
+            is_word = at < len(selections[link])
+            slope = x[:, at] @ (1 / (1 + np.exp(-x @ weights)) - y) + training.l2 * (weights[at] - prior[at])
+            moved = weights[at] - (slope + training.l1 * is_word) / (x[:, at] @ x[:, at] / 4 + training.l2)
+            weights[at] = max(moved, 0) if is_word else moved
+        return lambda earlier: 1 / (1 + np.exp(-inputs(link, earlier) @ weights))
+
+    out_of_fold, wanted = np.zeros((2, *labels.shape))
+    for category in range(3):
+        wanted[:, category] = fit((category, NO_FOLD), out_of_fold)(wanted)
+        for fold in range(3):
+            out_of_fold[folds == fold, category] = fit((category, fold), out_of_fold)(out_of_fold)[folds == fold]
+    assert predict_chain(fitted(dense, labels, folds, training), presence(dense)) == pytest.approx(wanted, abs=2e-3)
+
+
+def test_rare_insults_are_learned_among_over_100_000_more_frequent_features(spark):
+    rng = random.Random(41)
+    # Each of these words is in three texts, of which at most one is toxic.
+    words = [f"{number:x}w{number:x}" for number in rng.sample(range(109_000), 109_000)] * 3
+    insults = ["".join(rng.choices("ghijklmnopqrstuv", k=9)) for _ in range(40)]
+    texts = [" ".join(words[at::4000] + insults[at // 2 : at // 2 + 1]) for at in range(4000)]
+    labels = spark.range(4000).selectExpr("id AS doc_id", "int(id < 80) AS toxic")
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels, ["toxic"])
+    fresh = [" ".join(rng.sample(words, 80) + insults[at : at + 1]) for at in range(80)]
+    got = score_toxicity(documents(spark, enumerate(fresh)), model).orderBy("doc_id").collect()
+    assert [row.toxic for row in got] == [True] * 40 + [False] * 40
+
+
+def test_a_tight_memory_bound_takes_fewer_rows_and_keeps_the_telling_word(spark, monkeypatch):
+    docs = documents(spark, [(n, f"w{n} " + "blorf" * (n % 4 == 0)) for n in range(800)])
+    labels, sizes = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"), []
+
+    def recorded(matrix, *others):
+        sizes.append((matrix.count, len(matrix.features)))
+        return fit_chain(matrix, *others)
+
+    monkeypatch.setattr("roomsweep.llm.toxicity.fit_chain", recorded)
+    model = train_toxicity_model(docs, labels, ["toxic"], SampleBounds(entries=400))
+    assert 300 < sizes[0][0] < 800 and sizes[0][1] <= 400 and score_toxicity(docs, model).where("toxic").count() == 200
+
+
 def test_a_later_link_learns_from_an_earlier_one():
     """The second category has too few labels for any of the 40 features, but equals the first."""
     rng = np.random.default_rng(16)
@@ -24,8 +116,8 @@ def test_a_later_link_learns_from_an_earlier_one():
     truth = dense.any(axis=1)
     labels = np.column_stack([truth, np.where(np.arange(2000) < 30, truth, np.nan)])
     folds, matrix = np.arange(2000) % 5, presence(dense)
-    chained = predict_chain(fit_chain(matrix, labels, folds, ChainTraining()), matrix)[:, 1]
-    alone = predict_chain(fit_chain(matrix, labels[:, 1:], folds, ChainTraining()), matrix)[:, 0]
+    chained = predict_chain(fitted(dense, labels, folds, ChainTraining()), matrix)[:, 1]
+    alone = predict_chain(fitted(dense, labels[:, 1:], folds, ChainTraining()), matrix)[:, 0]
     assert ((chained > 0.5) == truth).mean() > 0.99 and ((alone > 0.5) == truth).mean() < 0.8
 
 
@@ -34,7 +126,7 @@ def test_a_link_that_only_memorises_is_not_trusted():
     truth = np.random.default_rng(17).random(400) < 0.5
     labels = np.column_stack([truth, truth]).astype(float)
     matrix, training = presence(np.eye(400)), ChainTraining(min_evidence=0)
-    first, second = fit_chain(matrix, labels, np.arange(400) % 5, training)
+    first, second = fitted(np.eye(400), labels, np.arange(400) % 5, training)
     assert ((predict_chain([first], matrix)[:, 0] > 0.5) == truth).all()
     assert second.weights[-2] < 0.5
 
@@ -53,7 +145,7 @@ def test_held_out_accuracy_from_a_bounded_sample(spark):
     truth |= {-1: (False,) * 3, None: (False,) * 3, -2: (True, False, True)}
 
     docs = with_extras(documents(spark, rows + odd), "labels", "features", "toxic")
-    bounds = SampleBounds(rows=1000, features=20_000, entries=150_000)
+    bounds = SampleBounds(rows=1000, entries=150_000)
     model = train_toxicity_model(docs, spark.createDataFrame(labels, LABELS), CATEGORIES, bounds)
     got = score_toxicity(docs, model).select("doc_id", *CATEGORIES, "toxic_score").collect()
     assert len(got) == len(rows + odd) and all(0 <= row.toxic_score <= 1 for row in got)
