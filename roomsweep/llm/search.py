@@ -1,13 +1,14 @@
 """Exact top-k search by inner product, as a Voronoi kNN join (Lu et al., 2012).
 
-1. Pivots from a bounded sample cut the space into cells.
-2. Each cell of candidates is summarised by its k + 1 most central members. No query has to look further
-   than the (k + 1)-th nearest of all these *witnesses*, which bounds each cell of queries.
-3. Neighbouring cells of queries form groups, and a candidate is copied only to the groups whose bounds admit it.
-4. Each group is solved exactly, in tiles of bounded size, and the best of its tiles are merged.
+1. Pivots from a bounded sample cut the candidates into cells, and neighbouring cells form groups. A cell's summary
+   bounds what any query can score there.
+2. Each query is solved in the group of its best pivot. Its k-th score there is a *floor* for its results.
+3. It is then copied only to the groups with a cell whose bound reaches that floor.
+4. A group is solved in tiles of bounded size. A query takes its best cell first, its floor rises with every cell,
+   and it skips the cells whose bound has fallen below.
 
 The sample and the bounds decide the work, never the result. Vectors without any clusters defeat all such
-bounds; then every group needs every candidate, and the join is a blocked scan.
+bounds; then every query needs every group, and the join is a blocked scan.
 """
 
 from __future__ import annotations
@@ -18,30 +19,34 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roomsweep.llm.arrays import list_column, offsets_of, owners_of
+from roomsweep.llm.arrays import list_column, offsets_of, owners_of, padded_matrix
 from roomsweep.llm.frames import hashed_sample, settle
-from roomsweep.llm.voronoi import Diagram, QueryGroups, distances, exact_scores, highest
+from roomsweep.llm.voronoi import NO_SCORE, Cells, exact_scores, fit_pivots, highest, locate
 from roomsweep.operators.skew import cogrouped
+from roomsweep.session import broadcast_value
 
 _SCORE_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 _BLOCK_ROWS = 256
+_BLOCK_SCORES = 1 << 21
 
 
 @dataclass(frozen=True)
 class VoronoiJoin:
-    """There are sqrt(n) pivots, but at most ``max_pivots``, fitted on ``samples_per_pivot`` vectors each.
+    """There are sqrt(n) pivots, fitted on ``samples_per_pivot`` vectors each, as far as ``sample_numbers`` allows.
 
-    Only that sample and k + 1 witnesses per pivot are ever collected. A tile holds about ``tile_queries``
-    queries and ``tile_candidates`` candidates.
+    Only that sample, of at most so many numbers, and one summary per pivot are ever collected. A tile holds up to
+    about ``tile_queries`` queries and ``tile_candidates`` candidates.
     """
 
-    max_pivots: int = 1024
+    sample_numbers: int = 1 << 24
     samples_per_pivot: int = 16
-    tile_queries: int = 4096
-    tile_candidates: int = 8192
+    tile_queries: int = 8192
+    tile_candidates: int = 32_768
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -53,109 +58,147 @@ def quantise(vector: Column, scale: int) -> Column:
 
 
 def top_k_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, join: VoronoiJoin = VoronoiJoin()
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    join: VoronoiJoin = VoronoiJoin(),
+    pairs_scored: Accumulator[int] | None = None,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k best candidates, or of all if fewer.
 
-    Both tables have a ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a query never finds
-    the candidate of its own id. Rows with a null id, vector or component take no part. Of rows that share an
-    id, the smallest vector counts. A shorter vector is taken to end in zeros.
+    Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller id,
+    and a query never finds the candidate of its own id. Rows with a null id, vector or component take no part. Of
+    rows that share an id, the smallest vector counts. A shorter vector is taken to end in zeros. An empty table
+    gives no rows. ``pairs_scored`` is raised by the work that the bounds have left.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = settle(_usable(queries)), settle(_usable(candidates))
-    (query_count, query_width, _), (count, width, max_norm) = _extent(queries), _extent(candidates)
+    spark = queries.sparkSession
+    queries, candidates = settle(_usable(queries)), settle(_first_copies(_usable(candidates), k + 1))
+    (query_count, query_width), (count, width) = _extent(queries), _extent(candidates)
     if not query_count or not count:
-        return _ranked(queries.sparkSession.createDataFrame([], _SCORE_SCHEMA), k)
-
-    pivots = min(join.max_pivots, math.isqrt(count))
-    sample = hashed_sample(candidates, "vec_id", count, pivots * join.samples_per_pivot).toArrow()
-    diagram = Diagram.fit(sample["vector"], max(width, query_width), max_norm, pivots)
-    queries = settle(_bound_queries(queries, diagram, _witnesses(candidates, diagram, k), k))
-    summary = queries.groupBy("cell").agg(
-        F.count("*").alias("count"), F.max("radius").alias("radius"), F.max("reach").alias("reach")
-    )
-    groups = QueryGroups.of(diagram, summary.toArrow().sort_by("cell"), min(join.tile_queries, 4 * pivots))
-    tiles = _tiles(queries, settle(_address_candidates(candidates, diagram, groups)), groups, join)
-    solve = cogrouped(*tiles, ["group", "row", "column"]).applyInArrow
-    return _ranked(solve(lambda asked, offered: _solve_tile(asked, offered, diagram, k), _SCORE_SCHEMA), k)
-
-
-def _usable(vectors: DataFrame) -> DataFrame:
-    vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    complete = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        return _ranked(spark.createDataFrame([], _SCORE_SCHEMA), k)
 
+    width = max(width, query_width, 1)
+    candidates, cells = _in_cells(candidates, count, width, join)
 
-def _extent(vectors: DataFrame) -> tuple[int, int, float]:
-    """How many vectors there are, and their greatest width and norm."""
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    return tuple(vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first())
+    def start(block: pa.RecordBatch) -> list[np.ndarray]:
+        return [cells.value.home_groups(padded_matrix(block["vector"], width), k)]
 
+    def widen(block: pa.RecordBatch) -> list[pa.Array]:
+        needed = cells.value.needed_groups(padded_matrix(block["vector"], width), block["floor"].to_numpy())
+        needed[np.arange(len(block)), block["group"].to_numpy()] = False
+        return [list_column(np.nonzero(needed)[1], offsets_of(needed.sum(axis=1)))]
 
-def _witnesses(candidates: DataFrame, diagram: Diagram, k: int) -> np.ndarray:
-    """The k + 1 candidates nearest to each pivot, lifted."""
+    def solve_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        found, pairs = _best_first(asked, offered, cells.value, k)
+        if pairs_scored is not None:
+            pairs_scored.add(pairs)
+        return found
 
-    def locate(vectors: pa.Array) -> Iterable[np.ndarray]:
-        return diagram.locate(diagram.lift_candidates(vectors))
+    def solve(asked: DataFrame) -> DataFrame:
+        tiles = cogrouped(*_tiles(asked, candidates, join), ["group", "row", "column"])
+        return tiles.applyInArrow(solve_tile, _SCORE_SCHEMA)
 
-    place = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "vec_id"))
-    located = _annotate(candidates, locate, "cell bigint, distance double").withColumn("place", place)
-    central = located.where(F.col("place") <= k + 1).select("vector").toArrow()
-    return diagram.lift_candidates(central["vector"])
+    queries = settle(_annotate(queries, start, "group bigint"))
+    at_home = settle(_ranked(solve(queries.withColumns({"groups": F.array("group"), "floor": F.lit(NO_SCORE)})), k))
+    floors = at_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_SCORE)))
+    abroad = solve(settle(_annotate(bounded, widen, "groups array<bigint>")))
+    return _ranked(at_home.drop("rank").union(abroad), k)
 
 
-def _bound_queries(queries: DataFrame, diagram: Diagram, witnesses: np.ndarray, k: int) -> DataFrame:
-    """Add each query's ``cell``, and how far from the query (``radius``) and the pivot (``reach``) results can lie."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    vectors = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
+    complete = vectors.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    return complete.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    def bound(vectors: pa.Array) -> Iterable[np.ndarray]:
-        points = diagram.lift_queries(vectors)
-        cells, to_pivot = diagram.locate(points)
-        # Without enough witnesses, the bound is the diameter of the sphere.
-        radii = np.partition(distances(points, witnesses), k)[:, k] if len(witnesses) > k else np.full(len(points), 2.0)
-        return cells, radii, to_pivot + radii
 
-    return _annotate(queries, bound, "cell bigint, radius double, reach double")
+def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Equal vectors tie for every query, so only their smallest ids can be results. Tasks thin them out first."""
+    place = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= copies).drop("place")
 
 
-def _address_candidates(candidates: DataFrame, diagram: Diagram, groups: QueryGroups) -> DataFrame:
-    """Add the ``groups`` that need each candidate."""
+def _extent(vectors: DataFrame) -> tuple[int, int]:
+    """How many vectors there are, and their greatest width."""
+    return tuple(vectors.agg(F.count("*"), F.max(F.size("vector"))).first())
 
-    def address(vectors: pa.Array) -> Iterable[pa.Array]:
-        needed = groups.needing(diagram, diagram.lift_candidates(vectors))
-        return [list_column(np.nonzero(needed)[1].astype(np.int32), offsets_of(needed.sum(axis=1)))]
 
-    return _annotate(candidates, address, "groups array<int>")
+def _in_cells(candidates: DataFrame, count: int, width: int, join: VoronoiJoin) -> tuple[DataFrame, Broadcast[Cells]]:
+    """The candidates with their ``cell`` and ``group``, and the summaries of the cells."""
+    spark = candidates.sparkSession
+    wanted = max(1, min(math.isqrt(count), join.sample_numbers // (join.samples_per_pivot * width)))
+    sample = hashed_sample(candidates, "vec_id", count, wanted * join.samples_per_pivot).toArrow()
+    pivots = fit_pivots(padded_matrix(sample["vector"], width).astype(float), wanted)
 
+    def place(block: pa.RecordBatch) -> list[np.ndarray]:
+        points = padded_matrix(block["vector"], width).astype(float)
+        return [*locate(points, pivots), np.linalg.norm(points, axis=1)]
 
-def _tiles(queries: DataFrame, candidates: DataFrame, groups: QueryGroups, join: VoronoiJoin) -> list[DataFrame]:
-    """Deal each group's queries to rows and its candidates to columns of tiles, so a crowded cell is many tiles."""
-    group_of_cell = np.zeros(groups.cells.max() + 1, np.int32)
-    group_of_cell[groups.cells] = owners_of(np.append(groups.starts, len(groups.cells)))
-    queries = queries.withColumn("group", F.lit(group_of_cell)[F.col("cell")])
-    copies = candidates.withColumn("group", F.explode("groups"))
-    counted = copies.groupBy("group").count().toArrow()
-    loads = np.bincount(counted["group"].to_numpy(), counted["count"].to_numpy(), len(groups.starts))
-    strips = {"row": groups.sizes / join.tile_queries, "column": loads / join.tile_candidates}
-    strips = {name: F.lit(np.ceil(counts).astype(np.int64))[F.col("group")] for name, counts in strips.items()}
+    located = settle(_annotate(candidates, place, "cell bigint, distance double, norm double"))
+    summary = located.groupBy("cell").agg(
+        F.count("*").alias("size"), F.max("distance").alias("radius"), F.max("norm").alias("norm")
+    )
+    group_size = min(join.tile_candidates, math.ceil(count / spark.sparkContext.defaultParallelism))
+    cells = Cells.of(pivots, summary.toArrow().sort_by("cell"), group_size)
+    groups = spark.createDataFrame(pa.table({"cell": cells.numbers, "group": owners_of(cells.starts)}))
+    return located.drop("distance", "norm").join(F.broadcast(groups), "cell"), broadcast_value(spark, cells)
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
-        one = F.pmod(F.xxhash64("vec_id"), strips[own]).alias(own)
-        every = F.explode(F.sequence(F.lit(0), strips[other] - 1)).alias(other)
-        return side.select("vec_id", "vector", "group", one, every)
 
-    return [dealt(queries, "row", "column"), dealt(copies, "column", "row")]
+def _tiles(queries: DataFrame, candidates: DataFrame, join: VoronoiJoin) -> list[DataFrame]:
+    """Deal each group's queries to rows and its candidates to columns of tiles, so a crowded cell is many tiles.
 
+    The candidates of a group that no query asks for stay where they are. There are no more groups than pivots.
+    """
+    copies = queries.select("vec_id", "vector", "floor", F.explode("groups").alias("group"))
+    rows = copies.groupBy("group").agg(F.ceil(F.count("*") / join.tile_queries).alias("row"))
+    columns = candidates.groupBy("group").agg(F.ceil(F.count("*") / join.tile_candidates).alias("column"))
+    strips = F.broadcast(rows.join(columns, "group"))
 
-def _solve_tile(queries: pa.Table, candidates: pa.Table, diagram: Diagram, k: int) -> pa.Table:
-    candidates = candidates.sort_by("vec_id")
-    ids, matrix = candidates["vec_id"].to_numpy(), diagram.matrix(candidates["vector"])
-    found = [np.zeros((3, 0), np.int64)]
-    for block in queries.to_batches(_BLOCK_ROWS):
-        query_ids, scores = block["vec_id"].to_numpy(), exact_scores(diagram.matrix(block["vector"]), matrix)
-        rows, columns = np.nonzero(highest(scores, k + 1) & (query_ids[:, None] != ids))
-        found.append(np.array([query_ids[rows], ids[columns], scores[rows, columns]]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        one = side.join(strips, "group").withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+        return one.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return [dealt(copies, "row", "column"), dealt(candidates, "column", "row")]
+
+
+def _best_first(queries: pa.Table, candidates: pa.Table, cells: Cells, k: int) -> tuple[pa.Table, int]:
+    """A tile's candidates that are among the k best of a query and reach its floor, and the pairs scored."""
+    found, pairs, width = [np.zeros((3, 0), np.int64)], 0, cells.pivots.shape[1]
+    candidates = candidates.sort_by([("cell", "ascending"), ("vec_id", "ascending")])
+    query_ids, asked = queries["vec_id"].to_numpy(), padded_matrix(queries["vector"], width)
+    ids, offered = candidates["vec_id"].to_numpy(), padded_matrix(candidates["vector"], width)
+    numbers, sizes = np.unique(candidates["cell"].to_numpy(), return_counts=True)
+    bounds, starts = cells.upper_bounds(asked, cells.places_of(numbers)), offsets_of(sizes)
+    # Each query's k best scores so far, rising, which begin as copies of its floor.
+    best = np.repeat(queries["floor"].to_numpy()[:, None], min(k, len(ids) + 1), axis=1)
+
+    for cell, rows in _visits(bounds):
+        members, rows = slice(starts[cell], starts[cell + 1]), rows[bounds[rows, cell] >= best[rows, 0]]
+        step = max(1, _BLOCK_SCORES // sizes[cell])
+        for block in (rows[first : first + step] for first in range(0, len(rows), step)):
+            scores = exact_scores(asked[block], offered[members])
+            scores[query_ids[block, None] == ids[members]] = NO_SCORE
+            pairs, reaching = pairs + scores.size, scores.max(axis=1) >= best[block, 0]
+            block, scores = block[reaching], scores[reaching]
+            at, columns = np.nonzero(highest(scores, k))
+            fresh = scores[at, columns].reshape(len(block), min(k, sizes[cell]))
+            best[block] = np.sort(np.hstack([best[block], fresh]))[:, fresh.shape[1] :]
+            hits = np.array([block[at], ids[members][columns], fresh.ravel()])
+            found.append(hits[:, hits[2] >= best[hits[0], 0]])
+
+    rows, hit_ids, scores = np.concatenate(found, axis=1)
+    kept = (scores >= best[rows, 0]) & (scores > NO_SCORE)
+    return pa.table({"query_id": query_ids[rows[kept]], "vec_id": hit_ids[kept], "score": scores[kept]}), pairs
+
+
+def _visits(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Cells with the queries that may visit them: first each query's best one, then all others by their bounds."""
+    if bounds.size:
+        favourites, order = bounds.argmax(axis=1), np.argsort(-bounds.mean(axis=0)).tolist()
+        yield from ((cell, np.flatnonzero(favourites == cell)) for cell in order)
+        yield from ((cell, np.flatnonzero(favourites != cell)) for cell in order)
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
@@ -163,12 +206,13 @@ def _ranked(scores: DataFrame, k: int) -> DataFrame:
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _annotate(vectors: DataFrame, compute: Callable[[pa.Array], Iterable], fields: str) -> DataFrame:
-    """Add the ``fields``, which ``compute`` derives from a block of vectors at a time."""
-    names = ["vec_id", "vector", *(field.split()[0] for field in fields.split(", "))]
+def _annotate(rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable], fields: str) -> DataFrame:
+    """Add the ``fields``, which ``compute`` derives from a block of rows at a time."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(fields)])
+    names = schema.names
 
     def annotate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + _BLOCK_ROWS] for batch in batches for row in range(0, len(batch), _BLOCK_ROWS)):
-            yield pa.record_batch([*block.columns, *compute(block["vector"])], names)
+            yield pa.record_batch([*block.columns, *compute(block)], names)
 
-    return vectors.mapInArrow(annotate, f"vec_id bigint, vector array<bigint>, {fields}")
+    return rows.mapInArrow(annotate, schema)

@@ -1,108 +1,95 @@
-"""The geometry of a Voronoi join for inner products: pivots, cells, and bounds on what a cell's queries need.
+"""The geometry of a Voronoi join for inner products: pivots, cells, and bounds on the scores in a cell.
 
-Vectors are *lifted* onto a unit sphere with one more dimension (Neyshabur and Srebro, 2015), where a higher
-inner product is a smaller distance. Bounds are computed there in floating point, with a slack that exceeds
-all rounding errors. They only choose what is compared: the scores themselves are exact integers.
+No candidate lies further from its pivot than its cell's radius. So none scores more than the pivot does plus
+that radius times the length of the query (Ram and Gray, 2012). Bounds are computed in floating point, with a
+slack that exceeds all rounding errors. They only choose what is compared: the scores themselves are exact integers.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from roomsweep.llm.arrays import flat_lists, ranges
+from roomsweep.llm.arrays import offsets_of, owners_of
 
-_SLACK = 1e-6
-_LONG = np.iinfo(np.int64)
+NO_SCORE = np.iinfo(np.int64).min
 
+_SLACK = 1e-9
+_LARGEST = np.iinfo(np.int64).max
+_BLOCK_CELLS = 1 << 21
 
-@dataclass(frozen=True)
-class Diagram:
-    """Lifted ``pivots`` for vectors of up to ``width`` components, and candidates no longer than ``max_norm``."""
 
-    width: int
-    max_norm: float
-    pivots: np.ndarray
+def fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` pivots, centred by a few steps of k-means.
 
-    @classmethod
-    def fit(cls, sample: pa.Array, width: int, max_norm: float, count: int) -> Diagram:
-        """Take the first ``count`` vectors of the sample as pivots, and centre them by a few steps of k-means."""
-        diagram = cls(width, max_norm or 1.0, np.zeros((0, width + 1)))
-        points = diagram.lift_candidates(sample)
-        diagram = replace(diagram, pivots=points[:count])
-        for _ in range(5):
-            _, cells, sizes = np.unique(diagram.locate(points)[0], return_inverse=True, return_counts=True)
-            sums = np.zeros((len(sizes), width + 1))
-            np.add.at(sums, cells, points)
-            diagram = replace(diagram, pivots=sums / sizes[:, None])
-        return diagram
-
-    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """A column of integer vectors, with zeros behind the shorter ones."""
-        values, offsets = flat_lists(vectors)
-        matrix = np.zeros((len(vectors), self.width), np.int64)
-        matrix.flat[ranges(np.arange(len(vectors)) * self.width, np.diff(offsets))] = values
-        return matrix
-
-    def lift_candidates(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        scaled = self.matrix(vectors) / self.max_norm
-        return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
-
-    def lift_queries(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        matrix = self.matrix(vectors)
-        norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-        return np.column_stack([matrix / np.maximum(norms, 1), np.zeros(len(matrix))])
-
-    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cell of each lifted point, and its distance to the cell's pivot."""
-        apart = distances(points, self.pivots)
-        return apart.argmin(axis=1), apart.min(axis=1)
+    They are drawn in growing batches, each point in proportion to its squared distance from those so far. A
+    cluster without a pivot would widen some far cell, whose bound would then admit every query.
+    """
+    draws, pivots = np.random.default_rng(0), sample[:1]
+    gaps = locate(sample, pivots)[1]
+    while len(pivots) < count and gaps.any():
+        batch = min(count - len(pivots), len(pivots) // 8 + 1, np.count_nonzero(gaps))
+        drawn = sample[np.argsort(-(gaps**2) / draws.exponential(size=len(sample)))[:batch]]
+        pivots, gaps = np.vstack([pivots, drawn]), np.minimum(gaps, locate(sample, drawn)[1])
+    for _ in range(3):
+        _, cells, sizes = np.unique(locate(sample, pivots)[0], return_inverse=True, return_counts=True)
+        pivots = np.zeros((len(sizes), sample.shape[1]))
+        np.add.at(pivots, cells, sample / sizes[cells, None])
+    return pivots
+
+
+def locate(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each point, and its distance to the cell's pivot."""
+    halves, step = (pivots**2).sum(axis=1) / 2, max(1, _BLOCK_CELLS // len(pivots))
+    blocks = (points[first : first + step] for first in range(0, len(points), step))
+    cells = np.concatenate([(block @ pivots.T - halves).argmax(axis=1) for block in blocks])
+    return cells, np.linalg.norm(points - pivots[cells], axis=1)
 
 
 @dataclass(frozen=True)
-class QueryGroups:
-    """The ``cells`` that hold queries, group after group from ``starts`` on, with two bounds per cell.
+class Cells:
+    """Summaries of the cells that hold candidates. Neighbours form *groups*; group g has those from ``starts[g]`` on.
 
-    No query of a cell has a result further than ``radii`` from itself, or than ``reaches`` from the pivot.
+    A cell has its number, its pivot, its size, and the largest distance from the pivot and norm among its members.
     """
 
-    cells: np.ndarray
-    starts: np.ndarray
+    numbers: np.ndarray
+    pivots: np.ndarray
     sizes: np.ndarray
     radii: np.ndarray
-    reaches: np.ndarray
+    norms: np.ndarray
+    starts: np.ndarray
 
     @classmethod
-    def of(cls, diagram: Diagram, summary: pa.Table, group_queries: int) -> QueryGroups:
-        """Walk from each cell to the nearest one left, and open a new group after every ``group_queries``."""
-        cells, counts, radii, reaches = (summary[name].to_numpy() for name in ("cell", "count", "radius", "reach"))
-        apart, walk = distances(diagram.pivots[cells], diagram.pivots[cells]), [0]
-        while len(walk) < len(cells):
-            apart[:, walk[-1]] = np.inf
-            walk.append(int(apart[walk[-1]].argmin()))
-        counts = counts[walk]
-        _, starts = np.unique((np.cumsum(counts) - counts) // group_queries, return_index=True)
-        return cls(cells[walk], starts, np.add.reduceat(counts, starts), radii[walk], reaches[walk])
-
-    def needing(self, diagram: Diagram, points: np.ndarray) -> np.ndarray:
-        """For each lifted candidate and each group, whether the candidate can be a result there.
-
-        A cell needs it only if it is within the cell's reach, and within its radius of the hyperplane that
-        parts the candidate's own cell from it.
-        """
-        apart = distances(points, diagram.pivots)
-        own, to_own, to_cells = apart.argmin(axis=1), apart.min(axis=1, keepdims=True), apart[:, self.cells]
-        between = distances(diagram.pivots[own], diagram.pivots[self.cells])
-        near_plane = to_cells**2 - to_own**2 <= 2 * between * self.radii + _SLACK
-        return np.logical_or.reduceat((to_cells <= self.reaches + _SLACK) & near_plane, self.starts, axis=1)
-
-
-def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Euclidean distances, by point and other."""
-    squares = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T
-    return np.sqrt(np.maximum(squares, 0))
+    def of(cls, pivots: np.ndarray, summary: pa.Table, group_size: int) -> Cells:
+        """A group holds at most ``group_size`` candidates, unless it is a single cell."""
+        numbers, *facts = (summary[name].to_numpy() for name in ("cell", "size", "radius", "norm"))
+        groups = list(_halved(np.arange(len(numbers)), pivots[numbers], facts[0], group_size))
+        order, starts = np.concatenate(groups), offsets_of([len(group) for group in groups])
+        return cls(numbers[order], pivots[numbers[order]], *(column[order] for column in facts), starts)
+
+    def upper_bounds(self, queries: np.ndarray, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """By query and cell, of all or at these ``places``, a score that no candidate there exceeds."""
+        lengths, radii, norms = np.linalg.norm(queries, axis=1, keepdims=True), self.radii[places], self.norms[places]
+        bounds = np.minimum(queries @ self.pivots[places].T + lengths * radii, lengths * norms)
+        return np.maximum(bounds + _SLACK * lengths * (radii + norms), NO_SCORE)
+
+    def home_groups(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, the group of the cell whose pivot scores best, among those that can fill its results."""
+        filled = np.flatnonzero(self.sizes >= min(k + 1, self.sizes.max()))
+        return owners_of(self.starts)[filled[(queries @ self.pivots[filled].T).argmax(axis=1)]]
+
+    def needed_groups(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """By query and group, whether a candidate there could reach the query's floor."""
+        return np.logical_or.reduceat(self.upper_bounds(queries) >= floors[:, None], self.starts[:-1], axis=1)
+
+    def places_of(self, numbers: np.ndarray) -> np.ndarray:
+        """Where the summaries of the cells with these numbers are."""
+        order = np.argsort(self.numbers)
+        return order[np.searchsorted(self.numbers, numbers, sorter=order)]
 
 
 def exact_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -112,7 +99,7 @@ def exact_scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return rough.astype(np.int64)
     # Integer arithmetic wraps around, so it is right whenever the final sum fits.
     scores = queries @ candidates.T
-    return np.where(abs(rough - scores) < 2**63, scores, np.where(rough > 0, _LONG.max, -_LONG.max))
+    return np.where(abs(rough - scores) < 2**63, scores, np.where(rough > 0, _LARGEST, -_LARGEST))
 
 
 def highest(scores: np.ndarray, k: int) -> np.ndarray:
@@ -122,3 +109,14 @@ def highest(scores: np.ndarray, k: int) -> np.ndarray:
     last = np.partition(scores, -k, axis=1)[:, -k, None]
     above, tied = scores > last, scores == last
     return above | (tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= k - above.sum(axis=1, keepdims=True)))
+
+
+def _halved(cells: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, limit: int) -> Iterator[np.ndarray]:
+    """Cut the cells in halves, across the direction of their outermost pivot, until each part is within the limit."""
+    if len(cells) == 1 or sizes[cells].sum() <= limit:
+        yield cells
+        return
+    centred = pivots[cells] - pivots[cells].mean(axis=0)
+    along = centred @ centred[(centred**2).sum(axis=1).argmax()]
+    for half in np.array_split(cells[np.argsort(along, kind="stable")], 2):
+        yield from _halved(half, pivots, sizes, limit)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsweep.llm.search import VoronoiJoin, quantise, top_k_inner_products
-from roomsweep.llm.voronoi import Diagram, QueryGroups, exact_scores
+from roomsweep.llm.voronoi import Cells, exact_scores
 from tests.llm.corpora import in_any_order, with_extras
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -45,12 +45,32 @@ def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     assert top_k_inner_products(vectors, vectors.limit(0), 1).count() == 0
 
 
-def test_bounds_keep_candidates_from_distant_groups():
-    vectors = pa.array([[100, 0], [0, 100], [-100, 0], [99, 5], [5, 99], [-99, 5]])
-    diagram = Diagram.fit(vectors, 2, 100.0, 3)
-    summary = pa.table({"cell": [0, 1], "count": [1, 1], "radius": [0.2, 0.2], "reach": [0.3, 0.3]})
-    needed = QueryGroups.of(diagram, summary, 1).needing(diagram, diagram.lift_candidates(vectors))
-    assert needed.tolist() == [[True, False], [False, True], [False, False]] * 2
+def test_bounds_keep_queries_from_distant_groups():
+    pivots = np.array([[100.0, 0], [0, 100], [-100, 0]])
+    summary = pa.table({"cell": [0, 1, 2], "size": [2] * 3, "radius": [6.0] * 3, "norm": [101.0] * 3})
+    cells = Cells.of(pivots, summary, 2)
+    queries = np.array([[10, 0], [7, 7], [0, -10]])
+    needed = cells.needed_groups(queries, np.array([900, 700, 100]))
+    assert [sorted(cells.numbers[groups]) for groups in needed] == [[0], [0, 1], []]
+    assert cells.numbers[cells.home_groups(queries[:1], 1)].tolist() == [0]
+
+
+def test_clustered_vectors_are_searched_exactly_with_few_of_all_pairs(spark):
+    rng, count = np.random.default_rng(39), 40_000
+    points = rng.normal(size=(100, 64))[rng.integers(100, size=count)] + rng.normal(scale=0.3, size=(count, 64))
+    matrix = np.floor(256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.int64)
+    lists = pa.FixedSizeListArray.from_arrays(matrix.ravel(), 64).cast(pa.list_(pa.int64()))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "vector": lists}))
+    pairs = spark.sparkContext.accumulator(0)
+    got = top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, pairs_scored=pairs).collect()
+
+    wanted = []
+    for query in range(0, count, 50):
+        scores = matrix @ matrix[query]
+        best = [other for other in np.argsort(-scores, kind="stable")[:6].tolist() if other != query][:5]
+        wanted += [(query, rank, other, int(scores[other])) for rank, other in enumerate(best, 1)]
+    assert in_any_order(got) == in_any_order(wanted)
+    assert 0 < pairs.value < 0.03 * count * (count // 50)
 
 
 def test_scores_beyond_64_bits_saturate():
