@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from roomsweep.workspace import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTINGS = threading.Lock()
+
+# A key filter has at most so many words of 64 bits, some 50 MB as a broadcast table.
+MAX_FILTER_WORDS = 1 << 21
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -19,12 +25,15 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise those files, which can be larger than the corpus, stay until some garbage collection.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    # A DataFrame reads the setting when it is made, so other jobs of the session need not see it for long.
+    with _CHANGING_SETTINGS:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(rows)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
@@ -50,6 +59,31 @@ def with_lookup(
     return joined.withColumns(columns(match)).drop(name)
 
 
+def split_by_keys(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not in the one column of ``wanted``, and the others. Neither is shuffled.
+
+    Only the others need to go through a join. They are found by a broadcast Bloom filter of a bounded size, which
+    lets one row in a hundred through in vain. Far too many keys would fill it, and then all rows are the others.
+    """
+    count = wanted.count()
+    words = min(MAX_FILTER_WORDS, count // 4 + 1)
+    if count > 32 * words:
+        return rows.limit(0), rows
+
+    def located(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value), F.lit(1).cast("bigint")
+        places = (F.pmod(F.shiftright(hashed, shift), 64).cast("int") for shift in (0, 6, 12))
+        bits = (F.call_function("shiftleft", one, place) for place in places)
+        return F.pmod(F.shiftright(hashed, 18), words), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+    word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
+    bloom = wanted.select(*located(wanted[0])).toDF(word, mask).groupBy(word).agg(F.bit_or(mask).alias(mask))
+    own_word, own_bits = located(key)
+    marked = rows.join(F.broadcast(bloom), own_word == F.col(word), "left")
+    passes = F.col(mask).bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return marked.where(~passes).drop(word, mask), marked.where(passes).drop(word, mask)
+
+
 def one_row_per(rows: DataFrame, *keys: str) -> DataFrame:
     """Any one row for each value of the ``keys``. Each task drops its own repeats before the shuffle."""
     name = unused_name(rows, "copy")

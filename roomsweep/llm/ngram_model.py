@@ -8,19 +8,20 @@ exact counts, for a baseline that needs no approximation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import GOLDEN, buffered, changes, find_sorted, mix, ranges
 from roomsweep.llm.bloom import LogFrequencyFilter
 from roomsweep.llm.frames import group_count, settle, total_bytes
-from roomsweep.llm.parcels import pack, records_of, unpack
+from roomsweep.llm.parcels import PARCEL_SCHEMA, Route, records_of, unpack
 from roomsweep.llm.words import Words, hash_strings, text_slices
 
 # So many bytes of text yield one shard's n-grams of one order.
@@ -28,6 +29,10 @@ SHARD_TEXT_BYTES = 12 << 20
 # A worker may hold the whole model, so it takes texts in smaller slices than usual.
 SLICE_BYTES = 1 << 20
 
+# The two parts of a model, as the columns of its shards. The vocabulary serves only the baseline.
+Part = tuple[str, ...]
+FILTER, VOCABULARY = ("blocks",), ("token_keys", "token_counts")
+
 # The lowest bit of a key is set for single tokens.
 _TOKEN_BIT = np.uint64(1)
 _END = GOLDEN | _TOKEN_BIT
@@ -72,8 +77,9 @@ class ModelSummary:
     blocks: int
 
     @property
-    def size_bytes(self) -> int:
-        return 8 * self.blocks + 16 * self.vocabulary
+    def part_bytes(self) -> dict[Part, int]:
+        """The size of each part of the model."""
+        return {FILTER: 8 * self.blocks, VOCABULARY: 16 * self.vocabulary}
 
 
 @dataclass(frozen=True)
@@ -106,7 +112,7 @@ class CountStore:
         held, places = find_sorted(self.shards, shard_of(keys, self.summary.shard_count))
         starts, sizes, counts = np.zeros((3, len(keys)), np.int64)
         starts[held], sizes[held] = self.block_offsets[places], np.diff(self.block_offsets)[places]
-        single = np.flatnonzero(keys & _TOKEN_BIT)
+        single = np.flatnonzero(is_token(keys))
         known, places = find_sorted(self.token_keys, keys[single])
         counts[single[known]] = self.token_counts[places]
         return self.summary.encoding.probe(self.blocks, starts, sizes, keys), counts
@@ -119,9 +125,14 @@ class NgramModel:
     summary: ModelSummary
     shards: DataFrame
 
-    def fetch(self) -> CountStore:
-        """The whole model in one piece, for a caller that has checked ``summary.size_bytes``."""
-        return CountStore.of(self.summary, self.shards.orderBy("shard").toLocalIterator())
+    def only(self, parts: Collection[Part]) -> DataFrame:
+        """The shards with just these parts. A look-up finds zeros in the others."""
+        left_out = (name for part in self.summary.part_bytes if part not in parts for name in part)
+        return self.shards.withColumns(dict.fromkeys(left_out, F.lit(b"")))
+
+    def fetch(self, parts: Collection[Part]) -> CountStore:
+        """These parts of the model in one piece, for a caller that has checked their ``part_bytes``."""
+        return CountStore.of(self.summary, self.only(parts).orderBy("shard").toLocalIterator() if parts else [])
 
 
 def train_ngram_model(
@@ -131,29 +142,32 @@ def train_ngram_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     count = group_count(docs, total_bytes(docs) * order, SHARD_TEXT_BYTES)
-    shards = settle(
-        docs.select("text")
-        .mapInArrow(lambda batches: _send_counts(batches, order, count), "shard bigint, parcel binary")
-        .groupBy("shard")
-        .applyInArrow(lambda table: _build_shard(table, encoding), _SHARD_SCHEMA)
-    )
+    route = Route.to(docs.sparkSession, count, _COUNT)
+    sent = docs.select("text").mapInArrow(lambda batches: _send_counts(batches, order, count, route), PARCEL_SCHEMA)
+    received = route.deliver(sent).groupBy("address")
+    shards = settle(received.applyInArrow(lambda table: _build_shard(table, encoding), _SHARD_SCHEMA))
     sums = (F.sum(column) for column in ("tokens", "quantised", F.length("token_keys"), F.length("blocks")))
     tokens, quantised, key_bytes, block_bytes = (value or 0 for value in shards.agg(*sums).first())
     return NgramModel(ModelSummary(order, encoding, count, tokens, quantised, key_bytes // 8, block_bytes // 8), shards)
 
 
+def is_token(keys: np.ndarray) -> np.ndarray:
+    """Whether each key is that of a single token."""
+    return keys & _TOKEN_BIT > 0
+
+
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     """The shard of each key, of two or more shards."""
     return (keys // np.uint64(2**64 // shard_count + 1)).astype(np.int64)
 
 
-def _send_counts(batches: Iterable[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
+def _send_counts(batches: Iterable[pa.RecordBatch], order: int, shards: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Count within a buffer first, so that a frequent n-gram leaves it as one record."""
     slices = text_slices(batches, SLICE_BYTES)
     parts = (keys for batch in slices for _, keys in Tokens.of(batch["text"]).ngrams(order))
     for held in buffered(parts, _BUFFER_KEYS):
         counts = records_of(_COUNT, *np.unique(np.concatenate(held), return_counts=True))
-        yield pa.record_batch(list(pack(shard_of(counts["key"], shard_count), counts)), ["shard", "parcel"])
+        yield from route.send(shard_of(counts["key"], shards), counts, TaskContext.get().partitionId()).to_batches()
 
 
 def _build_shard(table: pa.Table, encoding: LogFrequencyFilter) -> pa.Table:
@@ -161,9 +175,9 @@ def _build_shard(table: pa.Table, encoding: LogFrequencyFilter) -> pa.Table:
     records = records.take(np.argsort(records["key"]))
     firsts = np.flatnonzero(changes(records["key"]))
     keys, counts = records["key"][firsts], np.add.reduceat(records["count"], firsts, dtype=np.int64)
-    levels, single = encoding.quantise(counts), keys & _TOKEN_BIT > 0
+    levels, single = encoding.quantise(counts), is_token(keys)
     shard = {
-        "shard": table["shard"][0].as_py(),
+        "shard": table["address"][0].as_py(),
         "blocks": encoding.build(keys, levels).tobytes(),
         "token_keys": keys[single].tobytes(),
         "token_counts": counts[single].tobytes(),

@@ -2,16 +2,87 @@
 
 A shuffled row costs far more than the dozen bytes of a count or a position. So a task puts all its
 records for one destination into one compressed binary value, a *parcel*, and Spark groups the parcels.
+
+Destinations grow in number with the corpus, while a task's buffer does not. A ``Route`` therefore lets no task
+address more than a fixed number of them, and takes the records the rest of the way through relays.
 """
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+from itertools import count, pairwise
+
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import changes
 
+FAN_OUT_SETTING = "spark.roomsweep.parcelFanOut"
+DEFAULT_FAN_OUT = 1024
+
+PARCEL_SCHEMA = "address bigint, parcel binary, sender bigint"
+
+
+@dataclass(frozen=True)
+class Route:
+    """Carries records of a ``dtype`` to numbered destinations, in a hop for each of the ``spans``.
+
+    In a hop, an address stands for that many consecutive destinations, and as many relays share its parcels. So a
+    relay gets about as much as a destination does, and splits it by the next narrower span.
+    """
+
+    dtype: np.dtype
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, spark: SparkSession, destinations: int, dtype: np.dtype) -> Route:
+        """The route with the fewest hops that the session's fan-out allows. The setting never changes a result."""
+        fan_out = max(2, int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))))
+        hops = next(hops for hops in count(1) if fan_out**hops >= destinations)
+        base = min(fan_out, math.ceil(destinations ** (1 / hops)))
+        return cls(np.dtype(dtype), tuple(base**power for power in reversed(range(hops))))
+
+    def send(self, destinations: np.ndarray, records: np.ndarray, sender: int) -> pa.Table:
+        """The parcels of the first hop. ``sender`` picks their relays, so a task that runs again must repeat it."""
+        return self._parcels(destinations.astype(np.int64, copy=False), records, self.spans[0], sender)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """The same records in parcels whose ``address`` is their destination. Negative addresses pass unopened."""
+        for span, narrower in pairwise(self.spans):
+            parcels = self._relayed(parcels, span, narrower)
+        return parcels
+
+    def _relayed(self, parcels: DataFrame, span: int, narrower: int) -> DataFrame:
+        def relay(table: pa.Table) -> pa.Table:
+            number = table["sender"][0].as_py()
+            if number < 0:
+                return table
+            labelled = unpack(table["parcel"], self._labelled)
+            destinations = labelled["offset"].astype(np.int64) + number // span * span
+            return self._parcels(destinations, labelled["record"], narrower, number)
+
+        relays = F.col("address") * span + F.pmod(F.xxhash64("sender"), span)
+        return parcels.withColumn("sender", relays).groupBy("sender").applyInArrow(relay, PARCEL_SCHEMA)
+
+    def _parcels(self, destinations: np.ndarray, records: np.ndarray, span: int, sender: int) -> pa.Table:
+        if span > 1:
+            destinations, records = destinations // span, records_of(self._labelled, destinations % span, records)
+        return addressed(destinations, records, sender)
+
+    @property
+    def _labelled(self) -> np.dtype:
+        return np.dtype([("offset", np.min_scalar_type(self.spans[0])), ("record", self.dtype)])
+
+
+def addressed(addresses: np.ndarray, records: np.ndarray, sender: int) -> pa.Table:
+    """Rows of ``PARCEL_SCHEMA`` that take each record straight to its address."""
+    addresses, parcels = pack(addresses, records)
+    return pa.table({"address": addresses, "parcel": parcels, "sender": np.full(len(addresses), sender)})
+
 
 def pack(destinations: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct ``destinations``, and for each a parcel of its ``records`` in their given order."""
@@ -24,17 +95,9 @@ def pack(destinations: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.
     return destinations[starts].astype(np.int64), pa.array(parcels, pa.binary())
 
 
-def unpack_each(parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all parcels, and how many each parcel held."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    contents = [decompress(parcel) for parcel in parcels.to_pylist()]
-    sizes = np.fromiter(map(len, contents), np.int64, len(contents))
-    return np.frombuffer(b"".join(contents), dtype), sizes // np.dtype(dtype).itemsize
-
-
 def unpack(parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     """The records of all parcels."""
-    return unpack_each(parcels, dtype)[0]
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, parcels.to_pylist())), dtype)
 
 
 def records_of(dtype: np.dtype, *columns: np.ndarray | int) -> np.ndarray:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsweep.llm.frames import unused_name, with_lookup
+from roomsweep.llm.frames import split_by_keys, unused_name, with_lookup
 from roomsweep.llm.repeats.candidates import candidate_segments, segment_texts
 from roomsweep.llm.repeats.doubling import double_ranks
 from roomsweep.llm.repeats.runs import MAX_LENGTH, batch_count
@@ -35,7 +35,10 @@ def find_repeats(docs: DataFrame, min_length: int = 100, output: str = "spans")
     Earlier means a smaller ``doc_id``, or an earlier start in the same text. Occurrences may overlap, but
     never cross documents. Null, empty and short texts have no spans. A null id comes last. Rows with the
     same id and text are one document and get the same spans; other texts of one id follow the order of
-    their hashes. ``docs`` is read several times.
+    their hashes. No rows give no rows.
+
+    ``docs`` is read several times, and only the texts with repeats are shuffled. A long text is ranked in
+    segments, so it needs memory only for a few copies of itself.
     """
     if not 1 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must be from 1 to {MAX_LENGTH}")
@@ -45,8 +48,10 @@ def find_repeats(docs: DataFrame, min_length: int = 100, output: str = "spans")
     batches, seed_bytes = batch_count(segments), min(SEED_BYTES, min_length)
     ranks = seed_ranks(segment_texts(texts, segments), seed_bytes, batches)
     ranks = double_ranks(ranks, seed_bytes, min_length, batches)
-    spans = spans_of_later_suffixes(ranks, segments, min_length, batches).hint("shuffle_hash")
-    return with_lookup(docs, spans, keys, lambda match: {output: F.coalesce(match["spans"], F.array())})
+    spans = spans_of_later_suffixes(ranks, segments, min_length, batches)
+    clean, affected = split_by_keys(docs, keys["doc"], spans.select("doc"))
+    found = with_lookup(affected, spans, keys, lambda match: {output: F.coalesce(match["spans"], F.array())})
+    return found.union(clean.withColumn(output, F.array()))
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:

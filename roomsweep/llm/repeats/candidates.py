@@ -11,22 +11,24 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.kernels.arrays import flatten_structs
 from roomsweep.llm.arrays import buffered, changes, find_sorted, flat_bytes, mix, owners_of, ranges
-from roomsweep.llm.frames import group_count, one_row_per, settle, total_bytes
-from roomsweep.llm.parcels import pack, records_of, unpack
+from roomsweep.llm.frames import group_count, one_row_per, settle, split_by_keys, total_bytes
+from roomsweep.llm.parcels import PARCEL_SCHEMA, Route, records_of, unpack
 from roomsweep.llm.repeats.minimizers import minimizer_runs
 from roomsweep.llm.repeats.runs import OFFSET_BITS, SEGMENT_WINDOWS, as_table
 from roomsweep.llm.repeats.spans import SPAN, SPAN_SCHEMA, merge_spans
 from roomsweep.llm.words import byte_strings, text_slices
 
 _ANCHOR = np.dtype([("hash", "u8"), ("span", SPAN)])
-_PARCEL_SCHEMA = "bucket bigint, parcel binary"
 _BUCKET_ANCHORS = 1 << 19
 _ROW_BITS = 28
+_RANGE_SEGMENTS = 1 << 22
+_MAX_RANGES = 1 << 63 - _ROW_BITS - OFFSET_BITS
 
 
 def candidate_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -34,30 +36,41 @@ def candidate_segments(texts: DataFrame, window: int) -> DataFrame:
 
     Long spans are cut into segments that overlap, so that every window lies in exactly one.
     """
-    buckets = group_count(texts, total_bytes(texts) * 4 / (window + 3), _BUCKET_ANCHORS)
-    order = ["doc", "digest", "start"]
+    windows, order = total_bytes(texts) / (window + 3), ["doc", "digest", "start"]
+    buckets = group_count(texts, 4 * windows, _BUCKET_ANCHORS)
+    there, back = (Route.to(texts.sparkSession, buckets, dtype) for dtype in (_ANCHOR, SPAN))
+    # With its rows in a fixed order, a task that is run again sends the very same parcels.
+    anchors = texts.sortWithinPartitions("doc", "digest").mapInArrow(
+        lambda batches: _send_anchors(batches, window, buckets, there), PARCEL_SCHEMA
+    )
+    by_hash = there.deliver(anchors).groupBy("address")
     segments = (
-        # With its rows in a fixed order, a task that is run again sends the very same parcels.
-        texts.sortWithinPartitions("doc", "digest")
-        .mapInArrow(lambda batches: _send_anchors(batches, window, buckets), _PARCEL_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(lambda table: _keep_repeated(table, buckets), _PARCEL_SCHEMA)
-        .groupBy("bucket")
+        back.deliver(by_hash.applyInArrow(lambda table: _keep_repeated(table, buckets, back), PARCEL_SCHEMA))
+        .groupBy("address")
         .applyInArrow(lambda table: _cut_segments(table, window), SPAN_SCHEMA)
-        .repartitionByRange(*order)
+        .repartitionByRange(min(_MAX_RANGES, group_count(texts, windows, _RANGE_SEGMENTS)), *order)
         .sortWithinPartitions(*order)
     )
-    partition, row = F.spark_partition_id().cast("bigint"), F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    return settle(segments.withColumn("position", F.shiftleft(F.shiftleft(partition, _ROW_BITS) + row, OFFSET_BITS)))
+    return settle(_with_positions(segments))
 
 
 def segment_texts(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The bytes of each segment, as ``position`` and ``text``."""
+    """The bytes of each segment, as ``position`` and ``text``. Texts without any are not shuffled."""
     wanted = segments.groupBy("doc", "digest").agg(F.collect_list(F.struct("position", "start", "length")).alias("at"))
-    joined = one_row_per(texts, "doc", "digest").join(wanted, ["doc", "digest"])
+    _, affected = split_by_keys(texts, F.col("doc"), segments.select("doc").distinct())
+    joined = one_row_per(affected, "doc", "digest").join(wanted, ["doc", "digest"])
     return settle(joined.select("text", "at").mapInArrow(_extract, "position bigint, text binary"))
 
 
+def _with_positions(segments: DataFrame) -> DataFrame:
+    """Number the sorted ranges of segments. They are sized far below the limit, beyond which the job fails."""
+    partition = F.spark_partition_id().cast("bigint")
+    rows = segments.withColumn("position", F.monotonically_increasing_id() - F.shiftleft(partition, 33))
+    complaint = F.raise_error(f"A partition holds more than {1 << _ROW_BITS} segments of repeated text")
+    row = F.when(F.col("position") < 1 << _ROW_BITS, F.col("position")).otherwise(complaint)
+    return rows.withColumn("position", F.shiftleft(F.shiftleft(partition, _ROW_BITS) + row, OFFSET_BITS))
+
+
 def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
     """Each anchor with the span of the windows that chose it."""
     for batch in batches:
@@ -69,7 +82,9 @@ def _anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[np.ndar
             yield records_of(_ANCHOR, runs["hash"], spans)
 
 
-def _send_anchors(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _send_anchors(
+    batches: Iterable[pa.RecordBatch], window: int, buckets: int, route: Route
+) -> Iterator[pa.RecordBatch]:
     """Address anchors by their hash, so that no buffer sends a hash more than twice.
 
     An anchor that repeats within the buffer goes once, with an empty span, for the sake of other buffers. Its
@@ -84,15 +99,15 @@ def _send_anchors(batches: Iterable[pa.RecordBatch], window: int, buckets: int)
         settled = records_of(_ANCHOR, mix(_document_hash(spans) + spans["start"].astype(np.uint64)), spans)
         markers = records_of(_ANCHOR, repeated, np.zeros(1, SPAN))
         sent = np.concatenate([anchors.compress(~known), markers, settled, settled])
-        yield pa.record_batch(list(pack(sent["hash"] % np.uint64(buckets), sent)), ["bucket", "parcel"])
+        yield from route.send(sent["hash"] % np.uint64(buckets), sent, TaskContext.get().partitionId()).to_batches()
 
 
-def _keep_repeated(table: pa.Table, buckets: int) -> pa.Table:
+def _keep_repeated(table: pa.Table, buckets: int, route: Route) -> pa.Table:
     """Address the spans of anchors that occur more than once to their documents."""
     anchors = unpack(table["parcel"], _ANCHOR)
     _, classes, counts = np.unique(anchors["hash"], return_inverse=True, return_counts=True)
     spans = np.ascontiguousarray(anchors.compress((counts[classes] > 1) & (anchors["span"]["length"] > 0))["span"])
-    return pa.table(list(pack(_document_hash(spans) % np.uint64(buckets), spans)), ["bucket", "parcel"])
+    return route.send(_document_hash(spans) % np.uint64(buckets), spans, table["address"][0].as_py())
 
 
 def _cut_segments(table: pa.Table, window: int) -> pa.Table:

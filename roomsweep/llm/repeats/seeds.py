@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import GOLDEN, buffered, changes, flat_bytes, mix, offsets_of, ranges
-from roomsweep.llm.parcels import pack, records_of, unpack
+from roomsweep.llm.parcels import PARCEL_SCHEMA, Route, addressed, records_of, unpack
 from roomsweep.llm.repeats.minimizers import minimizer_runs
 from roomsweep.llm.repeats.runs import BATCH_POSITIONS, RUN, RUN_SCHEMA, as_table, batch_of, by_batch, merge_runs
 
 SEED_BYTES = 32
 CROWDED_SEEDS = 2 * BATCH_POSITIONS
 
+_CROWDED_DRAWS = 512
+
 # A phrase's body is the number of its seeds, then its bytes, then zeros.
 _PHRASE_BYTES = SEED_BYTES + SEED_BYTES // 2
 _PHRASE = np.dtype([("position", "i8"), ("body", "u1", (1 + _PHRASE_BYTES,))])
@@ -32,32 +34,36 @@ _PHRASE = np.dtype([("position", "i8"), ("body", "u1", (1 + _PHRASE_BYTES,))])
 def seed_ranks(segments: DataFrame, seed_bytes: int, batches: int) -> DataFrame:
     """Runs of ranks for all seeds of the ``segments`` (``position``, ``text``). There is a bucket per batch."""
     crowded = _crowded_buckets(segments, seed_bytes, batches)
-    return (
-        by_batch(segments, batches)
-        .applyInArrow(lambda table: _send_phrases(table, seed_bytes, batches, crowded), "bucket bigint, parcel binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda table: _rank_bucket(table, seed_bytes, batches), "batch bigint, parcel binary")
-        .groupBy("batch")
-        .applyInArrow(lambda table: _apply_answers(table, batches), RUN_SCHEMA)
+    there, back = (Route.to(segments.sparkSession, batches, dtype) for dtype in (_PHRASE, RUN))
+    phrases = by_batch(segments, batches).applyInArrow(
+        lambda table: _send_phrases(table, seed_bytes, batches, crowded, there), PARCEL_SCHEMA
     )
+    buckets = there.deliver(phrases).groupBy("address")
+    answers = buckets.applyInArrow(lambda table: _rank_bucket(table, seed_bytes, batches, back), PARCEL_SCHEMA)
+    received = back.deliver(answers).withColumn("batch", F.greatest("address", -1 - F.col("address")))
+    return received.groupBy("batch").applyInArrow(lambda table: _apply_answers(table, batches), RUN_SCHEMA)
 
 
 def _crowded_buckets(segments: DataFrame, seed_bytes: int, buckets: int) -> np.ndarray:
-    """The buckets that would get over twice their share of seeds, which fewer than half of them can."""
+    """The buckets that would get over twice their share of seeds, which fewer than half of them can.
+
+    This only divides the work, so some hundreds of seeds per bucket, drawn by their position, are enough to tell.
+    """
+    stride = CROWDED_SEEDS // _CROWDED_DRAWS
 
-    def count_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (part for batch in batches for part in _seed_runs(*flat_bytes(batch["text"]), seed_bytes))
-        loads = np.zeros(buckets)
-        for held in map(np.concatenate, buffered(runs, BATCH_POSITIONS)):
-            loads += np.bincount(_buckets(held, buckets), held["windows"], buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(loads), "seeds": loads[loads > 0]})
+    def draw_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bases, (data, offsets) = batch["position"].to_numpy(), flat_bytes(batch["text"])
+            for runs in _seed_runs(data, offsets, seed_bytes):
+                positions = bases[runs["row"]] + runs["start"] - offsets[runs["row"]]
+                drawn = mix(positions.astype(np.uint64)) % np.uint64(stride) < runs["windows"]
+                yield pa.record_batch({"bucket": _buckets(runs.compress(drawn), buckets)})
 
-    loads = segments.mapInArrow(count_seeds, "bucket bigint, seeds double").groupBy("bucket")
-    crowded = loads.agg(F.sum("seeds").alias("seeds")).where(F.col("seeds") > CROWDED_SEEDS)
-    return crowded.select("bucket").toArrow()["bucket"].to_numpy()
+    loads = segments.mapInArrow(draw_seeds, "bucket bigint").groupBy("bucket").count()
+    return loads.where(F.col("count") > _CROWDED_DRAWS).select("bucket").toArrow()["bucket"].to_numpy()
 
 
-def _send_phrases(table: pa.Table, seed_bytes: int, buckets: int, crowded: np.ndarray) -> pa.Table:
+def _send_phrases(table: pa.Table, seed_bytes: int, buckets: int, crowded: np.ndarray, route: Route) -> pa.Table:
     """Address a batch's distinct phrases to their buckets.
 
     A note goes to a negative bucket of the batch's own, from which it comes back with the answers. It holds
@@ -79,18 +85,16 @@ def _send_phrases(table: pa.Table, seed_bytes: int, buckets: int, crowded: np.nd
 
     own = records_of(RUN, bases, np.diff(offsets) - seed_bytes + 1, bases)
     note = np.concatenate([own, records_of(RUN, positions, seeds, originals).compress(~sent)])
-    parcels = (
-        pack(_buckets(runs, buckets)[sent], records_of(_PHRASE, positions[sent], bodies[sent])),
-        pack(-1 - batch_of(note["position"], buckets), note),
-    )
-    return pa.concat_tables(pa.table(list(columns), ["bucket", "parcel"]) for columns in parcels)
+    batch = table["batch"][0].as_py()
+    phrases = route.send(_buckets(runs, buckets)[sent], records_of(_PHRASE, positions[sent], bodies[sent]), batch)
+    return pa.concat_tables([phrases, addressed(np.full(len(note), -1 - batch), note, batch)])
 
 
-def _rank_bucket(table: pa.Table, seed_bytes: int, batches: int) -> pa.Table:
+def _rank_bucket(table: pa.Table, seed_bytes: int, batches: int, route: Route) -> pa.Table:
     """Tell each batch which of its seeds also occur earlier, and where first."""
-    buckets = table["bucket"].to_numpy()
-    if buckets[0] < 0:
-        return pa.table({"batch": -1 - buckets, "parcel": table["parcel"]})
+    bucket = table["address"][0].as_py()
+    if bucket < 0:
+        return table
     phrases = unpack(table["parcel"], _PHRASE)
     phrases = phrases.take(np.argsort(phrases["position"]))
     bodies = np.ascontiguousarray(phrases["body"])
@@ -101,7 +105,7 @@ def _rank_bucket(table: pa.Table, seed_bytes: int, batches: int) -> pa.Table:
     ranks = positions[_first_equal_rows(seeds)]
     later = ranks < positions
     answers = merge_runs(positions[later], ranks[later])
-    return pa.table(list(pack(batch_of(answers["position"], batches), answers)), ["batch", "parcel"])
+    return route.send(batch_of(answers["position"], batches), answers, bucket)
 
 
 def _apply_answers(table: pa.Table, batches: int) -> pa.Table:

@@ -1,40 +1,48 @@
 """Scoring texts with an n-gram model by probing its Bloom filter.
 
-A model that passes a size check is broadcast, and scoring is one scan without a shuffle. A larger one stays
-where it is: each slice of texts sends its distinct keys to their shards and gets the answers back. Both ways
-probe the same bits, so they give the same scores.
+The filter and the exact vocabulary are each broadcast if they pass a size check, and then scoring is one scan
+without a shuffle. A larger part stays where it is: each slice of texts sends its distinct keys to their shards
+and gets the answers back. All ways probe the same bits, so they give the same scores.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsweep.llm.arrays import list_column, offsets_of, row_sums
+from roomsweep.llm.arrays import changes, list_column, mix, offsets_of, row_sums
 from roomsweep.llm.frames import settle
 from roomsweep.llm.ngram_model import (
+    FILTER,
     SHARD_TEXT_BYTES,
     SLICE_BYTES,
     CountStore,
     ModelSummary,
     NgramModel,
+    Part,
     Tokens,
+    is_token,
     shard_of,
 )
-from roomsweep.llm.parcels import pack, records_of, unpack, unpack_each
+from roomsweep.llm.parcels import PARCEL_SCHEMA, Route, records_of, unpack
 from roomsweep.llm.words import text_slices
 from roomsweep.operators.skew import cogrouped
 from roomsweep.session import broadcast_value
 
 MAX_BROADCAST_BYTES = 256 << 20
 
-_ANSWER = np.dtype([("key", "u8"), ("level", "u1"), ("count", "i8")])
+# A key's place is that among the sorted distinct keys of its slice.
+_QUESTION = np.dtype([("key", "u8"), ("slice", "i8"), ("place", "u4")])
+_ANSWER = np.dtype([("slice", "i8"), ("place", "u4"), ("level", "u1"), ("count", "i8")])
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 _LookUp = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -62,12 +70,14 @@ def score_texts(
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of exact token counts
     without context. A null or empty text is the end token alone. Repeated rows are each scored, and a null id
-    is passed on. A model without training texts knows only the unknown token, so all its scores are 0.
+    is passed on. A model without training texts knows only the unknown token, so all its scores are 0. No rows give
+    no rows. A text is scored in one piece, with some tens of bytes of memory for each of its bytes.
     """
     texts, summary = docs.select(F.col("doc_id").cast("bigint"), "text"), model.summary
-    if summary.size_bytes > max_broadcast_bytes:
-        return _score_by_shuffle(texts, model, smoothing)
-    store = broadcast_value(docs.sparkSession, model.fetch())
+    remote = {part for part, size in summary.part_bytes.items() if size > max_broadcast_bytes}
+    store = broadcast_value(docs.sparkSession, model.fetch(summary.part_bytes.keys() - remote))
+    if remote:
+        return _score_by_shuffle(texts, model, remote, store, smoothing)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
@@ -103,44 +113,68 @@ def _scores(tokens: Tokens, look_up: _LookUp, model: ModelSummary, smoothing: Sm
     }
 
 
-def _score_by_shuffle(texts: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
-    """Each shard is copied to as many *lanes* as keep its questions in proportion to its own size."""
-    summary = model.summary
+def _score_by_shuffle(
+    texts: DataFrame, model: NgramModel, remote: Collection[Part], store: Broadcast[CountStore], smoothing: Smoothing
+) -> DataFrame:
+    """Ask the shards about the ``remote`` parts, and the ``store`` about any other.
+
+    Each shard is copied to as many *lanes* as keep its questions in proportion to its own size. The answers go
+    back to *desks*, at each of which about one slice waits.
+    """
+    spark, summary = texts.sparkSession, model.summary
     slices = texts.mapInArrow(_encode_slices, "doc_ids array<bigint>, keys binary, offsets binary")
     slices = settle(slices.withColumn("slice", F.monotonically_increasing_id()))
-    lanes = max(1, math.ceil(slices.count() * SLICE_BYTES * summary.order / (summary.shard_count * SHARD_TEXT_BYTES)))
+    # Slice numbers jump by powers of two, which an odd count spreads evenly.
+    desks = slices.count() | 1
+    lanes = math.ceil(desks * SLICE_BYTES * summary.order / (summary.shard_count * SHARD_TEXT_BYTES))
+    there, back = Route.to(spark, summary.shard_count * lanes, _QUESTION), Route.to(spark, desks, _ANSWER)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["slice", "shard", "parcel"]
-        for row in (batch[place : place + 1] for batch in batches for place in range(len(batch))):
-            keys = np.unique(np.concatenate([keys for _, keys in _decode_slice(row).ngrams(summary.order)]))
-            shards, parcels = pack(shard_of(keys, summary.shard_count), keys)
-            yield pa.record_batch([pa.repeat(row["slice"][0], len(shards)), shards, parcels], names)
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, counts = unpack_each(questions["parcel"], np.dtype(np.uint64))
-        answers = records_of(_ANSWER, keys, *CountStore.of(summary, shard.to_pylist()).look_up(keys))
-        return pa.table(list(pack(np.repeat(questions["slice"].to_numpy(), counts), answers)), ["slice", "parcel"])
-
-    def score(row: pa.Table, replies: pa.Table) -> pa.Table:
-        answers = unpack(replies["parcel"], _ANSWER)
-        answers = answers.take(np.argsort(answers["key"]))
-        scores = _scores(_decode_slice(row), lambda _: (answers["level"], answers["count"]), summary, smoothing)
-        return pa.table({"doc_id": row["doc_ids"][0].values, **scores})
-
-    questions = slices.mapInArrow(ask, "slice bigint, shard bigint, parcel binary")
-    questions = questions.withColumn("lane", F.pmod(F.xxhash64("slice"), lanes).cast("int"))
-    copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    replies = cogrouped(questions, copies, ["shard", "lane"]).applyInArrow(answer, "slice bigint, parcel binary")
-    return cogrouped(slices, replies, ["slice"]).applyInArrow(score, _SCORE_SCHEMA)
+        for number, _, tokens in (entry for batch in batches for entry in _decode_slices(batch)):
+            keys = np.sort(np.concatenate([keys for _, keys in tokens.ngrams(summary.order)]))
+            keys = keys[changes(keys)]
+            places = np.flatnonzero(is_token(keys) | (FILTER in remote))
+            lane = int(mix(np.array([number], np.uint64))[0]) % lanes
+            asked = records_of(_QUESTION, keys[places], number, places)
+            destinations = shard_of(asked["key"], summary.shard_count) * lanes + lane
+            yield from there.send(destinations, asked, number).to_batches()
+
+    def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
+        asked = unpack(parcels["parcel"], _QUESTION)
+        levels, counts = CountStore.of(summary, shard.to_pylist()).look_up(asked["key"])
+        answers = records_of(_ANSWER, asked["slice"], asked["place"], levels, counts).compress(levels + counts > 0)
+        return back.send(answers["slice"] % desks, answers, max(shard["address"].to_pylist(), default=0))
+
+    def score(waiting: pa.Table, parcels: pa.Table) -> pa.Table:
+        answers, scored = unpack(parcels["parcel"], _ANSWER), []
+        for number, doc_ids, tokens in _decode_slices(waiting):
+            look_up = partial(_look_up_with, answers.compress(answers["slice"] == number), store.value)
+            scored.append(pa.table({"doc_id": doc_ids, **_scores(tokens, look_up, summary, smoothing)}))
+        return pa.concat_tables(scored)
+
+    first_lane = F.col("shard") * lanes
+    copies = model.only(remote).withColumn("address", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
+    questions = there.deliver(slices.mapInArrow(ask, PARCEL_SCHEMA))
+    replies = back.deliver(cogrouped(questions, copies, ["address"]).applyInArrow(answer, PARCEL_SCHEMA))
+    seated = slices.withColumn("address", F.col("slice") % desks)
+    return cogrouped(seated, replies, ["address"]).applyInArrow(score, _SCORE_SCHEMA)
+
+
+def _look_up_with(answers: np.ndarray, store: CountStore, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    levels, counts = store.look_up(keys)
+    levels[answers["place"]] += answers["level"]
+    counts[answers["place"]] += answers["count"]
+    return levels, counts
 
 
 def _encode_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, SLICE_BYTES):
         tokens, doc_ids = Tokens.of(batch["text"]), list_column(batch["doc_id"], np.array([0, len(batch)]))
-        keys, offsets = tokens.keys.tobytes(), tokens.offsets.tobytes()
+        keys, offsets = (zstandard.compress(values.tobytes(), 1) for values in (tokens.keys, tokens.offsets))
         yield pa.record_batch({"doc_ids": doc_ids, "keys": [keys], "offsets": [offsets]})
 
 
-def _decode_slice(row: pa.Table | pa.RecordBatch) -> Tokens:
-    return Tokens(np.frombuffer(row["keys"][0].as_py(), np.uint64), np.frombuffer(row["offsets"][0].as_py(), np.int64))
+def _decode_slices(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Array, Tokens]]:
+    for row in (rows[place : place + 1] for place in range(len(rows))):
+        tokens = Tokens(unpack(row["keys"], np.dtype(np.uint64)), unpack(row["offsets"], np.dtype(np.int64)))
+        yield row["slice"][0].as_py(), row["doc_ids"][0].values, tokens

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import buffered, flat_bytes, ranges
 from roomsweep.llm.components import component_roots
-from roomsweep.llm.frames import group_count, hashed_sample, one_row_per, settle, unused_name
+from roomsweep.llm.frames import group_count, hashed_sample, one_row_per, settle, split_by_keys, unused_name
 from roomsweep.llm.vantage import HALVES, ShardTree, close_pairs, smallest_linked
 from roomsweep.llm.words import per_text, split_words
 from roomsweep.operators.skew import lookup_join, spread_by
@@ -57,7 +57,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """For each row, ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Texts without words link like any other. Repeated rows each get a row. A null id names no component,
-    so ``component_id`` is null only if all ids of the group are.
+    so ``component_id`` is null only if all ids of the group are. No rows give no rows. A text is fingerprinted in
+    one piece, with some tens of bytes of memory for each of its bytes.
     """
     prints = settle(docs.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint")))
     groups = lookup_join(prints, _leaders(prints, "doc_id", simhash), ["fingerprint"])
@@ -65,13 +66,20 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each group, unchanged: one with the smallest ``doc_id``, null last."""
+    """Exactly one row of each group, unchanged: one with the smallest ``doc_id``, null last.
+
+    Only rows that go, or that are repeated, are shuffled.
+    """
     key = unused_name(docs, "key")
     identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("digest"))
     keyed = docs.withColumn(key, identity)
     prints = settle(keyed.select(key, simhash.fingerprint(F.col("text")).alias("fingerprint")))
     leaders = _leaders(prints, key, simhash).where(F.col("leader") == F.col("first")).select(F.col("first").alias(key))
-    return one_row_per(keyed, key).join(leaders, key, "semi").drop(key)
+    verdicts = prints.groupBy(key).count().join(leaders.withColumn("stays", F.lit(True)), key, "left")
+    contested = settle(verdicts.where(F.isnull("stays") | (F.col("count") > 1)))
+    clean, affected = split_by_keys(keyed, F.col("doc_id"), contested.select(F.col(key)["doc_id"].alias("doc_id")))
+    kept = one_row_per(affected, key).join(contested.where(F.isnull("stays")), key, "anti")
+    return clean.drop(key).union(kept.drop(key))
 
 
 def spanning_links(points: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:

@@ -2,9 +2,12 @@ import random
 import re
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from roomsweep.llm.repeats import find_repeats, kept_bytes, remove_repeats, seeds
+from roomsweep.llm.parcels import FAN_OUT_SETTING
+from roomsweep.llm.repeats import candidates, find_repeats, kept_bytes, remove_repeats, seeds
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, with_extras
 
 
@@ -55,6 +58,18 @@ def test_crowded_buckets_and_small_batches_change_nothing(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_relays_change_nothing(spark):
+    session = spark.newSession()
+    session.conf.set(FAN_OUT_SETTING, 6)
+    assert_exact(session, tangled_corpus(9), 100)
+
+
+def test_positions_that_would_repeat_fail_the_job(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "_ROW_BITS", 0)
+    with pytest.raises((PySparkException, Py4JJavaError), match="more than 1 segments"):
+        find_repeats(documents(spark, [(n, "a" * 200) for n in range(5000)]))
+
+
 @pytest.mark.parametrize("length", [1, 13, 33, 150])
 def test_other_lengths_on_text_of_few_blocks(spark, length):
     rng = random.Random(length)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from roomsweep.llm.bloom import LogFrequencyFilter
-from roomsweep.llm.ngram_model import train_ngram_model
+from roomsweep.llm.ngram_model import FILTER, VOCABULARY, train_ngram_model
+from roomsweep.llm.parcels import FAN_OUT_SETTING
 from roomsweep.llm.scoring import Smoothing, score_texts
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, lower_words_of, prose, with_extras
 
@@ -47,7 +48,7 @@ def test_filter_never_underestimates_and_seldom_overestimates():
     assert encoding.quantise(np.array([0, 1, 2, 3, 4, 7, 8])).tolist() == [0, 1, 2, 2, 3, 3, 4]
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_a_roomy_filter_equals_a_table_of_counts(spark, order):
     rng = random.Random(13)
     training = [*ODD_TEXTS[:9], *(prose(rng, rng.randrange(200)) for _ in range(40)), "one", "one"]
@@ -76,6 +77,19 @@ def test_word_order_counts_and_a_model_too_large_to_broadcast_scores_alike(spark
     assert base == pytest.approx(same_base) and scrambled < base < fluent - 100
 
 
+@pytest.mark.parametrize(("bits_per_entry", "larger"), [(12, VOCABULARY), (200, FILTER)])
+def test_either_part_alone_can_be_asked_through_relays_with_equal_scores(spark, bits_per_entry, larger):
+    session, rng = spark.newSession(), random.Random(44)
+    session.conf.set(FAN_OUT_SETTING, 6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    rows, encoding = list(enumerate(prose(rng, 60) for _ in range(60))), LogFrequencyFilter(2, bits_per_entry)
+    direct, relayed = (train_ngram_model(documents(own, rows[:50]), 2, encoding) for own in (spark, session))
+    sizes = relayed.summary.part_bytes
+    assert relayed.summary == direct.summary and max(sizes, key=sizes.get) == larger
+    got = score_texts(documents(session, rows), relayed, max_broadcast_bytes=min(sizes.values())).collect()
+    assert in_any_order(got) == in_any_order(score_texts(documents(spark, rows), direct).collect())
+
+
 def test_no_training_texts_and_no_texts_to_score(spark):
     model = train_ngram_model(documents(spark, []))
     for limit in (-1, 1000):
