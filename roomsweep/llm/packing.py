@@ -2,19 +2,21 @@
 
 Only documents longer than a sequence are cut (Ding et al., 2024). Each partition packs its pieces where it
 tokenises them, by best-fit decreasing, and its nearly full bins are final. Underfull bins become the items
-of further rounds, whose groups shrink like the levels of a tree. Only their sizes travel through the rounds.
+of further rounds, whose groups shrink like the levels of a tree. Their tokens stay where they are.
 
 Two bins that are over half full never fit together. So n half-empty bins can use at most n others, and an
 emptier one serves wherever a fuller one would. A round therefore needs only the 2n emptiest of all underfull
 bins. Best fit leaves at most one half-empty bin per group, so the rounds shrink even if no bin ever fills up.
+Only copies that must stay apart can keep them from shrinking, and then they end.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -23,19 +25,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsweep.llm.arrays import binary_column, buffered, offsets_of, owners_of, ranges
+from roomsweep.llm.arrays import binary_column, buffered, list_column, mix, offsets_of, owners_of, ranges
 from roomsweep.llm.frames import settle
 from roomsweep.llm.tokens import TextEncoder
-from roomsweep.llm.words import text_slices
+from roomsweep.llm.words import hash_strings, text_slices
 from roomsweep.operators.skew import broadcast_if_small, find_large_groups, number_rows
 from roomsweep.session import broadcast_value
 from roomsweep.workspace import scratch_path
 
 _PIECE_SCHEMA = (
-    "doc_id bigint, piece int, start bigint, length bigint, ids binary, "
+    "doc_id bigint, piece int, start bigint, length bigint, ids binary, keys array<bigint>, "
     "sequence_id bigint, offset bigint, fill bigint, open boolean"
 )
-_MOVE_SCHEMA = "item bigint, sequence_id bigint, offset bigint, fill bigint, open boolean"
+_MOVE_SCHEMA = "item bigint, keys array<bigint>, sequence_id bigint, offset bigint, fill bigint, open boolean"
+
+_Bin = tuple[int, int, set[int]]
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,9 @@ class Packing:
 
     A task packs ``window_tokens`` at a time. Bins that are ``full_share`` full are final. The others are merged
     in groups of about ``fan_in`` half-empty bins and as many fuller ones.
+
+    With ``copies_apart``, no sequence holds a piece twice, which would teach a model to copy from its context.
+    Rows are copies if they have the same ``doc_id``, or none and the same text.
     """
 
     capacity: int = 2048
@@ -51,6 +58,7 @@ class Packing:
     window_tokens: int = 16_000_000
     full_share: float = 0.98
     fan_in: int = 1024
+    copies_apart: bool = False
 
     def __post_init__(self) -> None:
         if self.capacity < 1 or self.fan_in < 2:
@@ -64,6 +72,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     pieces of a sequence follow each other from offset 0 without gaps. A null or empty text is the end id
     alone. Every row is packed, so a repeated row is packed again, and a null id is passed on.
 
+    Of equally long pieces the earlier is placed first, unless copies are kept apart. No rows give no pieces. A text
+    is tokenised in one piece, with some tens of bytes of memory for each of its bytes.
+
     The pieces are written once to the shared working folder. Those of full bins are never shuffled.
     """
     spark = docs.sparkSession
@@ -76,8 +87,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     packed.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 1).parquet(path)
     pieces = spark.read.schema(_PIECE_SCHEMA).parquet(path)
 
-    moved = _follow(pieces.where("open"), _merge_bins(settle(_open_bins(pieces)), packing))
-    return pieces.where(~F.col("open")).unionByName(moved).drop("fill", "open")
+    moved = _follow(pieces.where("open"), _merge_bins(_open_bins(pieces), packing))
+    return pieces.where(~F.col("open")).unionByName(moved).drop("keys", "fill", "open")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -91,40 +102,68 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def best_fit(
+    sizes: np.ndarray, capacity: int, contents: Sequence[Sequence[int]] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Each item's bin and its offset there. From the largest down, an item enters the fullest bin it fits.
 
-    A bin is named by the index of its first item.
+    A bin is named by the index of its first item. Items whose ``contents`` have a key in common never share one.
     """
+    contents = contents or [[item] for item in range(len(sizes))]
     bins, offsets = np.empty(len(sizes), np.int64), np.empty(len(sizes), np.int64)
-    rooms: list[int] = []
-    bins_with: dict[int, list[int]] = {}
-    order = np.argsort(-sizes, kind="stable")
-    for item, size in zip(order.tolist(), sizes[order].tolist()):
-        place, room, chosen = bisect_left(rooms, size), capacity, item
-        if place < len(rooms):
-            room = rooms[place]
-            chosen = bins_with[room].pop()
-            if not bins_with[room]:
-                del bins_with[room], rooms[place]
-        bins[item], offsets[item] = chosen, capacity - room
-        if room - size not in bins_with:
-            insort(rooms, room - size)
-        bins_with.setdefault(room - size, []).append(chosen)
+    shelf, lengths = _Shelf(), sizes.tolist()
+    order = sorted(range(len(sizes)), key=lambda item: (-lengths[item], contents[item][0]))
+    for _, copies in groupby(order, lambda item: contents[item][0]):
+        # The bins of an item's copies stay off the shelf until the last is placed, so that none is tried in vain.
+        filled = []
+        for item in copies:
+            room, name, keys = shelf.take(lengths[item], contents[item]) or (capacity, item, set())
+            bins[item], offsets[item] = name, capacity - room
+            keys.update(contents[item])
+            filled.append((room - lengths[item], name, keys))
+        for entry in filled:
+            shelf.put(entry)
     return bins, offsets
 
 
+class _Shelf:
+    """The bins that have room left, each as its room, its name and the keys in it."""
+
+    def __init__(self) -> None:
+        self._rooms: list[int] = []
+        self._bins_with: dict[int, list[_Bin]] = {}
+
+    def take(self, size: int, keys: Sequence[int]) -> _Bin | None:
+        """Remove the fullest bin that has this much room and none of the ``keys``; of equal ones, the latest."""
+        for place in range(bisect_left(self._rooms, size), len(self._rooms)):
+            bins = self._bins_with[self._rooms[place]]
+            for at in reversed(range(len(bins))):
+                if bins[at][2].isdisjoint(keys):
+                    if len(bins) == 1:
+                        del self._bins_with[self._rooms.pop(place)]
+                    return bins.pop(at)
+        return None
+
+    def put(self, entry: _Bin) -> None:
+        if room := entry[0]:
+            if room not in self._bins_with:
+                insort(self._rooms, room)
+            self._bins_with.setdefault(room, []).append(entry)
+
+
 def _open_bins(placed: DataFrame) -> DataFrame:
-    """Each underfull bin as an ``item`` with its ``fill``."""
-    return placed.where(F.col("open") & (F.col("offset") == 0)).select(F.col("sequence_id").alias("item"), "fill")
+    """Each underfull bin as an ``item`` with its ``fill`` and its ``keys``, of which it has at most one per token."""
+    members = placed.where("open").groupBy(F.col("sequence_id").alias("item"), "fill")
+    return settle(members.agg(F.sort_array(F.flatten(F.collect_list("keys"))).alias("keys")))
 
 
-def _merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:
+def _merge_bins(bins: DataFrame, packing: Packing, groups_before: float = math.inf) -> DataFrame:
     """The final ``sequence_id`` and ``offset`` of each of the ``bins`` that a merge could need."""
 
     def pack_group(table: pa.Table) -> pa.Table:
-        items, sizes = (column.to_numpy() for column in table.sort_by("item").select(["item", "fill"]).columns)
-        return pa.table({"item": items, **_place(items, sizes, packing)})
+        items, sizes, keys = table.sort_by("item").select(["item", "fill", "keys"]).columns
+        places = _place(items.to_numpy(), sizes.to_numpy(), keys.to_pylist(), packing)
+        return pa.table({"item": items, "keys": keys, **places})
 
     half_empty = bins.where(2 * F.col("fill") <= packing.capacity).count()
     groups, bins = max(1, math.ceil(half_empty / packing.fan_in)), bins.withColumn("corpus", F.lit(0))
@@ -132,9 +171,9 @@ def _merge_bins(bins: DataFrame, packing: Packing) -> DataFrame:
     # Dealing by rank gives all groups the same number of bins and the same mix of sizes.
     dealt = ranked.where(F.col("rank") <= 2 * half_empty).withColumn("group", F.col("rank") % groups)
     moves = settle(dealt.groupBy("group").applyInArrow(pack_group, _MOVE_SCHEMA))
-    if groups > 1:
-        moves = settle(_follow(moves, _merge_bins(_open_bins(moves), packing)))
-    return broadcast_if_small(moves, 2 * half_empty)
+    if 1 < groups < groups_before:
+        moves = settle(_follow(moves, _merge_bins(_open_bins(moves), packing, groups)))
+    return broadcast_if_small(moves.drop("keys"), 2 * half_empty)
 
 
 def _follow(placed: DataFrame, moves: DataFrame) -> DataFrame:
@@ -144,9 +183,9 @@ def _follow(placed: DataFrame, moves: DataFrame) -> DataFrame:
     return placed.join(moves, "sequence_id", "left").withColumns(moved).drop("moved_to", "shift")
 
 
-def _place(names: np.ndarray, sizes: np.ndarray, packing: Packing) -> dict[str, np.ndarray]:
+def _place(names: np.ndarray, sizes: np.ndarray, keys: list[list[int]], packing: Packing) -> dict[str, np.ndarray]:
     """Pack one group. A bin takes the name of its first item, and is ``open`` if it is underfull."""
-    bins, offsets = best_fit(sizes, packing.capacity)
+    bins, offsets = best_fit(sizes, packing.capacity, keys)
     fills = np.bincount(bins, sizes).astype(np.int64)[bins]
     underfull = fills < packing.full_share * packing.capacity
     return {"sequence_id": names[bins], "offset": offsets, "fill": fills, "open": underfull}
@@ -159,7 +198,10 @@ def _pack_partition(
     next_name = TaskContext.get().partitionId() << 36
     for window in buffered(pieces, packing.window_tokens, lambda part: part["length"].sum()):
         sizes = np.concatenate([part["length"] for part in window])
-        places = _place(next_name + np.arange(len(sizes)), sizes, packing)
+        names, identities = next_name + np.arange(len(sizes)), [part.pop("identity") for part in window]
+        keys = np.concatenate(identities) if packing.copies_apart else names
+        places = {"keys": list_column(keys, np.arange(len(keys) + 1))}
+        places |= _place(names, sizes, keys[:, None].tolist(), packing)
         next_name += len(sizes)
         bounds = offsets_of([len(part["length"]) for part in window])
         for part, start, end in zip(window, bounds, bounds[1:]):
@@ -173,7 +215,11 @@ def _cut_pieces(batch: pa.RecordBatch, encoder: TextEncoder, packing: Packing) -
     rows, numbers = owners_of(offsets_of(counts)), ranges(np.zeros_like(counts), counts)
     starts = numbers * packing.capacity
     lengths = np.minimum(totals[rows] - starts, packing.capacity)
+    documents = batch["doc_id"].fill_null(0).to_numpy().astype(np.uint64)
+    unnamed = batch["doc_id"].is_null()
+    documents[unnamed.to_numpy(zero_copy_only=False)] = hash_strings(batch["text"].filter(unnamed))
     return {
+        "identity": mix(mix(documents)[rows] + numbers.astype(np.uint64)).view(np.int64),
         "doc_id": batch["doc_id"].take(rows),
         "piece": numbers.astype(np.int32),
         "start": starts,

@@ -63,6 +63,19 @@ def test_best_fit_chooses_the_fullest_bin():
     assert (bins.tolist(), offsets.tolist()) == ([2, 1, 2, 2, 1], [19, 0, 0, 10, 12])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 20), st.lists(st.integers(0, 25), min_size=1, max_size=3)), max_size=40))
+def test_each_item_enters_the_fullest_bin_that_has_room_and_none_of_its_keys(items):
+    bins, offsets = best_fit(np.array([size for size, _ in items]), 20, [keys for _, keys in items])
+    fills, held = defaultdict(int), defaultdict(set)
+    for item, (size, keys) in sorted(enumerate(items), key=lambda entry: (-entry[1][0], entry[1][1][0])):
+        allowed = [name for name, fill in fills.items() if fill + size <= 20 and not held[name] & set(keys)]
+        assert bins[item] in (allowed or [item])
+        assert offsets[item] == fills[bins[item]] == max(map(fills.get, allowed), default=0)
+        fills[bins[item]] += size
+        held[bins[item]] |= set(keys)
+
+
 def fills_of(pieces, capacity):
     """The length of each sequence, whose pieces must follow each other without gaps."""
     fills = defaultdict(int)
@@ -114,5 +127,33 @@ def test_small_bins_find_room_however_many_hosts_one_partition_holds(spark):
     assert sorted(fills_of(pieces, 16)) == [13] * 76 + [16] * 4
 
 
+@pytest.mark.parametrize("together", [True, False])
+def test_copies_stay_apart_at_almost_no_cost_wherever_they_lie(spark, together):
+    rng = random.Random(42)
+    rows = [(n, "a " * rng.randrange(90)) for n in range(700)] + [(None, "a"), (None, "b")]
+    docs = documents(spark, [row for row in rows for _ in range(3)] if together else rows * 3, 8)
+    plain, apart = (
+        pack_documents(docs, default_tokenizer(), Packing(capacity=64, fan_in=4, copies_apart=choice)).collect()
+        for choice in (False, True)
+    )
+    assert in_any_order(piece[:5] for piece in apart) == in_any_order(piece[:5] for piece in plain)
+    assert len({(piece.sequence_id, piece.doc_id, piece.piece, bytes(piece.ids)) for piece in apart}) == len(apart)
+    assert len(fills_of(apart, 64)) <= 1.01 * len(fills_of(plain, 64))
+
+
+def test_a_row_with_very_many_copies_gets_a_sequence_for_each(spark):
+    docs = documents(spark, [(1, "a")] * 30_000 + [(n, "a") for n in range(2, 50)])
+    pieces = pack_documents(docs, default_tokenizer(), Packing(capacity=16, copies_apart=True)).collect()
+    assert len({piece.sequence_id for piece in pieces if piece.doc_id == 1}) == 30_000
+    assert len(pieces) == 30_048 and len(fills_of(pieces, 16)) <= 30_000 + 48 // 8
+
+
+def test_a_very_long_text_is_cut_into_full_pieces(spark, tokenizer):
+    text = prose(random.Random(43), 350_000)
+    pieces = pack_documents(documents(spark, [(1, text)]), default_tokenizer()).orderBy("piece").collect()
+    ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], TOKEN)
+    assert b"".join(piece.ids for piece in pieces) == ids.tobytes() and len(pieces) == -(-len(ids) // 2048)
+
+
 def test_no_documents(spark):
     assert pack_documents(documents(spark, []), default_tokenizer()).count() == 0
