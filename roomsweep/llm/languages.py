@@ -59,11 +59,11 @@ class MixtureInference:
 def train_language_model(docs: DataFrame, bucket_bits: int = 16) -> LanguageModel:
     """Learn from the ``text`` of all rows whose ``lang`` is not null. A repeated row counts again.
 
-    The model has 4 bytes per language and bucket. If there are so many languages that it would exceed
-    ``MAX_MODEL_BYTES``, which is over a thousand by default, it is refused.
+    The counts are fetched with 16 bytes per language and bucket. If there are so many languages that they would
+    exceed ``MAX_MODEL_BYTES``, which is over 256 by default, they are refused.
     """
     labelled = docs.select("lang", "text").dropna(subset="lang")
-    most = MAX_MODEL_BYTES // (4 << bucket_bits)
+    most = MAX_MODEL_BYTES // (16 << bucket_bits)
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(most + 1).toArrow()
     if len(sizes) > most:
         raise ValueError(f"more than {most} languages; lower bucket_bits")
@@ -79,8 +79,9 @@ def train_language_model(docs: DataFrame, bucket_bits: int = 16) -> LanguageMode
     counts.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     seen = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True) + _PSEUDO_COUNT * (seen.sum() + 1)
-    # An n-gram that no language has shown is no evidence, rather than evidence for the least trained one.
-    log_probabilities = (np.log((counts + _PSEUDO_COUNT) / totals) * seen).astype(np.float32)
+    # An n-gram that no language has shown is equally rare in all, rather than evidence for the least trained one.
+    unseen = _PSEUDO_COUNT / totals.max(initial=10 << bucket_bits)
+    log_probabilities = np.log(np.where(seen, (counts + _PSEUDO_COUNT) / totals, unseen)).astype(np.float32)
     return LanguageModel(languages, documents / max(1, documents.sum()), log_probabilities, bucket_bits)
 
 
@@ -89,8 +90,13 @@ def identify_languages(
 ) -> DataFrame:
     """Add the ``languages`` of each whole text with their shares of its words, the largest first.
 
-    ``lang_pred`` is the first of them, and ``score`` its share. Only ``text`` is read, row by row. A text that
-    is null or has no letter gets no languages, ``und`` and 0, and so does any text if nothing was learned.
+    ``lang_pred`` is the first of them; of tied languages, the first by name. ``score`` is the confidence that the
+    text is in it: its share, times its posterior against the languages left out, times the share of words that
+    some learned language explains better than noise. So unknown scripts and gibberish score low.
+
+    A text that is null or has no letter gets no languages, ``und`` and 0, and so does any text if nothing was
+    learned. Only ``text`` is read, row by row, with some tens of bytes of memory for each of its bytes. No rows
+    give no rows.
     """
     shared = broadcast_value(docs.sparkSession, model)
     return with_fields(docs, per_text(lambda texts: _identify(texts, shared.value, inference), _FIELDS, F.col("text")))
@@ -126,34 +132,45 @@ def _proportions(likelihoods: np.ndarray, tolerance: float) -> np.ndarray:
 
 def _identify(texts: pa.Array, model: LanguageModel, inference: MixtureInference) -> dict:
     words = _lettered_words(texts)
-    likelihoods = _word_likelihoods(words.vocabulary, model, inference.floor)
-    mixtures = []
-    for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist()):
-        if start == end or not model.languages:
+    likelihoods, familiar = _word_likelihoods(words.vocabulary, model, inference.floor)
+    mixtures, scores = [], np.zeros(len(texts))
+    for row, ids in enumerate(np.split(words.ids, words.offsets[1:-1])):
+        if not len(ids) or not model.languages:
             mixtures.append((np.zeros(0, int), np.zeros(0)))
         else:
             # The priors count as one more word, which decides for very short texts.
-            evidence = np.vstack([model.priors, likelihoods.take(words.ids[start:end], axis=0)])
+            evidence = np.vstack([model.priors, likelihoods.take(ids, axis=0)])
             mixtures.append(infer_mixture(evidence, inference))
+            scores[row] = _certain_share(evidence, *mixtures[-1]) * familiar.take(ids).mean()
 
     names = pa.array([*model.languages, UNDETERMINED])
     chosen, shares = (np.concatenate(column) for column in zip(*mixtures))
     entries = pa.StructArray.from_arrays([names.take(chosen), shares], ["lang", "share"])
     return {
         "lang_pred": names.take([found[0] if len(found) else len(model.languages) for found, _ in mixtures]),
-        "score": np.array([min(1.0, found.max(initial=0.0)) for _, found in mixtures]),
+        "score": np.minimum(scores, 1),
         "languages": list_column(entries, offsets_of([len(found) for found, _ in mixtures])),
     }
 
 
-def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel, floor: float) -> np.ndarray:
-    """By word and language, relative to the word's best language."""
-    logs = np.zeros((len(vocabulary), len(model.languages)))
+def _certain_share(likelihoods: np.ndarray, chosen: np.ndarray, shares: np.ndarray) -> float:
+    """The main language's share, times its posterior against the languages that were not chosen."""
+    alone = np.log(likelihoods).sum(axis=0)
+    alone[chosen[1:]] = -np.inf
+    return shares[0] * np.exp(alone[chosen[0]] - np.logaddexp.reduce(alone))
+
+
+def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """By word and language, relative to the word's best language; and that language's posterior against noise."""
+    logs, noise = np.zeros((len(vocabulary), len(model.languages))), np.zeros(len(vocabulary))
     for owners, buckets in _ngrams(vocabulary, model.bucket_bits):
+        noise -= np.bincount(owners, minlength=len(vocabulary)) * model.bucket_bits * math.log(2)
         for language, table in enumerate(model.log_probabilities):
             logs[:, language] += np.bincount(owners, table[buckets], len(vocabulary))
     # Every order spells out the whole word, so their log likelihoods are averaged, not added.
-    return np.maximum(np.exp((logs - logs.max(axis=1, keepdims=True, initial=-np.inf)) / len(_ORDERS)), floor)
+    best = logs.max(axis=1, initial=-np.inf)
+    relative = np.exp((logs - best[:, None]) / len(_ORDERS))
+    return np.maximum(relative, floor), np.maximum((1 + np.tanh((best - noise) / len(_ORDERS) / 2)) / 2, floor)
 
 
 def _count(batches: Iterable[pa.RecordBatch], languages: tuple[str, ...], bits: int) -> Iterator[pa.RecordBatch]:

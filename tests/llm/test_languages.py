@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -24,7 +26,8 @@ def test_held_out_texts_get_their_one_language(spark, model):
     cases = [(lang, prose(rng, words, lang)) for lang in SYLLABLES for words in [4, 20, 300] * 10]
     cases += [("bb", prose(rng, 30, "bb").upper()), ("aa", prose(rng, 500) + " schüßung")]
     got = identify(spark, model, [text for _, text in cases])
-    assert [(row.lang_pred, row.score, len(row.languages)) for row in got] == [(lang, 1.0, 1) for lang, _ in cases]
+    assert [(row.lang_pred, row.languages) for row in got] == [(lang, [(lang, 1.0)]) for lang, _ in cases]
+    assert min(row.score for row in got) > 0.95
 
 
 def test_mixtures_are_found_in_whole_texts_with_their_shares(spark, model):
@@ -34,7 +37,8 @@ def test_mixtures_are_found_in_whole_texts_with_their_shares(spark, model):
     for row, mixture in zip(identify(spark, model, texts), mixtures):
         shares = {lang: words / sum(mixture.values()) for lang, words in mixture.items()}
         assert dict(row.languages) == pytest.approx(shares, abs=0.04)
-        assert (row.lang_pred, row.score) == row.languages[0] and row.lang_pred == max(shares, key=shares.get)
+        assert row.lang_pred == row.languages[0].lang == max(shares, key=shares.get)
+        assert row.score == pytest.approx(row.languages[0].share, abs=0.01)
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
@@ -46,6 +50,51 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
             assert (row.lang_pred, row.score, row.languages) == ("und", 0, [])
 
 
+def test_unknown_scripts_and_gibberish_score_low(spark, model):
+    texts = ["Это предложение написано по-русски", "这句话是用中文写的", "qzxv jjkq wwqz", "x"]
+    assert max(row.score for row in identify(spark, model, texts)) < 0.2
+
+
+def test_tied_languages_give_the_first_name_and_half_the_confidence(spark):
+    text = prose(random.Random(47), 200)
+    tied = train_language_model(documents(spark, [(1, text, "second"), (2, text, "first")]))
+    [row] = identify(spark, tied, [text])
+    assert (row.lang_pred, row.score) == ("first", pytest.approx(0.5, abs=0.01))
+
+
+def plain_mixture(counts, text, inference):
+    """Unhashed n-grams, and the best penalised likelihood among all sets of languages."""
+    seen, rows = set().union(*counts.values()), [np.full(len(counts), 1 / len(counts))]
+    tables = [(table, table.total() + 0.5 * (len(seen) + 1)) for table in counts.values()]
+    for grams in map(ngrams_of, text.split()):
+        shown = [[(table[gram] + 0.5) / total for gram in grams if gram in seen] for table, total in tables]
+        logs = np.log(shown).sum(axis=1) / 3
+        rows.append(np.maximum(np.exp(logs - logs.max()), inference.floor))
+    penalty, fits = inference.penalty + np.log(len(rows)) + inference.word_penalty * len(rows), []
+    for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(range(3), size)):
+        likelihoods, shares = np.array(rows)[:, chosen], np.full(len(chosen), 1 / len(chosen))
+        for _ in range(200):
+            shares = (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+        names = [list(counts)[language] for language in chosen]
+        fits.append((np.log(likelihoods @ shares).sum() - penalty * len(chosen), dict(zip(names, shares))))
+    return max(fits, key=lambda fit: fit[0])[1]
+
+
+def ngrams_of(word):
+    data = f" {word.strip(',.')} ".encode()
+    return [data[start : start + size] for size in (2, 3, 4) for start in range(len(data) - size + 1)]
+
+
+def test_equals_a_plain_search_over_all_sets_of_languages(spark):
+    rng = random.Random(48)
+    rows = [(0, prose(rng, 1500, lang), lang) for lang in SYLLABLES]
+    counts = {lang: Counter(gram for word in text.split() for gram in ngrams_of(word)) for _, text, lang in rows}
+    texts = ["".join(prose(rng, rng.choice([0, 1, 12, 60]), lang) for lang in SYLLABLES) + "the" for _ in range(40)]
+    got = identify(spark, train_language_model(documents(spark, rows), bucket_bits=20), texts)
+    wanted = (pytest.approx(plain_mixture(counts, text, MixtureInference()), abs=0.01) for text in texts)
+    assert [dict(row.languages) for row in got] == list(wanted)
+
+
 def test_the_penalty_decides_on_a_second_language():
     likelihoods = np.array([[1, 1e-4, 1e-4]] * 95 + [[1e-4, 1e-4, 1]] * 5)
     chosen, shares = infer_mixture(likelihoods, MixtureInference())
