@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before has kept, and all but the last return the same columns.
 ``run`` writes each result as Parquet and reads it back, so a lost executor never reaches back over a stage.
+
+In every stage, no documents give no rows. Further columns are passed on, whatever their names, until packing
+ignores them. Texts of any length are handled whole, with some tens of bytes of memory for each of their bytes.
 """
 
 from __future__ import annotations
@@ -11,16 +14,16 @@ from pyspark.sql import functions as F
 
 from roomsweep.llm.jobs import TRAINING_MIX, default_tokenizer, read_corpus_table
 from roomsweep.llm.mixing import mix_sources
-from roomsweep.llm.packing import pack_documents
-from roomsweep.llm.quality import drop_low_quality
+from roomsweep.llm.packing import Packing, pack_documents
+from roomsweep.llm.quality import drop_low_quality, fit_bands
 from roomsweep.llm.repeats import remove_repeats
 from roomsweep.llm.simhash import drop_near_duplicates
 from roomsweep.sources.tables import replace_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible. Null and empty texts are too short."""
-    return drop_low_quality(docs)
+    """Drop documents that are too short, repetitive or incompressible for this corpus. Null texts are too short."""
+    return drop_low_quality(docs, fit_bands(docs))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +32,10 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occurred before. All rows stay, and null texts stay null."""
+    """Cut out passages of 100 bytes or more that occurred before. All rows stay, and null texts stay null.
+
+    ``n_chars`` is overwritten with the length of what is left.
+    """
     return remove_repeats(docs, 100).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -39,8 +45,11 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, as pieces with their places in sequences of 2048 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    """The token ids of every row as pieces in sequences of 2048 tokens. A null text is empty.
+
+    The copies that mixing has made are all packed, but never into the same sequence.
+    """
+    return pack_documents(docs, default_tokenizer(), Packing(copies_apart=True))
 
 
 STAGES = [

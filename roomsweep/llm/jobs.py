@@ -14,12 +14,13 @@ from roomsweep.llm.languages import identify_languages, train_language_model
 from roomsweep.llm.mixing import Mix, count_copies, cyclic_weights
 from roomsweep.llm.ngram_model import train_ngram_model
 from roomsweep.llm.packing import pack_documents
-from roomsweep.llm.quality import assess_quality
+from roomsweep.llm.quality import assess_quality, fit_bands
 from roomsweep.llm.repeats import find_repeats, kept_bytes
 from roomsweep.llm.scoring import score_texts
 from roomsweep.llm.search import quantise, top_k_inner_products
 from roomsweep.llm.simhash import near_duplicate_groups
 from roomsweep.llm.toxicity import score_toxicity, train_toxicity_model
+from roomsweep.llm.url_lists import judge_captures
 from roomsweep.llm.whitening import fit_whitening, identity_error, scaled_deviation, whiten
 from roomsweep.operators.cleaning import with_parsed
 
@@ -27,6 +28,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
+    "captures": "page_id bigint, url string, fetched_at timestamp_ntz",
+    "url_list": "pattern string, action string, effective_at timestamp_ntz",
     "embeddings": "vec_id bigint, embedding array<double>",
 }
 
@@ -78,8 +81,9 @@ def source_mix(spark: SparkSession, data_dir: str, mix: Mix = TRAINING_MIX) -> D
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measures of each document and whether the quality rules keep it."""
-    return assess_quality(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    """The measures of each document and whether the quality rules keep it, with bands fitted to all of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assess_quality(docs, fit_bands(docs)).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def judged_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``captures`` with the verdict of the ``url_list`` as it stood when the page was fetched."""
+    return judge_captures(*(read_corpus_table(spark, data_dir, name) for name in ("captures", "url_list")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_path or default_tokenizer())

@@ -67,7 +67,8 @@ def count_copies(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A null text has size 0, and a null source is a source of its own. Sources without words or without a
     positive weight get no copies. The sample depends on the seed and ``doc_id`` alone, so reruns agree, and
-    rows of a source with equal or null ids are sampled together, as one document.
+    rows of a source with equal or null ids are sampled together, as one document. No rows give no rows. A long
+    text is only counted, which needs memory for a few copies of it.
     """
     sizes = materialize(_sizes(docs))
 

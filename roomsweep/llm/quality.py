@@ -3,17 +3,19 @@
 Prose of a given length compresses to a predictable share of its size. Text far below that band repeats
 itself, and text above it is noise such as encoded binary data. The ratio of the whole text can hide a mix
 of both, so chunks of a fixed size are held to the band of their own length as well.
+
+The fixed bands admit prose of any kind. ``fit_bands`` narrows them to what is usual in one corpus.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import offsets_of, owners_of, row_sums
@@ -22,6 +24,8 @@ from roomsweep.llm.words import Words, byte_strings, per_text
 
 SYMBOLS = b"#*$%&|<>"
 
+Bands = tuple[tuple[float, float, float], ...]
+
 # Length in bytes, then the lowest and the highest ratio that prose of this length has at zstandard's level 3.
 # Very short texts only grow, by the frame's header, so they have no upper limit in effect.
 PROSE_BANDS = (
@@ -34,6 +38,9 @@ PROSE_BANDS = (
     (1048576, 0.10, 0.64),
 )
 
+# Two classes for each doubling, up to the 2 GB that a text can have.
+_LENGTH_CLASSES = 63
+
 _FIELDS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reason string, compression_ratio double, n_chunks bigint, n_odd_chunks bigint"
@@ -42,21 +49,67 @@ _FIELDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. Limits between two rows of ``bands`` follow the logarithm of the length."""
+    """What a document must meet. Limits between two rows of ``bands`` follow the logarithm of the length.
+
+    Whole texts must also lie within any ``fitted_bands``.
+    """
 
     min_words: int = 10
     window_words: int = 5
     max_repeat_percent: int = 20
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
+    fitted_bands: Bands = ()
     compression_level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.3
 
     def band(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest ratio allowed at each length."""
-        knots, lowest, highest = np.array(self.bands).T
-        places, knots = np.log(np.maximum(lengths, 1)), np.log(knots)
-        return np.interp(places, knots, lowest), np.interp(places, knots, highest)
+        return _limits(self.bands, lengths)
+
+    def text_band(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for whole texts."""
+        fixed, fitted = self.band(lengths), _limits(self.fitted_bands or self.bands, lengths)
+        return np.maximum(fixed[0], fitted[0]), np.minimum(fixed[1], fitted[1])
+
+
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), fence: float = 3.0, min_lengths: int = 40
+) -> QualityRules:
+    """The ``rules`` with bands fitted to all ``docs``: per length, ``fence`` quartile ranges beyond the quartiles.
+
+    Texts are pooled in classes of half a doubling of length. Within a class every length has the same weight,
+    so a large group of copies or near copies hardly moves the quartiles. A class with fewer than ``min_lengths``
+    different lengths is not narrowed, so a small or empty table changes nothing. Only a histogram is fetched.
+    """
+
+    def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+        compress = zstandard.ZstdCompressor(level=rules.compression_level).compress
+        return {"size": np.array([len(compress(text)) for text in byte_strings(texts)])}
+
+    size, length = per_text(measure, "size bigint", F.col("text"))["size"], F.octet_length("text")
+    histogram = (
+        docs.where(length > 0)
+        .select(length.alias("length"), F.round(size / length, 3).alias("ratio"))
+        .groupBy("length", "ratio")
+        .count()
+        .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy("length")))
+        .groupBy(F.round(2 * F.log2("length")).alias("class"), "ratio")
+        .agg(F.sum(F.col("weight").cast("decimal(20, 12)")).cast("double"))
+        .toArrow()
+    )
+    classes, ratios, weights = (column.to_numpy() for column in histogram.columns)
+    fitted = []
+    for number in range(_LENGTH_CLASSES):
+        members, knot = classes == number, 2 ** (number / 2)
+        limits = rules.band(knot)
+        if round(weights[members].sum()) >= min_lengths:
+            low, high = np.quantile(ratios[members], [0.25, 0.75], weights=weights[members], method="inverted_cdf")
+            # Even texts from one source differ this much by chance.
+            spread = max(high - low, 0.01, 0.5 / knot**0.5)
+            limits = low - fence * spread, high + fence * spread
+        fitted.append((knot, *map(float, limits)))
+    return replace(rules, fitted_bands=tuple(fitted))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -70,7 +123,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     * ``kept``, or else the first ``reason`` not to: ``too_short``, ``repeated_words``, ``repetitive``,
       ``incompressible`` or ``odd_chunks``.
 
-    A null text is empty, so it is too short and has no ratio. Each row is judged alone, repeated ones too.
+    A null text is empty, so it is too short and has no ratio. Each row is judged alone, repeated ones too, and
+    no rows give no rows. A ratio on a limit is within it. A text needs about 20 bytes of memory for each of its own.
     """
     return with_fields(docs, _assessment(rules))
 
@@ -80,6 +134,12 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(_assessment(rules)["kept"])
 
 
+def _limits(bands: Bands, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    knots, lowest, highest = np.array(bands).T
+    places, knots = np.log(np.maximum(lengths, 1)), np.log(knots)
+    return np.interp(places, knots, lowest), np.interp(places, knots, highest)
+
+
 def _assessment(rules: QualityRules) -> Column:
     return per_text(lambda texts: _assess(texts, rules), _FIELDS, F.col("text"))
 
@@ -89,7 +149,7 @@ def _assess(texts: pa.Array, rules: QualityRules) -> dict:
     n_words = np.diff(words.offsets)
     n_repeat_words = row_sums(_in_repeated_window(words, rules.window_words), words.offsets)
     ratios, chunk_ratios, chunk_offsets = _compression_ratios(raw, rules)
-    lowest, highest = rules.band(np.array([len(text) for text in raw]))
+    lowest, highest = rules.text_band(np.array([len(text) for text in raw]))
     chunk_lowest, chunk_highest = rules.band(rules.chunk_bytes)
     n_chunks = np.diff(chunk_offsets)
     n_odd_chunks = row_sums((chunk_ratios < chunk_lowest) | (chunk_ratios > chunk_highest), chunk_offsets)

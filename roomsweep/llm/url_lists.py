@@ -65,7 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     The longest host wins, then the longest path. Hosts are compared in lower case, paths exactly, and times
     to the second. A capture without a time is judged by the final state of the list. One without a readable
-    host matches nothing and is not blocked. Every row is returned once, repeated ones too.
+    host matches nothing and is not blocked. Every row is returned once, repeated ones too, and an empty list
+    blocks nothing.
     """
     cells = settle(_cells(validity_intervals(entries)))
     labels, segments = cells.agg(F.max(_parts("host", ".")), F.max(_parts("path", "/"))).first()

@@ -65,3 +65,10 @@ def test_named_weights_seeds_and_a_budget_beyond_the_caps(spark):
 
 def test_no_documents(spark):
     assert count_copies(documents(spark, []), MIX).count() == 0
+
+
+def test_repeated_rows_go_together_and_a_very_long_text_is_counted_whole(spark):
+    rows = [(n, "a b", None, "web") for n in range(20)] * 3 + [(99, "word\n" * 1_000_000, None, "books")]
+    got = count_copies(documents(spark, rows), Mix(named_weights({"web": 6, "books": 100_000}), 1)).collect()
+    assert {row.source: row.source_size for row in got} == {"web": 120, "books": 1_000_000}
+    assert len({(row.doc_id, row.copies) for row in got}) == 21 and sum(row.taken for row in got) == 1_000_060

@@ -6,7 +6,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roomsweep.llm.jobs import default_tokenizer
-from tests.llm.corpora import DOCUMENT_SCHEMA, documents_table, prose
+from roomsweep.sources.tables import replace_table
+from tests.llm.corpora import DOCUMENT_SCHEMA, documents, documents_table, prose, with_extras
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
@@ -37,6 +38,20 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     for piece in pieces:
         packed[piece.doc_id] += piece.length
     assert packed == {n: copies * (len(tokenizer.encode(texts[n])) + 1) for n, copies in Counter(mixed).items()}
+    assert len({(piece.sequence_id, piece.doc_id, piece.piece) for piece in pieces}) == len(pieces)
+
+
+def test_every_stage_takes_a_very_long_text_and_columns_with_clashing_names(spark, tmp_path):
+    rng = random.Random(50)
+    rows = [(1, prose(rng, 300_000), None, "web"), (None, prose(rng, 100), None, None)]
+    docs = with_extras(documents(spark, rows), "_key", "_spans", "_word", "doc", "fingerprint", "kept", "size", "stays")
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in filters:
+        before, docs = docs, replace_table(stage(spark, docs, ""), str(tmp_path), name)
+        assert docs.columns == before.columns and set(docs.collect()) == set(before.collect())
+    tokenizer, copies = Tokenizer.from_file(default_tokenizer()), Counter(row.text for row in docs.collect())
+    tokens = sum(count * (len(tokenizer.encode(text)) + 1) for text, count in copies.items())
+    assert pack(spark, docs, "").groupBy().sum("length").first()[0] == tokens
 
 
 def test_no_documents_give_no_pieces(spark, tmp_path):

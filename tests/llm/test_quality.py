@@ -1,11 +1,13 @@
 import base64
+import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import zstandard
 
-from roomsweep.llm.quality import QualityRules, assess_quality, drop_low_quality
+from roomsweep.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_bands
 from tests.llm.corpora import ODD_TEXTS, documents, in_any_order, prose, with_extras, words_of
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -54,6 +56,45 @@ def test_each_rule_rejects_its_kind_and_prose_of_any_length_stays(spark):
     assert got[0].compression_ratio is None
 
 
+def is_within(bands, data):
+    place = min(max(len(data), bands[0][0]), bands[-1][0])
+    before, after = next(pair for pair in pairwise(bands) if place <= pair[1][0])
+    share = math.log(place / before[0], after[0] / before[0])
+    low, high = (before[side] + share * (after[side] - before[side]) for side in (1, 2))
+    return low <= len(zstandard.compress(data, 3)) / len(data) <= high
+
+
+def plain_verdict(text, rules):
+    data = (text or "").encode()
+    chunks = [data[:end][-1024:] for end in range(1024, len(data) + 1024, 1024)] if len(data) > 1024 else []
+    if measure(text)[-1] or sum(not is_within(rules.bands, chunk) for chunk in chunks) > 0.3 * len(chunks):
+        return False
+    return all(is_within(bands, data) for bands in (rules.bands, rules.fitted_bands) if bands)
+
+
+def test_fitted_bands_catch_mild_junk_and_are_not_moved_by_copies(spark):
+    rng = random.Random(49)
+    clean = [prose(rng, int(60 * 8 ** rng.random())) for _ in range(900)]
+    words = (prose(rng, 200).split() for _ in range(30))
+    littered = [" ".join(word + rng.randbytes(rng.choice([0, 2])).hex() for word in text) for text in words]
+    near_copies = [f"{clean[0]} {number}" for number in range(2000)]
+    texts = [*clean, *littered, *near_copies, *ODD_TEXTS]
+    docs = with_extras(documents(spark, enumerate(texts)), "length", "ratio")
+    fixed, fitted = QualityRules(), fit_bands(docs)
+    assessed = (assess_quality(docs, rules).select("doc_id", "kept").collect() for rules in (fixed, fitted))
+    loose, tight = ([kept for _, kept in sorted(rows)] for rows in assessed)
+    assert loose == [plain_verdict(text, fixed) for text in texts] and all(loose[:2930])
+    assert tight == [plain_verdict(text, fitted) for text in texts]
+    assert tight[:2930] == [True] * 900 + [False] * 30 + [True] * 2000
+
+
+def test_too_few_texts_leave_the_bands_as_they_are(spark):
+    for rows in ([], list(enumerate(ODD_TEXTS))):
+        rules = fit_bands(documents(spark, rows))
+        assert all(tuple(limits) == rules.band(knot) for knot, *limits in rules.fitted_bands)
+        assert rules.text_band(10**6) == pytest.approx(rules.band(10**6))
+
+
 def test_limits_tighten_with_length():
     lowest, highest = QualityRules().band([0, 100, 1000, 10**4, 10**9])
     assert list(lowest) == sorted(lowest, reverse=True) and list(highest) == sorted(highest, reverse=True)
