@@ -15,7 +15,8 @@ _CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
 _ENDS_FRESH_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_CLOSED_CELL})*+\z'
 _NEXT_CELL = rf',((?:"{_IN_QUOTES})?+[^,]*+)'
-_QUOTED_CELL = rf'(?s)\A"({_IN_QUOTES})"?(.*+)'
+# Text up to the next quote, and then the second of two quotes, or all that follows the closing one.
+_QUOTED_STRETCH = r'(?s)(?:\A"|\G)([^"]*+)(?:"(?:(")|(.*+))|\z)'
 
 
 def before_return(line: Column) -> Column:
@@ -47,5 +48,4 @@ def written_cells(record: Column) -> Column:
 
 def unquoted(cell: Column) -> Column:
     """The text that one of the ``written_cells`` stands for."""
-    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
-    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2$3")).otherwise(cell)

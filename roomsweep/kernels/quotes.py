@@ -14,9 +14,9 @@ import pyarrow as pa
 
 # A line's flags: it ends inside quotes if it begins outside them; likewise if it begins inside; it is empty.
 OPENS, STAYS, EMPTY = 1, 2, 4
-# A line's state: it ends inside quotes; it is a whole record; it is a piece of a longer one. The bits above
-# these count the records that have begun in the split.
-OPEN, WHOLE, PIECE, STATE_BITS = 1, 2, 4, 3
+# A line's state: it ends inside quotes; it is a whole record; it is a piece of a longer one; the split has had
+# such a piece. The bits above these count the records that have begun in the split.
+OPEN, WHOLE, PIECE, ANY_PIECE, STATE_BITS = 1, 2, 4, 8, 4
 
 STATES_TYPE = "outside bigint, inside bigint, last boolean"
 
@@ -48,5 +48,6 @@ def _states(flags: np.ndarray, previous: int) -> np.ndarray:
     begins_open = np.append(previous & OPEN > 0, ends_open[:-1])
     begins_record = ~begins_open & ~empty
     records = (previous >> STATE_BITS) + np.cumsum(begins_record)
-    roles = ends_open * OPEN | (begins_record & ~ends_open) * WHOLE | (begins_open | ends_open) * PIECE
-    return records << STATE_BITS | roles
+    pieces = begins_open | ends_open
+    roles = ends_open * OPEN | (begins_record & ~ends_open) * WHOLE | pieces * PIECE
+    return records << STATE_BITS | roles | np.maximum.accumulate(pieces) * ANY_PIECE | previous & ANY_PIECE

@@ -98,15 +98,16 @@ class _Draft:
     @classmethod
     def of(cls, inputs: PlanInputs, plan: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]) -> _Draft:
         """List and size the sites while the timetable is being read."""
-        shifts, rooms, bookings = inputs.cleaned()
-        rooms = materialize(rooms)
+        spark, (_, rooms, bookings) = inputs.rooms.sparkSession, inputs.cleaned()
+        lines, rooms = side_by_side(spark, (partial(materialize, table) for table in (inputs.shifts, rooms)))
+        shifts = cleaning.clean_shifts(lines, inputs.run_date, inputs.spelling)
         steps = (
             lambda: plan(shifts, rooms, bookings),
-            lambda: materialize(sites_of(inputs.shifts, rooms)),
+            lambda: materialize(sites_of(lines, rooms)),
             # No sheet of a site has more lines than the site has listings, so one count serves all steps.
             lambda: large_sites(rooms),
         )
-        return cls(rooms, *side_by_side(rooms.sparkSession, steps))
+        return cls(rooms, *side_by_side(spark, steps))
 
     def write(
         self,

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roomsweep.functions.csv_syntax import (
@@ -130,7 +130,7 @@ class CsvFiles:
         whole = lines.where("_state.whole").select(*key, before_return(F.col("_text")).alias("_text"))
         if not self._facts.has_pieces:
             return whole
-        return whole.union(lines.where("_state.piece").groupBy(*key).agg(_joined("true").alias("_text")))
+        return whole.union(lines.where("_state.piece").groupBy(*key).agg(_joined().alias("_text")))
 
     def _with_offsets(self, within: Sequence[str]) -> DataFrame:
         """The splits with the ``_offset`` between a record's number in its file and its number ``within``."""
@@ -170,12 +170,14 @@ def _summaries(lines: DataFrame, in_folders: Sequence[str]) -> DataFrame:
     in_header = "_start = 0 AND _state.records = 1 AND (_state.whole OR _state.piece)"
     return (
         lines.selectExpr("*", f"{_decoded('_states.outside')} AS _state")
-        .where(f"_states.last OR _state.open OR {in_header}")
+        .where(f"_states.last OR {in_header}")
+        .withColumn("_text", F.expr(f"if({in_header}, _text, NULL)"))
+        .repartition("_path")
         .groupBy("_path", "_start", "_split", *in_folders)
         .agg(
             F.expr("max_by(_states, _line) AS _states"),
-            F.expr("bool_or(_state.open) AS _has_pieces"),
-            F.nullif(_joined(in_header), F.lit("")).alias("_text"),
+            F.expr("bool_or(_state.any_piece) AS _has_pieces"),
+            F.nullif(_joined(), F.lit("")).alias("_text"),
         )
     )
 
@@ -204,6 +206,7 @@ def _decoded(state: str) -> str:
         'open', {state} & {quotes.OPEN} > 0,
         'whole', {state} & {quotes.WHOLE} > 0,
         'piece', {state} & {quotes.PIECE} > 0,
+        'any_piece', {state} & {quotes.ANY_PIECE} > 0,
         'records', shiftright({state}, {quotes.STATE_BITS}))"""
 
 
@@ -219,21 +222,22 @@ def _line_columns() -> tuple[Column, Column, Column]:
 
 
 @cache
-def _joined(condition: str) -> Column:
-    """An aggregate: the lines of a record that meet the ``condition``, in order, with all line ends but the last."""
+def _joined() -> Column:
+    """An aggregate: the lines of a record in order, with all line ends but the last. Null lines are left out."""
     text = F.when(F.col("_state.open"), F.col("_text")).otherwise(before_return(F.col("_text")))
     # Each line brings the LF before it. No record begins with one, so that of the first line can be cut off.
     line = F.struct("_start", "_line", F.concat(F.expr(r"if(_part = 0, '\n', '')"), text).alias("text"))
-    lines = F.sort_array(F.collect_list(F.when(F.expr(condition), line)))
-    return F.ltrim(F.array_join(lines["text"], ""), F.lit("\n"))
+    return F.ltrim(F.array_join(F.sort_array(F.collect_list(line))["text"], ""), F.lit("\n"))
 
 
 @cache
 def _places(titles: tuple[str, ...], tidy: bool) -> Column:
     """The place of each title in the header ``_text``, -1 if it is lacking."""
+    # Only the letters of the titles can matter, and ``lower`` takes a second to load its tables.
+    letters = "".join(sorted(letter for letter in set("".join(titles)) if len(letter.upper()) == 1))
 
     def title(cell: Column) -> Column:
-        return F.lower(strip_text(unquoted(cell))) if tidy else unquoted(cell)
+        return F.translate(strip_text(unquoted(cell)), letters.upper(), letters) if tidy else unquoted(cell)
 
     header = F.transform(written_cells(F.col("_text")), title)
     return F.transform(literal_array(titles), lambda wanted: (F.array_position(header, wanted) - 1).cast("int"))
