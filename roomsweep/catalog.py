@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from roomsweep.geography import clusters, rezoning, routes, zones
 from roomsweep.learning import building_groups, check_models, priorities
-from roomsweep.plans import dispatch, optimal, replanning, standard, variants
+from roomsweep.plans import absences, dispatch, optimal, replanning, standard, variants
 from roomsweep.reports import access, audits, clashes, coverage, estimates, inspections, occupancy, staffing
 from roomsweep.warehouse import cleaned, ledger, quarantine, timetable
 
 _MODULES = (
     *(cleaned, quarantine, timetable, ledger),
-    *(standard, variants, dispatch, replanning, optimal),
+    *(standard, variants, dispatch, replanning, absences, optimal),
     *(coverage, staffing, clashes, access, occupancy, inspections, audits, estimates),
     *(clusters, zones, routes, rezoning),
     *(priorities, check_models, building_groups),

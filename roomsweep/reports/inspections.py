@@ -11,6 +11,7 @@ from roomsweep.config import DEFAULT_CONFIG, REPORT_AT, PlanConfig
 from roomsweep.dataset import Dataset
 from roomsweep.functions.times import (
     HOUR_SECONDS,
+    at_second,
     day_slot,
     day_slots,
     epoch_seconds,
@@ -19,11 +20,21 @@ from roomsweep.functions.times import (
     week_start,
 )
 from roomsweep.operators.cleaning import clean_checks, each_check_once, holding_bookings, usable_shifts
-from roomsweep.operators.intervals import ROOM_DATE, merge_blocks
-from roomsweep.operators.listings import ROOM_KEY, main_listings
+from roomsweep.operators.intervals import ROOM_DATE, merge_blocks, whole_minutes
+from roomsweep.operators.listings import ROOM_KEY, main_listings, only_listed
 from roomsweep.operators.selection import SHIFT_KEY
-from roomsweep.operators.skew import find_large_groups, large_sites, lookup_join, number_rows, running_total, tiled_join
+from roomsweep.operators.skew import (
+    ascending,
+    find_large_groups,
+    large_sites,
+    lookup_join,
+    number_rows,
+    running_total,
+    tiled_join,
+    use_all_cores,
+)
 from roomsweep.plans.standard import week_picks
+from roomsweep.reports.occupancy import weekly_sessions
 from roomsweep.workspace import materialize
 
 _ROOM_WEEK = ["site_id", "week_start", "room"]
@@ -135,6 +146,45 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fault_class_impact(spark: SparkSession, data_dir: str, now: datetime = REPORT_AT) -> DataFrame:
+    """The classes that began in each listed room during each of its ``fault_episodes``, an open one up to ``now``.
+
+    A site's open faults are ranked for repair by the next class in their room. A room's episodes follow one
+    another, so a session finds its own by counting their bounds before it, and is never paired with the others.
+    """
+    data, episode = Dataset(spark, data_dir), [*ROOM_KEY, "episode_no"]
+    until = F.greatest("opened_at", F.coalesce("cleared_at", wall_clock(now))).alias("until")
+    episodes = fault_episodes(spark, data_dir).select(*episode, "opened_at", "cleared_at", until)
+    episodes = materialize(only_listed(episodes, data.rooms))
+    start = at_second(F.date_add("start_date", F.col("week") * 7), F.col("start_second"))
+    starts = materialize(
+        only_listed(weekly_sessions(use_all_cores(data.raw("class_bookings"))), episodes)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("sessions") - 1)))
+        .groupBy(*ROOM_KEY, start.alias("moment"))
+        .agg(F.count("*").alias("sessions"), F.sum(whole_minutes()).alias("minutes"))
+    )
+
+    bounds = episodes.select(*episode, F.posexplode(F.array("opened_at", "until")).alias("bound", "moment"))
+    line, order = bounds.unionByName(starts, allowMissingColumns=True), ascending("moment", "episode_no", "bound")
+    is_bound = F.isnotnull("bound")
+    hits = (
+        running_total(line, ROOM_KEY, order, is_bound.cast("int"), "passed", find_large_groups(line, ROOM_KEY))
+        .where(~is_bound & (F.col("passed") % 2 == 1))
+        .groupBy(*ROOM_KEY, F.ceil(F.col("passed") / 2).alias("episode_no"))
+        .agg(F.sum("sessions").alias("sessions_hit"), F.sum("minutes").alias("minutes_hit"))
+    )
+    pending = (
+        episodes.where(F.isnull("cleared_at"))
+        .join(starts, ROOM_KEY, "left")
+        .groupBy(*episode, "opened_at")
+        .agg(F.min(F.when(F.col("moment") >= F.col("until"), F.col("moment"))).alias("next_class_at"))
+    )
+    urgency = ascending("next_class_at", "opened_at", "room")
+    ranked = number_rows(pending, ["site_id"], urgency, "repair_rank", large_sites(episodes))
+    repairs = ranked.select(*episode, "next_class_at", F.col("repair_rank").cast("int"))
+    return episodes.drop("until").join(hits, episode, "left").fillna(0).join(repairs, episode, "left")
+
+
 def shift_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each worker logged during each shift, which shows shifts that went unworked or began late.
 

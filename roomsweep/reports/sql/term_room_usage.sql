@@ -1,17 +1,6 @@
 -- Each listed room's use over the term, with weekly repeats.
--- uses: timed_bookings, main_listings
-WITH raw_bookings AS (SELECT DISTINCT * REPLACE (last_date_text AS date_text) FROM class_bookings),
-last_dates AS (SELECT booking_id, start_date AS last_date FROM ({{booking_fields}})),
-repeated AS (
-    SELECT *, unnest(generate_series(
-        0, CASE WHEN last_date - start_date BETWEEN 0 AND 366 THEN last_date - start_date ELSE 0 END, 7
-    )) AS later
-    FROM timed_bookings JOIN last_dates USING (booking_id)
-),
-intervals AS MATERIALIZED (
-    SELECT site_id, room, start_ts + to_days(later) AS start_ts, end_ts + to_days(later) AS end_ts
-    FROM repeated
-),
+-- uses: term_sessions, main_listings
+WITH intervals AS (SELECT * FROM term_sessions),
 booked AS (
     SELECT
         site_id, room, count(*) AS sessions, count(DISTINCT start_ts::DATE) AS days_used,
