@@ -100,7 +100,7 @@ class ByteLevelCodec:
 
 
 def _check_supported(definition: Mapping) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     refused = {
         "a model other than BPE": model.get("type", "BPE") != "BPE",
@@ -108,7 +108,7 @@ def _check_supported(definition: Mapping) -> None:
         "words other than byte-level ones": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         "add_prefix_space": splitter.get("add_prefix_space"),
         **{option: model.get(option) for option in options},
-        **{rule: any(token[rule] for token in definition["added_tokens"]) for rule in ("single_word", "lstrip", "rstrip")},
+        **{rule: any(token[rule] for token in added) for rule in ("single_word", "lstrip", "rstrip")},
     }
     if any(refused.values()):
         raise ValueError(f"The tokenizer uses {', '.join(feature for feature, used in refused.items() if used)}")

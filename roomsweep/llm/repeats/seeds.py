@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsweep.llm.arrays import GOLDEN, buffered, changes, flat_bytes, mix, offsets_of, ranges
+from roomsweep.llm.arrays import GOLDEN, changes, flat_bytes, mix, offsets_of, ranges
 from roomsweep.llm.parcels import PARCEL_SCHEMA, Route, addressed, records_of, unpack
 from roomsweep.llm.repeats.minimizers import minimizer_runs
 from roomsweep.llm.repeats.runs import BATCH_POSITIONS, RUN, RUN_SCHEMA, as_table, batch_of, by_batch, merge_runs

@@ -68,7 +68,8 @@ def test_equals_brute_force_with_one_merge_and_with_a_tree_of_them(spark, aligne
     session, rows = spark.newSession(), odd_rows(random.Random(33))
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
     docs = with_extras(documents(session, rows), "groups", "node", "row", "part", "n_best")
-    assert in_any_order(link_statistics(docs, aligner, None, counting).collect()) == in_any_order(plain_statistics(rows))
+    got = link_statistics(docs, aligner, counting=counting).collect()
+    assert in_any_order(got) == in_any_order(plain_statistics(rows))
 
 
 def test_a_text_with_more_links_than_the_buffer(spark, aligner):
