@@ -17,13 +17,14 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from roomsweep.functions.literals import literal_array
-from roomsweep.llm.arrays import list_column, padded_matrix
+from roomsweep.llm.arrays import offsets_of, padded_matrix, row_sums
 from roomsweep.llm.eigen import EPSILON, leading_eigenpairs
+from roomsweep.llm.frames import settle
 from roomsweep.session import broadcast_value
 
 # A covariance of this width has 128 MB.
@@ -86,28 +87,38 @@ def whiten(rows: DataFrame, model: Whitening, output: str = "whitened") -> DataF
 
     def project(vectors: pa.Array) -> pa.Array:
         mean, remainder, matrix = shared.value
-        coordinates = (padded_matrix(vectors, width) - mean - remainder) @ matrix
-        return list_column(coordinates.ravel(), np.arange(len(vectors) + 1) * matrix.shape[1])
+        usable, rows = _usable_rows(vectors, width)
+        coordinates = ((rows - mean - remainder) @ matrix).ravel()
+        return pa.ListArray.from_arrays(offsets_of(usable * matrix.shape[1]), coordinates, mask=pa.array(~usable))
 
-    known = F.when(_is_usable(), F.slice(F.col("vector").cast("array<double>"), 1, width)).otherwise(F.array())
-    return rows.withColumn(output, F.when(_is_usable(), F.arrow_udf(project, "array<double>")(known)))
+    return rows.withColumn(output, F.arrow_udf(project, "array<double>")("vector"))
 
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """How far the measured covariance of the whitened ``vectors`` is from the identity, in its worst entry."""
-    _, matrix = centred_covariance(whiten(vectors.select("vector"), model, "vector"))
+    _, matrix = centred_covariance(settle(whiten(vectors.select("vector"), model, "vector")))
     return float(np.abs(matrix - np.eye(len(matrix))).max(initial=0))
 
 
 def scaled_deviation(vector: Column, centre: Centre) -> Column:
-    """The exact sum of ``(count * x - sum) ** 2`` over an integer vector, or null if it exceeds 64 bits."""
-    parts = [divmod(int(total), centre.count) for total in centre.sums]
-    floors, rests = (literal_array(part[side] for part in parts).cast("array<bigint>") for side in (0, 1))
-    # Taking the whole part of the mean off first keeps every step as small as the result allows.
-    near = F.zip_with(vector, floors, lambda x, floor: F.try_subtract(F.zeroifnull(x), F.zeroifnull(floor)))
-    count = F.lit(centre.count)
-    gaps = F.zip_with(near, rests, lambda x, rest: F.try_subtract(F.try_multiply(x, count), F.zeroifnull(rest)))
-    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    """The exact sum of ``(count * x - sum) ** 2`` over the centre's dimensions of an integer vector.
+
+    It is null if the vector is unusable, or if the sum exceeds 64 bits.
+    """
+    count, (mean, remainder) = centre.count, centre.mean_parts()
+    sums = np.array([int(total) % 2**64 for total in centre.sums], np.uint64).view(np.int64)
+
+    def deviate(vectors: pa.Array) -> pa.Array:
+        fits, rows = _usable_rows(vectors, len(sums))
+        # Integers wrap around, so they are exact whenever the result fits. Floats tell whether it does.
+        gaps = count * rows.astype(np.int64) - sums
+        near = (count * np.abs(rows - mean - remainder) < 2**62).all(axis=1)
+        totals = np.zeros(len(vectors), np.int64)
+        totals[fits] = (gaps * gaps).sum(axis=1)
+        fits[fits] = near & ((gaps.astype(float) ** 2).sum(axis=1) < 1.5 * 2**63)
+        return pa.array(totals, mask=~fits | (totals < 0))
+
+    return F.arrow_udf(deviate, "bigint")(vector)
 
 
 def centred_covariance(vectors: DataFrame) -> tuple[Centre, np.ndarray]:
@@ -148,6 +159,17 @@ def _centre(vectors: DataFrame) -> Centre:
     return Centre(int(count), tuple(map(Fraction, sums)))
 
 
+def _usable_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each vector is usable, and those that are as rows of ``width``."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    finite = pc.is_finite(vectors.flatten()).fill_null(False).to_numpy(zero_copy_only=False)
+    usable = vectors.is_valid().to_numpy(zero_copy_only=False) & (row_sums(finite, offsets_of(lengths)) == lengths)
+    kept = vectors.filter(usable)
+    if not width:
+        return usable, np.zeros((len(kept), 0))
+    return usable, padded_matrix(pc.list_slice(kept, 0, width) if (lengths > width).any() else kept, width)
+
+
 def _is_usable() -> Column:
     """NaN sorts above infinity, so the two extremes tell whether all numbers are finite."""
     numbers = F.array_append(F.col("vector").cast("array<double>"), 0.0)
