@@ -12,17 +12,23 @@ Both directions are one scan without a shuffle. The vocabulary, whose size its f
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomsweep.llm.arrays import list_column
 from roomsweep.llm.bpe.codec import ByteLevelCodec
-from roomsweep.llm.words import SLICE_BYTES, per_text, sized_slices
+from roomsweep.llm.words import sized_slices
 from roomsweep.session import broadcast_value
 
 __all__ = ["ByteLevelCodec", "decode_ids", "encode_texts"]
 
+# Each slice's result leaves the worker at once, so that no whole batch of ids is ever held.
+_SLICE_BYTES, _SLICE_IDS = 1 << 20, 1 << 17
+
 
 def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") -> DataFrame:
     """Add the token ids of each ``text`` as an array: those of the ``tokenizers`` library, with none added.
@@ -33,10 +39,13 @@ def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") ->
     """
     shared = broadcast_value(docs.sparkSession, codec)
 
-    def encode(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"ids": list_column(*shared.value.encode(texts))}
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in sized_slices(pc.binary_length(texts), _SLICE_BYTES):
+                yield list_column(*shared.value.encode(texts[part]))
+                pa.default_memory_pool().release_unused()
 
-    return docs.withColumn(output, per_text(encode, "ids array<int>", F.make_valid_utf8("text"))["ids"])
+    return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.make_valid_utf8("text")))
 
 
 def decode_ids(rows: DataFrame, codec: ByteLevelCodec, ids: str = "ids", output: str = "text") -> DataFrame:
@@ -46,8 +55,8 @@ def decode_ids(rows: DataFrame, codec: ByteLevelCodec, ids: str = "ids", output:
     """
     shared = broadcast_value(rows.sparkSession, codec.spelling)
 
-    def decode(lists: pa.Array) -> pa.Array:
-        slices = sized_slices(lists.value_lengths(), SLICE_BYTES // 4)
-        return pa.concat_arrays([shared.value.texts(lists[part]) for part in slices])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from (shared.value.texts(lists[part]) for part in sized_slices(lists.value_lengths(), _SLICE_IDS))
 
     return rows.withColumn(output, F.arrow_udf(decode, "string")(ids))
