@@ -27,7 +27,7 @@ from roomsweep.session import broadcast_value
 __all__ = ["ByteLevelCodec", "decode_ids", "encode_texts"]
 
 # Each slice's result leaves the worker at once, so that no whole batch of ids is ever held.
-_SLICE_BYTES, _SLICE_IDS = 1 << 20, 1 << 17
+_SLICE_BYTES, _SLICE_IDS = 2 << 20, 1 << 17
 
 
 def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") -> DataFrame:
@@ -43,7 +43,6 @@ def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") ->
         for texts in batches:
             for part in sized_slices(pc.binary_length(texts), _SLICE_BYTES):
                 yield list_column(*shared.value.encode(texts[part]))
-                pa.default_memory_pool().release_unused()
 
     return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.make_valid_utf8("text")))
 
