@@ -42,9 +42,10 @@ def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") ->
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in sized_slices(pc.binary_length(texts), _SLICE_BYTES):
-                yield list_column(*shared.value.encode(texts[part]))
+                yield pa.StructArray.from_arrays([list_column(*shared.value.encode(texts[part]))], ["ids"])
 
-    return docs.withColumn(output, F.arrow_udf(encode, "array<int>")(F.make_valid_utf8("text")))
+    # Catalyst would copy a bare UDF into any later UDF that reads its result, and so encode twice.
+    return docs.withColumn(output, F.arrow_udf(encode, "ids array<int>")(F.make_valid_utf8("text"))["ids"])
 
 
 def decode_ids(rows: DataFrame, codec: ByteLevelCodec, ids: str = "ids", output: str = "text") -> DataFrame:

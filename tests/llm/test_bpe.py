@@ -128,6 +128,7 @@ def test_round_trip_of_odd_rows(spark, codec, library):
     got = decode_ids(encode_texts(docs, codec), codec, output="decoded").select("doc_id", "ids", "decoded", "_copy")
     wanted = zip(rows, expected(library, [text for _, text in rows]))
     assert in_any_order(got.collect()) == in_any_order((n, ids, text or "", "extra") for (n, text), ids in wanted)
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("encode(") == 1
     assert decode_ids(encode_texts(documents(spark, []), codec), codec).count() == 0
 
 
