@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ from roomsweep.session import broadcast_value
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+_WAVES = 6
+
 # A key's place is that among the sorted distinct keys of its slice.
 _QUESTION = np.dtype([("key", "u8"), ("slice", "i8"), ("place", "u4")])
 _ANSWER = np.dtype([("slice", "i8"), ("place", "u4"), ("level", "u1"), ("count", "i8")])
@@ -119,14 +121,16 @@ def _score_by_shuffle(
     """Ask the shards about the ``remote`` parts, and the ``store`` about any other.
 
     Each shard is copied to as many *lanes* as keep its questions in proportion to its own size. The answers go
-    back to *desks*, at each of which about one slice waits.
+    back to *desks*, at each of which about one slice waits. Questions and answers are several times the size of
+    the texts, so the slices go in *waves*, each of which frees its shuffle files before the next begins.
     """
     spark, summary = texts.sparkSession, model.summary
     slices = texts.mapInArrow(_encode_slices, "doc_ids array<bigint>, keys binary, offsets binary")
     slices = settle(slices.withColumn("slice", F.monotonically_increasing_id()))
     # Slice numbers jump by powers of two, which an odd count spreads evenly.
     desks = slices.count() | 1
-    lanes = math.ceil(desks * SLICE_BYTES * summary.order / (summary.shard_count * SHARD_TEXT_BYTES))
+    waves = min(_WAVES, desks)
+    lanes = math.ceil(desks / waves * SLICE_BYTES * summary.order / (summary.shard_count * SHARD_TEXT_BYTES))
     there, back = Route.to(spark, summary.shard_count * lanes, _QUESTION), Route.to(spark, desks, _ANSWER)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +156,15 @@ def _score_by_shuffle(
             scored.append(pa.table({"doc_id": doc_ids, **_scores(tokens, look_up, summary, smoothing)}))
         return pa.concat_tables(scored)
 
-    first_lane = F.col("shard") * lanes
-    copies = model.only(remote).withColumn("address", F.explode(F.sequence(first_lane, first_lane + (lanes - 1))))
-    questions = there.deliver(slices.mapInArrow(ask, PARCEL_SCHEMA))
-    replies = back.deliver(cogrouped(questions, copies, ["address"]).applyInArrow(answer, PARCEL_SCHEMA))
-    seated = slices.withColumn("address", F.col("slice") % desks)
-    return cogrouped(seated, replies, ["address"]).applyInArrow(score, _SCORE_SCHEMA)
+    def scored_wave(number: int) -> DataFrame:
+        own, first = slices.where(F.pmod(F.hash("slice"), waves) == number), F.col("shard") * lanes
+        copies = model.only(remote).withColumn("address", F.explode(F.sequence(first, first + (lanes - 1))))
+        questions = there.deliver(own.mapInArrow(ask, PARCEL_SCHEMA))
+        replies = back.deliver(cogrouped(questions, copies, ["address"]).applyInArrow(answer, PARCEL_SCHEMA))
+        seated = own.withColumn("address", F.col("slice") % desks)
+        return settle(cogrouped(seated, replies, ["address"]).applyInArrow(score, _SCORE_SCHEMA))
+
+    return reduce(DataFrame.union, map(scored_wave, range(waves)))
 
 
 def _look_up_with(answers: np.ndarray, store: CountStore, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
