@@ -1,7 +1,7 @@
 """Whitening embeddings: their leading principal components, each scaled to variance 1.
 
 Spark sums the vectors, and then the products of the centred vectors. Each task reduces its rows to one triangle
-of the covariance, and these are added up cell by cell. Only that triangle is fetched, so the driver's share
+of the covariance, and these are added up cell by cell. Only that triangle is fetched, and its size
 depends on the width of the vectors and not on their number. ``eigen`` finds the components, which are broadcast.
 
 Tables have a ``vector`` of integers or floats. One that is null, or holds a null or a number that is not finite,
