@@ -74,11 +74,11 @@ class CsvFiles:
         places = _places(tuple(self._titles.values()), tidy)
         summaries = _summaries(self._lines, self.in_folders).withColumn("_header", places)
         self._splits = materialize(_placed_splits(summaries))
-        self._facts = self._survey()
+        self._facts = self._gather_facts()
         if self._facts.cut_header:
             headers = self._records(self._splits, []).where("_record = 1").select("_file", places.alias("_places"))
             self._splits = materialize(self._splits.drop("_places").join(headers, "_file", "left"))
-            self._facts = self._survey()
+            self._facts = self._gather_facts()
 
         self.found = {*self.in_folders, *(name for name, found in zip(self._titles, self._facts.in_any) if found)}
         self.lacking = {name for name, found in zip(self._titles, self._facts.in_all) if not found}
@@ -108,7 +108,7 @@ class CsvFiles:
             )
         )
 
-    def _survey(self) -> Row:
+    def _gather_facts(self) -> Row:
         present = [f"_places[{at}] >= 0" for at in range(len(self._titles))]
         return self._splits.selectExpr(
             "count(*) AS splits",
