@@ -103,12 +103,12 @@ class Search:
         """Places from which no exchange gains.
 
         An exchange that merely carries spare time to another zone can open the way for one that gains. So, while
-        urgent rooms are left, the shifts drift through such exchanges a few times and settle again.
+        urgent rooms and time for them are left, the shifts drift through such exchanges a few times and settle again.
         """
-        draws = np.random.default_rng(0)
+        draws, most = np.random.default_rng(0), self._takes[0].max(axis=0)[self._kinds]
         found = [self._settle()]
         for _ in range(_DRIFTS):
-            if not self._gains[0].any():
+            if not self._gains[0].any() or (self._losses[0] == most).all():
                 break
             for shift in range(self._shifts):
                 self._drift(shift, draws)
