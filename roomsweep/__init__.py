@@ -10,10 +10,12 @@ from roomsweep.plans.jobs import PlanInputs, run_one_week, run_two_week
 from roomsweep.plans.publishing import Publication
 from roomsweep.plans.standard import one_week_plan, two_week_rota
 from roomsweep.session import build_session
+from roomsweep.sources.dialects import Dialect
 
 __all__ = [
     "ConflictMode",
     "Dataset",
+    "Dialect",
     "PlanConfig",
     "PlanInputs",
     "Publication",

@@ -19,6 +19,8 @@ from roomsweep.plans.jobs import PlanInputs, run_one_week, run_two_week
 from roomsweep.plans.publishing import Publication
 from roomsweep.plans.standard import week_picks
 from roomsweep.session import build_session
+from roomsweep.sources.dialects import Dialect
+from roomsweep.sources.exports import BOOKINGS, ROOMS, SHIFTS, damage_report
 from roomsweep.sources.tables import replace_table
 from roomsweep.streaming.bookings import LiveBookings, PlanAlerts, RoomTotals
 from roomsweep.streaming.checks import CheckRounds, WeeklyCoverage
@@ -34,6 +36,7 @@ FEEDS = {
     "coverage": "room_checks",
     "check-rounds": "room_checks",
 }
+LINE_ENDS = {"lf": "\n", "cr": "\r"}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -47,6 +50,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         config = PlanConfig(**{field.name: getattr(args, field.name) for field in fields(PlanConfig)})
         if args.command == "run":
             args.job_options = _job_options(args, config)
+        if "delimiter" in args:
+            args.dialect = Dialect(args.delimiter, args.encoding, LINE_ENDS[args.line_end], args.strict)
     except ValueError as error:
         parser.error(str(error))
     args.action(spark or build_session(), args, config)
@@ -69,6 +74,10 @@ def _parser() -> ArgumentParser:
         exports.add_argument(f"--{name}", required=True, help=f"CSV file or folder of the {name}")
     formats = "such as M/d/yy, d-MMM-yyyy or 'MMMM d, yyyy' (yyyy-MM-dd M/d/yyyy)"
     exports.add_argument("--date-formats", nargs="+", default=DATE_FORMATS, help=formats)
+    exports.add_argument("--delimiter", default=",", help="sign between cells (,)")
+    exports.add_argument("--encoding", default="utf-8", help="such as cp1252 or mac_roman (utf-8)")
+    exports.add_argument("--line-end", choices=LINE_ENDS, default="lf", help="where large files are divided (lf)")
+    exports.add_argument("--strict", action="store_true", help="stop at a damaged record before writing anything")
 
     parser = ArgumentParser(prog="roomsweep", description="Plans room inspections on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -79,6 +88,8 @@ def _parser() -> ArgumentParser:
     ):
         command = commands.add_parser(name, parents=[exports, constants], help=purpose)
         command.set_defaults(action=_write_sheets)
+    check = commands.add_parser("check-exports", parents=[exports, constants], help="list the damaged records")
+    check.set_defaults(action=_check_exports)
 
     commands.add_parser("list", help="name the jobs that 'run' knows")
     run = commands.add_parser("run", parents=[constants], help="run a job on Parquet tables")
@@ -97,7 +108,7 @@ def _parser() -> ArgumentParser:
 
 
 def _write_sheets(spark: SparkSession, args: Namespace, config: PlanConfig) -> None:
-    inputs = PlanInputs.from_csv(spark, args.bookings, args.shifts, args.rooms, args.run_date)
+    inputs = PlanInputs.from_csv(spark, args.bookings, args.shifts, args.rooms, args.run_date, args.dialect)
     inputs = inputs.spelt(Spelling(date_formats=args.date_formats))
     if args.command == "publish":
         for name in Publication(spark, args.output).steps(inputs, config):
@@ -106,6 +117,12 @@ def _write_sheets(spark: SparkSession, args: Namespace, config: PlanConfig) -> N
         (run_one_week if args.command == "one-week" else run_two_week)(inputs, args.output, config)
 
 
+def _check_exports(spark: SparkSession, args: Namespace, _: PlanConfig) -> None:
+    paths = {BOOKINGS.table: args.bookings, SHIFTS.table: args.shifts, ROOMS.table: args.rooms}
+    flaws = replace_table(damage_report(spark, paths, args.dialect), args.output, "damaged_records")
+    print(f"flaws found: {flaws.count()}")
+
+
 def _job_options(args: Namespace, config: PlanConfig) -> dict[str, object]:
     """The job's keyword arguments. An option that it would silently ignore is refused."""
     takes = inspect.signature(TABLE_JOBS[args.job]).parameters

@@ -6,15 +6,14 @@ has other rules, so it would cut some records differently from how their ends we
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repeats are possessive, so that a cell of any length is matched without recursion.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_CLOSED_CELL = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
-_ENDS_FRESH_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
-_ENDS_OPEN_RECORD = rf'\A{_IN_QUOTES}"[^,]*+(?:,{_CLOSED_CELL})*+\z'
-_NEXT_CELL = rf',((?:"{_IN_QUOTES})?+[^,]*+)'
+_CLOSED_QUOTES = rf'(?:"{_IN_QUOTES}"|(?!"))'
 # Text up to the next quote, and then the second of two quotes, or all that follows the closing one.
 _QUOTED_STRETCH = r'(?s)(?:\A"|\G)([^"]*+)(?:"(?:(")|(.*+))|\z)'
 
@@ -30,22 +29,35 @@ def split_at_returns(line: Column) -> Column:
     return F.when(has_inner, F.split(line, r"(?<=\r)(?!\z)")).otherwise(F.array(line))
 
 
-def opens_quotes(line: Column) -> Column:
+def opens_quotes(line: Column, delimiter: str) -> Column:
     """Whether a line that begins outside quotes ends inside them."""
-    return line.contains('"') & ~line.rlike(_ENDS_FRESH_RECORD)
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_QUOTES}{_closed_rest(delimiter)}")
 
 
-def stays_in_quotes(line: Column) -> Column:
+def stays_in_quotes(line: Column, delimiter: str) -> Column:
     """Whether a line that begins inside quotes ends inside them."""
-    return ~(line.contains('"') & line.rlike(_ENDS_OPEN_RECORD))
+    return ~(line.contains('"') & line.rlike(rf'\A{_IN_QUOTES}"{_closed_rest(delimiter)}'))
 
 
-def written_cells(record: Column) -> Column:
-    """A record's cells with their quotes. Splitting at commas is much cheaper, where there are none."""
-    by_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL), 1)
-    return F.when(record.contains('"'), by_quotes).otherwise(F.split(record, ","))
+def written_cells(record: Column, delimiter: str) -> Column:
+    """A record's cells with their quotes. Plain splitting is much cheaper, where there are none."""
+    sign = re.escape(delimiter)
+    next_cell = rf'{sign}((?:"{_IN_QUOTES})?+[^{sign}]*+)'
+    by_quotes = F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(next_cell), 1)
+    return F.when(record.contains('"'), by_quotes).otherwise(F.split(record, sign))
 
 
 def unquoted(cell: Column) -> Column:
     """The text that one of the ``written_cells`` stands for."""
     return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2$3")).otherwise(cell)
+
+
+def goes_on_after_quotes(cell: Column) -> Column:
+    """Whether one of the ``written_cells`` has text behind its closing quote."""
+    return cell.startswith('"') & cell.rlike(rf'\A"{_IN_QUOTES}"(?!\z)')
+
+
+def _closed_rest(delimiter: str) -> str:
+    """A pattern for the end of a cell, outside its quotes, and for all further cells if none of them stays open."""
+    sign = re.escape(delimiter)
+    return rf"[^{sign}]*+(?:{sign}{_CLOSED_QUOTES}[^{sign}]*+)*+\z"

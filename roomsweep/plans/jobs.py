@@ -18,6 +18,7 @@ from roomsweep.operators.skew import LargeGroups, large_sites, use_all_cores
 from roomsweep.plans.standard import one_week_plan, two_week_picks
 from roomsweep.session import side_by_side
 from roomsweep.sources import exports, sheets
+from roomsweep.sources.dialects import USUAL_DIALECT, Dialect
 from roomsweep.sources.tables import read_table
 from roomsweep.workspace import materialize
 
@@ -34,11 +35,17 @@ class PlanInputs:
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, bookings: str, shifts: str, rooms: str, run_date: date | None = None
+        cls,
+        spark: SparkSession,
+        bookings: str,
+        shifts: str,
+        rooms: str,
+        run_date: date | None = None,
+        dialect: Dialect = USUAL_DIALECT,
     ) -> PlanInputs:
         """The exports at these paths."""
         readers = (exports.read_bookings, bookings), (exports.read_shifts, shifts), (exports.read_rooms, rooms)
-        return cls(*side_by_side(spark, (partial(read, spark, path) for read, path in readers)), run_date)
+        return cls(*side_by_side(spark, (partial(read, spark, path, dialect) for read, path in readers)), run_date)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, run_date: date | None = None) -> PlanInputs:

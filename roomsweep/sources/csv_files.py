@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roomsweep.functions.csv_syntax import (
     before_return,
+    goes_on_after_quotes,
     opens_quotes,
     split_at_returns,
     stays_in_quotes,
@@ -29,6 +30,7 @@ from roomsweep.functions.literals import literal_array
 from roomsweep.functions.text import strip_text
 from roomsweep.kernels import quotes
 from roomsweep.operators.skew import find_large_groups, group_limit, running_total
+from roomsweep.sources.dialects import USUAL_DIALECT, Dialect
 from roomsweep.workspace import materialize
 
 # CSV as spreadsheets write it: quotes are doubled, and backslashes and padding are plain text.
@@ -65,13 +67,16 @@ class CsvFiles:
         lacking: the names that some file lacks. Files without any record count only if there are no others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool) -> None:
-        text = _with_fixed_splits(spark).read.text(path, lineSep="\n")
+    def __init__(
+        self, spark: SparkSession, path: str, titles: Mapping[str, str], tidy: bool, dialect: Dialect = USUAL_DIALECT
+    ) -> None:
+        text = _with_fixed_splits(spark).read.text(path, lineSep=dialect.line_end)
         self.in_folders = [name for name, title in titles.items() if title in text.columns[1:]]
         self._titles = {name: title for name, title in titles.items() if name not in self.in_folders}
-        self._lines = _lines(spark, text, [f"string(`{titles[name]}`) AS `{name}`" for name in self.in_folders])
+        folder_values = [f"string(`{titles[name]}`) AS `{name}`" for name in self.in_folders]
+        self._lines, self._dialect = _lines(spark, text, folder_values, dialect), dialect
 
-        places = _places(tuple(self._titles.values()), tidy)
+        places = _places(tuple(self._titles.values()), tidy, dialect.delimiter)
         summaries = _summaries(self._lines, self.in_folders).withColumn("_header", places)
         self._splits = materialize(_placed_splits(summaries))
         self._facts = self._gather_facts()
@@ -96,7 +101,7 @@ class CsvFiles:
             splits, shared = self._with_offsets(numbered_within), [*shared, "_offset"]
             number = [(F.col("_offset") + F.col("_record")).alias("_number")]
         # Later filters cannot be pushed below a generator, where they would meet the header and cut each record again.
-        cells = F.explode(F.when(F.col("_record") > 1, F.array(written_cells(F.col("_text")))))
+        cells = F.explode(F.when(F.col("_record") > 1, F.array(written_cells(F.col("_text"), self._dialect.delimiter))))
         return (
             self._records(splits, shared)
             .withColumn("_cells", cells)
@@ -108,6 +113,31 @@ class CsvFiles:
             )
         )
 
+    def flaws(self) -> DataFrame:
+        """A row for each ``flaw`` of each record, with its ``file``, its ``record_no`` and the text under each title.
+
+        The header is record 0. The flaws are ``extra_cells`` and ``missing_cells``, compared with the header;
+        ``unclosed_quote``, which has swallowed the rest of the file; ``stray_quote``, where a cell goes on behind its
+        closing quote; and ``unreadable_bytes``, which are no text in the encoding or were replaced by U+FFFD before.
+        """
+        text, cells, delimiter = F.col("_text"), F.col("_cells"), self._dialect.delimiter
+        surplus, unclosed = F.size(cells) - F.element_at("_places", -1), opens_quotes(text, delimiter)
+        tests = {
+            "extra_cells": surplus > 0,
+            "missing_cells": (surplus < 0) & ~unclosed,
+            "unclosed_quote": unclosed,
+            "stray_quote": F.exists(cells, goes_on_after_quotes),
+            "unreadable_bytes": F.make_valid_utf8(text).contains("\ufffd"),
+        }
+        found = F.array_compact(F.array(*(F.when(test, flaw) for flaw, test in tests.items())))
+        return (
+            self._records(self._splits.withColumnRenamed("_path", "file"), ["file", "_places", *self.in_folders])
+            .withColumn("_cells", F.explode(F.array(written_cells(text, delimiter))))
+            .withColumn("_flaws", F.explode(F.array(found)))
+            .select("*", (F.col("_record") - 1).alias("record_no"), F.explode("_flaws").alias("flaw"))
+            .select("file", "record_no", "flaw", *_bound_cells(tuple(self._titles)), *self.in_folders)
+        )
+
     def _gather_facts(self) -> Row:
         present = [f"_places[{at}] >= 0" for at in range(len(self._titles))]
         return self._splits.selectExpr(
@@ -130,7 +160,8 @@ class CsvFiles:
         whole = lines.where("_state.whole").select(*key, before_return(F.col("_text")).alias("_text"))
         if not self._facts.has_pieces:
             return whole
-        return whole.union(lines.where("_state.piece").groupBy(*key).agg(_joined().alias("_text")))
+        joined = self._dialect.own_line_ends(_joined())
+        return whole.union(lines.where("_state.piece").groupBy(*key).agg(joined.alias("_text")))
 
     def _with_offsets(self, within: Sequence[str]) -> DataFrame:
         """The splits with the ``_offset`` between a record's number in its file and its number ``within``."""
@@ -151,12 +182,12 @@ def _with_fixed_splits(spark: SparkSession) -> SparkSession:
     return fixed
 
 
-def _lines(spark: SparkSession, text: DataFrame, folder_values: list[str]) -> DataFrame:
+def _lines(spark: SparkSession, text: DataFrame, folder_values: list[str], dialect: Dialect) -> DataFrame:
     """Each line's ``_text``, its ``_split`` and its ``_states``. ``_start`` and ``_line`` order those of a file."""
     origin = "_metadata.file_path AS _path", "_metadata.file_block_start AS _start"
     # A union belongs to the session of its first side, here an empty one.
     text = spark.range(1).where("false").select().unionByName(text.selectExpr("value", *origin, *folder_values), True)
-    parts, flags, states = _line_columns()
+    parts, flags, states = _line_columns(dialect)
     return (
         text.select("*", parts)
         .selectExpr("*", "xxhash64(_path, _start) AS _split", "monotonically_increasing_id() AS _line")
@@ -211,11 +242,15 @@ def _decoded(state: str) -> str:
 
 
 @cache
-def _line_columns() -> tuple[Column, Column, Column]:
+def _line_columns(dialect: Dialect) -> tuple[Column, Column, Column]:
     line = F.col("_text")
-    tests = {quotes.OPENS: opens_quotes(line), quotes.STAYS: stays_in_quotes(line), quotes.EMPTY: line.isin("", "\r")}
+    tests = {
+        quotes.OPENS: opens_quotes(line, dialect.delimiter),
+        quotes.STAYS: stays_in_quotes(line, dialect.delimiter),
+        quotes.EMPTY: line.isin("", "\r"),
+    }
     return (
-        F.posexplode(split_at_returns(F.col("value"))).alias("_part", "_text"),
+        F.posexplode(split_at_returns(dialect.usual_line(F.col("value")))).alias("_part", "_text"),
         sum(test.cast("int") * flag for flag, test in tests.items()).cast("tinyint"),
         F.arrow_udf(quotes.follow_quotes, quotes.STATES_TYPE).asNondeterministic()("_split", "_flags"),
     )
@@ -231,16 +266,17 @@ def _joined() -> Column:
 
 
 @cache
-def _places(titles: tuple[str, ...], tidy: bool) -> Column:
-    """The place of each title in the header ``_text``, -1 if it is lacking."""
+def _places(titles: tuple[str, ...], tidy: bool, delimiter: str) -> Column:
+    """The place of each title in the header ``_text``, -1 if it is lacking, and last the header's width."""
     # Only the letters of the titles can matter, and ``lower`` takes a second to load its tables.
     letters = "".join(sorted(letter for letter in set("".join(titles)) if len(letter.upper()) == 1))
 
     def title(cell: Column) -> Column:
         return F.translate(strip_text(unquoted(cell)), letters.upper(), letters) if tidy else unquoted(cell)
 
-    header = F.transform(written_cells(F.col("_text")), title)
-    return F.transform(literal_array(titles), lambda wanted: (F.array_position(header, wanted) - 1).cast("int"))
+    header = F.transform(written_cells(F.col("_text"), delimiter), title)
+    places = F.transform(literal_array(titles), lambda wanted: (F.array_position(header, wanted) - 1).cast("int"))
+    return F.concat(places, F.array(F.size(header)))
 
 
 @cache

@@ -19,10 +19,13 @@ from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import group_limit, lookup_join
 from roomsweep.session import side_by_side
 from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
+from roomsweep.sources.dialects import USUAL_DIALECT, Dialect
 from roomsweep.workspace import materialize
 
 DEFAULT_SITE = 0
 
+_FLAW_KEY = ("file", "record_no", "flaw")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,27 +96,27 @@ COORDINATES = Layout(
 LAYOUTS = {layout.table: layout for layout in (BOOKINGS, SHIFTS, ROOMS, COORDINATES)}
 
 
-def read_bookings(spark: SparkSession, path: str) -> DataFrame:
+def read_bookings(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The timetable export."""
-    return read_export(spark, BOOKINGS, path)
+    return read_export(spark, BOOKINGS, path, dialect)
 
 
-def read_shifts(spark: SparkSession, path: str) -> DataFrame:
+def read_shifts(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The shift sheets. Without a ``shift_seq`` column, a site's lines are numbered from 1."""
-    return read_export(spark, SHIFTS, path)
+    return read_export(spark, SHIFTS, path, dialect)
 
 
-def read_rooms(spark: SparkSession, path: str) -> DataFrame:
+def read_rooms(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The room list. Without a ``room_seq`` column, a site's lines are numbered from 1."""
-    return read_export(spark, ROOMS, path)
+    return read_export(spark, ROOMS, path, dialect)
 
 
-def read_coordinates(spark: SparkSession, path: str) -> DataFrame:
+def read_coordinates(spark: SparkSession, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The coordinate sheet. Without a ``coord_seq`` column, a site's lines are numbered from 1."""
-    return read_export(spark, COORDINATES, path)
+    return read_export(spark, COORDINATES, path, dialect)
 
 
-def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
+def read_export(spark: SparkSession, layout: Layout, path: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Load an export without loss. Missing cells become null; all other text stays as it is.
 
     Each file is bound by its own header, and many tasks read a large one. Whether lines bring their own ids
@@ -121,13 +124,12 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     acts before anything is shuffled or stored.
 
     Raises:
-        ValueError: if a required column is lacking, or if only some files of a site have ids.
+        ValueError: if a required column is lacking, if only some files of a site have ids, or if the
+            dialect is strict and a record is damaged.
     """
-    key = layout.id_column
-    files = CsvFiles(spark, path, {key: key, "site_id": "site_id", **layout.headers}, layout.tidy_headers)
-    refused = [repr(title) for name, title in layout.required.items() if name in files.lacking]
-    if refused:
-        raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")
+    key, files = layout.id_column, _opened(spark, layout, path, dialect)
+    if dialect.strict and (damaged := files.flaws().select(*_FLAW_KEY).orderBy(*_FLAW_KEY).first()):
+        raise ValueError(f"Record {damaged.record_no} of {damaged.file} is damaged: {damaged.flaw}")
 
     def cell(name: str, value: Column, absent: str | int | None) -> Column:
         return (F.when(F.col(f"has_{name}"), value).otherwise(absent) if name in files.lacking else value).alias(name)
@@ -149,9 +151,10 @@ def read_export(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     return lines.withColumn(key, F.coalesce(key, "_number")).drop("_number")
 
 
-def read_exports(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
+def read_exports(spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = USUAL_DIALECT) -> list[DataFrame]:
     """Several exports, whose ``paths`` are given by the names of their tables."""
-    return side_by_side(spark, (partial(read_export, spark, LAYOUTS[table], path) for table, path in paths.items()))
+    steps = (partial(read_export, spark, LAYOUTS[table], path, dialect) for table, path in paths.items())
+    return side_by_side(spark, steps)
 
 
 def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
@@ -160,12 +163,37 @@ def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
     raw.select(layout.id_column, "site_id", *text).write.csv(path, mode="overwrite", **CSV_DIALECT)
 
 
-def load_report(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def load_report(spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """What arrived: rows, missing cells and characters per export, site and text column.
 
     ``paths`` gives the place of each export by the name of its table.
     """
-    return reduce(DataFrame.unionByName, map(_report, map(LAYOUTS.get, paths), read_exports(spark, paths)))
+    return reduce(DataFrame.unionByName, map(_report, map(LAYOUTS.get, paths), read_exports(spark, paths, dialect)))
+
+
+def damage_report(spark: SparkSession, paths: Mapping[str, str], dialect: Dialect = USUAL_DIALECT) -> DataFrame:
+    """Where the exports are no sound CSV, so that cells would be lost, shifted or garbled when they are loaded.
+
+    There is a row for each of ``CsvFiles.flaws``. Its ``site_id`` and ``row_id`` are what the record or its folder
+    says, and null if that is nothing or no number. ``paths`` gives the place of each export by the name of its table.
+    """
+
+    def report(table: str) -> DataFrame:
+        layout = LAYOUTS[table]
+        site, row = (F.col(name).try_cast("long") for name in ("site_id", layout.id_column))
+        flaws = _opened(spark, layout, paths[table], dialect).flaws()
+        return flaws.select(F.lit(table).alias("export_name"), site.alias("site_id"), row.alias("row_id"), *_FLAW_KEY)
+
+    return reduce(DataFrame.union, side_by_side(spark, (partial(report, table) for table in paths)))
+
+
+def _opened(spark: SparkSession, layout: Layout, path: str, dialect: Dialect) -> CsvFiles:
+    titles = {layout.id_column: layout.id_column, "site_id": "site_id", **layout.headers}
+    files = CsvFiles(spark, path, titles, layout.tidy_headers, dialect)
+    refused = [repr(title) for name, title in layout.required.items() if name in files.lacking]
+    if refused:
+        raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")
+    return files
 
 
 def _report(layout: Layout, rows: DataFrame) -> DataFrame:
