@@ -18,7 +18,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -31,6 +31,9 @@ from roomsweep.session import broadcast_value
 MAX_WIDTH = 4096
 
 _BLOCK_CELLS = 1 << 20
+_STORED_SCHEMA = (
+    "dimension int, sum string, loadings array<double>, count bigint, variances array<double>, total_variance double"
+)
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,23 @@ def whiten(rows: DataFrame, model: Whitening, output: str = "whitened") -> DataF
     return rows.withColumn(output, F.arrow_udf(project, "array<double>")("vector"))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model as a new Parquet table with a row per dimension, so that later vectors get the same coordinates."""
+    shared = model.centre.count, model.variances.tolist(), model.total_variance
+    own = enumerate(zip(map(str, model.centre.sums), model.components.tolist()))
+    spark.createDataFrame([(at, *fields, *shared) for at, fields in own], _STORED_SCHEMA).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save_whitening`` has stored, exact to the last bit."""
+    table = spark.read.schema(_STORED_SCHEMA).parquet(path).toArrow().sort_by("dimension")
+    if not len(table):
+        return Whitening(Centre(0, ()), np.zeros((0, 0)), np.zeros(0), 0.0)
+    first, sums = table[:1].to_pylist()[0], tuple(map(Fraction, table["sum"].to_pylist()))
+    components = padded_matrix(table["loadings"], len(first["variances"]))
+    return Whitening(Centre(first["count"], sums), components, np.array(first["variances"]), first["total_variance"])
+
+
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
     """How far the measured covariance of the whitened ``vectors`` is from the identity, in its worst entry."""
     _, matrix = centred_covariance(settle(whiten(vectors.select("vector"), model, "vector")))

@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsweep.llm.eigen import Tridiagonal, leading_eigenpairs
-from roomsweep.llm.whitening import MAX_WIDTH, Centre, fit_whitening, identity_error, scaled_deviation, whiten
+from roomsweep.llm.whitening import (
+    MAX_WIDTH,
+    Centre,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    scaled_deviation,
+    whiten,
+)
 from tests.llm.corpora import with_extras
 
 
@@ -102,3 +111,14 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
 def test_vectors_too_wide_for_one_covariance_are_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         fit_whitening(table(spark, [[0] * (MAX_WIDTH + 1)]), 1)
+
+
+@pytest.mark.parametrize("vectors", [[[2**62 + at * at % 7, at % 3, -at] for at in range(30)], [[3, 4]] * 3, []])
+def test_a_stored_model_gives_later_vectors_the_same_coordinates(spark, tmp_path, vectors):
+    model, later = fit_whitening(table(spark, vectors), 2), table(spark, [[2**62, 1, 5], [7], None])
+    save_whitening(spark, model, str(tmp_path / "model"))
+    loaded = load_whitening(spark, str(tmp_path / "model"))
+    assert loaded.centre == model.centre and loaded.explained.tolist() == model.explained.tolist()
+    assert loaded.components.tolist() == model.components.tolist()
+    got, wanted = ([row.whitened for row in whiten(later, either).collect()] for either in (loaded, model))
+    assert np.array(got[:2]) == pytest.approx(np.array(wanted[:2]), rel=1e-14) and got[2] is None
