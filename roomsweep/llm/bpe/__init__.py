@@ -35,7 +35,8 @@ def encode_texts(docs: DataFrame, codec: ByteLevelCodec, output: str = "ids") ->
 
     Nothing is truncated or padded. A null or empty text has no ids, and bytes that are no UTF-8 count as U+FFFD.
     Of equal merges the leftmost comes first. Each row is encoded alone, repeated or not, and no rows give no rows.
-    A text is encoded in one piece, with up to about 100 bytes of memory for each of its bytes.
+    A long text is cut at white space into sections of some megabytes, which changes no token. Beside the text and
+    its ids, only one section is in memory, with up to about 100 bytes for each of its bytes.
     """
     shared = broadcast_value(docs.sparkSession, codec)
 

@@ -1,7 +1,8 @@
-"""A byte-level BPE model, read from a file of the ``tokenizers`` library, that encodes slices of texts."""
+"""A byte-level BPE model, read from a file of ``tokenizers`` or of ``tiktoken``, that encodes slices of texts."""
 
 from __future__ import annotations
 
+import base64
 import json
 import re
 from collections.abc import Mapping
@@ -13,14 +14,18 @@ import pyarrow as pa
 
 from roomsweep.llm.arrays import binary_column, flat_bytes, offsets_of, owners_of, ranges, take_rows
 from roomsweep.llm.bpe.matching import TokenTrie
-from roomsweep.llm.bpe.merges import NO_TOKEN, MergeTable
+from roomsweep.llm.bpe.merges import NO_TOKEN, MergeTable, implied_merges
 from roomsweep.llm.bpe.splitting import WordSplitter
+from roomsweep.llm.sections import encode_in_sections
 from roomsweep.llm.spelling import Spelling
 
 # A vocabulary writes the printable bytes of Latin-1 as themselves, and the others as the code points from 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
 
+# A word ends wherever white space follows something else. No white space in UTF-8 ends in one of these bytes.
+_WORD_END = rb"[!-~\xb0-\xbf](?=[ \t\r\n])"
+
 
 class ByteLevelCodec:
     """The model of a tokenizer ``definition``. With ``plain_specials``, special tokens in a text are ordinary text.
@@ -45,15 +50,32 @@ class ByteLevelCodec:
         self._byte_ids = np.array([single[byte] for byte in range(256)], np.int32)
         self._trie, self._splitter = TokenTrie(self._reachable(tokens)), WordSplitter()
         self._added = {spelt[token["id"]]: token["id"] for token in added if not (plain_specials and token["special"])}
+        rests = (token[end.end() :] for token in self._added for end in re.finditer(_WORD_END, token))
+        self._seam = re.compile(_WORD_END + b"".join(b"(?!%b)" % re.escape(rest) for rest in rests))
 
     @classmethod
     def from_file(cls, path: str, plain_specials: bool = False) -> ByteLevelCodec:
         """From a ``tokenizer.json`` that the calling machine can read."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")), plain_specials)
 
+    @classmethod
+    def from_ranks(cls, path: str, specials: Mapping[str, int] | None = None) -> ByteLevelCodec:
+        """From a ``tiktoken`` file of tokens in Base64 and their ranks, with the ids of any ``specials``.
+
+        Such a file does not say how words are split. It must have been made for the words of ``splitting``.
+        """
+        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        written = {byte: stand_in for stand_in, byte in _STAND_INS.items()}
+        ranks = {base64.b64decode(token).decode("latin-1").translate(written): int(rank) for token, rank in lines}
+        added = [{"id": number, "content": text, "special": True} for text, number in (specials or {}).items()]
+        model = {"vocab": ranks, "merges": list(implied_merges(ranks))}
+        return cls({"model": model, "added_tokens": added, "normalizer": None, "pre_tokenizer": {"type": "ByteLevel"}})
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and the offsets of each text's. Null is empty."""
-        data, offsets = flat_bytes(texts)
+        return encode_in_sections(self._encode_section, texts, self._seam)
+
+    def _encode_section(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         begins, ends, added_ids = self._find_added(data, offsets)
         starts = self._splitter.word_starts(data, np.concatenate([offsets, begins, ends]))
         starts[ranges(begins + 1, ends - begins - 1)] = False
@@ -108,7 +130,7 @@ def _check_supported(definition: Mapping) -> None:
         "words other than byte-level ones": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
         "add_prefix_space": splitter.get("add_prefix_space"),
         **{option: model.get(option) for option in options},
-        **{rule: any(token[rule] for token in added) for rule in ("single_word", "lstrip", "rstrip")},
+        **{rule: any(token.get(rule) for token in added) for rule in ("single_word", "lstrip", "rstrip")},
     }
     if any(refused.values()):
         raise ValueError(f"The tokenizer uses {', '.join(feature for feature, used in refused.items() if used)}")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 
@@ -105,6 +107,22 @@ class MergeTable:
         return self._ranks.get(_pair_keys(left, right))
 
 
+def implied_merges(ranks: Mapping[str, int]) -> Iterator[tuple[str, ...]]:
+    """For each token in order of the ``ranks``, the two that its characters merge into before its own turn.
+
+    Raises:
+        ValueError: if more than two are left, so that the ranks are not those of a BPE model.
+    """
+    for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
+        parts = list(token)
+        while len(parts) > 2:
+            rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in enumerate(pairwise(parts)))
+            if rank > ranks[token]:
+                raise ValueError(f"Token {ranks[token]} is not made of two earlier ones")
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        yield tuple(parts)
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

@@ -1,18 +1,24 @@
 """All texts here, the broken bytes too, are made up for the tests."""
 
+import base64
 import json
 import random
 import sys
+import tracemalloc
 from itertools import pairwise, product
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
+from roomsweep.llm import sections
 from roomsweep.llm.bpe import ByteLevelCodec, decode_ids, encode_texts
 from roomsweep.llm.bpe.merges import MergeTable
 from roomsweep.llm.jobs import BYTE_TOKENIZER, default_tokenizer, tokenizer_file
@@ -64,6 +70,39 @@ def test_any_texts_are_encoded_as_by_the_library(codec, library, texts):
     assert encoded(codec, texts) == expected(library, texts)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "ü", "а "])).map("".join) | st.none()), st.integers(1, 9))
+def test_sections_of_any_size_change_no_token(codec, library, texts, size):
+    with patch.object(sections, "SECTION_BYTES", size):
+        assert encoded(codec, texts) == expected(library, texts)
+
+
+def test_a_very_long_text_needs_little_memory_beyond_its_ids(codec, monkeypatch):
+    monkeypatch.setattr(sections, "SECTION_BYTES", 1 << 16)
+    texts = pa.array([prose(random.Random(39), 20_000) * 30])
+    tracemalloc.start()
+    ids, _ = codec.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * ids.nbytes
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_file_of_ranks_encodes_as_in_tiktoken(name):
+    path, specials, rng = tokenizer_file(name), {"<|endoftext|>": 50256}, random.Random(40)
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    # The words of byte-level tokenizers.
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    other = tiktoken.Encoding(name, pat_str=words, mergeable_ranks=ranks, special_tokens=specials)
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    texts = [*ODD_TEXTS[1:], *tokens, *("".join(rng.choices(tokens, k=30)) for _ in range(2000))]
+    codec = ByteLevelCodec.from_ranks(path, specials)
+    ids = encoded(codec, texts)
+    assert ids == [other.encode(text, allowed_special="all") for text in texts]
+    assert codec.spelling.texts(pa.array(ids)).to_pylist() == texts
+
+
 def test_characters_from_all_of_unicode_are_split_as_by_the_library(codec, library):
     characters = [chr(point) for point in range(0, sys.maxunicode, 61) if not 0xD800 <= point < 0xE000]
     texts = [f"a{character}1{character}!{character} {character}'s" for character in characters]
@@ -103,7 +142,9 @@ def test_only_distinct_words_that_fail_are_merged(monkeypatch):
     assert encoded(codec, texts) == expected(library, texts) and merged == [3]
 
 
-def test_added_tokens_match_longest_first_and_special_ones_can_be_plain():
+@pytest.mark.parametrize("section_bytes", [1, sections.SECTION_BYTES])
+def test_added_tokens_match_longest_first_and_special_ones_can_be_plain(monkeypatch, section_bytes):
+    monkeypatch.setattr(sections, "SECTION_BYTES", section_bytes)
     library = tokenizer_with([("a", "b")])
     library.add_special_tokens(["<s>", "<s>>"])
     library.add_tokens([AddedToken("b a", normalized=False)])
