@@ -22,13 +22,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomsweep.llm.alignment.aligner import ALIGNMENT_SCHEMA, Aligner
-from roomsweep.llm.alignment.counting import SpillCounting, document_totals
+from roomsweep.llm.alignment.counting import SpillCounting, document_totals, pair_totals
 from roomsweep.llm.alignment.runs import link_keys, spill
 from roomsweep.llm.words import text_slices
 from roomsweep.session import broadcast_value
 from roomsweep.sources.tables import replace_table
 
-__all__ = ["Aligner", "SpillCounting", "align_tokens", "link_statistics"]
+__all__ = ["Aligner", "SpillCounting", "align_tokens", "link_statistics", "pair_counts"]
 
 _SLICE_BYTES = 1 << 20
 _SPILL_SCHEMA = (
@@ -41,8 +41,8 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
 
     ``groups`` writes the ids as ``a1,a2|b1;a3|b2,b3``. A text that is null or empty, or that either side does not
     spell exactly, has no tokens. Bytes that are no UTF-8 count as U+FFFD. Repeated rows are each aligned, a null id
-    is passed on, other columns are ignored, and no rows give no rows. A text is aligned in one piece, with up to
-    about 150 bytes of memory for each of its bytes.
+    is passed on, other columns are ignored, and no rows give no rows. A long text is tokenised in sections but aligned
+    in one piece, which for prose takes about 30 bytes of memory for each of its bytes.
     """
     shared = broadcast_value(docs.sparkSession, aligner)
 
@@ -66,9 +66,7 @@ def link_statistics(
     A id in the whole corpus, ties included. Both are 0 without tokens. Every row is a document, so a repeated row
     counts again. What is kept is stored in the shared working folder together with the runs.
     """
-    shared, schema = broadcast_value(docs.sparkSession, aligner), StructType.fromDDL(_SPILL_SCHEMA)
-    fields = to_arrow_schema(schema)
-    spilled = _texts(docs).mapInArrow(lambda batches: _spill_partition(batches, shared.value, counting, fields), schema)
+    spilled = _spilled(docs, aligner, counting)
     keep = keep or {name: F.col(name) for name in ("doc_id", *StructType.fromDDL(ALIGNMENT_SCHEMA).names)}
     kept = F.when(F.isnull("part"), F.struct(*(column.alias(name) for name, column in keep.items())))
     stored = spilled.select("node", "row", kept.alias("kept"), "part", "blocks", "postings")
@@ -80,6 +78,23 @@ def link_statistics(
     return rows.select("kept.*", *(F.zeroifnull(name).alias(name) for name in ("n_best", "count_sum")))
 
 
+def pair_counts(docs: DataFrame, aligner: Aligner, counting: SpillCounting = SpillCounting()) -> DataFrame:
+    """The map between the vocabularies: each linked ``a_id`` and ``b_id`` with the ``documents`` that link them.
+
+    A pair is ``best`` if no other of its A id has more documents, so ties are all best. Texts are treated as in
+    ``align_tokens``, a repeated row counts again, and a corpus without tokens gives no rows.
+    """
+    runs = _spilled(docs, aligner, counting).where(F.col("part").isNotNull()).select("node", "part", "blocks")
+    runs = replace_table(runs, None, "runs")
+    return pair_totals(runs, runs.select("node").distinct().count(), counting)
+
+
+def _spilled(docs: DataFrame, aligner: Aligner, counting: SpillCounting) -> DataFrame:
+    shared, schema = broadcast_value(docs.sparkSession, aligner), StructType.fromDDL(_SPILL_SCHEMA)
+    fields = to_arrow_schema(schema)
+    return _texts(docs).mapInArrow(lambda batches: _spill_partition(batches, shared.value, counting, fields), schema)
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
 

@@ -34,6 +34,7 @@ from roomsweep.llm.frames import settle
 from roomsweep.operators.skew import cogrouped, spread_by
 
 _RUN_SCHEMA = "node bigint, part int, blocks array<binary>"
+_MERGE_KEY = ("part", "parent")
 
 # Turns a block and the totals of its pairs into the records that go back to its run, one of those in the table.
 _Reply = Callable[[pa.Table, Block, np.ndarray, Blocks], np.ndarray]
@@ -69,16 +70,23 @@ def document_totals(runs: DataFrame, spills: int, counting: SpillCounting) -> Da
     return spread_by(replies, ["node"]).groupBy("node").applyInArrow(_sum_up, schema)
 
 
-def _replies(runs: DataFrame, nodes: int, counting: SpillCounting, reply: _Reply) -> DataFrame:
-    """For each of the ``runs``, a block of replies for each of its blocks."""
+def pair_totals(runs: DataFrame, spills: int, counting: SpillCounting) -> DataFrame:
+    """Each pair's ``a_id``, ``b_id``, ``documents`` and whether it is ``best``, from the same runs."""
 
-    def counts_of(table: pa.Table) -> Iterator[np.ndarray]:
-        return merged_counts(Blocks().in_order(table["blocks"].to_pylist()), counting.block_records)
+    def write_out(table: pa.Table) -> pa.Table:
+        totals = np.concatenate([with_maxima(counts) for counts in _counts_of(table, counting)])
+        a_ids, b_ids = (ids.astype(np.int32) for ids in np.divmod(totals["pair"], 1 << ID_BITS))
+        return pa.table({"a_id": a_ids, "b_id": b_ids, **{name: totals[name].copy() for name in ("documents", "best")}})
+
+    while spills > counting.fan_in:
+        runs, spills = _with_parents(runs, spills, counting)
+        runs = _merged_by_parent(runs, counting)
+    roots = spread_by(runs.select("part", "blocks"), ["part"]).groupBy("part")
+    return roots.applyInArrow(write_out, "a_id int, b_id int, documents bigint, best boolean")
 
-    def merge(table: pa.Table) -> pa.Table:
-        size, write = counting.block_records, Blocks().write
-        merged = [write(counts[at : at + size]) for counts in counts_of(table) for at in range(0, len(counts), size)]
-        return pa.table({"node": table["parent"][:1], "part": table["part"][:1], "blocks": [merged]})
+
+def _replies(runs: DataFrame, nodes: int, counting: SpillCounting, reply: _Reply) -> DataFrame:
+    """For each of the ``runs``, a block of replies for each of its blocks."""
 
     def answer(table: pa.Table, totals: Iterator[np.ndarray]) -> pa.Table:
         blocks, replies = Blocks(), [[] for _ in range(len(table))]
@@ -87,7 +95,7 @@ def _replies(runs: DataFrame, nodes: int, counting: SpillCounting, reply: _Reply
         return pa.table({"node": table["node"], "part": table["part"], "blocks": replies})
 
     def answer_at_root(table: pa.Table) -> pa.Table:
-        return answer(table, map(with_maxima, counts_of(table)))
+        return answer(table, map(with_maxima, _counts_of(table, counting)))
 
     def hand_down(table: pa.Table, above: pa.Table) -> pa.Table:
         read = Blocks().read
@@ -95,11 +103,28 @@ def _replies(runs: DataFrame, nodes: int, counting: SpillCounting, reply: _Reply
 
     if nodes <= counting.fan_in:
         return spread_by(runs, ["part"]).groupBy("part").applyInArrow(answer_at_root, _RUN_SCHEMA)
-    parents, keys = math.ceil(nodes / counting.fan_in), ["part", "parent"]
-    runs = runs.withColumn("parent", F.pmod(F.xxhash64("node"), parents))
-    merged = settle(spread_by(runs.select(*keys, "blocks"), keys).groupBy(*keys).applyInArrow(merge, _RUN_SCHEMA))
-    totals = _replies(merged, parents, counting, _pass_on).withColumnRenamed("node", "parent")
-    return cogrouped(runs, totals, keys).applyInArrow(hand_down, _RUN_SCHEMA)
+    runs, parents = _with_parents(runs, nodes, counting)
+    totals = _replies(_merged_by_parent(runs, counting), parents, counting, _pass_on)
+    return cogrouped(runs, totals.withColumnRenamed("node", "parent"), _MERGE_KEY).applyInArrow(hand_down, _RUN_SCHEMA)
+
+
+def _with_parents(runs: DataFrame, nodes: int, counting: SpillCounting) -> tuple[DataFrame, int]:
+    parents = math.ceil(nodes / counting.fan_in)
+    return runs.withColumn("parent", F.pmod(F.xxhash64("node"), parents)), parents
+
+
+def _merged_by_parent(runs: DataFrame, counting: SpillCounting) -> DataFrame:
+    def merge(table: pa.Table) -> pa.Table:
+        size, write, chunks = counting.block_records, Blocks().write, _counts_of(table, counting)
+        merged = [write(counts[at : at + size]) for counts in chunks for at in range(0, len(counts), size)]
+        return pa.table({"node": table["parent"][:1], "part": table["part"][:1], "blocks": [merged]})
+
+    families = spread_by(runs.select(*_MERGE_KEY, "blocks"), _MERGE_KEY).groupBy(*_MERGE_KEY)
+    return settle(families.applyInArrow(merge, _RUN_SCHEMA))
+
+
+def _counts_of(table: pa.Table, counting: SpillCounting) -> Iterator[np.ndarray]:
+    return merged_counts(Blocks().in_order(table["blocks"].to_pylist()), counting.block_records)
 
 
 def _pass_on(table: pa.Table, block: Block, totals: np.ndarray, blocks: Blocks) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -10,12 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from roomsweep.llm.arrays import binary_column, flat_bytes, offsets_of, take_rows
+from roomsweep.llm.arrays import binary_column, offsets_of, take_rows
+from roomsweep.llm.sections import encode_in_sections
 from roomsweep.llm.spelling import Spelling
 
 # How pieces write a space.
 _SPACE = "▁"
 
+_WORD_END, _NOWHERE = re.compile(rb"(?s)[^ ](?= .)"), re.compile(rb"(?!)")
+
 
 class PieceCodec:
     """The serialised ``model``, which must put a space before each text.
@@ -45,7 +49,9 @@ class PieceCodec:
 
     def encode(self, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are given with their space before them, and the offsets of each text's."""
-        data, offsets = flat_bytes(spaced)
+        return encode_in_sections(self._encode_section, spaced, _WORD_END if self.by_word else _NOWHERE)
+
+    def _encode_section(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, spaces = np.zeros(len(data) + 1, bool), data == ord(" ")
         starts[offsets] = True
         if self.by_word:

@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from roomsweep.llm.alignment import Aligner, SpillCounting, align_tokens, link_statistics
+from roomsweep.llm import sections
+from roomsweep.llm.alignment import Aligner, SpillCounting, align_tokens, link_statistics, pair_counts
 from roomsweep.llm.alignment.aligner import ID_BITS
 from roomsweep.llm.alignment.runs import COUNT, Blocks, merged_counts
 from roomsweep.llm.jobs import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_file
@@ -23,8 +25,8 @@ def aligner():
     return Aligner.from_files(tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
 
 
-def plain_statistics(rows):
-    """Whole texts through both libraries, and a dictionary of all pairs."""
+def plain_alignments(rows):
+    """Whole texts through both libraries, a dictionary of all pairs, and the highest count of each A id."""
     first = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     first.encode_special_tokens = True
     second = SentencePieceProcessor(model_file=tokenizer_file(PIECE_TOKENIZER))
@@ -53,6 +55,11 @@ def plain_statistics(rows):
     counts, highest = Counter(pair for *_, links in aligned for pair in set(links)), defaultdict(int)
     for (a_id, _), count in counts.items():
         highest[a_id] = max(highest[a_id], count)
+    return aligned, counts, highest
+
+
+def plain_statistics(rows):
+    aligned, counts, highest = plain_alignments(rows)
     for (doc_id, _), (a, b, groups, links) in zip(rows, aligned):
         sums = sum(counts[link] == highest[link[0]] for link in links), sum(counts[link] for link in links)
         yield doc_id, a, b, ";".join(groups), len(groups), len(links), *sums
@@ -72,6 +79,23 @@ def test_equals_brute_force_with_one_merge_and_with_a_tree_of_them(spark, aligne
     assert in_any_order(got) == in_any_order(plain_statistics(rows))
 
 
+@pytest.mark.parametrize("counting", [SpillCounting(), SpillCounting(150, radix_bits=2, block_records=7, fan_in=3)])
+def test_the_map_between_the_vocabularies_equals_brute_force(spark, aligner, counting):
+    session, rows = spark.newSession(), odd_rows(random.Random(41))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    got = pair_counts(with_extras(documents(session, rows), "part", "best"), aligner, counting).collect()
+    _, counts, highest = plain_alignments(rows)
+    assert in_any_order(got) == in_any_order((*pair, n, n == highest[pair[0]]) for pair, n in counts.items())
+
+
+@pytest.mark.parametrize("section_bytes", [1, 2, 3, 50])
+def test_sections_of_any_size_change_no_alignment(aligner, monkeypatch, section_bytes):
+    monkeypatch.setattr(sections, "SECTION_BYTES", section_bytes)
+    rows = odd_rows(random.Random(42))[:30]
+    got = pa.table(aligner.columns(aligner.align(pa.array([text for _, text in rows]))))
+    assert [tuple(row.values()) for row in got.to_pylist()] == [row[1:6] for row in plain_statistics(rows)]
+
+
 def test_a_text_with_more_links_than_the_buffer(spark, aligner):
     rng = random.Random(34)
     rows = [(1, prose(rng, 180_000)), (2, "x" * 5000), (3, prose(rng, 50))]
@@ -90,6 +114,7 @@ def test_alignments_alone_need_no_shuffle(spark, aligner):
 def test_no_rows_and_no_tokens(spark, aligner, rows):
     got = link_statistics(documents(spark, rows), aligner).collect()
     assert in_any_order(got) == [(doc_id, [], [], "", 0, 0, 0, 0) for doc_id, _ in rows]
+    assert pair_counts(documents(spark, rows), aligner).count() == 0
 
 
 def test_the_merge_streams_whole_sides_in_order():
