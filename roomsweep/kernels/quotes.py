@@ -18,25 +18,28 @@ OPENS, STAYS, EMPTY = 1, 2, 4
 # such a piece. The bits above these count the records that have begun in the split.
 OPEN, WHOLE, PIECE, ANY_PIECE, STATE_BITS = 1, 2, 4, 8, 4
 
-STATES_TYPE = "outside bigint, inside bigint, last boolean"
+STATES_TYPE = "outside bigint, inside bigint, doubtful bigint, last boolean"
+_AT_START = (0, OPEN, 0)
 
 
 def follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """From each line's split and flags, its state if the split begins ``outside`` quotes, and if ``inside``.
 
-    ``last`` marks the last line of a split in each batch.
+    ``doubtful`` counts the split's lines so far that are pieces only in the second case. ``last`` marks the last
+    line of a split in each batch.
     """
-    current, carried = None, (0, OPEN)
+    current, carried = None, _AT_START
     for batch in batches:
         splits, flags = (column.to_numpy() for column in batch)
         last = np.append(splits[1:] != splits[:-1], True)
-        states = np.empty((2, len(splits)), np.int64)
+        states = np.empty((3, len(splits)), np.int64)
         for start, end in pairwise([0, *np.flatnonzero(last) + 1]):
             if splits[start] != current:
-                current, carried = splits[start], (0, OPEN)
-            states[:, start:end] = [_states(flags[start:end], previous) for previous in carried]
+                current, carried = splits[start], _AT_START
+            outside, inside = (_states(flags[start:end], previous) for previous in carried[:2])
+            states[:, start:end] = outside, inside, carried[2] + np.cumsum(inside & ~outside & PIECE > 0)
             carried = states[:, end - 1]
-        yield pa.StructArray.from_arrays([*states, last], ["outside", "inside", "last"])
+        yield pa.StructArray.from_arrays([*states, last], ["outside", "inside", "doubtful", "last"])
 
 
 def _states(flags: np.ndarray, previous: int) -> np.ndarray:

@@ -6,7 +6,10 @@ all files by one header. So the files are read as splittable lines.
 A task cannot know whether its split begins inside quotes. A first scan therefore reduces each split to one
 summary for both cases: how it ends, and how many records begin in it. Running totals over these few rows give
 every split its true start and its place in the file. With those, a line that is a whole record is cut, filtered
-and pruned where it is read. Only the records that span lines are shuffled, and no text is stored.
+and pruned where it is read, in one more scan.
+
+Only the records that span lines are stored and shuffled. The first scan sets their pieces aside as it meets them,
+for both cases. Just a record of very many lines across the start of a split makes it necessary to look again.
 """
 
 from __future__ import annotations
@@ -45,6 +48,9 @@ CSV_DIALECT = {
 # A summary has some 150 bytes, and so many splits of 128 MB hold 128 TB. More are joined by a shuffle.
 MAX_BROADCAST_SPLITS = 1_000_000
 
+# So many lines of a split are set aside in case it begins inside quotes. If more were needed, they are read again.
+MAX_DOUBTFUL_LINES = 1000
+
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -77,7 +83,8 @@ class CsvFiles:
         self._lines, self._dialect = _lines(spark, text, folder_values, dialect), dialect
 
         places = _places(tuple(self._titles.values()), tidy, dialect.delimiter)
-        summaries = _summaries(self._lines, self.in_folders).withColumn("_header", places)
+        self._aside = materialize(_set_aside(self._lines, self.in_folders))
+        summaries = _summaries(self._aside, self.in_folders).withColumn("_header", places)
         self._splits = materialize(_placed_splits(summaries))
         self._facts = self._gather_facts()
         if self._facts.cut_header:
@@ -143,6 +150,7 @@ class CsvFiles:
         return self._splits.selectExpr(
             "count(*) AS splits",
             "bool_or(_has_pieces) AS has_pieces",
+            f"bool_or(_inside AND _doubtful > {MAX_DOUBTFUL_LINES}) AS missed_pieces",
             "bool_or(_start > 0 AND _before <= int(_inside)) AS cut_header",
             f"array({', '.join(f'bool_or({test})' for test in present)}) AS in_any",
             f"array({', '.join(f'bool_and({test})' for test in present)}) AS in_all",
@@ -151,17 +159,21 @@ class CsvFiles:
     def _records(self, splits: DataFrame, shared: Sequence[str]) -> DataFrame:
         """Each record's ``_text``, its number ``_record`` in its ``_file``, and what that file's splits share."""
         splits, key = splits.select("_split", "_file", "_inside", "_before", *shared), ["_file", "_record", *shared]
-        lines = (
-            self._lines.drop(*self.in_folders)
-            .join(F.broadcast(splits) if self._facts.splits <= MAX_BROADCAST_SPLITS else splits, "_split")
-            .selectExpr("*", f"{_decoded('if(_inside, _states.inside, _states.outside)')} AS _state")
-            .selectExpr("*", "_before + _state.records AS _record")
-        )
-        whole = lines.where("_state.whole").select(*key, before_return(F.col("_text")).alias("_text"))
+
+        def placed(lines: DataFrame, role: str) -> DataFrame:
+            return (
+                lines.drop(*self.in_folders)
+                .join(F.broadcast(splits) if self._facts.splits <= MAX_BROADCAST_SPLITS else splits, "_split")
+                .selectExpr("*", f"{_decoded('if(_inside, _states.inside, _states.outside)')} AS _state")
+                .selectExpr("*", "_before + _state.records AS _record")
+                .where(f"_state.{role}")
+            )
+
+        whole = placed(self._lines, "whole").select(*key, before_return(F.col("_text")).alias("_text"))
         if not self._facts.has_pieces:
             return whole
-        joined = self._dialect.own_line_ends(_joined())
-        return whole.union(lines.where("_state.piece").groupBy(*key).agg(joined.alias("_text")))
+        pieces = placed(self._lines if self._facts.missed_pieces else self._aside, "piece")
+        return whole.union(pieces.groupBy(*key).agg(self._dialect.own_line_ends(_joined()).alias("_text")))
 
     def _with_offsets(self, within: Sequence[str]) -> DataFrame:
         """The splits with the ``_offset`` between a record's number in its file and its number ``within``."""
@@ -196,13 +208,23 @@ def _lines(spark: SparkSession, text: DataFrame, folder_values: list[str], diale
     )
 
 
-def _summaries(lines: DataFrame, in_folders: Sequence[str]) -> DataFrame:
+def _set_aside(lines: DataFrame, in_folders: Sequence[str]) -> DataFrame:
+    """The lines ``_in_header``, those that may be pieces of records, and without its text the last of each split."""
+    outside, inside = _decoded("_states.outside"), _decoded("_states.inside")
+    in_header = f"_start = 0 AND {outside}.records = 1 AND ({outside}.whole OR {outside}.piece)"
+    doubtful = f"_start > 0 AND {inside}.piece AND _states.doubtful <= {MAX_DOUBTFUL_LINES}"
+    wanted = f"{outside}.piece OR {doubtful} OR {in_header}"
+    place = "_path", "_start", "_split", "_line", "_part", *(f"`{name}`" for name in in_folders)
+    return lines.where(f"_states.last OR {wanted}").selectExpr(
+        *place, "_states", f"{in_header} AS _in_header", f"if({wanted}, _text, NULL) AS _text"
+    )
+
+
+def _summaries(aside: DataFrame, in_folders: Sequence[str]) -> DataFrame:
     """One row per split: the ``_states`` of its last line and, if it is a file's first, the header's ``_text``."""
-    in_header = "_start = 0 AND _state.records = 1 AND (_state.whole OR _state.piece)"
     return (
-        lines.selectExpr("*", f"{_decoded('_states.outside')} AS _state")
-        .where(f"_states.last OR {in_header}")
-        .withColumn("_text", F.expr(f"if({in_header}, _text, NULL)"))
+        aside.where("_states.last OR _in_header")
+        .withColumns({"_state": F.expr(_decoded("_states.outside")), "_text": F.expr("if(_in_header, _text, NULL)")})
         .repartition("_path")
         .groupBy("_path", "_start", "_split", *in_folders)
         .agg(
@@ -225,7 +247,7 @@ def _placed_splits(summaries: DataFrame) -> DataFrame:
         summaries.selectExpr("*", f"sum({opens}) {in_file} AS _flips", f"first(_header) {in_file} AS _places")
         .selectExpr("*", f"(_flips - max(if({opens} = {stays}, _flips - {opens}, 0)) {in_file}) % 2 = 1 AS _open")
         .selectExpr("*", f"lag(_open, 1, false) {in_file} AS _inside")
-        .selectExpr("*", f"sum({records}) {in_file} AS _after")
+        .selectExpr("*", f"sum({records}) {in_file} AS _after", "_states.doubtful AS _doubtful")
         .selectExpr("*", f"_after - {records} AS _before", "xxhash64(_path) AS _file")
         .drop("_states", "_text", "_header", "_flips", "_open")
     )

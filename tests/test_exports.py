@@ -1,6 +1,8 @@
 """Reading the CSV exports. All cells are made up."""
 
+import bz2
 import csv
+import gzip
 import io
 from random import Random
 
@@ -11,7 +13,7 @@ from pyspark.errors import PySparkException
 from roomsweep.functions.text import MISSING_MARKERS
 from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.skew import GROUP_LIMIT_SETTING
-from roomsweep.sources import exports
+from roomsweep.sources import csv_files, exports
 from roomsweep.sources.csv_files import normalize_headers
 from roomsweep.sources.sheets import conform_columns
 from tests.support import assert_same_rows, tuples, working_bytes
@@ -222,7 +224,7 @@ def test_a_header_is_found_behind_whole_splits_of_empty_lines(spark, tmp_path):
     assert tuples(exports.read_shifts(session, str(tmp_path)), "shift_seq", "person") == [(1, "Ana"), (2, "Bo")]
 
 
-def test_only_records_that_span_lines_are_shuffled_and_no_text_is_stored(spark, tmp_path):
+def test_only_records_that_span_lines_are_shuffled_or_stored(spark, tmp_path):
     session, random = spark.newSession(), Random(2)
     session.conf.set("spark.sql.files.maxPartitionBytes", "512k")
     titles = [random.randbytes(500).hex() + ("\nmore" if at % 200 == 0 else ", more") for at in range(4000)]
@@ -233,6 +235,30 @@ def test_only_records_that_span_lines_are_shuffled_and_no_text_is_stored(spark,
     assert written() < sum(map(len, titles)) / 50
 
 
+@pytest.mark.parametrize("lines_per_cell, scans", [(1, 1), (5, 1), (6, 1), (7, 2), (400, 2)])
+def test_rows_take_one_scan_unless_a_split_begins_deep_in_a_cell(spark, tmp_path, monkeypatch, lines_per_cell, scans):
+    people = ["\n".join([f"p{at}"] * lines_per_cell) for at in range(4000 // lines_per_cell)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    monkeypatch.setattr(csv_files, "MAX_DOUBTFUL_LINES", 5)
+    path = write_csv(tmp_path / "shifts.csv", [SHIFT_HEADER, *([person, "M", "1", "2"] for person in people)])
+    shifts = exports.read_shifts(session, path)
+    assert shifts._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == scans
+    assert tuples(shifts, "shift_seq", "person") == list(enumerate(people, 1))
+
+
+@pytest.mark.parametrize("suffix, codec", [("gz", gzip), ("bz2", bz2)])
+def test_compressed_and_plain_files_make_one_export(spark, tmp_path, suffix, codec):
+    session, random = spark.newSession(), Random(3)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30k")
+    people = ["\n".join(random.randbytes(20).hex() for _ in range(1 + at % 5)) for at in range(4000)]
+    write_csv(tmp_path / "a.csv", [SHIFT_HEADER, *([person, "M", "1", "2"] for person in people)])
+    write_csv(tmp_path / "export" / "b.csv", [SHIFT_HEADER, ["last", "M", "1", "2"]])
+    (tmp_path / "export" / f"a.csv.{suffix}").write_bytes(codec.compress((tmp_path / "a.csv").read_bytes(), 1))
+    shifts = exports.read_shifts(session, str(tmp_path / "export"))
+    assert tuples(shifts, "shift_seq", "person") == list(enumerate([*people, "last"], 1))
+
+
 def test_cleaning_neither_reads_unused_cells_nor_parses_cancelled_rows(spark, tmp_path):
     header = ["booking_id", *exports.BOOKINGS.headers.values()]
     lines = [header, [1, "Confirmed", *"1234567"], ["no number", "Cancelled", *"1234567"]]
