@@ -41,8 +41,8 @@ def align_tokens(docs: DataFrame, aligner: Aligner) -> DataFrame:
 
     ``groups`` writes the ids as ``a1,a2|b1;a3|b2,b3``. A text that is null or empty, or that either side does not
     spell exactly, has no tokens. Bytes that are no UTF-8 count as U+FFFD. Repeated rows are each aligned, a null id
-    is passed on, other columns are ignored, and no rows give no rows. A long text is tokenised in sections but aligned
-    in one piece, which for prose takes about 30 bytes of memory for each of its bytes.
+    is passed on, other columns are ignored, and no rows give no rows. A long text is cut between words into sections of
+    some megabytes, which changes no result. Beside the text and its result, only one section is being worked on.
     """
     shared = broadcast_value(docs.sparkSession, aligner)
 
@@ -117,10 +117,12 @@ def _spill_partition(
 
     slices, step = text_slices(batches, _SLICE_BYTES), counting.buffer_links
     for batch in (whole[at : at + step] for whole in slices for at in range(0, len(whole), step)):
-        alignment, numbers = aligner.align(batch["text"]), np.arange(rows, rows + len(batch), dtype=np.int32)
-        yield padded(len(batch), row=numbers, doc_id=batch["doc_id"], **aligner.columns(alignment))
-        buffer.append(link_keys(alignment, counting.radix_bits) + rows)
-        rows, held = rows + len(batch), held + len(buffer[-1])
+        sections, numbers = aligner.align(batch["text"]), np.arange(rows, rows + len(batch), dtype=np.int32)
+        yield padded(len(batch), row=numbers, doc_id=batch["doc_id"], **aligner.columns(sections))
+        while sections:
+            buffer.append(link_keys(sections.pop(), counting.radix_bits) + rows)
+            held += len(buffer[-1])
+        rows += len(batch)
         if max(rows, held) >= step:
             yield runs()
             node, rows, held = node + 1, 0, 0

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +15,7 @@ import pyarrow.compute as pc
 from roomsweep.llm.alignment.pieces import PieceCodec
 from roomsweep.llm.arrays import binary_column, flat_bytes, list_column, offsets_of
 from roomsweep.llm.bpe import ByteLevelCodec
+from roomsweep.llm.sections import Tokens, joined_tokens, sections_of
 
 ID_BITS = 20
 ALIGNMENT_SCHEMA = "a_ids array<int>, b_ids array<int>, groups string, n_groups bigint, n_links bigint"
@@ -27,42 +32,59 @@ class Aligner:
         if size > 1 << ID_BITS:
             raise ValueError(f"A vocabulary may have at most {1 << ID_BITS} ids")
         self._labels = pa.array([f"{number}{separator}" for number in range(size) for separator in _SEPARATORS])
+        self._seam = re.compile(b"(?=%b)%b" % (a.seam.pattern, b.seam.pattern))
 
     @classmethod
     def from_files(cls, a_path: str, b_path: str) -> Aligner:
         """From a ``tokenizer.json`` and a SentencePiece model. Special tokens in a text are ordinary text."""
         return cls(ByteLevelCodec.from_file(a_path, plain_specials=True), PieceCodec.from_file(b_path))
 
-    def align(self, texts: pa.Array) -> Alignment:
-        """A text that is null or empty, or that either side does not spell exactly, gets no tokens."""
-        texts = texts.cast(pa.binary()).fill_null(b"")
+    def align(self, texts: pa.Array) -> list[Alignment]:
+        """The alignment of each section of the texts. Both sides' tokens end at every cut, so no group spans one.
+
+        A text that is null or empty, or that either side does not spell exactly in all sections, gets no tokens.
+        """
+        texts, codecs = texts.cast(pa.binary()).fill_null(b""), (self.a, self.b)
         spaced = pc.if_else(pc.equal(texts, b""), b"", pc.binary_replace_slice(texts, 0, 0, b" "))
-        codecs = self.a, self.b
-        encoded = [codec.encode(spaced) for codec in codecs]
-        spelt = (pc.equal(codec.spelling.joined(*tokens), spaced) for codec, tokens in zip(codecs, encoded))
-        exact = pc.and_(*spelt).to_numpy(zero_copy_only=False)
-
-        text_offsets = offsets_of(pc.binary_length(spaced).to_numpy() * exact)
-        ends, sides = np.zeros((2, text_offsets[-1] + 1), bool), []
-        for codec, (ids, offsets), ends_here in zip(codecs, encoded, ends):
+        encoded, exact = deque(), np.ones(len(texts), bool)
+        for section in starmap(binary_column, sections_of(spaced, self._seam)):
+            encoded.append([codec.encode(section) for codec in codecs])
+            for codec, tokens in zip(codecs, encoded[-1]):
+                exact &= pc.equal(codec.spelling.joined(*tokens), section).to_numpy(zero_copy_only=False)
+        return [self._side_by_side(encoded.popleft(), exact) for _ in range(len(encoded))]
+
+    def columns(self, sections: Sequence[Alignment]) -> dict[str, pa.Array | np.ndarray]:
+        """The fields of ``ALIGNMENT_SCHEMA``, with a row per text."""
+        n_links = np.diff(sum(section.offsets for section in sections))
+        groups, offsets, links_left = bytearray(), 0, n_links
+        for section in sections:
+            links = np.diff(section.offsets)
+            links_left = links_left - links
+            data, starts = self._written_groups(section.a, section.b, (links > 0) & (links_left == 0))
+            groups += data.data
+            offsets += starts
+        return {
+            "a_ids": list_column(*joined_tokens((section.a.ids, section.a.offsets) for section in sections)),
+            "b_ids": list_column(*joined_tokens((section.b.ids, section.b.offsets) for section in sections)),
+            "groups": binary_column(np.frombuffer(groups, np.uint8), offsets).view(pa.string()),
+            "n_groups": sum(section.group_counts() for section in sections),
+            "n_links": n_links,
+        }
+
+    def _side_by_side(self, encoded: Sequence[Tokens], exact: np.ndarray) -> Alignment:
+        sides, places = [], []
+        for codec, (ids, offsets) in zip((self.a, self.b), encoded):
             sides.append((ids.compress(np.repeat(exact, np.diff(offsets))), offsets_of(np.diff(offsets) * exact)))
-            ends_here[np.cumsum(codec.spelling.lengths.take(sides[-1][0]))] = True
+            places.append(offsets_of(codec.spelling.lengths.take(sides[-1][0])))
+        text_offsets = places[0][sides[0][1]]
+        ends = np.zeros((2, text_offsets[-1] + 1), bool)
+        for ends_here, token_offsets in zip(ends, places):
+            ends_here[token_offsets[1:]] = True
         cuts = np.flatnonzero(ends[0] | ends[1])
         a, b = (Side(*side, ends_here.take(cuts)) for side, ends_here in zip(sides, ends))
         return Alignment(a, b, np.searchsorted(cuts, text_offsets, "right"))
 
-    def columns(self, alignment: Alignment) -> dict[str, pa.Array | np.ndarray]:
-        """The fields of ``ALIGNMENT_SCHEMA``, with a row per text."""
-        a, b = alignment.a, alignment.b
-        return {
-            "a_ids": list_column(a.ids, a.offsets),
-            "b_ids": list_column(b.ids, b.offsets),
-            "groups": self._written_groups(a, b),
-            "n_groups": np.diff(np.searchsorted(np.flatnonzero(a.ends & b.ends), alignment.offsets)),
-            "n_links": np.diff(alignment.offsets),
-        }
-
-    def _written_groups(self, a: Side, b: Side) -> pa.Array:
+    def _written_groups(self, a: Side, b: Side, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weave the two sides together group by group, each id with what follows it."""
         closing = b.ends.compress(a.ends), a.ends.compress(b.ends)
         sizes = np.column_stack([np.diff(np.flatnonzero(closes), prepend=-1) for closes in closing]).ravel()
@@ -70,9 +92,9 @@ class Aligner:
         labels = np.empty(offsets[-1], np.int32)
         labels[np.flatnonzero(~from_b)] = a.ids * len(_SEPARATORS) + closing[0]
         labels[np.flatnonzero(from_b)] = b.ids * len(_SEPARATORS) + closing[1] * np.int32(2)
-        labels[np.unique(offsets)[1:] - 1] += 1
+        labels[offsets[1:][text_ends] - 1] += 1
         data, starts = flat_bytes(self._labels.take(labels))
-        return binary_column(data, starts[offsets]).view(pa.string())
+        return data, starts[offsets]
 
 
 @dataclass(frozen=True)
@@ -95,3 +117,7 @@ class Alignment:
     a: Side
     b: Side
     offsets: np.ndarray
+
+    def group_counts(self) -> np.ndarray:
+        """For each text, how many of its links end a token of both sides."""
+        return np.diff(np.searchsorted(np.flatnonzero(self.a.ends & self.b.ends), self.offsets))

@@ -18,14 +18,15 @@ from roomsweep.llm.spelling import Spelling
 # How pieces write a space.
 _SPACE = "▁"
 
-_WORD_END, _NOWHERE = re.compile(rb"(?s)[^ ](?= .)"), re.compile(rb"(?!)")
+_WORD_END, _NOWHERE = re.compile(rb"[^ ](?= (?s:.))"), re.compile(rb"(?!)")
 
 
 class PieceCodec:
     """The serialised ``model``, which must put a space before each text.
 
     If no piece has a space after another character, words are encoded alike wherever they stand, and only the
-    distinct words of a slice go through the model. Otherwise whole texts do.
+    distinct words of a slice go through the model. Otherwise whole texts do. A text can be cut wherever a match of
+    ``seam`` ends, without changing a token.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -36,6 +37,7 @@ class PieceCodec:
             for piece, is_byte in zip(self._processor.id_to_piece(ids), self._processor.is_byte(ids))
         ]
         self.spelling, self.by_word = Spelling(tokens), not any(b" " in token.lstrip(b" ") for token in tokens)
+        self.seam = _WORD_END if self.by_word else _NOWHERE
         if not tokens[self._processor.encode("a")[0]].startswith(b" "):
             raise ValueError("The SentencePiece model must put a space before each text")
 
@@ -49,7 +51,7 @@ class PieceCodec:
 
     def encode(self, spaced: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are given with their space before them, and the offsets of each text's."""
-        return encode_in_sections(self._encode_section, spaced, _WORD_END if self.by_word else _NOWHERE)
+        return encode_in_sections(self._encode_section, spaced, self.seam)
 
     def _encode_section(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, spaces = np.zeros(len(data) + 1, bool), data == ord(" ")

@@ -63,7 +63,7 @@ class Blocks:
 
 
 def link_keys(alignment: Alignment, radix_bits: int) -> np.ndarray:
-    """The links of a slice as numbers, with the rows counted from 0. The lowest bits of an A id are its partition."""
+    """The links of a section as numbers, with rows counted from 0. The lowest bits of an A id are its partition."""
     a = alignment.a.linked_ids()
     rotated = (a & (1 << radix_bits) - 1) << ID_BITS - radix_bits | a >> radix_bits
     return (rotated.astype(np.int64) << ID_BITS | alignment.b.linked_ids()) << ROW_BITS | owners_of(alignment.offsets)

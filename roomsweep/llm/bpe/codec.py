@@ -30,6 +30,8 @@ _WORD_END = rb"[!-~\xb0-\xbf](?=[ \t\r\n])"
 class ByteLevelCodec:
     """The model of a tokenizer ``definition``. With ``plain_specials``, special tokens in a text are ordinary text.
 
+    A text can be cut wherever a match of ``seam`` ends, without changing a token.
+
     Raises:
         ValueError: if the tokenizer does more than split words and merge their bytes.
     """
@@ -51,7 +53,7 @@ class ByteLevelCodec:
         self._trie, self._splitter = TokenTrie(self._reachable(tokens)), WordSplitter()
         self._added = {spelt[token["id"]]: token["id"] for token in added if not (plain_specials and token["special"])}
         rests = (token[end.end() :] for token in self._added for end in re.finditer(_WORD_END, token))
-        self._seam = re.compile(_WORD_END + b"".join(b"(?!%b)" % re.escape(rest) for rest in rests))
+        self.seam = re.compile(_WORD_END + b"".join(b"(?!%b)" % re.escape(rest) for rest in rests))
 
     @classmethod
     def from_file(cls, path: str, plain_specials: bool = False) -> ByteLevelCodec:
@@ -73,7 +75,7 @@ class ByteLevelCodec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, which must be valid UTF-8, and the offsets of each text's. Null is empty."""
-        return encode_in_sections(self._encode_section, texts, self._seam)
+        return encode_in_sections(self._encode_section, texts, self.seam)
 
     def _encode_section(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         begins, ends, added_ids = self._find_added(data, offsets)

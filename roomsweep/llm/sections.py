@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +17,25 @@ Tokens = tuple[np.ndarray, np.ndarray]
 
 
 def encode_in_sections(encode: Callable[[np.ndarray, np.ndarray], Tokens], texts: pa.Array, seam: re.Pattern) -> Tokens:
-    """The ids, and the offsets of each text's, that ``encode`` gives for the bytes and offsets of the ``texts``.
+    """The ids, and the offsets of each text's, that ``encode`` gives for the ``sections_of`` the ``texts``."""
+    return joined_tokens(starmap(encode, sections_of(texts, seam)))
+
+
+def joined_tokens(sections: Iterable[Tokens]) -> Tokens:
+    """The tokens of whole texts, from those of their sections."""
+    ids, counts = zip(*sections)
+    return np.concatenate(ids), sum(counts)
+
+
+def sections_of(texts: pa.Array, seam: re.Pattern) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Consecutive stretches of the texts' bytes, each with the offsets of all texts. Those outside it are empty.
 
     A text is cut only where a match of ``seam`` ends, so the pattern must name places at which a cut changes
     no token. A stretch without any stays in one piece.
     """
     data, offsets = flat_bytes(texts)
-    bounds = pairwise([0, *_cuts(data, offsets, seam), len(data)])
-    ids, counts = zip(*(encode(data[start:end], offsets.clip(start, end) - start) for start, end in bounds))
-    return np.concatenate(ids), sum(counts)
+    for start, end in pairwise([0, *_cuts(data, offsets, seam), len(data)]):
+        yield data[start:end], offsets.clip(start, end) - start
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray, seam: re.Pattern) -> Iterator[int]:

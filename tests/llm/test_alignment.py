@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from roomsweep.llm import sections
 from roomsweep.llm.alignment import Aligner, SpillCounting, align_tokens, link_statistics, pair_counts
 from roomsweep.llm.alignment.aligner import ID_BITS
-from roomsweep.llm.alignment.runs import COUNT, Blocks, merged_counts
+from roomsweep.llm.alignment.runs import COUNT, Blocks, link_keys, merged_counts
 from roomsweep.llm.jobs import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_file
 from roomsweep.llm.parcels import records_of
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, in_any_order, prose, with_extras
@@ -96,6 +97,33 @@ def test_sections_of_any_size_change_no_alignment(aligner, monkeypatch, section_
     assert [tuple(row.values()) for row in got.to_pylist()] == [row[1:6] for row in plain_statistics(rows)]
 
 
+def test_a_misspelling_in_any_section_takes_the_tokens_of_its_own_text_only(aligner, monkeypatch):
+    monkeypatch.setattr(sections, "SECTION_BYTES", 40)
+    text = prose(random.Random(43), 60)
+    rows = list(enumerate([text, f"▁ {text}", f"{text} ▁ {text}", text, f"{text} ▁", None, text]))
+    got = pa.table(aligner.columns(aligner.align(pa.array([text for _, text in rows]))))
+    assert [count > 0 for count in got["n_links"].to_pylist()] == [True, False, False, True, False, False, True]
+    assert [tuple(row.values()) for row in got.to_pylist()] == [row[1:6] for row in plain_statistics(rows)]
+
+
+def test_sections_change_no_link(aligner, monkeypatch):
+    texts = pa.array([text for _, text in odd_rows(random.Random(44))])
+    (whole,) = aligner.align(texts)
+    monkeypatch.setattr(sections, "SECTION_BYTES", 100)
+    keys = [link_keys(section, 6) for section in aligner.align(texts)]
+    assert len(keys) > 100 and np.array_equal(np.concatenate(keys), link_keys(whole, 6))
+
+
+def test_a_long_text_needs_little_memory_beside_its_result(aligner, monkeypatch):
+    monkeypatch.setattr(sections, "SECTION_BYTES", 50_000)
+    texts = pa.array([" ".join([prose(random.Random(45), 2000)] * 150)])
+    tracemalloc.start()
+    result = pa.table(aligner.columns(aligner.align(texts)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * result.nbytes
+
+
 def test_a_text_with_more_links_than_the_buffer(spark, aligner):
     rng = random.Random(34)
     rows = [(1, prose(rng, 180_000)), (2, "x" * 5000), (3, prose(rng, 50))]
