@@ -11,11 +11,13 @@ from roomsweep.plans.publishing import Publication
 from roomsweep.plans.standard import one_week_plan, two_week_rota
 from roomsweep.session import build_session
 from roomsweep.sources.dialects import Dialect
+from roomsweep.sources.watch import FilesChanged
 
 __all__ = [
     "ConflictMode",
     "Dataset",
     "Dialect",
+    "FilesChanged",
     "PlanConfig",
     "PlanInputs",
     "Publication",

@@ -20,18 +20,20 @@ from roomsweep.session import side_by_side
 from roomsweep.sources import exports, sheets
 from roomsweep.sources.dialects import USUAL_DIALECT, Dialect
 from roomsweep.sources.tables import read_table
+from roomsweep.sources.watch import FileWatch
 from roomsweep.workspace import materialize
 
 
 @dataclass(frozen=True)
 class PlanInputs:
-    """The three raw exports, the date of shift times that name none, and how the cells are spelt."""
+    """The three raw exports, the date of shift times that name none, their spelling, and a watch on their files."""
 
     bookings: DataFrame
     shifts: DataFrame
     rooms: DataFrame
     run_date: date | None = None
     spelling: cleaning.Spelling = cleaning.USUAL_SPELLING
+    watch: FileWatch | None = None
 
     @classmethod
     def from_csv(
@@ -43,9 +45,19 @@ class PlanInputs:
         run_date: date | None = None,
         dialect: Dialect = USUAL_DIALECT,
     ) -> PlanInputs:
-        """The exports at these paths."""
+        """The exports at these paths. A job on them writes no sheet if their files change before it has read them."""
+        watch = FileWatch(spark, [bookings, shifts, rooms])
         readers = (exports.read_bookings, bookings), (exports.read_shifts, shifts), (exports.read_rooms, rooms)
-        return cls(*side_by_side(spark, (partial(read, spark, path, dialect) for read, path in readers)), run_date)
+        tables = side_by_side(spark, (partial(read, spark, path, dialect) for read, path in readers))
+        return cls(*tables, run_date, watch=watch)
+
+    @classmethod
+    def from_sheets(
+        cls, bookings: DataFrame, shifts: DataFrame, rooms: DataFrame, run_date: date | None = None
+    ) -> PlanInputs:
+        """The exports under their own headers, loaded by any other reader; see ``exports.bind_sheet``."""
+        layouts = exports.BOOKINGS, exports.SHIFTS, exports.ROOMS
+        return cls(*map(exports.bind_sheet, (bookings, shifts, rooms), layouts), run_date)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, run_date: date | None = None) -> PlanInputs:
@@ -58,6 +70,11 @@ class PlanInputs:
         """The same exports, read with other weekday codes or date formats."""
         return replace(self, spelling=spelling)
 
+    def confirm_unchanged(self) -> None:
+        """Raise ``FilesChanged`` if watched files are no longer those that were opened."""
+        if self.watch:
+            self.watch.confirm_unchanged()
+
     def cleaned(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Shifts, rooms and bookings, as the planning functions take them."""
         return (
@@ -114,7 +131,9 @@ class _Draft:
             # No sheet of a site has more lines than the site has listings, so one count serves all steps.
             lambda: large_sites(rooms),
         )
-        return cls(rooms, *side_by_side(spark, steps))
+        draft = cls(rooms, *side_by_side(spark, steps))
+        inputs.confirm_unchanged()
+        return draft
 
     def write(
         self,

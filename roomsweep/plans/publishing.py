@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict
 from functools import reduce
 
@@ -48,10 +48,9 @@ class Publication:
     def steps(self, inputs: PlanInputs, config: PlanConfig = DEFAULT_CONFIG) -> Iterator[str]:
         """Like ``publish``, but one output at a time, for callers that report progress."""
         self._hold_to_constants({**asdict(config), "run_date": inputs.run_date})
-        shifts, rooms, bookings = inputs.cleaned()
-        sites = self._kept("sites", lambda: sites_of(inputs.bookings, inputs.shifts, inputs.rooms))
-        listings = self._kept("rooms", lambda: rooms)
-        picks = self._kept("picks", lambda: both_plans(shifts, listings, bookings, config))
+        if not self._finished.has("picks"):
+            self._plan(inputs, config)
+        sites, listings, picks = map(self._work, ("sites", "rooms", "picks"))
         week, rota = (picks.where(F.col("plan_name") == plan) for plan in (ONE_WEEK, TWO_WEEK))
 
         for name, write, rows in (
@@ -97,10 +96,16 @@ class Publication:
         elif begun != [wanted]:
             raise ValueError(f"The run in {self.output_dir} was begun with other {begun[0]}")
 
-    def _kept(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._finished.names():
-            compute().write.mode("overwrite").parquet(self._path(f"_work/{name}"))
-            self._finished.add(name)
+    def _plan(self, inputs: PlanInputs, config: PlanConfig) -> None:
+        """All that is taken from the inputs gets one marker, so that it comes from one version of them."""
+        shifts, rooms, bookings = inputs.cleaned()
+        self._kept("sites", sites_of(inputs.bookings, inputs.shifts, inputs.rooms))
+        self._kept("picks", both_plans(shifts, self._kept("rooms", rooms), bookings, config))
+        inputs.confirm_unchanged()
+        self._finished.add("picks")
+
+    def _kept(self, name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(self._path(f"_work/{name}"))
         return self._work(name)
 
     def _work(self, name: str) -> DataFrame:

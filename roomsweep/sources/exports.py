@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from roomsweep.functions.text import null_if_missing
 from roomsweep.operators.skew import group_limit, lookup_join
 from roomsweep.session import side_by_side
-from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles
+from roomsweep.sources.csv_files import CSV_DIALECT, CsvFiles, normalize_headers
 from roomsweep.sources.dialects import USUAL_DIALECT, Dialect
 from roomsweep.workspace import materialize
 
@@ -54,6 +54,11 @@ class Layout:
         """Header by column name, for all text columns."""
         return {**self.required, **self.optional}
 
+    @property
+    def titles(self) -> dict[str, str]:
+        """Header by column name, for the id, the site and all text columns."""
+        return {self.id_column: self.id_column, "site_id": "site_id", **self.headers}
+
 
 # The headers under which the booking system and the spreadsheets export their columns.
 BOOKINGS = Layout(
@@ -157,6 +162,30 @@ def read_exports(spark: SparkSession, paths: Mapping[str, str], dialect: Dialect
     return side_by_side(spark, steps)
 
 
+def bind_sheet(cells: DataFrame, layout: Layout) -> DataFrame:
+    """The raw table of an export that another reader has loaded, as from JSON, ORC, a database or pandas.
+
+    Headers are matched as in CSV files, the first of equal ones counts, and cells of any type become text. The rows
+    of a DataFrame have no order, so the id column is required.
+
+    Raises:
+        ValueError: if the id or a required column is lacking.
+    """
+    header = (normalize_headers(cells) if layout.tidy_headers else cells).columns
+    refused = [repr(title) for title in (layout.id_column, *layout.required.values()) if title not in header]
+    if refused:
+        raise ValueError(f"The export of {layout.table} lacks the column {', '.join(refused)}")
+
+    # Columns are taken by their places, since Spark would not tell ``day`` from ``Day``.
+    def text(name: str, title: str) -> Column:
+        absent = F.lit(DEFAULT_SITE if name == "site_id" else layout.absent).cast("string")
+        return null_if_missing(F.col(f"_{header.index(title)}").cast("string")) if title in header else absent
+
+    placed = cells.toDF(*(f"_{at}" for at in range(len(header))))
+    bound = placed.select(*(text(name, title).alias(name) for name, title in layout.titles.items()))
+    return bound.withColumns({name: _identifier(name) for name in (layout.id_column, "site_id")})
+
+
 def write_export(raw: DataFrame, layout: Layout, path: str) -> None:
     """Write a raw table, with its ids, as an export that ``read_export`` loads again."""
     text = [F.col(name).alias(title) for name, title in layout.headers.items()]
@@ -188,8 +217,7 @@ def damage_report(spark: SparkSession, paths: Mapping[str, str], dialect: Dialec
 
 
 def _opened(spark: SparkSession, layout: Layout, path: str, dialect: Dialect) -> CsvFiles:
-    titles = {layout.id_column: layout.id_column, "site_id": "site_id", **layout.headers}
-    files = CsvFiles(spark, path, titles, layout.tidy_headers, dialect)
+    files = CsvFiles(spark, path, layout.titles, layout.tidy_headers, dialect)
     refused = [repr(title) for name, title in layout.required.items() if name in files.lacking]
     if refused:
         raise ValueError(f"The export {path} lacks the column {', '.join(refused)}")

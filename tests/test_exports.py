@@ -277,6 +277,25 @@ def test_load_report_counts_cells_and_code_points(spark, tmp_path):
     ]
 
 
+def test_a_loaded_sheet_is_bound_like_a_file(spark, tmp_path):
+    sheets = {
+        "worker_shifts": [["Day", "shift_seq", *SHIFT_HEADER, "a.b", "day"], ["x", 4, "NA", "M", "", " 2", "x", "x"]],
+        "room_listings": [
+            ["ROOM_SEQ", " Site_ID", " PRIORITY", "Zone ", "zone", "Complete 25Live Room Name"],
+            [1, 7, 2.9, "N/A", "x", " A 1"],
+        ],
+    }
+    for table, (header, row) in sheets.items():
+        from_file = exports.read_export(spark, exports.LAYOUTS[table], write_csv(tmp_path / table, [header, row]))
+        bound = exports.bind_sheet(spark.createDataFrame([row]).toDF(*header), exports.LAYOUTS[table])
+        assert bound.dtypes == from_file.dtypes and tuples(bound) == tuples(from_file)
+
+
+def test_a_loaded_sheet_must_bring_its_line_order(spark):
+    with pytest.raises(ValueError, match="lacks the column 'shift_seq', 'end'"):
+        exports.bind_sheet(spark.createDataFrame([("Ana", "M", "1")], SHIFT_HEADER[:3]), exports.SHIFTS)
+
+
 def test_normalize_headers(spark):
     assert normalize_headers(spark.range(1).toDF(" Room Name\t")).columns == ["room name"]
 

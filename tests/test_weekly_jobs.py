@@ -5,10 +5,12 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from roomsweep import ConflictMode, PlanConfig, PlanInputs, Publication, Spelling, one_week_plan, run_one_week
 from roomsweep.cli import main
+from roomsweep.sources.watch import FilesChanged
 from tests.support import sheet, tuples
 
 EXPORTS = {
@@ -157,3 +159,33 @@ def test_a_stopped_run_redoes_only_what_is_unfinished(spark, paths, tmp_path):
     assert_sheets(output, *SHEETS)
     rows = {name: content.count("\n") - 1 for name, content in SHEETS.items()}
     assert tuples(run.summary()) == sorted((0, name, count, count) for name, count in rows.items())
+
+
+def test_no_sheet_is_written_from_a_timetable_that_changed_under_the_job(spark, paths, tmp_path):
+    inputs = PlanInputs.from_csv(spark, **paths)
+    Path(paths["bookings"]).write_text(EXPORTS["bookings"].replace("SCI 102", '"SCI\n102"'))
+    with pytest.raises(FilesChanged):
+        run_one_week(inputs, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_run_that_stopped_before_its_picks_keeps_nothing_of_the_old_exports(spark, paths, tmp_path):
+    Path(paths["rooms"]).write_text(EXPORTS["rooms"].replace("LIB", "OLD"))
+    inputs, run = PlanInputs.from_csv(spark, **paths), Publication(spark, str(tmp_path / "out"))
+    Path(paths["shifts"]).write_text(EXPORTS["shifts"] + "\n")
+    with pytest.raises(FilesChanged):
+        run.publish(inputs)
+
+    Path(paths["rooms"]).write_text(EXPORTS["rooms"])
+    assert run.publish(PlanInputs.from_csv(spark, **paths)) == list(SHEETS)
+    assert_sheets(tmp_path / "out", *SHEETS)
+
+
+def test_exports_in_other_formats_give_the_same_sheets(spark, paths, tmp_path):
+    sheets = []
+    for path, key, form in zip(paths.values(), ("booking_id", "shift_seq", "room_seq"), ("json", "orc", "parquet")):
+        cells = pd.read_csv(path, keep_default_na=False).reset_index(names=key)
+        spark.createDataFrame(cells).write.save(str(tmp_path / form), form)
+        sheets.append(spark.read.load(str(tmp_path / form), form))
+    run_one_week(PlanInputs.from_sheets(*sheets), str(tmp_path / "out"))
+    assert_sheets(tmp_path / "out", "one_week_plan", "unchecked_rooms")
