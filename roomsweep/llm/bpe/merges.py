@@ -14,8 +14,10 @@ from roomsweep.llm.bpe.tables import KeyTable
 NO_TOKEN = -1
 
 _NEVER = np.iinfo(np.int32).max
-# Words merge in step, one rank at a time, which costs the square of their length. Longer ones use a heap.
-_LONGEST_IN_STEP = 256
+# Words merge in step, one rank at a time, which can cost the square of their length. So longer ones are cut.
+_STRETCH = 32
+# What cannot be cut and is unfinished after so many steps goes on with a heap.
+_MOST_STEPS = 128
 
 
 class MergeTable:
@@ -56,15 +58,39 @@ class MergeTable:
         return verdicts
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For words of these ``lengths``, the token that starts at each of their ``symbols``, or ``NO_TOKEN``."""
-        tokens, starts = np.full(len(symbols), NO_TOKEN, np.int32), offsets_of(lengths)[:-1]
-        short = lengths <= _LONGEST_IN_STEP
-        for start, end in zip(starts[~short], (starts + lengths)[~short]):
-            tokens[start:end] = self._merge_long(symbols[start:end].tolist())
-
-        places, lengths = ranges(starts[short], lengths[short]), lengths[short]
-        symbols = symbols.take(places)
-        while len(symbols):
+        """For words of these ``lengths``, the token that starts at each of their ``symbols``, or ``NO_TOKEN``.
+
+        A long word is merged in short stretches. Where the two tokens at a cut are not ``compatible``, those
+        around it are merged again together, twice as many each time, until all neighbours are.
+        """
+        offsets, counts = offsets_of(lengths), -(-lengths // _STRETCH)
+        bounds = np.repeat(offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * _STRETCH
+        tokens = self._merge_in_step(symbols.copy(), np.diff(bounds, append=len(symbols)))
+        between_words, reach = np.zeros(len(symbols) + 1, bool), 2
+        between_words[offsets] = True
+        while len(cuts := bounds[~between_words[bounds]]):
+            redone = self._around_false_cuts(tokens, cuts, reach)
+            bounds = np.flatnonzero(np.diff(redone, prepend=False) | redone & between_words)
+            tokens[redone[:-1]] = self._merge_in_step(symbols[redone[:-1]], np.diff(bounds)[redone[bounds[:-1]]])
+            reach *= 2
+        return tokens
+
+    def _around_false_cuts(self, tokens: np.ndarray, cuts: np.ndarray, reach: int) -> np.ndarray:
+        """Whether each symbol lies within ``reach`` tokens of a cut between incompatible ones. The end does not."""
+        starts = np.append(np.flatnonzero(tokens != NO_TOKEN), len(tokens))
+        behind = np.searchsorted(starts, cuts)
+        behind = behind[~self.compatible(tokens[starts[behind - 1]], tokens[cuts])]
+        depth = np.zeros(len(tokens) + 1, np.int32)
+        np.add.at(depth, starts.take(behind - reach, mode="clip"), 1)
+        np.add.at(depth, starts.take(behind + reach, mode="clip"), -1)
+        return np.cumsum(depth, out=depth) > 0
+
+    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Like ``merge``, without any cut. The ``symbols`` are overwritten."""
+        tokens, places = np.full(len(symbols), NO_TOKEN, np.int32), np.arange(len(symbols))
+        for _ in range(_MOST_STEPS):
+            if not len(symbols):
+                break
             offsets = offsets_of(lengths)
             ranks = self._rank_of(symbols, np.roll(symbols, -1))
             ranks[offsets[1:] - 1] = _NEVER
@@ -78,9 +104,11 @@ class MergeTable:
             lengths = np.add.reduceat(kept, offsets[:-1], dtype=np.int64).compress(lowest < _NEVER)
             kept = np.flatnonzero(kept)
             symbols, places = symbols.take(kept), places.take(kept)
+        for start, end in pairwise(offsets_of(lengths)):
+            tokens[places[start:end]] = self._merge_by_heap(symbols[start:end].tolist())
         return tokens
 
-    def _merge_long(self, symbols: list[int]) -> list[int]:
+    def _merge_by_heap(self, symbols: list[int]) -> list[int]:
         if not self._rank_dict:
             self._rank_dict = {pair: rank for rank, pair in enumerate(zip(self._lefts.tolist(), self._rights.tolist()))}
         rank_of, symbols = self._rank_dict.get, [*symbols, NO_TOKEN]

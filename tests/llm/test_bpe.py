@@ -129,6 +129,25 @@ def test_pairs_are_compatible_exactly_if_merging_gives_them_back(seed):
     assert encoded(codec, [*words, "".join(words)]) == expected(library, [*words, "".join(words)])
 
 
+@pytest.mark.parametrize("stretch, steps", [(1, 128), (3, 0), (7, 2)])
+def test_cutting_long_words_anywhere_changes_no_token(monkeypatch, stretch, steps):
+    monkeypatch.setattr("roomsweep.llm.bpe.merges._STRETCH", stretch)
+    monkeypatch.setattr("roomsweep.llm.bpe.merges._MOST_STEPS", steps)
+    for rng in map(random.Random, range(12)):
+        library = tokenizer_with(random_merges(rng))
+        runs = [rng.choice(["a", "b", "ab", "aab"]) * rng.choice([1, 1, 2, 40]) for _ in range(50)]
+        words = ["".join(rng.choices(runs, k=rng.randrange(1, 20))) for _ in range(60)]
+        assert encoded(ByteLevelCodec(json.loads(library.to_str())), words) == expected(library, words)
+
+
+def test_long_sequences_and_long_runs_are_merged_without_the_heap(codec, library, monkeypatch):
+    rng = random.Random(46)
+    texts = ["".join(rng.choices(signs, k=100_000)) for signs in ("ACGT", "0123456789", "etaoinshr")]
+    texts += [" " + "a" * 100_000, " " + "-" * 100_000, "ab" * 50_000 + "c"]
+    monkeypatch.delattr(MergeTable, "_merge_by_heap")
+    assert encoded(codec, texts) == expected(library, texts)
+
+
 def test_only_distinct_words_that_fail_are_merged(monkeypatch):
     library, merge, merged = tokenizer_with([("b", "c"), ("a", "b")]), MergeTable.merge, []
     codec = ByteLevelCodec(json.loads(library.to_str()))
