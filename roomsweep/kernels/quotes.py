@@ -7,7 +7,7 @@ the split. It sees a few flags per line, never the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +26,16 @@ def follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
     """From each line's split and flags, its state if the split begins ``outside`` quotes, and if ``inside``.
 
     ``doubtful`` counts the split's lines so far that are pieces only in the second case. ``last`` marks the last
-    line of a split in each batch.
+    line of a split, which is known once the next batch has been seen.
     """
-    current, carried = None, _AT_START
-    for batch in batches:
-        splits, flags = (column.to_numpy() for column in batch)
-        last = np.append(splits[1:] != splits[:-1], True)
+    carried, columns = _AT_START, ([column.to_numpy() for column in batch] for batch in batches)
+    for (splits, flags), following in pairwise(chain(columns, [None])):
+        last = np.append(splits[1:] != splits[:-1], following is None or following[0][0] != splits[-1])
         states = np.empty((3, len(splits)), np.int64)
-        for start, end in pairwise([0, *np.flatnonzero(last) + 1]):
-            if splits[start] != current:
-                current, carried = splits[start], _AT_START
+        for start, end in pairwise([0, *np.flatnonzero(last[:-1]) + 1, len(splits)]):
             outside, inside = (_states(flags[start:end], previous) for previous in carried[:2])
             states[:, start:end] = outside, inside, carried[2] + np.cumsum(inside & ~outside & PIECE > 0)
-            carried = states[:, end - 1]
+            carried = _AT_START if last[end - 1] else states[:, end - 1]
         yield pa.StructArray.from_arrays([*states, last], ["outside", "inside", "doubtful", "last"])
 
 

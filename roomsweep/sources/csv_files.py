@@ -49,7 +49,7 @@ CSV_DIALECT = {
 MAX_BROADCAST_SPLITS = 1_000_000
 
 # So many lines of a split are set aside in case it begins inside quotes. If more were needed, they are read again.
-MAX_DOUBTFUL_LINES = 1000
+MAX_DOUBTFUL_LINES = 100
 
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 

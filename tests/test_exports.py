@@ -6,11 +6,13 @@ import gzip
 import io
 from random import Random
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from roomsweep.functions.text import MISSING_MARKERS
+from roomsweep.kernels import quotes
 from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.skew import GROUP_LIMIT_SETTING
 from roomsweep.sources import csv_files, exports
@@ -247,6 +249,16 @@ def test_rows_take_one_scan_unless_a_split_begins_deep_in_a_cell(spark, tmp_path
     assert tuples(shifts, "shift_seq", "person") == list(enumerate(people, 1))
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 20])
+def test_batches_change_no_state_and_each_split_has_one_last_line(batch_size):
+    splits = pa.array([5] * 40 + [3] + [9] * 59)
+    flags = pa.array(Random(4).choices([0, quotes.OPENS, quotes.STAYS, quotes.OPENS | quotes.STAYS], k=100), pa.int8())
+    batches = ((splits[at : at + batch_size], flags[at : at + batch_size]) for at in range(0, 100, batch_size))
+    states = pa.concat_arrays(quotes.follow_quotes(batches))
+    assert [states] == list(quotes.follow_quotes([(splits, flags)]))
+    assert [at for at, state in enumerate(states.to_pylist()) if state["last"]] == [39, 40, 99]
+
+
 @pytest.mark.parametrize("suffix, codec", [("gz", gzip), ("bz2", bz2)])
 def test_compressed_and_plain_files_make_one_export(spark, tmp_path, suffix, codec):
     session, random = spark.newSession(), Random(3)
