@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsweep.config import RUN_DATE
 from roomsweep.operators import cleaning
-from roomsweep.operators.skew import use_all_cores
+from roomsweep.operators.skew import partitions_for, use_all_cores
 from roomsweep.sources.tables import read_table
 
 RUN_DATE_SETTING = "spark.roomsweep.runDate"
@@ -37,6 +37,11 @@ class Dataset:
         """Confirmed bookings, one row per booked room."""
         return cleaning.clean_bookings(use_all_cores(self.raw("class_bookings")))
 
+    @cached_property
+    def booking_partitions(self) -> int:
+        """The partitions for steps that sort or group the whole timetable."""
+        return partitions_for(self.raw("class_bookings"))
+
     @cached_property
     def shifts(self) -> DataFrame:
         """Readable shifts."""

@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsweep.functions.times import HOUR_SECONDS
+from roomsweep.operators.skew import group_per_source, partitions_for
 
 ROOM_DATE = ["site_id", "room", "start_date"]
 
 
-def merge_blocks(bookings: DataFrame) -> DataFrame:
+def merge_blocks(bookings: DataFrame, partitions: int | None = None, together: Sequence[str] = ROOM_DATE) -> DataFrame:
     """Join a room's bookings that overlap or touch into blocks, and count the ``bookings`` in each.
 
-    Bookings start on the minute and end on the same date. Reducing them by their start first leaves
-    at most 1,440 rows per room and date for the window, however crowded a room is.
+    Bookings start on the minute and end later on the same date. Reducing them by their start first leaves the
+    window at most 1,440 rows per room, date and input partition, however crowded a room is.
+
+    The work is done in ``partitions`` tasks; without that number, the bookings are counted for it. The blocks
+    come partitioned by ``together``, some of ``ROOM_DATE``, so that a join on those columns need not move them.
     """
-    in_order = Window.partitionBy(*ROOM_DATE).orderBy("start_second")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    after_gap = F.col("start_second") > F.max("end_second").over(earlier)
+    partitions = partitions or partitions_for(bookings)
+    in_order = Window.partitionBy(*ROOM_DATE).orderBy("start_second", "_source")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        "first_start": F.min("start_second").over(so_far),
+        "next_start": F.lead("start_second").over(in_order),
+        "reached": F.max("end_second").over(so_far),
+        "total": F.sum("bookings").over(so_far),
+    }
+    # The last row of a block stands for it, and learns its start from the last row of the block before.
     return (
-        bookings.groupBy(*ROOM_DATE, "start_second")
+        group_per_source(bookings, [*ROOM_DATE, "start_second"], partitions)
         .agg(F.max("end_second").alias("end_second"), F.count("*").alias("bookings"))
-        .withColumn("after_gap", after_gap)
-        .withColumn("block_no", F.count_if("after_gap").over(in_order))
-        .groupBy(*ROOM_DATE, "block_no")
-        .agg(
-            F.min("start_second").alias("start_second"),
-            F.max("end_second").alias("end_second"),
-            F.sum("bookings").alias("bookings"),
+        .repartition(partitions, *together)
+        .withColumns(running)
+        .where(F.isnull("next_start") | (F.col("next_start") > F.col("reached")))
+        .select(
+            *ROOM_DATE,
+            F.coalesce(F.lag("next_start").over(in_order), "first_start").alias("start_second"),
+            F.col("reached").alias("end_second"),
+            (F.col("total") - F.lag("total", default=0).over(in_order)).alias("bookings"),
         )
-        .drop("block_no")
     )
 
 

@@ -2,7 +2,8 @@
 
 The session setting ``spark.roomsweep.maxGroupRows`` says how many rows of one group a task may be
 given. Operators that need a group in one piece count first and treat larger groups in another
-way. The setting changes how the work is divided, never the rows that come out.
+way. The setting changes how the work is divided, never the rows that come out. Nor does
+``spark.roomsweep.taskRows``, the rows per task in steps that hold all their rows in memory.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from types import EllipsisType
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -20,6 +21,8 @@ from roomsweep.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.roomsweep.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 1_000_000
+TASK_ROWS_SETTING = "spark.roomsweep.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -181,6 +184,26 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def partitions_for(scan: DataFrame) -> int:
+    """Enough partitions to use all cores and to keep a task's share of these rows fixed. The rows are counted.
+
+    Adaptive execution only merges partitions, and goes by compressed bytes, of which narrow rows have very few.
+    """
+    spark = scan.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(scan.count() / task_rows))
+
+
+def group_per_source(rows: DataFrame, keys: Sequence[str], partitions: int) -> GroupedData:
+    """Group by ``keys`` and by the partition ``_source`` that the rows come from, in ``partitions`` tasks.
+
+    This thins out crowded keys among many rare ones. A plain ``groupBy`` would hold nearly a whole split in
+    memory for that. A crowded key is still shared among tasks, and keeps one row per source.
+    """
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartition(partitions, *keys, "_source").groupBy(*keys, "_source")
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by ``keys`` ahead of costly work, which must not be coalesced for its few bytes."""
     return rows.repartition(_shuffle_partitions(rows), *keys)

@@ -78,7 +78,7 @@ def free_windows(spark: SparkSession, data_dir: str, config: PlanConfig = DEFAUL
     held = cleaning.holding_bookings(data.bookings).where(in_hours).join(dates, site_date, "semi")
     # Blocks are disjoint, so their sorted starts and ends pair up, and a day has at most 720.
     bounds = (
-        merge_blocks(held)
+        merge_blocks(held, data.booking_partitions)
         .groupBy(*ROOM_DATE)
         .agg(
             F.sort_array(F.collect_list("start_second")).alias("starts"),

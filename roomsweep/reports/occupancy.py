@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomsweep.dataset import Dataset
 from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, parse_date, second_label
 from roomsweep.operators import cleaning
-from roomsweep.operators.intervals import ROOM_DATE, first_hour, merge_blocks, per_hour, whole_minutes
+from roomsweep.operators.intervals import ROOM_DATE, first_hour, last_hour, merge_blocks, per_hour, whole_minutes
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, only_listed
 from roomsweep.operators.skew import tiled_join, use_all_cores
 from roomsweep.workspace import materialize
@@ -115,23 +115,27 @@ def term_room_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each building and clock hour with a class, the share of its room time that is in use."""
     data = Dataset(spark, data_dir)
-    building = ["site_id", "building"]
+    building, partitions = ["site_id", "building"], data.booking_partitions
     rooms = data.rooms.select(*building, "room").dropna().distinct()
     sizes = rooms.groupBy(*building).agg(F.count("*").alias("listed_rooms"))
 
     hour_start = F.col("hour") * HOUR_SECONDS
     in_hour = whole_minutes(F.greatest("start_second", hour_start), F.least("end_second", hour_start + HOUR_SECONDS))
-    # A room's blocks are already together by date, so summing them by hour needs no shuffle.
-    room_hours = (
-        per_hour(merge_blocks(cleaning.holding_bookings(data.bookings)))
-        .groupBy(*ROOM_DATE, "hour")
-        .agg(F.sum(in_hour).alias("minutes"))
+    # Blocks are disjoint, so a room is new to an hour unless its previous block reached into it.
+    hour_before = F.lag(last_hour()).over(Window.partitionBy(*ROOM_DATE).orderBy("start_second"))
+    is_new = ~F.col("hour").eqNullSafe(F.col("hour_before"))
+    blocks = (
+        merge_blocks(cleaning.holding_bookings(data.bookings), partitions, ROOM_KEY)
+        .withColumn("hour_before", hour_before)
+        .join(rooms.join(sizes, building).repartition(partitions, *ROOM_KEY), ROOM_KEY)
     )
+    building_hour = [*building, "listed_rooms", "start_date", "hour"]
     return (
-        room_hours.join(rooms, ROOM_KEY)
-        .groupBy(*building, "start_date", "hour")
-        .agg(F.count("*").alias("busy_rooms"), F.sum("minutes").alias("busy_minutes"))
-        .join(sizes, building)
+        per_hour(blocks)
+        .select(*building_hour, is_new.alias("is_new"), in_hour.alias("minutes"))
+        .repartition(partitions, *building_hour)
+        .groupBy(*building_hour)
+        .agg(F.count_if("is_new").alias("busy_rooms"), F.sum("minutes").alias("busy_minutes"))
         .select(
             *building,
             _on_date(hour_start).alias("hour_start"),
