@@ -102,9 +102,13 @@ def holding_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
     return bounded_bookings(bookings, *keep).where(holds)
 
 
-def timed_bookings(bookings: DataFrame, *keep: str) -> DataFrame:
-    """The ``holding_bookings`` with their ``booking_id``, each booking and room once."""
-    return holding_bookings(bookings, "booking_id", *keep).distinct()
+def timed_bookings(bookings: DataFrame, *keep: str, partitions: int | None = None) -> DataFrame:
+    """The ``holding_bookings`` with their ``booking_id``, each booking and room once.
+
+    With ``partitions``, repeats are found by so many tasks, and those that read the bookings hold none in memory.
+    """
+    held = holding_bookings(bookings, "booking_id", *keep)
+    return (held.repartition(partitions, *held.columns) if partitions else held).distinct()
 
 
 def with_shift_times(raw: DataFrame, run_date: date | None, spelling: Spelling = USUAL_SPELLING) -> DataFrame:

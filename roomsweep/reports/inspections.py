@@ -158,7 +158,7 @@ def fault_class_impact(spark: SparkSession, data_dir: str, now: datetime = REPOR
     episodes = materialize(only_listed(episodes, data.rooms))
     start = at_second(F.date_add("start_date", F.col("week") * 7), F.col("start_second"))
     starts = materialize(
-        only_listed(weekly_sessions(use_all_cores(data.raw("class_bookings"))), episodes)
+        only_listed(weekly_sessions(use_all_cores(data.raw("class_bookings")), data.booking_partitions), episodes)
         .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("sessions") - 1)))
         .groupBy(*ROOM_KEY, start.alias("moment"))
         .agg(F.count("*").alias("sessions"), F.sum(whole_minutes()).alias("minutes"))

@@ -10,11 +10,14 @@ from roomsweep.functions.times import HOUR_SECONDS, WEEKDAYS, at_second, parse_d
 from roomsweep.operators import cleaning
 from roomsweep.operators.intervals import ROOM_DATE, first_hour, last_hour, merge_blocks, per_hour, whole_minutes
 from roomsweep.operators.listings import ROOM_KEY, distinct_rooms, only_listed
-from roomsweep.operators.skew import tiled_join, use_all_cores
+from roomsweep.operators.skew import group_per_source, tiled_join, use_all_cores
 from roomsweep.workspace import materialize
 
 MAX_TERM_DAYS = 366
 
+# A booking has several sessions, so these are sorted by that many times more tasks.
+_SESSION_SPREAD = 4
+
 
 def room_day_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listed room is booked on each weekday, from when and until when."""
@@ -69,14 +72,15 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_sessions(raw: DataFrame) -> DataFrame:
+def weekly_sessions(raw: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each booking and room once, with its number of weekly ``sessions`` up to its last date.
 
     A last date that is unreadable, too early or over a year away leaves only the first session.
+    For ``partitions``, see ``timed_bookings``.
     """
     bookings = cleaning.clean_bookings(raw, "last_date_text")
     days = F.datediff(parse_date(F.col("last_date_text")), "start_date")
-    timed = cleaning.timed_bookings(cleaning.with_parsed(bookings, days=days), "days")
+    timed = cleaning.timed_bookings(cleaning.with_parsed(bookings, days=days), "days", partitions=partitions)
     repeats = F.when(F.col("days").between(0, MAX_TERM_DAYS), F.floor(F.col("days") / 7))
     return timed.withColumn("sessions", 1 + F.coalesce(repeats, F.lit(0)).cast("int")).drop("days")
 
@@ -84,23 +88,30 @@ def weekly_sessions(raw: DataFrame) -> DataFrame:
 def term_room_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed room's sessions, days and minutes of use over the term, weekly repeats included."""
     data = Dataset(spark, data_dir)
-    series = weekly_sessions(use_all_cores(data.raw("class_bookings")))
-    sessions = series.withColumn(
-        "week", F.explode(F.sequence(F.lit(0), F.col("sessions") - 1))
-    ).withColumn("start_date", F.date_add("start_date", F.col("week") * 7))
-
-    # One row per start keeps the window small. A row covers what no earlier one has reached.
-    earlier = Window.partitionBy(*ROOM_DATE).orderBy("start_second")
-    reached = F.max("end_second").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    newly_covered = F.greatest(F.lit(0), whole_minutes(F.greatest("start_second", "reached")))
-    usage = (
-        sessions.groupBy(*ROOM_DATE, "start_second")
+    partitions = data.booking_partitions
+    series = weekly_sessions(use_all_cores(data.raw("class_bookings")), partitions)
+    series = series.withColumnRenamed("sessions", "weeks")
+    # All sessions of a series lie on one weekday, so they are made after the shuffle and never moved.
+    room_weekday = [*ROOM_KEY, "weekday"]
+    sessions = (
+        group_per_source(series, [*ROOM_DATE, "start_second", "weeks"], partitions)
         .agg(
             F.count("*").alias("sessions"),
             F.sum(whole_minutes()).alias("booked_minutes"),
             F.max("end_second").alias("end_second"),
         )
-        .withColumn("reached", reached)
+        .withColumn("weekday", F.weekday("start_date"))
+        .repartition(partitions * _SESSION_SPREAD, *room_weekday)
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("weeks") - 1)))
+        .withColumn("start_date", F.date_add("start_date", F.col("week") * 7))
+    )
+
+    # A row covers what no earlier one has reached.
+    earlier = Window.partitionBy(*room_weekday, "start_date").orderBy("start_second")
+    reached = F.max("end_second").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    newly_covered = F.greatest(F.lit(0), whole_minutes(F.greatest("start_second", "reached")))
+    usage = (
+        sessions.withColumn("reached", reached)
         .groupBy(*ROOM_KEY)
         .agg(
             F.sum("sessions").alias("sessions"),

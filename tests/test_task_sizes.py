@@ -28,3 +28,7 @@ def test_hourly_occupancy(data, duck):
 
 def test_free_windows(data, duck):
     assert_tasks_follow_the_timetable(data, duck, "free_windows")
+
+
+def test_term_usage(data, duck):
+    assert_tasks_follow_the_timetable(data, duck, "term_room_usage")
