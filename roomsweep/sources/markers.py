@@ -42,6 +42,11 @@ class Markers:
         """The size of all files in the existing folder."""
         return self._files.getContentSummary(self._folder).getLength()
 
+    def mounted_path(self) -> str | None:
+        """The folder's absolute path if it lies on a local or mounted disk, and None in any other store."""
+        address = self._files.makeQualified(self._folder).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def add(self, name: str) -> None:
         """Set a marker, which must be new."""
         self._files.create(self._marker(name), False).close()

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsweep.kernels.files import write_site_files
 from roomsweep.operators.skew import Counted, large_sites, spread_by, spread_in_ranges
 from roomsweep.sources.csv_files import CSV_DIALECT
 from roomsweep.sources.markers import Markers
@@ -36,6 +37,9 @@ UNCHECKED_HEADERS = {
     "room_type": "type",
 }
 
+# How Spark names the folder of a null value.
+_NO_SITE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_assignments(plan: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
     """Write a one-week plan in pick order. Those of ``sites`` without rows get just the header."""
@@ -75,9 +79,12 @@ def _write_sheets(
 ) -> None:
     """``rows`` is read several times, so it should be stored or materialized."""
 
+    def in_order(lines: DataFrame) -> DataFrame:
+        return conform_columns(lines.sortWithinPartitions("site_id", *order), ["site_id", *headers])
+
     def write(lines: DataFrame, **options: object) -> None:
-        sheets = conform_columns(lines.sortWithinPartitions("site_id", *order), ["site_id", *headers])
-        sheets.toDF("site_id", *headers.values()).write.partitionBy("site_id").csv(path, **CSV_DIALECT | options)
+        sheets = in_order(lines).toDF("site_id", *headers.values())
+        sheets.write.partitionBy("site_id").csv(path, **CSV_DIALECT | options)
 
     # Spark writes no file for a site without rows. So the header is a line of data, which sorts first.
     titles = [F.lit(title).alias(name) for name, title in headers.items()]
@@ -87,9 +94,27 @@ def _write_sheets(
     header_lines = (large.split(sites)[0] if large else sites).distinct().select("site_id", *titles)
     as_text = usual.withColumns({name: F.col(name).cast("string") for name in headers if name in rows.columns})
     lines = as_text.unionByName(header_lines, allowMissingColumns=True)
-    write(spread_by(lines, ["site_id"]), mode="overwrite", header=False)
+    if folder := Markers(rows.sparkSession, path).mounted_path():
+        _replace_on_disk(in_order(lines.repartition("site_id")), path, folder)
+    else:
+        write(spread_by(lines, ["site_id"]), mode="overwrite", header=False)
     if large:
         write(spread_in_ranges(crowded, ["site_id", *order]), mode="append")
     if not Markers(rows.sparkSession, path).has_any("site_id="):
         only_header = rows.sparkSession.range(0, 1, numPartitions=1).select(*titles)
         only_header.write.csv(path, mode="append", **CSV_DIALECT | {"header": False})
+
+
+def _replace_on_disk(sheets: DataFrame, path: str, folder: str) -> None:
+    """Write sorted ``sheets`` to a ``path`` that is the mounted ``folder``, with the bytes of Spark's own writer.
+
+    Without Hadoop's native library, that writer starts three ``chmod`` processes per site, which takes many times
+    longer than writing its sheet. So here it only replaces the output by an empty one, which the tasks then fill.
+    """
+    emptied = sheets.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    emptied.partitionBy("site_id").csv(path, mode="overwrite")
+    site = F.coalesce(F.col("site_id").cast("string"), F.lit(_NO_SITE))
+    options = {name: str(value).lower() for name, value in CSV_DIALECT.items()}
+    lines = sheets.select(site.alias("site"), F.to_csv(F.struct(*sheets.columns[1:]), options).alias("line"))
+    lines.mapInArrow(lambda batches: write_site_files(batches, folder), lines.schema).collect()
+    Markers(sheets.sparkSession, path).add("_SUCCESS")
