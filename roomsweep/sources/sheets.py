@@ -7,7 +7,9 @@ one another in name order.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,9 @@ UNCHECKED_HEADERS = {
 # How Spark names the folder of a null value.
 _NO_SITE = "__HIVE_DEFAULT_PARTITION__"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = Lock()
+
 
 def write_assignments(plan: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
     """Write a one-week plan in pick order. Those of ``sites`` without rows get just the header."""
@@ -59,7 +64,8 @@ def write_unchecked(report: DataFrame, path: str, sites: DataFrame | None = None
 def read_sheets(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Written sheets as text columns under their table names, with ``site_id``."""
     schema = ", ".join([*(f"{name} string" for name in headers), "site_id bigint"])
-    sheets = spark.read.csv(path, schema, multiLine=True, **CSV_DIALECT)
+    with _listing_per_core(spark):
+        sheets = spark.read.csv(path, schema, multiLine=True, **CSV_DIALECT)
     # CSV has one spelling for null and ''. A room is never null, but its name may be empty.
     return sheets.fillna({"room": ""})
 
@@ -69,6 +75,18 @@ def conform_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.select(*(name if name in rows.columns else F.lit("").alias(name) for name in columns))
 
 
+@contextmanager
+def _listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, folders are listed by one task per core. Spark would start one per site, up to 10,000."""
+    with _LISTING:
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+
 def _write_sheets(
     rows: DataFrame,
     order: Sequence[str],

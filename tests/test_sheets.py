@@ -32,3 +32,19 @@ def test_a_task_that_runs_twice_doubles_no_line(tmp_path):
     for _ in range(2):
         write_site_files(lines.to_batches(2), str(tmp_path))
     assert contents(tmp_path) == [("site_id=1", b"a\nb\nc\n"), ("site_id=2", b"d\n")]
+
+
+def test_sheets_are_not_listed_by_a_task_each(spark, tmp_path):
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    sites, before = 40 + context.defaultParallelism, spark.conf.get(setting)
+    sheets.write_unchecked(spark.range(sites).selectExpr("id AS site_id", "1 AS line_no", "'A' AS room"), str(tmp_path))
+    context.setJobGroup(tmp_path.name, "listing")
+    try:
+        read = sheets.read_sheets(spark, str(tmp_path), sheets.UNCHECKED_HEADERS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.site_id for row in read.collect()) == list(range(sites))
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= context.defaultParallelism
+    assert spark.conf.get(setting) == before
