@@ -35,7 +35,9 @@ def room_day_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def busy_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room's unbroken stretches of use: bookings that overlap or touch count as one."""
-    blocks = merge_blocks(cleaning.timed_bookings(Dataset(spark, data_dir).bookings))
+    data = Dataset(spark, data_dir)
+    partitions = data.booking_partitions
+    blocks = merge_blocks(cleaning.timed_bookings(data.bookings, partitions=partitions), partitions)
     return blocks.select(
         *ROOM_KEY,
         _on_date(F.col("start_second")).alias("block_start"),
@@ -51,7 +53,8 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     the bookings that run in its hour finds every pair once, and compares no others.
     """
     data = Dataset(spark, data_dir)
-    bookings = materialize(only_listed(cleaning.timed_bookings(data.bookings), data.rooms))
+    timed = cleaning.timed_bookings(data.bookings, partitions=data.booking_partitions)
+    bookings = materialize(only_listed(timed, data.rooms))
     booking = F.struct("start_second", "booking_id", "end_second")
     running = per_hour(bookings).select(*ROOM_DATE, "hour", booking.alias("first"))
     starting = bookings.select(*ROOM_DATE, first_hour().alias("hour"), booking.alias("second"))

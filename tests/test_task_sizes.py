@@ -32,3 +32,11 @@ def test_free_windows(data, duck):
 
 def test_term_usage(data, duck):
     assert_tasks_follow_the_timetable(data, duck, "term_room_usage")
+
+
+def test_busy_blocks(data, duck):
+    assert_tasks_follow_the_timetable(data, duck, "busy_blocks")
+
+
+def test_double_bookings(data, duck):
+    assert_tasks_follow_the_timetable(data, duck, "double_bookings")
