@@ -76,9 +76,12 @@ def check_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.struct("checked_at", "check_id")
     firsts = checks.groupBy(*_ROOM_WEEK).agg(F.min(order).alias("first_of_week"))
     listed = data.rooms.groupBy(*ROOM_KEY).agg(F.lit(True).alias("is_listed"))
-    # A room has at most 720 separate blocks on one date.
+    partitions = data.booking_partitions
+    checked_dates = checks.select(*ROOM_KEY, F.col("checked_at").cast("date").alias("start_date")).distinct()
+    # A room has at most 720 separate blocks on one date, and only the dates with a check are looked up.
     blocks = (
-        merge_blocks(holding_bookings(data.bookings))
+        merge_blocks(holding_bookings(data.bookings), partitions)
+        .join(checked_dates.repartition(partitions, *ROOM_DATE), ROOM_DATE)
         .groupBy(*ROOM_DATE)
         .agg(F.collect_list(F.struct("start_second", "end_second")).alias("blocks"))
     )

@@ -40,3 +40,7 @@ def test_busy_blocks(data, duck):
 
 def test_double_bookings(data, duck):
     assert_tasks_follow_the_timetable(data, duck, "double_bookings")
+
+
+def test_log_audit(data, duck):
+    assert_tasks_follow_the_timetable(data, duck, "check_log_audit")
