@@ -22,8 +22,11 @@ def distinct_rooms(rooms: DataFrame) -> DataFrame:
     return rooms.select(*ROOM_KEY).dropna().distinct()
 
 
-def only_listed(rows: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The ``rows`` whose room is listed at their site."""
+def only_listed(rows: DataFrame, rooms: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The ``rows`` whose room is listed at their site. Rows that lie in ``partitions`` by room are left in place."""
+    if partitions:
+        # Catalyst would move a semi join below the shuffle of the rows, where it needs another of its own.
+        return rows.join(distinct_rooms(rooms).repartition(partitions, *ROOM_KEY), ROOM_KEY)
     return lookup_join(rows, distinct_rooms(rooms), ROOM_KEY, "semi")
 
 

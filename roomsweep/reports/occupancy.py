@@ -164,9 +164,10 @@ def building_hourly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_busy_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site and date, the first moment at which most listed rooms are in use at once."""
     data = Dataset(spark, data_dir)
-    blocks = merge_blocks(cleaning.holding_bookings(data.bookings))
+    partitions = data.booking_partitions
+    blocks = merge_blocks(cleaning.holding_bookings(data.bookings), partitions, ROOM_KEY)
     opens_day = F.col("start_second") == F.min("start_second").over(Window.partitionBy(*ROOM_DATE))
-    blocks = only_listed(blocks.withColumn("opens_day", opens_day), data.rooms)
+    blocks = only_listed(blocks.withColumn("opens_day", opens_day), data.rooms, partitions)
 
     def event(second: str, change: int, is_first: Column) -> Column:
         return F.struct(F.col(second).alias("second"), F.lit(change).alias("change"), is_first.alias("is_first"))
@@ -180,6 +181,7 @@ def peak_busy_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
         blocks.select(*site_date, F.inline(events))
         .groupBy(*site_date, "second")
         .agg(F.sum("change").alias("change"), F.count_if("is_first").alias("new_rooms"))
+        .repartition(partitions, *site_date)
         .withColumn("in_use", in_use)
         .groupBy(*site_date)
         .agg(

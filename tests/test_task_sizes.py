@@ -44,3 +44,7 @@ def test_double_bookings(data, duck):
 
 def test_log_audit(data, duck):
     assert_tasks_follow_the_timetable(data, duck, "check_log_audit")
+
+
+def test_peak_rooms(data, duck):
+    assert_tasks_follow_the_timetable(data, duck, "peak_busy_rooms")
