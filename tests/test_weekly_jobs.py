@@ -195,3 +195,9 @@ def test_the_rota_costs_one_file_per_site_and_sheet(spark, paths, tmp_path):
     main(["two-week", *(f"--{name}={path}" for name, path in paths.items()), f"--output={tmp_path}/out"], spark)
     assert_sheets(tmp_path / "out", "two_week_rota", "two_week_unchecked")
     assert len(list(tmp_path.glob("out/*/site_id=0/*"))) == 2
+
+
+def test_the_one_week_job_costs_one_file_per_site_and_sheet(spark, paths, tmp_path):
+    run_one_week(PlanInputs.from_csv(spark, **paths), str(tmp_path / "out"))
+    assert_sheets(tmp_path / "out", "one_week_plan", "unchecked_rooms")
+    assert len(list(tmp_path.glob("out/*/site_id=0/*"))) == 2
