@@ -31,6 +31,9 @@ def assignment_records(picks: DataFrame, *leading: str) -> DataFrame:
 def rota_records(picks: DataFrame, large: Counted = ...) -> DataFrame:
     """Picks as a published rota: halved over two weeks and numbered. Counting reads them a second time."""
     large = large_sites(picks, large)
+    if large is None:
+        # One shuffle by site serves both the workers' pools and the numbering.
+        picks = picks.repartition("site_id")
     return sort_rota(assignment_records(label_weeks(split_weeks(picks, large))), large)
 
 
