@@ -24,7 +24,7 @@ from roomsweep.functions.budget import shift_capacity, shift_minutes
 from roomsweep.kernels.turns import CURSOR_TYPE, PICKED_COLUMNS, RESULT_FIELDS, take_turns
 from roomsweep.operators.availability import shift_spans, with_busy_spans
 from roomsweep.operators.excerpts import play_in_passes
-from roomsweep.operators.listings import LISTING_COLUMNS, zone_queues
+from roomsweep.operators.listings import LISTING_COLUMNS, ROOM_KEY, zone_queues
 from roomsweep.operators.skew import cogrouped, find_large_groups
 from roomsweep.workspace import materialize
 
@@ -106,7 +106,8 @@ def prepare(
 ) -> Problem:
     """Do all the work that does not depend on picks. This is the only pass over the bookings."""
     turns = _turns(shifts, config, rules)
-    queues = zone_queues(rooms, config.urgent_priority)
+    # One shuffle by room serves both the queues and their join with the spans.
+    queues = zone_queues(rooms.repartition(*ROOM_KEY), config.urgent_priority)
     queues = materialize(with_busy_spans(queues, bookings, turns, config.conflict_mode))
     return Problem(turns, queues, shifts.columns, rules)
 

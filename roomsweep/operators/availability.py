@@ -108,8 +108,10 @@ def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode)
 
 def with_busy_spans(rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
     """Add ``busy``, the array of a room's booking spans that could meet some span of ``work``."""
+    # The spans come spread by day, so lists that were begun before the shuffle would hold one or two each.
     busy = (
         spans_near_shifts(bookings, work, mode)
+        .repartition("site_id", "room")
         .groupBy("site_id", "room")
         .agg(F.collect_list(F.struct("busy_from", "busy_to")).alias("busy"))
     )

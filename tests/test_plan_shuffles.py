@@ -1,5 +1,7 @@
 """The weekly jobs shuffle their large tables no more often than they must."""
 
+from roomsweep import Dataset
+from roomsweep.operators import allocation
 from roomsweep.operators.rota import rota_records
 from roomsweep.plans.standard import two_week_picks
 from roomsweep.workspace import materialize
@@ -13,6 +15,16 @@ def steps(rows, name):
     return [line for line in plan(rows).splitlines() if name in line]
 
 
+def test_listings_are_shuffled_once_and_no_lists_of_spans_are_shuffled(data, monkeypatch):
+    session = data.spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Dataset(session, data.data_dir)
+    monkeypatch.setattr(allocation, "materialize", lambda rows: rows)
+    queues = allocation.prepare(tables.shifts, tables.rooms, tables.bookings).queues
+    assert not [step for step in steps(queues, "Exchange hashpartitioning") if "zone#" in step]
+    assert "Exchange" not in plan(queues).split("functions=[collect_list")[1].split("partial_collect_list")[0]
+
+
 def test_a_rota_is_halved_and_numbered_after_one_shuffle(data):
     picks = materialize(two_week_picks(data.shifts, data.rooms, data.bookings))
     assert len(steps(rota_records(picks), "Exchange")) == 1
