@@ -18,7 +18,7 @@ from roomsweep.config import ConflictMode
 from roomsweep.functions import times
 from roomsweep.operators.cleaning import bounded_bookings, with_parsed
 from roomsweep.operators.listings import distinct_rooms
-from roomsweep.operators.skew import ascending, lookup_join, tiled_join
+from roomsweep.operators.skew import ascending, lookup_join, spread_by, tiled_join
 from roomsweep.workspace import materialize
 
 # Longer than the years 1 to 9999, so that the stretches of two weekdays never meet.
@@ -95,17 +95,29 @@ def longest_spans(busy: DataFrame, *keys: str) -> DataFrame:
 def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
     """The ``longest_spans`` between the first start and the last end of a site's ``work`` in their day slot.
 
-    This is where the timetable shrinks to the little that a plan depends on.
+    This is where the timetable shrinks to the little that a plan depends on. In place of the bookings, it accepts
+    their ``editable_spans`` for the same shifts and mode, which have shrunk already.
     """
-    hours = (
-        per_day_slot(work)
-        .groupBy("site_id", "day_slot")
-        .agg(F.min("work_from").alias("work_from"), F.max("work_to").alias("work_to"))
-    )
+    if "busy_from" in bookings.columns:
+        # These rows compress so well that tasks sized by their bytes would hold several times as many.
+        return longest_spans(spread_by(bookings, ["site_id", "room", "day_slot", "busy_from"]))
+    hours = _hours(per_day_slot(work), "site_id", "day_slot")
     near = lookup_join(booking_spans(bookings, mode), hours, ["site_id", "day_slot"])
     return longest_spans(near.where(overlaps()))
 
 
+def editable_spans(bookings: DataFrame, shifts: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
+    """All ``booking_spans`` within the hours of their site's shifts, each with its ``booking_id``.
+
+    None gives way to a longer one, so bookings can still be taken out. ``shifts`` is read twice.
+    """
+    hours = _hours(per_day_slot(shift_spans(shifts, mode)), "site_id", "day_slot")
+    spans = booking_spans(bookings, mode, "booking_id", *keep)
+    # The hours of all sites together have at most 364 rows, and sort out other days before the shuffle.
+    anywhere = spans.join(F.broadcast(_hours(hours, "day_slot")), "day_slot").where(overlaps()).select(*spans.columns)
+    return lookup_join(anywhere, hours, ["site_id", "day_slot"]).where(overlaps()).select(*spans.columns)
+
+
 def with_busy_spans(rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
     """Add ``busy``, the array of a room's booking spans that could meet some span of ``work``."""
     # The spans come spread by day, so lists that were begun before the shuffle would hold one or two each.
@@ -225,6 +237,10 @@ def room_day_bookings(candidates: DataFrame, occupancy: DataFrame) -> DataFrame:
     return joined.withColumn("intervals", F.coalesce("intervals", F.array()))
 
 
+def _hours(work: DataFrame, *keys: str) -> DataFrame:
+    return work.groupBy(*keys).agg(F.min("work_from").alias("work_from"), F.max("work_to").alias("work_to"))
+
+
 def _meets(busy_from: Column, busy_to: Column) -> Column:
     return (busy_from < F.col("work_to")) & (busy_to > F.col("work_from"))
 

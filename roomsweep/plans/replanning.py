@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
+from roomsweep.operators.allocation import working_shifts
+from roomsweep.operators.availability import editable_spans
 from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.listings import ROOM_KEY
 from roomsweep.operators.skew import use_all_cores
@@ -24,9 +26,13 @@ class StoredPlan:
     def __init__(self, spark: SparkSession, path: str, config: PlanConfig = DEFAULT_CONFIG) -> None:
         self._table, self._config = KeyedTable(spark, path, ROOM_KEY), config
 
+    def exists(self) -> bool:
+        """Whether a plan has been stored."""
+        return self._table.exists()
+
     def create(self, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> None:
         """Plan all sites, unless the table is there already."""
-        if not self._table.exists():
+        if not self.exists():
             self._table.upsert(one_week_plan(shifts, rooms, bookings, self._config))
 
     def replan(self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -64,8 +70,18 @@ def replan_changed_sites(
     """Store the plan for the exported timetable, replan the sites with edits, and tell what moved."""
     data = Dataset(spark, data_dir)
     plan = StoredPlan(spark, table_path(spark, output_dir, "plan"), config)
-    plan.create(data.shifts, data.rooms, data.bookings)
-
     changes = data.raw("booking_changes")
-    bookings = clean_bookings(apply_changes(use_all_cores(data.raw("class_bookings")), changes))
-    return plan.replan(changes, data.shifts, data.rooms, bookings)
+    if plan.exists():
+        # Only the sites with edits are read.
+        bookings = clean_bookings(apply_changes(use_all_cores(data.raw("class_bookings")), changes))
+        return plan.replan(changes, data.shifts, data.rooms, bookings)
+
+    # Both plans depend only on the spans near a shift, so the whole timetable is cleaned and shuffled once.
+    shifts = materialize(working_shifts(data.shifts, config))
+    exported = materialize(editable_spans(data.bookings, shifts, config.conflict_mode))
+    plan.create(shifts, data.rooms, exported)
+
+    def narrow(edited: DataFrame, *keep: str) -> DataFrame:
+        return editable_spans(clean_bookings(edited, *keep), shifts, config.conflict_mode, *keep)
+
+    return plan.replan(changes, shifts, data.rooms, apply_changes(exported, changes, narrow))

@@ -6,6 +6,8 @@ Of a booking's changes, the one with the latest ``changed_at`` decides, then the
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ _VERSION_COLUMNS = [*BOOKING_KEY, *VERSION, "is_deleted", *BOOKING_TEXT_COLUMNS]
 _PLANNING_TEXT = ["status", "day_code", "date_text", "start_text", "end_text", "locations"]
 
 
-def exported_versions(export: DataFrame) -> DataFrame:
-    """The export's rows in the shape of changes that precede all others. Repeats stay."""
+def exported_versions(export: DataFrame, fields: Sequence[str] = BOOKING_TEXT_COLUMNS) -> DataFrame:
+    """The export's rows, with these ``fields``, in the shape of changes that precede all others. Repeats stay."""
     before_all = {
         "changed_at": F.lit(None).cast("timestamp_ntz"),
         "change_id": F.lit(None).cast("long"),
         "is_deleted": F.lit(False),
     }
-    return export.withColumns(before_all).select(*_VERSION_COLUMNS)
+    return export.withColumns(before_all).select(*BOOKING_KEY, *before_all, *fields)
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -48,11 +50,18 @@ def newer_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.where(is_newer).drop("stored_version")
 
 
-def apply_changes(export: DataFrame, changes: DataFrame) -> DataFrame:
-    """The raw bookings after the changes, without storing them. Repeats of the export stay."""
+def apply_changes(export: DataFrame, changes: DataFrame, narrow: Callable[..., DataFrame] | None = None) -> DataFrame:
+    """The raw bookings after the changes, without storing them. Repeats of the export stay.
+
+    The export is shuffled, so it pays to clean and narrow it first. Then ``narrow`` must do the same to the edited
+    bookings. Like ``clean_bookings``, it is called with the raw rows and the names of further columns to keep.
+    """
     deciding = deciding_changes(changes)
-    untouched = lookup_join(exported_versions(export), deciding, BOOKING_KEY, "anti")
-    return untouched.unionByName(deciding.where(~F.col("is_deleted")))
+    edited, fields = deciding.where(~F.col("is_deleted")), BOOKING_TEXT_COLUMNS
+    if narrow:
+        edited, fields = narrow(edited, *VERSION, "is_deleted"), export.drop(*BOOKING_KEY).columns
+    untouched = lookup_join(exported_versions(export, fields), deciding, BOOKING_KEY, "anti")
+    return untouched.unionByName(edited)
 
 
 class Timetable:
