Build the room queues once in replan_changed_sites

Symptom: replan_changed_sites wrote and read 368 MB of shuffle for 0.09 GB of input.
Evidence: the old and the new plan each thinned nearly the same 1.4 million booking spans (26 and 29 MB), shuffled them by room (27 and 28 MB), and cleaned and shuffled the same room list (17 MB each).
Fix: mark the spans that the edits take out or bring, join spans and rooms once, and let each plan filter its own spans from those queues. Sites without edits skip the join with the changes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1656 -> 1261 s, shuffle 4.41 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 362 -> 243 MB; at 6 GB of input CPU 7946 -> 6150 s, shuffle 32.73 -> 27.93 GB, spill 0.00 -> 0.00 GB, read 7.50 -> 4.47 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 303 MB; with hot keys, at 1 GB of input CPU 1864 -> 1339 s, shuffle 4.07 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.81 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 328 -> 243 MB.

@@ -72,7 +72,7 @@ def working_shifts(shifts: DataFrame, config: PlanConfig) -> DataFrame:
 def allocate_rooms(
     shifts: DataFrame,
     rooms: DataFrame,
-    bookings: DataFrame,
+    bookings: DataFrame | None,
     config: PlanConfig = DEFAULT_CONFIG,
     rules: TurnRules = STANDARD_RULES,
 ) -> DataFrame:
@@ -89,7 +89,7 @@ def only_picks(played: DataFrame) -> DataFrame:
 def play_turns(
     shifts: DataFrame,
     rooms: DataFrame,
-    bookings: DataFrame,
+    bookings: DataFrame | None,
     config: PlanConfig = DEFAULT_CONFIG,
     rules: TurnRules = STANDARD_RULES,
 ) -> DataFrame:
@@ -100,16 +100,24 @@ def play_turns(
 def prepare(
     shifts: DataFrame,
     rooms: DataFrame,
-    bookings: DataFrame,
+    bookings: DataFrame | None,
     config: PlanConfig = DEFAULT_CONFIG,
     rules: TurnRules = STANDARD_RULES,
 ) -> Problem:
-    """Do all the work that does not depend on picks. This is the only pass over the bookings."""
+    """Do all the work that does not depend on picks. This is the only pass over the bookings.
+
+    Plans that share their ``busy_queues`` give those as ``rooms``, and None as ``bookings``.
+    """
     turns = _turns(shifts, config, rules)
+    queues = rooms if bookings is None else busy_queues(rooms, bookings, turns, config)
+    return Problem(turns, queues, shifts.columns, rules)
+
+
+def busy_queues(rooms: DataFrame, bookings: DataFrame, work: DataFrame, config: PlanConfig, *keys: str) -> DataFrame:
+    """The ``zone_queues`` of the rooms ``with_busy_spans``, computed once."""
     # One shuffle by room serves both the queues and their join with the spans.
     queues = zone_queues(rooms.repartition(*ROOM_KEY), config.urgent_priority)
-    queues = materialize(with_busy_spans(queues, bookings, turns, config.conflict_mode))
-    return Problem(turns, queues, shifts.columns, rules)
+    return materialize(with_busy_spans(queues, bookings, work, config.conflict_mode, *keys))
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,7 @@ def longest_spans(busy: DataFrame, *keys: str) -> DataFrame:
     return busy.groupBy("site_id", *keys, "room", "day_slot", "busy_from").agg(F.max("busy_to").alias("busy_to"))
 
 
-def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
+def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode, *keys: str) -> DataFrame:
     """The ``longest_spans`` between the first start and the last end of a site's ``work`` in their day slot.
 
     This is where the timetable shrinks to the little that a plan depends on. In place of the bookings, it accepts
@@ -100,10 +100,10 @@ def spans_near_shifts(bookings: DataFrame, work: DataFrame, mode: ConflictMode)
     """
     if "busy_from" in bookings.columns:
         # These rows compress so well that tasks sized by their bytes would hold several times as many.
-        return longest_spans(spread_by(bookings, ["site_id", "room", "day_slot", "busy_from"]))
+        return longest_spans(spread_by(bookings, ["site_id", "room", "day_slot", "busy_from"]), *keys)
     hours = _hours(per_day_slot(work), "site_id", "day_slot")
-    near = lookup_join(booking_spans(bookings, mode), hours, ["site_id", "day_slot"])
-    return longest_spans(near.where(overlaps()))
+    near = lookup_join(booking_spans(bookings, mode, *keys), hours, ["site_id", "day_slot"])
+    return longest_spans(near.where(overlaps()), *keys)
 
 
 def editable_spans(bookings: DataFrame, shifts: DataFrame, mode: ConflictMode, *keep: str) -> DataFrame:
@@ -118,14 +118,19 @@ def editable_spans(bookings: DataFrame, shifts: DataFrame, mode: ConflictMode, *
     return lookup_join(anywhere, hours, ["site_id", "day_slot"]).where(overlaps()).select(*spans.columns)
 
 
-def with_busy_spans(rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode) -> DataFrame:
-    """Add ``busy``, the array of a room's booking spans that could meet some span of ``work``."""
+def with_busy_spans(
+    rooms: DataFrame, bookings: DataFrame, work: DataFrame, mode: ConflictMode, *keys: str
+) -> DataFrame:
+    """Add ``busy``, the array of a room's booking spans that could meet some span of ``work``.
+
+    The spans carry the bookings' columns named in ``keys``, and none gives way to one that differs in these.
+    """
     # The spans come spread by day, so lists that were begun before the shuffle would hold one or two each.
     busy = (
-        spans_near_shifts(bookings, work, mode)
+        spans_near_shifts(bookings, work, mode, *keys)
         .repartition("site_id", "room")
         .groupBy("site_id", "room")
-        .agg(F.collect_list(F.struct("busy_from", "busy_to")).alias("busy"))
+        .agg(F.collect_list(F.struct("busy_from", "busy_to", *keys)).alias("busy"))
     )
     joined = rooms.join(busy, ["site_id", "room"], "left")
     return joined.withColumn("busy", F.coalesce("busy", F.array()))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from roomsweep.config import DEFAULT_CONFIG, PlanConfig
 from roomsweep.dataset import Dataset
-from roomsweep.operators.allocation import working_shifts
-from roomsweep.operators.availability import editable_spans
+from roomsweep.operators.allocation import busy_queues, working_shifts
+from roomsweep.operators.availability import editable_spans, shift_spans
 from roomsweep.operators.cleaning import clean_bookings
 from roomsweep.operators.listings import ROOM_KEY
-from roomsweep.operators.skew import use_all_cores
+from roomsweep.operators.skew import broadcast_if_small, use_all_cores
 from roomsweep.plans.standard import one_week_plan
 from roomsweep.sources.keyed_table import KeyedTable
 from roomsweep.sources.pruning import site_filter
@@ -30,15 +30,16 @@ class StoredPlan:
         """Whether a plan has been stored."""
         return self._table.exists()
 
-    def create(self, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> None:
-        """Plan all sites, unless the table is there already."""
+    def create(self, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None) -> None:
+        """Plan all sites from the inputs of ``one_week_plan``, unless the table is there already."""
         if not self.exists():
             self._table.upsert(one_week_plan(shifts, rooms, bookings, self._config))
 
-    def replan(self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    def replan(self, sites: DataFrame, shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None) -> DataFrame:
         """Replace the picks of ``sites``, touching no others, and return the ``plan_changes``."""
-        old, *inputs = map(site_filter(sites), (self._table.read(near=sites), shifts, rooms, bookings))
-        new = materialize(one_week_plan(*inputs, self._config))
+        at_sites = site_filter(sites)
+        old, shifts, rooms = map(at_sites, (self._table.read(near=sites), shifts, rooms))
+        new = materialize(one_week_plan(shifts, rooms, None if bookings is None else at_sites(bookings), self._config))
         self._table.upsert(new, removed=old)
         return plan_changes(old, new)
 
@@ -79,9 +80,24 @@ def replan_changed_sites(
     # Both plans depend only on the spans near a shift, so the whole timetable is cleaned and shuffled once.
     shifts = materialize(working_shifts(data.shifts, config))
     exported = materialize(editable_spans(data.bookings, shifts, config.conflict_mode))
-    plan.create(shifts, data.rooms, exported)
 
     def narrow(edited: DataFrame, *keep: str) -> DataFrame:
         return editable_spans(clean_bookings(edited, *keep), shifts, config.conflict_mode, *keep)
 
-    return plan.replan(changes, shifts, data.rooms, apply_changes(exported, changes, narrow))
+    # The spans of sites without edits are spared the join with the changes.
+    sites = materialize(changes.select("site_id").distinct())
+    lookup = broadcast_if_small(sites, sites.count())
+    at_sites, elsewhere = (exported.join(lookup, "site_id", how) for how in ("semi", "anti"))
+    spans = apply_changes(at_sites, changes, narrow, keep_replaced=True)
+    spans = spans.unionByName(elsewhere, allowMissingColumns=True)
+
+    # The plans have the same rooms and nearly the same spans, so these are brought together once for both.
+    queues = busy_queues(data.rooms, spans, shift_spans(shifts, config.conflict_mode), config, "is_new")
+    plan.create(shifts, _one_timetable(queues, is_new=False), None)
+    return plan.replan(sites, shifts, _one_timetable(queues, is_new=True), None)
+
+
+def _one_timetable(queues: DataFrame, is_new: bool) -> DataFrame:
+    """The ``queues`` of both timetables with only the spans of the new one, or of the old one."""
+    own = F.filter("busy", lambda span: span["is_new"].isNull() | (span["is_new"] == is_new))
+    return queues.withColumn("busy", F.transform(own, lambda span: span.dropFields("is_new")))

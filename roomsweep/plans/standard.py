@@ -17,9 +17,12 @@ TWO_WEEK = "two_week"
 
 
 def one_week_plan(
-    shifts: DataFrame, rooms: DataFrame, bookings: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+    shifts: DataFrame, rooms: DataFrame, bookings: DataFrame | None, config: PlanConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Give each shift, in sheet order, as many free rooms of one zone as fit, urgent ones first."""
+    """Give each shift, in sheet order, as many free rooms of one zone as fit, urgent ones first.
+
+    ``bookings`` is None only if ``rooms`` are ``busy_queues``, which hold them already.
+    """
     return assignment_records(allocate_rooms(shifts, rooms, bookings, config))
 
 

@@ -50,17 +50,27 @@ def newer_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.where(is_newer).drop("stored_version")
 
 
-def apply_changes(export: DataFrame, changes: DataFrame, narrow: Callable[..., DataFrame] | None = None) -> DataFrame:
+def apply_changes(
+    export: DataFrame, changes: DataFrame, narrow: Callable[..., DataFrame] | None = None, keep_replaced: bool = False
+) -> DataFrame:
     """The raw bookings after the changes, without storing them. Repeats of the export stay.
 
     The export is shuffled, so it pays to clean and narrow it first. Then ``narrow`` must do the same to the edited
     bookings. Like ``clean_bookings``, it is called with the raw rows and the names of further columns to keep.
+
+    With ``keep_replaced``, the result holds the timetables before and after the changes. Its column ``is_new`` is
+    false in the rows that the changes take out, true in those that they bring, and null in those of both.
     """
     deciding = deciding_changes(changes)
     edited, fields = deciding.where(~F.col("is_deleted")), BOOKING_TEXT_COLUMNS
     if narrow:
         edited, fields = narrow(edited, *VERSION, "is_deleted"), export.drop(*BOOKING_KEY).columns
-    untouched = lookup_join(exported_versions(export, fields), deciding, BOOKING_KEY, "anti")
+    exported = exported_versions(export, fields)
+    if keep_replaced:
+        replaced = changes.select(*BOOKING_KEY).distinct().withColumn("is_new", F.lit(False))
+        marked = lookup_join(exported, replaced, BOOKING_KEY, "left")
+        return marked.unionByName(edited.withColumn("is_new", F.lit(True)))
+    untouched = lookup_join(exported, deciding, BOOKING_KEY, "anti")
     return untouched.unionByName(edited)
 
 

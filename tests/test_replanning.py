@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from roomsweep import ConflictMode, Dataset, PlanConfig, clean_bookings, one_week_plan
+from roomsweep.operators import allocation
 from roomsweep.operators.availability import editable_spans
 from roomsweep.plans.replanning import StoredPlan, plan_changes, replan_changed_sites
 from roomsweep.warehouse.timetable import apply_changes
@@ -67,6 +68,45 @@ def test_the_timetable_is_read_once_for_both_plans(data, duck, monkeypatch):
     assert len(readings) == 1
 
 
+def test_rooms_and_spans_are_joined_once_for_both_plans(edited, monkeypatch):
+    joins, with_busy_spans = [], allocation.with_busy_spans
+
+    def recorded(*inputs):
+        joins.append(with_busy_spans(*inputs))
+        return joins[-1]
+
+    monkeypatch.setattr(allocation, "with_busy_spans", recorded)
+    replan_changed_sites(edited.spark, edited.data_dir)
+    assert len(joins) == 1
+
+
+def test_both_timetables_keep_their_null_keys_and_repeats(edited):
+    export, changes = edited.raw("class_bookings"), edited.raw("booking_changes")
+    both, columns = apply_changes(export, changes, keep_replaced=True), ("site_id", "booking_id", "locations")
+    assert tuples(both.where("is_new IS NOT true"), *columns) == tuples(export, *columns)
+    assert tuples(both.where("is_new IS NOT false").drop("is_new")) == tuples(apply_changes(export, changes))
+
+
+def test_a_large_site_is_replanned_and_a_site_without_edits_keeps_its_classes(spark, tmp_path, limit_groups):
+    shift = {"day_code": "M", "start_text": "2026-01-05 09:30", "end_text": "2026-01-05 12:00"}
+    folder = write_tables(
+        tmp_path / "tables",
+        worker_shifts=[shift | {"site_id": site, "shift_seq": site} for site in (1, 2)],
+        room_listings=[
+            {"site_id": site, "room_seq": 10 * site + at, "room_name": name, "zone_name": "x"}
+            for site, names in ((1, "ABCDEF"), (2, "AB"))
+            for at, name in enumerate(names)
+        ],
+        class_bookings=[booking(1, "A"), booking(2, "C"), booking(3, "A", site_id=2)],
+        booking_changes=[change(1, booking(1, "B"))],
+    )
+    limit_groups(8)
+    moved = replan_changed_sites(spark, folder, str(tmp_path))
+    assert tuples(moved, "site_id", "room", "change_kind") == [(1, "A", "added"), (1, "B", "dropped")]
+    stored = tuples(StoredPlan(spark, f"{tmp_path}/plan").read(), "site_id", "room")
+    assert stored == [*((1, room) for room in "ADEF"), (2, "B")]
+
+
 def test_only_spans_near_a_shift_are_kept_and_shorter_ones_stay(edited):
     spans = editable_spans(edited.bookings, edited.shifts, ConflictMode.ABSOLUTE)
     assert sorted(room for (room,) in tuples(spans, "room")) == list("AABBCDFG")
