@@ -138,7 +138,7 @@ class _Draft:
     def write(
         self,
         assignments: DataFrame,
-        write_plan: Callable[[DataFrame, str, DataFrame, LargeGroups | None], None],
+        write_plan: Callable[..., None],
         plan_path: str,
         unchecked_path: str,
     ) -> PlanOutputs:
@@ -147,9 +147,9 @@ class _Draft:
 
         def report() -> DataFrame:
             unchecked = materialize(unchecked_rooms(self.rooms, assignments, self.large))
-            sheets.write_unchecked(unchecked, unchecked_path, self.sites, self.large)
+            sheets.write_unchecked(unchecked, unchecked_path, self.sites, self.large, all_sites=True)
             return unchecked
 
-        steps = report, partial(write_plan, assignments, plan_path, self.sites, self.large)
+        steps = report, partial(write_plan, assignments, plan_path, self.sites, self.large, all_sites=True)
         unchecked, _ = side_by_side(self.rooms.sparkSession, steps)
         return PlanOutputs(assignments, unchecked)

@@ -3,6 +3,9 @@
 An output is a folder with one ``site_id=<n>`` folder per site, and a rerun replaces it. A sheet is one
 file, unless it is too long for one task. Then each of its files has the header line, and they continue
 one another in name order.
+
+Finding the sites that need a header takes a pass over the rows. A caller whose ``sites`` already name each site
+once, those of the rows included, saves that pass with ``all_sites``.
 """
 
 from __future__ import annotations
@@ -46,19 +49,25 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING = Lock()
 
 
-def write_assignments(plan: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
+def write_assignments(
+    plan: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ..., *, all_sites: bool = False
+) -> None:
     """Write a one-week plan in pick order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(plan, ["shift_seq", "pick_seq"], ASSIGNMENT_HEADERS, path, sites, large)
+    _write_sheets(plan, ["shift_seq", "pick_seq"], ASSIGNMENT_HEADERS, path, sites, large, all_sites)
 
 
-def write_rota(rota: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
+def write_rota(
+    rota: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ..., *, all_sites: bool = False
+) -> None:
     """Write a two-week rota in line order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(rota, ["line_no"], ASSIGNMENT_HEADERS, path, sites, large)
+    _write_sheets(rota, ["line_no"], ASSIGNMENT_HEADERS, path, sites, large, all_sites)
 
 
-def write_unchecked(report: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ...) -> None:
+def write_unchecked(
+    report: DataFrame, path: str, sites: DataFrame | None = None, large: Counted = ..., *, all_sites: bool = False
+) -> None:
     """Write the unchecked rooms in line order. Those of ``sites`` without rows get just the header."""
-    _write_sheets(report, ["line_no"], UNCHECKED_HEADERS, path, sites, large)
+    _write_sheets(report, ["line_no"], UNCHECKED_HEADERS, path, sites, large, all_sites)
 
 
 def read_sheets(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
@@ -94,8 +103,9 @@ def _write_sheets(
     path: str,
     sites: DataFrame | None,
     large: Counted,
+    all_sites: bool,
 ) -> None:
-    """``rows`` is read several times, so it should be stored or materialized."""
+    """``rows`` may be read several times, so it should be stored or materialized."""
 
     def in_order(lines: DataFrame) -> DataFrame:
         return conform_columns(lines.sortWithinPartitions("site_id", *order), ["site_id", *headers])
@@ -106,10 +116,13 @@ def _write_sheets(
 
     # Spark writes no file for a site without rows. So the header is a line of data, which sorts first.
     titles = [F.lit(title).alias(name) for name, title in headers.items()]
-    sites = rows.select("site_id") if sites is None else sites.union(rows.select("site_id"))
+    if sites is None:
+        sites = rows.select("site_id").distinct()
+    elif not all_sites:
+        sites = sites.union(rows.select("site_id")).distinct()
     large = large_sites(rows, large)
     usual, crowded = large.split(rows) if large else (rows, None)
-    header_lines = (large.split(sites)[0] if large else sites).distinct().select("site_id", *titles)
+    header_lines = (large.split(sites)[0] if large else sites).select("site_id", *titles)
     as_text = usual.withColumns({name: F.col(name).cast("string") for name in headers if name in rows.columns})
     lines = as_text.unionByName(header_lines, allowMissingColumns=True)
     if folder := Markers(rows.sparkSession, path).mounted_path():

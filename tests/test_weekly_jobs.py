@@ -11,7 +11,7 @@ import pytest
 from roomsweep import ConflictMode, PlanConfig, PlanInputs, Publication, Spelling, one_week_plan, run_one_week
 from roomsweep.cli import main
 from roomsweep.sources.watch import FilesChanged
-from tests.support import sheet, tuples
+from tests.support import sheet, tuples, write_tables
 
 EXPORTS = {
     "bookings": """\
@@ -201,3 +201,35 @@ def test_the_one_week_job_costs_one_file_per_site_and_sheet(spark, paths, tmp_pa
     run_one_week(PlanInputs.from_csv(spark, **paths), str(tmp_path / "out"))
     assert_sheets(tmp_path / "out", "one_week_plan", "unchecked_rooms")
     assert len(list(tmp_path.glob("out/*/site_id=0/*"))) == 2
+
+
+def test_the_sites_are_not_listed_again_for_each_sheet(spark, paths, tmp_path, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recorded(lines, *args):
+        plans.append(lines._jdf.queryExecution().sparkPlan().toString())
+        return map_in_arrow(lines, *args)
+
+    monkeypatch.setattr(frame, "mapInArrow", recorded)
+    run_one_week(PlanInputs.from_csv(spark, **paths), str(tmp_path / "out"))
+    assert_sheets(tmp_path / "out", "one_week_plan", "unchecked_rooms")
+    # Each sheet takes one scan of its rows and one of the sites.
+    assert [plan.count("Scan ") for plan in plans] == [2, 2]
+    assert not any("Aggregate" in plan for plan in plans)
+
+
+def test_null_repeated_and_empty_sites_get_one_header_each(spark, tmp_path):
+    shift = {"day_code": "M", "start_text": "2026-01-05 09:00", "end_text": "2026-01-05 09:10"}
+    shifts = [shift | {"site_id": site, "shift_seq": at} for at, site in enumerate([1, None])]
+    listed = enumerate([(1, "A"), (1, "B"), (2, "A"), (None, "A")])
+    rooms = [{"site_id": site, "room_seq": at, "room_name": name} for at, (site, name) in listed]
+    unreadable = {"site_id": 3, "shift_seq": 2}
+    tables = write_tables(tmp_path / "tables", worker_shifts=[*shifts, unreadable, unreadable], room_listings=rooms * 2)
+    run_one_week(PlanInputs.from_tables(spark, tables), str(tmp_path))
+
+    for name, rows in (("one_week_plan", [1, 0, 0, 1]), ("unchecked_rooms", [1, 1, 0, 1])):
+        header = SHEETS[name].splitlines()[0].split(",")
+        written = [sheet(folder) for folder in sorted((tmp_path / name).glob("site_id=*"))]
+        assert [len(lines) - 1 for lines in written] == rows
+        assert all(lines[0] == header and header not in lines[1:] for lines in written)
