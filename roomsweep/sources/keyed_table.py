@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property, reduce
 from itertools import zip_longest
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -123,14 +124,27 @@ class KeyedTable:
         oldest, *changes = [self._scan(filter(None, layer)) for layer in zip_longest(*folders)] or [self._scan([])]
         if not changes:
             return oldest
+        if len(changes) > 1 and self._are_mostly_changes(runs):
+            # The join below reads the changes a second time, which pays only if it spares a larger run the shuffle.
+            return self._newest([oldest, *changes], from_oldest=True)
         untouched = oldest.join(reduce(DataFrame.union, changes), self.key, "anti")
         return untouched.select(*oldest.columns).union(self._newest(changes))
 
-    def _newest(self, batches: Sequence[DataFrame]) -> DataFrame:
+    def _are_mostly_changes(self, runs: Mapping[int, Sequence[int]]) -> bool:
+        sizes = [[self._size(bucket, run) for run in own] for bucket, own in runs.items() if own]
+        return sum(own[0] for own in sizes) <= sum(sum(own[1:]) for own in sizes)
+
+    def _newest(self, batches: Sequence[DataFrame], from_oldest: bool = False) -> DataFrame:
+        """The last row of each key. If the batches start ``from_oldest``, that run loses only replaced rows."""
         if len(batches) == 1:
             return batches[0]
         numbered = (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(batches))
-        rank = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
+        by_age = Window.partitionBy(*self.key).orderBy("_age")
+        rank = F.row_number().over(by_age)
+        if from_oldest:
+            # As in a join, nothing replaces a key with a null, and the repeats of an untouched key all stay.
+            has_null = reduce(or_, map(F.isnull, self.key))
+            rank = F.when(F.col("_age") < 0, rank).when(has_null, 1).otherwise(F.rank().over(by_age))
         ranked = reduce(DataFrame.union, numbered).withColumn("_age", rank)
         return ranked.where(F.col("_age") == 1).drop("_age")
 

@@ -93,6 +93,30 @@ def test_small_batches_across_all_buckets_write_a_small_multiple_of_their_rows(s
     assert sorted(reopened.live_folders()) == sorted(table.live_folders())
 
 
+@pytest.mark.parametrize(("changed", "scans"), [(20_000, 3), (100, 5)])
+def test_each_run_is_scanned_once_unless_the_oldest_is_most_of_the_table(spark, tmp_path, changed, scans):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    for version, rows in enumerate((20_000, changed, changed)):
+        table.upsert(noisy(spark.range(0, rows, 1, 1), version))
+    assert table.read()._jdf.queryExecution().sparkPlan().toString().count("FileScan") == scans
+    assert table.read().count() == 20_000 and table.read().where("version = 2").count() == changed
+
+
+@pytest.mark.parametrize("untouched", [0, 20_000])
+def test_null_repeated_and_removed_keys_are_read_alike_whatever_the_size_of_the_runs(spark, tmp_path, untouched):
+    def rows(version, *ids):
+        return spark.createDataFrame([(1, at, version) for at in ids], "site_id long, id long, version int").coalesce(1)
+
+    table = KeyedTable(spark, str(tmp_path), ["site_id", "id"])
+    others = spark.range(untouched).selectExpr("1L", "id + 10", "0")
+    table.upsert(rows(0, None, None, 1, 1, 2, 2, 3).union(others).coalesce(1))
+    table.upsert(rows(1, None, 2, 4, 4))
+    table.upsert(rows(2))
+    table.upsert(rows(3, None, 5), removed=rows(3, 3))
+    expected = [(1, 0), (1, 0), (2, 1), (4, 1), (5, 3), (None, 0), (None, 0), (None, 3)]
+    assert tuples(table.read().where("id IS NULL OR id < 10"), "id", "version") == expected
+
+
 def test_a_bucket_is_written_whole_once_its_changes_reach_half_of_it(spark, tmp_path):
     rows = spark.range(0, 20_000, 1, 1).withColumn("site_id", F.col("id") % 40)
     table = KeyedTable(spark, str(tmp_path), ["site_id", "id"], merge_every=1)
